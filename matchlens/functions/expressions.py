@@ -1,0 +1,54 @@
+"""Helpers for composing Spark SQL expressions."""
+
+import math
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """SQL expressions as columns named by their keywords, for ``select``, ``groupBy`` and ``agg``."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def number(value: float) -> str:
+    """A double literal. A bare ``0.1`` would be a decimal in SQL."""
+    if not math.isfinite(value):
+        raise ValueError(f"expected a finite number, got {value}")
+    return f"({float(value)!r}D)"
+
+
+def text(value: str) -> str:
+    """A string literal, escaped so that any value is safe in a statement."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
+
+
+def present(*columns: str) -> str:
+    """True where none of the columns is null."""
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
+
+
+def first_match(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
+    """The value of the first ``(condition, value)`` branch whose condition holds."""
+    cases = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches)
+    return f"CASE {cases} ELSE {otherwise} END" if cases else otherwise
+
+
+def record(**fields: object) -> str:
+    """A struct of the given SQL expressions."""
+    return "named_struct({})".format(", ".join(f"'{name}', {sql}" for name, sql in fields.items()))
+
+
+def unfold(records: Iterable[str]) -> Column:
+    """A generator that turns each input row into one row per struct."""
+    return F.expr(f"inline(array({', '.join(records)}))")
+
+
+def checked_int(column: str) -> str:
+    """The column as an int. A value that does not fit fails the query, with or without ANSI mode."""
+    return (
+        f"IF({column} IS NOT NULL AND try_cast({column} AS INT) IS NULL, "
+        f"raise_error('{column} does not fit an int'), try_cast({column} AS INT))"
+    )

@@ -1,0 +1,107 @@
+"""Reads Avro records a column at a time with numpy, for clusters without Spark's optional Avro module."""
+
+from collections.abc import Mapping
+
+import numpy as np
+import pyarrow as pa
+
+_FIXED_WIDTH = {"boolean": np.dtype("u1"), "float": np.dtype("<f4"), "double": np.dtype("<f8")}
+PRIMITIVES = {"null", "int", "long", "string", "bytes", *_FIXED_WIDTH}
+
+Schema = str | list | dict
+
+
+def kind_of(schema: Schema) -> str:
+    """The name of a schema's type, or 'union'."""
+    if isinstance(schema, dict):
+        return kind_of(schema["type"])
+    return "union" if isinstance(schema, list) else schema
+
+
+def read_records(
+    payloads: pa.Array, schema: dict, wanted: Mapping[str, pa.DataType]
+) -> tuple[dict[str, pa.Array], np.ndarray]:
+    """The ``wanted`` fields of records written with ``schema``, and which payloads were exactly one record."""
+    reader = _Reader(payloads)
+    everyone = np.arange(len(payloads))
+    fields = {field["name"]: reader.read(field["type"], everyone, wanted.get(field["name"])) for field in schema["fields"]}
+    return {name: fields[name] for name in wanted}, reader.at == reader.end
+
+
+class _Reader:
+    """A read position in each payload. One that has run past its end yields zeros from then on."""
+
+    def __init__(self, payloads: pa.Array):
+        payloads = payloads.cast(pa.large_binary())
+        _, offsets, data = payloads.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[payloads.offset : payloads.offset + len(payloads) + 1]
+        self.data = np.append(np.frombuffer(data or b"", np.uint8), np.uint8(0))
+        self.at, self.end = offsets[:-1].copy(), offsets[1:]
+
+    def read(self, schema: Schema, rows: np.ndarray, target: pa.DataType | None) -> pa.Array | None:
+        """The next value of each of ``rows`` as the ``target`` type; without one it is only passed over."""
+        kind, values = kind_of(schema), pa.nulls(len(rows))
+        if kind in ("int", "long", "enum"):
+            values = pa.array(self._long(rows))
+        elif kind in _FIXED_WIDTH:
+            width = _FIXED_WIDTH[kind].itemsize
+            values = pa.array(np.stack([self._byte(rows) for _ in range(width)], axis=1).view(_FIXED_WIDTH[kind]).ravel())
+        elif kind in ("string", "bytes", "fixed"):
+            values = self._bytes(rows, np.full(len(rows), schema["size"]) if kind == "fixed" else self._long(rows))
+        elif kind == "union":
+            values = self._union(schema, rows, target)
+        elif kind == "record":
+            for field in schema["fields"]:
+                self.read(field["type"], rows, None)
+        elif kind in ("array", "map"):
+            self._skip_blocks(rows, [schema["items"]] if kind == "array" else ["string", schema["values"]])
+        return None if target is None else values.cast(target, safe=False)
+
+    def _fail(self, rows: np.ndarray) -> None:
+        self.at[rows] = self.end[rows] + 1
+
+    def _byte(self, rows: np.ndarray) -> np.ndarray:
+        at = self.at[rows]
+        self.at[rows] = at + 1
+        return self.data[np.where(at < self.end[rows], at, -1)]
+
+    def _long(self, rows: np.ndarray) -> np.ndarray:
+        """Variable-length, zigzag-coded integers."""
+        coded, unfinished = np.zeros(len(rows), np.uint64), np.arange(len(rows))
+        for shift in range(0, 64, 7):
+            byte = self._byte(rows[unfinished])
+            coded[unfinished] |= (byte & 0x7F).astype(np.uint64) << shift
+            unfinished = unfinished[byte >= 0x80]
+        self._fail(rows[unfinished])
+        return (coded >> 1).astype(np.int64) ^ -(coded & 1).astype(np.int64)
+
+    def _fitting(self, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The sizes, but 0 for the rows, now failed, that have less than that left."""
+        fits = (sizes >= 0) & (sizes <= self.end[rows] - self.at[rows])
+        self._fail(rows[~fits])
+        return np.where(fits, sizes, 0)
+
+    def _bytes(self, rows: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        sizes = self._fitting(rows, sizes)
+        offsets = np.append(0, np.cumsum(sizes))
+        content = self.data[np.repeat(self.at[rows] - offsets[:-1], sizes) + np.arange(offsets[-1])]
+        self.at[rows] += sizes
+        return pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+
+    def _union(self, branches: list, rows: np.ndarray, target: pa.DataType | None) -> pa.Array | None:
+        stated = self._long(rows)
+        chosen = stated.clip(0, len(branches) - 1)
+        self._fail(rows[chosen != stated])
+        parts = [self.read(branch, rows[chosen == index], target) for index, branch in enumerate(branches)]
+        return None if target is None else pa.concat_arrays(parts).take(np.argsort(chosen, kind="stable").argsort())
+
+    def _skip_blocks(self, rows: np.ndarray, entry: list[Schema]) -> None:
+        while len(rows):
+            counts = self._long(rows)
+            # A negative count says that the block's size in bytes follows.
+            self.read("bytes", rows[counts < 0], None)
+            listed = self._fitting(rows, counts.clip(0))
+            for index in range(listed.max()):
+                for part in entry:
+                    self.read(part, rows[listed > index], None)
+            rows = rows[counts != 0]

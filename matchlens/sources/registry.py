@@ -1,0 +1,136 @@
+"""Binary telemetry: Avro records whose writer schemas live in a registry table.
+
+A message is a zero byte, the id of its schema as four big-endian bytes, and one record. Clients may add,
+drop, reorder and rename fields from version to version, as long as the declared wire fields can still be
+read from them without loss.
+"""
+
+import json
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from matchlens.functions.expressions import first_match, text
+from matchlens.functions.payload import iso_instant, utf8
+from matchlens.schemas import REQUIRED_FIELDS, WIRE_FIELDS, ddl
+from matchlens.sources.avro import PRIMITIVES, Schema, kind_of, read_records
+
+REGISTRY = {"schema_id": "int", "definition": "string"}
+
+# The registry is configuration, and is read into the job only up to this size.
+MAX_SCHEMAS = 1000
+
+# For each declared type: the Avro types that promote to it, and the type in which it leaves Python.
+_READABLE = {
+    "string": {"string", "bytes"},
+    "int": {"int"},
+    "double": {"int", "long", "float", "double"},
+    "boolean": {"boolean"},
+}
+_CARRIED_AS = {"string": "binary", "int": "long", "double": "double", "boolean": "boolean"}
+_ARROW_TYPES = {"string": pa.binary(), "int": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
+
+
+@dataclass(frozen=True)
+class SchemaVersion:
+    """A writer schema with the wire field that each of its fields fills, or the ``problem`` that rules it out."""
+
+    schema: dict = field(default_factory=dict)
+    fills: dict[str, str] = field(default_factory=dict)
+    problem: str | None = None
+
+
+def check_schema(definition: str) -> SchemaVersion:
+    """Match an Avro schema to the wire fields. A renamed field must list the declared name among its aliases."""
+    try:
+        schema = json.loads(definition)
+        _check_types(schema)
+        fills = {}
+        for written in schema["fields"]:
+            declared = next((name for name in (written["name"], *written.get("aliases", ())) if name in WIRE_FIELDS), None)
+            if declared:
+                branches = written["type"] if isinstance(written["type"], list) else [written["type"]]
+                if lossy := set(map(kind_of, branches)) - _READABLE[WIRE_FIELDS[declared]] - {"null"}:
+                    return SchemaVersion(problem=f"{declared} is {WIRE_FIELDS[declared]} and cannot be read from {min(lossy)}")
+                fills[written["name"]] = declared
+    except (ValueError, KeyError, TypeError) as error:
+        return SchemaVersion(problem=f"not a usable record schema: {error}")
+    if missing := [name for name in REQUIRED_FIELDS if name not in fills.values()]:
+        return SchemaVersion(problem=f"lacks the required {', '.join(missing)}")
+    return SchemaVersion(schema, fills)
+
+
+def _check_types(schema: Schema) -> None:
+    match schema:
+        case [_, *_]:
+            parts = schema
+        case {"type": "record", "fields": fields}:
+            parts = [part["type"] for part in fields]
+        case {"type": "array", "items": inner} | {"type": "map", "values": inner}:
+            parts = [inner]
+        case {"type": "enum"} | {"type": "fixed", "size": int()}:
+            parts = []
+        case _ if kind_of(schema) in PRIMITIVES:
+            parts = []
+        case _:
+            raise ValueError(f"unknown type {schema!r}")
+    for part in parts:
+        _check_types(part)
+
+
+def load_registry(registry: DataFrame) -> dict[int, SchemaVersion]:
+    """Check every schema of a registry table."""
+    rows = registry.select(*REGISTRY).take(MAX_SCHEMAS + 1)
+    if len(rows) > MAX_SCHEMAS:
+        raise ValueError(f"the registry has more than {MAX_SCHEMAS} schemas; pass those of the telemetry topic")
+    return {schema_id: check_schema(definition) for schema_id, definition in rows}
+
+
+def decode_registered(messages: DataFrame, versions: Mapping[int, SchemaVersion]) -> DataFrame:
+    """Add ``schema_id``, ``status``, ``problem`` and the wire fields to a batch or stream of messages.
+
+    The status is 'decoded', 'not_framed', 'unknown_schema', 'incompatible_schema' or 'corrupt_record'.
+    Only decoded messages have fields.
+    """
+    is_framed = "length(msg_value) >= 5 AND substr(msg_value, 1, 1) = X'00'"
+    framed = messages.selectExpr("*", f"IF({is_framed}, CAST(conv(hex(substr(msg_value, 2, 4)), 16, 10) AS BIGINT), -1) AS schema_id")
+    carried = {**dict(framed.dtypes), "is_whole": "boolean", **{name: _CARRIED_AS[kind] for name, kind in WIRE_FIELDS.items()}}
+    records = framed.mapInArrow(partial(_decode_batches, dict(versions)), ddl(carried))
+
+    problems = ((f"schema_id = {schema_id}", text(version.problem)) for schema_id, version in versions.items() if version.problem)
+    status = first_match(
+        [
+            ("schema_id < 0", "'not_framed'"),
+            ("problem IS NOT NULL", "'incompatible_schema'"),
+            ("is_whole IS NULL", "'unknown_schema'"),
+            ("is_whole", "'decoded'"),
+        ],
+        otherwise="'corrupt_record'",
+    )
+    typed = {name: utf8(name) if kind == "string" else f"try_cast({name} AS {kind})" for name, kind in WIRE_FIELDS.items()}
+    typed["event_time"] = iso_instant(typed["event_time"])
+    return records.selectExpr("*", f"{first_match(problems, 'CAST(NULL AS STRING)')} AS problem").selectExpr(
+        *messages.columns,
+        "nullif(schema_id, -1) AS schema_id",
+        f"{status} AS status",
+        "problem",
+        *(f"IF(is_whole, {sql}, NULL) AS {name}" for name, sql in typed.items()),
+    )
+
+
+def _decode_batches(versions: Mapping[int, SchemaVersion], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for schema_id in pc.unique(batch["schema_id"]):
+            part = batch.filter(pc.equal(batch["schema_id"], schema_id))
+            columns = {"is_whole": pa.nulls(len(part), pa.bool_())}
+            columns |= {name: pa.nulls(len(part), _ARROW_TYPES[kind]) for name, kind in WIRE_FIELDS.items()}
+            version = versions.get(schema_id.as_py())
+            if version and not version.problem:
+                wanted = {written: columns[declared].type for written, declared in version.fills.items()}
+                values, is_whole = read_records(pc.binary_slice(part["msg_value"], 5, 2**31), version.schema, wanted)
+                columns |= {"is_whole": pa.array(is_whole), **{version.fills[name]: array for name, array in values.items()}}
+            yield pa.record_batch([*part.columns, *columns.values()], names=[*part.column_names, *columns])
