@@ -5,4 +5,4 @@ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY event_received, raw_ev
 UNION ALL
 SELECT *
 FROM raw_events
-WHERE event_id IS NULL AND coalesce(UNPACK(COLUMNS(* EXCLUDE (event_received))::VARCHAR)) IS NOT NULL
+WHERE event_id IS NULL AND list_count([UNPACK(COLUMNS(* EXCLUDE (event_received))::VARCHAR)]) > 0
