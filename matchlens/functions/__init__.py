@@ -1 +1 @@
-"""Row-level building blocks, written as Spark SQL expressions that suit batches and streams alike."""
+"""Row-level building blocks: Spark columns that suit batches and streams alike."""

@@ -3,64 +3,37 @@
 ``from_json`` alone is too forgiving for evidence against players: it ignores whatever follows the
 object, and it keeps the earlier value of a repeated name if the later one has the wrong type.
 
-Each payload is therefore parsed inside a frame whose last field is reached only if the payload is
-exactly one JSON value. Nearly all messages pass this typed parse and are done. The few that fail are
-parsed again as plain tokens, with a mark at the start of every string so that ``"1"`` and ``1`` stay
-apart, and each field is then converted on its own.
+Each payload is therefore parsed inside a frame, which comes out whole only if the payload is exactly one
+JSON value. Nearly all messages pass this typed parse and are done. The few that fail are parsed again as
+plain tokens, with a mark at the start of every string so that ``"1"`` and ``1`` stay apart, and each
+field is then converted on its own.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import first_match, record, text
+from matchlens.functions.columns import any_of, first_match, present, record, unfold
 from matchlens.schemas import WIRE_FIELDS, ddl, subset
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d(:?\d\d)?)\z"
+
 _MARK = "~"
+# Everything of a JSON string that follows its opening quote.
 _STRING_REST = r'([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d(:?\d\d)?)\z"
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
+_KIND_BY_FIRST_CHARACTER = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def utf8(binary: str) -> str:
-    """Bytes as text, null if they are not valid UTF-8."""
-    return f"try_validate_utf8(CAST({binary} AS STRING))"
+def utf8(name: str) -> Column:
+    """A binary column as text, null where it is not valid UTF-8."""
+    return F.try_validate_utf8(F.col(name).cast("string"))
 
 
-def iso_instant(value: str) -> str:
+def iso_instant(text: Column) -> Column:
     """ISO-8601 text with ``Z`` or an offset as a timestamp, null for anything else."""
-    return f"IF({value} RLIKE {text(_ISO_INSTANT)}, try_cast({value} AS TIMESTAMP), NULL)"
-
-
-_FRAMED = f"""concat('{{"body":[', {utf8("msg_value")}, '],"closed":true}}')"""
-
-
-def _remark(json: str, old: str, new: str) -> str:
-    """JSON text in which every string starts with ``new`` instead of ``old``."""
-    return f"""regexp_replace({json}, {text('"' + old + _STRING_REST)}, '"{new}$1')"""
-
-
-def _parse_frame(json: str, body_type: str, mark: str = "") -> str:
-    schema = f"`{mark}body` array<{body_type}>, `{mark}closed` boolean, fault string"
-    return f"from_json({json}, '{schema}', {_STRICT})"
-
-
-def _parse_tokens(body_type: str) -> str:
-    return _parse_frame(_remark(_FRAMED, "", _MARK), body_type, _MARK)
-
-
-def _body(frame: str, mark: str = "") -> str:
-    """The one object in a parsed frame, null if the payload was anything else."""
-    body = f"{frame}.`{mark}body`"
-    return f"IF({frame}.fault IS NULL AND {frame}.`{mark}closed` AND size({body}) = 1, get({body}, 0), NULL)"
-
-
-def _convert(token: str, data_type: str) -> str:
-    if data_type == "string":
-        return f"IF(startswith({token}, '{_MARK}'), substr({token}, 2), {_remark(token, _MARK, '')})"
-    if data_type == "boolean":
-        return f"CASE {token} WHEN 'true' THEN true WHEN 'false' THEN false END"
-    return f"try_cast({token} AS {data_type})"
+    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
 
 
 def parse_messages(messages: DataFrame, fields: Sequence[str] = tuple(WIRE_FIELDS)) -> DataFrame:
@@ -70,27 +43,27 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = tuple(WIRE_FIELD
     ``is_mistyped`` says that a field held a value of the wrong type; only that field is null.
     """
     types = subset(WIRE_FIELDS, *fields)
-    tokens = {name: f"_tokens.`{_MARK}{name}`" for name in fields}
-    token_type = f"struct<{ddl({_MARK + name: 'string' for name in fields})}>"
-    converted = record(**{name: _convert(tokens[name], types[name]) for name in fields})
-    lost = " OR ".join(f"({tokens[name]} IS NOT NULL AND _event.{name} IS NULL)" for name in fields)
-    findings = record(_event="_event", is_object="_event IS NOT NULL", is_mistyped=f"_tokens IS NOT NULL AND ({lost})")
-    columns = messages.columns
+    typed, retried, tokens, event = (F.col(name) for name in ("_typed", "_retried", "_tokens", "_event"))
+    token_of = {name: tokens[_MARK + name] for name in fields}
+    as_tokens = f"struct<{ddl({_MARK + name: 'string' for name in fields})}>"
+    converted = record(**{name: _convert(token_of[name], types[name]) for name in fields})
+    lost_a_value = any_of(F.isnotnull(token_of[name]) & F.isnull(event[name]) for name in fields)
+    findings = record(_event=event, is_object=event.isNotNull(), is_mistyped=tokens.isNotNull() & lost_a_value)
     return (
-        messages.selectExpr("*", f"{_parse_frame(_FRAMED, f'struct<{ddl(types)}>')} AS _typed")
-        .selectExpr("*", f"IF(_typed.fault IS NULL, NULL, {_parse_tokens(token_type)}) AS _retried")
-        .selectExpr("*", f"{_body('_retried', _MARK)} AS _tokens")
-        .selectExpr("*", f"IF(_tokens IS NULL, {_body('_typed')}, {converted}) AS _event")
+        messages.withColumn("_typed", _parse_frame(utf8("msg_value"), f"struct<{ddl(types)}>"))
+        .withColumn("_retried", F.when(typed["fault"].isNotNull(), _parse_frame(_marked_payload(), as_tokens)))
+        .withColumn("_tokens", _content(retried))
+        .withColumn("_event", F.when(tokens.isNull(), _content(typed)).otherwise(converted))
         # Filters cannot move below a generator, where each would parse the payload once more.
-        .selectExpr(*columns, f"inline(array({findings}))")
-        .selectExpr(*columns, "_event.*", "is_object", "is_mistyped")
+        .select(*messages.columns, unfold([findings]))
+        .select(*messages.columns, "_event.*", "is_object", "is_mistyped")
     )
 
 
 def decode_messages(messages: DataFrame, fields: Sequence[str] = tuple(WIRE_FIELDS)) -> DataFrame:
     """Add the wire ``fields`` of ``msg_value``, typed as in the raw table. No message is dropped."""
-    typed = (f"{iso_instant(name)} AS {name}" if name == "event_time" else name for name in fields)
-    return parse_messages(messages, fields).selectExpr(*messages.columns, *typed)
+    parsed = parse_messages(messages, fields).drop("is_object", "is_mistyped")
+    return parsed.withColumn("event_time", iso_instant(F.col("event_time"))) if "event_time" in fields else parsed
 
 
 def describe_messages(messages: DataFrame) -> DataFrame:
@@ -99,20 +72,51 @@ def describe_messages(messages: DataFrame) -> DataFrame:
     Adds the parallel arrays ``field_names`` and ``json_kinds`` for the top-level fields as sent, repeats
     included, and ``client_version`` if that field is a string.
     """
-    starts = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
-    kinds = [(f"startswith(token, '{start}')", text(kind)) for start, kind in starts.items()]
-    kind = first_match([("token IS NULL", "'null'"), *kinds], otherwise="'number'")
-    version = f"try_element_at(filter(map_entries(_fields), field -> field.key = '{_MARK}client_version'), -1).value"
-    columns = messages.columns
+    versions = F.filter(F.map_entries("_fields"), lambda field: field["key"] == f"{_MARK}client_version")
+    version = F.col("_version")
     return (
-        messages.selectExpr("*", f"{_parse_tokens('map<string, string>')} AS _frame")
-        .selectExpr(*columns, f"explode(array({_body('_frame', _MARK)})) AS _fields")
-        .where("_fields IS NOT NULL")
-        .selectExpr("*", f"{version} AS _version")
-        .selectExpr(
-            *columns,
-            f"IF(startswith(_version, '{_MARK}'), substr(_version, 2), NULL) AS client_version",
-            "transform(map_keys(_fields), name -> substr(name, 2)) AS field_names",
-            f"transform(map_values(_fields), token -> {kind}) AS json_kinds",
+        messages.withColumn("_frame", _parse_frame(_marked_payload(), "map<string, string>"))
+        .withColumn("_fields", F.explode(F.array(_content(F.col("_frame")))))
+        .where(present("_fields"))
+        .withColumn("_version", F.try_element_at(versions, F.lit(-1))["value"])
+        .select(
+            *messages.columns,
+            F.when(version.startswith(_MARK), _unmarked(version)).alias("client_version"),
+            F.transform(F.map_keys("_fields"), _unmarked).alias("field_names"),
+            F.transform(F.map_values("_fields"), _json_kind).alias("json_kinds"),
         )
     )
+
+
+def _parse_frame(payload: Column, data_type: str) -> Column:
+    framed = F.concat(F.lit('{"body":['), payload, F.lit(",null]}"))
+    return F.from_json(framed, f"body array<{data_type}>, fault string", _STRICT)
+
+
+def _content(frame: Column) -> Column:
+    """The one object in a parsed frame, null if the payload was anything else."""
+    body = frame["body"]
+    return F.when(frame["fault"].isNull() & (F.size(body) == 2) & F.get(body, 1).isNull(), F.get(body, 0))
+
+
+def _marked_payload() -> Column:
+    return F.regexp_replace(utf8("msg_value"), f'"{_STRING_REST}', f'"{_MARK}$1')
+
+
+def _unmarked(token: Column) -> Column:
+    return F.substr(token, F.lit(len(_MARK) + 1))
+
+
+def _convert(token: Column, data_type: str) -> Column:
+    """A token as a value of the declared type. The mark keeps a quoted number from being cast."""
+    if data_type == "string":
+        json_text = F.regexp_replace(token, f'"{_MARK}{_STRING_REST}', '"$1')
+        return F.when(token.startswith(_MARK), _unmarked(token)).otherwise(json_text)
+    if data_type == "boolean":
+        return F.when(token.isin("true", "false"), token == "true")
+    return token.try_cast(data_type)
+
+
+def _json_kind(token: Column) -> Column:
+    kinds = [(token.startswith(start), kind) for start, kind in _KIND_BY_FIRST_CHARACTER.items()]
+    return first_match([(token.isNull(), "null"), *kinds], otherwise="number")

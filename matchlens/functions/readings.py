@@ -1,14 +1,41 @@
-"""The long form of events: one row per event and metric."""
+"""Readings of the rule metrics: their long form, their plausible range, and means that can be merged."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from matchlens.functions.columns import present
 from matchlens.schemas import METRICS
 
+# The greatest reading that a working client can report; anything beyond is a glitch, not evidence.
+_GREATEST_PLAUSIBLE = {
+    "accuracy": 1,
+    "reaction_time_ms": 2000,
+    "movement_speed": 100,
+    "headshot_ratio": 1,
+    "view_angle_change": 180,
+}
+
 
 def readings(events: DataFrame, keep: Sequence[str], metrics: Sequence[str] = METRICS) -> DataFrame:
     """The ``keep`` columns with ``metric`` and ``metric_value``, for every metric that is not null."""
-    pairs = ", ".join(f"'{metric}', CAST({metric} AS DOUBLE)" for metric in metrics)
-    stacked = events.selectExpr(*keep, f"stack({len(metrics)}, {pairs}) AS (metric, metric_value)")
-    return stacked.where("metric_value IS NOT NULL")
+    values = [F.col(metric).cast("double").alias(metric) for metric in metrics]
+    return events.unpivot(list(keep), values, "metric", "metric_value").where(present("metric_value"))
+
+
+def plausible(metric: str) -> Column:
+    """A metric's value, null where it is out of range."""
+    value = F.col(metric)
+    return F.when(value.between(0, _GREATEST_PLAUSIBLE[metric]), value)
+
+
+def mean_parts(metrics: Sequence[str]) -> dict[str, Column]:
+    """Aggregates for the sum and count of each metric, which can be added up where means cannot."""
+    sums = {f"sum_{metric}": F.sum(F.col(metric).cast("double")) for metric in metrics}
+    return sums | {f"count_{metric}": F.count(metric) for metric in metrics}
+
+
+def means_of_parts(metrics: Sequence[str]) -> dict[str, Column]:
+    """Aggregates that turn rows of ``mean_parts`` into ``avg_<metric>``."""
+    return {f"avg_{metric}": F.try_divide(F.sum(f"sum_{metric}"), F.sum(f"count_{metric}")) for metric in metrics}

@@ -1,24 +1,46 @@
 """The risk score: how far a player's means stand from ordinary play, plus a share per anomaly."""
 
-# The terms of the linear score. It is not clamped, and honest players usually land below zero.
-RISK_TERMS = {
-    "accuracy": "2 * (avg_accuracy - 0.5D)",
-    "reaction": "(0.2D - avg_reaction_time_ms / 1000)",
-    "speed": "(avg_movement_speed - 5) / 25",
-    "anomalies": "0.1D * total_anomalies",
-}
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-RISK_SCORE = " + ".join(RISK_TERMS.values())
+from matchlens.functions.columns import sum_of
 
+# The metrics whose means, as `avg_<metric>` columns, go into the score along with `total_anomalies`.
+RISK_METRICS = ("accuracy", "reaction_time_ms", "movement_speed")
 
-def _beyond(excess: str, step: float) -> str:
-    return f"IF({excess} < 0, 0D, 0.2D * ({excess}) / {step}D)"
+_RISK_PER_ANOMALY = 0.1
+_RISK_PER_STEP = 0.2
 
 
-# The same evidence as factors that stay at zero until a mean passes the point of suspicion.
-RISK_FACTORS = {
-    "accuracy_part": _beyond("avg_accuracy - 0.7D", step=0.1),
-    "reaction_part": _beyond("150 - avg_reaction_time_ms", step=50),
-    "speed_part": _beyond("avg_movement_speed - 10", step=5),
-    "anomaly_part": RISK_TERMS["anomalies"],
-}
+def risk_terms() -> dict[str, Column]:
+    """The terms of the linear score, by name."""
+    return {
+        "accuracy": 2 * (F.col("avg_accuracy") - 0.5),
+        "reaction": 0.2 - F.col("avg_reaction_time_ms") / 1000,
+        "speed": (F.col("avg_movement_speed") - 5) / 25,
+        "anomalies": _RISK_PER_ANOMALY * F.col("total_anomalies"),
+    }
+
+
+def risk_score() -> Column:
+    """The sum of the terms, null if a mean is. It is not clamped, and honest players usually land below zero."""
+    return sum_of(risk_terms().values())
+
+
+def risk_factors() -> dict[str, Column]:
+    """The same evidence as factors that stay at zero until a mean passes the point of suspicion."""
+    return {
+        "accuracy_part": _beyond(F.col("avg_accuracy") - 0.7, step=0.1),
+        "reaction_part": _beyond(150 - F.col("avg_reaction_time_ms"), step=50),
+        "speed_part": _beyond(F.col("avg_movement_speed") - 10, step=5),
+        "anomaly_part": _RISK_PER_ANOMALY * F.col("total_anomalies"),
+    }
+
+
+def ranked_risk() -> Column:
+    """``risk_score`` for ordering. Scores tie at nine decimals, so that the order of a sum never decides a rank."""
+    return F.round("risk_score", 9)
+
+
+def _beyond(excess: Column, step: float) -> Column:
+    return F.when(excess < 0, 0.0).otherwise(_RISK_PER_STEP * excess / step)

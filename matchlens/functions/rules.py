@@ -1,11 +1,15 @@
 """Threshold rules that flag single events, and how they classify what they flag."""
 
+import operator
 from dataclasses import dataclass, replace
 
-from matchlens.functions.expressions import first_match, number, text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from matchlens.functions.columns import any_of, first_match, is_true
 from matchlens.schemas import METRICS
 
-COMPARATORS = (">", "<")
+COMPARATORS = {">": operator.gt, "<": operator.lt}
 
 
 @dataclass(frozen=True)
@@ -23,19 +27,17 @@ class Rule:
         if self.metric not in METRICS or self.comparator not in COMPARATORS:
             raise ValueError(f"cannot evaluate the rule {self.metric} {self.comparator} {self.threshold}")
 
-    def broken_by(self, value: str) -> str:
+    def broken_by(self, value: Column) -> Column:
         """True where ``value`` lies beyond the limit, null where it is null."""
-        return f"{value} {self.comparator} {number(self.threshold)}"
+        return COMPARATORS[self.comparator](value, self.threshold)
 
-    @property
-    def holds(self) -> str:
+    def holds(self) -> Column:
         """True for events that break the rule."""
-        return self.broken_by(self.metric)
+        return self.broken_by(F.col(self.metric))
 
-    @property
-    def reason(self) -> str:
+    def reason(self) -> Column:
         """The offending reading as text, such as ``speed=16.0m/s``."""
-        return f"concat({text(self.label or self.metric)}, '=', CAST({self.metric} AS STRING), {text(self.unit)})"
+        return F.concat(F.lit(f"{self.label or self.metric}="), F.col(self.metric).cast("string"), F.lit(self.unit))
 
 
 @dataclass(frozen=True)
@@ -46,10 +48,9 @@ class Severity:
     accuracy: float
     movement_speed: float
 
-    @property
-    def reached(self) -> str:
+    def reached(self) -> Column:
         """True for events of this grade or a graver one."""
-        return f"accuracy > {number(self.accuracy)} OR movement_speed > {number(self.movement_speed)}"
+        return (F.col("accuracy") > self.accuracy) | (F.col("movement_speed") > self.movement_speed)
 
 
 @dataclass(frozen=True)
@@ -68,31 +69,21 @@ class RuleBook:
         rules = (replace(rule, threshold=thresholds.get(rule.metric, rule.threshold)) for rule in self.rules)
         return replace(self, rules=tuple(rules))
 
-    @property
-    def any_holds(self) -> str:
-        """A filter for anomalous events, in the plain form that is pushed down to Parquet."""
-        return f"({' OR '.join(rule.holds for rule in self.rules)})"
-
-    @property
-    def is_anomaly(self) -> str:
-        """Whether an event is anomalous, never null."""
-        return f"coalesce({self.any_holds}, false)"
+    def any_holds(self) -> Column:
+        """A filter for anomalous events, in the plain form that is pushed down to the scan."""
+        return any_of(rule.holds() for rule in self.rules)
 
-    @property
-    def anomaly_type(self) -> str:
+    def anomaly_type(self) -> Column:
         """The type that the first broken rule gives."""
-        return first_match((rule.holds, text(rule.anomaly_type)) for rule in self.rules)
+        return first_match((rule.holds(), rule.anomaly_type) for rule in self.rules)
 
-    @property
-    def anomaly_reason(self) -> str:
+    def anomaly_reason(self) -> Column:
         """The reading that broke the first rule."""
-        return first_match((rule.holds, rule.reason) for rule in self.rules)
+        return first_match((rule.holds(), rule.reason()) for rule in self.rules)
 
-    @property
-    def severity(self) -> str:
+    def severity(self) -> Column:
         """The gravest grade reached, whichever rule flagged the event."""
-        grades = ((grade.reached, text(grade.name)) for grade in self.severities)
-        return first_match(grades, text(self.lowest_severity))
+        return first_match(((grade.reached(), grade.name) for grade in self.severities), self.lowest_severity)
 
 
 # The limits of human play that are in force by default, and the grades of breaking them.
@@ -110,4 +101,7 @@ BUILT_IN = RuleBook(
     ),
 )
 
-IS_ANOMALY = BUILT_IN.is_anomaly
+
+def is_anomaly(rules: RuleBook = BUILT_IN) -> Column:
+    """Whether an event breaks any rule. Never null."""
+    return is_true(rules.any_holds())

@@ -1,40 +1,50 @@
 """Days and lateness. A day is always a UTC day, whatever the time zone of session or machine."""
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime
 
-LATENESS_MINUTES = 5
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# True for rows whose client clock is within the lateness bound of their arrival, on either side.
-IS_TIMELY = (
-    f"coalesce(abs(unix_micros(event_received) - unix_micros(event_time)) <= {LATENESS_MINUTES * 60_000_000}, false)"
-)
+from matchlens.functions.columns import is_true
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+LATENESS_SECONDS = 300
 
+# Options for `to_json` and `from_json` that carry timestamps in UTC and to the microsecond.
+EXACT_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-def utc_day(timestamp: str) -> str:
-    """The UTC day of a timestamp expression."""
-    return f"date_from_unix_date(CAST(floor(unix_seconds({timestamp}) / 86400) AS INT))"
+_DAY_SECONDS = 86_400
 
 
-# True for rows that were stored before the day of their event_time ended.
-ARRIVED_SAME_DAY = f"{utc_day('event_received')} <= {utc_day('event_time')}"
+def utc_day(timestamp: Column | str) -> Column:
+    """The UTC day of a timestamp."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _DAY_SECONDS).cast("int"))
 
 
-def seconds_between(earlier: str, later: str) -> str:
-    """The seconds from one timestamp expression to another, to the microsecond."""
-    return f"((unix_micros({later}) - unix_micros({earlier})) / 1e6D)"
+def midnight(day: date | str, days_later: int = 0) -> Column:
+    """The instant at which a UTC day starts."""
+    days = F.unix_date(F.lit(str(day)).cast("date")).cast("long") + days_later
+    return F.timestamp_seconds(days * _DAY_SECONDS)
 
 
-def instant(moment: datetime) -> str:
-    """A timestamp literal for a datetime that has a time zone."""
-    return f"timestamp_micros({(moment - _EPOCH) // timedelta(microseconds=1)})"
+def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """The seconds from one timestamp to another, to the microsecond."""
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6
 
 
-def midnight(day: date) -> str:
-    """A timestamp literal for the start of a UTC day."""
-    return instant(datetime.combine(day, time.min, UTC))
+def lag_seconds() -> Column:
+    """How long after its own time an event was stored; negative when the client's clock runs ahead."""
+    return seconds_between("event_time", "event_received")
+
+
+def is_timely() -> Column:
+    """Whether an event's time is within the lateness bound of its arrival, on either side. Never null."""
+    return is_true(F.abs(lag_seconds()) <= LATENESS_SECONDS)
+
+
+def arrived_same_day() -> Column:
+    """True for events that were stored before the day of their own time ended."""
+    return utc_day("event_received") <= utc_day("event_time")
 
 
 def utc_now() -> datetime:
@@ -58,17 +68,20 @@ class DayRange:
         if self.first and self.last and self.first > self.last:
             raise ValueError(f"the range starts on {self.first}, after its end on {self.last}")
 
-    def holds_date(self, column: str) -> str:
+    @classmethod
+    def of(cls, day: date | str) -> "DayRange":
+        """A single day."""
+        return cls(as_day(day), as_day(day))
+
+    def holds_date(self, name: str) -> Column:
         """A filter on a date column, which prunes partitions."""
-        lower = f"{column} >= DATE '{self.first.isoformat()}'" if self.first else "true"
-        upper = f"{column} <= DATE '{self.last.isoformat()}'" if self.last else "true"
-        return f"{lower} AND {upper}"
-
-    def holds_time(self, column: str) -> str:
-        """A filter on a timestamp column, which reaches the Parquet scan."""
-        lower = f"{column} >= {midnight(self.first)}" if self.first else "true"
-        upper = f"{column} < {midnight(self.last)} + INTERVAL 24 HOURS" if self.last else "true"
-        return f"{lower} AND {upper}"
+        lower = F.col(name) >= self.first if self.first else F.lit(True)
+        return lower & (F.col(name) <= self.last) if self.last else lower
+
+    def holds_time(self, name: str) -> Column:
+        """A filter on a timestamp column, in the form that reaches the scan."""
+        lower = F.col(name) >= midnight(self.first) if self.first else F.lit(True)
+        return lower & (F.col(name) < midnight(self.last, days_later=1)) if self.last else lower
 
 
 ALL_DAYS = DayRange()

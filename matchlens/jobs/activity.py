@@ -1,50 +1,59 @@
 """Counts of active players from small stored sketches, so that no report has to reread events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import named, present
-from matchlens.functions.rules import IS_ANOMALY
+from matchlens.functions.columns import present
+from matchlens.functions.rules import is_anomaly
 from matchlens.functions.times import ALL_DAYS, DayRange, utc_day
 from matchlens.sources.dataset import read_events
 from matchlens.sources.lakehouse import Lakehouse
-from matchlens.sources.tables import Table, by_date
+from matchlens.sources.tables import ByDate, Table
 
 ACTIVITY_SKETCHES = {"activity_date": "date", "players": "binary", "flagged": "binary"}
 
 # HyperLogLog with 2**15 registers takes at most 32 KB and has a standard error near 0.6%.
 _SKETCH_BITS = 15
+_WEEK = 7
 
 
 def write_activity_sketches(lakehouse: Lakehouse, days: DayRange = ALL_DAYS) -> Table:
     """Store for each day a sketch of its players and one of its flagged players, and return their table."""
-    table = lakehouse.table("silver", "activity_sketches", ACTIVITY_SKETCHES, by_date("activity_date")).create()
+    table = lakehouse.table("silver", "activity_sketches", ACTIVITY_SKETCHES, ByDate("activity_date")).create()
     # Ids go in as hashes because the sketch would ignore an empty string.
-    sketch = f"hll_sketch_agg(xxhash64(player_id), {_SKETCH_BITS})"
+    player = F.xxhash64("player_id")
     table.replace(
         lakehouse.read_events(days)
         .where(present("player_id", "event_time"))
-        .groupBy(*named(activity_date=utc_day("event_time")))
-        .agg(*named(players=sketch, flagged=f"{sketch} FILTER (WHERE {IS_ANOMALY})"))
+        .groupBy(utc_day("event_time").alias("activity_date"))
+        .agg(
+            F.hll_sketch_agg(player, _SKETCH_BITS).alias("players"),
+            F.hll_sketch_agg(F.when(is_anomaly(), player), _SKETCH_BITS).alias("flagged"),
+        )
     )
     return table
 
 
 def estimate_active_players(sketches: DataFrame) -> DataFrame:
     """Distinct players and flagged players of each stored day, and of that day with the six before it."""
-    estimates = {
-        f"{period}_{who}": f"hll_sketch_estimate(hll_union_agg({who}) FILTER (WHERE age < {days}))"
-        for who in ("players", "flagged")
-        for period, days in (("daily", 1), ("weekly", 7))
-    }
+
+    def estimate(sketch: str, days: int) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col(sketch))))
+
     return (
-        sketches.selectExpr("*", "explode(sequence(0, 6)) AS age")
-        .groupBy(*named(activity_date="activity_date + age"))
-        .agg(*named(**estimates, is_stored="min(age) = 0"))
-        .where("is_stored")
-        .drop("is_stored")
+        sketches.withColumn("age", F.explode(F.lit(list(range(_WEEK)))))
+        .groupBy(F.date_add("activity_date", "age").alias("activity_date"))
+        .agg(
+            estimate("players", 1).alias("daily_players"),
+            estimate("players", _WEEK).alias("weekly_players"),
+            estimate("flagged", 1).alias("daily_flagged"),
+            estimate("flagged", _WEEK).alias("weekly_flagged"),
+        )
+        .where("daily_players > 0")
     )
 
 
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily and trailing-week numbers of active and of flagged players."""
-    return estimate_active_players(write_activity_sketches(Lakehouse.scratch(spark, read_events(spark, data_dir))).read())
+    lakehouse = Lakehouse.scratch(spark, read_events(spark, data_dir))
+    return estimate_active_players(write_activity_sketches(lakehouse).read())

@@ -1,22 +1,39 @@
-"""Rebuilding the anomaly table from stored events."""
+"""Checking the anomaly table against the stored events, and rebuilding it from them."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlens.functions.rules import BUILT_IN, RuleBook
-from matchlens.functions.times import ALL_DAYS, DayRange
+from matchlens.functions.times import ALL_DAYS, DayRange, utc_day
 from matchlens.plans.anomalies import detect_anomalies
+from matchlens.schemas import ANOMALY_EVENTS
 from matchlens.sources.dataset import read_events
 from matchlens.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
 
 
+def audit_anomalies(lakehouse: Lakehouse, rules: RuleBook = BUILT_IN, days: DayRange = ALL_DAYS) -> DataFrame:
+    """The days on which the anomaly table differs from what the rules give, with the rows missing and in surplus."""
+    expected = detect_anomalies(lakehouse.read_events(days), rules).withColumn("owed", F.lit(1))
+    stored = lakehouse.anomaly_events().attach().read(days).withColumn("owed", F.lit(-1))
+    owed = F.col("owed")
+    return (
+        expected.unionByName(stored)
+        .groupBy(*ANOMALY_EVENTS)
+        .agg(F.sum(owed).alias("owed"))
+        .where(owed != 0)
+        .groupBy(utc_day("event_time").alias("event_date"))
+        .agg(F.sum(F.greatest(owed, F.lit(0))).alias("missing"), F.sum(F.greatest(-owed, F.lit(0))).alias("surplus"))
+    )
+
+
 def rebuild_anomalies(lakehouse: Lakehouse, rules: RuleBook = BUILT_IN, days: DayRange = ALL_DAYS) -> int:
     """Replace the anomalies of ``days``, also on days that now have none, and return how many there are."""
     table = lakehouse.anomaly_events().create()
-    stored_days = table.partitions_of(table.read(days)) if table.has_partitions() else []
+    stored_days = table.partitions_of(table.read(days))
     written = table.replace(detect_anomalies(lakehouse.read_events(days), rules), stored_days).rows
     log.info("wrote %d rows to %s", written, table.name)
     return written

@@ -2,18 +2,17 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import named, text
+from matchlens.functions.times import utc_day
 from matchlens.plans.anomalies import detect_anomalies
 from matchlens.plans.features import daily_features
 from matchlens.session import concurrently
 from matchlens.sources.dataset import read_events
-from matchlens.sources.lakehouse import LAYERS, Lakehouse
+from matchlens.sources.lakehouse import HELPER_COLUMNS, LAYERS, Lakehouse
 from matchlens.sources.tables import Table
 
-_HELPER_COLUMNS = {"event_date", "received_date", "player_bucket"}
-_DAY_COLUMNS = ("event_date", "feature_date", "received_date", "activity_date")
 _LISTING = "layer string, table_name string, column_count int, row_count bigint, day_count bigint"
 
 
@@ -26,7 +25,8 @@ def load_tables(lakehouse: Lakehouse, events: DataFrame) -> None:
     """Fill the three core tables from an export of events, replacing the days that it covers."""
     anomalies = detect_anomalies(events)
     loads = zip(create_tables(lakehouse), (events, anomalies, daily_features(events, anomalies)), strict=True)
-    concurrently(lakehouse.spark, [partial(table.replace, rows) for table, rows in loads])
+    days = lakehouse.raw_events().partitions_of(events)
+    concurrently(lakehouse.spark, [partial(table.replace, rows, days) for table, rows in loads])
 
 
 def list_tables(lakehouse: Lakehouse) -> DataFrame:
@@ -34,24 +34,33 @@ def list_tables(lakehouse: Lakehouse) -> DataFrame:
     spark = lakehouse.spark
     listings = []
     for layer in LAYERS:
-        for entry in spark.sql(f"SHOW TABLES IN {lakehouse.namespace(layer)}").collect():
-            if entry.isTemporary:
-                continue
-            name = f"{entry.namespace}.{entry.tableName}"
-            spark.catalog.refreshTable(name)
-            stored = spark.table(name)
-            day = next((column for column in _DAY_COLUMNS if column in stored.columns), "CAST(NULL AS DATE)")
-            counts = named(
-                layer=text(layer),
-                table_name=text(entry.tableName),
-                column_count=str(len(set(stored.columns) - _HELPER_COLUMNS)),
-                row_count="count(*)",
-                day_count=f"count(DISTINCT {day})",
-            )
-            listings.append(stored.agg(*counts))
+        namespace = lakehouse.namespace(layer)
+        for entry in spark.sql(f"SHOW TABLES IN {namespace}").collect():
+            if not entry.isTemporary:
+                listings.append(_count_table(spark, layer, namespace, entry.tableName))
     return reduce(DataFrame.union, listings) if listings else spark.createDataFrame([], _LISTING)
 
 
+def _count_table(spark: SparkSession, layer: str, namespace: str, name: str) -> DataFrame:
+    spark.catalog.refreshTable(f"{namespace}.{name}")
+    stored = spark.table(f"{namespace}.{name}")
+    return stored.agg(
+        F.lit(layer).alias("layer"),
+        F.lit(name).alias("table_name"),
+        F.lit(len(stored.drop(*HELPER_COLUMNS).columns)).alias("column_count"),
+        F.count("*").alias("row_count"),
+        F.count_distinct(_day_of(stored)).alias("day_count"),
+    )
+
+
+def _day_of(stored: DataFrame) -> Column:
+    """A table's day: its date column if it has one, else the day of its event time."""
+    dates = [name for name, data_type in stored.dtypes if data_type == "date"]
+    if dates:
+        return F.col(dates[0])
+    return utc_day("event_time") if "event_time" in stored.columns else F.lit(None).cast("date")
+
+
 def catalog_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's tables after creating them, loading them, and creating them once more to no effect."""
     lakehouse = Lakehouse.scratch(spark)

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlens.functions.times import ALL_DAYS, ARRIVED_SAME_DAY, DayRange, as_day, instant, utc_now
+from matchlens.functions.times import ALL_DAYS, DayRange, arrived_same_day, as_day, utc_now
 from matchlens.jobs.anomalies import rebuild_anomalies
 from matchlens.operators.joins import look_up
 from matchlens.plans.anomalies import detect_anomalies
@@ -37,11 +38,11 @@ def run_daily_features(
     """Replace one day of the feature table; by default yesterday in UTC, going by one look at ``clock``."""
     day = clock().astimezone(UTC).date() - timedelta(days=1) if day is None else as_day(day)
     table = lakehouse.player_features().create()
-    events = lakehouse.read_events(DayRange(day, day))
+    events = lakehouse.read_events(DayRange.of(day))
     if events.isEmpty():
         log.warning("no events on %s; %s stays as it is", day, table.name)
         return DailyRun(day, 0)
-    anomalies = lakehouse.anomaly_events().attach().read(DayRange(day, day))
+    anomalies = lakehouse.anomaly_events().attach().read(DayRange.of(day))
     written = table.replace(daily_features(events, anomalies)).rows
     log.info("wrote %d rows for %s to %s", written, day, table.name)
     return DailyRun(day, written)
@@ -68,11 +69,11 @@ def upsert_features(lakehouse: Lakehouse, arrivals: DataFrame) -> DataFrame:
     table = lakehouse.player_features().create()
     days = table.partitions_of(dated(arrivals))
     stored = table.read_partitions(days)
-    known = stored.selectExpr(*PLAYER_DAY, "'updated' AS change_kind")
+    known = stored.select(*PLAYER_DAY, F.lit("updated").alias("change_kind"))
     touched = dated(arrivals).select(*PLAYER_DAY).distinct()
     changes = materialise(look_up(touched, known, PLAYER_DAY, "left").fillna("inserted", ["change_kind"]))
     if days:
-        events = look_up(dated(lakehouse.read_event_days(days)), changes, PLAYER_DAY, "semi").drop("feature_date")
+        events = look_up(dated(lakehouse.read_event_days(days)), changes, PLAYER_DAY, "semi")
         kept = look_up(stored, changes, PLAYER_DAY, "anti")
         table.rewrite(kept.unionByName(daily_features(events, detect_anomalies(events))), days)
     return changes
@@ -86,7 +87,7 @@ def _with_anomalies(spark: SparkSession, events: DataFrame, days: DayRange = ALL
 
 def daily_features_job(spark: SparkSession, data_dir: str, day: date | str = "2025-03-10") -> DataFrame:
     """One day's features per player, with anomaly counts and risk score, as the daily job stores them."""
-    target = DayRange(as_day(day), as_day(day))
+    target = DayRange.of(day)
     lakehouse = _with_anomalies(spark, read_events(spark, data_dir), target)
     run_daily_features(lakehouse, day)
     return lakehouse.player_features().read(target)
@@ -96,7 +97,7 @@ def daily_features_yesterday(
     spark: SparkSession, data_dir: str, now: datetime = datetime(2025, 3, 15, 0, 30, tzinfo=UTC)
 ) -> DataFrame:
     """What the nightly run writes at ``now``: yesterday's features, from the events stored by then."""
-    stored = read_events(spark, data_dir).where(f"event_received <= {instant(now)}")
+    stored = read_events(spark, data_dir).where(F.col("event_received") <= now)
     today = now.astimezone(UTC).date()
     lakehouse = _with_anomalies(spark, stored, DayRange(today - timedelta(days=1), today))
     run_daily_features(lakehouse, clock=lambda: now)
@@ -115,7 +116,7 @@ def daily_features_rerun(
 ) -> DataFrame:
     """The feature table as each midnight left it, after rerunning ``days`` to take in their late events."""
     events = read_events(spark, data_dir)
-    on_time = events.where(ARRIVED_SAME_DAY)
+    on_time = events.where(arrived_same_day())
     lakehouse = Lakehouse.scratch(spark, events)
     table = lakehouse.player_features().create()
     concurrently(

@@ -1,19 +1,22 @@
 """Publishing features for models: the trailing week, and each player's newest day for serving."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlens.functions.times import DayRange
-from matchlens.operators.joins import latest
+from matchlens.functions.columns import present
+from matchlens.functions.risk import RISK_METRICS
+from matchlens.functions.times import ALL_DAYS, DayRange
+from matchlens.operators.ranking import latest
 from matchlens.plans.feature_store import weekly_features
-from matchlens.plans.features import RISK_METRICS, player_days
+from matchlens.plans.features import player_days
 from matchlens.schemas import PLAYER_FEATURES, subset
 from matchlens.sources.dataset import read_events
 from matchlens.sources.folders import materialise
 from matchlens.sources.lakehouse import Lakehouse
-from matchlens.sources.tables import Table, by_date
+from matchlens.sources.tables import ByDate, Table
 
 SERVED_FEATURES = subset(
     PLAYER_FEATURES,
@@ -27,25 +30,27 @@ SERVED_FEATURES = subset(
 )
 
 
-def write_weekly_features(lakehouse: Lakehouse) -> Table:
-    """Store the trailing-week features of every active player-day, and return their table."""
-    weeks = weekly_features(lakehouse.read_events())
-    table = lakehouse.table("silver", "player_features_weekly", dict(weeks.dtypes), by_date("feature_date")).create()
+def write_weekly_features(lakehouse: Lakehouse, days: DayRange = ALL_DAYS) -> Table:
+    """Store the trailing-week features of the players who were active on ``days``, and return their table."""
+    needed = DayRange(days.first and days.first - timedelta(days=6), days.last)
+    weeks = weekly_features(lakehouse.read_events(needed)).where(days.holds_date("feature_date"))
+    table = lakehouse.table("silver", "player_features_weekly", dict(weeks.dtypes), ByDate("feature_date")).create()
     table.replace(weeks)
     return table
 
 
 def serving_table(lakehouse: Lakehouse) -> Table:
     """One row per player, with their newest published day."""
-    return lakehouse.player_table("silver", "player_features_latest", SERVED_FEATURES)
+    return lakehouse.table("silver", "player_features_latest", SERVED_FEATURES, lakehouse.by_player())
 
 
 def publish_latest(lakehouse: Lakehouse, days: DataFrame) -> None:
     """Upsert player-days into the serving table. An older day never wins; the same day replaces itself."""
-    load = days.where("player_id IS NOT NULL").selectExpr(*SERVED_FEATURES, "true AS is_new")
+    load = days.where(present("player_id")).select(*SERVED_FEATURES, F.lit(True).alias("is_new"))
 
     def newest(stored: DataFrame) -> DataFrame:
-        return latest(stored.selectExpr("*", "false AS is_new").unionByName(load), ["player_id"], ["feature_date", "is_new"])
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(load)
+        return latest(both, ["player_id"], ["feature_date", "is_new"])
 
     serving_table(lakehouse).create().merge(load, newest)
 

@@ -8,15 +8,17 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import first_match, named, text
+from matchlens.functions.columns import any_of, present
 from matchlens.functions.payload import decode_messages
 from matchlens.jobs.catalog import create_tables, load_tables
-from matchlens.operators.joins import first_rows, look_up
+from matchlens.operators.joins import look_up
+from matchlens.operators.ranking import first_row
 from matchlens.plans.profiles import winning_changes
-from matchlens.schemas import RAW_EVENTS, WIRE_FIELDS
+from matchlens.schemas import WIRE_FIELDS
 from matchlens.session import concurrently
-from matchlens.sources.dataset import read_events, read_input
+from matchlens.sources.dataset import read_events, read_profile_changes
 from matchlens.sources.folders import materialise
 from matchlens.sources.lakehouse import Lakehouse
 from matchlens.sources.tables import Table
@@ -24,6 +26,8 @@ from matchlens.sources.topics import input_topic
 
 log = logging.getLogger(__name__)
 
+_ID = ["event_id"]
+
 
 @dataclass(frozen=True)
 class ReplayReport:
@@ -52,39 +56,44 @@ def decode_replay(messages: DataFrame) -> DataFrame:
 def merge_replay(lakehouse: Lakehouse, replayed: DataFrame) -> ReplayReport:
     """Append the first copy of each event of ``decode_replay`` whose id the raw table lacks on any day."""
     table = lakehouse.raw_events().create()
-    offered = replayed.groupBy("event_id").agg(*named(messages="count(*)"))
-    # Only the id column of the table is read, and only ids that the replay has go on from the scan.
-    stored = table.read().join(replayed, "event_id", "semi").selectExpr("event_id", "true AS is_stored").distinct()
-    outcome = first_match([("event_id IS NULL", "'skipped'"), ("is_stored", "'stored'")], "'new'")
-    ids = materialise(offered.join(stored, "event_id", "left").select("*", *named(outcome=outcome)))
-    messages = dict(ids.groupBy("outcome").sum("messages").collect())
+    identified = replayed.where(present(*_ID))
+    offered = identified.groupBy(*_ID).count()
+    # Only the id column of the table is read, and only ids that the replay has go on from the join.
+    stored = look_up(table.read().select(*_ID), offered, _ID, "semi").distinct()
+    lacking = materialise(offered.join(stored, _ID, "anti"))
+    messages, with_id = replayed.agg(F.count("*"), F.count(*_ID)).first()
+    (new,) = lacking.agg(F.zeroifnull(F.sum("count"))).first()
 
     inserted = 0
-    if "new" in messages:
-        missing = replayed.join(ids.where("outcome = 'new'"), "event_id", "semi")
-        inserted = table.append(first_rows(missing, ["event_id"], "event_received, msg_partition, msg_offset")).rows
-    report = ReplayReport(inserted, messages.get("new", 0) - inserted, messages.get("stored", 0), messages.get("skipped", 0))
+    if new:
+        missing = look_up(identified, lacking, _ID, "semi")
+        inserted = table.append(first_row(missing, _ID, ["event_received", "msg_partition", "msg_offset"])).rows
+    report = ReplayReport(inserted, repeated=new - inserted, already_stored=with_id - new, skipped=messages - with_id)
     log.info("merged a replay into %s: %s", table.name, report)
     return report
 
 
 def without_retries(events: DataFrame) -> DataFrame:
     """The first received copy of each event id, and the rows without an id unless they are blank."""
-    order = ", ".join(f"{name} NULLS LAST" for name in ("event_received", *WIRE_FIELDS) if name != "event_id")
-    identified = first_rows(events.where("event_id IS NOT NULL"), ["event_id"], order).drop("place")
-    has_content = " OR ".join(f"{name} IS NOT NULL" for name in WIRE_FIELDS)
-    return identified.unionByName(events.where(f"event_id IS NULL AND ({has_content})"))
+    order = [F.asc_nulls_last(name) for name in ("event_received", *WIRE_FIELDS) if name not in _ID]
+    has_content = any_of(present(name) for name in WIRE_FIELDS)
+    unidentified = events.where(~present(*_ID) & has_content)
+    return first_row(events.where(present(*_ID)), _ID, order).unionByName(unidentified)
 
 
-def compact_raw_events(lakehouse: Lakehouse) -> dict[object, DayChange]:
+def compact_raw_events(lakehouse: Lakehouse) -> dict[str | None, DayChange]:
     """Rewrite the raw table without retries and blank rows, in few even files, and report on each day.
 
     ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` sets how much data goes into a file.
     """
     table = lakehouse.raw_events().create()
-    before = dict(table.partition_sizes().collect())
+
+    def rows_per_day() -> dict[str | None, int]:
+        return dict(table.partition_sizes().select(F.col("partition").cast("string"), "count").collect())
+
+    before = rows_per_day()
     table.rewrite(without_retries(table.read()), before)
-    after = dict(table.partition_sizes().collect())
+    after = rows_per_day()
     report = {day: DayChange(after.get(day, 0), rows - after.get(day, 0)) for day, rows in before.items()}
     for day in sorted(report, key=str):
         log.info("compacted %s on %s: %s", table.name, day, report[day])
@@ -106,14 +115,13 @@ def erase_players(lakehouse: Lakehouse, players: DataFrame) -> DataFrame:
 def erase_from(table: Table, players: DataFrame) -> DataFrame:
     """Remove the players' rows from one table, rewriting only the days that have any."""
     theirs = table.read().join(players, "player_id", "semi")
-    removed = materialise(theirs.groupBy(*named(event_date=table.partitioning.expression)).agg(*named(removed="count(*)")))
-    days = [row.event_date for row in removed.collect()]
+    removed = materialise(theirs.groupBy(table.partitioning.value()).count().toDF("event_date", "removed"))
+    days = [day for (day,) in removed.select(F.col("event_date").cast("string")).collect()]
     table.rewrite(table.read_partitions(days).join(players, "player_id", "anti"), days)
-    left = table.partition_sizes().toDF("event_date", "remaining")
     return (
-        removed.unionByName(left, allowMissingColumns=True)
-        .groupBy(*named(table_name=text(table.name.rpartition(".")[2])), "event_date")
-        .agg(*named(rows_removed="coalesce(sum(removed), 0)", rows_left="coalesce(sum(remaining), 0)"))
+        removed.unionByName(table.partition_sizes().toDF("event_date", "left"), allowMissingColumns=True)
+        .groupBy(F.lit(table.short_name).alias("table_name"), "event_date")
+        .agg(F.zeroifnull(F.sum("removed")).alias("rows_removed"), F.zeroifnull(F.sum("left")).alias("rows_left"))
     )
 
 
@@ -144,4 +152,4 @@ def player_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """What erasing the deleted accounts removes from the raw, anomaly and feature tables, per day."""
     lakehouse = Lakehouse.scratch(spark)
     load_tables(lakehouse, read_events(spark, data_dir))
-    return erase_players(lakehouse, deleted_players(read_input(spark, data_dir, "profile_changes")))
+    return erase_players(lakehouse, deleted_players(read_profile_changes(spark, data_dir)))

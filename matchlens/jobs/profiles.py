@@ -6,11 +6,13 @@ from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlens.functions.times import midnight
+from matchlens.operators.joins import look_up
 from matchlens.plans.profiles import build_history
 from matchlens.schemas import PROFILE_ATTRIBUTES, PROFILE_CHANGES
-from matchlens.sources.dataset import read_input
+from matchlens.sources.dataset import read_profile_changes
 from matchlens.sources.folders import materialise
 from matchlens.sources.lakehouse import Lakehouse
 from matchlens.sources.tables import Table
@@ -28,7 +30,7 @@ PROFILE_HISTORY = {
 
 def history_table(lakehouse: Lakehouse) -> Table:
     """One row per player and version of their profile."""
-    return lakehouse.player_table("silver", "profile_history", PROFILE_HISTORY)
+    return lakehouse.table("silver", "profile_history", PROFILE_HISTORY, lakehouse.by_player())
 
 
 def merge_profile_changes(lakehouse: Lakehouse, load: DataFrame) -> None:
@@ -38,18 +40,19 @@ def merge_profile_changes(lakehouse: Lakehouse, load: DataFrame) -> None:
     those. All changes are therefore kept in a log, from which the load's players are derived afresh.
     The history ignores repeated changes, so merging a load again changes nothing.
     """
-    change_log = lakehouse.player_table("bronze", "profile_changes", PROFILE_CHANGES).create()
+    change_log = lakehouse.table("bronze", "profile_changes", PROFILE_CHANGES, lakehouse.by_player()).create()
     history = history_table(lakehouse).create()
     buckets = change_log.append(load).partitions
     players = load.select("player_id").distinct()
-    versions = build_history(change_log.read_partitions(buckets).join(players, "player_id", "semi"))
-    history.rewrite(history.read_partitions(buckets).join(players, "player_id", "anti").unionByName(versions), buckets)
+    versions = build_history(look_up(change_log.read_partitions(buckets), players, ["player_id"], "semi"))
+    untouched = look_up(history.read_partitions(buckets), players, ["player_id"], "anti")
+    history.rewrite(untouched.unionByName(versions), buckets)
 
 
 def profile_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of every player's profile, one row per version with its time of validity."""
     table = history_table(Lakehouse.scratch(spark)).create()
-    table.replace(build_history(read_input(spark, data_dir, "profile_changes")))
+    table.replace(build_history(read_profile_changes(spark, data_dir)))
     return table.read()
 
 
@@ -57,12 +60,12 @@ def profile_history_merge(
     spark: SparkSession, data_dir: str, cuts: Sequence[date] = (date(2025, 3, 8), date(2025, 3, 13))
 ) -> DataFrame:
     """The stored history after each load, when the feed is delivered in loads that end at the ``cuts``."""
-    changes = read_input(spark, data_dir, "profile_changes")
+    changes = read_profile_changes(spark, data_dir)
     lakehouse = Lakehouse.scratch(spark)
-    delivered = ["false", *(f"received_at < {midnight(cut)}" for cut in cuts), "true"]
+    delivered = [F.lit(False), *(F.col("received_at") < midnight(cut) for cut in cuts), F.lit(True)]
     shown = ("player_id", "valid_from", "valid_to", "is_current", "change_id", *PROFILE_ATTRIBUTES)
     states = []
     for load_no, (earlier, by_now) in enumerate(pairwise(delivered), start=1):
-        merge_profile_changes(lakehouse, changes.where(f"{by_now} AND NOT {earlier}"))
-        states.append(materialise(history_table(lakehouse).read().selectExpr(f"{load_no} AS load_no", *shown)))
+        merge_profile_changes(lakehouse, changes.where(by_now & ~earlier))
+        states.append(materialise(history_table(lakehouse).read().select(F.lit(load_no).alias("load_no"), *shown)))
     return reduce(DataFrame.union, states)

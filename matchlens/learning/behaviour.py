@@ -5,15 +5,16 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import named, number
-from matchlens.learning.parameters import load_parameters, save_parameters, sql_array
+from matchlens.functions.columns import is_true, sum_of
+from matchlens.learning.parameters import load_parameters, save_parameters
 from matchlens.operators.neighbours import nearest_neighbours
 from matchlens.plans.sessions import session_profiles
 from matchlens.plans.verdicts import session_verdicts
 from matchlens.schemas import METRICS, SESSION
-from matchlens.sources.dataset import read_events, read_input
+from matchlens.sources.dataset import read_events, read_reviews
 from matchlens.sources.folders import materialise, scratch_folder
 
 # The 99.9th percentile of the chi-squared distribution with five degrees of freedom.
@@ -32,14 +33,14 @@ class Scaling:
     @classmethod
     def fit(cls, profiles: DataFrame) -> "Scaling":
         """Measure the profiles in one pass."""
-        each = [f"array({', '.join(f'coalesce({how}({metric}), 0)' for metric in METRICS)})" for how in ("avg", "stddev_pop")]
-        return cls(*profiles.selectExpr("count(*)", *each).first())
+        means = F.array(*(F.zeroifnull(F.avg(metric)) for metric in METRICS))
+        deviations = F.array(*(F.zeroifnull(F.stddev_pop(metric)) for metric in METRICS))
+        return cls(*profiles.agg(F.count("*"), means, deviations).first())
 
-    @property
-    def point(self) -> str:
-        """A profile in standard units. A metric that never varies becomes 0."""
+    def point(self) -> Column:
+        """A profile in standard units, as ``point``. A metric that never varies becomes 0."""
         axes = zip(METRICS, self.means, self.deviations, strict=True)
-        return f"array({', '.join(f'({name} - {number(mean)}) / {number(sd)}' if sd else '0D' for name, mean, sd in axes)})"
+        return F.array(*((F.col(name) - mean) / sd if sd else F.lit(0.0) for name, mean, sd in axes)).alias("point")
 
 
 def cluster_styles(
@@ -51,9 +52,9 @@ def cluster_styles(
     the ``good_enough`` share of the variance unexplained.
     """
     scaling = Scaling.fit(profiles)
-    points = profiles.select(*SESSION, *named(point=scaling.point)).withColumn("features", array_to_vector("point"))
+    points = profiles.select(*SESSION, scaling.point()).withColumn("features", array_to_vector("point"))
     total_variance = scaling.sessions * np.count_nonzero(scaling.deviations)
-    assigned, least_cost = points.selectExpr("*", "0 AS cluster_id"), total_variance
+    assigned, least_cost = points.withColumn("cluster_id", F.lit(0)), total_variance
     for seed in range(attempts):
         if least_cost <= good_enough * total_variance:
             break
@@ -61,40 +62,39 @@ def cluster_styles(
         if model.summary.trainingCost < least_cost:
             assigned, least_cost = model.transform(points), model.summary.trainingCost
 
-    axes = range(len(METRICS))
-    means = np.zeros((styles, len(METRICS)))
-    for cluster, *mean in assigned.groupBy("cluster_id").agg(*named(**{f"x{i}": f"avg(point[{i}])" for i in axes})).collect():
+    axes = [F.get("point", axis) for axis in range(len(METRICS))]
+    means = np.zeros((styles, len(axes)))
+    for cluster, *mean in assigned.groupBy("cluster_id").agg(*map(F.avg, axes)).collect():
         means[cluster] = mean
-    save_parameters(profiles.sparkSession, path, means=scaling.means, deviations=scaling.deviations, cluster_means=means)
-    squares = " + ".join(f"power(point[{i}] - {sql_array(means[:, i])}[cluster_id], 2)" for i in axes)
-    return assigned.selectExpr(*SESSION, "cluster_id", f"sqrt({squares}) AS distance")
+    save_parameters(points.sparkSession, path, means=scaling.means, deviations=scaling.deviations, cluster_means=means)
+    centre = (F.get(F.lit(by_cluster), "cluster_id") for by_cluster in means.T.tolist())
+    distance = F.sqrt(sum_of((value - mean) ** 2 for value, mean in zip(axes, centre, strict=True)))
+    return assigned.select(*SESSION, "cluster_id", distance.alias("distance"))
 
 
 def fit_baseline(cleared: DataFrame, path: str) -> None:
     """Save the number of the ``cleared`` profiles, their mean and their sample covariance."""
-    mean = ", ".join(f"coalesce(avg({metric}), 0)" for metric in METRICS)
-    covariance = ", ".join(f"coalesce(covar_samp({min(a, b)}, {max(a, b)}), 0)" for a in METRICS for b in METRICS)
-    sessions, mean, covariance = cleared.selectExpr("count(*)", f"array({mean})", f"array({covariance})").first()
-    covariance = np.reshape(covariance, (len(METRICS), len(METRICS)))
+    means = F.array(*(F.zeroifnull(F.avg(metric)) for metric in METRICS))
+    matrix = F.array(*(F.array(*(F.zeroifnull(F.covar_samp(*sorted([a, b]))) for b in METRICS)) for a in METRICS))
+    sessions, mean, covariance = cleared.agg(F.count("*"), means, matrix).first()
     save_parameters(cleared.sparkSession, path, sessions=sessions, mean=mean, covariance=covariance)
 
 
-def mahalanobis_squared(spark: SparkSession, path: str) -> str:
+def mahalanobis_squared(spark: SparkSession, path: str) -> Column:
     """A profile's squared distance from a saved baseline, null if that is too small or singular."""
     baseline = load_parameters(spark, path)
+    undefined = F.lit(None).cast("double")
     spread = np.sqrt(np.diag(baseline["covariance"]))
     if baseline["sessions"] <= len(METRICS) or not spread.all():
-        return "CAST(NULL AS DOUBLE)"
+        return undefined
     # Singularity is judged on correlations, which do not depend on the metrics' units.
     strengths, directions = np.linalg.eigh(baseline["covariance"] / np.outer(spread, spread))
     if strengths.min() < _SINGULAR_EIGENVALUE:
-        return "CAST(NULL AS DOUBLE)"
-    centred = [f"({metric} - {number(mean)})" for metric, mean in zip(METRICS, baseline["mean"], strict=True)]
-    whitened = (
-        " + ".join(f"{number(weight)} * {value}" for weight, value in zip(weights, centred, strict=True))
-        for weights in (directions / np.sqrt(strengths)).T / spread
-    )
-    return " + ".join(f"power({axis}, 2)" for axis in whitened)
+        return undefined
+    centred = [F.col(metric) - mean for metric, mean in zip(METRICS, baseline["mean"].tolist(), strict=True)]
+    whitening = ((directions / np.sqrt(strengths)).T / spread).tolist()
+    whitened = (sum_of(value * weight for value, weight in zip(centred, row, strict=True)) for row in whitening)
+    return sum_of(axis**2 for axis in whitened)
 
 
 def judged_profiles(events: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -105,21 +105,22 @@ def judged_profiles(events: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def flag_unlikely_profiles(profiles: DataFrame, path: str) -> DataFrame:
     """Fit and save a baseline on the cleared among ``judged_profiles``, and measure every session against it."""
-    fit_baseline(profiles.where("NOT is_cheater"), path)
+    is_cleared = is_true(~F.col("is_cheater"))
+    fit_baseline(profiles.where(is_cleared), path)
     distance = mahalanobis_squared(profiles.sparkSession, path)
-    measured = profiles.select(*SESSION, *named(in_baseline="is_cheater <=> false", distance_squared=distance))
-    return measured.select("*", *named(is_outlier=f"distance_squared > {number(OUTLIER_DISTANCE)}"))
+    measured = profiles.select(*SESSION, is_cleared.alias("in_baseline"), distance.alias("distance_squared"))
+    return measured.withColumn("is_outlier", F.col("distance_squared") > OUTLIER_DISTANCE)
 
 
 def find_lookalikes(profiles: DataFrame, count: int = 5) -> DataFrame:
     """For each cheating session among ``judged_profiles``, its nearest sessions that have no verdict."""
-    points = profiles.select("is_cheater", *named(id="struct(player_id, session_id)", point=Scaling.fit(profiles).point))
-    cheaters, unjudged = (points.where(which).drop("is_cheater") for which in ("is_cheater", "is_cheater IS NULL"))
-    return nearest_neighbours(cheaters, unjudged, count).selectExpr(
+    located = [F.struct(*SESSION).alias("id"), Scaling.fit(profiles).point()]
+    cheaters = profiles.where("is_cheater").select(*located)
+    unjudged = profiles.where(F.isnull("is_cheater")).select(*located)
+    return nearest_neighbours(cheaters, unjudged, count).select(
         "id.*",
-        "place AS neighbour_rank",
-        "neighbour.player_id AS neighbour_player_id",
-        "neighbour.session_id AS neighbour_session_id",
+        F.col("place").alias("neighbour_rank"),
+        *(F.col(f"neighbour.{name}").alias(f"neighbour_{name}") for name in SESSION),
         "distance",
     )
 
@@ -132,10 +133,10 @@ def play_style_clusters(spark: SparkSession, data_dir: str, model_path: str | No
 
 def multivariate_outliers(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Sessions whose combination of metrics is unlikely, given how the metrics vary together in cleared ones."""
-    profiles = judged_profiles(read_events(spark, data_dir), read_input(spark, data_dir, "session_reviews"))
+    profiles = judged_profiles(read_events(spark, data_dir), read_reviews(spark, data_dir))
     return flag_unlikely_profiles(profiles, model_path or scratch_folder(spark, "clean-baseline"))
 
 
 def cheater_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each confirmed cheating session, the five unjudged sessions that behave most like it."""
-    return find_lookalikes(judged_profiles(read_events(spark, data_dir), read_input(spark, data_dir, "session_reviews")))
+    return find_lookalikes(judged_profiles(read_events(spark, data_dir), read_reviews(spark, data_dir)))

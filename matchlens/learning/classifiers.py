@@ -7,36 +7,38 @@ from datetime import date
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import first_match, named, text
-from matchlens.functions.rules import BUILT_IN, IS_ANOMALY
+from matchlens.functions.columns import first_match, present
+from matchlens.functions.readings import plausible
+from matchlens.functions.rules import BUILT_IN, is_anomaly
 from matchlens.functions.times import midnight
 from matchlens.plans.evaluation import area_under_roc
 from matchlens.plans.sessions import in_sessions
 from matchlens.plans.verdicts import session_verdicts
 from matchlens.schemas import METRICS, SESSION
-from matchlens.sources.dataset import read_events, read_input
+from matchlens.sources.dataset import read_events, read_reviews
 from matchlens.sources.folders import materialise, scratch_folder
 
 log = logging.getLogger(__name__)
 
 TRAINED_UNTIL = date(2025, 3, 11)
-VERDICT_LABEL = "IF(is_cheater, 'cheater', 'clean')"
-CHEAT_TYPE_LABEL = "IF(is_cheater, cheat_type, 'clean')"
 
-# The greatest reading that a working client can report; anything beyond is a glitch, not evidence.
-_PLAUSIBLE = {"accuracy": 1, "reaction_time_ms": 2000, "movement_speed": 100, "headshot_ratio": 1, "view_angle_change": 180}
-_MISSING = -1
+_MISSING = -1.0
 # Spark's trees take at most this many classes, so only the most frequent labels are learned.
 _MAX_LABELS = 100
-_ROWS_PER_TASK = 100_000
+_ROWS_PER_TASK = 10_000
 
 
-def plausible(metric: str) -> str:
-    """A metric's value, null where it is out of range."""
-    return f"IF({metric} BETWEEN 0 AND {_PLAUSIBLE[metric]}, {metric}, NULL)"
+def verdict_label() -> Column:
+    """A verdict as 'cheater' or 'clean'."""
+    return F.when(F.col("is_cheater"), "cheater").otherwise("clean")
+
+
+def cheat_type_label() -> Column:
+    """A verdict as its kind of cheat or 'clean'; null if the kind was not recorded."""
+    return F.when(F.col("is_cheater"), F.col("cheat_type")).otherwise("clean")
 
 
 def session_inputs(events: DataFrame) -> DataFrame:
@@ -44,33 +46,33 @@ def session_inputs(events: DataFrame) -> DataFrame:
 
     Extremes and spread matter because many cheats are switched on for only a part of a session.
     """
+    summaries = (F.avg, F.stddev_pop, F.min, F.max)
+    conditions = (*(rule.holds() for rule in BUILT_IN.rules), is_anomaly(), F.col("is_alive"))
     inputs = [
-        *(f"{summary}({plausible(metric)})" for metric in METRICS for summary in ("avg", "stddev_pop", "min", "max")),
-        *(f"avg(CAST({rule.holds} AS INT))" for rule in BUILT_IN.rules),
-        f"avg(CAST({IS_ANOMALY} AS INT))",
-        "avg(damage_dealt)",
-        "avg(damage_taken)",
-        "avg(CAST(is_alive AS INT))",
-        "max(kills) / count(*)",
-        "count(*)",
+        *(summarise(value) for value in map(plausible, METRICS) for summarise in summaries),
+        *(F.avg(condition.cast("int")) for condition in conditions),
+        F.avg("damage_dealt"),
+        F.avg("damage_taken"),
+        F.max("kills") / F.count("*"),
+        F.count("*"),
     ]
-    filled = ", ".join(f"coalesce(CAST({sql} AS DOUBLE), {_MISSING})" for sql in inputs)
-    return in_sessions(events).groupBy(*SESSION).agg(*named(inputs=f"array({filled})"))
+    filled = F.array(*(F.coalesce(value.cast("double"), F.lit(_MISSING)) for value in inputs))
+    return in_sessions(events).groupBy(*SESSION).agg(filled.alias("inputs"))
 
 
-def label_sessions(events: DataFrame, reviews: DataFrame, label: str, trained_until: date) -> DataFrame:
+def label_sessions(events: DataFrame, reviews: DataFrame, label: Column, trained_until: date) -> DataFrame:
     """Sessions with ``inputs``, ``label`` and ``split``.
 
     'train' has the labels as they stood before ``trained_until``, even if they were overturned later.
     'test' has the sessions labelled only since.
     """
-    known_then = session_verdicts(reviews.where(f"reviewed_at < {midnight(trained_until)}"))
-    split = first_match([("early IS NOT NULL", "'train'"), ("final IS NOT NULL", "'test'")], "'unlabelled'")
+    known_then = session_verdicts(reviews.where(F.col("reviewed_at") < midnight(trained_until)))
+    split = F.when(present("early"), "train").when(present("final"), "test").otherwise("unlabelled")
     return materialise(
         session_inputs(events)
-        .join(known_then.select(*SESSION, *named(early=label)), SESSION, "left")
-        .join(session_verdicts(reviews).select(*SESSION, *named(final=label)), SESSION, "left")
-        .select(*SESSION, "inputs", *named(label="coalesce(early, final)", split=split))
+        .join(known_then.select(*SESSION, label.alias("early")), SESSION, "left")
+        .join(session_verdicts(reviews).select(*SESSION, label.alias("final")), SESSION, "left")
+        .select(*SESSION, "inputs", F.coalesce("early", "final").alias("label"), split.alias("split"))
     )
 
 
@@ -81,8 +83,8 @@ class SessionClassifier:
     labels: list[str]
     forest: RandomForestClassificationModel | None
 
-    @classmethod
-    def train(cls, sessions: DataFrame, path: str) -> None:
+    @staticmethod
+    def train(sessions: DataFrame, path: str) -> None:
         """Learn from the 'train' split, giving every label the same weight, and save to a new folder."""
         training = sessions.where("split = 'train'")
         frequent = training.groupBy("label").count().orderBy(F.desc("count"), "label").limit(_MAX_LABELS)
@@ -91,14 +93,15 @@ class SessionClassifier:
         if len(counts) < 2:
             return
         total = sum(counts.values())
-        index = first_match((f"label = {text(label)}", f"{index}D") for index, label in enumerate(counts))
-        weight = first_match((f"label = {text(label)}", f"{total / count}D") for label, count in counts.items())
+        index = first_match((F.col("label") == label, float(index)) for index, label in enumerate(counts))
+        weight = first_match((F.col("label") == label, total / count) for label, count in counts.items())
+        tasks = min(math.ceil(total / _ROWS_PER_TASK), 4 * sessions.sparkSession.sparkContext.defaultParallelism)
         rows = (
             # The forest samples rows by their position, so a fixed layout makes training repeatable.
-            training.repartition(math.ceil(total / _ROWS_PER_TASK), *SESSION)
+            training.repartition(tasks, *SESSION)
             .sortWithinPartitions(*SESSION)
-            .select(array_to_vector("inputs").alias("features"), *named(label=index, weight=weight))
-            .where("label IS NOT NULL")
+            .select(array_to_vector("inputs").alias("features"), index.alias("label"), weight.alias("weight"))
+            .where(present("label"))
         )
         forest = RandomForestClassifier(weightCol="weight", numTrees=40, maxDepth=6, minInstancesPerNode=3, seed=1)
         forest.fit(rows).save(f"{path}/forest")
@@ -111,40 +114,47 @@ class SessionClassifier:
 
     def score(self, sessions: DataFrame) -> DataFrame:
         """Add ``chances``, a map from each label to its probability, and the ``predicted`` label."""
-        labels = f"CAST(array({', '.join(map(text, self.labels))}) AS array<string>)"
         if self.forest:
             scored = self.forest.transform(sessions.withColumn("features", array_to_vector("inputs")))
             scored = scored.withColumn("chances", vector_to_array("probability"))
         else:
-            scored = sessions.select("*", *named(chances=f"array_repeat(1D, {len(self.labels)})"))
-        likeliest = f"get({labels}, CAST(array_position(chances, array_max(chances)) AS INT) - 1)"
-        return scored.select(*sessions.columns, *named(predicted=likeliest, chances=f"map_from_arrays({labels}, chances)"))
+            scored = sessions.withColumn("chances", F.array_repeat(F.lit(1.0), len(self.labels)))
+        labels = F.lit(self.labels).cast("array<string>")
+        likeliest = F.try_element_at(labels, F.array_position("chances", F.array_max("chances")).cast("int"))
+        chances = F.map_from_arrays(labels, "chances")
+        return scored.select(*sessions.columns, likeliest.alias("predicted"), chances.alias("chances"))
 
 
 def _read_label_counts(spark: SparkSession, path: str) -> dict[str, int]:
     return dict(sorted(spark.read.schema("label string, count bigint").parquet(f"{path}/labels").collect()))
 
 
-def classify_sessions(events: DataFrame, reviews: DataFrame, label: str, trained_until: date, path: str) -> DataFrame:
+def classify_sessions(
+    events: DataFrame, reviews: DataFrame, label: Column, trained_until: date, path: str
+) -> DataFrame:
     """Train and save a classifier, load it again, and score every session with it."""
     sessions = label_sessions(events, reviews, label, trained_until)
     SessionClassifier.train(sessions, path)
     return SessionClassifier.load(events.sparkSession, path).score(sessions)
 
 
-_CHEAT_PROBABILITY = "coalesce(try_element_at(chances, 'cheater'), 0D)"
+def _cheat_probability() -> Column:
+    return F.zeroifnull(F.try_element_at("chances", F.lit("cheater")))
 
 
 def held_out_auc(scored: DataFrame) -> Row | None:
     """The cheaters, clean sessions and area under the ROC curve of the 'test' split, if it has sessions."""
-    tested = scored.where("split = 'test'")
-    scores = named(metric="'cheat_probability'", metric_value=_CHEAT_PROBABILITY, is_cheater="label = 'cheater'")
-    return area_under_roc(tested.select(*scores)).first()
+    tested = scored.where("split = 'test'").select(
+        F.lit("cheat_probability").alias("metric"),
+        _cheat_probability().alias("metric_value"),
+        (F.col("label") == "cheater").alias("is_cheater"),
+    )
+    return area_under_roc(tested).first()
 
 
 def held_out_confusion(scored: DataFrame) -> DataFrame:
     """The 'test' sessions counted by true and predicted label."""
-    return scored.where("split = 'test'").groupBy("label", "predicted").agg(*named(sessions="count(*)"))
+    return scored.where("split = 'test'").groupBy("label", "predicted").agg(F.count("*").alias("sessions"))
 
 
 def cheat_classifier(
@@ -152,10 +162,10 @@ def cheat_classifier(
 ) -> DataFrame:
     """Every session's probability of cheating, also for cheats that no rule catches."""
     path = model_path or scratch_folder(spark, "cheat-classifier")
-    reviews = read_input(spark, data_dir, "session_reviews")
-    scored = classify_sessions(read_events(spark, data_dir), reviews, VERDICT_LABEL, trained_until, path)
+    events, reviews = read_events(spark, data_dir), read_reviews(spark, data_dir)
+    scored = classify_sessions(events, reviews, verdict_label(), trained_until, path)
     log.info("saved the model to %s; on sessions judged later: %s", path, held_out_auc(scored))
-    return scored.select(*SESSION, "split", *named(cheat_probability=_CHEAT_PROBABILITY))
+    return scored.select(*SESSION, "split", _cheat_probability().alias("cheat_probability"))
 
 
 def cheat_type_classifier(
@@ -163,9 +173,9 @@ def cheat_type_classifier(
 ) -> DataFrame:
     """Every session's likeliest kind of cheat, or 'clean', among all kinds that moderators have named."""
     path = model_path or scratch_folder(spark, "cheat-type-classifier")
-    reviews = read_input(spark, data_dir, "session_reviews")
-    scored = classify_sessions(read_events(spark, data_dir), reviews, CHEAT_TYPE_LABEL, trained_until, path)
+    events, reviews = read_events(spark, data_dir), read_reviews(spark, data_dir)
+    scored = classify_sessions(events, reviews, cheat_type_label(), trained_until, path)
     log.info("saved the model to %s", path)
     for cell in held_out_confusion(scored).toLocalIterator():
         log.info("judged later as %s and predicted as %s: %d sessions", *cell)
-    return scored.selectExpr(*SESSION, "split", "predicted AS predicted_type")
+    return scored.select(*SESSION, "split", F.col("predicted").alias("predicted_type"))

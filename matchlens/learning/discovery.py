@@ -6,47 +6,50 @@ session it still shows: in a level or a steadiness that cleared players do not h
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import first_match, named, number, record, text
-from matchlens.functions.rules import IS_ANOMALY
-from matchlens.learning.classifiers import plausible
+from matchlens.functions.columns import aliased, record
+from matchlens.functions.readings import plausible
+from matchlens.functions.rules import is_anomaly
 from matchlens.plans.sessions import in_sessions
 from matchlens.plans.verdicts import session_verdicts
 from matchlens.schemas import METRICS, SESSION
-from matchlens.sources.dataset import read_events, read_input
+from matchlens.sources.dataset import read_events, read_reviews
 from matchlens.sources.folders import materialise
 
-SIGNALS = {
-    **{f"avg_{metric}": f"avg({plausible(metric)})" for metric in METRICS},
-    **{f"sd_{metric}": f"stddev_samp({plausible(metric)})" for metric in METRICS},
-    "avg_damage_dealt": "avg(damage_dealt)",
-}
-
 # In normal data these quantiles lie one standard deviation below, at and above the mean.
-_ONE_DEVIATION = "array(0.1587D, 0.5D, 0.8413D)"
-_TRAIT_TYPE = "struct<strength: double, condition: struct<signal: string, comparator: string, threshold: double>>"
+_ONE_DEVIATION = [0.1587, 0.5, 0.8413]
+_TRAITS = "array<struct<strength: double, condition: string>>"
 
 
 def session_signals(events: DataFrame, reviews: DataFrame, min_events: int = 8) -> DataFrame:
-    """The ``SIGNALS`` of every session that is long enough, and its ``standing``.
+    """The mean and spread of the readings in every session that is long enough, and the session's ``standing``.
 
     That is 'cleared' or 'confirmed' by its verdict, else 'flagged' if it broke a rule, else 'unseen'.
     """
-    standing = first_match(
-        [("is_cheater", "'confirmed'"), ("NOT is_cheater", "'cleared'"), ("is_flagged", "'flagged'")], "'unseen'"
+    signals = {
+        **{f"avg_{metric}": F.avg(plausible(metric)) for metric in METRICS},
+        **{f"sd_{metric}": F.stddev_samp(plausible(metric)) for metric in METRICS},
+        "avg_damage_dealt": F.avg("damage_dealt"),
+    }
+    standing = (
+        F.when(F.col("is_cheater"), "confirmed")
+        .when(~F.col("is_cheater"), "cleared")
+        .when(F.col("is_flagged"), "flagged")
+        .otherwise("unseen")
     )
     return (
         in_sessions(events)
         .groupBy(*SESSION)
-        .agg(*named(**SIGNALS, events="count(*)", is_flagged=f"any({IS_ANOMALY})"))
-        .where(f"events >= {min_events}")
+        .agg(*aliased(signals), F.count("*").alias("events"), F.bool_or(is_anomaly()).alias("is_flagged"))
+        .where(F.col("events") >= min_events)
         .join(session_verdicts(reviews), SESSION, "left")
-        .select(*SESSION, *SIGNALS, *named(standing=standing))
+        .select(*SESSION, standing.alias("standing"), *signals)
     )
 
 
-def propose_rules(signals: DataFrame, deviations: float = 3.0, min_players: int = 2) -> DataFrame:
+def propose_rules(sessions: DataFrame, deviations: float = 3.0, min_players: int = 2) -> DataFrame:
     """One row per kind of odd behaviour that at least ``min_players`` players show in unseen sessions.
 
     A trait is a signal more than ``deviations`` robust standard deviations from the cleared sessions'
@@ -54,49 +57,57 @@ def propose_rules(signals: DataFrame, deviations: float = 3.0, min_players: int
     as a filter on ``session_signals``, and is tried on all sessions: a good rule finds far more
     ``unseen_sessions`` than the ``expected_sessions`` that honest play explains, and few cleared ones.
     """
-    of_cleared = "FILTER (WHERE standing = 'cleared')"
-    quantiles = {name: f"approx_percentile({name}, {_ONE_DEVIATION}) {of_cleared}" for name in SIGNALS}
-    sizes = {standing: f"count_if(standing = '{standing}')" for standing in ("unseen", "cleared", "confirmed")}
-    baseline = signals.agg(*named(**quantiles, **sizes)).first()
-
-    traits = f"CAST(array({', '.join(_traits(baseline, deviations))}) AS array<{_TRAIT_TYPE}>)"
-    strongest_first = f"sort_array(filter({traits}, trait -> trait.strength > 0), false).condition"
-    pairs = "transform(traits, (a, i) -> transform(slice(traits, 1, i + 1), b -> sort_array(array_distinct(array(a, b)))))"
-    is_typical = "standing = 'unseen' AND conditions = sort_array(slice(traits, 1, 2))"
-    as_text = "array_join(transform(conditions, c -> concat_ws(' ', c.signal, c.comparator, c.threshold)), ' AND ')"
+    signals = sessions.drop(*SESSION, "standing").columns
+    has_standing = {name: F.col("standing") == name for name in ("unseen", "cleared", "confirmed")}
+    sizes = {name: F.count_if(condition) for name, condition in has_standing.items()}
+    quantiles = {
+        name: F.approx_percentile(F.when(has_standing["cleared"], F.col(name)), _ONE_DEVIATION) for name in signals
+    }
+    baseline = sessions.agg(*aliased(quantiles | sizes)).first()
+
+    traits = F.array(*(trait for name in signals for trait in _traits(name, baseline, deviations))).cast(_TRAITS)
+    strongest_first = F.sort_array(F.filter(traits, lambda trait: trait["strength"] > 0), asc=False)["condition"]
+    is_typical = has_standing["unseen"] & (F.col("proposed_rule") == _as_rule(F.slice("traits", 1, 2)))
     # Half a session is added so that a rule without a false alarm so far is not taken for flawless.
-    expected = f"({sizes['cleared']} + 0.5D) * {number(baseline.unseen / (baseline.cleared + 1))}"
+    expected = (sizes["cleared"] + 0.5) * (baseline.unseen / (baseline.cleared + 1))
+    example = F.min(F.when(is_typical, F.struct(*SESSION)))
     return (
-        signals.select(*SESSION, "standing", *named(traits=strongest_first))
-        .selectExpr("*", f"explode(flatten({pairs})) AS conditions")
-        .groupBy(*named(proposed_rule=as_text), "conditions")
+        sessions.withColumn("traits", strongest_first)
+        .withColumn("proposed_rule", F.explode(_rules_met("traits")))
+        .groupBy("proposed_rule")
         .agg(
-            *named(
-                players=f"count(DISTINCT IF({is_typical}, player_id, NULL))",
-                **{f"{standing}_sessions": count for standing, count in sizes.items()},
-                expected_sessions=expected,
-                lift=f"{sizes['unseen']} / nullif({expected}, 0)",
-                example=f"min(struct(player_id, session_id)) FILTER (WHERE {is_typical})",
-            )
+            F.count_distinct(F.when(is_typical, F.col("player_id"))).alias("players"),
+            *(size.alias(f"{name}_sessions") for name, size in sizes.items()),
+            expected.alias("expected_sessions"),
+            F.try_divide(sizes["unseen"], expected).alias("lift"),
+            *(example[name].alias(f"example_{name}") for name in SESSION),
         )
-        .where(f"players >= {min_players}")
-        .selectExpr("*", "example.player_id AS example_player_id", "example.session_id AS example_session_id")
-        .drop("conditions", "example")
+        .where(F.col("players") >= min_players)
     )
 
 
-def _traits(baseline: Row, deviations: float) -> Iterator[str]:
-    """Per signal and side, its condition and how far a session is beyond it. Each side has its own spread."""
-    for signal in SIGNALS:
-        low, median, high = baseline[signal] or (0, 0, 0)
-        for comparator, spread in (("<", low - median), (">", high - median)):
-            if spread:
-                threshold = number(float(f"{median + deviations * spread:.4g}"))
-                condition = record(signal=text(signal), comparator=text(comparator), threshold=threshold)
-                yield record(strength=f"({signal} - {threshold}) / {number(spread)}", condition=condition)
+def _traits(signal: str, baseline: Row, deviations: float) -> Iterator[Column]:
+    """For each side of a signal, its condition and how far a session is beyond it. Each side has its own spread."""
+    low, median, high = baseline[signal] or (0, 0, 0)
+    for comparator, spread in (("<", low - median), (">", high - median)):
+        if spread:
+            threshold = float(f"{median + deviations * spread:.4g}")
+            yield record(strength=(F.col(signal) - threshold) / spread, condition=f"{signal} {comparator} {threshold}")
+
+
+def _as_rule(conditions: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(conditions)), " AND ")
+
+
+def _rules_met(traits: str) -> Column:
+    """The rules made of one or two of a session's traits, of which it has at most one per signal."""
+
+    def with_earlier(trait: Column, index: Column) -> Column:
+        return F.transform(F.slice(traits, 1, index + 1), lambda other: _as_rule(F.array(trait, other)))
+
+    return F.flatten(F.transform(traits, with_earlier))
 
 
 def novel_cheat_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed session rules for odd behaviour that recurs in sessions which are neither flagged nor judged."""
-    signals = session_signals(read_events(spark, data_dir), read_input(spark, data_dir, "session_reviews"))
-    return propose_rules(materialise(signals))
+    return propose_rules(materialise(session_signals(read_events(spark, data_dir), read_reviews(spark, data_dir))))

@@ -5,20 +5,15 @@ import logging
 import numpy as np
 from numpy.typing import ArrayLike
 from pyspark.sql import SparkSession
-
-from matchlens.functions.expressions import named, number
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
 
-def sql_array(values: ArrayLike) -> str:
-    """A literal for a number, or for an array of numbers of any depth."""
-    return f"array({', '.join(map(sql_array, values))})" if np.ndim(values) else number(values)
-
-
 def save_parameters(spark: SparkSession, path: str, **parameters: ArrayLike) -> None:
     """Write the parameters to a new folder. An earlier model is never overwritten."""
-    spark.range(1, numPartitions=1).select(*named(**{name: sql_array(value) for name, value in parameters.items()})).write.parquet(path)
+    columns = (F.lit(np.asarray(value).tolist()).alias(name) for name, value in parameters.items())
+    spark.range(1, numPartitions=1).select(*columns).write.parquet(path)
     log.info("saved %s to %s", ", ".join(parameters), path)
 
 

@@ -4,17 +4,22 @@ import logging
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import named, number, text
-from matchlens.functions.risk import RISK_TERMS
+from matchlens.functions.columns import logistic, present, record, sum_of
+from matchlens.functions.risk import risk_terms
+from matchlens.plans.features import player_days
 from matchlens.plans.verdicts import labelled_player_days
-from matchlens.sources.dataset import read_events, read_input
+from matchlens.schemas import PLAYER_DAY
+from matchlens.sources.dataset import read_events, read_reviews
 from matchlens.sources.folders import materialise, scratch_folder
 
 log = logging.getLogger(__name__)
 
-_TERMS = {**RISK_TERMS, "intercept": "1"}
+
+def _terms() -> dict[str, Column]:
+    return {**risk_terms(), "intercept": F.lit(1.0)}
 
 
 def fit_risk_weights(days: DataFrame, penalty: float = 0.005) -> DataFrame:
@@ -22,17 +27,20 @@ def fit_risk_weights(days: DataFrame, penalty: float = 0.005) -> DataFrame:
 
     ``days`` are labelled player-days. The intercept is not penalised; unless both classes occur, weights are null.
     """
-    inputs = named(terms=f"array({', '.join(RISK_TERMS.values())})", label="CAST(is_cheater AS DOUBLE)")
-    training = materialise(days.where("risk_score IS NOT NULL").select(*inputs))
-    rows, cheaters = training.agg(*named(rows="count(*)", cheaters="count_if(label = 1)")).first()
-    weights = ["CAST(NULL AS DOUBLE)"] * len(_TERMS)
+    inputs = F.array(*risk_terms().values()).alias("terms"), F.col("is_cheater").cast("double").alias("label")
+    training = materialise(days.where(present("risk_score")).select(*inputs))
+    rows, cheaters = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    weights = dict.fromkeys(_terms())
     if 0 < cheaters < rows:
         # Spark's penalty is half of regParam times the squared weights.
         learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=500)
-        model = learner.fit(training.select(array_to_vector("terms").alias("features"), "label"))
-        weights = [number(weight) for weight in (*model.coefficients.toArray(), model.intercept)]
-    values = ", ".join(f"({text(term)}, {weight}, {rows}L)" for term, weight in zip(_TERMS, weights, strict=True))
-    return days.sparkSession.sql(f"VALUES {values} AS weights(term, weight, training_rows)")
+        model = learner.fit(training.withColumn("features", array_to_vector("terms")))
+        weights = dict(zip(weights, [*model.coefficients.toArray().tolist(), model.intercept], strict=True))
+    fitted = (
+        record(term=term, weight=F.lit(weight).cast("double"), training_rows=F.lit(rows).cast("long"))
+        for term, weight in weights.items()
+    )
+    return days.sparkSession.tvf.inline(F.array(*fitted))
 
 
 def load_risk_weights(spark: SparkSession, path: str) -> DataFrame:
@@ -41,18 +49,24 @@ def load_risk_weights(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_learned_risk(days: DataFrame, weights: DataFrame) -> DataFrame:
-    """Add to player-days ``cheat_probability``, the logistic score under the learned weights."""
-    weight_of = dict(weights.select("term", "weight").take(len(_TERMS)))
-    if None in weight_of.values():
-        raise ValueError("these weights were fitted without both cheating and clean days")
-    logit = " + ".join(f"{number(weight_of[term])} * ({sql})" for term, sql in _TERMS.items())
-    return days.select("*", *named(cheat_probability=f"1 / (1 + exp(-({logit})))"))
+    """Add to player-days ``cheat_probability``, the logistic score under the learned weights; null if those are."""
+    terms = _terms()
+    weight_of = dict(weights.select("term", "weight").take(len(terms)))
+    logit = sum_of(value * F.lit(weight_of[term]) for term, value in terms.items())
+    return days.withColumn("cheat_probability", logistic(logit))
 
 
 def risk_weight_refit(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The saved weights of the risk score's four terms that best fit moderators' verdicts."""
     path = model_path or scratch_folder(spark, "risk-weights")
-    days = labelled_player_days(read_events(spark, data_dir), read_input(spark, data_dir, "session_reviews"))
-    fit_risk_weights(days).coalesce(1).write.parquet(path)
+    days = labelled_player_days(read_events(spark, data_dir), read_reviews(spark, data_dir))
+    fit_risk_weights(days).write.parquet(path)
     log.info("saved the risk weights to %s", path)
     return load_risk_weights(spark, path)
+
+
+def learned_risk_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every player-day's probability of cheating under the refitted weights, next to the hand-set risk score."""
+    weights = risk_weight_refit(spark, data_dir, model_path)
+    scored = with_learned_risk(player_days(read_events(spark, data_dir)), weights)
+    return scored.select(*PLAYER_DAY, "risk_score", "cheat_probability")

@@ -1,20 +1,20 @@
 """Scoring single events with saved logistic models, in batch and on a stream."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlens.functions.expressions import first_match, named, number, record, unfold
+from matchlens.functions.columns import first_match, logistic, record, sum_of, unfold
 from matchlens.plans.features import dated
 from matchlens.schemas import METRICS, PLAYER_DAY
-from matchlens.sources.dataset import read_events, read_input
+from matchlens.sources.dataset import read_events, read_input, stream_input
 from matchlens.sources.lakehouse import Lakehouse
-from matchlens.sources.tables import Table, by_date
-from matchlens.sources.topics import stream_input
+from matchlens.sources.tables import ByDate, Table
 from matchlens.streaming.job import BY_ARRIVAL, StreamJob, run_once
 
 DAILY_SCORES = {
@@ -34,55 +34,50 @@ _MODELS_PER_SCAN = 20
 
 @dataclass(frozen=True)
 class Model:
-    """A saved model, with its score as an expression, so that scoring needs neither a join nor Python."""
+    """A saved model. Its score is a column expression, so scoring needs neither a join nor Python."""
 
     model_id: int
     deployed_micros: int | None
-    score: str
+    intercept: float
     cutoff: float
+    terms: Sequence[tuple[str | None, float | None, float | None] | None]
 
-    @property
-    def outcome(self) -> str:
-        """A struct of the model's id, an event's score and the cutoff."""
-        return record(model_id=f"{self.model_id}L", score=self.score, cutoff=number(self.cutoff))
+    def score(self) -> Column:
+        """An event's score. Terms with a null or an unknown metric add nothing, nor do null readings."""
+        usable = (term for term in self.terms if term and None not in tuple(term) and term[0] in METRICS)
+        weighted = (F.zeroifnull(weight * (F.col(metric) - center)) for metric, center, weight in usable)
+        return logistic(sum_of([F.lit(self.intercept), *weighted]))
 
 
 def load_models(saved: DataFrame) -> list[Model]:
-    """The models of a model table. Terms with a null or an unknown metric add nothing, nor do null readings."""
-    rows = saved.selectExpr("model_id", "unix_micros(deployed_at)", "intercept", "cutoff", "terms").take(MAX_MODELS + 1)
+    """The models of a model table."""
+    rows = saved.select("model_id", F.unix_micros("deployed_at"), "intercept", "cutoff", "terms").take(MAX_MODELS + 1)
     if len(rows) > MAX_MODELS:
         raise ValueError(f"the model table has more than {MAX_MODELS} rows; pass the models that are in use")
-    return [
-        Model(model_id, deployed, f"1 / (1 + exp(-({' + '.join([number(intercept), *_terms(terms)])})))", cutoff)
-        for model_id, deployed, intercept, cutoff, terms in rows
-    ]
-
-
-def _terms(terms: Sequence) -> Iterator[str]:
-    for metric, center, weight in filter(None, terms):
-        if metric in METRICS and None not in (center, weight):
-            yield f"coalesce({number(weight)} * ({metric} - {number(center)}), 0)"
+    return [Model(*row) for row in rows]
 
 
 def summarise_scores(events: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Each model's flagged events, mean score and greatest score per player and day."""
-    summaries = (
-        record(
-            model_id=f"{model.model_id}L",
-            events="count(*)",
-            flagged_events=f"count_if({model.score} > {number(model.cutoff)})",
-            avg_score=f"avg({model.score})",
-            max_score=f"max({model.score})",
+
+    def summary(model: Model) -> Column:
+        score = model.score()
+        return record(
+            model_id=F.lit(model.model_id).cast("long"),
+            events=F.count("*"),
+            flagged_events=F.count_if(score > model.cutoff),
+            avg_score=F.avg(score),
+            max_score=F.max(score),
         )
-        for model in models
-    )
+
     per_day = dated(events).groupBy(*PLAYER_DAY)
-    return reduce(DataFrame.union, (per_day.agg(unfold(some)) for some in batched(summaries, _MODELS_PER_SCAN)))
+    scans = (per_day.agg(unfold(map(summary, some))) for some in batched(models, _MODELS_PER_SCAN))
+    return reduce(DataFrame.union, scans)
 
 
 def write_daily_scores(lakehouse: Lakehouse, saved: DataFrame) -> Table:
     """Store the scores of every saved model, deployed or not, and return their table."""
-    table = lakehouse.table("silver", "model_scores_daily", DAILY_SCORES, by_date("feature_date")).create()
+    table = lakehouse.table("silver", "model_scores_daily", DAILY_SCORES, ByDate("feature_date")).create()
     if models := load_models(saved):
         table.replace(summarise_scores(lakehouse.read_events(), models))
     return table
@@ -92,13 +87,19 @@ def score_with_live_model(events: DataFrame, models: Sequence[Model]) -> DataFra
     """Each event with the score of the model that was deployed last when it arrived; nulls if there was none."""
     deployed = [model for model in models if model.deployed_micros is not None]
     deployed.sort(key=lambda model: (model.deployed_micros, model.model_id), reverse=True)
+    arrival = F.unix_micros("event_received")
     live = first_match(
-        ((f"unix_micros(event_received) >= {model.deployed_micros}", model.outcome) for model in deployed),
-        otherwise="CAST(NULL AS struct<model_id: bigint, score: double, cutoff: double>)",
+        (arrival >= model.deployed_micros, record(model_id=model.model_id, score=model.score(), cutoff=model.cutoff))
+        for model in deployed
     )
-    copied = ("event_id", "event_time", "event_received", "player_id")
-    return events.selectExpr(*copied, f"{live} AS live").selectExpr(
-        *copied, "live.model_id", "live.score", "live.score > live.cutoff AS is_flagged"
+    return events.withColumn("live", live.cast("struct<model_id: bigint, score: double, cutoff: double>")).select(
+        "event_id",
+        "event_time",
+        "event_received",
+        "player_id",
+        "live.model_id",
+        "live.score",
+        (F.col("live.score") > F.col("live.cutoff")).alias("is_flagged"),
     )
 
 

@@ -10,59 +10,63 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import named
+from matchlens.functions.columns import is_true, record, unfold
 from matchlens.operators.joins import look_up
 from matchlens.sources.folders import materialise
 
-_CHUNK_EDGES = 500_000
 
-
-def connected_components(memberships: DataFrame, keys: Sequence[str]) -> DataFrame:
+def connected_components(memberships: DataFrame, keys: Sequence[str], chunk_edges: int = 500_000) -> DataFrame:
     """``member`` and ``component``, the smallest member it is connected to, for all members with a smaller one.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014), which need few passes even on long chains. Between passes each task also flattens
-    the edges it holds, a bounded chunk at a time.
+    the edges it holds, about ``chunk_edges`` at a time.
     """
-    leaders = memberships.groupBy(*keys).agg(*named(parent="min(member)"))
-    edges = look_up(memberships, leaders, keys).selectExpr("member AS node", "parent")
+
+    def flatten_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_flatten, _in_chunks(batches, chunk_edges))
+
+    leaders = memberships.groupBy(*keys).agg(F.min("member").alias("parent"))
+    edges = look_up(memberships, leaders, keys).select(F.col("member").alias("node"), "parent")
     while True:
         edges = edges.where("node != parent").distinct()
-        edges = materialise(edges.mapInArrow(_flatten_chunks, edges.schema))
+        edges = materialise(edges.mapInArrow(flatten_chunks, edges.schema))
         if _is_flat(edges):
-            return edges.selectExpr("node AS member", "parent AS component")
+            return edges.toDF("member", "component")
         edges = _small_star(_large_star(edges))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node past its parent, at the least of that parent's own parents."""
-    least = edges.groupBy(*named(parent="node")).agg(*named(least="min(parent)"))
-    return look_up(edges, least, ["parent"], "left").selectExpr("node", "coalesce(least, parent) AS parent")
+    least = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "least")
+    return look_up(edges, least, ["parent"], "left").select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node and its other parents at the least of them."""
-    least = edges.groupBy("node").agg(*named(least="min(parent)"))
-    return look_up(edges, least, ["node"]).selectExpr("IF(parent = least, node, parent) AS node", "least AS parent")
+    least = edges.groupBy("node").agg(F.min("parent").alias("least"))
+    moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
+    return look_up(edges, least, ["node"]).select(moved.alias("node"), F.col("least").alias("parent"))
 
 
 def _is_flat(edges: DataFrame) -> bool:
     """Whether every node has one parent and no parent has any."""
-    roles = edges.selectExpr("stack(2, node, true, parent, false) AS (name, is_child)")
-    tangled = roles.groupBy("name").agg(*named(is_tangled="any(is_child) AND count(*) > 1")).where("is_tangled")
-    return tangled.isEmpty()
+    roles = unfold([record(name=F.col("node"), is_child=True), record(name=F.col("parent"), is_child=False)])
+    is_tangled = F.bool_or("is_child") & (F.count("*") > 1)
+    return edges.select(roles).groupBy("name").agg(is_tangled.alias("is_tangled")).where("is_tangled").isEmpty()
 
 
-def _flatten_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     chunk = []
     for batch in batches:
         chunk.append(batch)
-        if sum(map(len, chunk)) >= _CHUNK_EDGES:
-            yield _flatten(pa.concat_batches(chunk))
+        if sum(map(len, chunk)) >= size:
+            yield pa.concat_batches(chunk)
             chunk = []
     if chunk:
-        yield _flatten(pa.concat_batches(chunk))
+        yield pa.concat_batches(chunk)
 
 
 def _flatten(edges: pa.RecordBatch) -> pa.RecordBatch:
@@ -85,39 +89,39 @@ def count_partners(memberships: DataFrame, keys: Sequence[str], crowd_size: int
     The memberships must be distinct and cheap to read. Partners are listed one by one only in groups
     of at most ``crowd_size``. In larger ones, members of the very same crowds are counted as one cohort.
     """
-    crowds = memberships.groupBy(*keys).count().where(f"count > {crowd_size}").drop("count")
+    crowds = materialise(memberships.groupBy(*keys).count().where(F.col("count") > crowd_size).drop("count"))
     if crowds.isEmpty():
-        return _listed_partners(memberships.selectExpr("*", "array() AS crowds"), keys)
+        return _listed_partners(memberships.withColumn("crowds", F.array()), keys)
 
-    crowds = materialise(crowds)
     in_crowds = look_up(memberships, crowds, keys, "semi").groupBy("member")
-    cohort_of = materialise(in_crowds.agg(*named(crowds=f"sort_array(collect_list(struct({', '.join(keys)})))")))
+    cohort_of = materialise(in_crowds.agg(F.sort_array(F.collect_list(F.struct(*keys))).alias("crowds")))
     ordinary = look_up(look_up(memberships, crowds, keys, "anti"), cohort_of, ["member"], "left")
     both = _listed_partners(ordinary, keys).unionByName(_crowd_partners(cohort_of))
-    return both.groupBy("member").agg(*named(partners="sum(partners)"))
+    return both.groupBy("member").agg(F.sum("partners").alias("partners"))
 
 
 def _listed_partners(memberships: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partners in small groups, leaving out those who also share a crowd."""
+    share_a_crowd = is_true(F.arrays_overlap("crowds", "other.crowds"))
     return (
         memberships.groupBy(*keys)
-        .agg(*named(roster="collect_list(struct(member, crowds))"))
-        .selectExpr("roster", "inline(roster)")
-        .selectExpr("member", "crowds", "explode(roster) AS other")
-        .where("member != other.member AND arrays_overlap(crowds, other.crowds) IS NOT TRUE")
+        .agg(F.collect_list(F.struct("member", "crowds")).alias("roster"))
+        .select("roster", F.inline("roster"))
+        .select("member", "crowds", F.explode("roster").alias("other"))
+        .where((F.col("member") != F.col("other.member")) & ~share_a_crowd)
         .groupBy("member")
-        .agg(*named(partners="count(DISTINCT other.member)"))
+        .agg(F.count_distinct("other.member").alias("partners"))
     )
 
 
 def _crowd_partners(cohort_of: DataFrame) -> DataFrame:
     """Partners in crowds. Two cohorts meet once, in the first crowd that they share."""
-    cohorts = cohort_of.groupBy("crowds").count().selectExpr("*", "explode(crowds) AS crowd")
+    cohorts = cohort_of.groupBy("crowds").count().withColumn("crowd", F.explode("crowds"))
     reach = (
         cohorts.drop("count")
         .join(cohorts.withColumnRenamed("crowds", "their_crowds"), "crowd")
-        .where("crowd = array_min(array_intersect(crowds, their_crowds))")
+        .where(F.col("crowd") == F.array_min(F.array_intersect("crowds", "their_crowds")))
         .groupBy("crowds")
-        .agg(*named(partners="sum(count) - 1"))
+        .agg((F.sum("count") - 1).alias("partners"))
     )
     return look_up(cohort_of, reach, ["crowds"]).select("member", "partners")

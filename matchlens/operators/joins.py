@@ -5,31 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlens.functions.columns import all_of
+
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table that has one row per key. Null keys match each other.
+    """Join ``rows`` to a table that has one row per key, or a few. Null keys match each other.
 
     Spark broadcasts the lookup if its size allows. If not, adaptive execution splits a hot key over
     many tasks, but only where both sides come straight from a shuffle, and a lookup that was just
     aggregated by the same keys does not. Null-safe keys hash differently from plain ones, so here both
-    sides always get a shuffle of their own, and no later step relies on its layout.
+    sides always get a shuffle of their own, and no later aggregate relies on its layout.
     """
     theirs = {key: f"_lookup_{key}" for key in keys}
-    same_key = " AND ".join(f"{key} <=> {other}" for key, other in theirs.items())
-    return rows.join(lookup.withColumnsRenamed(theirs), F.expr(same_key), how).drop(*theirs.values())
-
-
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's greatest row by ``order``. Every task keeps only its own best before the shuffle."""
-    descending = ", ".join(f"{column} DESC" for column in order)
-    return first_rows(rows, keys, descending).drop("place")
-
-
-def first_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int = 1) -> DataFrame:
-    """Each key's first ``count`` rows by an SQL ``order``, numbered from 1 in ``place``.
-
-    Spark applies a limit on ``row_number`` inside every task before the shuffle, so a hot key arrives
-    with ``count`` rows per task rather than with all it has.
-    """
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS place"
-    return rows.selectExpr("*", place).where(f"place <= {count}")
+    same_key = all_of(F.equal_null(key, other) for key, other in theirs.items())
+    return rows.join(lookup.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())

@@ -8,8 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import named
-from matchlens.operators.joins import first_rows, look_up
+from matchlens.functions.columns import present
+from matchlens.operators.joins import look_up
+from matchlens.operators.ranking import first_rows
+from matchlens.schemas import ddl
 from matchlens.sources.folders import materialise
 
 # The depth bounds the sample that is collected, the tree that tasks receive, and the per-cell broadcast.
@@ -73,7 +75,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, count: int, ce
     searches its own cell, and then only those cells that could hold something nearer than it found there.
     """
     # Of the candidates at one spot no more than `count` can be returned, which defuses piles of copies.
-    candidates = materialise(first_rows(candidates, ["point"], "id", count).drop("place"))
+    candidates = materialise(first_rows(candidates, ["point"], ["id"], count).drop("place"))
     cells = _fit_cells(candidates, cell_size)
 
     @F.arrow_udf("bigint")
@@ -86,11 +88,11 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, count: int, ce
 
     candidates = candidates.withColumn("cell", home("point"))
     at_home = materialise(_search(queries.withColumn("cell", home("point")), candidates, count))
-    visits = at_home.where("radius IS NOT NULL").select(
+    visits = at_home.where(present("radius")).select(
         "id", "point", F.explode(F.array_except(within("point", "radius"), F.array("cell"))).alias("cell")
     )
     found = at_home.unionByName(_search(visits, candidates, count)).select("id", "neighbour", "distance")
-    return first_rows(found, ["id"], "distance, neighbour", count)
+    return first_rows(found, ["id"], ["distance", "neighbour"], count)
 
 
 def _fit_cells(candidates: DataFrame, cell_size: int) -> Cells:
@@ -108,10 +110,15 @@ def _matrix(points: pa.Array) -> np.ndarray:
 
 def _search(visits: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     """The nearest candidates in each visited cell. One row per visit has the ``radius`` left to search."""
-    shards = F.broadcast(visits.groupBy("cell").agg(*named(shards=f"ceil(count(*) / {_SHARD_QUERIES})")))
-    asking = look_up(visits, shards, ["cell"]).selectExpr("id", "point", "cell", "pmod(xxhash64(id), shards) AS shard")
-    offered = look_up(candidates, shards, ["cell"]).selectExpr(
-        "id AS neighbour", "point AS spot", "cell AS their_cell", "explode(sequence(0L, shards - 1)) AS their_shard"
+    # A busy cell's visitors are dealt into shards, each of which gets a copy of the cell's candidates.
+    shards = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / _SHARD_QUERIES).alias("shards")))
+    asking = look_up(visits, shards, ["cell"]).select(
+        "id", "point", "cell", F.pmod(F.xxhash64("id"), "shards").alias("shard")
+    )
+    offered = (
+        look_up(candidates, shards, ["cell"])
+        .select("id", "point", "cell", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        .toDF("neighbour", "spot", "their_cell", "their_shard")
     )
 
     def search_cell(queries: pa.Table, offers: pa.Table) -> pa.Table:
@@ -126,10 +133,9 @@ def _search(visits: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
             .append_column("radius", pa.array(radii.ravel(), from_pandas=True))
         )
 
-    neighbour_type = candidates.schema["id"].dataType.simpleString()
-    asked = ", ".join(f"{name} {data_type}" for name, data_type in asking.dtypes)
+    found = {"neighbour": dict(candidates.dtypes)["id"], "distance": "double", "radius": "double"}
     paired = asking.groupBy("cell", "shard").cogroup(offered.groupBy("their_cell", "their_shard"))
-    return paired.applyInArrow(search_cell, f"{asked}, neighbour {neighbour_type}, distance double, radius double")
+    return paired.applyInArrow(search_cell, ddl(dict(asking.dtypes) | found))
 
 
 def _nearest(points: np.ndarray, spots: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,32 +3,39 @@
 A plain window sorts each group in a single task, which stalls on a key such as the shared guest
 account. ``OrderedGroups`` samples the rows, cuts only the oversized groups into consecutive segments,
 runs the window per segment, and then repairs the results at the cuts. The sample decides where work
-runs, never what comes out.
+runs, never what comes out, and without an oversized group the plan is one plain window.
 """
 
 import json
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from matchlens.functions.expressions import named
+from matchlens.functions.columns import aliased
+from matchlens.functions.times import EXACT_JSON_TIMES
 from matchlens.operators.joins import look_up
+from matchlens.sources.folders import materialise
 
 GROUP_ROWS_SETTING = "spark.matchlens.maxGroupRows"
+
 SEGMENT = "_segment"
-UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+# Spark's sort looks at the first eight bytes first, which ids like `player_1234` all share, so a hash leads.
+_SORT_HASH = "_sort_hash"
+LABELS = (SEGMENT, _SORT_HASH)
+
+UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
+BEFORE_HERE = (Window.unboundedPreceding, -1)
+WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 # This bounds the sample, the cuts and the summaries that are broadcast, whatever the size of the input.
 _MAX_SEGMENTS = 16_384
 _SAMPLES_PER_SEGMENT = 32
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -36,19 +43,18 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, "200000"))
 
 
-def window(keys: Sequence[str], order: Sequence[str]) -> str:
-    """The body of an SQL ``OVER`` clause."""
-    partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
-    return f"{partition}ORDER BY {', '.join(order)}"
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by the ``keys`` columns and sorted ascending by the ``order`` columns."""
+    """Rows grouped by the ``keys`` columns and sorted ascending by the ``order`` columns.
+
+    ``segment`` is 0 in whole groups and rises along the order in split ones. ``has_piles`` says that
+    somewhere more rows tie than a segment should hold, as copies of one event do.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     segment: Column | None = None
+    has_piles: bool = False
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
@@ -56,7 +62,15 @@ class OrderedGroups:
 
         The result serves any rows that have the key and order columns, such as an aggregate of these.
         """
-        return cls(tuple(keys), tuple(order), _segment_number(rows, keys, order))
+        group = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+        position = F.struct(group.alias("_group"), *order)
+        positions = rows.select(position.alias("position"))
+        cuts = _choose_cuts(positions)
+        if not cuts:
+            return cls(tuple(keys), tuple(order))
+        listed = F.from_json(F.lit(json.dumps(cuts)), ArrayType(positions.schema[0].dataType), EXACT_JSON_TIMES)
+        segment = F.when(group.isin({cut["_group"] for cut in cuts}), _count_up_to(listed, position, len(cuts)) + 1)
+        return cls(tuple(keys), tuple(order), segment.otherwise(0), any(a == b for a, b in pairwise(cuts)))
 
     @property
     def is_split(self) -> bool:
@@ -65,7 +79,7 @@ class OrderedGroups:
 
     @property
     def task_keys(self) -> tuple[str, ...]:
-        """The columns that name one task's share of a group, in rows that ``label`` has seen."""
+        """The columns that name one task's share of a group, in rows that ``gather`` or ``label`` has seen."""
         return (*self.keys, SEGMENT) if self.is_split else self.keys
 
     def refine(self, keys: Sequence[str] = (), order: Sequence[str] = ()) -> "OrderedGroups":
@@ -73,106 +87,125 @@ class OrderedGroups:
         return replace(self, keys=(*self.keys, *keys), order=(*self.order, *order))
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """Add the segment number: 0 in whole groups, and rising along the order in split ones."""
-        return rows.withColumn(SEGMENT, self.segment) if self.is_split and SEGMENT not in rows.columns else rows
+        """Add the ``LABELS`` that ``window`` needs."""
+        rows = self._with_segment(rows)
+        return rows if _SORT_HASH in rows.columns else rows.withColumn(_SORT_HASH, F.hash(F.lit(0), *self.task_keys))
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows to their tasks now, so that rows unfolded from them need no further shuffle."""
-        return self.label(rows).repartition(*self.task_keys)
+    def window(self, *within: str) -> WindowSpec:
+        """The ordered window over one task's share of a group, optionally divided by further columns."""
+        return Window.partitionBy(_SORT_HASH, *self.task_keys, *within).orderBy(*self.order)
 
-    def neighbours(self, rows: DataFrame, before: int = 0, after: int = 0, **measures: str) -> DataFrame:
-        """Add window expressions that reach at most ``before`` rows back and ``after`` rows ahead.
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows to their tasks once, for all the aggregates and windows that follow.
 
-        Each measure says ``{window}`` in its ``OVER`` clause. The order must have no ties within a group.
-        Rows near a cut are computed in a second, small window that holds only the ends of the segments.
+        Repeats must not matter: piles of them cannot be cut apart, so they are folded beforehand.
         """
+        return self._with_segment(rows.distinct() if self.has_piles else rows).repartition(*self.task_keys)
 
-        def measured(source: DataFrame, over: str) -> DataFrame:
-            return source.select("*", *named(**{name: sql.format(window=over) for name, sql in measures.items()}))
-
-        whole = window(self.keys, self.order)
-        if not self.is_split:
-            return measured(rows, whole)
+    def without_ties(self, rows: DataFrame) -> DataFrame:
+        """One row of those that agree in keys and order. The sort is shared with a window that follows."""
+        position = F.struct(*self.order)
+        is_repeat = F.equal_null(F.lag(position).over(self.window()), position)
+        return self.label(rows).withColumn("_is_repeat", is_repeat).where(~F.col("_is_repeat")).drop("_is_repeat")
 
-        local = window(self.task_keys, self.order)
-
-        def near_ends(first: int, last: int) -> str:
-            at_end = f"lead({SEGMENT}, {last}) OVER ({local}) IS NULL"
-            return f"{SEGMENT} > 0 AND (row_number() OVER ({local}) <= {first} OR {at_end})"
-
-        reach = before + after
-        marks = named(_at_cut=near_ends(before, after), _in_reach=near_ends(reach, reach))
-        marked = self.label(rows).select("*", *marks)
-        inside = measured(marked, local).where("NOT _at_cut")
-        at_cuts = measured(marked.where(f"{SEGMENT} > 0 AND _in_reach"), whole).where("_at_cut")
-        return inside.unionByName(at_cuts).drop(SEGMENT, "_at_cut", "_in_reach")
-
-    def running(
+    def neighbours(
         self,
         rows: DataFrame,
-        sums: Mapping[str, str] | None = None,
-        totals: Mapping[str, str] | None = None,
-        earlier_maxima: Mapping[str, str] | None = None,
+        measure: Callable[[WindowSpec], dict[str, Column]],
+        keep: Column,
+        before: int = 0,
+        after: int = 0,
     ) -> DataFrame:
-        """Add cumulative columns, each given as ``{name: expression}``.
+        """Add the columns that ``measure`` defines over a window, and return the rows that then pass ``keep``.
 
-        ``sums`` run up to and including the row, ``totals`` cover its whole group, and ``earlier_maxima``
-        cover the rows before it. Summed expressions must not be null.
+        The measures may reach ``before`` rows back and ``after`` rows ahead, and the order must have no
+        ties. Rows near a cut are measured again in a small window that holds only the ends of the segments.
         """
-        kinds = ((sums, "sum", UP_TO_HERE), (totals, "sum", WHOLE_GROUP), (earlier_maxima, "max", BEFORE_HERE))
-        measures = [(name, sql, fold, frame) for given, fold, frame in kinds for name, sql in (given or {}).items()]
+        window = self.window()
+        if not self.is_split:
+            return self.label(rows).withColumns(measure(window)).where(keep).drop(*LABELS)
+
+        def near_ends(first: int, last: int) -> Column:
+            is_near = (F.row_number().over(window) <= first) | F.lead(SEGMENT, last).over(window).isNull()
+            return (F.col(SEGMENT) > 0) & is_near
+
+        marks = {"_at_cut": near_ends(before, after), "_in_reach": near_ends(before + after, before + after)}
+        measured = materialise(self.label(rows).withColumns(measure(window) | marks).where(keep | F.col("_in_reach")))
+        across_cuts = Window.partitionBy(*self.keys).orderBy(*self.order)
+        repaired = measured.where("_in_reach").withColumns(measure(across_cuts)).where("_at_cut")
+        return measured.where(~F.col("_at_cut")).unionByName(repaired).where(keep).drop(*LABELS, *marks)
+
+    def running_sums(
+        self, rows: DataFrame, sums: Mapping[str, Column], totals: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        """Add ``sums`` up to and including each row, and ``totals`` of its group. No summand may be null."""
+        totals = totals or {}
+        rows, window = self.label(rows), self.window()
+        summed = rows.withColumns(
+            {name: F.sum(value).over(window.rowsBetween(*UP_TO_HERE)) for name, value in sums.items()}
+            | {name: F.sum(value).over(window.rowsBetween(*WHOLE_GROUP)) for name, value in totals.items()}
+        )
+        if not self.is_split:
+            return summed.drop(*LABELS)
+
+        segments = self.summarise_segments(rows, {name: F.sum(value) for name, value in {**sums, **totals}.items()})
+        across = self.across_segments()
+        carried = {f"_before_{name}": F.sum(name).over(across.rowsBetween(*BEFORE_HERE)) for name in sums}
+        carried |= {f"_whole_{name}": F.sum(name).over(across.rowsBetween(*WHOLE_GROUP)) for name in totals}
+        repaired = {name: F.col(name) + F.coalesce(f"_before_{name}", F.lit(0)) for name in sums}
+        repaired |= {name: F.coalesce(f"_whole_{name}", name) for name in totals}
+        return self.carry(summed, segments, carried).withColumns(repaired).drop(*LABELS, *carried)
+
+    def earlier_maximum(self, rows: DataFrame, name: str, value: str) -> DataFrame:
+        """Add as ``name`` the greatest ``value`` among the rows of the group before each row."""
         rows = self.label(rows)
-        local = window(self.task_keys, self.order)
-        within = {name: f"{fold}({sql}) OVER ({local} {frame})" for name, sql, fold, frame in measures}
-        result = rows.select("*", *named(**within))
+        result = rows.withColumn(name, F.max(value).over(self.window().rowsBetween(*BEFORE_HERE)))
         if not self.is_split:
-            return result
-
-        across = window(self.keys, [SEGMENT])
-        summaries, carried, combined = {}, {}, {}
-        for name, sql, fold, frame in measures:
-            carry = f"_carried_{name}"
-            summaries[name] = f"{fold}({sql})"
-            carried[carry] = f"{fold}({name}) OVER ({across} {WHOLE_GROUP if frame == WHOLE_GROUP else BEFORE_HERE})"
-            combined[name] = {
-                UP_TO_HERE: f"{name} + coalesce({carry}, 0)",
-                WHOLE_GROUP: f"coalesce({carry}, {name})",
-                BEFORE_HERE: f"greatest({carry}, {name})",
-            }[frame]
-        segments = rows.where(f"{SEGMENT} > 0").groupBy(*self.task_keys).agg(*named(**summaries))
-        result = self.with_carry(result, segments.select(*self.task_keys, *named(**carried)))
-        return result.select(*rows.drop(SEGMENT).columns, *named(**combined))
-
-    def with_carry(self, rows: DataFrame, carry: DataFrame) -> DataFrame:
-        """Join one row per segment of the split groups. The cap on cuts bounds this broadcast."""
-        return look_up(rows, F.broadcast(carry), self.task_keys, "left")
-
-
-def _segment_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """An expression for a row's segment, or ``None`` if every group fits a task."""
-    limit = max_group_rows(rows.sparkSession)
-    total = rows.count()
-    if total <= limit:
-        return None
+            return result.drop(*LABELS)
+
+        segments = self.summarise_segments(rows, {value: F.max(value)})
+        carried = {"_before": F.max(value).over(self.across_segments().rowsBetween(*BEFORE_HERE))}
+        repaired = self.carry(result, segments, carried).withColumn(name, F.greatest("_before", name))
+        return repaired.drop(*LABELS, *carried)
 
-    group = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
-    position = F.struct(group.alias("_group"), *order)
+    def summarise_segments(self, labelled: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+        """One row of aggregates for each segment of the split groups."""
+        return labelled.where(F.col(SEGMENT) > 0).groupBy(*self.task_keys).agg(*aliased(aggregates))
+
+    def across_segments(self) -> WindowSpec:
+        """The window over a group's segment summaries."""
+        return Window.partitionBy(*self.keys).orderBy(SEGMENT)
+
+    def carry(self, labelled: DataFrame, segments: DataFrame, carried: Mapping[str, Column]) -> DataFrame:
+        """Hand columns of the segment summaries to the segments' rows. The cap on cuts bounds this broadcast."""
+        return look_up(labelled, F.broadcast(segments.select(*self.task_keys, *aliased(carried))), self.task_keys, "left")
+
+    def _with_segment(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(SEGMENT, self.segment) if self.is_split and SEGMENT not in rows.columns else rows
+
+
+def _choose_cuts(positions: DataFrame) -> list[dict]:
+    """Ascending positions, about half the row limit apart, that lie inside oversized groups."""
+    limit = max_group_rows(positions.sparkSession)
+    total = positions.count()
+    if total <= limit:
+        return []
     segments = min(math.ceil(2 * total / limit), _MAX_SEGMENTS)
     step = max(1, min(_SAMPLES_PER_SEGMENT, total // segments))
-    sample = rows.sample(min(1.0, segments * step / total), seed=1).select(position.alias("position"))
+    sample = positions.sample(min(1.0, segments * step / total), seed=1)
     spaced = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: index % step == step - 1)
-    cuts = json.loads(sample.agg(F.to_json(spaced, _EXACT_JSON)).first()[0])
-
-    # A group that spans fewer than two cuts is about as small as the limit, and stays whole.
-    oversized = {key for key, count in Counter(cut["_group"] for cut in cuts).items() if count > 1}
-    if not oversized:
-        return None
-    cuts = [cut for cut in cuts if cut["_group"] in oversized]
-    known = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), ArrayType(sample.schema[0].dataType), _EXACT_JSON))
-    strides = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
-    cuts_passed = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(known, passed + stride - 1) <= position, passed + stride).otherwise(passed),
-    )
-    return F.when(group.isin(oversized), cuts_passed + 1).otherwise(0)
+    # JSON brings the cuts back as one literal, whatever the types of the order columns.
+    cuts = json.loads(sample.agg(F.to_json(spaced, EXACT_JSON_TIMES)).first()[0])
+    # A group with fewer than two cuts is about as small as the limit, and stays whole.
+    cuts_in = Counter(cut["_group"] for cut in cuts)
+    return [cut for cut in cuts if cuts_in[cut["_group"]] > 1]
+
+
+def _count_up_to(ascending: Column, value: Column, length: int) -> Column:
+    """How many elements of a sorted array are at most ``value``, by binary search."""
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, passed + stride - 1) <= value, passed + stride).otherwise(passed)
+
+    strides = [1 << power for power in reversed(range(length.bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)

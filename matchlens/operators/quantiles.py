@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import named
+from matchlens.functions.columns import aliased, present
 from matchlens.functions.readings import readings
 from matchlens.operators.joins import look_up
 from matchlens.operators.ordered import OrderedGroups, max_group_rows
@@ -13,30 +14,25 @@ from matchlens.sources.folders import materialise
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """How often (``copies``) each non-null ``value`` occurs in each group, stored for repeated reading."""
-    values = rows.selectExpr(*keys, f"{value} AS value").where("value IS NOT NULL")
-    return materialise(values.groupBy(*keys, "value").agg(*named(copies="count(*)")))
+    groups = rows.where(present(value)).groupBy(*keys, F.col(value).alias("value"))
+    return materialise(groups.agg(F.count("*").alias("copies")))
 
 
 def with_places(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to a histogram each value's ``last_place`` in ascending order, from 1, and its ``group_size``."""
-    groups = OrderedGroups.fit(counts, keys, ["value"])
-    return groups.running(counts, sums={"last_place": "copies"}, totals={"group_size": "copies"})
+    copies = F.col("copies")
+    return OrderedGroups.fit(counts, keys, ["value"]).running_sums(counts, {"last_place": copies}, {"group_size": copies})
 
 
-def value_at(place: str) -> str:
-    """An aggregate over ``with_places``: the value at a place, which may be given in terms of ``group_size``."""
-    return f"min(value) FILTER (WHERE last_place >= {place})"
-
-
-def percentile(percent: int) -> str:
-    """An aggregate over ``with_places``: the value at place ceil(n * percent / 100), in whole numbers."""
-    return value_at(f"(group_size * {percent} + 99) DIV 100")
+def percentile(percent: int) -> Column:
+    """An aggregate over ``with_places``: the least value with at least ``percent`` of the group at or below it."""
+    return F.min(F.when(F.col("last_place") * 100 >= F.col("group_size") * percent, F.col("value")))
 
 
 def medians(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Each group's median, from its histogram. With an even count it is the mean of the middle two."""
-    middle = f"({value_at('(group_size + 1) DIV 2')} + {value_at('group_size DIV 2 + 1')}) / 2"
-    return with_places(counts, keys).groupBy(*keys).agg(*named(**{name: middle}))
+    upper_middle = F.min(F.when(F.col("last_place") * 2 > F.col("group_size"), F.col("value")))
+    return with_places(counts, keys).groupBy(*keys).agg(((percentile(50) + upper_middle) / 2).alias(name))
 
 
 def column_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -44,19 +40,20 @@ def column_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
 
     Groups that are counted to fit a task sort their values in memory. The others go through histograms.
     """
-    limit = max_group_rows(rows.sparkSession)
-    large = rows.groupBy(*keys).count().where(f"count > {limit}").drop("count")
+    sizes = rows.groupBy(*keys).count()
+    large = materialise(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).drop("count"))
     if large.isEmpty():
         return _medians_in_memory(rows, keys, columns)
-    large = materialise(large)
     by_metric = [*keys, "metric"]
     counts = histogram(readings(look_up(rows, large, keys, "semi"), keys, columns), by_metric, "metric_value")
-    side_by_side = named(**{column: f"max(median) FILTER (WHERE metric = '{column}')" for column in columns})
-    of_large = medians(counts, by_metric, "median").groupBy(*keys).agg(*side_by_side)
+    of_large = medians(counts, by_metric, "median").groupBy(*keys).pivot("metric", list(columns)).max("median")
     return _medians_in_memory(look_up(rows, large, keys, "anti"), keys, columns).unionByName(of_large)
 
 
 def _medians_in_memory(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    ascending = {name: f"sort_array(collect_list(CAST({name} AS DOUBLE)))" for name in columns}
-    middle = {name: f"(get({name}, (size({name}) - 1) >> 1) + get({name}, size({name}) >> 1)) / 2" for name in columns}
-    return rows.groupBy(*keys).agg(*named(**ascending)).select(*keys, *named(**middle))
+    def middle(name: str) -> Column:
+        size = F.size(name)
+        return (F.get(name, F.shiftright(size - 1, 1)) + F.get(name, F.shiftright(size, 1))) / 2
+
+    ascending = {name: F.sort_array(F.collect_list(F.col(name).cast("double"))) for name in columns}
+    return rows.groupBy(*keys).agg(*aliased(ascending)).withColumns({name: middle(name) for name in columns})

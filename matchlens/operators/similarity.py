@@ -3,62 +3,54 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import named
 from matchlens.operators.joins import look_up
 from matchlens.sources.folders import materialise
 
-_SLICE_ITEMS = 10_000
-_TILE_SETS = 1_000
+_SETS_PER_TILE = 1_000
+_FINGERPRINT = ["size", "high", "low"]
 
 
-def similar_sets(items: DataFrame, threshold: Fraction, min_size: int = 1, miss_rate: float = 0.002) -> DataFrame:
+def similar_sets(items: DataFrame, threshold: Fraction, min_size: int = 1, miss_rate: float = 0.005) -> DataFrame:
     """Pairs of owners whose sets have a Jaccard similarity of at least ``threshold``.
 
-    ``items`` has rows of ``owner`` and ``item``; repeats do not matter. The result has ``owner_a`` below
-    ``owner_b`` with their exact ``shared`` items and ``similarity``. A pair right on the threshold is
-    missed with probability ``miss_rate``, and a more similar one far less often.
+    ``items`` has rows of ``owner``, ``page`` and ``item``; repeats do not matter. An element is a page and
+    an item together, and a page must have a bounded number of items: only single pages are held in memory.
 
-    Sets stay rows throughout, so none has to fit in memory, and identical sets are compared only once.
+    The result has ``owner_a`` below ``owner_b`` with their exact ``shared`` elements and ``similarity``.
+    A pair right on the threshold is missed with probability ``miss_rate``, a more similar one far less
+    often. Identical sets are compared only once, however many owners they have.
     """
-    items = items.distinct()
-    fingerprint = "struct(count(*) AS size, bit_xor(xxhash64(1, item)) AS high, bit_xor(xxhash64(2, item)) AS low)"
-    owners = materialise(items.groupBy("owner").agg(*named(id=fingerprint)).where(f"id.size >= {min_size}"))
-    contents = materialise(
-        look_up(items, owners, ["owner"])
-        .selectExpr("id", "item", f"pmod(xxhash64(item), ceil(id.size / {_SLICE_ITEMS})) AS slice")
-        # With a set's items in one task, or few for a huge set, its minima are found before any shuffle.
-        .repartition("id", "slice")
-        .distinct()
-        .drop("slice")
+    pages = materialise(items.groupBy("owner", "page").agg(F.sort_array(F.collect_set("item")).alias("items")))
+    owners = _fingerprints(pages).where(F.col("size") >= min_size)
+    sets = materialise(
+        owners.groupBy(*_FINGERPRINT, "pages")
+        .agg(F.min("owner").alias("owner"), F.count("*").alias("owners"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
+    contents = materialise(look_up(pages, sets, ["owner"]).select("id", "size", "pages", "page", "items"))
 
-    def reaches(part: str, whole: str) -> str:
-        return f"{part} * {threshold.denominator} >= ({whole}) * {threshold.numerator}"
-
-    buckets = _band_buckets(contents, *banding(owners.count(), float(threshold), miss_rate))
-    candidates = _bucket_mates(buckets).where(reaches("a.size", "b.size")).distinct()
-    confirmed = (
-        candidates.join(contents.withColumnRenamed("id", "a"), "a")
-        .join(contents.withColumnRenamed("id", "b"), ["b", "item"])
-        .groupBy("a", "b")
-        .agg(*named(shared="count(*)"))
-        .where(reaches("shared", "a.size + b.size - shared"))
-    )
-    identical = owners.groupBy("id").count().where("count > 1").selectExpr("id AS a", "id AS b", "id.size AS shared")
+    def reaches(part: Column, whole: Column) -> Column:
+        return part * threshold.denominator >= whole * threshold.numerator
+
+    size_a, size_b, shared = F.col("size_a"), F.col("size_b"), F.col("shared")
+    buckets = materialise(_band_buckets(contents, *banding(sets.count(), float(threshold), miss_rate)))
+    candidates = _bucket_mates(buckets).where(reaches(size_a, size_b) & reaches(size_b, size_a)).distinct()
+    confirmed = _count_shared(candidates, contents).where(reaches(shared, size_a + size_b - shared))
+    identical = sets.where("owners > 1").select("id", "id", "size", "size", "size").toDF(*confirmed.columns)
+    members = look_up(owners, sets.select(*_FINGERPRINT, "id"), _FINGERPRINT).select("id", "owner")
     return (
-        confirmed.unionByName(identical)
-        .join(owners.selectExpr("id AS a", "owner AS one"), "a")
-        .join(owners.selectExpr("id AS b", "owner AS other"), "b")
+        confirmed.union(identical)
+        .join(members.toDF("a", "one"), "a")
+        .join(members.toDF("b", "other"), "b")
         .where("a != b OR one < other")
         .select(
-            *named(
-                owner_a="least(one, other)",
-                owner_b="greatest(one, other)",
-                shared="shared",
-                similarity="shared / (a.size + b.size - shared)",
-            )
+            F.least("one", "other").alias("owner_a"),
+            F.greatest("one", "other").alias("owner_b"),
+            shared,
+            (shared / (size_a + size_b - shared)).alias("similarity"),
         )
     )
 
@@ -72,21 +64,55 @@ def banding(sets: int, threshold: float, miss_rate: float) -> tuple[int, int]:
     return math.ceil(math.log(miss_rate) / math.log1p(-min(threshold**hashes, 0.999))), hashes
 
 
+def _fingerprints(pages: DataFrame) -> DataFrame:
+    """Each owner's number of ``pages``, and the ``size`` and 128-bit hash of its set."""
+    return pages.groupBy("owner").agg(
+        F.count("*").alias("pages"),
+        F.sum(F.size("items")).alias("size"),
+        F.bit_xor(F.xxhash64(F.lit(1), "page", "items")).alias("high"),
+        F.bit_xor(F.xxhash64(F.lit(2), "page", "items")).alias("low"),
+    )
+
+
 def _band_buckets(contents: DataFrame, bands: int, hashes: int) -> DataFrame:
-    minima = ", ".join(f"min(xxhash64(band * {hashes} + {seed}, code))" for seed in range(hashes))
-    return (
-        contents.selectExpr("id", "xxhash64(item) AS code")
-        .selectExpr("*", f"explode(sequence(0, {bands - 1})) AS band")
-        .groupBy("id", "band")
-        .agg(*named(bucket=f"xxhash64({minima})"))
-        .drop("band")
+    """Each set's ``bucket`` in every band. Only sets of several pages need a shuffle to merge their minima."""
+
+    def least_hash(number: int) -> Column:
+        return F.array_min(F.transform("items", lambda item: F.xxhash64(F.lit(number), "seed", item)))
+
+    minima = [f"minimum_{number}" for number in range(hashes)]
+    signed = (
+        # Hashing costs far more than reading, so the size of the input understates the tasks that it needs.
+        contents.repartition(contents.sparkSession.sparkContext.defaultParallelism, "id", "page")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("seed", F.xxhash64("band", "page"))
+        .withColumns({name: least_hash(number) for number, name in enumerate(minima)})
     )
+    single = signed.where("pages = 1").select("id", "size", "band", *minima)
+    merged = signed.where("pages > 1").groupBy("id", "size", "band").min(*minima)
+    return single.union(merged).select("id", "size", F.xxhash64(*minima).alias("bucket"))
 
 
 def _bucket_mates(buckets: DataFrame) -> DataFrame:
     """Sets ``a`` below ``b`` that share a bucket. A full bucket is cut into tiles, which spread over tasks."""
-    shared = buckets.groupBy("bucket").agg(*named(sets="count(id)")).where("sets > 1")
-    entries = look_up(buckets, shared.selectExpr("bucket", f"ceil(sets / {_TILE_SETS}) AS tiles"), ["bucket"])
-    visitors = entries.selectExpr("bucket", "id AS a", "explode(sequence(0L, tiles - 1)) AS tile")
-    hosts = entries.selectExpr("bucket", "id AS b", "pmod(id.low, tiles) AS tile")
-    return visitors.join(hosts, ["bucket", "tile"]).where("a < b").select("a", "b")
+    shared = buckets.groupBy("bucket").count().where("count > 1")
+    tiles = shared.select("bucket", F.ceil(F.col("count") / _SETS_PER_TILE).alias("tiles"))
+    entries = materialise(look_up(buckets, tiles, ["bucket"]))
+    visitors = entries.select("id", "size", "bucket", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    hosts = entries.select("id", "size", "bucket", F.pmod(F.xxhash64("id"), "tiles"))
+    return (
+        visitors.toDF("a", "size_a", "bucket", "tile")
+        .join(hosts.toDF("b", "size_b", "bucket", "tile"), ["bucket", "tile"])
+        .where("a < b")
+        .select("a", "b", "size_a", "size_b")
+    )
+
+
+def _count_shared(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    pages = contents.select("id", "page", "items")
+    return (
+        pairs.join(pages.toDF("a", "page", "items_a"), "a")
+        .join(pages.toDF("b", "page", "items_b"), ["b", "page"])
+        .groupBy(*pairs.columns)
+        .agg(F.sum(F.size(F.array_intersect("items_a", "items_b"))).alias("shared"))
+    )

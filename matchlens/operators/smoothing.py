@@ -2,10 +2,10 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import named, number
-from matchlens.operators.ordered import BEFORE_HERE, SEGMENT, UP_TO_HERE, OrderedGroups, window
+from matchlens.operators.ordered import BEFORE_HERE, LABELS, UP_TO_HERE, WHOLE_GROUP, OrderedGroups
 
 # A weight this small is far below what a double can add to a sum, yet safely above underflow.
 _VANISHING_WEIGHT = 1e-200
@@ -14,57 +14,80 @@ _VANISHING_WEIGHT = 1e-200
 def with_ewma(groups: OrderedGroups, rows: DataFrame, value: str, alpha: float) -> DataFrame:
     """Add ``reading_no``, counted from 1, and ``ewma``: first the value, then alpha*value + (1-alpha)*ewma.
 
-    The recurrence unrolls to a running sum of values weighted by powers of 1-alpha. Those powers would
-    underflow over a long history, so the sum restarts in blocks, each of which inherits the closing
-    average of the block before. Segments of a split group inherit from earlier segments in the same way.
+    The recurrence is linear, so each segment of a split group is smoothed as if it started from zero,
+    and the fading average that earlier segments leave is added afterwards.
     """
     if not 0 < alpha < 1:
         raise ValueError(f"alpha must lie strictly between 0 and 1, unlike {alpha}")
-    decay = number(1 - alpha)
-    span = math.ceil(math.log(_VANISHING_WEIGHT) / math.log(1 - alpha))
-    columns = rows.drop(SEGMENT).columns
-    in_order = window(groups.task_keys, groups.order)
-    in_block = window([*groups.task_keys, "_block"], ["_index"])
-    in_segment = window(groups.task_keys, ["_index"])
-    weight = f"power({decay}, {span - 1} - _index % {span})"
-    block_before = f"last(IF(_index % {span} = {span - 1}, _own, NULL), true) OVER ({in_segment} {BEFORE_HERE})"
-
-    # `_from_zero` is the average that the segment would have if it started from 0.
-    local = (
-        groups.label(rows)
-        .select(
+    rows = groups.label(rows)
+    smoothed = _smooth_from_zero(groups, rows, value, alpha)
+    index = F.col("_index")
+    reading_no, start = index + 1, F.col("_opening")
+    if groups.is_split:
+        smoothed = _with_segment_starts(groups, rows, smoothed, value, alpha)
+        reading_no, start = reading_no + F.coalesce("_offset", F.lit(0)), F.coalesce("_start", start)
+    later = F.col("_from_zero") + start * F.pow(1 - alpha, index + 1)
+    ewma = F.when(reading_no == 1, F.col(value)).otherwise(later)
+    return smoothed.select(*rows.drop(*LABELS).columns, reading_no.alias("reading_no"), ewma.alias("ewma"))
+
+
+def _memory(alpha: float) -> int:
+    """The number of readings after which an earlier one has vanished from the average."""
+    return math.ceil(math.log(_VANISHING_WEIGHT) / math.log(1 - alpha))
+
+
+def _smooth_from_zero(groups: OrderedGroups, rows: DataFrame, value: str, alpha: float) -> DataFrame:
+    """Add each row's ``_index`` in its segment, the segment's ``_opening`` value, and the average ``_from_zero``.
+
+    The recurrence unrolls to a running sum of values weighted by powers of 1-alpha. Those powers would
+    underflow over a long history, so the sum restarts in blocks, each of which inherits the closing
+    average of the block before.
+    """
+    block_rows = _memory(alpha)
+    in_segment, in_block = groups.window(), groups.window("_block")
+    place = F.col("_index") % block_rows
+    weight = F.pow(1 - alpha, block_rows - 1 - place)
+    weighted_sum = F.sum(F.col(value) * weight).over(in_block.orderBy("_index").rowsBetween(*UP_TO_HERE))
+    closing = F.when(place == block_rows - 1, F.col("_of_block"))
+    inherited = F.last(closing, ignorenulls=True).over(in_segment.orderBy("_index").rowsBetween(*BEFORE_HERE))
+    return (
+        rows.select(
             "*",
-            *named(
-                _index=f"row_number() OVER ({in_order}) - 1L",
-                _opening=f"first({value}) OVER ({in_order} {UP_TO_HERE})",
-            ),
+            (F.row_number().over(in_segment).cast("long") - 1).alias("_index"),
+            F.first(value).over(in_segment.rowsBetween(*UP_TO_HERE)).alias("_opening"),
         )
-        .selectExpr("*", f"_index DIV {span} AS _block", f"{weight} AS _weight")
-        .selectExpr("*", f"{number(alpha)} * sum({value} * _weight) OVER ({in_block} {UP_TO_HERE}) / _weight AS _own")
-        .selectExpr("*", f"_own + coalesce({block_before}, 0) * power({decay}, _index % {span} + 1) AS _from_zero")
+        .withColumn("_block", F.col("_index") - place)
+        .withColumn("_of_block", alpha * weighted_sum / weight)
+        .withColumn("_from_zero", F.col("_of_block") + F.coalesce(inherited, F.lit(0.0)) * F.pow(1 - alpha, place + 1))
     )
-    offset, start = "0", "_opening"
-    if groups.is_split:
-        local = groups.with_carry(local, _segment_starts(groups, local, decay, span))
-        offset, start = "coalesce(_offset, 0)", "coalesce(_start, _opening)"
-    reading_no = f"{offset} + _index + 1"
-    ewma = f"IF({reading_no} = 1, {value}, _from_zero + {start} * power({decay}, _index + 1))"
-    return local.select(*columns, *named(reading_no=reading_no, ewma=ewma))
-
-
-def _segment_starts(groups: OrderedGroups, local: DataFrame, decay: str, span: int) -> DataFrame:
-    """For each segment of a split group: the readings before it and the average that they leave."""
-    across = window(groups.keys, [SEGMENT])
-    in_reach = f"{window(groups.keys, ['reached'])} RANGE BETWEEN {span} PRECEDING AND CURRENT ROW"
-    closing = (
-        f"aggregate(collect_list(struct(reached, gain)) OVER ({in_reach}), origin * power({decay}, reached), "
-        f"(total, part) -> total + part.gain * power({decay}, reached - part.reached))"
+
+
+def _with_segment_starts(
+    groups: OrderedGroups, rows: DataFrame, smoothed: DataFrame, value: str, alpha: float
+) -> DataFrame:
+    """Add the number of readings in the group's earlier segments, ``_offset``, and their average, ``_start``."""
+
+    def faded(amount: Column, readings: Column) -> Column:
+        return amount * F.pow(1 - alpha, readings)
+
+    in_segment, across = groups.window(), groups.across_segments()
+    age = F.count("*").over(in_segment.rowsBetween(*WHOLE_GROUP)) - F.row_number().over(in_segment)
+    summaries = {
+        "size": F.count("*"),
+        "gain": alpha * F.sum(faded(F.col(value), F.col("_age"))),
+        "opening": F.max_by(value, "_age"),
+    }
+    reached = F.col("reached")
+    remembered = Window.partitionBy(*groups.keys).orderBy(reached).rangeBetween(-_memory(alpha), 0)
+    closing = F.aggregate(
+        F.collect_list(F.struct("reached", "gain")).over(remembered),
+        faded(F.col("origin"), reached),
+        lambda total, earlier: total + faded(earlier["gain"], reached - earlier["reached"]),
     )
-    return (
-        local.where(f"{SEGMENT} > 0")
-        .groupBy(*groups.task_keys)
-        .agg(*named(size="count(*)", gain="max_by(_from_zero, _index)", opening="first(_opening)"))
-        .select("*", *named(reached=f"sum(size) OVER ({across})", origin=f"first(opening) OVER ({across})"))
-        .selectExpr("*", f"{closing} AS closing")
-        .select(*groups.task_keys, *named(_offset="reached - size", _start=f"lag(closing) OVER ({across})"))
+    segments = (
+        groups.summarise_segments(rows.withColumn("_age", age), summaries)
+        .withColumns({"reached": F.sum("size").over(across), "origin": F.first("opening").over(across)})
+        .withColumn("closing", closing)
     )
+    carried = {"_offset": reached - F.col("size"), "_start": F.lag("closing").over(across)}
+    return groups.carry(smoothed, segments, carried)

@@ -1,13 +1,15 @@
 """Rule-based anomalies and summaries of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import named
-from matchlens.functions.rules import BUILT_IN, IS_ANOMALY, RuleBook
+from matchlens.functions.columns import is_true, present
+from matchlens.functions.rules import BUILT_IN, RuleBook, is_anomaly
 from matchlens.functions.times import utc_day
 from matchlens.schemas import EVENT_IDENTITY, METRICS
 from matchlens.sources.dataset import read_events
 
+_SEVERITIES = ("critical", "high", "medium")
 _RULE_FLAGS = {
     "accuracy": "by_accuracy",
     "reaction_time_ms": "by_reaction",
@@ -19,40 +21,46 @@ _RULE_FLAGS = {
 
 def detect_anomalies(events: DataFrame, rules: RuleBook = BUILT_IN) -> DataFrame:
     """The rows of the anomaly table for a batch or a stream of events: one per event that breaks a rule."""
-    return events.where(rules.any_holds).selectExpr(
+    return events.where(rules.any_holds()).select(
         *EVENT_IDENTITY,
-        f"{rules.anomaly_type} AS anomaly_type",
-        f"{rules.anomaly_reason} AS anomaly_reason",
-        f"{rules.severity} AS severity",
-        *(f"{metric} AS original_{metric}" for metric in METRICS),
+        rules.anomaly_type().alias("anomaly_type"),
+        rules.anomaly_reason().alias("anomaly_reason"),
+        rules.severity().alias("severity"),
+        *(F.col(metric).alias(f"original_{metric}") for metric in METRICS),
     )
 
 
 def summarise_anomalies(anomalies: DataFrame) -> DataFrame:
     """Each player's anomalies per day. Those without an event id give their type but are not counted."""
-    types = "sort_array(collect_set(anomaly_type))"
+    types = F.sort_array(F.collect_set("anomaly_type"))
+    counted_severity = F.when(present("event_id"), F.col("severity"))
     return (
-        anomalies.where("event_time IS NOT NULL")
-        .groupBy(*named(feature_date=utc_day("event_time")), "player_id")
+        anomalies.where(present("event_time"))
+        .groupBy(utc_day("event_time").alias("feature_date"), "player_id")
         .agg(
-            *named(
-                total_anomalies="count(event_id)",
-                critical_count="count(event_id) FILTER (WHERE severity = 'critical')",
-                high_count="count(event_id) FILTER (WHERE severity = 'high')",
-                medium_count="count(event_id) FILTER (WHERE severity = 'medium')",
-                distinct_anomaly_types=f"size({types})",
-                anomaly_types=types,
-            )
+            F.count("event_id").alias("total_anomalies"),
+            *(F.count_if(counted_severity == grade).alias(f"{grade}_count") for grade in _SEVERITIES),
+            F.size(types).alias("distinct_anomaly_types"),
+            types.alias("anomaly_types"),
         )
     )
 
 
+def trend_anomalies(anomalies: DataFrame) -> DataFrame:
+    """Anomalies and the players behind them per day, type and severity. Those without a time form a null day."""
+    return anomalies.groupBy(utc_day("event_time").alias("event_date"), "anomaly_type", "severity").agg(
+        F.count("*").alias("anomalies"), F.count_distinct("player_id").alias("players")
+    )
+
+
 def count_rule_combinations(events: DataFrame) -> DataFrame:
     """Events and players for every combination of built-in rules that hold together."""
-    flags = {_RULE_FLAGS[rule.metric]: f"coalesce({rule.holds}, false)" for rule in BUILT_IN.rules}
-    combinations = events.groupBy(*named(**flags)).agg(*named(events="count(*)", players="count(DISTINCT player_id)"))
+    flags = [is_true(rule.holds()).alias(_RULE_FLAGS[rule.metric]) for rule in BUILT_IN.rules]
+    combinations = events.groupBy(*flags).agg(
+        F.count("*").alias("events"), F.count_distinct("player_id").alias("players")
+    )
     # Five flags make at most 32 rows for this window.
-    return combinations.selectExpr("*", "events / sum(events) OVER () AS event_share")
+    return combinations.withColumn("event_share", F.col("events") / F.sum("events").over(Window.partitionBy()))
 
 
 def cube_anomaly_rates(events: DataFrame) -> DataFrame:
@@ -61,17 +69,20 @@ def cube_anomaly_rates(events: DataFrame) -> DataFrame:
     Events are first reduced to one row per cell and flagged player, so the cube multiplies only those.
     """
     dimensions = ["region", "client_version", "weapon_id"]
-    cells = events.groupBy(*dimensions, *named(flagged_player=f"IF({IS_ANOMALY}, player_id, NULL)")).agg(
-        *named(events="count(*)", anomalies=f"count_if({IS_ANOMALY})")
+    flagged = is_anomaly()
+    return (
+        events.groupBy(*dimensions, F.when(flagged, F.col("player_id")).alias("flagged_player"))
+        .agg(F.count("*").alias("events"), F.count_if(flagged).alias("anomalies"))
+        .cube(*dimensions)
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            F.sum("events").alias("events"),
+            F.sum("anomalies").alias("anomalies"),
+            F.count_distinct("flagged_player").alias("flagged_players"),
+        )
+        .withColumn("anomaly_rate", F.col("anomalies") / F.col("events"))
+        .select("rolled_up", *dimensions, "events", "anomalies", "anomaly_rate", "flagged_players")
     )
-    measures = {
-        "events": "sum(events)",
-        "anomalies": "sum(anomalies)",
-        "anomaly_rate": "sum(anomalies) / sum(events)",
-        "flagged_players": "count(DISTINCT flagged_player)",
-    }
-    cube = cells.cube(*dimensions).agg(*named(rolled_up="CAST(grouping_id() AS INT)", **measures))
-    return cube.select("rolled_up", *dimensions, *measures)
 
 
 def player_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +90,11 @@ def player_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_anomalies(detect_anomalies(read_events(spark, data_dir)))
 
 
+def anomaly_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's anomalies and flagged players by type and severity, in which a new wave of cheats shows."""
+    return trend_anomalies(detect_anomalies(read_events(spark, data_dir)))
+
+
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the five rules fire together, which an anomaly's first-match reason hides."""
     return count_rule_combinations(read_events(spark, data_dir))

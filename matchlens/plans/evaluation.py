@@ -1,10 +1,11 @@
 """How well rules and scores agree with moderators' verdicts, and what cheating costs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import named
+from matchlens.functions.columns import present
 from matchlens.functions.readings import readings
-from matchlens.functions.rules import BUILT_IN, IS_ANOMALY
+from matchlens.functions.rules import BUILT_IN, is_anomaly
 from matchlens.functions.times import seconds_between
 from matchlens.operators.joins import look_up
 from matchlens.operators.ordered import OrderedGroups
@@ -12,39 +13,46 @@ from matchlens.plans.features import dated
 from matchlens.plans.rule_sets import judged_extremes
 from matchlens.plans.verdicts import labelled_player_days, session_verdicts
 from matchlens.schemas import SESSION
-from matchlens.sources.dataset import read_events, read_input
+from matchlens.sources.dataset import read_events, read_reviews
 from matchlens.sources.folders import materialise
 
-RANKED_FEATURES = ("risk_score", "kd_ratio", "avg_accuracy", "avg_headshot_ratio", "max_movement_speed", "total_anomalies")
+RANKED_FEATURES = (
+    "risk_score",
+    "kd_ratio",
+    "avg_accuracy",
+    "avg_headshot_ratio",
+    "max_movement_speed",
+    "total_anomalies",
+)
 
 
-def _accumulate_verdicts(rows: DataFrame, position: str) -> DataFrame:
+def _accumulate_verdicts(rows: DataFrame, position: Column) -> DataFrame:
     """Count cheaters and clean rows at each ``position`` of a metric, up to it, and in the whole metric."""
     counts = materialise(
-        rows.groupBy("metric", *named(position=position))
-        .agg(*named(cheaters="count_if(is_cheater)", clean="count_if(NOT is_cheater)"))
-        .where("position IS NOT NULL")
+        rows.groupBy("metric", position.alias("position"))
+        .agg(F.count_if("is_cheater").alias("cheaters"), F.count_if(~F.col("is_cheater")).alias("clean"))
+        .where(present("position"))
     )
-    return OrderedGroups.fit(counts, ["metric"], ["position"]).running(
+    return OrderedGroups.fit(counts, ["metric"], ["position"]).running_sums(
         counts,
-        sums={"place": "1L", "cheaters_so_far": "cheaters", "clean_so_far": "clean"},
-        totals={"all_cheaters": "cheaters"},
+        sums={"place": F.lit(1), "cheaters_so_far": F.col("cheaters"), "clean_so_far": F.col("clean")},
+        totals={"all_cheaters": F.col("cheaters")},
     )
 
 
 def sweep_thresholds(events: DataFrame, reviews: DataFrame) -> DataFrame:
     """Precision and recall of cutting each metric at every value that changes which sessions are caught."""
-    suspicious_if_low = ", ".join(f"'{rule.metric}'" for rule in BUILT_IN.rules if rule.comparator == "<")
-    is_low = f"metric IN ({suspicious_if_low})"
-    curve = _accumulate_verdicts(judged_extremes(events, reviews), f"IF({is_low}, lowest, -highest)")
-    return curve.selectExpr(
+    low_is_suspicious = F.col("metric").isin([rule.metric for rule in BUILT_IN.rules if rule.comparator == "<"])
+    most_suspicious_first = F.when(low_is_suspicious, F.col("lowest")).otherwise(-F.col("highest"))
+    position, cheaters, clean = F.col("position"), F.col("cheaters_so_far"), F.col("clean_so_far")
+    return _accumulate_verdicts(judged_extremes(events, reviews), most_suspicious_first).select(
         "metric",
-        "place AS cut_rank",
-        f"IF({is_low}, position, 0 - position) AS cut_value",
-        "cheaters_so_far AS cheaters_caught",
-        "clean_so_far AS clean_caught",
-        "cheaters_so_far / (cheaters_so_far + clean_so_far) AS flag_precision",
-        "try_divide(cheaters_so_far, all_cheaters) AS flag_recall",
+        F.col("place").alias("cut_rank"),
+        F.when(low_is_suspicious, position).otherwise(0 - position).alias("cut_value"),
+        cheaters.alias("cheaters_caught"),
+        clean.alias("clean_caught"),
+        (cheaters / (cheaters + clean)).alias("flag_precision"),
+        F.try_divide(cheaters, "all_cheaters").alias("flag_recall"),
     )
 
 
@@ -53,80 +61,78 @@ def area_under_roc(scores: DataFrame) -> DataFrame:
 
     Pairs are counted from running totals along the distinct values, which tie at nine decimals.
     """
-    wins = "sum(cheaters * (clean_so_far - clean / 2))"
-    return (
-        _accumulate_verdicts(scores, "round(metric_value, 9)")
-        .groupBy("metric")
-        .agg(
-            *named(
-                positives="sum(cheaters)",
-                negatives="sum(clean)",
-                auc=f"try_divide({wins}, CAST(sum(cheaters) AS DOUBLE) * sum(clean))",
-            )
-        )
-    )
+    positives, negatives = F.sum("cheaters"), F.sum("clean")
+    wins = F.sum(F.col("cheaters") * (F.col("clean_so_far") - F.col("clean") / 2))
+    auc = F.try_divide(wins, positives.cast("double") * negatives)
+    by_metric = _accumulate_verdicts(scores, F.round("metric_value", 9)).groupBy("metric")
+    return by_metric.agg(positives.alias("positives"), negatives.alias("negatives"), auc.alias("auc"))
 
 
 def rank_features(events: DataFrame, reviews: DataFrame) -> DataFrame:
     """The area under the ROC curve of each of ``RANKED_FEATURES`` on the labelled player-days."""
     measured = area_under_roc(readings(labelled_player_days(events, reviews), ["is_cheater"], RANKED_FEATURES))
-    features = events.sparkSession.sql(f"SELECT explode(array{RANKED_FEATURES}) AS metric")
+    features = events.sparkSession.tvf.explode(F.lit(list(RANKED_FEATURES))).toDF("metric")
     listed = features.join(measured, "metric", "left").fillna(0, ["positives", "negatives"])
     return listed.withColumnRenamed("metric", "feature")
 
 
 def measure_latency(events: DataFrame, reviews: DataFrame) -> DataFrame:
     """For each session judged to have cheated, the time and events that passed before a rule flagged it."""
-    arrivals = events.selectExpr(*SESSION, "event_id", "event_received", f"{IS_ANOMALY} AS is_anomaly")
-    firsts = {"first_received": "min(event_received)", "first_flagged": "min(event_received) FILTER (WHERE is_anomaly)"}
+    arrivals = events.select(*SESSION, "event_id", "event_received", is_anomaly().alias("is_anomaly"))
     cheating = session_verdicts(reviews).where("is_cheater").select(*SESSION, "cheat_type")
-    of_cheaters = look_up(arrivals, cheating, SESSION)
-    sessions = of_cheaters.groupBy(*SESSION).agg(*named(**firsts))
-    unflagged_ids = "count(DISTINCT IF(first_flagged IS NULL OR event_received < first_flagged, event_id, NULL))"
+    of_cheaters = materialise(look_up(arrivals, cheating, SESSION))
+    received = F.col("event_received")
+    sessions = of_cheaters.groupBy(*SESSION).agg(
+        F.min(received).alias("first_received"), F.min(F.when(F.col("is_anomaly"), received)).alias("first_flagged")
+    )
+    is_before_flag = F.isnull("first_flagged") | (received < F.col("first_flagged"))
     return (
         look_up(of_cheaters, sessions, SESSION)
-        .groupBy(*SESSION, "cheat_type", *firsts, *named(latency_seconds=seconds_between(*firsts)))
-        .agg(*named(events_before=unflagged_ids))
+        .withColumn("latency_seconds", seconds_between("first_received", "first_flagged"))
+        .groupBy(*SESSION, "cheat_type", "first_received", "first_flagged", "latency_seconds")
+        .agg(F.count_distinct(F.when(is_before_flag, F.col("event_id"))).alias("events_before"))
     )
 
 
 def measure_return_rates(events: DataFrame, reviews: DataFrame, within_days: int = 3) -> DataFrame:
     """Per day, the share of players who came back soon, for those who met a confirmed cheater and the rest."""
-    seats = dated(events).where("player_id IS NOT NULL").select("feature_date", "match_id", *SESSION).distinct()
+    seats = dated(events).where(present("player_id")).select("feature_date", "match_id", *SESSION).distinct()
     cheating = session_verdicts(reviews).where("is_cheater").select(*SESSION)
     # A match's least and greatest cheater tell whether it had one besides any given player.
     tainted = (
         look_up(seats, cheating, SESSION, "semi")
         .groupBy("match_id")
-        .agg(*named(least_cheater="min(player_id)", greatest_cheater="max(player_id)"))
+        .agg(F.min("player_id").alias("least_cheater"), F.max("player_id").alias("greatest_cheater"))
     )
-    met_cheater = "match_id IS NOT NULL AND (least_cheater != player_id OR greatest_cheater != player_id)"
-    next_day = "lead(activity_date) OVER (PARTITION BY player_id ORDER BY activity_date)"
+    player = F.col("player_id")
+    met_cheater = present("match_id") & ((F.col("least_cheater") != player) | (F.col("greatest_cheater") != player))
+    next_day = F.lead("activity_date").over(Window.partitionBy("player_id").orderBy("activity_date"))
     return (
         look_up(seats, tainted, ["match_id"], "left")
-        .groupBy("player_id", *named(activity_date="feature_date"))
-        .agg(*named(exposed=f"count_if({met_cheater}) > 0"))
-        .selectExpr("*", f"datediff({next_day}, activity_date) <= {within_days} AS returned")
+        .groupBy("player_id", F.col("feature_date").alias("activity_date"))
+        .agg((F.count_if(met_cheater) > 0).alias("exposed"))
+        .withColumn("returned", F.datediff(next_day, "activity_date") <= within_days)
         .groupBy("activity_date", "exposed")
-        .agg(*named(players="count(*)", returned_players="count_if(returned)", return_rate="count_if(returned) / count(*)"))
+        .agg(F.count("*").alias("players"), F.count_if("returned").alias("returned_players"))
+        .withColumn("return_rate", F.col("returned_players") / F.col("players"))
     )
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall at every possible threshold of each rule metric, for tuning the rules."""
-    return sweep_thresholds(read_events(spark, data_dir), read_input(spark, data_dir, "session_reviews"))
+    return sweep_thresholds(read_events(spark, data_dir), read_reviews(spark, data_dir))
 
 
 def risk_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the risk score and single features separate confirmed cheaters from cleared players."""
-    return rank_features(read_events(spark, data_dir), read_input(spark, data_dir, "session_reviews"))
+    return rank_features(read_events(spark, data_dir), read_reviews(spark, data_dir))
 
 
 def detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon the rules flagged each session that was later confirmed as cheating."""
-    return measure_latency(read_events(spark, data_dir), read_input(spark, data_dir, "session_reviews"))
+    return measure_latency(read_events(spark, data_dir), read_reviews(spark, data_dir))
 
 
 def cheater_exposure_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether players who shared a match with a confirmed cheater come back less often."""
-    return measure_return_rates(read_events(spark, data_dir), read_input(spark, data_dir, "session_reviews"))
+    return measure_return_rates(read_events(spark, data_dir), read_reviews(spark, data_dir))

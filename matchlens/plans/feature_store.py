@@ -1,64 +1,103 @@
 """Features as models consume them: as they were known at a moment, and over a trailing week."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import named, present
-from matchlens.functions.risk import RISK_SCORE
-from matchlens.functions.times import ARRIVED_SAME_DAY, utc_day
+from matchlens.functions.columns import aliased, present, record, unfold
+from matchlens.functions.readings import mean_parts
+from matchlens.functions.risk import RISK_METRICS, risk_score
+from matchlens.functions.times import arrived_same_day, utc_day
 from matchlens.operators.joins import look_up
-from matchlens.plans.features import COUNTED_ANOMALIES, RISK_METRICS, dated, mean_parts, means_of_parts, player_days
-from matchlens.schemas import FEATURE_REQUESTS, PLAYER_DAY
-from matchlens.sources.dataset import read_events, read_input
+from matchlens.plans.features import count_anomalies, dated, player_days
+from matchlens.plans.verdicts import session_verdicts
+from matchlens.schemas import PLAYER_DAY, SESSION
+from matchlens.sources.dataset import read_events, read_input, read_reviews
 
+_WEEK = 7
 _LOOKED_UP = ("feature_date", "total_events", "total_anomalies", "kd_ratio", "avg_accuracy", "risk_score")
+_DISTINCT_IN_WEEK = {"total_sessions": "session_id", "total_matches": "match_id"}
 
 
-def features_as_of(requests: DataFrame, events: DataFrame, max_age_days: int = 7) -> DataFrame:
-    """Answer each request with the player's latest complete day, if that is at most ``max_age_days`` old.
+def features_as_of(requests: DataFrame, events: DataFrame, time: str, max_age_days: int = _WEEK) -> DataFrame:
+    """Add to each request its player's last complete day before ``time``, if at most ``max_age_days`` old.
 
     A day's features use only the events stored before it ended, so nothing later leaks into an answer.
     Each player-day is listed under the days on which it is the answer, which makes this an equi-join.
     """
-    days = player_days(events.where(f"player_id IS NOT NULL AND {ARRIVED_SAME_DAY}"))
-    next_day = "lead(feature_date) OVER (PARTITION BY player_id ORDER BY feature_date)"
-    answers = days.selectExpr(
-        "player_id", *_LOOKED_UP, f"least(datediff({next_day}, feature_date), {max_age_days}) AS lifetime"
-    ).selectExpr(
-        "player_id", *_LOOKED_UP, "explode(transform(sequence(1, lifetime), age -> feature_date + age)) AS request_date"
+    next_day = F.lead("feature_date").over(Window.partitionBy("player_id").orderBy("feature_date"))
+    answers = (
+        player_days(events.where(present("player_id") & arrived_same_day()))
+        .withColumn("lifetime", F.least(F.datediff(next_day, "feature_date"), F.lit(max_age_days)))
+        .withColumn("age", F.explode(F.sequence(F.lit(1), "lifetime")))
+        .select("player_id", F.date_add("feature_date", "age").alias("request_date"), *_LOOKED_UP)
     )
-    asked = requests.distinct().select("*", *named(request_date=utc_day("requested_at")))
-    return look_up(asked, answers, ["player_id", "request_date"], "left").select(*FEATURE_REQUESTS, *_LOOKED_UP)
+    asked = requests.withColumn("request_date", utc_day(time))
+    return look_up(asked, answers, ["player_id", "request_date"], "left").drop("request_date")
+
+
+def build_training_set(events: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each judged session's verdict, with the features that were known of its player when the session began."""
+    starts = events.groupBy(*SESSION).agg(F.min("event_received").alias("first_received"))
+    judged = starts.join(session_verdicts(reviews).drop("reviewed_at"), SESSION)
+    return features_as_of(judged, events, "first_received")
 
 
 def weekly_features(events: DataFrame) -> DataFrame:
     """For each day on which a player was active, their features over that day and the six before it.
 
-    Events are reduced to one row per day, session and match, and only those rows are copied into the
-    seven weeks that they belong to.
+    All windows here run over one row per day, so the calendar bounds them.
     """
-    per_match = (
-        dated(events)
-        .where(present("player_id"))
-        .groupBy(*PLAYER_DAY, "session_id", "match_id")
-        .agg(*named(events="count(event_id)", anomalies=COUNTED_ANOMALIES, **mean_parts(RISK_METRICS)))
+    rows = dated(events).where(present("player_id"))
+    additive = {"total_events": F.count("event_id"), "total_anomalies": count_anomalies(), **mean_parts(RISK_METRICS)}
+    week = Window.partitionBy("player_id").orderBy(F.unix_date("feature_date")).rangeBetween(1 - _WEEK, 0)
+    weeks = (
+        rows.groupBy(*PLAYER_DAY)
+        .agg(*aliased(additive))
+        .select(
+            *PLAYER_DAY,
+            F.count("*").over(week).cast("int").alias("active_days"),
+            *(F.sum(name).over(week).alias(name) for name in additive),
+        )
     )
-    measures = {
-        "active_days": "bit_count(bit_or(shiftleft(1, age)))",
-        "total_sessions": "count(DISTINCT session_id)",
-        "total_matches": "count(DISTINCT match_id)",
-        "total_events": "sum(events)",
-        "total_anomalies": "sum(anomalies)",
-        **means_of_parts(RISK_METRICS),
-    }
+    means = {f"avg_{metric}": F.try_divide(f"sum_{metric}", f"count_{metric}") for metric in RISK_METRICS}
     return (
-        per_match.selectExpr("*", "explode(sequence(0, 6)) AS age")
-        .groupBy(*named(feature_date="feature_date + age"), "player_id")
-        .agg(*named(**measures, is_active="min(age) = 0"))
-        .where("is_active")
-        .select(*PLAYER_DAY, *measures, *named(risk_score=RISK_SCORE))
+        weeks.join(_distinct_in_week(rows), PLAYER_DAY, "left")
+        .fillna(0, list(_DISTINCT_IN_WEEK))
+        .select(*PLAYER_DAY, "active_days", *_DISTINCT_IN_WEEK, "total_events", "total_anomalies", *aliased(means))
+        .withColumn("risk_score", risk_score())
     )
 
 
+def _distinct_in_week(rows: DataFrame) -> DataFrame:
+    """The distinct sessions and matches of each trailing week, without copying every id into seven weeks.
+
+    An id enters the count on a day it is seen, and leaves a week later or when it is seen again.
+    """
+    seen = (
+        rows.select(*PLAYER_DAY, *_DISTINCT_IN_WEEK.values())
+        .distinct()
+        .unpivot(PLAYER_DAY, list(_DISTINCT_IN_WEEK.values()), "kind", "id")
+        .groupBy("player_id", "kind", "id")
+        .agg(F.sort_array(F.collect_set("feature_date")).alias("days"))
+        .select("*", F.posexplode("days").alias("index", "entered"))
+    )
+    left = F.least(F.get("days", F.col("index") + 1), F.date_add("entered", _WEEK))
+    steps = unfold([record(feature_date=F.col("entered"), step=1), record(feature_date=left, step=-1)])
+    changes = {
+        name: F.sum(F.when(present("id") & (F.col("kind") == source), F.col("step")))
+        for name, source in _DISTINCT_IN_WEEK.items()
+    }
+    so_far = Window.partitionBy("player_id").orderBy("feature_date")
+    daily = seen.select("player_id", "kind", "id", steps).groupBy(*PLAYER_DAY).agg(*aliased(changes))
+    return daily.withColumns({name: F.sum(name).over(so_far) for name in changes})
+
+
 def feature_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily features that were known when each feature-store request was made."""
-    return features_as_of(read_input(spark, data_dir, "feature_requests"), read_events(spark, data_dir))
+    requests = read_input(spark, data_dir, "feature_requests").distinct()
+    return features_as_of(requests, read_events(spark, data_dir), "requested_at")
+
+
+def feature_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled sessions with their players' earlier features, for models that judge a player before a match."""
+    return build_training_set(read_events(spark, data_dir), read_reviews(spark, data_dir))

@@ -4,50 +4,40 @@ Ids compare exactly and repeated events count each time. Events without a player
 day, which is given no anomalies, since they cannot be held against anyone.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-
-from matchlens.functions.expressions import checked_int, named
-from matchlens.functions.risk import RISK_FACTORS, RISK_SCORE
-from matchlens.functions.rules import IS_ANOMALY
-from matchlens.functions.times import utc_day
-from matchlens.operators.joins import first_rows
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from matchlens.functions.columns import aliased, checked_int, present, sum_of
+from matchlens.functions.readings import mean_parts, means_of_parts
+from matchlens.functions.risk import RISK_METRICS, ranked_risk, risk_factors, risk_score
+from matchlens.functions.rules import is_anomaly
+from matchlens.functions.times import arrived_same_day, utc_day
+from matchlens.operators.ranking import first_rows
 from matchlens.plans.anomalies import summarise_anomalies
 from matchlens.schemas import PLAYER_DAY, PLAYER_FEATURES
 from matchlens.sources.dataset import read_events
 
-RISK_METRICS = ("accuracy", "reaction_time_ms", "movement_speed")
-COUNTED_ANOMALIES = f"count_if(event_id IS NOT NULL AND player_id IS NOT NULL AND {IS_ANOMALY})"
-
-# Scores that agree to nine decimals tie, so that the order of a sum never decides a ranking.
-RANKED_RISK = "round(risk_score, 9)"
-
 _AVERAGED = (*RISK_METRICS, "headshot_ratio")
-_TOTALS = {
-    "total_events": "count(event_id)",
-    "total_kills": "sum(kills)",
-    "total_deaths": "sum(deaths)",
-    "total_assists": "sum(assists)",
-}
-_EXTREMES = (("max", "accuracy"), ("min", "reaction_time_ms"), ("max", "movement_speed"))
-_OF_EVENTS = {**_TOTALS, **{f"{pick}_{metric}": f"{pick}({metric})" for pick, metric in _EXTREMES}}
-_SCORES = {"kd_ratio": "try_divide(total_kills, total_deaths + 1)", "risk_score": RISK_SCORE}
-
-
-def mean_parts(metrics: Sequence[str]) -> dict[str, str]:
-    """Aggregates for the sum and count of each metric, which can be added up where means cannot."""
-    return {f"{part}_{metric}": f"{part}(CAST({metric} AS DOUBLE))" for metric in metrics for part in ("sum", "count")}
-
 
-def means_of_parts(metrics: Sequence[str]) -> dict[str, str]:
-    """Aggregates that turn rows of ``mean_parts`` into means."""
-    return {f"avg_{metric}": f"try_divide(sum(sum_{metric}), sum(count_{metric}))" for metric in metrics}
+# Features that come out the same whether their function is applied to events or to partial results.
+_FOLDED = {
+    "total_kills": (F.sum, "kills"),
+    "total_deaths": (F.sum, "deaths"),
+    "total_assists": (F.sum, "assists"),
+    "max_accuracy": (F.max, "accuracy"),
+    "min_reaction_time_ms": (F.min, "reaction_time_ms"),
+    "max_movement_speed": (F.max, "movement_speed"),
+}
 
 
 def dated(events: DataFrame) -> DataFrame:
     """The events that have a time, with its day as ``feature_date``."""
-    return events.where("event_time IS NOT NULL").selectExpr("*", f"{utc_day('event_time')} AS feature_date")
+    return events.where(present("event_time")).withColumn("feature_date", utc_day("event_time"))
+
+
+def count_anomalies() -> Column:
+    """An aggregate over events: the anomalies that count against a player."""
+    return F.count_if(present("event_id", "player_id") & is_anomaly())
 
 
 def daily_features(events: DataFrame, anomalies: DataFrame) -> DataFrame:
@@ -57,24 +47,19 @@ def daily_features(events: DataFrame, anomalies: DataFrame) -> DataFrame:
     reduced to one row per player, session and match.
     """
     per_match = (
-        dated(events).groupBy(*PLAYER_DAY, "session_id", "match_id").agg(*named(**_OF_EVENTS, **mean_parts(_AVERAGED)))
+        dated(events)
+        .groupBy(*PLAYER_DAY, "session_id", "match_id")
+        .agg(*_event_totals(), *aliased(mean_parts(_AVERAGED)))
     )
     activity = per_match.groupBy(*PLAYER_DAY).agg(
-        *named(
-            total_sessions="count(DISTINCT session_id)",
-            total_matches="count(DISTINCT match_id)",
-            **{total: f"sum({total})" for total in _TOTALS},
-            **{f"{pick}_{metric}": f"{pick}({pick}_{metric})" for pick, metric in _EXTREMES},
-            **means_of_parts(_AVERAGED),
-        )
+        F.count_distinct("session_id").alias("total_sessions"),
+        F.count_distinct("match_id").alias("total_matches"),
+        F.sum("total_events").alias("total_events"),
+        *(fold(name).alias(name) for name, (fold, _) in _FOLDED.items()),
+        *aliased(means_of_parts(_AVERAGED)),
     )
-    scored = (
-        activity.join(summarise_anomalies(anomalies), PLAYER_DAY, "left")
-        .fillna(0, ["total_anomalies"])
-        .select("*", *named(**_SCORES, last_updated="current_timestamp()"))
-    )
-    stored = {name: checked_int(name) if kind == "int" else name for name, kind in PLAYER_FEATURES.items()}
-    return scored.select(*named(**stored))
+    joined = activity.join(summarise_anomalies(anomalies), PLAYER_DAY, "left").fillna(0, ["total_anomalies"])
+    return _with_scores(joined).withColumn("last_updated", F.current_timestamp()).select(*PLAYER_FEATURES)
 
 
 def player_days(events: DataFrame) -> DataFrame:
@@ -82,40 +67,45 @@ def player_days(events: DataFrame) -> DataFrame:
 
     The values equal the feature table's, less its distinct counts, anomaly types and update time.
     """
-    means = {f"avg_{metric}": f"avg({metric})" for metric in _AVERAGED}
-    totals = dated(events).groupBy(*PLAYER_DAY).agg(*named(**_OF_EVENTS, **means, total_anomalies=COUNTED_ANOMALIES))
-    stored = {name: checked_int(name) if PLAYER_FEATURES[name] == "int" else name for name in totals.columns}
-    return totals.select(*named(**stored, **_SCORES))
+    means = (F.avg(metric).alias(f"avg_{metric}") for metric in _AVERAGED)
+    per_day = dated(events).groupBy(*PLAYER_DAY)
+    return _with_scores(per_day.agg(*_event_totals(), *means, count_anomalies().alias("total_anomalies")))
 
 
-def explain_risk(days: DataFrame) -> DataFrame:
-    """Each player-day's risk factors and their sum, next to the linear score."""
-    factors = days.select(*PLAYER_DAY, *named(**RISK_FACTORS), "risk_score")
-    return factors.select(*PLAYER_DAY, *RISK_FACTORS, *named(factor_score=" + ".join(RISK_FACTORS)), "risk_score")
+def _event_totals() -> list[Column]:
+    folded = (fold(source).alias(name) for name, (fold, source) in _FOLDED.items())
+    return [F.count("event_id").alias("total_events"), *folded]
 
 
-def _scored(days: DataFrame) -> DataFrame:
-    return days.where("player_id IS NOT NULL AND risk_score IS NOT NULL")
+def _with_scores(totals: DataFrame) -> DataFrame:
+    """Add the kill/death ratio and the risk score, and narrow the totals to the table's ints."""
+    scores = {"kd_ratio": F.try_divide("total_kills", F.col("total_deaths") + 1), "risk_score": risk_score()}
+    return totals.withColumns(scores | {name: checked_int(name) for name in totals.columns if name.startswith("total_")})
+
+
+def explain_risk(days: DataFrame) -> DataFrame:
+    """Each player-day's risk factors and their sum, next to the linear score."""
+    factors = risk_factors()
+    return days.select(*PLAYER_DAY, *aliased(factors), sum_of(factors.values()).alias("factor_score"), "risk_score")
 
 
 def queue_for_review(days: DataFrame, length: int = 10) -> DataFrame:
     """Each day's riskiest players, with their distance from that day's mean in standard deviations."""
-    scored = _scored(days).select(*PLAYER_DAY, "total_anomalies", "risk_score")
+    scored = days.where(present("player_id", "risk_score")).select(*PLAYER_DAY, "total_anomalies", "risk_score")
+    varies = F.min(ranked_risk()) < F.max(ranked_risk())
     population = scored.groupBy("feature_date").agg(
-        *named(
-            day_players="count(*)",
-            mean="avg(risk_score)",
-            spread=f"IF(min({RANKED_RISK}) < max({RANKED_RISK}), stddev_samp(risk_score), NULL)",
-        )
+        F.count("*").alias("day_players"),
+        F.avg("risk_score").alias("mean"),
+        F.when(varies, F.stddev_samp("risk_score")).alias("spread"),
     )
-    queue = first_rows(scored, ["feature_date"], f"{RANKED_RISK} DESC, player_id", length)
-    return queue.join(population, "feature_date").selectExpr(
+    queue = first_rows(scored, ["feature_date"], [ranked_risk().desc(), "player_id"], length)
+    return queue.join(population, "feature_date").select(
         "feature_date",
-        "place AS queue_rank",
+        F.col("place").alias("queue_rank"),
         "player_id",
         "total_anomalies",
         "risk_score",
-        "try_divide(risk_score - mean, spread) AS z_score",
+        F.try_divide(F.col("risk_score") - F.col("mean"), "spread").alias("z_score"),
         "day_players",
     )
 
@@ -123,15 +113,44 @@ def queue_for_review(days: DataFrame, length: int = 10) -> DataFrame:
 def find_risk_jumps(days: DataFrame, min_rise: float = 1.0) -> DataFrame:
     """Player-days whose score is more than ``min_rise`` above that of the player's previous active day."""
     # A player has one row per day, so the calendar bounds this window.
-    history = "OVER (PARTITION BY player_id ORDER BY feature_date)"
-    compared = _scored(days).select(
-        "player_id",
-        "feature_date",
-        *named(previous_date=f"lag(feature_date) {history}", previous_score=f"lag(risk_score) {history}"),
-        "risk_score",
+    history = Window.partitionBy("player_id").orderBy("feature_date")
+    return (
+        days.where(present("player_id", "risk_score"))
+        .select(
+            "player_id",
+            "feature_date",
+            F.lag("feature_date").over(history).alias("previous_date"),
+            F.lag("risk_score").over(history).alias("previous_score"),
+            "risk_score",
+        )
+        .withColumn("risk_rise", F.col("risk_score") - F.col("previous_score"))
+        .where(F.col("risk_rise") > min_rise)
+    )
+
+
+def find_stale_days(events: DataFrame) -> DataFrame:
+    """The days that got events after their closing midnight, with how much of the nightly result those outdate."""
+    is_late = ~arrived_same_day()
+    return (
+        dated(events)
+        .groupBy(*PLAYER_DAY)
+        .agg(
+            F.count_if(is_late).alias("late_events"),
+            F.count_if(is_late & is_anomaly()).alias("late_anomalies"),
+            F.bool_and(is_late).alias("is_missing"),
+            F.max("event_received").alias("last_received"),
+        )
+        .groupBy("feature_date")
+        .agg(
+            F.count("*").alias("player_days"),
+            F.count_if(F.col("late_events") > 0).alias("stale_player_days"),
+            F.count_if("is_missing").alias("missing_player_days"),
+            F.sum("late_events").alias("late_events"),
+            F.sum("late_anomalies").alias("late_anomalies"),
+            F.max("last_received").alias("last_received"),
+        )
+        .where("late_events > 0")
     )
-    rises = compared.selectExpr("*", "risk_score - previous_score AS risk_rise")
-    return rises.where(rises.risk_rise > min_rise)
 
 
 def risk_factor_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,3 +166,8 @@ def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players whose risk rose sharply since they last played, as after installing a cheat."""
     return find_risk_jumps(player_days(read_events(spark, data_dir)))
+
+
+def stale_feature_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which days of the feature table are worth rerunning, because events for them came after midnight."""
+    return find_stale_days(read_events(spark, data_dir))

@@ -1,51 +1,53 @@
 """Who plays with whom and who shares devices: rings, linked accounts and guilt by association."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import named, number, present
-from matchlens.functions.rules import IS_ANOMALY
+from matchlens.functions.columns import present
+from matchlens.functions.rules import is_anomaly
 from matchlens.operators.graph import connected_components, count_partners
 from matchlens.operators.joins import look_up
 from matchlens.plans.verdicts import convictions, session_verdicts
-from matchlens.sources.dataset import read_events, read_input
+from matchlens.sources.dataset import read_events, read_profile_changes, read_reviews
 from matchlens.sources.folders import materialise
 
 _TEAM = ["match_id", "team_id"]
-_STEPS_PER_STAGE = 5
 
+# Steps within one plan share their shuffles of the pools, but a longer plan takes ever longer to optimise.
+_STEPS_PER_PLAN = 2
 
-def _team_memberships(events: DataFrame) -> DataFrame:
-    return events.where(present("player_id", *_TEAM)).selectExpr("player_id AS member", *_TEAM).distinct()
+
+def _members(rows: DataFrame, *keys: str) -> DataFrame:
+    """The distinct players, as ``member``, of each group that the keys name."""
+    return rows.where(present("player_id", *keys)).select(F.col("player_id").alias("member"), *keys).distinct()
 
 
 def _with_component(members: DataFrame, components: DataFrame, name: str) -> DataFrame:
-    labelled = members.join(components, "member", "left")
-    return labelled.selectExpr(*members.columns, f"coalesce(component, member) AS {name}")
+    labelled = members.join(components, "member", "left").withColumn(name, F.coalesce("component", "member"))
+    return labelled.drop("component").withColumnRenamed("member", "player_id")
 
 
 def find_rings(events: DataFrame) -> DataFrame:
     """Group suspects, players with at least a tenth of anomalous events, who are connected by shared teams."""
     suspects = (
-        events.groupBy(*named(member="player_id"))
-        .agg(*named(is_suspect=f"count_if({IS_ANOMALY}) * 10 >= count(*)"))
+        events.groupBy(F.col("player_id").alias("member"))
+        .agg((F.count_if(is_anomaly()) * 10 >= F.count("*")).alias("is_suspect"))
         .where("is_suspect")
     )
-    teams = materialise(look_up(_team_memberships(events), suspects, ["member"], "semi"))
+    teams = materialise(look_up(_members(events, *_TEAM), suspects, ["member"], "semi"))
     linked = _with_component(count_partners(teams, _TEAM), connected_components(teams, _TEAM), "ring_id")
-    sizes = linked.groupBy("ring_id").agg(*named(ring_size="count(partners)"))
-    return look_up(linked, sizes, ["ring_id"]).selectExpr("member AS player_id", "ring_id", "ring_size", "partners")
+    sizes = linked.groupBy("ring_id").agg(F.count("partners").alias("ring_size"))
+    return look_up(linked, sizes, ["ring_id"]).select("player_id", "ring_id", "ring_size", "partners")
 
 
 def link_accounts(changes: DataFrame, reviews: DataFrame) -> DataFrame:
     """Group all players who are connected by devices they ever shared, and count each group's convicts."""
-    devices = changes.where("NOT is_deleted AND device_id != ''").selectExpr("player_id AS member", "device_id")
-    players = changes.selectExpr("player_id AS member").distinct()
-    grouped = _with_component(players, connected_components(devices, ["device_id"]), "group_id")
-    grouped = grouped.withColumnRenamed("member", "player_id")
+    devices = _members(changes.where("NOT is_deleted AND device_id != ''"), "device_id")
+    grouped = _with_component(_members(changes), connected_components(devices, ["device_id"]), "group_id")
     groups = (
         grouped.join(convictions(reviews), "player_id", "left")
         .groupBy("group_id")
-        .agg(*named(group_size="count(*)", convicted_accounts="count(convicted_at)"))
+        .agg(F.count("*").alias("group_size"), F.count("convicted_at").alias("convicted_accounts"))
     )
     return look_up(grouped, groups, ["group_id"])
 
@@ -56,27 +58,30 @@ def spread_suspicion(events: DataFrame, reviews: DataFrame, steps: int = 20, dam
     A player's seed is the share of their judged sessions that cheated. In each step a score becomes
     (1 - damping) * seed + damping * the teammates' weighted mean score.
     """
-    teams = materialise(_team_memberships(events))
-    seeds = session_verdicts(reviews).groupBy(*named(member="player_id")).agg(*named(seed="avg(CAST(is_cheater AS INT))"))
+    teams = materialise(_members(events, *_TEAM))
+    seeds = (
+        session_verdicts(reviews)
+        .groupBy(F.col("player_id").alias("member"))
+        .agg(F.avg(F.col("is_cheater").cast("int")).alias("seed"))
+    )
     pays, draws = _pools(teams, seeds)
 
-    scores = seeds.selectExpr("member", "seed AS score")
-    pooled = named(total="sum(score)")
-    mixed = named(score=f"{number(1 - damping)} * sum(seed) + {number(damping)} * sum(share * coalesce(total, 0))")
+    pooled = F.sum("score").alias("total")
+    mixed = ((1 - damping) * F.sum("seed") + damping * F.sum(F.col("share") * F.zeroifnull("total"))).alias("score")
+    scores = seeds.withColumnRenamed("seed", "score")
     for step in range(1, steps + 1):
-        totals = look_up(pays, scores, ["member"]).groupBy("pool").agg(*pooled)
-        scores = look_up(draws, totals, ["pool"]).groupBy("member").agg(*mixed)
-        if step % _STEPS_PER_STAGE == 0:
+        totals = look_up(pays, scores, ["member"]).groupBy("pool").agg(pooled)
+        scores = look_up(draws, totals, ["pool"], "left").groupBy("member").agg(mixed)
+        if step % _STEPS_PER_PLAN == 0:
             scores = materialise(scores)
 
-    players = events.where(present("player_id")).selectExpr("player_id AS member").distinct()
+    players = _members(events)
     for known in (count_partners(teams, _TEAM), seeds, scores):
         players = players.join(known, "member", "left")
-    return players.selectExpr(
-        "member AS player_id",
-        "coalesce(partners, 0) AS teammates",
-        "coalesce(seed, 0) AS seed",
-        "least(greatest(coalesce(score, seed), 0D), 1D) AS suspicion",
+    # Taking a player's own score out of a pool can leave a rounding error just outside the range.
+    suspicion = F.least(F.greatest(F.coalesce("score", "seed"), F.lit(0.0)), F.lit(1.0))
+    return players.select("member", F.zeroifnull("partners"), F.zeroifnull("seed"), suspicion).toDF(
+        "player_id", "teammates", "seed", "suspicion"
     )
 
 
@@ -89,24 +94,31 @@ def _pools(teams: DataFrame, seeds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     seats = materialise(
         teams.groupBy("member", "match_id")
-        .agg(*named(sides="sort_array(collect_list(team_id))"))
-        .selectExpr("*", "concat(array_join(sides, ','), ':', match_id) AS pool")
+        .agg(F.sort_array(F.collect_list("team_id")).alias("sides"))
+        .withColumn("pool", F.concat_ws(":", F.col("sides").cast("string"), "match_id"))
     )
-    by_side = seats.selectExpr("*", "explode(sides) AS team_id")
-    pools = by_side.groupBy(*_TEAM, *named(their_sides="sides", their_pool="pool")).agg(*named(size="count(*)"))
+    by_side = seats.withColumn("team_id", F.explode("sides"))
+    pools = by_side.groupBy(*_TEAM, F.col("sides").alias("their_sides"), F.col("pool").alias("their_pool")).count()
     reach = (
         look_up(by_side, pools, _TEAM)
-        .where("team_id = array_min(array_intersect(sides, their_sides))")
-        .selectExpr("member", "their_pool AS pool", "size", "pool = their_pool AS is_own")
+        .where(F.col("team_id") == F.array_min(F.array_intersect("sides", "their_sides")))
+        .withColumns({"is_own": F.col("pool") == F.col("their_pool"), "pool": F.col("their_pool")})
     )
     weights = materialise(
         reach.groupBy("member")
-        .agg(*named(matches="count_if(is_own)", weight="sum(size) - count_if(is_own)"))
+        .agg(F.count_if("is_own").alias("matches"), (F.sum("count") - F.count_if("is_own")).alias("weight"))
         .where("weight > 0")
         .join(seeds, "member", "left")
     )
-    shared = look_up(reach, weights, ["member"]).selectExpr("member", "pool", "1 / weight AS share", "0D AS seed")
-    private = weights.selectExpr("member", "concat(':', member) AS pool", "-matches / weight AS share", "coalesce(seed, 0) AS seed")
+    shared = look_up(reach, weights, ["member"]).select(
+        "member", "pool", (1 / F.col("weight")).alias("share"), F.lit(0.0).alias("seed")
+    )
+    private = weights.select(
+        "member",
+        F.concat(F.lit(":"), "member").alias("pool"),
+        (-F.col("matches") / F.col("weight")).alias("share"),
+        F.zeroifnull("seed").alias("seed"),
+    )
     pays = seats.select("member", "pool").unionByName(private.select("member", "pool"))
     return pays, materialise(shared.unionByName(private))
 
@@ -118,9 +130,9 @@ def cheater_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped by shared devices, which exposes convicted cheaters who return under another name."""
-    return link_accounts(read_input(spark, data_dir, "profile_changes"), read_input(spark, data_dir, "session_reviews"))
+    return link_accounts(read_profile_changes(spark, data_dir), read_reviews(spark, data_dir))
 
 
 def suspicion_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for every player that rises with how much they team up with confirmed cheaters."""
-    return spread_suspicion(read_events(spark, data_dir), read_input(spark, data_dir, "session_reviews"))
+    return spread_suspicion(read_events(spark, data_dir), read_reviews(spark, data_dir))

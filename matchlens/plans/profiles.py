@@ -4,16 +4,21 @@ Changes take effect in the order of ``changed_at``, then ``change_id``; when the
 often plays no part.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import first_match, present
-from matchlens.operators.joins import latest
+from matchlens.functions.columns import present
+from matchlens.operators.as_of import join_as_of
 from matchlens.operators.ordered import OrderedGroups
+from matchlens.operators.ranking import latest
 from matchlens.plans.anomalies import detect_anomalies
 from matchlens.schemas import PROFILE_ATTRIBUTES
-from matchlens.sources.dataset import read_events, read_input
+from matchlens.sources.dataset import read_events, read_profile_changes
 
-_PROFILE = f"IF(is_deleted, NULL, struct({', '.join(PROFILE_ATTRIBUTES)}))"
+
+def _profile() -> Column:
+    """The profile after a change. A deleted one is null, like the one before a player's first change."""
+    return F.when(~F.col("is_deleted"), F.struct(*PROFILE_ATTRIBUTES)).alias("profile")
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:
@@ -24,46 +29,39 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 def build_history(changes: DataFrame) -> DataFrame:
     """The type 2 history: one row per version of a profile, valid from one change to the next that alters it."""
     players = OrderedGroups.fit(changes, ["player_id"], ["changed_at"])
-    effective = latest(changes, ["player_id", "changed_at"], ["change_id"]).selectExpr(
-        "player_id", "changed_at", "change_id", f"{_PROFILE} AS profile"
+    effective = latest(changes, ["player_id", "changed_at"], ["change_id"])
+    turns = players.neighbours(
+        effective.select("player_id", "changed_at", "change_id", _profile()),
+        lambda window: {"earlier": F.lag("profile").over(window)},
+        keep=~F.equal_null("profile", "earlier"),
+        before=1,
+    )
+    versions = players.neighbours(
+        turns, lambda window: {"valid_to": F.lead("changed_at").over(window)}, keep=present("profile"), after=1
     )
-    # A deleted profile is null, like the one before a player's first change.
-    compared = players.neighbours(effective, before=1, earlier="lag(profile) OVER ({window})")
-    turns = compared.where("NOT (profile <=> earlier)").drop("earlier")
-    versions = players.neighbours(turns, after=1, valid_to="lead(changed_at) OVER ({window})").where(present("profile"))
-    return players.running(versions, sums={"place": "1"}).selectExpr(
+    return players.running_sums(versions, {"place": F.lit(1)}).select(
         "player_id",
-        "CAST(place AS INT) AS version_no",
+        F.col("place").cast("int").alias("version_no"),
         "change_id",
         "profile.*",
-        "changed_at AS valid_from",
+        F.col("changed_at").alias("valid_from"),
         "valid_to",
-        "valid_to IS NULL AS is_current",
+        F.isnull("valid_to").alias("is_current"),
     )
 
 
 def attach_profiles(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add to rows the profile of their ``player_id`` as it stood at their ``event_time``.
-
-    This as-of join sorts changes and rows into one timeline per player and carries the latest change
-    forward, so a row never meets more than one change.
-    """
-    known = present("player_id", "event_time")
-    timeline = changes.selectExpr(
-        "player_id",
-        "changed_at AS event_time",
-        "false AS is_row",
-        f"struct(changed_at, change_id, {_PROFILE} AS profile) AS change",
-    ).unionByName(rows.where(known).selectExpr("*", "true AS is_row"), allowMissingColumns=True)
-    players = OrderedGroups.fit(timeline, ["player_id"], ["event_time", "is_row"])
-    matched = players.running(timeline, earlier_maxima={"in_force": "change"}).where("is_row")
-    state = first_match([("in_force IS NULL", "'unknown'"), ("in_force.profile IS NULL", "'deleted'")], "'active'")
-    return matched.unionByName(rows.where(f"NOT ({known})"), allowMissingColumns=True).selectExpr(
-        *rows.columns, f"{state} AS profile_state", "in_force.change_id", "in_force.profile.*"
+    """Add to rows the profile of their ``player_id`` as it stood at their ``event_time``."""
+    versions = changes.select(
+        "player_id", F.col("changed_at").alias("event_time"), F.struct("change_id", _profile()).alias("change")
     )
+    state = F.when(F.isnull("change"), "unknown").when(F.isnull("change.profile"), "deleted").otherwise("active")
+    matched = join_as_of(rows, versions, "player_id", "event_time", "change")
+    return matched.select(*rows.columns, state.alias("profile_state"), "change.change_id", "change.profile.*")
 
 
 def anomalies_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each anomaly with the player's profile as it stood at that moment."""
-    anomalies = detect_anomalies(read_events(spark, data_dir)).select("event_id", "event_time", "player_id", "anomaly_type")
-    return attach_profiles(anomalies, read_input(spark, data_dir, "profile_changes"))
+    anomalies = detect_anomalies(read_events(spark, data_dir))
+    shown = anomalies.select("event_id", "event_time", "player_id", "anomaly_type")
+    return attach_profiles(shown, read_profile_changes(spark, data_dir))

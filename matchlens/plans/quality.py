@@ -1,95 +1,149 @@
-"""How complete and how fresh the raw table is."""
+"""How complete, how consistent and how fresh the raw table is."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import named, record, text, unfold
-from matchlens.functions.rules import IS_ANOMALY
-from matchlens.functions.times import LATENESS_MINUTES, seconds_between, utc_day
+from matchlens.functions.columns import present, record, unfold
+from matchlens.functions.rules import is_anomaly
+from matchlens.functions.times import LATENESS_SECONDS, lag_seconds, seconds_between, utc_day
 from matchlens.operators.joins import look_up
 from matchlens.operators.ordered import OrderedGroups
 from matchlens.operators.quantiles import histogram, percentile, with_places
-from matchlens.schemas import REQUIRED_FIELDS
+from matchlens.schemas import REQUIRED_FIELDS, SESSION, WIRE_FIELDS
 from matchlens.sources.dataset import read_events
 from matchlens.sources.folders import materialise
 
-# What makes a single row fail each check.
-ROW_CHECKS = {
-    **{f"null_{name}": f"{name} IS NULL" for name in REQUIRED_FIELDS},
-    **{f"range_{name}": f"{name} NOT BETWEEN 0 AND 1" for name in ("accuracy", "headshot_ratio")},
-    **{f"negative_{name}": f"{name} < 0" for name in ("reaction_time_ms", "movement_speed")},
-}
 
-_RECEIVED_DATE = utc_day("event_received")
-_LAG = seconds_between("event_time", "event_received")
-_BOUND_SECONDS = LATENESS_MINUTES * 60
+def row_checks() -> dict[str, Column]:
+    """What makes a single row fail each check, by the check's name."""
+    return {
+        **{f"null_{name}": F.isnull(name) for name in REQUIRED_FIELDS},
+        **{f"range_{name}": ~F.col(name).between(0, 1) for name in ("accuracy", "headshot_ratio")},
+        **{f"negative_{name}": F.col(name) < 0 for name in ("reaction_time_ms", "movement_speed")},
+    }
+
+
+def _with_received_date(events: DataFrame) -> DataFrame:
+    return events.withColumn("received_date", utc_day("event_received"))
 
 
 def check_quality(events: DataFrame) -> DataFrame:
-    """Per day of arrival, the rows that fail each of ``ROW_CHECKS`` or share their event id with another."""
-    failures = {name: f"count_if({condition})" for name, condition in ROW_CHECKS.items()}
-    daily = events.groupBy(*named(received_date=_RECEIVED_DATE)).agg(*named(total_rows="count(*)", **failures))
+    """Per day of arrival, the rows that fail each of ``row_checks`` or share their event id with another."""
+    rows, checks = _with_received_date(events), row_checks()
+    daily = rows.groupBy("received_date").agg(
+        F.count("*").alias("rows"), *(F.count_if(fails).alias(name) for name, fails in checks.items())
+    )
     # Counting the ids that occur once takes one narrow shuffle; every other row with an id is a repeat.
     unique = (
-        events.where("event_id IS NOT NULL")
+        rows.where(present("event_id"))
         .groupBy("event_id")
-        .agg(*named(copies="count(*)", received_date=f"min({_RECEIVED_DATE})"))
+        .agg(F.count("*").alias("copies"), F.min("received_date").alias("received_date"))
         .groupBy("received_date")
-        .agg(*named(unique_ids="count_if(copies = 1)"))
+        .agg(F.count_if(F.col("copies") == 1).alias("unique_ids"))
     )
-    failed = {name: name for name in ROW_CHECKS}
-    failed["repeated_event_id"] = "total_rows - null_event_id - coalesce(unique_ids, 0)"
-    checks = (
-        record(check_name=text(name), total_rows="total_rows", failed_rows=rows, failed_share=f"({rows}) / total_rows")
-        for name, rows in failed.items()
+    failed = {name: F.col(name) for name in checks}
+    failed["repeated_event_id"] = F.col("rows") - F.col("null_event_id") - F.zeroifnull("unique_ids")
+    results = (record(check_name=name, total_rows=F.col("rows"), failed_rows=count) for name, count in failed.items())
+    return (
+        daily.join(unique, "received_date", "left")
+        .select("received_date", unfold(results))
+        .withColumn("failed_share", F.col("failed_rows") / F.col("total_rows"))
+    )
+
+
+def find_conflicting_copies(events: DataFrame) -> DataFrame:
+    """The event ids whose copies disagree, with the fields they differ in. A null differs from any value."""
+    repeated = events.where(present("event_id")).groupBy("event_id").count().where("count > 1")
+
+    def differs(name: str) -> Column:
+        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+
+    differing = F.array_compact(F.array(*(F.when(differs(name), name) for name in WIRE_FIELDS if name != "event_id")))
+    return (
+        look_up(events, repeated, ["event_id"], "semi")
+        .groupBy("event_id")
+        .agg(
+            F.min("player_id").alias("player_id"),
+            F.count("*").alias("copies"),
+            F.count_if(is_anomaly()).alias("anomalous_copies"),
+            differing.alias("differing_fields"),
+        )
+        .where(F.size("differing_fields") > 0)
     )
-    return daily.join(unique, "received_date", "left").select("received_date", unfold(checks))
 
 
 def profile_lag(events: DataFrame) -> DataFrame:
     """Exact percentiles of the seconds from client time to storage, per day of arrival and region."""
     keys = ["received_date", "region"]
-    lags = histogram(events.select("*", *named(received_date=_RECEIVED_DATE)), keys, _LAG)
+    lags = histogram(_with_received_date(events).withColumn("lag", lag_seconds()), keys, "lag")
+    lag, copies = F.col("value"), F.col("copies")
     return (
         with_places(lags, keys)
         .groupBy(*keys)
         .agg(
-            *named(
-                events="sum(copies)",
-                **{f"lag_p{percent}": percentile(percent) for percent in (50, 95, 99)},
-                lag_max="max(value)",
-                late_events=f"sum(IF(value > {_BOUND_SECONDS}, copies, 0))",
-                ahead_events=f"sum(IF(value < -{_BOUND_SECONDS}, copies, 0))",
-            )
+            F.sum(copies).alias("events"),
+            *(percentile(percent).alias(f"lag_p{percent}") for percent in (50, 95, 99)),
+            F.max(lag).alias("lag_max"),
+            F.sum(F.when(lag > LATENESS_SECONDS, copies).otherwise(0)).alias("late_events"),
+            F.sum(F.when(lag < -LATENESS_SECONDS, copies).otherwise(0)).alias("ahead_events"),
         )
     )
 
 
+def find_untimely_sessions(events: DataFrame) -> DataFrame:
+    """Sessions of which most timed events lie outside the lateness bound, with the likeliest ``cause``.
+
+    Times from the future prove a wrong clock. So does a steady lag, whereas events that were held back
+    and uploaded together arrive within a shorter span than they were played in.
+    """
+    lag = lag_seconds()
+    played, arrived = (seconds_between(F.min(name), F.max(name)) for name in ("event_time", "event_received"))
+    cause = (
+        F.when(F.count_if(lag < -LATENESS_SECONDS) > F.count_if(lag > LATENESS_SECONDS), "clock_ahead")
+        .when(arrived * 2 > played, "clock_behind")
+        .otherwise("late_upload")
+    )
+    return (
+        events.where(present(*SESSION, "event_time"))
+        .groupBy(*SESSION)
+        .agg(
+            cause.alias("cause"),
+            F.count("*").alias("events"),
+            F.count_if(F.abs(lag) > LATENESS_SECONDS).alias("untimely_events"),
+            F.count_if((F.abs(lag) > LATENESS_SECONDS) & is_anomaly()).alias("untimely_anomalies"),
+            F.min(lag).alias("least_lag_seconds"),
+            F.max(lag).alias("greatest_lag_seconds"),
+        )
+        .where("untimely_events * 2 > events")
+    )
+
+
 def audit_watermarks(events: DataFrame, delays_minutes: Sequence[int] = (1, 5, 15, 60, 1440)) -> DataFrame:
     """The events and anomalies that a watermark with each delay would have dropped, per day of arrival.
 
     Rows with equal ``event_received`` were one batch. A batch's mark is the newest event time of all
     batches before it, leaving out clocks that run further ahead than the lateness bound.
     """
-    timed = events.where("event_time IS NOT NULL").selectExpr("event_received", "event_time", f"{IS_ANOMALY} AS is_anomaly")
-    newest = f"max(event_time) FILTER (WHERE {_LAG} >= -{_BOUND_SECONDS})"
-    batches = materialise(timed.groupBy("event_received").agg(*named(newest=newest)))
-    marks = OrderedGroups.fit(batches, [], ["event_received"]).running(batches, earlier_maxima={"mark": "newest"})
-    behind = seconds_between("event_time", "mark")
-    losses = (
-        record(
+    timed = events.where(present("event_time")).select("event_received", "event_time", is_anomaly().alias("is_anomaly"))
+    newest = F.max(F.when(lag_seconds() >= -LATENESS_SECONDS, F.col("event_time")))
+    batches = materialise(timed.groupBy("event_received").agg(newest.alias("newest")))
+    marks = OrderedGroups.fit(batches, [], ["event_received"]).earlier_maximum(batches, "mark", "newest")
+
+    def losses(delay: int) -> Column:
+        is_dropped = seconds_between("event_time", "mark") > delay * 60
+        return record(
             delay_minutes=delay,
-            events="count(*)",
-            dropped_events=f"count_if({behind} > {delay * 60})",
-            dropped_anomalies=f"count_if(is_anomaly AND {behind} > {delay * 60})",
+            events=F.count("*"),
+            dropped_events=F.count_if(is_dropped),
+            dropped_anomalies=F.count_if(is_dropped & F.col("is_anomaly")),
         )
-        for delay in delays_minutes
-    )
+
     return (
-        look_up(timed, marks.drop("newest"), ["event_received"])
-        .groupBy(*named(received_date=_RECEIVED_DATE))
-        .agg(unfold(losses))
+        _with_received_date(look_up(timed, marks.drop("newest"), ["event_received"]))
+        .groupBy("received_date")
+        .agg(unfold(map(losses, delays_minutes)))
         .select("delay_minutes", "received_date", "events", "dropped_events", "dropped_anomalies")
     )
 
@@ -99,11 +153,21 @@ def raw_events_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_quality(read_events(spark, data_dir))
 
 
+def conflicting_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that were sent again with other content, where removing retries would pick one story of several."""
+    return find_conflicting_copies(read_events(spark, data_dir))
+
+
 def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long events take from the client to the raw table, per day and region."""
     return profile_lag(read_events(spark, data_dir))
 
 
+def untimely_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that the live monitors set aside for their times, with the anomalies that so raise no alert."""
+    return find_untimely_sessions(read_events(spark, data_dir))
+
+
 def watermark_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What enforcing a lateness bound would cost, for bounds from a minute to a day."""
     return audit_watermarks(read_events(spark, data_dir))

@@ -1,18 +1,18 @@
 """The analysts' standing reports on the raw, anomaly and feature tables.
 
-Each is a top-k, for which every task keeps only its own best rows. Ties are broken by the remaining
+Each list is a top-k, for which every task keeps only its own best rows. Ties are broken by the remaining
 columns, so a report is the same on every run.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import named
+from matchlens.functions.risk import ranked_risk
 from matchlens.functions.times import utc_day
 from matchlens.plans.anomalies import detect_anomalies
-from matchlens.plans.features import RANKED_RISK, player_days
+from matchlens.plans.features import player_days
 from matchlens.sources.dataset import read_events
 from matchlens.sources.lakehouse import Lakehouse
 
@@ -20,9 +20,8 @@ _COMBAT = ("total_kills", "total_deaths", "kd_ratio", "avg_accuracy", "risk_scor
 _FINDING = ("anomaly_type", "severity", "anomaly_reason")
 
 
-def _top(rows: DataFrame, count: int, descending: Sequence[str], ties: Sequence[str]) -> DataFrame:
-    order = [F.desc_nulls_last(F.expr(sql)) for sql in descending] + [F.asc_nulls_last(name) for name in ties]
-    return rows.orderBy(*order).limit(count)
+def _top(rows: DataFrame, count: int, descending: Sequence[Column | str], ties: Sequence[str]) -> DataFrame:
+    return rows.orderBy(*map(F.desc_nulls_last, descending), *map(F.asc_nulls_last, ties)).limit(count)
 
 
 def latest_events(events: DataFrame, count: int = 10) -> DataFrame:
@@ -44,11 +43,12 @@ def recent_cheaters(anomalies: DataFrame, count: int = 20) -> DataFrame:
 
 def daily_risk(features: DataFrame, count: int = 20) -> DataFrame:
     """The newest day's riskiest players; earlier days fill the list if that day has too few."""
-    return _top(features.select("feature_date", "player_id", *_COMBAT), count, ["feature_date", RANKED_RISK], ["player_id"])
+    shown = features.select("feature_date", "player_id", *_COMBAT)
+    return _top(shown, count, ["feature_date", ranked_risk()], ["player_id"])
 
 
 def _riskiest(features: DataFrame, count: int) -> DataFrame:
-    return _top(features, count, [RANKED_RISK], ["player_id", "feature_date"])
+    return _top(features, count, [ranked_risk()], ["player_id", "feature_date"])
 
 
 def top_risk(features: DataFrame, count: int = 10) -> DataFrame:
@@ -65,16 +65,14 @@ def cheat_hunt(features: DataFrame, count: int = 5) -> DataFrame:
 def event_totals(events: DataFrame) -> DataFrame:
     """One row with the number of events, players and matches, and the first and last day."""
     per_seat = events.groupBy("player_id", "match_id").agg(
-        *named(events="count(*)", earliest="min(event_time)", latest="max(event_time)")
+        F.count("*").alias("events"), F.min("event_time").alias("earliest"), F.max("event_time").alias("latest")
     )
     return per_seat.agg(
-        *named(
-            total_events="coalesce(sum(events), 0)",
-            unique_players="count(DISTINCT player_id)",
-            unique_matches="count(DISTINCT match_id)",
-            earliest_event=utc_day("min(earliest)"),
-            latest_event=utc_day("max(latest)"),
-        )
+        F.zeroifnull(F.sum("events")).alias("total_events"),
+        F.count_distinct("player_id").alias("unique_players"),
+        F.count_distinct("match_id").alias("unique_matches"),
+        utc_day(F.min("earliest")).alias("earliest_event"),
+        utc_day(F.max("latest")).alias("latest_event"),
     )
 
 

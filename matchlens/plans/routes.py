@@ -3,29 +3,30 @@
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import number, present
+from matchlens.functions.columns import present, record
 from matchlens.operators.similarity import similar_sets
 from matchlens.schemas import SESSION
 from matchlens.sources.dataset import read_events
 
+# Routes are held in square pages of this many cells a side. One page is centred on the map's origin.
+_PAGE_CELLS = 256
+
 
 def find_shared_routes(
     events: DataFrame, cell_metres: float = 10.0, min_cells: int = 8, min_similarity: Fraction = Fraction(7, 10)
 ) -> DataFrame:
     """Pairs of sessions that share at least ``min_similarity`` of the map cells that either visited."""
-    size = number(cell_metres)
-    visits = events.where(present(*SESSION, "position_x", "position_y")).selectExpr(
-        "struct(player_id, session_id) AS owner",
-        f"struct(floor(position_x / {size}) AS x, floor(position_y / {size}) AS y) AS item",
+    x, y = (F.floor(F.col(axis) / cell_metres) for axis in ("position_x", "position_y"))
+    visits = events.where(present(*SESSION, "position_x", "position_y")).select(
+        F.struct(*SESSION).alias("owner"),
+        record(x=F.floor(x / _PAGE_CELLS + 0.5), y=F.floor(y / _PAGE_CELLS + 0.5)).alias("page"),
+        (F.pmod(x, _PAGE_CELLS) * _PAGE_CELLS + F.pmod(y, _PAGE_CELLS)).cast("int").alias("item"),
     )
-    return similar_sets(visits, min_similarity, min_cells).selectExpr(
-        "owner_a.player_id AS player_a",
-        "owner_a.session_id AS session_a",
-        "owner_b.player_id AS player_b",
-        "owner_b.session_id AS session_b",
-        "CAST(shared AS INT) AS shared_cells",
-        "similarity",
+    pairs = similar_sets(visits, min_similarity, min_cells)
+    return pairs.select("owner_a.*", "owner_b.*", F.col("shared").cast("int"), "similarity").toDF(
+        "player_a", "session_a", "player_b", "session_b", "shared_cells", "similarity"
     )
 
 

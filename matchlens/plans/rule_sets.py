@@ -3,30 +3,39 @@
 import logging
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import first_match, named, record, text, unfold
+from matchlens.functions.columns import any_of, first_match, record, sum_of, unfold
 from matchlens.functions.readings import readings
 from matchlens.functions.rules import BUILT_IN, COMPARATORS, Rule
+from matchlens.operators.joins import look_up
 from matchlens.plans.verdicts import session_verdicts
 from matchlens.schemas import METRICS, SESSION
-from matchlens.sources.dataset import read_events, read_input
+from matchlens.sources.dataset import read_events, read_input, read_reviews
 from matchlens.sources.folders import materialise
 
 log = logging.getLogger(__name__)
 
-_IS_USABLE = f"metric IN {METRICS} AND comparator IN {COMPARATORS}"
 _EVENT = ("event_id", "event_time", "player_id")
-_FINDING = ("rule_id", "anomaly_type", "metric", "metric_value")
+
+
+def _is_usable() -> Column:
+    return F.col("metric").isin(*METRICS) & F.col("comparator").isin(*COMPARATORS)
+
+
+def _breaks_threshold(highest: str, lowest: str) -> Column:
+    """For a rule joined to readings of its metric: whether it holds on the highest or on the lowest of them."""
+    comparator, threshold = F.col("comparator"), F.col("threshold")
+    return ((comparator == ">") & (F.col(highest) > threshold)) | ((comparator == "<") & (F.col(lowest) < threshold))
 
 
 def unusable_rules(rules: DataFrame) -> DataFrame:
     """The enabled rules that can never hold, because their metric or comparator is unknown."""
-    return rules.where(f"is_enabled AND NOT ({_IS_USABLE})")
+    return rules.where(F.col("is_enabled") & ~_is_usable())
 
 
-def apply_rule_sets(events: DataFrame, rules: DataFrame, max_inlined: int = 200) -> DataFrame:
+def apply_rule_sets(events: DataFrame, rules: DataFrame, max_inlined: int = 100) -> DataFrame:
     """One row per event and rule set that flags it, with the set's first rule that holds.
 
     Up to ``max_inlined`` rules become expressions, so that events are classified in the scan without a
@@ -34,55 +43,57 @@ def apply_rule_sets(events: DataFrame, rules: DataFrame, max_inlined: int = 200)
     """
     for rule in unusable_rules(rules).toLocalIterator():
         log.warning("rule %s of set %r never holds: %s %s", rule.rule_id, rule.rule_set, rule.metric, rule.comparator)
-    usable = rules.where(f"is_enabled AND {_IS_USABLE}")
+    usable = rules.where(F.col("is_enabled") & _is_usable())
     few = usable.take(max_inlined + 1)
     findings = _inline_rules(events, few) if 0 < len(few) <= max_inlined else _join_rules(events, usable)
-    return findings.selectExpr("rule_set", *_EVENT, *(f"first.{name}" for name in _FINDING), "rules_held")
+    return findings.select("rule_set", *_EVENT, "first.*", "rules_held")
 
 
 def _inline_rules(events: DataFrame, rules: list[Row]) -> DataFrame:
-    outcomes, conditions = [], []
+    holds = {rule: Rule(rule.metric, rule.comparator, rule.threshold, rule.anomaly_type).holds() for rule in rules}
+
+    def finding(rule: Row) -> Column:
+        return record(
+            rule_id=F.lit(rule.rule_id).cast("long"),
+            anomaly_type=rule.anomaly_type,
+            metric=rule.metric,
+            metric_value=F.col(rule.metric).cast("double"),
+        )
+
+    def outcome(rule_set: str, members: list[Row]) -> Column:
+        return record(
+            rule_set=rule_set,
+            first=first_match((holds[rule], finding(rule)) for rule in members),
+            rules_held=sum_of(F.when(holds[rule], 1).otherwise(0) for rule in members),
+        )
+
     in_order = sorted(rules, key=lambda rule: (rule.rule_set, rule.rule_rank, rule.rule_id))
-    for rule_set, members in groupby(in_order, key=lambda rule: rule.rule_set):
-        branches = [
-            (
-                Rule(rule.metric, rule.comparator, rule.threshold, rule.anomaly_type).holds,
-                record(
-                    rule_id=f"{rule.rule_id}L",
-                    anomaly_type=text(rule.anomaly_type),
-                    metric=text(rule.metric),
-                    metric_value=f"CAST({rule.metric} AS DOUBLE)",
-                ),
-            )
-            for rule in members
-        ]
-        held = " + ".join(f"IF({holds}, 1, 0)" for holds, _ in branches)
-        outcomes.append(record(rule_set=text(rule_set), first=first_match(branches), rules_held=held))
-        conditions += [holds for holds, _ in branches]
-    return events.where(" OR ".join(conditions)).select(*_EVENT, unfold(outcomes)).where("rules_held > 0")
+    outcomes = [outcome(name, list(members)) for name, members in groupby(in_order, key=lambda rule: rule.rule_set)]
+    return events.where(any_of(holds.values())).select(*_EVENT, unfold(outcomes)).where("rules_held > 0")
 
 
 def _join_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
-    # The row number keeps repeated events apart.
-    numbered = events.withColumn("row_no", F.monotonically_increasing_id())
-    first = f"min_by(struct({', '.join(_FINDING)}), struct(rule_rank, rule_id))"
-    return (
-        readings(numbered, ["row_no", *_EVENT])
+    """Classify each distinct combination of readings once, and hand the findings to the events that have it."""
+    keyed = events.withColumn("all_readings", F.struct(*METRICS))
+    first = F.min_by(F.struct("rule_id", "anomaly_type", "metric", "metric_value"), F.struct("rule_rank", "rule_id"))
+    findings = (
+        readings(keyed.select("all_readings", *METRICS).distinct(), ["all_readings"])
         .join(rules, "metric")
-        .where("IF(comparator = '>', metric_value > threshold, metric_value < threshold)")
-        .groupBy("row_no", *_EVENT, "rule_set")
-        .agg(*named(first=first, rules_held="CAST(count(*) AS INT)"))
+        .where(_breaks_threshold("metric_value", "metric_value"))
+        .groupBy("all_readings", "rule_set")
+        .agg(first.alias("first"), F.count("*").cast("int").alias("rules_held"))
     )
+    return look_up(keyed, findings, ["all_readings"])
 
 
 def judged_extremes(events: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row per judged session and metric, with its ``lowest`` and ``highest`` reading, null if it has none."""
     extremes = (
-        record(metric=text(metric), lowest=f"CAST(min({metric}) AS DOUBLE)", highest=f"CAST(max({metric}) AS DOUBLE)")
+        record(metric=metric, lowest=F.min(metric).cast("double"), highest=F.max(metric).cast("double"))
         for metric in METRICS
     )
-    sessions = events.groupBy(*SESSION).agg(*named(extremes=f"array({', '.join(extremes)})"))
-    return sessions.join(session_verdicts(reviews), SESSION).selectExpr(*SESSION, "is_cheater", "inline(extremes)")
+    sessions = events.groupBy(*SESSION).agg(F.array(*extremes).alias("extremes"))
+    return sessions.join(session_verdicts(reviews), SESSION).select(*SESSION, "is_cheater", F.inline("extremes"))
 
 
 def backtest_rule_sets(events: DataFrame, rules: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -92,32 +103,30 @@ def backtest_rule_sets(events: DataFrame, rules: DataFrame, reviews: DataFrame)
     one row per session and metric instead of every event.
     """
     extremes = materialise(judged_extremes(events, reviews))
-    built_in = ", ".join(f"(NULL, '{rule.metric}', '{rule.comparator}', {rule.threshold}D, true)" for rule in BUILT_IN.rules)
-    all_rules = rules.select("rule_set", "metric", "comparator", "threshold", "is_enabled").union(
-        rules.sparkSession.sql(f"VALUES {built_in}")
+    built_in = (
+        record(metric=rule.metric, comparator=rule.comparator, threshold=float(rule.threshold), is_enabled=True)
+        for rule in BUILT_IN.rules
     )
+    all_rules = rules.unionByName(rules.sparkSession.tvf.inline(F.array(*built_in)), allowMissingColumns=True)
     flagged = (
         extremes.join(all_rules.where("is_enabled"), "metric")
-        .where("(comparator = '>' AND highest > threshold) OR (comparator = '<' AND lowest < threshold)")
+        .where(_breaks_threshold("highest", "lowest"))
         .select("rule_set", "is_cheater", *SESSION)
         .distinct()
     )
-    judged = extremes.where(f"metric = '{METRICS[0]}'").agg(
-        F.expr(record(cheaters="count_if(is_cheater)", clean="count_if(NOT is_cheater)"))
-    )
+    cheaters, clean = F.count_if("is_cheater"), F.count_if(~F.col("is_cheater"))
+    all_cheaters, all_clean = extremes.where(F.col("metric") == METRICS[0]).agg(cheaters, clean).first()
     return (
+        # The bare names keep a row for the sets that flag nothing.
         flagged.unionByName(all_rules.select("rule_set"), allowMissingColumns=True)
         .groupBy("rule_set")
-        .agg(*named(true_pos="count_if(is_cheater)", false_pos="count_if(NOT is_cheater)"))
-        .withColumn("judged", judged.scalar())
-        .selectExpr(
-            "rule_set",
-            "true_pos",
-            "false_pos",
-            "judged.cheaters - true_pos AS false_neg",
-            "judged.clean - false_pos AS true_neg",
-            "try_divide(true_pos, true_pos + false_pos) AS flag_precision",
-            "try_divide(true_pos, judged.cheaters) AS flag_recall",
+        .agg(
+            cheaters.alias("true_pos"),
+            clean.alias("false_pos"),
+            (all_cheaters - cheaters).alias("false_neg"),
+            (all_clean - clean).alias("true_neg"),
+            F.try_divide(cheaters, cheaters + clean).alias("flag_precision"),
+            F.try_divide(cheaters, F.lit(all_cheaters)).alias("flag_recall"),
         )
     )
 
@@ -129,5 +138,5 @@ def rule_set_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_set_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the built-in rules and of each candidate set, against moderators' verdicts."""
-    rules, reviews = (read_input(spark, data_dir, name) for name in ("detection_rules", "session_reviews"))
-    return backtest_rule_sets(read_events(spark, data_dir), rules, reviews)
+    rules = read_input(spark, data_dir, "detection_rules")
+    return backtest_rule_sets(read_events(spark, data_dir), rules, read_reviews(spark, data_dir))

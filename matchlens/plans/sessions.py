@@ -1,15 +1,17 @@
 """Evidence from within sessions and matches, for investigators."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import named, number, present
-from matchlens.functions.rules import IS_ANOMALY
-from matchlens.functions.times import IS_TIMELY, seconds_between
-from matchlens.operators.ordered import BEFORE_HERE, OrderedGroups, window
+from matchlens.functions.columns import present, record, sum_of, unfold
+from matchlens.functions.rules import is_anomaly
+from matchlens.functions.times import is_timely, seconds_between
+from matchlens.operators.ordered import BEFORE_HERE, OrderedGroups
 from matchlens.operators.quantiles import column_medians
 from matchlens.plans.features import dated
 from matchlens.schemas import METRICS, PLAYER_DAY, SESSION
 from matchlens.sources.dataset import read_events
+from matchlens.sources.folders import materialise
 
 _COUNTERS = ("kills", "deaths")
 _POSITION = ("position_x", "position_y", "position_z")
@@ -28,50 +30,49 @@ def session_profiles(events: DataFrame) -> DataFrame:
 def summarise_sessions(events: DataFrame) -> DataFrame:
     """One line per session: its span, combat totals, most used weapon and share of anomalies."""
     rows = in_sessions(events)
-    totals = {
-        "started_at": "min(event_time)",
-        "ended_at": "max(event_time)",
-        "events": "count(*)",
-        "matches": "count(DISTINCT match_id)",
-        "kills": "max(kills)",
-        "deaths": "max(deaths)",
-        "avg_accuracy": "avg(accuracy)",
-    }
+    totals = rows.groupBy(*SESSION).agg(
+        F.min("event_time").alias("started_at"),
+        F.max("event_time").alias("ended_at"),
+        F.count("*").alias("events"),
+        F.count_distinct("match_id").alias("matches"),
+        *(F.max(counter).alias(counter) for counter in _COUNTERS),
+        F.avg("accuracy").alias("avg_accuracy"),
+        F.count_if(is_anomaly()).alias("anomalies"),
+    )
     weapons = (
         rows.where(present("weapon_id"))
         .groupBy(*SESSION, "weapon_id")
         .count()
         .groupBy(*SESSION)
-        .agg(*named(main_weapon="min_by(weapon_id, struct(-count, weapon_id))"))
+        .agg(F.min_by("weapon_id", F.struct(-F.col("count"), "weapon_id")).alias("main_weapon"))
     )
     return (
-        rows.groupBy(*SESSION)
-        .agg(*named(**totals, anomalies=f"count_if({IS_ANOMALY})"))
-        .join(weapons, SESSION, "left")
-        .selectExpr(*SESSION, *totals, "main_weapon", "anomalies", "anomalies / events AS anomaly_share")
+        totals.join(weapons, SESSION, "left")
+        .select(*totals.drop("anomalies").columns, "main_weapon", "anomalies")
+        .withColumn("anomaly_share", F.col("anomalies") / F.col("events"))
     )
 
 
 def assess_matches(events: DataFrame, suspect_anomalies: int = 3) -> DataFrame:
     """Per match and team, what its suspect seats contributed and how many it faced. A seat is a session in a team."""
     team = ["match_id", "team_id"]
-    seats = (
+    in_match = Window.partitionBy("match_id")
+    return (
         events.where(present(*team, *SESSION))
         .groupBy(*team, *SESSION)
-        .agg(*named(damage="coalesce(sum(damage_dealt), 0)", is_suspect=f"count_if({IS_ANOMALY}) >= {suspect_anomalies}"))
-    )
-    teams = seats.groupBy(*team).agg(
-        *named(
-            seats="count(*)",
-            suspect_seats="count_if(is_suspect)",
-            damage="sum(damage)",
-            suspect_damage="sum(IF(is_suspect, damage, 0))",
+        .agg(
+            F.zeroifnull(F.sum("damage_dealt")).alias("damage"),
+            (F.count_if(is_anomaly()) >= suspect_anomalies).alias("is_suspect"),
         )
-    )
-    return teams.selectExpr(
-        "*",
-        "sum(suspect_seats) OVER (PARTITION BY match_id) - suspect_seats AS opposing_suspects",
-        "rank() OVER (PARTITION BY match_id ORDER BY damage DESC) AS damage_rank",
+        .groupBy(*team)
+        .agg(
+            F.count("*").alias("seats"),
+            F.count_if("is_suspect").alias("suspect_seats"),
+            F.sum("damage").alias("damage"),
+            F.sum(F.when(F.col("is_suspect"), F.col("damage")).otherwise(0)).alias("suspect_damage"),
+        )
+        .withColumn("opposing_suspects", F.sum("suspect_seats").over(in_match) - F.col("suspect_seats"))
+        .withColumn("damage_rank", F.rank().over(in_match.orderBy(F.desc("damage"))))
     )
 
 
@@ -81,77 +82,90 @@ def find_impossible_moves(events: DataFrame, max_speed: float = 15.0, min_second
     A step that follows a death is a respawn. Steps shorter than ``min_seconds`` are too noisy to judge.
     """
     track, point = [*SESSION, "match_id"], ["event_time", "event_id", *_POSITION]
-    rows = events.where(present(*track, *point))
-    points = rows.groupBy(*track, *point).agg(
-        *named(died="count_if(NOT is_alive) > 0", reported_speed="max(movement_speed)")
+    rows = events.where(present(*track, *point)).select(*track, *point, "is_alive", "movement_speed")
+    tracks = OrderedGroups.fit(rows, track, point)
+    points = (
+        tracks.gather(rows)
+        .groupBy(*tracks.task_keys, *point)
+        .agg((F.count_if(~F.col("is_alive")) > 0).alias("died"), F.max("movement_speed").alias("reported_speed"))
     )
-    origin = {f"from_{name}": f"lag({name}) OVER ({{window}})" for name in ("event_time", "died", *_POSITION)}
-    distance = "sqrt({})".format(" + ".join(f"power({axis} - from_{axis}, 2)" for axis in _POSITION))
-    seconds = seconds_between("from_event_time", "event_time")
-    return (
-        OrderedGroups.fit(rows, track, point)
-        .neighbours(points, before=1, **origin)
-        .where("NOT from_died")
-        .select(
-            *track,
-            "event_time",
-            "event_id",
-            *named(seconds=seconds, distance=distance, implied_speed=f"try_divide({distance}, {seconds})"),
-            "reported_speed",
-        )
-        .where(f"seconds >= {number(min_seconds)} AND implied_speed > {number(max_speed)}")
+
+    def step(window: WindowSpec) -> dict[str, Column]:
+        return {
+            "respawned": F.lag("died").over(window),
+            "seconds": seconds_between(F.lag("event_time").over(window), "event_time"),
+            "distance": F.sqrt(sum_of((F.col(axis) - F.lag(axis).over(window)) ** 2 for axis in _POSITION)),
+        }
+
+    speed = F.try_divide("distance", "seconds")
+    is_impossible = ~F.col("respawned") & (F.col("seconds") >= min_seconds) & (speed > max_speed)
+    return tracks.neighbours(points, step, keep=is_impossible, before=1).select(
+        *track, "event_time", "event_id", "seconds", "distance", speed.alias("implied_speed"), "reported_speed"
     )
 
 
 def find_counter_regressions(events: DataFrame) -> DataFrame:
     """Moments at which a session's running total of kills or deaths is lower than it was just before."""
-    rows = in_sessions(events).where(present("event_time"))
+    rows = events.where(present(*SESSION, "event_time")).select(*SESSION, "event_time", *_COUNTERS)
     sessions = OrderedGroups.fit(rows, SESSION, ["event_time"])
-    moments = rows.groupBy(*SESSION, "event_time").agg(*named(**{name: f"max({name})" for name in _COUNTERS}))
-    totals = sessions.spread(moments).unpivot([*sessions.task_keys, "event_time"], _COUNTERS, "counter", "new_value")
-    steps = sessions.refine(["counter"]).neighbours(
-        totals.where(present("new_value")),
-        before=1,
-        previous_time="lag(event_time) OVER ({window})",
-        previous_value="lag(new_value) OVER ({window})",
+    moment = [*sessions.task_keys, "event_time"]
+    totals = (
+        sessions.gather(rows)
+        .groupBy(*moment)
+        .agg(*(F.max(counter).alias(counter) for counter in _COUNTERS))
+        .unpivot(moment, _COUNTERS, "counter", "new_value")
+        .where(present("new_value"))
     )
-    falls = steps.where("new_value < previous_value")
+
+    def previous(window: WindowSpec) -> dict[str, Column]:
+        return {"previous_time": F.lag("event_time").over(window), "previous_value": F.lag("new_value").over(window)}
+
+    has_fallen = F.col("new_value") < F.col("previous_value")
+    falls = sessions.refine(["counter"]).neighbours(totals, previous, keep=has_fallen, before=1)
     return falls.select(*SESSION, "counter", "event_time", "previous_time", "previous_value", "new_value")
 
 
 def count_daily_combat(events: DataFrame) -> DataFrame:
     """Kills and deaths per player and day, as the gain of each session's running totals over its earlier days."""
-    peaks = {name: f"max({name})" for name in _COUNTERS}
     # A session has one row per day here, so the calendar bounds this window.
-    earlier_days = f"OVER ({window(SESSION, ['feature_date'])} {BEFORE_HERE})"
-    gains = {name: f"greatest({name} - coalesce(max({name}) {earlier_days}, 0L), 0)" for name in _COUNTERS}
+    earlier_days = Window.partitionBy(*SESSION).orderBy("feature_date").rowsBetween(*BEFORE_HERE)
+
+    def gain(counter: str) -> Column:
+        return F.greatest(F.col(counter) - F.zeroifnull(F.max(counter).over(earlier_days)), F.lit(0))
+
     return (
         dated(in_sessions(events))
         .groupBy("feature_date", *SESSION)
-        .agg(*named(**peaks))
-        .select(*PLAYER_DAY, *named(**gains))
+        .agg(*(F.max(counter).cast("long").alias(counter) for counter in _COUNTERS))
+        .withColumns({counter: gain(counter) for counter in _COUNTERS})
         .groupBy(*PLAYER_DAY)
-        .agg(*named(sessions="count(*)", kills="sum(kills)", deaths="sum(deaths)", kd_ratio="sum(kills) / (sum(deaths) + 1)"))
+        .agg(F.count("*").alias("sessions"), *(F.sum(counter).alias(counter) for counter in _COUNTERS))
+        .withColumn("kd_ratio", F.col("kills") / (F.col("deaths") + 1))
     )
 
 
 def find_streaks(events: DataFrame, min_length: int = 5) -> DataFrame:
     """Unbroken runs of at least ``min_length`` anomalous events, numbered within their session."""
     moment = ["event_time", "event_id"]
-    rows = in_sessions(events).where(present(*moment))
+    rows = events.where(present(*SESSION, *moment)).select(*SESSION, *moment, is_anomaly().alias("is_anomaly"))
     sessions = OrderedGroups.fit(rows, SESSION, moment)
-    distinct = rows.groupBy(*SESSION, *moment).agg(*named(is_anomaly=f"any({IS_ANOMALY})"))
+    copies = sessions.gather(rows).groupBy(*sessions.task_keys, *moment)
+    distinct = copies.agg(F.bool_or("is_anomaly").alias("is_anomaly"))
     # The events of one run have the same number of ordinary events before them.
-    streaks = (
-        sessions.running(distinct, sums={"ordinary_before": "IF(is_anomaly, 0, 1)"})
+    streaks = materialise(
+        sessions.running_sums(distinct, {"ordinary_before": (~F.col("is_anomaly")).cast("int")})
         .where("is_anomaly")
         .groupBy(*SESSION, "ordinary_before")
-        .agg(*named(opening="min(struct(event_time, event_id))", ended_at="max(event_time)", events="count(*)"))
-        .where(f"events >= {min_length}")
+        .agg(
+            F.min(F.struct(*moment)).alias("opening"),
+            F.max("event_time").alias("ended_at"),
+            F.count("*").alias("events"),
+        )
+        .where(F.col("events") >= min_length)
         .select(*SESSION, "opening.*", "ended_at", "events")
     )
-    return sessions.running(streaks, sums={"place": "1"}).selectExpr(
-        *SESSION, "CAST(place AS INT) AS streak_no", "event_time AS started_at", "ended_at", "events"
+    return sessions.running_sums(streaks, {"streak_no": F.lit(1)}).select(
+        *SESSION, F.col("streak_no").cast("int"), F.col("event_time").alias("started_at"), "ended_at", "events"
     )
 
 
@@ -161,23 +175,28 @@ def find_overlaps(events: DataFrame) -> DataFrame:
     No two sessions are ever paired. Those that overlap a session are the ones started by its end, less
     the ones that ended before its start, and both numbers are running counts along the player's time.
     """
-    span = ["started_at", "ended_at"]
-    rows = in_sessions(events).where(IS_TIMELY)
-    spans = rows.groupBy(*SESSION).agg(*named(started_at="min(event_time)", ended_at="max(event_time)"))
+    spans = materialise(
+        in_sessions(events)
+        .where(is_timely())
+        .groupBy(*SESSION)
+        .agg(F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"))
+    )
     # At one instant, all starts are counted, then the counts are read, and only then do sessions end.
     starts, reads, ends = range(3)
-    steps = spans.selectExpr(
-        "*", f"stack(3, started_at, {starts}, started_at, {reads}, ended_at, {ends}) AS (event_time, step)"
+    times = {starts: "started_at", reads: "started_at", ends: "ended_at"}
+    steps = spans.select("*", unfold(record(time=F.col(time), step=step) for step, time in times.items()))
+    counted = OrderedGroups.fit(steps, ["player_id"], ["time", "step", "session_id"]).running_sums(
+        steps, {"begun": (F.col("step") == starts).cast("int"), "finished": (F.col("step") == ends).cast("int")}
     )
-    players = OrderedGroups.fit(rows, ["player_id"], ["event_time"]).refine(order=["step"])
-    counted = players.running(steps, sums={"begun": f"IF(step = {starts}, 1, 0)", "over": f"IF(step = {ends}, 1, 0)"})
+
+    def count_at(step: int, name: str) -> Column:
+        return F.max(F.when(F.col("step") == step, F.col(name)))
+
     return (
-        counted.groupBy(*SESSION, *span)
+        counted.groupBy(*spans.columns)
         .agg(
-            *named(
-                overlap_count=f"sum(CASE step WHEN {ends} THEN begun WHEN {reads} THEN -over END) - 1",
-                open_at_start=f"max(begun - over) FILTER (WHERE step = {reads})",
-            )
+            (count_at(ends, "begun") - count_at(reads, "finished") - 1).alias("overlap_count"),
+            (count_at(reads, "begun") - count_at(reads, "finished")).alias("open_at_start"),
         )
         .where("overlap_count > 0")
     )

@@ -1,8 +1,9 @@
 """Statistical anomalies: readings judged against a player's own past or against a population."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import first_match, named, number, present
+from matchlens.functions.columns import first_match, present
 from matchlens.functions.readings import readings
 from matchlens.functions.rules import BUILT_IN, RuleBook
 from matchlens.operators.joins import look_up
@@ -15,6 +16,8 @@ from matchlens.sources.folders import materialise
 
 # Scales a median absolute deviation so that it estimates the standard deviation of normal data.
 _MAD_SCALE = 0.6745
+_CLIPPING_SLACK = 1e-9
+_BASELINE = ["metric", "weapon_id"]
 
 
 def _player_readings(events: DataFrame) -> tuple[OrderedGroups, DataFrame]:
@@ -25,53 +28,48 @@ def _player_readings(events: DataFrame) -> tuple[OrderedGroups, DataFrame]:
     moment = ["event_time", "event_id"]
     rows = events.where(present("player_id", *moment)).select("player_id", *moment, *METRICS)
     players = OrderedGroups.fit(rows, ["player_id"], moment)
-    # Copies of one event cannot be cut apart, so where they may abound they are folded before the shuffle.
-    spread = players.spread(rows.distinct() if players.is_split else rows)
-    return players.refine(["metric"], ["metric_value"]), readings(spread, [*players.task_keys, *moment]).distinct()
+    series = players.refine(["metric"], ["metric_value"])
+    return series, series.without_ties(readings(players.gather(rows), [*players.task_keys, *moment]))
 
 
-def flag_rolling_zscores(events: DataFrame, baseline: int = 20, min_baseline: int = 10, limit: float = 3.0) -> DataFrame:
+def flag_rolling_zscores(
+    events: DataFrame, baseline: int = 20, min_baseline: int = 10, limit: float = 3.0
+) -> DataFrame:
     """Readings more than ``limit`` standard deviations from the player's ``baseline`` readings before them."""
-    groups, rows = _player_readings(events)
-    recent = f"OVER ({{window}} ROWS BETWEEN {baseline} PRECEDING AND 1 PRECEDING)"
-    compared = groups.neighbours(
-        rows,
-        before=baseline,
-        baseline_size=f"count(*) {recent}",
-        baseline_mean=f"avg(metric_value) {recent}",
-        baseline_sd=f"stddev_samp(metric_value) {recent}",
-    )
-    return (
-        compared.where(f"baseline_size >= {min_baseline}")
-        .selectExpr(
-            *groups.keys,
-            *groups.order,
-            "baseline_mean",
-            "baseline_sd",
-            "try_divide(metric_value - baseline_mean, baseline_sd) AS z_score",
-        )
-        .where(f"abs(z_score) > {number(limit)}")
-    )
+
+    def describe_baseline(window: WindowSpec) -> dict[str, Column]:
+        recent = window.rowsBetween(-baseline, -1)
+        return {
+            "has_baseline": F.row_number().over(window) > min_baseline,
+            "baseline_mean": F.avg("metric_value").over(recent),
+            "baseline_sd": F.stddev_samp("metric_value").over(recent),
+        }
+
+    series, rows = _player_readings(events)
+    z_score = F.try_divide(F.col("metric_value") - F.col("baseline_mean"), "baseline_sd")
+    stands_out = F.col("has_baseline") & (F.abs(z_score) > limit)
+    flagged = series.neighbours(rows, describe_baseline, keep=stands_out, before=baseline)
+    return flagged.select(*series.keys, *series.order, "baseline_mean", "baseline_sd", z_score.alias("z_score"))
 
 
 def flag_smoothed(events: DataFrame, alpha: float = 0.2, rules: RuleBook = BUILT_IN) -> DataFrame:
     """Readings at which the player's moving average of the metric, over all their history, breaks its rule."""
-    groups, rows = _player_readings(events)
-    breaks_rule = first_match((f"metric = '{rule.metric}'", rule.broken_by("ewma")) for rule in rules.rules)
-    smoothed = with_ewma(groups, rows, "metric_value", alpha)
-    return smoothed.where(breaks_rule).select(*groups.keys, "reading_no", *groups.order, "ewma")
+    series, rows = _player_readings(events)
+    breaks_rule = first_match((F.col("metric") == rule.metric, rule.broken_by(F.col("ewma"))) for rule in rules.rules)
+    smoothed = with_ewma(series, rows, "metric_value", alpha)
+    return smoothed.where(breaks_rule).select(*series.keys, "reading_no", *series.order, "ewma")
 
 
 def flag_weapon_outliers(events: DataFrame, limit: float = 3.5) -> DataFrame:
     """Events whose accuracy lies far above the weapon's median, measured in median absolute deviations."""
     weapon = ["weapon_id"]
-    shots = events.where(present("weapon_id", "accuracy")).select("event_id", "event_time", "player_id", "weapon_id", "accuracy")
+    shots = events.select("event_id", "event_time", "player_id", *weapon, "accuracy").where(present(*weapon, "accuracy"))
     counts = histogram(shots, weapon, "accuracy")
     centred = look_up(counts, medians(counts, weapon, "weapon_median"), weapon)
-    deviations = materialise(centred.selectExpr("weapon_id", "weapon_median", "abs(value - weapon_median) AS value", "copies"))
+    deviations = materialise(centred.withColumn("value", F.abs(F.col("value") - F.col("weapon_median"))))
     baselines = materialise(medians(deviations, [*weapon, "weapon_median"], "weapon_mad"))
-    robust_z = f"try_divide({number(_MAD_SCALE)} * (accuracy - weapon_median), weapon_mad)"
-    return look_up(shots, baselines, weapon).select("*", *named(robust_z=robust_z)).where(f"robust_z > {number(limit)}")
+    robust_z = F.try_divide(_MAD_SCALE * (F.col("accuracy") - F.col("weapon_median")), "weapon_mad")
+    return look_up(shots, baselines, weapon).withColumn("robust_z", robust_z).where(F.col("robust_z") > limit)
 
 
 def measure_version_drift(events: DataFrame) -> DataFrame:
@@ -82,26 +80,29 @@ def measure_version_drift(events: DataFrame) -> DataFrame:
     """
     release = ["metric", "client_version"]
     counts = histogram(readings(events.where(present("client_version")), ["client_version"]), release, "metric_value")
-    overall = materialise(counts.groupBy("metric", "value").agg(*named(all_copies="sum(copies)")))
-    overall = OrderedGroups.fit(overall, ["metric"], ["value"]).running(
-        overall, sums={"all_last_place": "all_copies"}, totals={"all_size": "all_copies", "all_sum": "value * all_copies"}
+    value, copies, all_copies = F.col("value"), F.col("copies"), F.col("all_copies")
+    overall = materialise(counts.groupBy("metric", "value").agg(F.sum(copies).alias("all_copies")))
+    overall = OrderedGroups.fit(overall, ["metric"], ["value"]).running_sums(
+        overall, sums={"all_last_place": all_copies}, totals={"all_size": all_copies, "all_sum": value * all_copies}
     )
 
-    def gap(own: str, everyone: str) -> str:
-        return f"abs(({own}) / group_size - try_divide({everyone} - ({own}), all_size - group_size))"
+    def gap(own: Column, everyone: Column) -> Column:
+        others_share = F.try_divide(everyone - own, F.col("all_size") - F.col("group_size"))
+        return F.abs(own / F.col("group_size") - others_share)
 
-    at_value, below_value = gap("last_place", "all_last_place"), gap("last_place - copies", "all_last_place - all_copies")
+    at_value = gap(F.col("last_place"), F.col("all_last_place"))
+    below_value = gap(F.col("last_place") - copies, F.col("all_last_place") - all_copies)
+    own_count, own_sum = F.sum(copies), F.sum(value * copies)
+    other_count = F.max("all_size") - own_count
     return (
         look_up(with_places(counts, release), overall, ["metric", "value"])
         .groupBy(*release)
         .agg(
-            *named(
-                version_count="sum(copies)",
-                other_count="max(all_size) - sum(copies)",
-                version_mean="sum(value * copies) / sum(copies)",
-                other_mean="try_divide(max(all_sum) - sum(value * copies), max(all_size) - sum(copies))",
-                ks_distance=f"max(greatest({at_value}, {below_value}))",
-            )
+            own_count.alias("version_count"),
+            other_count.alias("other_count"),
+            (own_sum / own_count).alias("version_mean"),
+            F.try_divide(F.max("all_sum") - own_sum, other_count).alias("other_mean"),
+            F.max(F.greatest(at_value, below_value)).alias("ks_distance"),
         )
     )
 
@@ -109,39 +110,54 @@ def measure_version_drift(events: DataFrame) -> DataFrame:
 def clip_baselines(events: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Mean and spread per metric and weapon after outliers are removed again and again (sigma clipping).
 
-    What a group keeps is always an interval of values, so a pass carries two bounds per group, and
-    reads a histogram instead of the events.
+    What a group keeps is always an interval of values, so a pass carries two bounds per group, reads a
+    histogram instead of the events, and skips the groups that have nothing left to remove.
     """
-    group = ["metric", "weapon_id"]
-    counts = histogram(readings(events, ["weapon_id"]), group, "metric_value")
-    # Moments are taken about the last mean, which keeps a small spread around a large value accurate.
-    shift = "sum((value - baseline_mean) * copies) / sum(copies)"
-    variance = f"sum(power(value - baseline_mean, 2) * copies) / sum(copies) - power({shift}, 2)"
-    reach = f"({number(deviations)} * baseline_sd + 1e-9D)"
-    state = counts.groupBy(*group).agg(
-        *named(
-            value_count="sum(copies)",
-            kept_count="sum(copies)",
-            rounds="0",
-            baseline_mean="sum(value * copies) / sum(copies)",
-            low="min(value)",
-            high="max(value)",
+    counts = histogram(readings(events, ["weapon_id"]), _BASELINE, "metric_value")
+    state = materialise(_describe(counts).withColumns({"value_count": F.col("kept_count"), "rounds": F.lit(0)}))
+
+    def is_outlier(name: str) -> Column:
+        return F.abs(F.col(name) - F.col("baseline_mean")) > deviations * F.col("baseline_sd") + _CLIPPING_SLACK
+
+    has_outliers = is_outlier("least") | is_outlier("greatest")
+    survives = F.col("value").between(F.col("least"), F.col("greatest")) & ~is_outlier("value")
+    for _ in range(max_passes):
+        unsettled = state.where(has_outliers)
+        if unsettled.isEmpty():
+            break
+        kept = look_up(counts, unsettled, _BASELINE).where(survives).withColumn("rounds", F.col("rounds") + 1)
+        state = materialise(state.where(~has_outliers).unionByName(_describe(kept, "value_count", "rounds")))
+    return state.select(*_BASELINE, "value_count", "kept_count", "rounds", "baseline_mean", "baseline_sd")
+
+
+def _describe(counts: DataFrame, *carried: str) -> DataFrame:
+    """The size, extremes, mean and population standard deviation of each baseline's histogram.
+
+    Spark's variance is numerically stable but takes no weights. Values are therefore first grouped by
+    their number of copies, of which n readings can have at most sqrt(2n) different ones.
+    """
+    size, mean = F.col("size"), F.col("mean")
+    whole = Window.partitionBy(*_BASELINE)
+    return (
+        counts.groupBy(*_BASELINE, *carried, "copies")
+        .agg(
+            F.sum("copies").alias("size"),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("variance"),
+            F.min("value").alias("least"),
+            F.max("value").alias("greatest"),
+        )
+        .withColumn("baseline_mean", F.sum(size * mean).over(whole) / F.sum(size).over(whole))
+        .withColumn("squares", size * (F.col("variance") + (mean - F.col("baseline_mean")) ** 2))
+        .groupBy(*_BASELINE, *carried)
+        .agg(
+            F.sum(size).alias("kept_count"),
+            F.min("least").alias("least"),
+            F.max("greatest").alias("greatest"),
+            F.first("baseline_mean").alias("baseline_mean"),
+            F.sqrt(F.sum("squares") / F.sum(size)).alias("baseline_sd"),
         )
     )
-    describe_kept = named(
-        value_count="max(value_count)",
-        kept_count="sum(copies)",
-        rounds="max(rounds) + IF(sum(copies) < max(kept_count), 1, 0)",
-        baseline_mean=f"max(baseline_mean) + {shift}",
-        baseline_sd=f"sqrt(greatest({variance}, 0))",
-        least="min(value)",
-        greatest="max(value)",
-    )
-    next_bounds = named(low=f"greatest(least, baseline_mean - {reach})", high=f"least(greatest, baseline_mean + {reach})")
-    for _ in range(max_passes + 1):
-        kept = look_up(counts, state, group).where("value BETWEEN low AND high")
-        state = kept.groupBy(*group).agg(*describe_kept).select("*", *next_bounds)
-    return state.select(*group, "value_count", "kept_count", "rounds", "baseline_mean", "baseline_sd")
 
 
 def rolling_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Views of the telemetry topic: its decoded content, lost messages and changes of format."""
+"""Views of the telemetry topic: its decoded content, its load, lost messages and changes of format."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import named, record, text
+from matchlens.functions.columns import is_true, present, record
 from matchlens.functions.payload import decode_messages, describe_messages, utf8
+from matchlens.functions.times import utc_day
 from matchlens.operators.ordered import OrderedGroups
 from matchlens.schemas import BROKER_POSITION, RAW_EVENTS, WIRE_FIELDS
 from matchlens.sources.topics import input_topic
@@ -11,33 +13,50 @@ from matchlens.sources.topics import input_topic
 
 def to_raw_events(messages: DataFrame) -> DataFrame:
     """A row of the raw table for every message of a batch or stream, received at the time of processing."""
-    return decode_messages(messages).selectExpr("*", "current_timestamp() AS event_received").selectExpr(*RAW_EVENTS)
+    return decode_messages(messages).withColumn("event_received", F.current_timestamp()).select(*RAW_EVENTS)
 
 
 def decode_topic(messages: DataFrame) -> DataFrame:
     """Every message with its broker position, its key, whether the key is the sender's, and its fields."""
     key = utf8("msg_key")
-    return decode_messages(messages).selectExpr(
-        *BROKER_POSITION, f"{key} AS player_key", f"coalesce({key} = player_id, false) AS key_matches", *WIRE_FIELDS
+    key_matches = is_true(key == F.col("player_id"))
+    return decode_messages(messages).select(
+        *BROKER_POSITION, key.alias("player_key"), key_matches.alias("key_matches"), *WIRE_FIELDS
     )
 
 
 def find_offset_gaps(messages: DataFrame) -> DataFrame:
     """Runs of missing offsets between two messages of a partition, with the times on either side."""
+
+    def gap_before(window: WindowSpec) -> dict[str, Column]:
+        return {"first_missing": F.lag("msg_offset").over(window) + 1, "time_before": F.lag("broker_time").over(window)}
+
     positions = messages.select(*BROKER_POSITION)
-    steps = OrderedGroups.fit(positions, ["msg_partition"], ["msg_offset"]).neighbours(
-        positions,
-        before=1,
-        offset_before="lag(msg_offset) OVER ({window})",
-        time_before="lag(broker_time) OVER ({window})",
-    )
-    return steps.where("msg_offset - offset_before > 1").selectExpr(
+    partitions = OrderedGroups.fit(positions, ["msg_partition"], ["msg_offset"])
+    missing = F.col("msg_offset") - F.col("first_missing")
+    return partitions.neighbours(positions, gap_before, keep=missing > 0, before=1).select(
         "msg_partition",
-        "offset_before + 1 AS first_missing",
-        "msg_offset - 1 AS last_missing",
-        "msg_offset - offset_before - 1 AS missing_count",
+        "first_missing",
+        (F.col("msg_offset") - 1).alias("last_missing"),
+        missing.alias("missing_count"),
         "time_before",
-        "broker_time AS time_after",
+        F.col("broker_time").alias("time_after"),
+    )
+
+
+def measure_partition_load(messages: DataFrame) -> DataFrame:
+    """Per day and partition: messages, bytes, distinct keys, and the share that the busiest key sent."""
+    sent_by_key = F.when(present("msg_key"), F.col("messages"))
+    return (
+        messages.groupBy(utc_day("broker_time").alias("broker_date"), "msg_partition", "msg_key")
+        .agg(F.count("*").alias("messages"), F.sum(F.length("msg_value")).alias("value_bytes"))
+        .groupBy("broker_date", "msg_partition")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.zeroifnull(F.sum("value_bytes")).alias("value_bytes"),
+            F.count("msg_key").alias("distinct_keys"),
+            (F.max(sent_by_key) / F.sum("messages")).alias("busiest_key_share"),
+        )
     )
 
 
@@ -46,23 +65,21 @@ def count_wire_fields(messages: DataFrame) -> DataFrame:
 
     A release sends few different layouts, so messages are counted per layout before fields are unfolded.
     """
-    declared = f"array({', '.join(map(text, WIRE_FIELDS))})"
-    sent = f"zip_with(field_names, json_kinds, (name, kind) -> {record(field_name='name', json_kind='kind')})"
-    is_last_of_name = "array_position(reverse(field_names), field.field_name) = size(field_names) - index"
-    absent = record(field_name="name", json_kind="'absent'")
-    fields = (
-        f"concat(filter({sent}, (field, index) -> {is_last_of_name}), "
-        f"transform(array_except({declared}, field_names), name -> {absent}))"
-    )
-    layouts = (
+    declared, names = F.lit(list(WIRE_FIELDS)), F.col("field_names")
+
+    def is_last_of_name(field: Column, index: Column) -> Column:
+        return F.array_position(F.reverse(names), field["field_name"]) == F.size(names) - index
+
+    sent = F.zip_with(names, "json_kinds", lambda name, kind: record(field_name=name, json_kind=kind))
+    absent = F.transform(F.array_except(declared, names), lambda name: record(field_name=name, json_kind="absent"))
+    return (
         describe_messages(messages)
         .groupBy("client_version", "field_names", "json_kinds")
-        .agg(*named(messages="count(*)", first_seen="min(broker_time)", last_seen="max(broker_time)"))
-    )
-    return (
-        layouts.selectExpr("*", f"inline({fields})")
-        .groupBy("client_version", "field_name", "json_kind", *named(is_declared=f"array_contains({declared}, field_name)"))
-        .agg(*named(messages="sum(messages)", first_seen="min(first_seen)", last_seen="max(last_seen)"))
+        .agg(F.count("*").alias("messages"), F.min("broker_time").alias("first"), F.max("broker_time").alias("last"))
+        .select("*", F.inline(F.concat(F.filter(sent, is_last_of_name), absent)))
+        .withColumn("is_declared", F.array_contains(declared, F.col("field_name")))
+        .groupBy("client_version", "field_name", "json_kind", "is_declared")
+        .agg(F.sum("messages").alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
     )
 
 
@@ -77,6 +94,11 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_offset_gaps(input_topic(data_dir).batch(spark))
 
 
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the topic's partitions are loaded, and where a single key is to blame."""
+    return measure_partition_load(input_topic(data_dir).batch(spark))
+
+
 def wire_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each client version really sends, which shows new, missing and retyped ones."""
     return count_wire_fields(input_topic(data_dir).batch(spark))

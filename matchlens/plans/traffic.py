@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import named, present
+from matchlens.functions.columns import present, record, unfold
 from matchlens.functions.times import utc_day
-from matchlens.operators.joins import first_rows
+from matchlens.operators.ranking import first_rows
 from matchlens.schemas import METRICS
 from matchlens.sources.dataset import read_events
 
@@ -16,19 +17,21 @@ _SKETCH_ACCURACY = 5000
 
 def estimate_quantiles(events: DataFrame, permilles: Sequence[int] = (10, 50, 500, 950, 990)) -> DataFrame:
     """Quantiles of each metric per weapon, from mergeable sketches built in one pass."""
-    wanted = f"array({', '.join(map(str, permilles))})"
-    shares = f"array({', '.join(f'{permille / 1000}D' for permille in permilles)})"
-    sketches = ", ".join(
-        f"struct('{metric}' AS metric, count({metric}) AS value_count, "
-        f"approx_percentile(CAST({metric} AS DOUBLE), {shares}, {_SKETCH_ACCURACY}) AS estimates)"
+    shares = [permille / 1000 for permille in permilles]
+    sketches = (
+        record(
+            metric=metric,
+            value_count=F.count(metric),
+            estimates=F.approx_percentile(F.col(metric).cast("double"), shares, _SKETCH_ACCURACY),
+        )
         for metric in METRICS
     )
+    permille = F.get(F.lit(list(permilles)), "index")
     return (
         events.groupBy("weapon_id")
-        .agg(*named(sketches=f"array({sketches})"))
-        .selectExpr("weapon_id", "inline(sketches)")
-        .selectExpr("*", "posexplode(estimates) AS (index, estimate)")
-        .selectExpr("metric", "weapon_id", f"{wanted}[index] AS permille", "value_count", "estimate")
+        .agg(unfold(sketches))
+        .select("*", F.posexplode("estimates").alias("index", "estimate"))
+        .select("metric", "weapon_id", permille.alias("permille"), "value_count", "estimate")
     )
 
 
@@ -38,11 +41,14 @@ def find_heavy_senders(events: DataFrame, one_in: int = 500) -> DataFrame:
     At most ``one_in`` players can do so, so each task passes on only that many. The counts are exact,
     since counting per player before the shuffle costs no more than a sketch would.
     """
-    sent = events.where(present("player_id")).select(*named(received_date=utc_day("event_received")), "player_id")
-    counts = sent.groupBy("received_date", "player_id").agg(*named(estimated_events="count(*)"))
-    days = counts.groupBy("received_date").agg(*named(day_events="sum(estimated_events)"))
-    busiest = first_rows(counts, ["received_date"], "estimated_events DESC", one_in).drop("place")
-    return busiest.join(days, "received_date").where(f"estimated_events * {one_in} >= day_events")
+    counts = (
+        events.where(present("player_id"))
+        .groupBy(utc_day("event_received").alias("received_date"), "player_id")
+        .agg(F.count("*").alias("estimated_events"))
+    )
+    days = counts.groupBy("received_date").agg(F.sum("estimated_events").alias("day_events"))
+    busiest = first_rows(counts, ["received_date"], [F.desc("estimated_events")], one_in).drop("place")
+    return busiest.join(days, "received_date").where(F.col("estimated_events") * one_in >= F.col("day_events"))
 
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

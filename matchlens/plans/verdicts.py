@@ -1,22 +1,26 @@
 """What moderators decided about sessions, and what follows from it for players and their days."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import named
-from matchlens.operators.joins import latest
+from matchlens.functions.columns import present
+from matchlens.functions.times import seconds_between
+from matchlens.operators.ranking import latest
 from matchlens.plans.features import dated, player_days
 from matchlens.schemas import PLAYER_DAY, SESSION
+from matchlens.sources.dataset import read_reviews
 
 
 def session_verdicts(reviews: DataFrame) -> DataFrame:
     """Each session's deciding review: its latest one that is not undecided."""
-    deciding = latest(reviews.where("is_cheater IS NOT NULL"), SESSION, ["reviewed_at", "review_id"])
+    deciding = latest(reviews.where(present("is_cheater")), SESSION, ["reviewed_at", "review_id"])
     return deciding.select(*SESSION, "is_cheater", "cheat_type", "reviewed_at")
 
 
 def convictions(reviews: DataFrame) -> DataFrame:
     """The players with a cheating verdict that still stands, and when the first such verdict was given."""
-    return session_verdicts(reviews).where("is_cheater").groupBy("player_id").agg(*named(convicted_at="min(reviewed_at)"))
+    cheating = session_verdicts(reviews).where("is_cheater")
+    return cheating.groupBy("player_id").agg(F.min("reviewed_at").alias("convicted_at"))
 
 
 def labelled_player_days(events: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -27,6 +31,31 @@ def labelled_player_days(events: DataFrame, reviews: DataFrame) -> DataFrame:
         .distinct()
         .join(session_verdicts(reviews), SESSION)
         .groupBy(*PLAYER_DAY)
-        .agg(*named(is_cheater="any(is_cheater)"))
+        .agg(F.bool_or("is_cheater").alias("is_cheater"))
     )
     return player_days(events).join(labels, PLAYER_DAY)
+
+
+def compare_second_opinions(reviews: DataFrame) -> DataFrame:
+    """Per first verdict and cheat type: the sessions, those decided again, and those whose verdict was overturned."""
+    decision = F.struct("reviewed_at", "review_id", "is_cheater", "cheat_type")
+    is_overturned = F.col("first.is_cheater") != F.col("last.is_cheater")
+    waited_hours = seconds_between("first.reviewed_at", "last.reviewed_at") / 3600
+    return (
+        reviews.where(present("is_cheater"))
+        .groupBy(*SESSION)
+        .agg(F.min(decision).alias("first"), F.max(decision).alias("last"), F.count("*").alias("decisions"))
+        .groupBy(F.col("first.is_cheater").alias("first_verdict"), F.col("first.cheat_type").alias("first_cheat_type"))
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if(F.col("decisions") > 1).alias("decided_again"),
+            F.count_if(is_overturned).alias("overturned"),
+            F.avg(F.when(is_overturned, waited_hours)).alias("avg_hours_to_overturn"),
+        )
+        .withColumn("overturn_rate", F.try_divide("overturned", "decided_again"))
+    )
+
+
+def verdict_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a second look overturns each kind of verdict, which tells how far the labels can be trusted."""
+    return compare_second_opinions(read_reviews(spark, data_dir))

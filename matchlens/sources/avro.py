@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 _FIXED_WIDTH = {"boolean": np.dtype("u1"), "float": np.dtype("<f4"), "double": np.dtype("<f8")}
-PRIMITIVES = {"null", "int", "long", "string", "bytes", *_FIXED_WIDTH}
+_PRIMITIVES = {"null", "int", "long", "string", "bytes", *_FIXED_WIDTH}
 
 Schema = str | list | dict
 
@@ -18,25 +18,44 @@ def kind_of(schema: Schema) -> str:
     return "union" if isinstance(schema, list) else schema
 
 
+def check_types(schema: Schema) -> None:
+    """Raise ``ValueError`` if the schema uses a type that ``read_records`` does not know."""
+    match schema:
+        case [_, *_]:
+            parts = schema
+        case {"type": "record", "fields": fields}:
+            parts = [part["type"] for part in fields]
+        case {"type": "array", "items": inner} | {"type": "map", "values": inner}:
+            parts = [inner]
+        case {"type": "enum"} | {"type": "fixed", "size": int()}:
+            parts = []
+        case _ if kind_of(schema) in _PRIMITIVES:
+            parts = []
+        case _:
+            raise ValueError(f"unknown type {schema!r}")
+    for part in parts:
+        check_types(part)
+
+
 def read_records(
-    payloads: pa.Array, schema: dict, wanted: Mapping[str, pa.DataType]
+    payloads: pa.Array, schema: dict, wanted: Mapping[str, pa.DataType], start: int = 0
 ) -> tuple[dict[str, pa.Array], np.ndarray]:
-    """The ``wanted`` fields of records written with ``schema``, and which payloads were exactly one record."""
-    reader = _Reader(payloads)
-    everyone = np.arange(len(payloads))
-    fields = {field["name"]: reader.read(field["type"], everyone, wanted.get(field["name"])) for field in schema["fields"]}
+    """The ``wanted`` fields of the records that begin at byte ``start``, and which payloads held exactly one."""
+    reader = _Reader(payloads, start)
+    rows = np.arange(len(payloads))
+    fields = {field["name"]: reader.read(field["type"], rows, wanted.get(field["name"])) for field in schema["fields"]}
     return {name: fields[name] for name in wanted}, reader.at == reader.end
 
 
 class _Reader:
     """A read position in each payload. One that has run past its end yields zeros from then on."""
 
-    def __init__(self, payloads: pa.Array):
+    def __init__(self, payloads: pa.Array, start: int):
         payloads = payloads.cast(pa.large_binary())
         _, offsets, data = payloads.buffers()
         offsets = np.frombuffer(offsets, np.int64)[payloads.offset : payloads.offset + len(payloads) + 1]
         self.data = np.append(np.frombuffer(data or b"", np.uint8), np.uint8(0))
-        self.at, self.end = offsets[:-1].copy(), offsets[1:]
+        self.at, self.end = offsets[:-1] + start, offsets[1:]
 
     def read(self, schema: Schema, rows: np.ndarray, target: pa.DataType | None) -> pa.Array | None:
         """The next value of each of ``rows`` as the ``target`` type; without one it is only passed over."""
@@ -44,8 +63,8 @@ class _Reader:
         if kind in ("int", "long", "enum"):
             values = pa.array(self._long(rows))
         elif kind in _FIXED_WIDTH:
-            width = _FIXED_WIDTH[kind].itemsize
-            values = pa.array(np.stack([self._byte(rows) for _ in range(width)], axis=1).view(_FIXED_WIDTH[kind]).ravel())
+            content = np.stack([self._byte(rows) for _ in range(_FIXED_WIDTH[kind].itemsize)], axis=1)
+            values = pa.array(content.view(_FIXED_WIDTH[kind]).ravel())
         elif kind in ("string", "bytes", "fixed"):
             values = self._bytes(rows, np.full(len(rows), schema["size"]) if kind == "fixed" else self._long(rows))
         elif kind == "union":

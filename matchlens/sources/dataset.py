@@ -14,6 +14,8 @@ INPUT_TABLES = {
     "scoring_models": schemas.SCORING_MODELS,
 }
 
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -28,3 +30,27 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw events."""
     return read_input(spark, data_dir, "raw_events")
+
+
+def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moderators' reviews of sessions."""
+    return read_input(spark, data_dir, "session_reviews")
+
+
+def read_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed of player profiles."""
+    return read_input(spark, data_dir, "profile_changes")
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream in no particular order, for jobs that keep no state."""
+    return stream_parquet(spark, input_path(data_dir, name), INPUT_TABLES[name])
+
+
+def stream_parquet(spark: SparkSession, path: str, columns: schemas.Columns, **options: object) -> DataFrame:
+    """A Parquet file, or a folder to which files are added, in micro-batches whose size suits the cluster."""
+    if "maxFilesPerTrigger" not in options:
+        options["maxBytesPerTrigger"] = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    # The file source refuses a path that names a single file, but takes a pattern that matches only it.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return spark.readStream.schema(schemas.ddl(columns)).options(**options).parquet(f"{parent}{slash}{{{name}}}")

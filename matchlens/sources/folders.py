@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# All scratch data of this process lies in one folder of this name.
+_RUN_FOLDER = f"matchlens-{uuid.uuid4().hex}"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without the setting."""
@@ -20,7 +23,12 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared root that nothing has used yet."""
-    return f"{shared_root(spark)}/matchlens/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders of this process. Results that were read from them are gone afterwards."""
+    OwnFolder(spark, shared_root(spark), _RUN_FOLDER).discard()
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -43,9 +51,6 @@ class Folder:
         self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _child(self, name: str):
-        return self._to_path(f"{self.path}/{name}")
-
     def make(self) -> None:
         """Create the folder if it is missing."""
         self._files.mkdirs(self._to_path(self.path))
@@ -57,28 +62,26 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(path))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds something of this name."""
+        return self._files.exists(self._to_path(f"{self.path}/{name}"))
+
     def mark(self, name: str) -> None:
         """Leave an empty marker file."""
-        self._files.create(self._child(name)).close()
-
-    def has(self, name: str) -> bool:
-        """Whether the folder holds this file."""
-        return self._files.exists(self._child(name))
+        self._files.create(self._to_path(f"{self.path}/{name}")).close()
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set a file's modification time, failing on storage that ignores the request."""
-        file = self._child(name)
-        self._files.setTimes(file, epoch_millis, -1)
-        if self._files.getFileStatus(file).getModificationTime() != epoch_millis:
-            raise OSError(f"the storage behind {self.path} cannot set modification times")
 
+class OwnFolder(Folder):
+    """A folder that this process named at random, and the only kind that the library rearranges or removes."""
 
-class StagingFolder(Folder):
-    """A new folder with a name of its own, and the only kind that the library ever removes."""
+    def __init__(self, spark: SparkSession, parent: str, name: str | None = None):
+        super().__init__(spark, f"{parent}/{name or uuid.uuid4().hex}")
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
+    def move(self, source: str, target: str) -> None:
+        """Move something within the folder."""
+        if not self._files.rename(self._to_path(f"{self.path}/{source}"), self._to_path(f"{self.path}/{target}")):
+            raise OSError(f"could not move {source} to {target} in {self.path}")
 
     def discard(self) -> None:
-        """Remove the folder and what this run put in it."""
+        """Remove the folder and what this process put in it."""
         self._files.delete(self._to_path(self.path), True)

@@ -2,88 +2,99 @@
 
 import re
 import uuid
-from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchlens import schemas
-from matchlens.functions.expressions import text
 from matchlens.functions.times import ALL_DAYS, DayRange, utc_day
 from matchlens.sources.folders import scratch_folder
-from matchlens.sources.tables import Partitioning, Table, by_date, by_day_of, by_player
+from matchlens.sources.iceberg import IcebergTable
+from matchlens.sources.parquet import ParquetTable
+from matchlens.sources.tables import ByDate, ByDayOf, ByPlayer, Partitioning, Partitions, Table
 
 LAYERS = ("bronze", "silver")
 
+# Columns that tables have only to be partitioned by.
+HELPER_COLUMNS = ("event_date", "received_date", "player_bucket")
+
 
 @dataclass(frozen=True)
 class Lakehouse:
     """Tables under one ``root`` folder.
 
-    ``prefix`` goes before the namespace names, so that several lakehouses can share a catalog.
-    ``player_buckets`` partitions the tables that are keyed by player, and must not change once they exist.
-    ``snapshot`` lets jobs read their events from a DataFrame instead of the raw table.
+    Attributes:
+        prefix: Goes before the namespace names, so that several lakehouses can share a catalog.
+        iceberg_catalog: Keeps the tables in this Iceberg catalog instead of as plain Parquet.
+        raw_table, anomaly_table, feature_table: The names of the three core tables.
+        player_buckets: Partitions the tables that are keyed by player, and must not change once they exist.
+        events: Stored events that jobs read in place of the raw table, such as an export of it.
     """
 
     spark: SparkSession
     root: str
     prefix: str = ""
+    iceberg_catalog: str | None = None
+    raw_table: str = "raw_events"
+    anomaly_table: str = "anomaly_events"
+    feature_table: str = "player_features_daily"
     player_buckets: int = 64
-    snapshot: DataFrame | None = None
+    events: DataFrame | None = None
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"[a-z0-9_]*", self.prefix):
-            raise ValueError(f"a namespace prefix may hold only a-z, 0-9 and _, unlike {self.prefix!r}")
+        for name in (self.prefix, self.iceberg_catalog or "", self.raw_table, self.anomaly_table, self.feature_table):
+            if not re.fullmatch(r"[a-z0-9_]*", name):
+                raise ValueError(f"a name in the catalog may hold only a-z, 0-9 and _, unlike {name!r}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, snapshot: DataFrame | None = None) -> "Lakehouse":
+    def scratch(cls, spark: SparkSession, events: DataFrame | None = None) -> "Lakehouse":
         """An empty lakehouse for one run. Its bulk loads touch every player, so few buckets do."""
-        return cls(spark, scratch_folder(spark, "lakehouse"), f"run_{uuid.uuid4().hex[:12]}_", 4, snapshot)
-
-    def namespace(self, layer: str) -> str:
-        """The catalog name of a layer, which is created if it is missing."""
-        name = f"{self.prefix}{layer}"
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {text(self.path(layer))}")
-        return name
+        prefix = f"run_{uuid.uuid4().hex[:12]}_"
+        return cls(spark, scratch_folder(spark, "lakehouse"), prefix, player_buckets=4, events=events)
 
     def path(self, *parts: str) -> str:
         """A path under the root."""
         return "/".join([self.root.rstrip("/"), *parts])
 
+    def namespace(self, layer: str) -> str:
+        """The catalog name of a layer, which is created if it is missing."""
+        name = ".".join(filter(None, [self.iceberg_catalog, self.prefix + layer]))
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION :path", args={"path": self.path(layer)})
+        return name
+
     def table(self, layer: str, name: str, columns: schemas.Columns, partitioning: Partitioning) -> Table:
         """A table of this lakehouse; ``create`` or ``attach`` it before use."""
-        return Table(self.spark, f"{self.namespace(layer)}.{name}", self.path(layer, name), columns, partitioning)
+        kind = IcebergTable if self.iceberg_catalog else ParquetTable
+        return kind(self.spark, f"{self.namespace(layer)}.{name}", self.path(layer, name), columns, partitioning)
 
-    def player_table(self, layer: str, name: str, columns: schemas.Columns) -> Table:
-        """A table whose rows are looked up and replaced by player."""
-        return self.table(layer, name, columns, by_player(self.player_buckets))
+    def by_player(self) -> ByPlayer:
+        """The partitioning of tables whose rows are looked up and replaced by player."""
+        return ByPlayer(self.player_buckets)
 
     def raw_events(self) -> Table:
         """Every message that arrived, decoded."""
-        return self.table("bronze", "raw_events", schemas.RAW_EVENTS, by_day_of("event_time"))
+        return self.table("bronze", self.raw_table, schemas.RAW_EVENTS, ByDayOf("event_time"))
 
     def anomaly_events(self) -> Table:
         """The events that broke a rule, classified."""
-        return self.table("silver", "anomaly_events", schemas.ANOMALY_EVENTS, by_day_of("event_time"))
+        return self.table("silver", self.anomaly_table, schemas.ANOMALY_EVENTS, ByDayOf("event_time"))
 
     def player_features(self) -> Table:
         """One row of features per player and day."""
-        return self.table("silver", "player_features_daily", schemas.PLAYER_FEATURES, by_date("feature_date"))
+        return self.table("silver", self.feature_table, schemas.PLAYER_FEATURES, ByDate("feature_date"))
 
     def core_tables(self) -> tuple[Table, Table, Table]:
         """The raw, anomaly and feature tables."""
         return self.raw_events(), self.anomaly_events(), self.player_features()
 
     def read_events(self, days: DayRange = ALL_DAYS) -> DataFrame:
-        """The stored events of some days, from the snapshot if there is one."""
-        if self.snapshot is None:
+        """The stored events of a range of days."""
+        if self.events is None:
             return self.raw_events().attach().read(days)
-        return self.snapshot.where(days.holds_time("event_time"))
+        return self.events.where(days.holds_time("event_time"))
 
-    def read_event_days(self, days: Collection[date]) -> DataFrame:
+    def read_event_days(self, days: Partitions) -> DataFrame:
         """The stored events of single days, which may lie years apart when clocks are wrong."""
-        if self.snapshot is None:
+        if self.events is None:
             return self.raw_events().attach().read_partitions(days)
-        return self.snapshot.where(F.expr(utc_day("event_time")).isin(*days))
+        return self.events.where(utc_day("event_time").isin(list(days)))

@@ -12,18 +12,22 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from matchlens.functions.expressions import first_match, text
+from matchlens.functions.columns import first_match
 from matchlens.functions.payload import iso_instant, utf8
 from matchlens.schemas import REQUIRED_FIELDS, WIRE_FIELDS, ddl
-from matchlens.sources.avro import PRIMITIVES, Schema, kind_of, read_records
+from matchlens.sources.avro import check_types, kind_of, read_records
 
 REGISTRY = {"schema_id": "int", "definition": "string"}
 
 # The registry is configuration, and is read into the job only up to this size.
 MAX_SCHEMAS = 1000
 
+_HEADER_BYTES = 5
+_NOT_FRAMED = -1
+
 # For each declared type: the Avro types that promote to it, and the type in which it leaves Python.
 _READABLE = {
     "string": {"string", "bytes"},
@@ -48,38 +52,23 @@ def check_schema(definition: str) -> SchemaVersion:
     """Match an Avro schema to the wire fields. A renamed field must list the declared name among its aliases."""
     try:
         schema = json.loads(definition)
-        _check_types(schema)
-        fills = {}
-        for written in schema["fields"]:
-            declared = next((name for name in (written["name"], *written.get("aliases", ())) if name in WIRE_FIELDS), None)
-            if declared:
-                branches = written["type"] if isinstance(written["type"], list) else [written["type"]]
-                if lossy := set(map(kind_of, branches)) - _READABLE[WIRE_FIELDS[declared]] - {"null"}:
-                    return SchemaVersion(problem=f"{declared} is {WIRE_FIELDS[declared]} and cannot be read from {min(lossy)}")
-                fills[written["name"]] = declared
+        check_types(schema)
+        sources = {
+            name: written
+            for written in schema["fields"]
+            for name in (*written.get("aliases", ()), written["name"])
+            if name in WIRE_FIELDS
+        }
     except (ValueError, KeyError, TypeError) as error:
         return SchemaVersion(problem=f"not a usable record schema: {error}")
-    if missing := [name for name in REQUIRED_FIELDS if name not in fills.values()]:
+
+    for name, written in sources.items():
+        branches = written["type"] if isinstance(written["type"], list) else [written["type"]]
+        if lossy := set(map(kind_of, branches)) - _READABLE[WIRE_FIELDS[name]] - {"null"}:
+            return SchemaVersion(problem=f"{name} is {WIRE_FIELDS[name]} and cannot be read from {min(lossy)}")
+    if missing := [name for name in REQUIRED_FIELDS if name not in sources]:
         return SchemaVersion(problem=f"lacks the required {', '.join(missing)}")
-    return SchemaVersion(schema, fills)
-
-
-def _check_types(schema: Schema) -> None:
-    match schema:
-        case [_, *_]:
-            parts = schema
-        case {"type": "record", "fields": fields}:
-            parts = [part["type"] for part in fields]
-        case {"type": "array", "items": inner} | {"type": "map", "values": inner}:
-            parts = [inner]
-        case {"type": "enum"} | {"type": "fixed", "size": int()}:
-            parts = []
-        case _ if kind_of(schema) in PRIMITIVES:
-            parts = []
-        case _:
-            raise ValueError(f"unknown type {schema!r}")
-    for part in parts:
-        _check_types(part)
+    return SchemaVersion(schema, {written["name"]: name for name, written in sources.items()})
 
 
 def load_registry(registry: DataFrame) -> dict[int, SchemaVersion]:
@@ -96,41 +85,56 @@ def decode_registered(messages: DataFrame, versions: Mapping[int, SchemaVersion]
     The status is 'decoded', 'not_framed', 'unknown_schema', 'incompatible_schema' or 'corrupt_record'.
     Only decoded messages have fields.
     """
-    is_framed = "length(msg_value) >= 5 AND substr(msg_value, 1, 1) = X'00'"
-    framed = messages.selectExpr("*", f"IF({is_framed}, CAST(conv(hex(substr(msg_value, 2, 4)), 16, 10) AS BIGINT), -1) AS schema_id")
-    carried = {**dict(framed.dtypes), "is_whole": "boolean", **{name: _CARRIED_AS[kind] for name, kind in WIRE_FIELDS.items()}}
-    records = framed.mapInArrow(partial(_decode_batches, dict(versions)), ddl(carried))
-
-    problems = ((f"schema_id = {schema_id}", text(version.problem)) for schema_id, version in versions.items() if version.problem)
-    status = first_match(
-        [
-            ("schema_id < 0", "'not_framed'"),
-            ("problem IS NOT NULL", "'incompatible_schema'"),
-            ("is_whole IS NULL", "'unknown_schema'"),
-            ("is_whole", "'decoded'"),
-        ],
-        otherwise="'corrupt_record'",
+    header = F.hex(F.substring("msg_value", 1, _HEADER_BYTES))
+    is_framed = (F.length("msg_value") >= _HEADER_BYTES) & header.startswith("00")
+    stated_id = F.when(is_framed, F.conv(header, 16, 10).cast("long")).otherwise(_NOT_FRAMED)
+    framed = messages.withColumn("schema_id", stated_id)
+    carried = {name: _CARRIED_AS[kind] for name, kind in WIRE_FIELDS.items()}
+    records = framed.mapInArrow(
+        partial(_decode_batches, dict(versions)), ddl({**dict(framed.dtypes), "is_whole": "boolean", **carried})
+    )
+
+    schema_id, is_whole = F.col("schema_id"), F.col("is_whole")
+    problem = first_match((schema_id == key, version.problem) for key, version in versions.items() if version.problem)
+    status = (
+        F.when(schema_id == _NOT_FRAMED, "not_framed")
+        .when(problem.isNotNull(), "incompatible_schema")
+        .when(is_whole.isNull(), "unknown_schema")
+        .when(is_whole, "decoded")
+        .otherwise("corrupt_record")
     )
-    typed = {name: utf8(name) if kind == "string" else f"try_cast({name} AS {kind})" for name, kind in WIRE_FIELDS.items()}
-    typed["event_time"] = iso_instant(typed["event_time"])
-    return records.selectExpr("*", f"{first_match(problems, 'CAST(NULL AS STRING)')} AS problem").selectExpr(
+    return records.select(
         *messages.columns,
-        "nullif(schema_id, -1) AS schema_id",
-        f"{status} AS status",
-        "problem",
-        *(f"IF(is_whole, {sql}, NULL) AS {name}" for name, sql in typed.items()),
+        F.nullif(schema_id, F.lit(_NOT_FRAMED)).alias("schema_id"),
+        status.alias("status"),
+        problem.cast("string").alias("problem"),
+        *(F.when(is_whole, _as_declared(name)).alias(name) for name in WIRE_FIELDS),
     )
 
 
-def _decode_batches(versions: Mapping[int, SchemaVersion], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_declared(name: str) -> Column:
+    if name == "event_time":
+        return iso_instant(utf8(name))
+    return utf8(name) if WIRE_FIELDS[name] == "string" else F.col(name).try_cast(WIRE_FIELDS[name])
+
+
+def _decode_batches(
+    versions: Mapping[int, SchemaVersion], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for schema_id in pc.unique(batch["schema_id"]):
             part = batch.filter(pc.equal(batch["schema_id"], schema_id))
-            columns = {"is_whole": pa.nulls(len(part), pa.bool_())}
-            columns |= {name: pa.nulls(len(part), _ARROW_TYPES[kind]) for name, kind in WIRE_FIELDS.items()}
-            version = versions.get(schema_id.as_py())
-            if version and not version.problem:
-                wanted = {written: columns[declared].type for written, declared in version.fills.items()}
-                values, is_whole = read_records(pc.binary_slice(part["msg_value"], 5, 2**31), version.schema, wanted)
-                columns |= {"is_whole": pa.array(is_whole), **{version.fills[name]: array for name, array in values.items()}}
-            yield pa.record_batch([*part.columns, *columns.values()], names=[*part.column_names, *columns])
+            decoded = _decode(part["msg_value"], versions.get(schema_id.as_py()))
+            yield pa.record_batch([*part.columns, *decoded.values()], names=[*part.column_names, *decoded])
+
+
+def _decode(values: pa.Array, version: SchemaVersion | None) -> dict[str, pa.Array]:
+    """``is_whole`` and the wire fields of messages with one schema id; all null if that schema cannot be used."""
+    columns = {"is_whole": pa.nulls(len(values), pa.bool_())}
+    columns |= {name: pa.nulls(len(values), _ARROW_TYPES[kind]) for name, kind in WIRE_FIELDS.items()}
+    if version and not version.problem:
+        wanted = {written: columns[declared].type for written, declared in version.fills.items()}
+        fields, is_whole = read_records(values, version.schema, wanted, start=_HEADER_BYTES)
+        columns |= {version.fills[written]: array for written, array in fields.items()}
+        columns["is_whole"] = pa.array(is_whole)
+    return columns

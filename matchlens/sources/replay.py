@@ -1,48 +1,57 @@
 """Stored rows played back as a stream, so that a live job can be run over history."""
 
 import math
-import time
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from matchlens.sources.folders import Folder, scratch_folder
+from matchlens.sources.folders import Folder, OwnFolder, scratch_folder
 
-_SMALL_FILE_ROWS = 16_000
-_LARGE_FILE_ROWS = 1_000_000
+MIN_SLICES_SETTING = "spark.matchlens.replay.minSlices"
 
-
-@dataclass(frozen=True)
-class Replay:
-    """A stream, and the number of tasks that one of its micro-batches keeps busy."""
-
-    stream: DataFrame
-    tasks: int
+_MOST_ROWS_PER_TASK = 500_000
+_FEWEST_ROWS_PER_TASK = 16_000
 
 
-def replay(rows: DataFrame, order: Sequence[str | Column], min_batches: int = 2) -> Replay:
-    """Stream ``rows`` so that no row comes in an earlier micro-batch than one that sorts before it.
+class Replay:
+    """Rows cut into slices of their ``arrival`` time, which are handed to a stream one after the other.
 
-    The rows are cut into files by ranges of ``order``. A micro-batch takes at most one file per core,
-    so a longer history gives more batches instead of larger ones.
+    A slice is as much as the cluster takes in one micro-batch, so a longer history gives more slices
+    instead of larger ones. Rows that arrived at the same instant stay together.
     """
-    spark = rows.sparkSession
-    total = rows.count()
-    tasks = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(total / min_batches / _SMALL_FILE_ROWS)))
-    folder = Folder(spark, scratch_folder(spark, "replay"))
-    rows.repartitionByRange(max(min_batches * tasks, math.ceil(total / _LARGE_FILE_ROWS)), *order).write.parquet(
-        folder.path
-    )
-
-    # The file source takes the oldest files first, and part numbers follow the ranges.
-    parts = sorted((name for name in folder.names() if name.startswith("part-")), key=_part_number)
-    oldest = int(time.time()) - len(parts)
-    for age, name in enumerate(parts):
-        folder.set_modified(name, (oldest + age) * 1000)
-    reader = spark.readStream.schema(rows.schema).options(maxFilesPerTrigger=tasks, maxFileAge=f"{len(parts) + 1}s")
-    return Replay(reader.parquet(folder.path), tasks)
-
-
-def _part_number(name: str) -> int:
-    return int(name.split("-")[1])
+
+    def __init__(self, rows: DataFrame, arrival: str):
+        self._spark, self._schema = rows.sparkSession, rows.schema
+        self._folder = OwnFolder(self._spark, scratch_folder(self._spark, "replay"))
+        total, cores = rows.count(), self._spark.sparkContext.defaultParallelism
+        needed = math.ceil(total / cores / _MOST_ROWS_PER_TASK)
+        self._slices = max(needed, int(self._spark.conf.get(MIN_SLICES_SETTING, "2"))) if total else 1
+        self.tasks = max(1, min(cores, math.ceil(total / self._slices / _FEWEST_ROWS_PER_TASK)))
+
+        sliced = _with_slice(rows, arrival, self._slices).hint("rebalance", "slice")
+        sliced.write.partitionBy("slice").parquet(f"{self._folder.path}/waiting")
+        Folder(self._spark, f"{self._folder.path}/inbox").make()
+
+    def deliveries(self) -> Iterator[DataFrame]:
+        """Move the next slice into the inbox and yield the inbox as a stream, until all slices are there.
+
+        The consumer must finish with what has arrived before it asks for more. Order then depends neither
+        on file times nor on atomic moves, which object stores lack.
+        """
+        for number in range(self._slices):
+            if self._folder.has(f"waiting/slice={number}"):
+                self._folder.move(f"waiting/slice={number}", f"inbox/{number}")
+            elif number:
+                continue
+            reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
+            yield reader.parquet(f"{self._folder.path}/inbox")
+
+
+def _with_slice(rows: DataFrame, arrival: str, slices: int) -> DataFrame:
+    if slices == 1:
+        return rows.withColumn("slice", F.lit(0))
+    timed = rows.withColumn("_arrival", F.unix_micros(arrival))
+    cutter = QuantileDiscretizer(numBuckets=slices, relativeError=0.05 / slices, inputCol="_arrival", outputCol="slice")
+    return cutter.fit(timed).transform(timed).select(*rows.columns, F.col("slice").cast("int"))

@@ -1,51 +1,65 @@
-"""Partitioned Parquet tables in the Spark catalog, and the ways jobs write to them.
+"""Partitioned tables in the Spark catalog, and the ways jobs read and write them.
 
 Streams and batch jobs share these tables, so a streamed table can later be compacted or have players
-erased from it. Parquet has no locks: one job at a time may change a table.
+erased from it. A partition is named by its value as text, since wrong clocks give days that a Python
+date cannot hold; ``None`` is the partition of null times.
 """
 
-import logging
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from matchlens.functions.expressions import text
 from matchlens.functions.times import ALL_DAYS, DayRange, utc_day
 from matchlens.schemas import Columns, ddl
-from matchlens.session import session_settings
-from matchlens.sources.folders import Folder, StagingFolder
 
-log = logging.getLogger(__name__)
+Partitions = Collection[str | None]
 
-_LAYOUT_PROPERTY = "matchlens.partitioning"
-_STAGED = "_STAGED"
-_PUBLISHED = "_PUBLISHED"
+
+@dataclass(frozen=True)
+class ByDayOf:
+    """One partition per UTC day of a timestamp column."""
+
+    timestamp: str
+    column: str = "event_date"
+    data_type: ClassVar[str] = "date"
+
+    def value(self) -> Column:
+        """The partition that a row falls in."""
+        return utc_day(self.timestamp)
 
 
 @dataclass(frozen=True)
-class Partitioning:
-    """A partition column and the expression that fills it."""
+class ByDate:
+    """One partition per value of a declared date column."""
 
     column: str
-    data_type: str
-    expression: str
+    data_type: ClassVar[str] = "date"
 
+    def value(self) -> Column:
+        """The partition that a row falls in."""
+        return F.col(self.column)
 
-def by_day_of(timestamp: str, column: str = "event_date") -> Partitioning:
-    """One partition per UTC day of a timestamp column; null times share one partition."""
-    return Partitioning(column, "date", utc_day(timestamp))
 
+@dataclass(frozen=True)
+class ByPlayer:
+    """Players hashed into a fixed number of partitions, so that a small load rewrites few of them."""
 
-def by_date(column: str) -> Partitioning:
-    """One partition per value of a declared date column."""
-    return Partitioning(column, "date", column)
+    buckets: int
+    column: ClassVar[str] = "player_bucket"
+    data_type: ClassVar[str] = "int"
 
+    def value(self) -> Column:
+        """The partition that a row falls in."""
+        return F.pmod(F.xxhash64("player_id"), self.buckets).cast("int")
 
-def by_player(buckets: int) -> Partitioning:
-    """Players hashed into a fixed number of partitions, so that a small load rewrites few of them."""
-    return Partitioning("player_bucket", "int", f"CAST(pmod(xxhash64(player_id), {buckets}) AS INT)")
+
+Partitioning = ByDayOf | ByDate | ByPlayer
 
 
 @dataclass(frozen=True)
@@ -53,11 +67,11 @@ class Written:
     """How many rows a write stored, and in which partitions."""
 
     rows: int = 0
-    partitions: frozenset = frozenset()
+    partitions: frozenset[str | None] = frozenset()
 
 
 @dataclass(frozen=True)
-class Table:
+class Table(ABC):
     """A table by its catalog ``name``. Reads give the declared columns, without a helper partition column."""
 
     spark: SparkSession
@@ -66,155 +80,78 @@ class Table:
     columns: Columns
     partitioning: Partitioning
 
-    def attach(self) -> "Table":
-        """Enter the table in the catalog if it is missing, with whatever its location already holds."""
-        layout = self.partitioning
-        if self.spark.catalog.tableExists(self.name):
-            stored = self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{_LAYOUT_PROPERTY}')").collect()[0].value
-            if stored != layout.expression:
-                raise ValueError(f"{self.name} exists, but is not partitioned by {layout.expression}")
-        else:
-            self.spark.sql(
-                f"""CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self._stored_columns)})
-                USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-                PARTITIONED BY ({layout.column}) LOCATION {text(self.location)}
-                TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = {text(layout.expression)})"""
-            )
-        folder = Folder(self.spark, self.location)
-        if folder.names():
-            self.spark.catalog.recoverPartitions(self.name)
-        else:
-            folder.make()
-        return self
-
-    def create(self) -> "Table":
-        """Make the table ready for writing: attach it, and finish a rewrite that a stop cut short."""
-        self.attach()
-        for name in Folder(self.spark, self._staging_root).names():
-            staged = Folder(self.spark, f"{self._staging_root}/{name}")
-            if staged.has(_STAGED) and not staged.has(_PUBLISHED):
-                self._publish(staged)
-                log.warning("finished an interrupted rewrite of %s; %s can be removed", self.name, staged.path)
-        return self
-
-    def read(self, days: DayRange = ALL_DAYS) -> DataFrame:
-        """The stored rows, of a table partitioned by day optionally only those of some days."""
-        return self._scan().where(days.holds_date(self.partitioning.column)).selectExpr(*self.columns)
+    @abstractmethod
+    def attach(self) -> Self:
+        """Make the table readable, entering it in the catalog if it is missing."""
 
-    def read_partitions(self, partitions: Collection) -> DataFrame:
-        """The stored rows of the given partition values."""
-        return self._scan().where(self._is_in(partitions)).selectExpr(*self.columns)
+    def create(self) -> Self:
+        """Make the table ready for writing. What it already holds stays."""
+        return self.attach()
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partition values that rows fall in: days or buckets, so a short list."""
-        return [row[0] for row in rows.selectExpr(self.partitioning.expression).distinct().collect()]
+    @abstractmethod
+    def append(self, rows: DataFrame) -> Written:
+        """Add rows."""
 
-    def partition_sizes(self) -> DataFrame:
-        """Each stored partition's value and number of rows."""
-        return self._scan().groupBy(self.partitioning.column).count()
+    @abstractmethod
+    def start_appending(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a stream that adds each of its rows exactly once."""
 
-    def has_partitions(self) -> bool:
-        """Whether anything is stored, from the catalog alone."""
-        return bool(self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
+    @abstractmethod
+    def replace(self, rows: DataFrame, partitions: Partitions = ()) -> Written:
+        """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``."""
 
-    def append(self, rows: DataFrame) -> Written:
-        """Add rows."""
-        return self._insert(rows, overwrite=False)
-
-    def append_load(self, rows: DataFrame, load_id: str, may_be_replay: bool) -> Written:
-        """Add a micro-batch exactly once, even if an earlier attempt stored all or some of its files.
-
-        Files are named after their load, so a replay finds its earlier rows from the file listing.
-        """
-        if may_be_replay and self.has_partitions():
-            own_files = F.col("_metadata.file_name").startswith(f"{load_id}-")
-            stored = self._scan().where(self._is_in(self.partitions_of(rows)) & own_files).selectExpr(*self.columns)
-            if not stored.isEmpty():
-                rows = rows.selectExpr(*self.columns).exceptAll(stored)
-        with session_settings(rows.sparkSession, {"mapreduce.output.basename": load_id}):
-            return self.append(rows)
-
-    def replace(self, rows: DataFrame, partitions: Collection = ()) -> Written:
-        """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``.
-
-        This suits rows that can be computed again from other tables; see ``rewrite`` for the others.
-        """
-        written = self._insert(rows, overwrite=True)
-        self._clear(set(partitions) - written.partitions)
-        return written
-
-    def rewrite(self, rows: DataFrame, partitions: Collection) -> Written:
-        """Like ``replace``, for rows that derive from the ``partitions`` they replace.
-
-        Spark swaps a partition by deleting the old folder before moving the new one in. The rows are
-        therefore staged beside the table first, where ``create`` finds them after a stop.
-        """
-        if not partitions:
-            return Written()
-        if not self.has_partitions():
-            return self.replace(rows)
-        staged = StagingFolder(self.spark, self._staging_root)
-        typed = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.columns.items())
-        rows.selectExpr(*typed).write.parquet(staged.path)
-        staged.mark(_STAGED)
-        written = self._publish(staged, partitions)
-        staged.discard()
-        return written
+    def rewrite(self, rows: DataFrame, partitions: Partitions) -> Written:
+        """Like ``replace``, for rows that derive from the ``partitions`` they replace. A stop loses none."""
+        return self.replace(rows, partitions)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Written:
         """Rewrite the partitions that ``changes`` fall in as ``combine(their stored rows)``."""
-        if not self.has_partitions():
-            return self.replace(combine(self.read()))
         partitions = self.partitions_of(changes)
         return self.rewrite(combine(self.read_partitions(partitions)), partitions)
 
     @property
-    def _stored_columns(self) -> Columns:
-        """The columns in storage order, which ends with the partition column."""
-        layout = self.partitioning
-        data = {name: kind for name, kind in self.columns.items() if name != layout.column}
-        return {**data, layout.column: layout.data_type}
+    def short_name(self) -> str:
+        """The name without catalog and namespace."""
+        return self.name.rpartition(".")[2]
 
-    @property
-    def _staging_root(self) -> str:
-        return f"{self.location}.rewrites"
+    def read(self, days: DayRange = ALL_DAYS) -> DataFrame:
+        """The stored rows, of a table partitioned by day optionally only those of some days."""
+        return self._scan().where(self._in_days(days)).select(*self.columns)
+
+    def read_partitions(self, partitions: Partitions) -> DataFrame:
+        """The stored rows of the given partitions."""
+        return self._scan().where(self._in_partitions(partitions)).select(*self.columns)
+
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
+        """The partitions that rows fall in: days or buckets, so a short list."""
+        values = rows.select(self.partitioning.value().alias("value")).distinct()
+        return [row.value for row in values.select(F.col("value").cast("string")).collect()]
+
+    def partition_sizes(self) -> DataFrame:
+        """The ``count`` of rows in each stored ``partition``."""
+        return self._scan().groupBy(F.col(self.partitioning.column).alias("partition")).count()
 
     def _scan(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def _is_in(self, partitions: Collection) -> Column:
-        column = self.partitioning.column
-        values = ", ".join(self._literal(value) for value in partitions if value is not None)
-        listed = f"{column} IN ({values})" if values else "false"
-        return F.expr(f"{listed} OR {column} IS NULL" if None in partitions else listed)
+    def _in_days(self, days: DayRange) -> Column:
+        return days.holds_date(self.partitioning.column)
+
+    def _in_partitions(self, partitions: Partitions) -> Column:
+        column = F.col(self.partitioning.column)
+        listed = column.isin([F.lit(name).cast(self.partitioning.data_type) for name in partitions if name])
+        return listed | column.isNull() if None in partitions else listed
 
-    def _literal(self, value: object) -> str:
-        if value is None:
-            return "NULL"
-        return f"DATE '{value.isoformat()}'" if self.partitioning.data_type == "date" else str(int(value))
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        """Just the table's columns of ``rows``, in its order and with its types."""
+        return rows.to(StructType.fromDDL(ddl(self.columns)))
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> Written:
-        *data, partition = self._stored_columns
+    def _counted_write(self, rows: DataFrame, write: Callable[[DataFrame], None]) -> Written:
+        """Call ``write``, counting rows and partitions as they pass instead of in a second job."""
         seen = Observation()
-        (
-            rows.selectExpr(*data, f"{self.partitioning.expression} AS {partition}")
-            # Rebalancing merges small partitions and splits large ones, which gives few, even files.
-            .hint("rebalance", partition)
-            .observe(seen, F.expr("count(*) AS count"), F.expr(f"collect_set(struct({partition})) AS partitions"))
-            .write.insertInto(self.name, overwrite=overwrite)
-        )
-        observed = seen.get
-        return Written(observed["count"], frozenset(row[0] for row in observed["partitions"]))
-
-    def _publish(self, staged: Folder, partitions: Collection = ()) -> Written:
-        written = self.replace(self.spark.read.schema(ddl(self.columns)).parquet(staged.path), partitions)
-        staged.mark(_PUBLISHED)
-        return written
-
-    def _clear(self, partitions: Collection) -> None:
-        nulls = ", ".join(["NULL"] * (len(self._stored_columns) - 1))
-        for value in partitions:
-            partition = f"PARTITION ({self.partitioning.column} = {self._literal(value)})"
-            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+        # The struct keeps the null partition, which a set of bare values would leave out.
+        values = F.collect_set(F.struct(self.partitioning.value().alias("value")))["value"]
+        write(rows.observe(seen, F.count("*").alias("rows"), values.cast("array<string>").alias("partitions")))
+        counted = seen.get
+        return Written(counted["rows"], frozenset(counted["partitions"]))

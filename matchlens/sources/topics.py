@@ -6,18 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.schemas import MESSAGES, ddl
-from matchlens.sources.dataset import INPUT_TABLES, input_path
+from matchlens.sources.dataset import input_path, stream_parquet
+
+_KAFKA_COLUMNS = ("offset", "partition", "timestamp", "key", "value")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka's columns under the library's names."""
-    return records.selectExpr(
-        "offset AS msg_offset",
-        "partition AS msg_partition",
-        "timestamp AS broker_time",
-        "key AS msg_key",
-        "value AS msg_value",
-    )
+    return records.select(*_KAFKA_COLUMNS).toDF(*MESSAGES)
 
 
 @dataclass(frozen=True)
@@ -71,7 +67,7 @@ class FileTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as their files appear. Files that vanish unread are skipped, like lost offsets."""
         limit = {"maxFilesPerTrigger": self.max_files_per_batch} if self.max_files_per_batch else {}
-        return _stream_files(spark, self.path, ddl(MESSAGES), ignoreMissingFiles=True, **limit)
+        return stream_parquet(spark, self.path, MESSAGES, ignoreMissingFiles=True, **limit)
 
     def batch(self, spark: SparkSession) -> DataFrame:
         """The messages that are there now."""
@@ -80,22 +76,7 @@ class FileTopic:
 
 Topic = KafkaTopic | FileTopic
 
-_BATCH_BYTES_PER_CORE = 256 * 2**20
-
-
-def _stream_files(spark: SparkSession, path: str, schema: str, **options: object) -> DataFrame:
-    if "maxFilesPerTrigger" not in options:
-        options["maxBytesPerTrigger"] = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    # The file source refuses a path that names a single file, but takes a pattern that matches only it.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).options(**options).parquet(f"{parent}{slash}{{{name}}}")
-
 
 def input_topic(data_dir: str) -> FileTopic:
     """The topic dump among the input tables."""
     return FileTopic(input_path(data_dir, "telemetry_messages"))
-
-
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream in no particular order, for jobs that keep no state."""
-    return _stream_files(spark, input_path(data_dir, name), ddl(INPUT_TABLES[name]))

@@ -10,29 +10,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from matchlens.functions.columns import present
 from matchlens.functions.payload import decode_messages
-from matchlens.functions.rules import BUILT_IN, IS_ANOMALY, RuleBook
+from matchlens.functions.rules import BUILT_IN, RuleBook, is_anomaly
+from matchlens.functions.times import EXACT_JSON_TIMES
 from matchlens.plans.anomalies import detect_anomalies
 from matchlens.schemas import ANOMALY_EVENTS, EVENT_IDENTITY, METRICS, ddl, subset
 from matchlens.sources.dataset import read_events
 from matchlens.sources.lakehouse import Lakehouse
-from matchlens.sources.tables import by_day_of
+from matchlens.sources.tables import ByDayOf
 from matchlens.sources.topics import KafkaTopic, input_topic
-from matchlens.streaming.job import StreamJob, run_once, run_replay
+from matchlens.streaming.job import TIMELY_DELAY_SECONDS, StreamJob, run_once, run_replay
 from matchlens.streaming.revisions import RevisedTable
 
 ALERT_FIELDS = subset(
     ANOMALY_EVENTS, "event_id", "event_time", "player_id", "match_id", "anomaly_type", "anomaly_reason", "severity"
 )
-_ALERT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 PLAYER_ALERTS = {"player_id": "string", "alert_time": "timestamp", "last_time": "timestamp", "anomalies": "bigint"}
 
+_MICROS = 1_000_000
+
 
 def alert_messages(anomalies: DataFrame) -> DataFrame:
     """The high and critical anomalies as a ``key``, the player, and a JSON ``value``."""
-    grave = anomalies.where("severity IN ('high', 'critical')")
-    return grave.select(F.col("player_id").alias("key"), F.to_json(F.struct(*ALERT_FIELDS), _ALERT_JSON).alias("value"))
+    value = F.to_json(F.struct(*ALERT_FIELDS), EXACT_JSON_TIMES)
+    return anomalies.where(F.col("severity").isin("high", "critical")).select("player_id", value).toDF("key", "value")
 
 
 def start_alert_messages(
@@ -40,20 +42,26 @@ def start_alert_messages(
 ) -> list[StreamingQuery]:
     """Append alerts exactly once to ``alert_messages``, and at least once to a Kafka topic if one is given."""
     alerts = alert_messages(detect_anomalies(decode_messages(messages, (*EVENT_IDENTITY, *METRICS)), rules))
-    queries = [job.log_to("silver", "alert_messages", alerts, by_day_of("current_timestamp()", "received_date"))]
+    raised = alerts.withColumn("raised_at", F.current_timestamp())
+    queries = [job.log_to("silver", "alert_messages", raised, ByDayOf("raised_at", "received_date"))]
     if forward_to:
-        queries.append(job.start("alert_topic", alerts.writeStream.format("kafka").options(**forward_to.sink_options())))
+        with job.writer("alert_topic", alerts) as writer:
+            queries.append(writer.format("kafka").options(**forward_to.sink_options()).start())
     return queries
 
 
 def read_alert_messages(job: StreamJob) -> DataFrame:
     """The written alerts, each with the fields that its value parses to."""
-    written = job.read_log("silver", "alert_messages").withColumn("alert", F.from_json("value", ddl(ALERT_FIELDS), _ALERT_JSON))
-    return written.selectExpr("key AS alert_key", "value AS alert_value", "alert.*").drop("player_id")
+    return (
+        job.read_log("silver", "alert_messages")
+        .withColumn("alert", F.from_json("value", ddl(ALERT_FIELDS), EXACT_JSON_TIMES))
+        .select(F.col("key").alias("alert_key"), F.col("value").alias("alert_value"), "alert.*")
+        .drop("player_id")
+    )
 
 
 def _alert_table(lakehouse: Lakehouse) -> RevisedTable:
-    return RevisedTable(lakehouse, "player_alerts", PLAYER_ALERTS, ["player_id", "alert_time"], by_day_of("alert_time"))
+    return RevisedTable(lakehouse, "player_alerts", PLAYER_ALERTS, ["player_id", "alert_time"], ByDayOf("alert_time"))
 
 
 def start_alert_cooldown(events: DataFrame, job: StreamJob, cooldown_seconds: int = 60) -> list[StreamingQuery]:
@@ -64,17 +72,17 @@ def start_alert_cooldown(events: DataFrame, job: StreamJob, cooldown_seconds: in
     """
     timely, set_aside = job.timely("player_alerts", events)
     revisions = (
-        timely.where(f"player_id IS NOT NULL AND {IS_ANOMALY}")
-        .selectExpr("player_id", "event_time", "unix_micros(event_time) AS micros")
+        timely.where(present("player_id") & is_anomaly())
+        .select("player_id", "event_time", F.unix_micros("event_time").alias("micros"))
         .groupBy("player_id")
         .applyInPandasWithState(
-            partial(_revise_alerts, cooldown_seconds * 1_000_000),
-            outputStructType="player_id string, opened bigint, last bigint, anomalies bigint",
+            partial(_revise_alerts, cooldown_seconds * _MICROS),
+            outputStructType="player_id string, alert_time bigint, last_time bigint, anomalies bigint",
             stateStructType="times binary, copies binary",
             outputMode="update",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
-        .selectExpr("player_id", "timestamp_micros(opened) AS alert_time", "timestamp_micros(last) AS last_time", "anomalies")
+        .withColumns({name: F.timestamp_micros(name) for name in ("alert_time", "last_time")})
     )
     return [_alert_table(job.lakehouse).follow(job, revisions), set_aside]
 
@@ -94,11 +102,13 @@ def _fold_alerts(times: np.ndarray, copies: np.ndarray, cooldown: int) -> dict[i
     return alerts
 
 
-def _revise_alerts(cooldown: int, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _revise_alerts(
+    cooldown: int, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     """Emit the alerts of one player that a batch changes.
 
-    The state holds only the times of alerts that opened after the watermark less the cooldown, as no
-    earlier alert can change any more. It is thus bounded by minutes of play, not by the player's history.
+    The state holds only the distinct times of the alerts that a timely event could still change. It is
+    thus bounded by minutes of play, not by the player's history or by the size of a batch.
     """
     if state.hasTimedOut:
         state.remove()
@@ -112,14 +122,15 @@ def _revise_alerts(cooldown: int, key: tuple, chunks: Iterator[pd.DataFrame], st
     copies = np.bincount(slots, all_copies).astype(np.int64)
     alerts = _fold_alerts(times, copies, cooldown)
 
-    watermark = state.getCurrentWatermarkMs() * 1000
-    unsettled = times >= min((opened for opened in alerts if opened + cooldown > watermark), default=times[-1] + 1)
+    newest = int(times[-1])
+    earliest_to_come = newest - TIMELY_DELAY_SECONDS * _MICROS
+    unsettled = times >= min(opened for opened in alerts if opened + cooldown > earliest_to_come)
     state.update((times[unsettled].tobytes(), copies[unsettled].tobytes()))
-    state.setTimeoutTimestamp(max(int(times[-1]) + cooldown, watermark) // 1000 + 1)
+    state.setTimeoutTimestamp(max((newest + cooldown) // 1000, state.getCurrentWatermarkMs()) + 1)
 
-    withdrawn = {opened: (opened, 0) for opened in published.keys() - alerts.keys()}
-    changes = [(*key, opened, *alert) for opened, alert in (alerts | withdrawn).items() if published.get(opened) != alert]
-    yield pd.DataFrame(changes, columns=["player_id", "opened", "last", "anomalies"])
+    revised = alerts | {opened: (opened, 0) for opened in published.keys() - alerts.keys()}
+    changes = [(*key, opened, *alert) for opened, alert in revised.items() if published.get(opened) != alert]
+    yield pd.DataFrame(changes, columns=list(PLAYER_ALERTS))
 
 
 def stream_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:

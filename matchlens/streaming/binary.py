@@ -3,12 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlens.schemas import BROKER_POSITION, WIRE_FIELDS
 from matchlens.sources.registry import decode_registered, load_registry
-from matchlens.sources.tables import by_day_of
-from matchlens.streaming.job import StreamJob
+from matchlens.sources.tables import ByDayOf
+from matchlens.streaming.job import BY_BROKER_DAY, StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -21,16 +22,16 @@ def start_binary_ingest(messages: DataFrame, job: StreamJob, registry: DataFrame
             log.warning("messages of schema %d will be rejected: %s", schema_id, version.problem)
     decoded = decode_registered(messages, versions)
     origin = (*BROKER_POSITION, "schema_id")
-    events = decoded.where("status = 'decoded'").selectExpr(*origin, *WIRE_FIELDS)
+    events = decoded.where("status = 'decoded'").select(*origin, *WIRE_FIELDS)
     rejected = decoded.where("status != 'decoded'").select(*origin, "status", "problem", "msg_key", "msg_value")
     return [
-        job.log_to("bronze", "binary_events", events, by_day_of("event_time")),
-        job.log_to("bronze", "rejected_binary_messages", rejected, by_day_of("broker_time", "received_date")),
+        job.log_to("bronze", "binary_events", events, ByDayOf("event_time")),
+        job.log_to("bronze", "rejected_binary_messages", rejected, BY_BROKER_DAY),
     ]
 
 
 def binary_outcomes(job: StreamJob) -> DataFrame:
     """One row per ingested message, with its fields if it was decoded and otherwise the reason why not."""
     rejected = job.read_log("bronze", "rejected_binary_messages").drop("msg_key", "msg_value")
-    events = job.read_log("bronze", "binary_events").selectExpr("*", "'decoded' AS status")
+    events = job.read_log("bronze", "binary_events").withColumn("status", F.lit("decoded"))
     return rejected.unionByName(events, allowMissingColumns=True)

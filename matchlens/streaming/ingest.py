@@ -4,12 +4,12 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlens.functions.expressions import named
 from matchlens.functions.payload import decode_messages
 from matchlens.functions.rules import BUILT_IN, RuleBook
-from matchlens.functions.times import LATENESS_MINUTES, midnight, utc_day
+from matchlens.functions.times import LATENESS_SECONDS, midnight, utc_day
 from matchlens.plans.anomalies import detect_anomalies
 from matchlens.plans.topic import to_raw_events
 from matchlens.schemas import EVENT_IDENTITY, METRICS
@@ -25,7 +25,7 @@ def start_ingest(messages: DataFrame, job: StreamJob, rules: RuleBook = BUILT_IN
     The watermark only reports in the query's progress how far event time has come; as no step keeps
     state, it drops nothing.
     """
-    events = to_raw_events(messages).withWatermark("event_time", f"{LATENESS_MINUTES} minutes")
+    events = to_raw_events(messages).withWatermark("event_time", f"{LATENESS_SECONDS} seconds")
     anomalies = detect_anomalies(decode_messages(messages, (*EVENT_IDENTITY, *METRICS)), rules)
     return [job.append_to(job.lakehouse.raw_events(), events), job.append_to(job.lakehouse.anomaly_events(), anomalies)]
 
@@ -37,12 +37,16 @@ def run_ingest(topic: Topic, job: StreamJob, rules: RuleBook = BUILT_IN) -> None
 
 def count_stored(lakehouse: Lakehouse) -> DataFrame:
     """Per day of event time, the rows of the raw and anomaly tables and the distinct event ids."""
-    raw = lakehouse.raw_events().read().selectExpr("event_time", "event_id", "true AS is_raw")
-    anomalies = lakehouse.anomaly_events().read().selectExpr("event_time", "NULL", "false")
+    raw = lakehouse.raw_events().read().select("event_time", "event_id", F.lit(True).alias("is_raw"))
+    anomalies = lakehouse.anomaly_events().read().select("event_time", F.lit(False).alias("is_raw"))
     return (
-        raw.union(anomalies)
-        .groupBy(*named(event_date=utc_day("event_time")))
-        .agg(*named(raw_rows="count_if(is_raw)", anomaly_rows="count_if(NOT is_raw)", event_ids="count(DISTINCT event_id)"))
+        raw.unionByName(anomalies, allowMissingColumns=True)
+        .groupBy(utc_day("event_time").alias("event_date"))
+        .agg(
+            F.count_if("is_raw").alias("raw_rows"),
+            F.count_if(~F.col("is_raw")).alias("anomaly_rows"),
+            F.count_distinct("event_id").alias("event_ids"),
+        )
     )
 
 
@@ -61,11 +65,11 @@ def ingest_restart_recovery(spark: SparkSession, data_dir: str, outage_from: dat
     messages = input_topic(data_dir).batch(spark)
     job = StreamJob.scratch(spark)
     inbox = FileTopic(job.lakehouse.path("inbox"))
-    before_outage = f"broker_time < {midnight(outage_from)}"
+    before_outage = F.col("broker_time") < midnight(outage_from)
     counts = []
-    for run_no, arrived in enumerate([before_outage, f"NOT {before_outage}", None], start=1):
-        if arrived:
+    for run_no, arrived in enumerate([before_outage, ~before_outage, None], start=1):
+        if arrived is not None:
             messages.where(arrived).write.mode("append").parquet(inbox.path)
         run_ingest(inbox, job)
-        counts.append(materialise(count_stored(job.lakehouse).selectExpr(f"{run_no} AS run_no", "*")))
+        counts.append(materialise(count_stored(job.lakehouse).select(F.lit(run_no).alias("run_no"), "*")))
     return reduce(DataFrame.union, counts)

@@ -1,32 +1,25 @@
 """What all streaming jobs share: a trigger, one checkpoint per sink, and sinks that survive a replay."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from matchlens.functions.times import IS_TIMELY, LATENESS_MINUTES
+from matchlens.functions.times import LATENESS_SECONDS, is_timely
 from matchlens.session import session_settings
-from matchlens.sources.lakehouse import Lakehouse
-from matchlens.sources.replay import replay
-from matchlens.sources.tables import Partitioning, Table, by_day_of
+from matchlens.sources.batches import MicroBatch, start_batches
+from matchlens.sources.lakehouse import HELPER_COLUMNS, Lakehouse
+from matchlens.sources.replay import Replay
+from matchlens.sources.tables import ByDayOf, Table
 
-BY_ARRIVAL = by_day_of("event_received", "received_date")
+BY_ARRIVAL = ByDayOf("event_received", "received_date")
+BY_BROKER_DAY = ByDayOf("broker_time", "received_date")
 
 # One timely clock may run ahead by the whole lateness bound while the next lags by as much, and Spark
 # drops a row that lies exactly on the watermark.
-TIMELY_DELAY = f"{2 * LATENESS_MINUTES} minutes 1 second"
-
-
-@dataclass(frozen=True)
-class MicroBatch:
-    """One batch of a stream. A replay after a failure has the same rows, ``number`` and ``load_id``."""
-
-    rows: DataFrame
-    number: int
-    load_id: str
-    may_be_replay: bool
+TIMELY_DELAY_SECONDS = 2 * LATENESS_SECONDS + 1
 
 
 @dataclass(frozen=True)
@@ -57,62 +50,64 @@ class StreamJob:
         """The checkpoint folder of one sink."""
         return f"{self.checkpoints or self.lakehouse.path('checkpoints')}/{sink}"
 
-    def start(self, sink: str, writer: DataStreamWriter, mode: str = "append", table: str | None = None) -> StreamingQuery:
-        """Start a writer with the job's trigger and the sink's own checkpoint."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.queryName(f"{self.lakehouse.prefix}{sink}").outputMode(mode).trigger(**trigger)
-        writer = writer.option("checkpointLocation", self.checkpoint(sink))
+    @contextmanager
+    def writer(self, sink: str, rows: DataFrame, mode: str = "append") -> Iterator[DataStreamWriter]:
+        """A writer with the job's trigger and the sink's own checkpoint, to be started inside the block.
+
+        A query copies the session's settings when it starts, so the job's need to hold only that long.
+        """
         settings = {
-            "spark.sql.shuffle.partitions": self.state_partitions or self.spark.conf.get("spark.sql.shuffle.partitions"),
-            # In update mode a batch without input could only expire state, which the next batch does as well.
-            "spark.sql.streaming.noDataMicroBatches.enabled": mode != "update",
+            # A batch without input can only close windows, which a job that runs once leaves to its next run.
+            "spark.sql.streaming.noDataMicroBatches.enabled": bool(self.interval),
             # Each task merges its own rows into sessions first, so a busy player's rows are not all shuffled.
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
         }
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = self.state_partitions
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with session_settings(self.spark, settings):
-            return writer.toTable(table) if table else writer.start()
+            yield (
+                rows.writeStream.queryName(f"{self.lakehouse.prefix}{sink}")
+                .outputMode(mode)
+                .trigger(**trigger)
+                .option("checkpointLocation", self.checkpoint(sink))
+            )
 
     def each_batch(
         self, sink: str, rows: DataFrame, write: Callable[[MicroBatch], object], mode: str = "append"
     ) -> StreamingQuery:
         """Hand every micro-batch to ``write``, which must leave the same result if given a batch again."""
-        is_first = True
-
-        def deliver(batch: DataFrame, number: int) -> None:
-            nonlocal is_first
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            write(MicroBatch(batch, number, f"load-{query_id}-{number}", may_be_replay=is_first))
-            is_first = False
-
-        return self.start(sink, rows.writeStream.foreachBatch(deliver), mode)
+        with self.writer(sink, rows, mode) as writer:
+            return start_batches(writer, write)
 
     def append_to(self, table: Table, rows: DataFrame) -> StreamingQuery:
         """Append exactly once to a table that batch jobs may also rewrite between runs."""
         table.create()
-        sink = table.name.rpartition(".")[2]
-        return self.each_batch(sink, rows, lambda batch: table.append_load(batch.rows, batch.load_id, batch.may_be_replay))
+        with self.writer(table.short_name, rows) as writer:
+            return table.start_appending(writer)
 
-    def log_to(self, layer: str, name: str, rows: DataFrame, partitioning: Partitioning) -> StreamingQuery:
+    def log_to(self, layer: str, name: str, rows: DataFrame, partitioning: ByDayOf) -> StreamingQuery:
         """Append exactly once, through Spark's file sink, to a table that only this query ever writes."""
-        writer = rows.selectExpr("*", f"{partitioning.expression} AS {partitioning.column}").writeStream
-        writer = writer.format("parquet").partitionBy(partitioning.column).option("path", self.lakehouse.path(layer, name))
-        return self.start(name, writer, table=f"{self.lakehouse.namespace(layer)}.{name}")
+        table = self.lakehouse.table(layer, name, dict(rows.dtypes), partitioning)
+        if self.lakehouse.iceberg_catalog:
+            return self.append_to(table, rows)
+        with self.writer(name, rows.withColumn(partitioning.column, partitioning.value())) as writer:
+            return writer.toTable(table.name, format="parquet", partitionBy=partitioning.column, path=table.location)
 
     def read_log(self, layer: str, name: str) -> DataFrame:
-        """What ``log_to`` has committed, without the partition column."""
+        """What ``log_to`` has committed."""
         table = f"{self.lakehouse.namespace(layer)}.{name}"
         self.spark.catalog.refreshTable(table)
-        stored = self.spark.table(table)
-        return stored.drop(stored.columns[-1])
+        return self.spark.table(table).drop(*HELPER_COLUMNS)
 
-    def timely(self, name: str, events: DataFrame, usable: str = "true") -> tuple[DataFrame, StreamingQuery]:
+    def timely(self, name: str, events: DataFrame, usable: Column | None = None) -> tuple[DataFrame, StreamingQuery]:
         """The timely, ``usable`` events with a watermark, and a query that logs the rest to ``<name>_set_aside``.
 
         Wrong clocks are removed before the watermark sees them, so they never cost another row its place.
         """
-        keep = f"{IS_TIMELY} AND {usable}"
-        set_aside = self.log_to("bronze", f"{name}_set_aside", events.where(f"NOT ({keep})"), BY_ARRIVAL)
-        return events.where(keep).withWatermark("event_time", TIMELY_DELAY), set_aside
+        keep = is_timely() if usable is None else is_timely() & usable
+        set_aside = self.log_to("bronze", f"{name}_set_aside", events.where(~keep), BY_ARRIVAL)
+        return events.where(keep).withWatermark("event_time", f"{TIMELY_DELAY_SECONDS} seconds"), set_aside
 
     def wait(self, queries: Sequence[StreamingQuery]) -> None:
         """Block until one of the queries stops, or all have if the job runs once; raise if any failed."""
@@ -130,14 +125,20 @@ class StreamJob:
 Starter = Callable[[DataFrame, StreamJob], Sequence[StreamingQuery]]
 
 
-def run_once(start: Starter, stream: DataFrame, state_partitions: int | None = None) -> StreamJob:
+def run_once(start: Starter, stream: DataFrame) -> StreamJob:
     """Run a job on what the stream holds now, in a scratch lakehouse, and return the finished job."""
-    job = StreamJob.scratch(stream.sparkSession, state_partitions)
+    job = StreamJob.scratch(stream.sparkSession)
     job.wait(start(stream, job))
     return job
 
 
-def run_replay(start: Starter, rows: DataFrame, order: Sequence[str | Column] = ("event_received",)) -> StreamJob:
-    """Run a job over stored rows in the order in which they arrived, and return the finished job."""
-    history = replay(rows, order)
-    return run_once(start, history.stream, history.tasks)
+def run_replay(start: Starter, rows: DataFrame, arrival: str = "event_received") -> StreamJob:
+    """Run a job over stored rows in the order in which they arrived, and return the finished job.
+
+    The job is started anew for every slice of the history, and resumes from its checkpoints.
+    """
+    history = Replay(rows, arrival)
+    job = StreamJob.scratch(rows.sparkSession, history.tasks)
+    for stream in history.deliveries():
+        job.wait(start(stream, job))
+    return job

@@ -1,14 +1,15 @@
 """Live figures over windows of event time: per region, per burst of anomalies, and per period of play."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlens.functions.expressions import named, present
-from matchlens.functions.rules import IS_ANOMALY
+from matchlens.functions.columns import aliased, present
+from matchlens.functions.rules import is_anomaly
 from matchlens.sources.dataset import read_events
+from matchlens.sources.folders import Folder
 from matchlens.sources.lakehouse import Lakehouse
-from matchlens.sources.tables import by_day_of
+from matchlens.sources.tables import ByDayOf
 from matchlens.streaming.job import StreamJob, run_replay
 from matchlens.streaming.revisions import RevisedTable
 
@@ -30,13 +31,7 @@ ANOMALY_BURSTS = {
     "max_movement_speed": "double",
 }
 
-# The state names its columns after their aggregate functions, so no function may come twice.
-_PERIOD = {
-    "started_at": "min(event_time)",
-    "ended_at": "max(event_time)",
-    "events": "count(*)",
-    "anomalies": "sum(CAST(is_anomaly AS INT))",
-}
+_BY_WINDOW = ByDayOf("window_start")
 
 
 def _with_first_sightings(rows: DataFrame, *keys: str) -> DataFrame:
@@ -45,74 +40,90 @@ def _with_first_sightings(rows: DataFrame, *keys: str) -> DataFrame:
     Streams have no exact distinct count. Counting sightings gives one, with a small state row per value
     that expires with its window, instead of one ever larger set per window.
     """
-    sightings = rows.select(*keys).dropDuplicates().selectExpr("*", "true AS is_sighting")
-    return rows.selectExpr("*", "false AS is_sighting").unionByName(sightings, allowMissingColumns=True)
+    sightings = rows.select(*keys).dropDuplicates().withColumn("is_sighting", F.lit(True))
+    return rows.withColumn("is_sighting", F.lit(False)).unionByName(sightings, allowMissingColumns=True)
 
 
 def region_minutes(lakehouse: Lakehouse) -> RevisedTable:
     """Traffic and anomalies per minute and region."""
-    return RevisedTable(lakehouse, "region_minutes", REGION_MINUTES, ["window_start", "region"], by_day_of("window_start"))
+    return RevisedTable(lakehouse, "region_minutes", REGION_MINUTES, ["window_start", "region"], _BY_WINDOW)
 
 
 def start_region_monitor(events: DataFrame, job: StreamJob) -> list[StreamingQuery]:
     """Keep ``region_minutes`` current; a minute appears with its first event and is revised until it closes."""
     timely, set_aside = job.timely("region_minutes", events)
-    rows = timely.select(F.window("event_time", "1 minute"), "region", "player_id", "accuracy", *named(is_anomaly=IS_ANOMALY))
+    minute = F.window("event_time", "1 minute")
+    rows = timely.select(minute, "region", "player_id", "accuracy", is_anomaly().alias("is_anomaly"))
     figures = (
         _with_first_sightings(rows, "window", "region", "player_id")
         .groupBy("window", "region")
         .agg(
-            *named(
-                events="count_if(NOT is_sighting)",
-                anomalies="count_if(is_anomaly)",
-                players="count_if(is_sighting AND player_id IS NOT NULL)",
-                avg_accuracy="avg(accuracy)",
-            )
+            F.count_if(~F.col("is_sighting")).alias("events"),
+            F.count_if("is_anomaly").alias("anomalies"),
+            F.count_if(F.col("is_sighting") & present("player_id")).alias("players"),
+            F.avg("accuracy").alias("avg_accuracy"),
         )
-        .selectExpr("*", "window.start AS window_start")
+        .withColumn("window_start", F.col("window.start"))
     )
     return [region_minutes(job.lakehouse).follow(job, figures), set_aside]
 
 
 def anomaly_bursts(lakehouse: Lakehouse) -> RevisedTable:
     """The sliding windows in which a player had many anomalies."""
-    return RevisedTable(lakehouse, "anomaly_bursts", ANOMALY_BURSTS, ["player_id", "window_start"], by_day_of("window_start"))
+    return RevisedTable(lakehouse, "anomaly_bursts", ANOMALY_BURSTS, ["player_id", "window_start"], _BY_WINDOW)
 
 
 def start_anomaly_bursts(events: DataFrame, job: StreamJob, min_anomalies: int = 5) -> list[StreamingQuery]:
     """Publish a five-minute window, of which one starts each minute, as soon as it has ``min_anomalies`` event ids."""
     timely, set_aside = job.timely("anomaly_bursts", events)
-    rows = timely.where(f"{present('player_id', 'event_id')} AND {IS_ANOMALY}").select(
+    rows = timely.where(present("player_id", "event_id") & is_anomaly()).select(
         F.window("event_time", "5 minutes", "1 minute"), "player_id", "event_id", "accuracy", "movement_speed"
     )
     bursts = (
         _with_first_sightings(rows, "window", "player_id", "event_id")
         .groupBy("window", "player_id")
-        .agg(*named(anomalies="count_if(is_sighting)", max_accuracy="max(accuracy)", max_movement_speed="max(movement_speed)"))
-        .where(f"anomalies >= {min_anomalies}")
-        .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+        .agg(
+            F.count_if("is_sighting").alias("anomalies"),
+            F.max("accuracy").alias("max_accuracy"),
+            F.max("movement_speed").alias("max_movement_speed"),
+        )
+        .where(F.col("anomalies") >= min_anomalies)
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
     return [anomaly_bursts(job.lakehouse).follow(job, bursts), set_aside]
 
 
+def _period_figures() -> dict[str, Column]:
+    """The state names its columns after their aggregate functions, so no function may come twice here."""
+    return {
+        "started_at": F.min("event_time"),
+        "ended_at": F.max("event_time"),
+        "events": F.count("*"),
+        "anomalies": F.sum("anomalies"),
+    }
+
+
 def start_play_periods(events: DataFrame, job: StreamJob, gap: str = "5 minutes") -> list[StreamingQuery]:
-    """Append a player's period of play to ``play_periods`` once more than ``gap`` has surely passed without an event."""
+    """Append a period of play to ``play_periods`` once its player has surely paused for more than ``gap``."""
     timely, set_aside = job.timely("play_periods", events)
     periods = (
         timely.where(present("player_id"))
-        .select("player_id", "event_time", *named(is_anomaly=IS_ANOMALY))
+        .select("player_id", "event_time", is_anomaly().cast("int").alias("anomalies"))
         .groupBy("player_id", F.session_window("event_time", gap))
-        .agg(*named(**_PERIOD))
+        .agg(*aliased(_period_figures()))
         .drop("session_window")
     )
-    return [job.log_to("silver", "play_periods", periods, by_day_of("started_at")), set_aside]
+    return [job.log_to("silver", "play_periods", periods, ByDayOf("started_at")), set_aside]
 
 
 def read_play_periods(job: StreamJob) -> DataFrame:
     """The finished periods from the table, and the open ones from the state of the job's last batch."""
-    state = job.spark.read.format("statestore").load(job.checkpoint("play_periods"))
-    still_open = state.select("value.*").drop("session_window").toDF("player_id", *_PERIOD)
-    return job.read_log("silver", "play_periods").unionByName(still_open)
+    finished = job.read_log("silver", "play_periods")
+    checkpoint = job.checkpoint("play_periods")
+    if not Folder(job.spark, f"{checkpoint}/commits").names():
+        return finished
+    state = job.spark.read.format("statestore").load(checkpoint)
+    return finished.unionByName(state.select("value.*").drop("session_window").toDF("player_id", *_period_figures()))
 
 
 def stream_region_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlens.functions.expressions import named, number, present, text
-from matchlens.functions.risk import RISK_SCORE
+from matchlens.functions.columns import aliased, present
+from matchlens.functions.readings import mean_parts, means_of_parts
+from matchlens.functions.risk import RISK_METRICS, risk_score
 from matchlens.operators.ordered import OrderedGroups
 from matchlens.operators.smoothing import with_ewma
-from matchlens.plans.features import COUNTED_ANOMALIES, RISK_METRICS, dated, mean_parts, means_of_parts
+from matchlens.plans.features import count_anomalies, dated
 from matchlens.plans.profiles import winning_changes
 from matchlens.schemas import METRICS, PLAYER_DAY, PROFILE_ATTRIBUTES, PROFILE_CHANGES, subset
-from matchlens.sources.dataset import read_events, read_input
+from matchlens.sources.batches import MicroBatch
+from matchlens.sources.dataset import read_events, read_profile_changes
 from matchlens.sources.lakehouse import Lakehouse
-from matchlens.sources.tables import Table, by_date, by_player
-from matchlens.streaming.job import MicroBatch, StreamJob, run_replay
+from matchlens.sources.tables import ByDate, Table
+from matchlens.streaming.job import StreamJob, run_replay
 from matchlens.streaming.revisions import RevisedTable
 
 LIVE_RISK = {
@@ -29,7 +31,10 @@ LIVE_RISK = {
     **{f"avg_{metric}": "double" for metric in RISK_METRICS},
     "risk_score": "double",
 }
-_RISK_TOTALS = {"total_events": "count(event_id)", "total_anomalies": COUNTED_ANOMALIES, **mean_parts(RISK_METRICS)}
+_MEAN_PARTS = {
+    **{f"sum_{metric}": "double" for metric in RISK_METRICS},
+    **{f"count_{metric}": "bigint" for metric in RISK_METRICS},
+}
 
 SMOOTHED_ACCURACY = {
     "player_id": "string",
@@ -38,39 +43,27 @@ SMOOTHED_ACCURACY = {
     "ewma": "double",
     "last_received": "timestamp",
 }
+_SHOT = ("player_id", "event_received", "event_time", "accuracy")
 
 CURRENT_PROFILES = subset(PROFILE_CHANGES, "player_id", "change_id", "changed_at", *PROFILE_ATTRIBUTES, "is_deleted")
 
 
-def _risk_table(lakehouse: Lakehouse) -> Table:
-    parts = {name: "double" if name.startswith("sum_") else "bigint" for name in mean_parts(RISK_METRICS)}
-    return lakehouse.table("silver", "live_risk", {**LIVE_RISK, **parts, "last_load": "string"}, by_date("feature_date"))
+def _risk_table(lakehouse: Lakehouse) -> RevisedTable:
+    return RevisedTable(lakehouse, "live_risk", LIVE_RISK | _MEAN_PARTS, PLAYER_DAY, ByDate("feature_date"))
 
 
 def start_live_risk(events: DataFrame, job: StreamJob) -> list[StreamingQuery]:
-    """Upsert each batch's player-days into ``live_risk``, rewriting only the days that the batch touches.
-
-    A row keeps its sums and counts, and the last batch added to it, which it refuses if that is replayed.
-    """
-    table = _risk_table(job.lakehouse).create()
-
-    def upsert(batch: MicroBatch) -> None:
-        load = text(batch.load_id)
-        added = batch.rows.groupBy(*PLAYER_DAY).agg(*named(**_RISK_TOTALS, last_load=load))
+    """Upsert each batch's player-days into ``live_risk``, where a row keeps the sums and counts behind its means."""
+    table = _risk_table(job.lakehouse)
+    totals = {"total_events": F.count("event_id"), "total_anomalies": count_anomalies(), **mean_parts(RISK_METRICS)}
+    added_up = aliased({name: F.sum(name) for name in totals} | means_of_parts(RISK_METRICS))
 
-        def add_to(stored: DataFrame) -> DataFrame:
-            new = added.join(stored.where(f"last_load = {load}"), PLAYER_DAY, "anti") if batch.may_be_replay else added
-            totals = {name: f"sum({name})" for name in _RISK_TOTALS}
-            return (
-                stored.unionByName(new, allowMissingColumns=True)
-                .groupBy(*PLAYER_DAY)
-                .agg(*named(**totals, **means_of_parts(RISK_METRICS), last_load=f"max_by(last_load, last_load = {load})"))
-                .select("*", *named(risk_score=RISK_SCORE))
-            )
+    def changed_days(batch: MicroBatch) -> DataFrame:
+        added = batch.rows.groupBy(*PLAYER_DAY).agg(*aliased(totals))
+        both = table.before(batch).unionByName(added, allowMissingColumns=True)
+        return both.groupBy(*PLAYER_DAY).agg(*added_up).withColumn("risk_score", risk_score())
 
-        table.merge(batch.rows, add_to)
-
-    return [job.each_batch("live_risk", dated(events).where(present("player_id")), upsert)]
+    return [table.follow(job, dated(events).where(present("player_id")), changed_days)]
 
 
 def read_live_risk(lakehouse: Lakehouse) -> DataFrame:
@@ -80,7 +73,7 @@ def read_live_risk(lakehouse: Lakehouse) -> DataFrame:
 
 def smoothed_accuracy(lakehouse: Lakehouse) -> RevisedTable:
     """Each player's moving average of accuracy, and how often a reading leapt above it."""
-    return RevisedTable(lakehouse, "smoothed_accuracy", SMOOTHED_ACCURACY, ["player_id"], by_player(lakehouse.player_buckets))
+    return RevisedTable(lakehouse, "smoothed_accuracy", SMOOTHED_ACCURACY, ["player_id"], lakehouse.by_player())
 
 
 def advance_smoothing(states: DataFrame, shots: DataFrame, alpha: float = 0.2, leap: float = 0.3) -> DataFrame:
@@ -88,24 +81,20 @@ def advance_smoothing(states: DataFrame, shots: DataFrame, alpha: float = 0.2, l
 
     A stored state goes first in its player's sequence, as a reading that equals the average so far.
     """
+    new = shots.withColumns({"is_new": F.lit(True), "is_untimed": F.isnull("event_time"), "readings": F.lit(1)})
+    stored = states.withColumnsRenamed({"last_received": "event_received", "ewma": "accuracy"})
+    sequence = stored.withColumn("is_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
     order = ["is_new", "event_received", "is_untimed", "event_time", "accuracy"]
-    new = shots.selectExpr("*", "true AS is_new", "event_time IS NULL AS is_untimed", "1L AS readings")
-    stored = states.selectExpr(
-        "player_id", "false AS is_new", "last_received AS event_received", "ewma AS accuracy", "readings", "leaps"
-    )
-    players = OrderedGroups.fit(new, ["player_id"], order)
     # With ewma = alpha * x + (1 - alpha) * before, the excess x - before is (x - ewma) / (1 - alpha).
-    is_leap = f"(accuracy - ewma) / {number(1 - alpha)} > {number(leap + 1e-9)}"
+    is_leap = (F.col("accuracy") - F.col("ewma")) / (1 - alpha) > leap + 1e-9
     return (
-        with_ewma(players, new.unionByName(stored, allowMissingColumns=True), "accuracy", alpha)
+        with_ewma(OrderedGroups.fit(new, ["player_id"], order), sequence, "accuracy", alpha)
         .groupBy("player_id")
         .agg(
-            *named(
-                readings="sum(readings)",
-                leaps=f"coalesce(sum(leaps), 0) + count_if({is_leap})",
-                ewma="max_by(ewma, reading_no)",
-                last_received="max(event_received)",
-            )
+            F.sum("readings").alias("readings"),
+            (F.zeroifnull(F.sum("leaps")) + F.count_if(is_leap)).alias("leaps"),
+            F.max_by("ewma", "reading_no").alias("ewma"),
+            F.max("event_received").alias("last_received"),
         )
     )
 
@@ -113,18 +102,12 @@ def advance_smoothing(states: DataFrame, shots: DataFrame, alpha: float = 0.2, l
 def start_smoothed_accuracy(events: DataFrame, job: StreamJob) -> list[StreamingQuery]:
     """Publish to ``smoothed_accuracy``, after each batch, the new states of the players who were in it."""
     table = smoothed_accuracy(job.lakehouse)
-    shots = events.where(present("player_id", "accuracy")).select("player_id", "event_received", "event_time", "accuracy")
-
-    def changed_states(batch: MicroBatch) -> DataFrame:
-        earlier = table.revisions.read().where(f"revision < {batch.number}")
-        players = batch.rows.select("player_id").distinct()
-        return advance_smoothing(table.newest(earlier.join(players, "player_id", "semi")), batch.rows)
-
-    return [table.follow(job, shots, changed_states)]
+    shots = events.where(present("player_id", "accuracy")).select(*_SHOT)
+    return [table.follow(job, shots, lambda batch: advance_smoothing(table.before(batch), batch.rows))]
 
 
 def _profile_table(lakehouse: Lakehouse) -> Table:
-    return lakehouse.player_table("silver", "current_profiles", CURRENT_PROFILES)
+    return lakehouse.table("silver", "current_profiles", CURRENT_PROFILES, lakehouse.by_player())
 
 
 def start_profile_upsert(changes: DataFrame, job: StreamJob) -> list[StreamingQuery]:
@@ -137,13 +120,13 @@ def start_profile_upsert(changes: DataFrame, job: StreamJob) -> list[StreamingQu
     def upsert(batch: MicroBatch) -> None:
         table.merge(batch.rows, lambda stored: winning_changes(stored.unionByName(batch.rows)))
 
-    wiped = {name: F.expr(f"IF(is_deleted, NULL, {name})") for name in PROFILE_ATTRIBUTES}
+    wiped = {name: F.when(~F.col("is_deleted"), F.col(name)) for name in PROFILE_ATTRIBUTES}
     return [job.each_batch("current_profiles", changes.withColumns(wiped).select(*CURRENT_PROFILES), upsert)]
 
 
 def read_current_profiles(lakehouse: Lakehouse) -> DataFrame:
     """The profiles of the players who exist now."""
-    return _profile_table(lakehouse).read().where("NOT is_deleted").drop("is_deleted")
+    return _profile_table(lakehouse).attach().read().where(~F.col("is_deleted")).drop("is_deleted")
 
 
 def stream_live_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,12 +137,11 @@ def stream_live_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ewma_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's exponentially smoothed accuracy after the whole history, and their sudden leaps above it."""
-    events = read_events(spark, data_dir).select("player_id", "event_received", "event_time", "accuracy")
-    job = run_replay(start_smoothed_accuracy, events, ["event_received", F.asc_nulls_last("event_time"), "accuracy"])
+    job = run_replay(start_smoothed_accuracy, read_events(spark, data_dir).select(*_SHOT))
     return smoothed_accuracy(job.lakehouse).read()
 
 
 def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current profile of each player after the change feed has streamed through in its order of delivery."""
-    job = run_replay(start_profile_upsert, read_input(spark, data_dir, "profile_changes"), ["received_at"])
+    job = run_replay(start_profile_upsert, read_profile_changes(spark, data_dir), arrival="received_at")
     return read_current_profiles(job.lakehouse)

@@ -1,24 +1,30 @@
-"""Tables for results that a stream keeps revising."""
+"""Tables into which a stream keeps upserting."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlens.operators.joins import latest
+from matchlens.operators.joins import look_up
+from matchlens.operators.ranking import latest
 from matchlens.schemas import Columns
+from matchlens.sources.batches import MicroBatch
 from matchlens.sources.lakehouse import Lakehouse
 from matchlens.sources.tables import Partitioning, Table
-from matchlens.streaming.job import MicroBatch, StreamJob
+from matchlens.streaming.job import StreamJob
 
 
 @dataclass(frozen=True)
 class RevisedTable:
-    """A keyed table to which each micro-batch appends the rows it changed, under its number as ``revision``.
+    """A keyed table with merge-on-read upserts.
 
-    Readers take each key's newest revision. A batch thus costs what it changes rather than what is
-    stored, and a replayed batch only repeats rows. Every ``fold_every`` batches the old revisions go.
+    Each micro-batch adds the rows it changed, under its number as ``revision``, and readers take each
+    key's newest. A batch thus writes what it changes rather than what is stored, and a replayed batch
+    only repeats rows. Every ``fold_every`` batches the outdated rows are removed. Revisions are numbered
+    by the checkpoint, so table and checkpoint belong together.
     """
 
     lakehouse: Lakehouse
@@ -28,29 +34,38 @@ class RevisedTable:
     partitioning: Partitioning
     fold_every: int = 360
 
-    @property
+    @cached_property
     def revisions(self) -> Table:
         """The stored table, with all revisions that have not been folded yet."""
         return self.lakehouse.table("silver", self.name, {**self.columns, "revision": "bigint"}, self.partitioning)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self.newest(self.revisions.read()).drop("revision")
+        return self._newest(self.revisions.attach().read()).drop("revision")
 
-    def newest(self, revisions: DataFrame) -> DataFrame:
-        """Each key's newest row among some of the stored ones."""
-        return latest(revisions, self.keys, ["revision"])
+    def before(self, batch: MicroBatch) -> DataFrame:
+        """The rows of the batch's keys as they stood before it, even if an earlier attempt has published it."""
+        stored = self.revisions.read_partitions(self.revisions.partitions_of(batch.rows))
+        earlier = stored.where(F.col("revision") < batch.number)
+        return self._newest(look_up(earlier, batch.rows.select(*self.keys).distinct(), self.keys, "semi"))
 
     def follow(
         self, job: StreamJob, stream: DataFrame, changed: Callable[[MicroBatch], DataFrame] = lambda batch: batch.rows
     ) -> StreamingQuery:
-        """Publish the rows that each batch of an update-mode stream has ``changed``."""
-        table = self.revisions.create()
+        """Upsert the rows that each batch of an update-mode stream has ``changed``."""
+        self.revisions.create()
 
         def publish(batch: MicroBatch) -> None:
             if batch.number and batch.number % self.fold_every == 0:
-                recent = table.read().where(f"revision >= {batch.number - self.fold_every}")
-                table.merge(recent, lambda stored: self.newest(stored.where(f"revision < {batch.number}")))
-            table.append(changed(batch).selectExpr("*", f"{batch.number}L AS revision"))
+                self._fold(batch.number)
+            self.revisions.append(changed(batch).withColumn("revision", F.lit(batch.number)))
 
         return job.each_batch(self.name, stream, publish, mode="update")
+
+    def _newest(self, revisions: DataFrame) -> DataFrame:
+        return latest(revisions, self.keys, ["revision"])
+
+    def _fold(self, before: int) -> None:
+        revision = F.col("revision")
+        since_last_fold = self.revisions.read().where(revision >= before - self.fold_every)
+        self.revisions.merge(since_last_fold, lambda stored: self._newest(stored.where(revision < before)))

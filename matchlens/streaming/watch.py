@@ -2,20 +2,24 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlens.functions.expressions import present
+from matchlens.functions.columns import present
 from matchlens.functions.payload import decode_messages
-from matchlens.functions.rules import IS_ANOMALY
+from matchlens.functions.rules import is_anomaly
 from matchlens.plans.verdicts import convictions
 from matchlens.schemas import BROKER_POSITION, METRICS
-from matchlens.sources.dataset import read_events, read_input
+from matchlens.sources.dataset import read_events, read_reviews
 from matchlens.sources.folders import materialise
-from matchlens.sources.tables import by_day_of
+from matchlens.sources.tables import ByDayOf
 from matchlens.sources.topics import input_topic
-from matchlens.streaming.job import StreamJob, run_once, run_replay
+from matchlens.streaming.job import BY_BROKER_DAY, StreamJob, run_once, run_replay
+
+_ACTION = ("match_id", "team_id", "player_id", "event_id", "event_time")
+_HIT = ("suspect_id", "hit_event_id", "hit_time")
+_DEATH = ("victim_id", "death_event_id", "death_time")
 
 
 def start_suspect_victims(events: DataFrame, job: StreamJob, within_seconds: int = 5) -> list[StreamingQuery]:
@@ -25,52 +29,47 @@ def start_suspect_victims(events: DataFrame, job: StreamJob, within_seconds: int
     however long and busy its match is.
     """
     timely, set_aside = job.timely("suspect_victims", events)
-    identity = ["match_id", "team_id", "player_id", "event_id"]
-    slot = f"floor(unix_seconds(event_time) / {within_seconds})"
-
-    def distinct_events(condition: str) -> DataFrame:
-        return timely.where(f"{present(*identity)} AND {condition}").select(*identity, "event_time").dropDuplicates()
-
-    hits = distinct_events(f"damage_dealt > 0 AND {IS_ANOMALY}").selectExpr(
-        "match_id",
-        "team_id",
-        "player_id AS suspect_id",
-        "event_id AS hit_event_id",
-        "event_time AS hit_time",
-        f"explode(array({slot}, {slot} + 1)) AS slot",
+
+    def distinct_actions(condition: Column) -> DataFrame:
+        return timely.where(present(*_ACTION) & condition).select(*_ACTION).dropDuplicates()
+
+    def slot_of(time: str) -> Column:
+        return F.floor(F.unix_seconds(time) / within_seconds)
+
+    hits = (
+        distinct_actions((F.col("damage_dealt") > 0) & is_anomaly())
+        .toDF("match_id", "team_id", *_HIT)
+        .withColumn("slot", F.explode(F.array(slot_of("hit_time"), slot_of("hit_time") + 1)))
     )
-    deaths = distinct_events("NOT is_alive").selectExpr(
-        "match_id AS victim_match",
-        "team_id AS victim_team",
-        "player_id AS victim_id",
-        "event_id AS death_event_id",
-        "event_time AS death_time",
-        f"{slot} AS death_slot",
+    deaths = (
+        distinct_actions(~F.col("is_alive"))
+        .toDF("victim_match", "victim_team", *_DEATH)
+        .withColumn("death_slot", slot_of("death_time"))
     )
     follows = F.expr(
         f"""match_id = victim_match AND slot = death_slot AND team_id != victim_team
-        AND death_time >= hit_time AND death_time <= hit_time + INTERVAL {within_seconds} SECONDS"""
+        AND death_time >= hit_time AND death_time <= hit_time + INTERVAL {within_seconds:d} SECONDS"""
     )
     pairs = (
         hits.join(deaths, follows)
-        .select("match_id", "suspect_id", "hit_event_id", "hit_time", "victim_id", "death_event_id", "death_time")
+        .select("match_id", *_HIT, *_DEATH)
         # Copies of an event that name different teams could still pair twice. Their state follows one clock.
         .withMetadata("hit_time", {})
         .dropDuplicates()
     )
-    return [job.log_to("silver", "suspect_victims", pairs, by_day_of("hit_time")), set_aside]
+    return [job.log_to("silver", "suspect_victims", pairs, ByDayOf("hit_time")), set_aside]
 
 
 def start_convicted_watch(messages: DataFrame, job: StreamJob, reviews: DataFrame) -> list[StreamingQuery]:
     """Append to ``convicted_activity`` the messages that players sent after being convicted in ``reviews``."""
-    convicted = materialise(convictions(reviews))
     sightings = (
         decode_messages(messages, ("player_id", "event_id", "match_id", *METRICS))
-        .join(convicted, "player_id")
+        .withColumn("is_anomalous", is_anomaly())
+        .join(materialise(convictions(reviews)), "player_id")
         .where("broker_time > convicted_at")
-        .selectExpr(*BROKER_POSITION, "player_id", "convicted_at", "event_id", "match_id", f"{IS_ANOMALY} AS is_anomalous")
+        .select(*BROKER_POSITION, "player_id", "convicted_at", "event_id", "match_id", "is_anomalous")
     )
-    return [job.log_to("silver", "convicted_activity", sightings, by_day_of("broker_time", "received_date"))]
+    return [job.log_to("silver", "convicted_activity", sightings, BY_BROKER_DAY)]
 
 
 def stream_suspect_victims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,5 +79,5 @@ def stream_suspect_victims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_convicted_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's messages from confirmed cheaters who are playing again."""
-    start = partial(start_convicted_watch, reviews=read_input(spark, data_dir, "session_reviews"))
+    start = partial(start_convicted_watch, reviews=read_reviews(spark, data_dir))
     return run_once(start, input_topic(data_dir).stream(spark)).read_log("silver", "convicted_activity")
