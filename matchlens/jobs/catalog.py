@@ -10,6 +10,7 @@ from matchlens.plans.anomalies import detect_anomalies
 from matchlens.plans.features import daily_features
 from matchlens.session import concurrently
 from matchlens.sources.dataset import read_events
+from matchlens.sources.folders import Folder
 from matchlens.sources.lakehouse import HELPER_COLUMNS, LAYERS, Lakehouse
 from matchlens.sources.tables import Table
 
@@ -21,6 +22,22 @@ def create_tables(lakehouse: Lakehouse) -> list[Table]:
     return [table.create() for table in lakehouse.core_tables()]
 
 
+def attach_tables(lakehouse: Lakehouse) -> None:
+    """Make every stored table known by name, in a session whose catalog does not outlive it."""
+    spark = lakehouse.spark
+    for table in lakehouse.core_tables():
+        table.attach()
+    if lakehouse.iceberg_catalog:
+        return
+    for layer in LAYERS:
+        for name in filter(str.isidentifier, Folder(spark, lakehouse.path(layer)).names()):
+            table, path = f"{lakehouse.namespace(layer)}.{name}", lakehouse.path(layer, name)
+            has_partitions = any("=" in entry for entry in Folder(spark, path).names())
+            if has_partitions and not spark.catalog.tableExists(table):
+                spark.catalog.createTable(table, path, source="parquet")
+                spark.catalog.recoverPartitions(table)
+
+
 def load_tables(lakehouse: Lakehouse, events: DataFrame) -> None:
     """Fill the three core tables from an export of events, replacing the days that it covers."""
     anomalies = detect_anomalies(events)

@@ -55,6 +55,12 @@ def publish_latest(lakehouse: Lakehouse, days: DataFrame) -> None:
     serving_table(lakehouse).create().merge(load, newest)
 
 
+def publish_features(lakehouse: Lakehouse, days: DayRange = ALL_DAYS) -> None:
+    """Bring the weekly table and the serving table up to date with days that the daily job has written."""
+    write_weekly_features(lakehouse, days)
+    publish_latest(lakehouse, lakehouse.player_features().attach().read(days))
+
+
 def feature_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored seven-day features of each player, for every day on which they played."""
     return write_weekly_features(Lakehouse.scratch(spark, read_events(spark, data_dir))).read()

@@ -8,12 +8,12 @@ import re
 from functools import cache
 from importlib.resources import files
 
-_PACKAGES = ("plans", "jobs", "streaming", "learning")
+from matchlens.queries import QUERY_PACKAGES
 
 
 @cache
 def _sources() -> dict[str, str]:
-    found = (file for package in _PACKAGES for file in files("matchlens").joinpath(package, "sql").iterdir())
+    found = (file for package in QUERY_PACKAGES for file in files("matchlens").joinpath(package, "sql").iterdir())
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in found}
 
 
