@@ -1,13 +1,16 @@
 """Helpers for building small tables and for comparing results."""
 
+import json
 import math
 import os
+import uuid
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,14 +31,6 @@ def at(seconds: float) -> datetime:
     return NOON + timedelta(seconds=seconds)
 
 
-def arrow_table(columns: Columns, rows: Iterable[Mapping]) -> pa.Table:
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(ddl(columns))))
-
-
-def frame(spark: SparkSession, columns: Columns, rows: Iterable[Mapping]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(columns, rows))
-
-
 def event(seconds: float = 0, **values: object) -> dict:
     """An ordinary, timely event ``seconds`` after noon."""
     usual = {
@@ -57,45 +52,85 @@ def event(seconds: float = 0, **values: object) -> dict:
     return usual | values
 
 
-def events(spark: SparkSession, *rows: Mapping) -> DataFrame:
-    return frame(spark, RAW_EVENTS, rows)
+def payload(sent: Mapping) -> str:
+    """An event as its client would send it."""
+    fields = {name: value for name, value in sent.items() if name != "event_received"}
+    return json.dumps(fields, default=lambda moment: moment.isoformat().replace("+00:00", "Z"))
 
 
 def message_rows(values: Iterable[bytes | str | None], first_offset: int = 0) -> list[dict]:
     payloads = (value.encode() if isinstance(value, str) else value for value in values)
     return [
-        {"msg_partition": 0, "msg_offset": offset, "broker_time": at(offset), "msg_value": payload}
-        for offset, payload in enumerate(payloads, first_offset)
+        {"msg_partition": 0, "msg_offset": offset, "broker_time": at(offset), "msg_value": value}
+        for offset, value in enumerate(payloads, first_offset)
     ]
 
 
+def arrow_table(columns: Columns, rows: Iterable[Mapping | tuple]) -> pa.Table:
+    records = [dict(zip(columns, row, strict=True)) if isinstance(row, tuple) else row for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(ddl(columns))))
+
+
+def frame(spark: SparkSession, columns: Columns, rows: Iterable[Mapping | tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(columns, rows))
+
+
+def events(spark: SparkSession, *rows: Mapping) -> DataFrame:
+    return frame(spark, RAW_EVENTS, rows)
+
+
 def messages(spark: SparkSession, *values: bytes | str | None) -> DataFrame:
     return frame(spark, MESSAGES, message_rows(values))
 
 
+def add_file(folder: Path | str, columns: Columns, rows: Iterable[Mapping]) -> None:
+    """Add a Parquet file to a folder, as a producer would."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    hidden = Path(folder, "_unfinished")
+    pq.write_table(arrow_table(columns, rows), hidden)
+    hidden.rename(Path(folder, f"{uuid.uuid4().hex}.parquet"))
+
+
+def data_files(location: str) -> set[str]:
+    """The Parquet files of a table, relative to its location."""
+    return {str(file.relative_to(location)) for file in Path(location).glob("*=*/*.parquet")}
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as it stands after running, adaptive changes included."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
-    """Rows as tuples in a fixed order, with timestamps in UTC."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    """Rows as tuples with timestamps in UTC, sorted by the exact columns and then the floating ones, nulls last."""
+    table = _as_arrow(result)
     table = table.select(columns) if columns else table
+    by_exactness = sorted(range(table.num_columns), key=lambda index: pa.types.is_floating(table.field(index).type))
 
-    def rank(row: tuple) -> tuple:
-        exact = [(value is None, value) for value in row_part(row, False)]
-        return exact, [(value is None, value and round(value, 6)) for value in row_part(row, True)]
+    def rank(row: tuple) -> list:
+        values = (row[index] for index in by_exactness)
+        return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in values]
 
-    def row_part(row: tuple, floats: bool) -> list:
-        return [value for value, is_float in zip(row, float_columns, strict=True) if is_float == floats]
-
-    float_columns = [pa.types.is_floating(data_type) for data_type in table.schema.types]
     return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=rank)
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    actual, expected = (side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected))
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
-    assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(rows_of(actual), rows_of(expected), strict=True):
-        assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
+    assert_close(rows_of(actual), rows_of(expected))
+
+
+def assert_close(actual: list[tuple], expected: list[tuple]) -> None:
+    """Equal rows in equal order, but for rounding errors."""
+    assert len(actual) == len(expected)
+    for got, wanted in zip(actual, expected, strict=True):
+        assert all(_is_close(*pair) for pair in zip(got, wanted, strict=True)), f"{got} != {wanted}"
 
 
 def _is_close(got: object, wanted: object) -> bool:
@@ -109,6 +144,5 @@ def run_statement(name: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
         for table in INPUT_TABLES:
-            if Path(input_path(folder, table)).exists():
-                connection.read_parquet(input_path(folder, table)).create_view(table)
+            connection.read_parquet(input_path(folder, table)).create_view(table)
         return connection.sql(load_statement(name)).to_arrow_table()

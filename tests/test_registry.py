@@ -1,0 +1,92 @@
+"""Binary telemetry. Records are written by Apache Avro's own encoder; the damaged ones are made up."""
+
+import json
+import struct
+
+import pytest
+
+from matchlens.schemas import MESSAGES, REQUIRED_FIELDS
+from matchlens.sources.registry import REGISTRY, check_schema, decode_registered
+from matchlens.sources.topics import FileTopic
+from matchlens.streaming.binary import binary_outcomes, start_binary_ingest
+from tests.support import NOON, add_file, frame, message_rows, messages, rows_of
+
+IDENTITY = {**dict.fromkeys(REQUIRED_FIELDS, "弓"), "event_time": "2025-03-10T12:00:00Z"}
+
+
+def definition(*more: dict, required: tuple[str, ...] = REQUIRED_FIELDS) -> str:
+    fields = [*more, *({"name": name, "type": "string"} for name in required)]
+    return json.dumps({"type": "record", "name": "Event", "fields": fields})
+
+
+def encode(spark, schema_id: int, schema_text: str, **values: object) -> bytes:
+    """A framed record, from values in Avro's JSON encoding."""
+    jvm = spark.sparkContext._jvm
+    avro = jvm.org.apache.avro
+    schema = avro.Schema.Parser().parse(schema_text)
+    decoder = avro.io.DecoderFactory.get().jsonDecoder(schema, json.dumps(values | IDENTITY))
+    output = jvm.java.io.ByteArrayOutputStream()
+    encoder = avro.io.EncoderFactory.get().directBinaryEncoder(output, None)
+    avro.generic.GenericDatumWriter(schema).write(avro.generic.GenericDatumReader(schema).read(None, decoder), encoder)
+    return struct.pack(">BI", 0, schema_id) + bytes(output.toByteArray())
+
+
+@pytest.mark.parametrize(
+    ("text", "problem"),
+    [
+        (definition({"name": "accuracy", "type": ["null", "string"]}), "accuracy is double and cannot be read from string"),
+        (definition({"name": "kills", "type": "long"}), "kills is int and cannot be read from long"),
+        (definition(required=REQUIRED_FIELDS[1:]), "lacks the required event_id"),
+        (definition({"name": "extra", "type": "Unknown"}), "not a usable record schema"),
+        ('"string"', "not a usable record schema"),
+        ("{", "not a usable record schema"),
+    ],
+)
+def test_incompatible_schemas_are_named(text, problem):
+    assert check_schema(text).problem.startswith(problem)
+
+
+def test_fields_survive_renaming_promotion_and_nested_additions(spark):
+    device = {"type": "record", "name": "Device", "fields": [{"name": "accuracy", "type": "double"}]}
+    evolved = definition(
+        {"name": "device", "type": device},
+        {"name": "perks", "type": {"type": "array", "items": {"type": "map", "values": "long"}}},
+        {"name": "mode", "type": {"type": "enum", "name": "Mode", "symbols": ["solo", "duo"]}},
+        {"name": "zone", "aliases": ["region"], "type": ["string", "null"]},
+        {"name": "accuracy", "type": ["null", "float", "int"]},
+        {"name": "kills", "type": "int"},
+        {"name": "is_alive", "type": "boolean"},
+    )
+    common = {"device": {"accuracy": 9.0}, "mode": "duo"}
+    first = {"perks": [{"a": 2**40}, {}], "zone": {"string": "eu"}, "accuracy": {"float": 0.5}, "kills": -(2**31)}
+    second = {"perks": [], "zone": None, "accuracy": {"int": 1}, "kills": 300}
+    sent = [encode(spark, 7, evolved, **common, **values, is_alive=values is first) for values in (first, second)]
+
+    decoded = decode_registered(messages(spark, *sent), {7: check_schema(evolved)})
+    assert rows_of(decoded, "kills", "region", "accuracy", "is_alive", "deaths", "event_time", "player_id") == [
+        (-(2**31), "eu", 0.5, True, None, NOON, "弓"),
+        (300, None, 1.0, False, None, NOON, "弓"),
+    ]
+
+
+def test_a_record_cut_at_any_byte_is_corrupt_and_spoils_no_other(spark):
+    schema = definition({"name": "accuracy", "type": ["null", "double"]})
+    whole = encode(spark, 1, schema, accuracy={"double": 0.25})
+    damaged = [whole[:length] for length in range(5, len(whole))] + [whole + b"\x00", whole[:5] + b"\xff" * 20]
+    decoded = decode_registered(messages(spark, *damaged, whole), {1: check_schema(schema)})
+    assert rows_of(decoded, "status", "accuracy") == [("corrupt_record", None)] * len(damaged) + [("decoded", 0.25)]
+
+
+def test_the_job_stores_every_message_in_one_of_its_tables(spark, job, tmp_path):
+    good, bad = definition(), definition({"name": "kills", "type": "string"})
+    sent = [encode(spark, 1, good), encode(spark, 2, bad, kills="3"), encode(spark, 2**31, good), b"{}", None]
+    topic = FileTopic(str(tmp_path / "topic"))
+    add_file(topic.path, MESSAGES, message_rows(sent))
+    job.wait(start_binary_ingest(topic.stream(spark), job, frame(spark, REGISTRY, [(1, good), (2, bad)])))
+    assert rows_of(binary_outcomes(job), "msg_offset", "schema_id", "status") == [
+        (0, 1, "decoded"),
+        (1, 2, "incompatible_schema"),
+        (2, 2**31, "unknown_schema"),
+        (3, None, "not_framed"),
+        (4, None, "not_framed"),
+    ]
