@@ -56,6 +56,14 @@ def unfold(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def stacked(columns: Mapping[str, Column], name: str, value: str) -> Column:
+    """A generator of one row per column, with its key as ``name`` and its content as ``value``.
+
+    Unlike ``unpivot``, it keeps the rows' partitioning, so a window or aggregate after it needs no new shuffle.
+    """
+    return unfold(record(**{name: key, value: column}) for key, column in columns.items())
+
+
 def logistic(logit: Column) -> Column:
     """The probability that a logit stands for. Extreme values give 0 or 1, never an error."""
     return 1 / (1 + F.exp(-logit))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.functions.columns import present
+from matchlens.functions.columns import present, stacked
 from matchlens.schemas import METRICS
 
 # The greatest reading that a working client can report; anything beyond is a glitch, not evidence.
@@ -20,8 +20,8 @@ _GREATEST_PLAUSIBLE = {
 
 def readings(events: DataFrame, keep: Sequence[str], metrics: Sequence[str] = METRICS) -> DataFrame:
     """The ``keep`` columns with ``metric`` and ``metric_value``, for every metric that is not null."""
-    values = [F.col(metric).cast("double").alias(metric) for metric in metrics]
-    return events.unpivot(list(keep), values, "metric", "metric_value").where(present("metric_value"))
+    values = {metric: F.col(metric).cast("double") for metric in metrics}
+    return events.select(*keep, stacked(values, "metric", "metric_value")).where(present("metric_value"))
 
 
 def plausible(metric: str) -> Column:

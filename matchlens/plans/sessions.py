@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from matchlens.functions.columns import present, record, sum_of, unfold
+from matchlens.functions.columns import present, record, stacked, sum_of, unfold
 from matchlens.functions.rules import is_anomaly
 from matchlens.functions.times import is_timely, seconds_between
 from matchlens.operators.ordered import BEFORE_HERE, OrderedGroups
@@ -113,7 +113,7 @@ def find_counter_regressions(events: DataFrame) -> DataFrame:
         sessions.gather(rows)
         .groupBy(*moment)
         .agg(*(F.max(counter).alias(counter) for counter in _COUNTERS))
-        .unpivot(moment, _COUNTERS, "counter", "new_value")
+        .select(*moment, stacked({counter: F.col(counter) for counter in _COUNTERS}, "counter", "new_value"))
         .where(present("new_value"))
     )
 

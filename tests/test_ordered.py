@@ -14,6 +14,7 @@ from matchlens.operators.ordered import BEFORE_HERE, GROUP_ROWS_SETTING, WHOLE_G
 from matchlens.operators.quantiles import column_medians, histogram, percentile, with_places
 from matchlens.operators.smoothing import with_ewma
 from matchlens.session import session_settings
+from matchlens.sources.folders import materialise
 from tests.support import assert_close, assert_same_rows, frame, rows_of
 
 SERIES = {"key": "string", "time": "int", "value": "double"}
@@ -79,7 +80,8 @@ def test_earlier_maxima_carry_across_cuts(series, groups):
 def test_the_moving_average_follows_its_recurrence(spark, group_rows, alpha):
     rng = random.Random(2)
     values = {"long": [rng.choice((1e12, *[rng.random()] * 500)) for _ in range(7000)], "short": [0.5, -0.25]}
-    rows = frame(spark, SERIES, [(key, time, x) for key, xs in values.items() for time, x in enumerate(xs)])
+    series = [(key, time, x) for key, xs in values.items() for time, x in enumerate(xs)]
+    rows = materialise(frame(spark, SERIES, series))
     expected = [
         (key, number, average)
         for key, xs in values.items()
