@@ -10,11 +10,12 @@ field is then converted on its own.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.functions.columns import any_of, first_match, present, record, unfold
+from matchlens.functions.columns import any_of, first_match, present, record
 from matchlens.schemas import WIRE_FIELDS, ddl, subset
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
@@ -42,21 +43,14 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = tuple(WIRE_FIELD
     ``is_object`` says that the value is one complete UTF-8 JSON object; if not, all fields are null.
     ``is_mistyped`` says that a field held a value of the wrong type; only that field is null.
     """
-    types = subset(WIRE_FIELDS, *fields)
-    typed, retried, tokens, event = (F.col(name) for name in ("_typed", "_retried", "_tokens", "_event"))
-    token_of = {name: tokens[_MARK + name] for name in fields}
-    as_tokens = f"struct<{ddl({_MARK + name: 'string' for name in fields})}>"
-    converted = record(**{name: _convert(token_of[name], types[name]) for name in fields})
-    lost_a_value = any_of(F.isnotnull(token_of[name]) & F.isnull(event[name]) for name in fields)
-    findings = record(_event=event, is_object=event.isNotNull(), is_mistyped=tokens.isNotNull() & lost_a_value)
+    typed = F.col("_typed")
+    well_typed = F.array(record(_event=_content(typed), is_mistyped=False))
+    findings = F.when(typed["fault"].isNull(), well_typed).otherwise(_salvaged(tuple(fields)))
     return (
-        messages.withColumn("_typed", _parse_frame(utf8("msg_value"), f"struct<{ddl(types)}>"))
-        .withColumn("_retried", F.when(typed["fault"].isNotNull(), _parse_frame(_marked_payload(), as_tokens)))
-        .withColumn("_tokens", _content(retried))
-        .withColumn("_event", F.when(tokens.isNull(), _content(typed)).otherwise(converted))
+        messages.withColumn("_typed", _parse_frame(utf8("msg_value"), f"struct<{ddl(subset(WIRE_FIELDS, *fields))}>"))
         # Filters cannot move below a generator, where each would parse the payload once more.
-        .select(*messages.columns, unfold([findings]))
-        .select(*messages.columns, "_event.*", "is_object", "is_mistyped")
+        .select(*messages.columns, F.inline(findings))
+        .select(*messages.columns, "_event.*", present("_event").alias("is_object"), "is_mistyped")
     )
 
 
@@ -88,6 +82,23 @@ def describe_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _salvaged(fields: tuple[str, ...]) -> Column:
+    """An array of one finding for a payload that failed the typed parse, with each field converted on its own.
+
+    Inside ``transform`` this rare case stays out of the generated code, which it would make too long for the JIT.
+    """
+
+    def finding(tokens: Column) -> Column:
+        token_of = {name: tokens[_MARK + name] for name in fields}
+        values = {name: _convert(token, WIRE_FIELDS[name]) for name, token in token_of.items()}
+        lost_a_value = any_of(F.isnotnull(token_of[name]) & F.isnull(values[name]) for name in fields)
+        return record(_event=F.when(tokens.isNotNull(), record(**values)), is_mistyped=lost_a_value)
+
+    frame = _parse_frame(_marked_payload(), f"struct<{ddl({_MARK + name: 'string' for name in fields})}>")
+    return F.transform(F.transform(F.array(frame), _content), finding)
+
+
 def _parse_frame(payload: Column, data_type: str) -> Column:
     framed = F.concat(F.lit('{"body":['), payload, F.lit(",null]}"))
     return F.from_json(framed, f"body array<{data_type}>, fault string", _STRICT)

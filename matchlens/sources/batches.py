@@ -1,6 +1,7 @@
 """Micro-batches as the sinks that write them need to see them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,15 @@ class MicroBatch:
     may_be_replay: bool
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch's rows for the length of a block. Otherwise every action reads and decodes the source again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def start_batches(writer: DataStreamWriter, write: Callable[[MicroBatch], object]) -> StreamingQuery:
     """Hand every micro-batch to ``write``, which must leave the same result if given a batch again."""
     is_first = True

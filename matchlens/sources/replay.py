@@ -13,6 +13,7 @@ MIN_SLICES_SETTING = "spark.matchlens.replay.minSlices"
 
 _MOST_ROWS_PER_TASK = 500_000
 _FEWEST_ROWS_PER_TASK = 16_000
+_MOST_FILES_PER_TASK = 8
 
 
 class Replay:
@@ -28,9 +29,12 @@ class Replay:
         total, cores = rows.count(), self._spark.sparkContext.defaultParallelism
         needed = math.ceil(total / cores / _MOST_ROWS_PER_TASK)
         self._slices = max(needed, int(self._spark.conf.get(MIN_SLICES_SETTING, "2"))) if total else 1
-        self.tasks = max(1, min(cores, math.ceil(total / self._slices / _FEWEST_ROWS_PER_TASK)))
+        self.slice_rows = math.ceil(total / self._slices)
+        self.tasks = max(1, min(cores, math.ceil(self.slice_rows / _FEWEST_ROWS_PER_TASK)))
 
-        sliced = _with_slice(rows, arrival, self._slices).hint("rebalance", "slice")
+        sliced = _with_slice(rows, arrival, self._slices)
+        if self._slices > _MOST_FILES_PER_TASK:
+            sliced = sliced.hint("rebalance", "slice")
         sliced.write.partitionBy("slice").parquet(f"{self._folder.path}/waiting")
         Folder(self._spark, f"{self._folder.path}/inbox").make()
 

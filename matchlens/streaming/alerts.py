@@ -14,13 +14,14 @@ from matchlens.functions.columns import present
 from matchlens.functions.payload import decode_messages
 from matchlens.functions.rules import BUILT_IN, RuleBook, is_anomaly
 from matchlens.functions.times import EXACT_JSON_TIMES
+from matchlens.operators.combiners import pack_times
 from matchlens.plans.anomalies import detect_anomalies
 from matchlens.schemas import ANOMALY_EVENTS, EVENT_IDENTITY, METRICS, ddl, subset
 from matchlens.sources.dataset import read_events
 from matchlens.sources.lakehouse import Lakehouse
 from matchlens.sources.tables import ByDayOf
 from matchlens.sources.topics import KafkaTopic, input_topic
-from matchlens.streaming.job import TIMELY_DELAY_SECONDS, StreamJob, run_once, run_replay
+from matchlens.streaming.job import TIMELY_DELAY_SECONDS, StreamJob, replay_events, run_once
 from matchlens.streaming.revisions import RevisedTable
 
 ALERT_FIELDS = subset(
@@ -72,8 +73,7 @@ def start_alert_cooldown(events: DataFrame, job: StreamJob, cooldown_seconds: in
     """
     timely, set_aside = job.timely("player_alerts", events)
     revisions = (
-        timely.where(present("player_id") & is_anomaly())
-        .select("player_id", "event_time", F.unix_micros("event_time").alias("micros"))
+        pack_times(timely.where(present("player_id") & is_anomaly()), "player_id", "event_time")
         .groupBy("player_id")
         .applyInPandasWithState(
             partial(_revise_alerts, cooldown_seconds * _MICROS),
@@ -116,10 +116,9 @@ def _revise_alerts(
     times, copies = (np.frombuffer(packed, dtype=np.int64) for packed in state.getOption or (b"", b""))
     published = _fold_alerts(times, copies, cooldown)
 
-    counted = [(times, copies), *(np.unique(chunk["micros"], return_counts=True) for chunk in chunks)]
-    all_times, all_copies = map(np.concatenate, zip(*counted, strict=True))
-    times, slots = np.unique(all_times, return_inverse=True)
-    copies = np.bincount(slots, all_copies).astype(np.int64)
+    for chunk in chunks:
+        times, slots = np.unique(np.concatenate([times, *chunk["micros"]]), return_inverse=True)
+        copies = np.bincount(slots, np.concatenate([copies, *chunk["copies"]])).astype(np.int64)
     alerts = _fold_alerts(times, copies, cooldown)
 
     newest = int(times[-1])
@@ -140,4 +139,4 @@ def stream_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the stored history raises at no more than one per player and minute."""
-    return read_player_alerts(run_replay(start_alert_cooldown, read_events(spark, data_dir)).lakehouse)
+    return read_player_alerts(replay_events(start_alert_cooldown, read_events(spark, data_dir)).lakehouse)

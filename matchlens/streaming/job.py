@@ -2,12 +2,15 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchlens.functions.times import LATENESS_SECONDS, is_timely
+from matchlens.operators.combiners import thin_repeats
+from matchlens.operators.ordered import max_group_rows
+from matchlens.schemas import EVENT_IDENTITY, METRICS
 from matchlens.session import session_settings
 from matchlens.sources.batches import MicroBatch, start_batches
 from matchlens.sources.lakehouse import HELPER_COLUMNS, Lakehouse
@@ -21,6 +24,9 @@ BY_BROKER_DAY = ByDayOf("broker_time", "received_date")
 # drops a row that lies exactly on the watermark.
 TIMELY_DELAY_SECONDS = 2 * LATENESS_SECONDS + 1
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -28,18 +34,20 @@ class StreamJob:
 
     With an ``interval`` of ``None`` it takes what the source holds and stops. Checkpoints lie under the
     lakehouse's root unless ``checkpoints`` names a folder. ``state_partitions`` defaults to the
-    session's shuffle partitions, and is fixed by a query's first start.
+    session's shuffle partitions, and is fixed by a query's first start. ``batch_rows`` is the size of a
+    batch where that is known, as in a replay; without it the job is set up for any amount of traffic.
     """
 
     lakehouse: Lakehouse
     checkpoints: str | None = None
     interval: str | None = "10 seconds"
     state_partitions: int | None = None
+    batch_rows: int | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession, state_partitions: int | None = None) -> "StreamJob":
+    def scratch(cls, spark: SparkSession) -> "StreamJob":
         """A job that runs once, into an empty lakehouse."""
-        return cls(Lakehouse.scratch(spark), interval=None, state_partitions=state_partitions)
+        return cls(Lakehouse.scratch(spark), interval=None)
 
     @property
     def spark(self) -> SparkSession:
@@ -56,16 +64,8 @@ class StreamJob:
 
         A query copies the session's settings when it starts, so the job's need to hold only that long.
         """
-        settings = {
-            # A batch without input can only close windows, which a job that runs once leaves to its next run.
-            "spark.sql.streaming.noDataMicroBatches.enabled": bool(self.interval),
-            # Each task merges its own rows into sessions first, so a busy player's rows are not all shuffled.
-            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
-        }
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = self.state_partitions
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, self._settings()):
             yield (
                 rows.writeStream.queryName(f"{self.lakehouse.prefix}{sink}")
                 .outputMode(mode)
@@ -109,6 +109,12 @@ class StreamJob:
         set_aside = self.log_to("bronze", f"{name}_set_aside", events.where(~keep), BY_ARRIVAL)
         return events.where(keep).withWatermark("event_time", f"{TIMELY_DELAY_SECONDS} seconds"), set_aside
 
+    def distinct(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """One of the rows that agree in ``keys``, by default in all columns, however many copies one of them has."""
+        keys = list(keys or rows.columns)
+        fits_one_task = self.batch_rows is not None and self.batch_rows <= max_group_rows(self.spark)
+        return (rows if fits_one_task else thin_repeats(rows, keys)).dropDuplicates(keys)
+
     def wait(self, queries: Sequence[StreamingQuery]) -> None:
         """Block until one of the queries stops, or all have if the job runs once; raise if any failed."""
         try:
@@ -121,6 +127,21 @@ class StreamJob:
             for query in queries:
                 query.stop()
 
+    def _settings(self) -> dict[str, object]:
+        settings = {
+            # A batch without input can only close windows, which a job that runs once leaves to its next run.
+            "spark.sql.streaming.noDataMicroBatches.enabled": bool(self.interval),
+            # Each task merges its own rows into sessions first, so a busy player's rows are not all shuffled.
+            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
+        }
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = self.state_partitions
+        if self.batch_rows is None:
+            # State of unknown size stays off the heap, and frequent batches upload only their changes to it.
+            settings[_STATE_STORE] = self.spark.conf.get(_STATE_STORE, _ROCKSDB)
+            settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = bool(self.interval)
+        return settings
+
 
 Starter = Callable[[DataFrame, StreamJob], Sequence[StreamingQuery]]
 
@@ -138,7 +159,12 @@ def run_replay(start: Starter, rows: DataFrame, arrival: str = "event_received")
     The job is started anew for every slice of the history, and resumes from its checkpoints.
     """
     history = Replay(rows, arrival)
-    job = StreamJob.scratch(rows.sparkSession, history.tasks)
+    job = replace(StreamJob.scratch(rows.sparkSession), state_partitions=history.tasks, batch_rows=history.slice_rows)
     for stream in history.deliveries():
         job.wait(start(stream, job))
     return job
+
+
+def replay_events(start: Starter, events: DataFrame, *further: str) -> StreamJob:
+    """``run_replay`` for a job that reads only the events' ids, times and metrics, and the ``further`` columns."""
+    return run_replay(start, events.select(*EVENT_IDENTITY, "event_received", *METRICS, *further))

@@ -10,7 +10,7 @@ from matchlens.sources.dataset import read_events
 from matchlens.sources.folders import Folder
 from matchlens.sources.lakehouse import Lakehouse
 from matchlens.sources.tables import ByDayOf
-from matchlens.streaming.job import StreamJob, run_replay
+from matchlens.streaming.job import StreamJob, replay_events
 from matchlens.streaming.revisions import RevisedTable
 
 REGION_MINUTES = {
@@ -34,13 +34,13 @@ ANOMALY_BURSTS = {
 _BY_WINDOW = ByDayOf("window_start")
 
 
-def _with_first_sightings(rows: DataFrame, *keys: str) -> DataFrame:
+def _with_first_sightings(job: StreamJob, rows: DataFrame, *keys: str) -> DataFrame:
     """The rows, plus a bare row marked ``is_sighting`` for the first occurrence of each combination of keys.
 
     Streams have no exact distinct count. Counting sightings gives one, with a small state row per value
     that expires with its window, instead of one ever larger set per window.
     """
-    sightings = rows.select(*keys).dropDuplicates().withColumn("is_sighting", F.lit(True))
+    sightings = job.distinct(rows.select(*keys)).withColumn("is_sighting", F.lit(True))
     return rows.withColumn("is_sighting", F.lit(False)).unionByName(sightings, allowMissingColumns=True)
 
 
@@ -55,7 +55,7 @@ def start_region_monitor(events: DataFrame, job: StreamJob) -> list[StreamingQue
     minute = F.window("event_time", "1 minute")
     rows = timely.select(minute, "region", "player_id", "accuracy", is_anomaly().alias("is_anomaly"))
     figures = (
-        _with_first_sightings(rows, "window", "region", "player_id")
+        _with_first_sightings(job, rows, "window", "region", "player_id")
         .groupBy("window", "region")
         .agg(
             F.count_if(~F.col("is_sighting")).alias("events"),
@@ -80,7 +80,7 @@ def start_anomaly_bursts(events: DataFrame, job: StreamJob, min_anomalies: int =
         F.window("event_time", "5 minutes", "1 minute"), "player_id", "event_id", "accuracy", "movement_speed"
     )
     bursts = (
-        _with_first_sightings(rows, "window", "player_id", "event_id")
+        _with_first_sightings(job, rows, "window", "player_id", "event_id")
         .groupBy("window", "player_id")
         .agg(
             F.count_if("is_sighting").alias("anomalies"),
@@ -128,14 +128,14 @@ def read_play_periods(job: StreamJob) -> DataFrame:
 
 def stream_region_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, anomalies, players and mean accuracy per minute and region, as live monitoring keeps them."""
-    return region_minutes(run_replay(start_region_monitor, read_events(spark, data_dir)).lakehouse).read()
+    return region_minutes(replay_events(start_region_monitor, read_events(spark, data_dir), "region").lakehouse).read()
 
 
 def stream_anomaly_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players with at least five anomalies inside a sliding five-minute window."""
-    return anomaly_bursts(run_replay(start_anomaly_bursts, read_events(spark, data_dir)).lakehouse).read()
+    return anomaly_bursts(replay_events(start_anomaly_bursts, read_events(spark, data_dir)).lakehouse).read()
 
 
 def stream_play_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's activity cut into periods at pauses, without trusting the client's session ids."""
-    return read_play_periods(run_replay(start_play_periods, read_events(spark, data_dir)))
+    return read_play_periods(replay_events(start_play_periods, read_events(spark, data_dir)))

@@ -16,7 +16,7 @@ from matchlens.operators.smoothing import with_ewma
 from matchlens.plans.features import count_anomalies, dated
 from matchlens.plans.profiles import winning_changes
 from matchlens.schemas import METRICS, PLAYER_DAY, PROFILE_ATTRIBUTES, PROFILE_CHANGES, subset
-from matchlens.sources.batches import MicroBatch
+from matchlens.sources.batches import MicroBatch, cached
 from matchlens.sources.dataset import read_events, read_profile_changes
 from matchlens.sources.lakehouse import Lakehouse
 from matchlens.sources.tables import ByDate, Table
@@ -54,16 +54,17 @@ def _risk_table(lakehouse: Lakehouse) -> RevisedTable:
 
 def start_live_risk(events: DataFrame, job: StreamJob) -> list[StreamingQuery]:
     """Upsert each batch's player-days into ``live_risk``, where a row keeps the sums and counts behind its means."""
-    table = _risk_table(job.lakehouse)
     totals = {"total_events": F.count("event_id"), "total_anomalies": count_anomalies(), **mean_parts(RISK_METRICS)}
     added_up = aliased({name: F.sum(name) for name in totals} | means_of_parts(RISK_METRICS))
 
-    def changed_days(batch: MicroBatch) -> DataFrame:
-        added = batch.rows.groupBy(*PLAYER_DAY).agg(*aliased(totals))
-        both = table.before(batch).unionByName(added, allowMissingColumns=True)
+    def per_day(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*PLAYER_DAY).agg(*aliased(totals))
+
+    def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
+        both = stored.unionByName(added, allowMissingColumns=True)
         return both.groupBy(*PLAYER_DAY).agg(*added_up).withColumn("risk_score", risk_score())
 
-    return [table.follow(job, dated(events).where(present("player_id")), changed_days)]
+    return [_risk_table(job.lakehouse).accumulate(job, dated(events).where(present("player_id")), add_up, per_day)]
 
 
 def read_live_risk(lakehouse: Lakehouse) -> DataFrame:
@@ -101,9 +102,8 @@ def advance_smoothing(states: DataFrame, shots: DataFrame, alpha: float = 0.2, l
 
 def start_smoothed_accuracy(events: DataFrame, job: StreamJob) -> list[StreamingQuery]:
     """Publish to ``smoothed_accuracy``, after each batch, the new states of the players who were in it."""
-    table = smoothed_accuracy(job.lakehouse)
     shots = events.where(present("player_id", "accuracy")).select(*_SHOT)
-    return [table.follow(job, shots, lambda batch: advance_smoothing(table.before(batch), batch.rows))]
+    return [smoothed_accuracy(job.lakehouse).accumulate(job, shots, advance_smoothing)]
 
 
 def _profile_table(lakehouse: Lakehouse) -> Table:
@@ -118,7 +118,8 @@ def start_profile_upsert(changes: DataFrame, job: StreamJob) -> list[StreamingQu
     table = _profile_table(job.lakehouse).create()
 
     def upsert(batch: MicroBatch) -> None:
-        table.merge(batch.rows, lambda stored: winning_changes(stored.unionByName(batch.rows)))
+        with cached(batch.rows) as arrived:
+            table.merge(arrived, lambda stored: winning_changes(stored.unionByName(arrived)))
 
     wiped = {name: F.when(~F.col("is_deleted"), F.col(name)) for name in PROFILE_ATTRIBUTES}
     return [job.each_batch("current_profiles", changes.withColumns(wiped).select(*CURRENT_PROFILES), upsert)]

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from matchlens.operators.joins import look_up
 from matchlens.operators.ranking import latest
 from matchlens.schemas import Columns
-from matchlens.sources.batches import MicroBatch
+from matchlens.sources.batches import MicroBatch, cached
 from matchlens.sources.lakehouse import Lakehouse
 from matchlens.sources.tables import Partitioning, Table
 from matchlens.streaming.job import StreamJob
@@ -43,24 +43,42 @@ class RevisedTable:
         """The current row of every key."""
         return self._newest(self.revisions.attach().read()).drop("revision")
 
-    def before(self, batch: MicroBatch) -> DataFrame:
-        """The rows of the batch's keys as they stood before it, even if an earlier attempt has published it."""
-        stored = self.revisions.read_partitions(self.revisions.partitions_of(batch.rows))
-        earlier = stored.where(F.col("revision") < batch.number)
-        return self._newest(look_up(earlier, batch.rows.select(*self.keys).distinct(), self.keys, "semi"))
+    def follow(self, job: StreamJob, stream: DataFrame) -> StreamingQuery:
+        """Upsert the rows of an update-mode stream."""
+        return self._start(job, stream, lambda batch: self._publish(batch.rows, batch.number))
 
-    def follow(
-        self, job: StreamJob, stream: DataFrame, changed: Callable[[MicroBatch], DataFrame] = lambda batch: batch.rows
+    def accumulate(
+        self,
+        job: StreamJob,
+        stream: DataFrame,
+        advance: Callable[[DataFrame, DataFrame], DataFrame],
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> StreamingQuery:
-        """Upsert the rows that each batch of an update-mode stream has ``changed``."""
-        self.revisions.create()
+        """Use the table as the stream's state: upsert ``advance(stored rows of the batch's keys, condensed batch)``."""
+
+        def update(batch: MicroBatch) -> None:
+            with cached(condense(batch.rows)) as news:
+                self._publish(advance(self._before(news, batch.number), news), batch.number)
+
+        return self._start(job, stream, update)
 
-        def publish(batch: MicroBatch) -> None:
+    def _start(self, job: StreamJob, stream: DataFrame, update: Callable[[MicroBatch], None]) -> StreamingQuery:
+        def write(batch: MicroBatch) -> None:
             if batch.number and batch.number % self.fold_every == 0:
                 self._fold(batch.number)
-            self.revisions.append(changed(batch).withColumn("revision", F.lit(batch.number)))
+            update(batch)
+
+        self.revisions.create()
+        return job.each_batch(self.name, stream, write, mode="update")
+
+    def _before(self, rows: DataFrame, revision: int) -> DataFrame:
+        """What was stored for the keys of ``rows`` before a revision, even if an earlier attempt has published it."""
+        stored = self.revisions.read_partitions(self.revisions.partitions_of(rows) if revision else ())
+        earlier = stored.where(F.col("revision") < revision)
+        return self._newest(look_up(earlier, rows.select(*self.keys).distinct(), self.keys, "semi"))
 
-        return job.each_batch(self.name, stream, publish, mode="update")
+    def _publish(self, rows: DataFrame, revision: int) -> None:
+        self.revisions.append(rows.withColumn("revision", F.lit(revision)))
 
     def _newest(self, revisions: DataFrame) -> DataFrame:
         return latest(revisions, self.keys, ["revision"])

@@ -15,7 +15,7 @@ from matchlens.sources.dataset import read_events, read_reviews
 from matchlens.sources.folders import materialise
 from matchlens.sources.tables import ByDayOf
 from matchlens.sources.topics import input_topic
-from matchlens.streaming.job import BY_BROKER_DAY, StreamJob, run_once, run_replay
+from matchlens.streaming.job import BY_BROKER_DAY, StreamJob, replay_events, run_once
 
 _ACTION = ("match_id", "team_id", "player_id", "event_id", "event_time")
 _HIT = ("suspect_id", "hit_event_id", "hit_time")
@@ -31,7 +31,7 @@ def start_suspect_victims(events: DataFrame, job: StreamJob, within_seconds: int
     timely, set_aside = job.timely("suspect_victims", events)
 
     def distinct_actions(condition: Column) -> DataFrame:
-        return timely.where(present(*_ACTION) & condition).select(*_ACTION).dropDuplicates()
+        return job.distinct(timely.where(present(*_ACTION) & condition).select(*_ACTION))
 
     def slot_of(time: str) -> Column:
         return F.floor(F.unix_seconds(time) / within_seconds)
@@ -74,7 +74,8 @@ def start_convicted_watch(messages: DataFrame, job: StreamJob, reviews: DataFram
 
 def stream_suspect_victims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspicious hits paired with the opponents' deaths of the next five seconds: the likely victims."""
-    return run_replay(start_suspect_victims, read_events(spark, data_dir)).read_log("silver", "suspect_victims")
+    job = replay_events(start_suspect_victims, read_events(spark, data_dir), "team_id", "is_alive", "damage_dealt")
+    return job.read_log("silver", "suspect_victims")
 
 
 def stream_convicted_activity(spark: SparkSession, data_dir: str) -> DataFrame:
