@@ -5,20 +5,31 @@ from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlens.cli import options
+from matchlens.jobs.activity import estimate_active_players, write_activity_sketches
 from matchlens.jobs.anomalies import audit_anomalies, rebuild_anomalies
 from matchlens.jobs.catalog import attach_tables, create_tables, list_tables, load_tables
-from matchlens.jobs.daily_features import backfill_features, run_daily_features
+from matchlens.jobs.daily_features import backfill_features, run_daily_features, upsert_features
 from matchlens.jobs.feature_store import publish_features
 from matchlens.jobs.maintenance import compact_raw_events, decode_replay, deleted_players, erase_players, merge_replay
 from matchlens.jobs.profiles import merge_profile_changes
 from matchlens.jobs.workflow import run_workflow
-from matchlens.learning.scoring import start_model_scoring
+from matchlens.learning.classifiers import apply_classifier
+from matchlens.learning.scoring import start_model_scoring, write_daily_scores
 from matchlens.plans.reports import STORED_REPORTS, stored_report
 from matchlens.plans.topic import to_raw_events
 from matchlens.queries import find_queries
-from matchlens.sources.dataset import read_events, read_input, read_profile_changes, read_reviews
+from matchlens.session import session_settings
+from matchlens.sources.dataset import (
+    input_setting,
+    read_events,
+    read_input,
+    read_profile_changes,
+    read_reviews,
+    stream_input,
+)
 from matchlens.sources.topics import KafkaTopic
 from matchlens.streaming.alerts import start_alert_cooldown, start_alert_messages
 from matchlens.streaming.binary import start_binary_ingest
@@ -26,7 +37,7 @@ from matchlens.streaming.cleaning import start_dedup, start_quarantine
 from matchlens.streaming.ingest import run_ingest
 from matchlens.streaming.job import Starter
 from matchlens.streaming.monitors import start_anomaly_bursts, start_play_periods, start_region_monitor
-from matchlens.streaming.players import start_live_risk, start_smoothed_accuracy
+from matchlens.streaming.players import start_live_risk, start_profile_upsert, start_smoothed_accuracy
 from matchlens.streaming.watch import start_convicted_watch, start_suspect_victims
 
 _MONITORS = {
@@ -66,6 +77,13 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     print(f"{backfill_features(options.lakehouse(spark, args), options.days(args))} rows written")
 
 
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Recompute only the player-days that got events since a given time."""
+    lakehouse = options.lakehouse(spark, args)
+    arrivals = lakehouse.read_events().where(F.col("event_received") >= args.since)
+    _deliver(upsert_features(lakehouse, arrivals, options.rules(args)).groupBy("change_kind").count(), args)
+
+
 def workflow(spark: SparkSession, args: Namespace) -> None:
     """Ingest what the topic holds, update the features, and log the main reports."""
     run_workflow(options.lakehouse(spark, args), options.topic(args), args.checkpoints, options.rules(args))
@@ -90,12 +108,31 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query on a folder of input tables."""
+    """Run a ready-made query on a folder of input tables; with --root, events come from the stored raw table."""
     chosen = find_queries()[args.name]
     if args.model_path and "model_path" not in inspect.signature(chosen).parameters:
         raise SystemExit(f"{args.name} trains no model")
     kept = {"model_path": args.model_path} if args.model_path else {}
-    _deliver(chosen(spark, args.data, **kept), args)
+    stored = {input_setting("raw_events"): options.lakehouse(spark, args).raw_events().attach().name} if args.root else {}
+    with session_settings(spark, stored):
+        _deliver(chosen(spark, args.data, **kept), args)
+
+
+def classify(spark: SparkSession, args: Namespace) -> None:
+    """Label the stored sessions of a range of days with a classifier that a query has saved."""
+    _deliver(apply_classifier(options.lakehouse(spark, args).read_events(options.days(args)), args.model_path), args)
+
+
+def compare_models(spark: SparkSession, args: Namespace) -> None:
+    """Store each player's daily scores under every saved model in --data, for a range of days."""
+    models = read_input(spark, args.data, "scoring_models")
+    write_daily_scores(options.lakehouse(spark, args), models, options.days(args))
+
+
+def activity(spark: SparkSession, args: Namespace) -> None:
+    """Sketch the players of a range of days, and estimate daily and weekly players from all stored sketches."""
+    sketches = write_activity_sketches(options.lakehouse(spark, args), options.days(args))
+    _deliver(estimate_active_players(sketches.read()).orderBy(F.desc("activity_date")), args)
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:
@@ -160,6 +197,12 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     _follow(spark, args, lambda messages, job: start_convicted_watch(messages, job, read_reviews(spark, args.data)))
 
 
+def follow_profiles(spark: SparkSession, args: Namespace) -> None:
+    """Keep each player's current profile, from the files of profile changes that appear in --data."""
+    job = options.stream_job(spark, args)
+    job.wait(start_profile_upsert(stream_input(spark, args.data, "profile_changes"), job))
+
+
 def ingest_avro(spark: SparkSession, args: Namespace) -> None:
     """Ingest Avro messages whose schemas are in a registry table."""
     _follow(spark, args, lambda messages, job: start_binary_ingest(messages, job, spark.read.parquet(args.registry)))
@@ -184,6 +227,8 @@ def build_parser() -> ArgumentParser:
     nightly.add_argument("day", nargs="?", type=options.day, help="the UTC day to process")
     nightly.add_argument("--now", type=options.instant, help="set the clock that decides which day was yesterday")
     command(backfill, stored, options.add_days)
+    recent = command(refresh, stored, options.add_rules, shown)
+    recent.add_argument("--since", type=options.instant, required=True, help="take the events received from then on")
     command(workflow, stored, options.add_topic, options.add_checkpoints, options.add_rules)
 
     command(tables, stored, shown)
@@ -196,6 +241,10 @@ def build_parser() -> ArgumentParser:
     )
     ready_made.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     ready_made.add_argument("--model-path", help="keep the model that the query trains in this new folder")
+    options.add_lakehouse(ready_made, required=False)
+    command(classify, stored, options.add_days, shown).add_argument("--model-path", required=True)
+    command(compare_models, stored, options.add_data, options.add_days)
+    command(activity, stored, options.add_days, shown)
 
     command(audit, stored, options.add_rules, options.add_days, shown)
     command(rebuild, stored, options.add_rules, options.add_days)
@@ -212,6 +261,7 @@ def build_parser() -> ArgumentParser:
     alerting.add_argument("--alert-topic", default="anomaly.alerts", help="default: %(default)s")
     command(score, stream, options.add_data)
     command(watch, stream, options.add_data)
+    command(follow_profiles, stored, options.add_data, options.add_trigger)
     command(ingest_avro, stream).add_argument("--registry", required=True, help="Parquet with schema_id and definition")
     return parser
 

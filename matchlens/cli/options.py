@@ -47,10 +47,10 @@ def add_session(parser: ArgumentParser) -> None:
     group.add_argument("--conf", type=setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
 
 
-def add_lakehouse(parser: ArgumentParser) -> None:
+def add_lakehouse(parser: ArgumentParser, required: bool = True) -> None:
     """Where the tables are."""
     group = parser.add_argument_group("tables")
-    group.add_argument("--root", required=True, help="absolute path or URI of the folder that holds the tables")
+    group.add_argument("--root", required=required, help="absolute path or URI of the folder that holds the tables")
     group.add_argument("--prefix", default="", help="goes before the namespace names bronze and silver")
     group.add_argument("--iceberg-catalog", help="keep the tables in this Iceberg catalog instead of as Parquet")
     for table in ("raw_table", "anomaly_table", "feature_table"):
@@ -87,9 +87,14 @@ def add_checkpoints(parser: ArgumentParser) -> None:
 
 
 def add_stream(parser: ArgumentParser) -> None:
-    """Everything that a streaming job needs."""
+    """Everything that a streaming job on the topic needs."""
     add_lakehouse(parser)
     add_topic(parser)
+    add_trigger(parser)
+
+
+def add_trigger(parser: ArgumentParser) -> None:
+    """How often a streaming job takes a batch, and where it keeps its progress."""
     add_checkpoints(parser)
     trigger = parser.add_mutually_exclusive_group()
     trigger.add_argument("--interval", default=StreamJob.interval, help="time between batches; default: %(default)s")
@@ -97,7 +102,7 @@ def add_stream(parser: ArgumentParser) -> None:
 
 
 def stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
-    """What ``add_stream`` describes."""
+    """What ``add_lakehouse`` and ``add_trigger`` describe."""
     return StreamJob(lakehouse(spark, args), args.checkpoints, None if args.once else args.interval)
 
 

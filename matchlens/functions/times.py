@@ -57,6 +57,11 @@ def as_day(value: date | str) -> date:
     return date.fromisoformat(str(value))
 
 
+def day_order(day: date | str | None) -> tuple[int, ...]:
+    """A sort key for days, also for those in text whose year a date cannot hold. ``None`` comes first."""
+    return tuple(map(int, str(day).rsplit("-", 2))) if day else ()
+
+
 @dataclass(frozen=True)
 class DayRange:
     """UTC days from ``first`` to ``last``, both included. An end that is ``None`` is open."""
@@ -73,6 +78,12 @@ class DayRange:
         """A single day."""
         return cls(as_day(day), as_day(day))
 
+    def __contains__(self, day: date | str | None) -> bool:
+        """Whether the day is in the range. Only the range of all days has the unknown day, ``None``."""
+        if day is None:
+            return not (self.first or self.last)
+        return day_order(self.first) <= day_order(day) <= day_order(self.last or day)
+
     def holds_date(self, name: str) -> Column:
         """A filter on a date column, which prunes partitions."""
         lower = F.col(name) >= self.first if self.first else F.lit(True)

@@ -40,10 +40,12 @@ def attach_tables(lakehouse: Lakehouse) -> None:
 
 def load_tables(lakehouse: Lakehouse, events: DataFrame) -> None:
     """Fill the three core tables from an export of events, replacing the days that it covers."""
-    anomalies = detect_anomalies(events)
-    loads = zip(create_tables(lakehouse), (events, anomalies, daily_features(events, anomalies)), strict=True)
-    days = lakehouse.raw_events().partitions_of(events)
-    concurrently(lakehouse.spark, [partial(table.replace, rows, days) for table, rows in loads])
+    tables, anomalies = create_tables(lakehouse), detect_anomalies(events)
+    loads = zip(tables, (events, anomalies, daily_features(events, anomalies)), strict=True)
+    writes = concurrently(lakehouse.spark, [partial(table.replace, rows) for table, rows in loads])
+    for table, written in zip(tables, writes, strict=True):
+        if outdated := writes[0].partitions - written.partitions:
+            table.clear(outdated)
 
 
 def list_tables(lakehouse: Lakehouse) -> DataFrame:

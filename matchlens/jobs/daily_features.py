@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlens.functions.rules import BUILT_IN, RuleBook
 from matchlens.functions.times import ALL_DAYS, DayRange, arrived_same_day, as_day, utc_now
 from matchlens.jobs.anomalies import rebuild_anomalies
 from matchlens.operators.joins import look_up
@@ -60,7 +61,7 @@ def backfill_features(lakehouse: Lakehouse, days: DayRange = ALL_DAYS) -> int:
     return written
 
 
-def upsert_features(lakehouse: Lakehouse, arrivals: DataFrame) -> DataFrame:
+def upsert_features(lakehouse: Lakehouse, arrivals: DataFrame, rules: RuleBook = BUILT_IN) -> DataFrame:
     """Recompute the player-days that ``arrivals``, events that are already stored, belong to.
 
     Returns those player-days with a ``change_kind`` of 'inserted' or 'updated'. They are computed afresh
@@ -75,7 +76,7 @@ def upsert_features(lakehouse: Lakehouse, arrivals: DataFrame) -> DataFrame:
     if days:
         events = look_up(dated(lakehouse.read_event_days(days)), changes, PLAYER_DAY, "semi")
         kept = look_up(stored, changes, PLAYER_DAY, "anti")
-        table.rewrite(kept.unionByName(daily_features(events, detect_anomalies(events))), days)
+        table.rewrite(kept.unionByName(daily_features(events, detect_anomalies(events, rules))), days)
     return changes
 
 
@@ -134,9 +135,14 @@ def daily_features_rerun(
 def features_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after the topic's new and late messages, with what became of each row."""
     events = read_events(spark, data_dir)
-    arrivals = materialise(to_raw_events(input_topic(data_dir).batch(spark)))
-    lakehouse = Lakehouse.scratch(spark, events.unionByName(arrivals))
+    lakehouse = Lakehouse.scratch(spark)
     table = lakehouse.player_features().create()
-    table.replace(daily_features(events, detect_anomalies(events)))
-    changes = upsert_features(lakehouse, arrivals)
+    arrivals, _ = concurrently(
+        spark,
+        [
+            lambda: materialise(to_raw_events(input_topic(data_dir).batch(spark))),
+            lambda: table.replace(daily_features(events, detect_anomalies(events))),
+        ],
+    )
+    changes = upsert_features(replace(lakehouse, events=events.unionByName(arrivals)), arrivals)
     return look_up(table.read(), changes, PLAYER_DAY, "left").fillna("kept", ["change_kind"])

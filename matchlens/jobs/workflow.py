@@ -1,6 +1,7 @@
 """The whole workflow in one run: ingest what the topic holds, update the features, and report."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -26,13 +27,17 @@ def run_workflow(
     create_tables(lakehouse)
     run_ingest(topic, StreamJob(lakehouse, checkpoints, interval=None), rules)
     backfill_features(lakehouse)
-    results = concurrently(lakehouse.spark, [stored_report(lakehouse, name).collect for name in _REPORTS])
+    results = concurrently(lakehouse.spark, [partial(_report_rows, lakehouse, name) for name in _REPORTS])
     reports = dict(zip(_REPORTS, results, strict=True))
     for name, rows in reports.items():
         log.info("%s:\n%s", name, "\n".join(map(str, rows)))
     return reports
 
 
+def _report_rows(lakehouse: Lakehouse, name: str) -> list[Row]:
+    return stored_report(lakehouse, name).collect()
+
+
 def topic_to_features_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table after the whole workflow has run on the topic, starting from nothing."""
     lakehouse = Lakehouse.scratch(spark)

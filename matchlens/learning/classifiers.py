@@ -138,6 +138,11 @@ def classify_sessions(
     return SessionClassifier.load(events.sparkSession, path).score(sessions)
 
 
+def apply_classifier(events: DataFrame, path: str) -> DataFrame:
+    """Each session's ``predicted`` label and ``chances`` under a classifier that an earlier run saved."""
+    return SessionClassifier.load(events.sparkSession, path).score(session_inputs(events)).drop("inputs")
+
+
 def _cheat_probability() -> Column:
     return F.zeroifnull(F.try_element_at("chances", F.lit("cheater")))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlens.functions.columns import first_match, logistic, record, sum_of, unfold
+from matchlens.functions.times import ALL_DAYS, DayRange
 from matchlens.plans.features import dated
 from matchlens.schemas import METRICS, PLAYER_DAY
 from matchlens.sources.dataset import read_events, read_input, stream_input
@@ -75,11 +76,11 @@ def summarise_scores(events: DataFrame, models: Sequence[Model]) -> DataFrame:
     return reduce(DataFrame.union, scans)
 
 
-def write_daily_scores(lakehouse: Lakehouse, saved: DataFrame) -> Table:
+def write_daily_scores(lakehouse: Lakehouse, saved: DataFrame, days: DayRange = ALL_DAYS) -> Table:
     """Store the scores of every saved model, deployed or not, and return their table."""
     table = lakehouse.table("silver", "model_scores_daily", DAILY_SCORES, ByDate("feature_date")).create()
     if models := load_models(saved):
-        table.replace(summarise_scores(lakehouse.read_events(), models))
+        table.replace(summarise_scores(lakehouse.read_events(days), models))
     return table
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.columns import present
 from matchlens.operators.ordered import OrderedGroups
-from matchlens.sources.folders import materialise
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, value: str) -> DataFrame:
@@ -16,12 +15,7 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, value:
     forward, so no row is ever paired with several versions.
     """
     known = versions.where(present(key, time)).select(key, time, F.struct(time, value).alias("_version"))
-    timeline = materialise(
-        rows.unionByName(known, allowMissingColumns=True)
-        .withColumn("_is_row", F.isnull("_version"))
-        # The serial number lets even a pile of equal rows be cut into segments.
-        .withColumn("_serial", F.monotonically_increasing_id())
-    )
-    in_time = OrderedGroups.fit(timeline, [key], [time, "_is_row", "_serial"])
+    timeline = rows.unionByName(known, allowMissingColumns=True).withColumn("_is_row", F.isnull("_version"))
+    in_time, timeline = OrderedGroups.fit_numbered(timeline, [key], [time, "_is_row"])
     matched = in_time.earlier_maximum(timeline, "_in_force", "_version").where("_is_row")
     return matched.select(*rows.columns, f"_in_force.{value}")

@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -72,6 +73,12 @@ class OrderedGroups:
         segment = F.when(group.isin({cut["_group"] for cut in cuts}), _count_up_to(listed, position, len(cuts)) + 1)
         return cls(tuple(keys), tuple(order), segment.otherwise(0), any(a == b for a, b in pairwise(cuts)))
 
+    @classmethod
+    def fit_numbered(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Self, DataFrame]:
+        """Store the rows with a serial number that breaks ties, so that even a pile of equal rows can be cut."""
+        numbered = materialise(rows.withColumn("_serial", F.monotonically_increasing_id()))
+        return cls.fit(numbered, keys, [*order, "_serial"]), numbered
+
     @property
     def is_split(self) -> bool:
         """Whether any group is cut into segments."""

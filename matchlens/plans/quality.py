@@ -55,7 +55,7 @@ def check_quality(events: DataFrame) -> DataFrame:
 
 def find_conflicting_copies(events: DataFrame) -> DataFrame:
     """The event ids whose copies disagree, with the fields they differ in. A null differs from any value."""
-    repeated = events.where(present("event_id")).groupBy("event_id").count().where("count > 1")
+    repeated = materialise(events.where(present("event_id")).groupBy("event_id").count().where("count > 1"))
 
     def differs(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)

@@ -4,7 +4,7 @@ Each list is a top-k, for which every task keeps only its own best rows. Ties ar
 columns, so a report is the same on every run.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from matchlens.plans.features import player_days
 from matchlens.sources.dataset import read_events
 from matchlens.sources.lakehouse import Lakehouse
 
+# The length of the longest lists.
+_PAGE = 20
 _COMBAT = ("total_kills", "total_deaths", "kd_ratio", "avg_accuracy", "risk_score")
 _FINDING = ("anomaly_type", "severity", "anomaly_reason")
 
@@ -30,18 +32,18 @@ def latest_events(events: DataFrame, count: int = 10) -> DataFrame:
     return _top(events.select("event_id", "event_time", *shown), count, ["event_time"], ["event_id", *shown])
 
 
-def latest_anomalies(anomalies: DataFrame, count: int = 20) -> DataFrame:
+def latest_anomalies(anomalies: DataFrame, count: int = _PAGE) -> DataFrame:
     """The newest anomalies with their type, severity and reason."""
     shown = anomalies.select("event_id", "event_time", "player_id", *_FINDING)
     return _top(shown, count, ["event_time"], ["event_id", "player_id", *_FINDING])
 
 
-def recent_cheaters(anomalies: DataFrame, count: int = 20) -> DataFrame:
+def recent_cheaters(anomalies: DataFrame, count: int = _PAGE) -> DataFrame:
     """Who caused the newest anomalies, one row per anomaly."""
     return latest_anomalies(anomalies, count).select("player_id", *_FINDING, "event_time")
 
 
-def daily_risk(features: DataFrame, count: int = 20) -> DataFrame:
+def daily_risk(features: DataFrame, count: int = _PAGE) -> DataFrame:
     """The newest day's riskiest players; earlier days fill the list if that day has too few."""
     shown = features.select("feature_date", "player_id", *_COMBAT)
     return _top(shown, count, ["feature_date", ranked_risk()], ["player_id"])
@@ -76,21 +78,20 @@ def event_totals(events: DataFrame) -> DataFrame:
     )
 
 
-STORED_REPORTS = {
-    "latest-events": (latest_events, Lakehouse.raw_events),
-    "event-totals": (event_totals, Lakehouse.raw_events),
-    "latest-anomalies": (latest_anomalies, Lakehouse.anomaly_events),
-    "recent-cheaters": (recent_cheaters, Lakehouse.anomaly_events),
-    "daily-risk": (daily_risk, Lakehouse.player_features),
-    "top-risk": (top_risk, Lakehouse.player_features),
-    "cheat-hunt": (cheat_hunt, Lakehouse.player_features),
+STORED_REPORTS: dict[str, Callable[[Lakehouse], DataFrame]] = {
+    "latest-events": lambda lakehouse: latest_events(lakehouse.raw_events().attach().read_newest(_PAGE)),
+    "event-totals": lambda lakehouse: event_totals(lakehouse.raw_events().attach().read()),
+    "latest-anomalies": lambda lakehouse: latest_anomalies(lakehouse.anomaly_events().attach().read_newest(_PAGE)),
+    "recent-cheaters": lambda lakehouse: recent_cheaters(lakehouse.anomaly_events().attach().read_newest(_PAGE)),
+    "daily-risk": lambda lakehouse: daily_risk(lakehouse.player_features().attach().read_newest(_PAGE)),
+    "top-risk": lambda lakehouse: top_risk(lakehouse.player_features().attach().read()),
+    "cheat-hunt": lambda lakehouse: cheat_hunt(lakehouse.player_features().attach().read()),
 }
 
 
 def stored_report(lakehouse: Lakehouse, name: str) -> DataFrame:
-    """One of ``STORED_REPORTS``, on the catalog table that it is about."""
-    report, table_of = STORED_REPORTS[name]
-    return report(table_of(lakehouse).attach().read())
+    """One of ``STORED_REPORTS``, on its catalog table. Those about the newest rows read only the newest days."""
+    return STORED_REPORTS[name](lakehouse)
 
 
 def report_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:

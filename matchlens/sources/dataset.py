@@ -1,4 +1,7 @@
-"""Input tables kept as ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
+"""Input tables kept as ``<data_dir>/<name>.parquet``, each a file or a folder of files.
+
+The setting ``spark.matchlens.input.<name>`` names a catalog table to read in place of one of them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +25,15 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def input_setting(name: str) -> str:
+    """The setting that redirects an input to a catalog table."""
+    return f"spark.matchlens.input.{name}"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
+    if table := spark.conf.get(input_setting(name), None):
+        return spark.table(table).select(*INPUT_TABLES[name])
     return spark.read.schema(schemas.ddl(INPUT_TABLES[name])).parquet(input_path(data_dir, name))
 
 
@@ -44,6 +54,8 @@ def read_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream in no particular order, for jobs that keep no state."""
+    if table := spark.conf.get(input_setting(name), None):
+        return spark.readStream.table(table).select(*INPUT_TABLES[name])
     return stream_parquet(spark, input_path(data_dir, name), INPUT_TABLES[name])
 
 

@@ -42,13 +42,12 @@ class IcebergTable(Table):
         """Start Iceberg's own sink, with one open file per day instead of a sort in every batch."""
         return writer.format("iceberg").option("fanout-enabled", True).toTable(self.name)
 
-    def replace(self, rows: DataFrame, partitions: Partitions = ()) -> Written:
-        """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``."""
-        stored = self._stored(rows)
-        written = self._counted_write(stored, lambda counted: counted.writeTo(self.name).overwritePartitions())
-        if emptied := set(partitions) - written.partitions:
-            stored.limit(0).writeTo(self.name).overwrite(self._in_partitions(emptied))
-        return written
+    def clear(self, partitions: Partitions) -> None:
+        """Empty the partitions."""
+        self._stored(self.read().limit(0)).writeTo(self.name).overwrite(self._in_partitions(partitions))
+
+    def _overwrite(self, rows: DataFrame) -> Written:
+        return self._counted_write(self._stored(rows), lambda counted: counted.writeTo(self.name).overwritePartitions())
 
     @property
     def _is_hidden(self) -> bool:

@@ -41,7 +41,7 @@ class ParquetTable(Table):
             )
         folder = Folder(self.spark, self.location)
         folder.make()
-        if self._partitions_among(folder.names()) - self._listed_partitions():
+        if self._partitions_among(folder.names()) - self.partitions():
             self.spark.catalog.recoverPartitions(self.name)
         return self
 
@@ -74,18 +74,23 @@ class ParquetTable(Table):
         Files are named after their load, so a replay finds its earlier rows from the file listing.
         """
         rows = batch.rows
-        if batch.may_be_replay and self._listed_partitions():
+        if batch.may_be_replay and self.partitions():
             stored = self._scan().where(F.col("_metadata.file_name").startswith(f"{batch.load_id}-"))
             if not stored.isEmpty():
                 rows = self._declared(rows).exceptAll(self._declared(stored))
         return self.append(rows, batch.load_id)
 
-    def replace(self, rows: DataFrame, partitions: Partitions = ()) -> Written:
-        """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``."""
-        written = self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
-        if emptied := set(partitions) - written.partitions:
-            self._clear(emptied & self._listed_partitions())
-        return written
+    def clear(self, partitions: Partitions) -> None:
+        """Empty the partitions. Dropping one would leave its files, so it is overwritten with nothing first."""
+        nulls = ", ".join("NULL" for name in self.columns if name != self.partitioning.column)
+        for partition in set(partitions) & self.partitions():
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {self._clause(partition)} SELECT {nulls} WHERE false")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {self._clause(partition)}")
+
+    def partitions(self) -> set[str | None]:
+        """The partitions that the catalog knows; no data is read."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return self._partitions_among(row.partition for row in listed)
 
     def rewrite(self, rows: DataFrame, partitions: Partitions) -> Written:
         """Like ``replace``, for rows that derive from the ``partitions`` they replace.
@@ -95,7 +100,7 @@ class ParquetTable(Table):
         """
         if not partitions:
             return Written()
-        if not self._listed_partitions():
+        if not self.partitions():
             return self.replace(rows)
         staged = OwnFolder(self.spark, self._staging_root)
         self._declared(rows).write.parquet(staged.path)
@@ -113,6 +118,9 @@ class ParquetTable(Table):
         staged.mark(_PUBLISHED)
         return written
 
+    def _overwrite(self, rows: DataFrame) -> Written:
+        return self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
+
     def _write(self, rows: DataFrame, mode: str, options: dict[str, object]) -> Written:
         column = self.partitioning.column
 
@@ -127,17 +135,6 @@ class ParquetTable(Table):
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
         return written
 
-    def _clear(self, partitions: Partitions) -> None:
-        """Dropping a partition of an external table leaves its files, so it is overwritten with nothing first."""
-        nulls = ", ".join("NULL" for name in self.columns if name != self.partitioning.column)
-        for partition in partitions:
-            self.spark.sql(f"INSERT OVERWRITE {self.name} {self._clause(partition)} SELECT {nulls} WHERE false")
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {self._clause(partition)}")
-
-    def _listed_partitions(self) -> set[str | None]:
-        """The partitions that the catalog knows."""
-        return self._partitions_among(row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
-
     def _partitions_among(self, folders: Iterable[str]) -> set[str | None]:
         prefix = f"{self.partitioning.column}="
         values = (name.removeprefix(prefix) for name in folders if name.startswith(prefix))

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from matchlens.functions.times import ALL_DAYS, DayRange, utc_day
+from matchlens.functions.times import ALL_DAYS, DayRange, day_order, utc_day
 from matchlens.schemas import Columns, ddl
 
 Partitions = Collection[str | None]
 
+# More than one, since the very newest days tend to hold a few rows from wrong clocks.
+_DAYS_TRIED_FIRST = 4
+
 
 @dataclass(frozen=True)
 class ByDayOf:
@@ -97,8 +100,15 @@ class Table(ABC):
         """Start a stream that adds each of its rows exactly once."""
 
     @abstractmethod
+    def clear(self, partitions: Partitions) -> None:
+        """Empty the partitions."""
+
     def replace(self, rows: DataFrame, partitions: Partitions = ()) -> Written:
         """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``."""
+        written = self._overwrite(rows)
+        if emptied := set(partitions) - written.partitions:
+            self.clear(emptied)
+        return written
 
     def rewrite(self, rows: DataFrame, partitions: Partitions) -> Written:
         """Like ``replace``, for rows that derive from the ``partitions`` they replace. A stop loses none."""
@@ -122,6 +132,18 @@ class Table(ABC):
         """The stored rows of the given partitions."""
         return self._scan().where(self._in_partitions(partitions)).select(*self.columns)
 
+    def read_newest(self, count: int) -> DataFrame:
+        """The newest days, enough of them to hold ``count`` rows. Rows without a day count as the oldest."""
+        days = sorted(self.partitions(), key=day_order, reverse=True)
+        taken = _DAYS_TRIED_FIRST
+        while taken < len(days) and len(self.read_partitions(days[:taken]).select().take(count)) < count:
+            taken *= 2
+        return self.read_partitions(days[:taken])
+
+    def partitions(self) -> set[str | None]:
+        """The stored partitions."""
+        return set(self.partitions_of(self.read()))
+
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions that rows fall in: days or buckets, so a short list."""
         values = rows.select(self.partitioning.value().alias("value")).distinct()
@@ -131,6 +153,10 @@ class Table(ABC):
         """The ``count`` of rows in each stored ``partition``."""
         return self._scan().groupBy(F.col(self.partitioning.column).alias("partition")).count()
 
+    @abstractmethod
+    def _overwrite(self, rows: DataFrame) -> Written:
+        """Replace the partitions that ``rows`` fall in."""
+
     def _scan(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)

@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from matchlens.schemas import MESSAGES, ddl
 from matchlens.sources.dataset import input_path, stream_parquet
@@ -28,7 +29,6 @@ class KafkaTopic:
     topic: str = "raw.telemetry"
     start_at: datetime | None = None
     max_messages_per_batch: int | None = None
-    min_tasks: int | None = None
 
     def options(self) -> dict[str, str]:
         """The connector's options. Offsets that the broker has lost are skipped."""
@@ -40,8 +40,6 @@ class KafkaTopic:
             options["startingOffsets"] = "earliest"
         if self.max_messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)
-        if self.min_tasks:
-            options["minPartitions"] = str(self.min_tasks)
         return options
 
     def sink_options(self) -> dict[str, str]:
@@ -50,11 +48,16 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as they arrive."""
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.options()).load())
+        return self._load(spark, spark.readStream)
 
     def batch(self, spark: SparkSession) -> DataFrame:
         """The messages that the broker holds now."""
-        return from_kafka_records(spark.read.format("kafka").options(**self.options()).load())
+        return self._load(spark, spark.read)
+
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        # Offsets are dealt out evenly to this many tasks, so a busy partition is not left to one.
+        tasks = spark.sparkContext.defaultParallelism
+        return from_kafka_records(reader.format("kafka").options(minPartitions=tasks, **self.options()).load())
 
 
 @dataclass(frozen=True)

@@ -83,13 +83,16 @@ def advance_smoothing(states: DataFrame, shots: DataFrame, alpha: float = 0.2, l
     A stored state goes first in its player's sequence, as a reading that equals the average so far.
     """
     new = shots.withColumns({"is_new": F.lit(True), "is_untimed": F.isnull("event_time"), "readings": F.lit(1)})
+    order = ["is_new", "event_received", "is_untimed", "event_time", "accuracy"]
+    players = OrderedGroups.fit(new, ["player_id"], order)
+    if players.has_piles:
+        players, new = OrderedGroups.fit_numbered(new, ["player_id"], order)
     stored = states.withColumnsRenamed({"last_received": "event_received", "ewma": "accuracy"})
     sequence = stored.withColumn("is_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
-    order = ["is_new", "event_received", "is_untimed", "event_time", "accuracy"]
     # With ewma = alpha * x + (1 - alpha) * before, the excess x - before is (x - ewma) / (1 - alpha).
     is_leap = (F.col("accuracy") - F.col("ewma")) / (1 - alpha) > leap + 1e-9
     return (
-        with_ewma(OrderedGroups.fit(new, ["player_id"], order), sequence, "accuracy", alpha)
+        with_ewma(players, sequence, "accuracy", alpha)
         .groupBy("player_id")
         .agg(
             F.sum("readings").alias("readings"),

@@ -10,6 +10,7 @@ import pytest
 
 import matchlens
 from matchlens.cli.commands import build_parser
+from matchlens.learning.classifiers import cheat_classifier
 from matchlens.schemas import MESSAGES
 from tests.support import add_file, data_dir, event, message_rows, payload
 
@@ -50,6 +51,35 @@ def test_sql_sees_the_tables_of_earlier_commands(run, topic):
     assert "|4|" in run("sql", "SELECT total_events FROM {prefix}silver.live_risk")
 
 
+def test_queries_and_nightly_jobs_run_on_the_stored_raw_table(run, topic):
+    inputs = ("--data", data_dir("sf0.001"))
+    run("ingest", "--files", topic, "--once")
+    assert "|inserted|1|" in run("refresh", "--since", "2025-01-01")
+    assert "|4|1|1|2025-03-10|2025-03-10|" in run("query", "raw_events_summary", *inputs)
+    assert run("query", "stream_model_scoring", *inputs).count("|ann|") == 4
+    assert "|2025-03-10|1|1|1|1|" in run("activity")
+    run("compare-models", *inputs)
+    run("publish")
+    listing = run("tables")
+    assert "|model_scores_daily|7|4|1|" in listing
+    assert "|player_features_latest|9|1|1|" in listing
+
+
+def test_profiles_are_merged_and_followed(run):
+    run("profiles", "--data", data_dir("sf0.001"))
+    run("follow-profiles", "--data", data_dir("sf0.001"), "--once")
+    profiles = "SELECT player_id, nickname, home_region, rank_tier, device_id FROM {prefix}silver."
+    from_history = run("sql", f"{profiles}profile_history WHERE is_current ORDER BY player_id")
+    assert from_history.count("\n") > 10
+    assert from_history == run("sql", f"{profiles}current_profiles WHERE NOT is_deleted ORDER BY player_id")
+
+
+def test_a_saved_classifier_labels_new_sessions(spark, run, topic, tmp_path):
+    cheat_classifier(spark, data_dir("sf0.01"), model_path=str(tmp_path / "model"))
+    run("ingest", "--files", topic, "--once")
+    assert "|ann|s1|" in run("classify", "--model-path", str(tmp_path / "model"))
+
+
 @pytest.mark.parametrize(
     "argv",
     [

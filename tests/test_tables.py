@@ -43,6 +43,20 @@ def test_reading_a_day_prunes_the_others(table):
     assert "InMemoryFileIndex(1 paths)" in executed_plan(today)
 
 
+def test_the_newest_rows_are_found_without_reading_older_days(spark, table):
+    table.append(events(spark, *(event(day * DAY) for day in range(2, 12))))
+    assert [table.read_newest(count).count() for count in (1, 5, 13, 99)] == [4, 8, 13, 13]
+    assert (f"e{11 * DAY}",) in rows_of(table.read_newest(1), "event_id")
+
+
+def test_a_range_holds_days_beyond_pythons_calendar_only_at_an_open_end():
+    days = [None, "-0001-05-01", "2025-03-09", "2025-03-10", "+10000-01-01"]
+    monday = date(2025, 3, 10)
+    assert [day for day in days if day in DayRange()] == days
+    assert [day for day in days if day in DayRange(first=monday)] == days[3:]
+    assert [day for day in days if day in DayRange(last=monday)] == days[1:4]
+
+
 def test_replace_touches_only_its_partitions(spark, table):
     before = data_files(table.location)
     table.replace(events(spark, event(5)), partitions=["2025-03-10", None, "1999-01-01"])
