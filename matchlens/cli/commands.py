@@ -113,8 +113,10 @@ def query(spark: SparkSession, args: Namespace) -> None:
     if args.model_path and "model_path" not in inspect.signature(chosen).parameters:
         raise SystemExit(f"{args.name} trains no model")
     kept = {"model_path": args.model_path} if args.model_path else {}
-    stored = {input_setting("raw_events"): options.lakehouse(spark, args).raw_events().attach().name} if args.root else {}
-    with session_settings(spark, stored):
+    redirected = {}
+    if args.root:
+        redirected[input_setting("raw_events")] = options.lakehouse(spark, args).raw_events().attach().name
+    with session_settings(spark, redirected):
         _deliver(chosen(spark, args.data, **kept), args)
 
 
@@ -157,7 +159,8 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def erase(spark: SparkSession, args: Namespace) -> None:
     """Erase the accounts that the profile changes in --data have deleted from the core tables."""
-    _deliver(erase_players(options.lakehouse(spark, args), deleted_players(read_profile_changes(spark, args.data))), args)
+    players = deleted_players(read_profile_changes(spark, args.data))
+    _deliver(erase_players(options.lakehouse(spark, args), players), args)
 
 
 def profiles(spark: SparkSession, args: Namespace) -> None:
@@ -214,7 +217,8 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(run: Callable, *groups: Callable[[ArgumentParser], None], **details: object) -> ArgumentParser:
-        added = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__, **details)
+        name = run.__name__.replace("_", "-")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **details)
         added.set_defaults(run=run)
         for add_group in (*groups, options.add_session):
             add_group(added)

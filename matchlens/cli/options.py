@@ -54,7 +54,8 @@ def add_lakehouse(parser: ArgumentParser, required: bool = True) -> None:
     group.add_argument("--prefix", default="", help="goes before the namespace names bronze and silver")
     group.add_argument("--iceberg-catalog", help="keep the tables in this Iceberg catalog instead of as Parquet")
     for table in ("raw_table", "anomaly_table", "feature_table"):
-        group.add_argument(f"--{table.replace('_', '-')}", default=getattr(Lakehouse, table), help="default: %(default)s")
+        option = f"--{table.replace('_', '-')}"
+        group.add_argument(option, default=getattr(Lakehouse, table), help="default: %(default)s")
 
 
 def lakehouse(spark: SparkSession, args: Namespace) -> Lakehouse:

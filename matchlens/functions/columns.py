@@ -1,11 +1,21 @@
 """Small combinators for building columns from lists of rules, metrics and fields."""
 
 import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping
+from functools import lru_cache, reduce, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.utils import get_active_spark_context
+
+
+def reusable[**P, T](build: Callable[P, T]) -> Callable[P, T]:
+    """Keep the columns that a function builds for as long as their Spark context runs.
+
+    Every step of building a column is a call to the JVM, and streams build the same ones for each batch.
+    """
+    built = lru_cache(lambda _context, *args, **options: build(*args, **options))
+    return wraps(build)(lambda *args, **options: built(get_active_spark_context(), *args, **options))
 
 
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
@@ -28,6 +38,7 @@ def sum_of(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
+@reusable
 def present(*names: str) -> Column:
     """True where none of the named columns is null. Unlike ``dropna``, this filter reaches the scan."""
     return all_of(F.isnotnull(name) for name in names)
@@ -69,6 +80,7 @@ def logistic(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 
 
+@reusable
 def checked_int(name: str) -> Column:
     """The named column as an int. A value that does not fit fails the query, with or without ANSI mode."""
     narrowed = F.col(name).try_cast("int")

@@ -10,12 +10,11 @@ field is then converted on its own.
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.functions.columns import any_of, first_match, present, record
+from matchlens.functions.columns import any_of, first_match, present, record, reusable
 from matchlens.schemas import WIRE_FIELDS, ddl, subset
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
@@ -43,13 +42,10 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = tuple(WIRE_FIELD
     ``is_object`` says that the value is one complete UTF-8 JSON object; if not, all fields are null.
     ``is_mistyped`` says that a field held a value of the wrong type; only that field is null.
     """
-    typed = F.col("_typed")
-    well_typed = F.array(record(_event=_content(typed), is_mistyped=False))
-    findings = F.when(typed["fault"].isNull(), well_typed).otherwise(_salvaged(tuple(fields)))
     return (
         messages.withColumn("_typed", _parse_frame(utf8("msg_value"), f"struct<{ddl(subset(WIRE_FIELDS, *fields))}>"))
         # Filters cannot move below a generator, where each would parse the payload once more.
-        .select(*messages.columns, F.inline(findings))
+        .select(*messages.columns, F.inline(_findings(tuple(fields))))
         .select(*messages.columns, "_event.*", present("_event").alias("is_object"), "is_mistyped")
     )
 
@@ -82,9 +78,16 @@ def describe_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-@cache
-def _salvaged(fields: tuple[str, ...]) -> Column:
-    """An array of one finding for a payload that failed the typed parse, with each field converted on its own.
+@reusable
+def _findings(fields: tuple[str, ...]) -> Column:
+    """An array of one struct: the ``_event`` in a payload, and whether it ``is_mistyped``."""
+    typed = F.col("_typed")
+    well_typed = F.array(record(_event=_content(typed), is_mistyped=False))
+    return F.when(typed["fault"].isNull(), well_typed).otherwise(_salvaged(fields))
+
+
+def _salvaged(fields: Sequence[str]) -> Column:
+    """The findings for a payload that failed the typed parse, with each field converted on its own.
 
     Inside ``transform`` this rare case stays out of the generated code, which it would make too long for the JIT.
     """

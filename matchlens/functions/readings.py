@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.functions.columns import present, stacked
+from matchlens.functions.columns import present, reusable, stacked
 from matchlens.schemas import METRICS
 
 # The greatest reading that a working client can report; anything beyond is a glitch, not evidence.
@@ -24,6 +24,7 @@ def readings(events: DataFrame, keep: Sequence[str], metrics: Sequence[str] = ME
     return events.select(*keep, stacked(values, "metric", "metric_value")).where(present("metric_value"))
 
 
+@reusable
 def plausible(metric: str) -> Column:
     """A metric's value, null where it is out of range."""
     value = F.col(metric)

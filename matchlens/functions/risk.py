@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchlens.functions.columns import sum_of
+from matchlens.functions.columns import reusable, sum_of
 
 # The metrics whose means, as `avg_<metric>` columns, go into the score along with `total_anomalies`.
 RISK_METRICS = ("accuracy", "reaction_time_ms", "movement_speed")
@@ -22,6 +22,7 @@ def risk_terms() -> dict[str, Column]:
     }
 
 
+@reusable
 def risk_score() -> Column:
     """The sum of the terms, null if a mean is. It is not clamped, and honest players usually land below zero."""
     return sum_of(risk_terms().values())

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchlens.functions.columns import any_of, first_match, is_true
+from matchlens.functions.columns import any_of, first_match, is_true, reusable
 from matchlens.schemas import METRICS
 
 COMPARATORS = {">": operator.gt, "<": operator.lt}
@@ -31,6 +31,7 @@ class Rule:
         """True where ``value`` lies beyond the limit, null where it is null."""
         return COMPARATORS[self.comparator](value, self.threshold)
 
+    @reusable
     def holds(self) -> Column:
         """True for events that break the rule."""
         return self.broken_by(F.col(self.metric))
@@ -69,18 +70,22 @@ class RuleBook:
         rules = (replace(rule, threshold=thresholds.get(rule.metric, rule.threshold)) for rule in self.rules)
         return replace(self, rules=tuple(rules))
 
+    @reusable
     def any_holds(self) -> Column:
         """A filter for anomalous events, in the plain form that is pushed down to the scan."""
         return any_of(rule.holds() for rule in self.rules)
 
+    @reusable
     def anomaly_type(self) -> Column:
         """The type that the first broken rule gives."""
         return first_match((rule.holds(), rule.anomaly_type) for rule in self.rules)
 
+    @reusable
     def anomaly_reason(self) -> Column:
         """The reading that broke the first rule."""
         return first_match((rule.holds(), rule.reason()) for rule in self.rules)
 
+    @reusable
     def severity(self) -> Column:
         """The gravest grade reached, whichever rule flagged the event."""
         return first_match(((grade.reached(), grade.name) for grade in self.severities), self.lowest_severity)
@@ -102,6 +107,7 @@ BUILT_IN = RuleBook(
 )
 
 
+@reusable
 def is_anomaly(rules: RuleBook = BUILT_IN) -> Column:
     """Whether an event breaks any rule. Never null."""
     return is_true(rules.any_holds())

@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchlens.functions.columns import is_true
+from matchlens.functions.columns import is_true, reusable
 
 LATENESS_SECONDS = 300
 
@@ -21,6 +21,7 @@ def utc_day(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _DAY_SECONDS).cast("int"))
 
 
+@reusable
 def midnight(day: date | str, days_later: int = 0) -> Column:
     """The instant at which a UTC day starts."""
     days = F.unix_date(F.lit(str(day)).cast("date")).cast("long") + days_later
@@ -32,16 +33,19 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6
 
 
+@reusable
 def lag_seconds() -> Column:
     """How long after its own time an event was stored; negative when the client's clock runs ahead."""
     return seconds_between("event_time", "event_received")
 
 
+@reusable
 def is_timely() -> Column:
     """Whether an event's time is within the lateness bound of its arrival, on either side. Never null."""
     return is_true(F.abs(lag_seconds()) <= LATENESS_SECONDS)
 
 
+@reusable
 def arrived_same_day() -> Column:
     """True for events that were stored before the day of their own time ended."""
     return utc_day("event_received") <= utc_day("event_time")

@@ -44,7 +44,7 @@ def merge_profile_changes(lakehouse: Lakehouse, load: DataFrame) -> None:
     history = history_table(lakehouse).create()
     buckets = change_log.append(load).partitions
     players = load.select("player_id").distinct()
-    versions = build_history(look_up(change_log.read_partitions(buckets), players, ["player_id"], "semi"))
+    versions = build_history(change_log.read_partitions(buckets), only=players)
     untouched = look_up(history.read_partitions(buckets), players, ["player_id"], "anti")
     history.rewrite(untouched.unionByName(versions), buckets)
 

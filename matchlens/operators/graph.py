@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions.columns import is_true, record, unfold
+from matchlens.operators.groups import oversized_groups
 from matchlens.operators.joins import look_up
 from matchlens.sources.folders import materialise
 
@@ -89,8 +90,8 @@ def count_partners(memberships: DataFrame, keys: Sequence[str], crowd_size: int
     The memberships must be distinct and cheap to read. Partners are listed one by one only in groups
     of at most ``crowd_size``. In larger ones, members of the very same crowds are counted as one cohort.
     """
-    crowds = materialise(memberships.groupBy(*keys).count().where(F.col("count") > crowd_size).drop("count"))
-    if crowds.isEmpty():
+    crowds = oversized_groups(memberships, keys, crowd_size)
+    if crowds is None:
         return _listed_partners(memberships.withColumn("crowds", F.array()), keys)
 
     in_crowds = look_up(memberships, crowds, keys, "semi").groupBy("member")

@@ -14,17 +14,16 @@ from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from matchlens.functions.columns import aliased
 from matchlens.functions.times import EXACT_JSON_TIMES
+from matchlens.operators.groups import max_group_rows
 from matchlens.operators.joins import look_up
 from matchlens.sources.folders import materialise
 
-GROUP_ROWS_SETTING = "spark.matchlens.maxGroupRows"
-
 SEGMENT = "_segment"
 # Spark's sort looks at the first eight bytes first, which ids like `player_1234` all share, so a hash leads.
 _SORT_HASH = "_sort_hash"
@@ -39,11 +38,6 @@ _MAX_SEGMENTS = 16_384
 _SAMPLES_PER_SEGMENT = 32
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The size from which a group is split over several tasks."""
-    return int(spark.conf.get(GROUP_ROWS_SETTING, "200000"))
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by the ``keys`` columns and sorted ascending by the ``order`` columns.
@@ -185,7 +179,8 @@ class OrderedGroups:
 
     def carry(self, labelled: DataFrame, segments: DataFrame, carried: Mapping[str, Column]) -> DataFrame:
         """Hand columns of the segment summaries to the segments' rows. The cap on cuts bounds this broadcast."""
-        return look_up(labelled, F.broadcast(segments.select(*self.task_keys, *aliased(carried))), self.task_keys, "left")
+        summaries = segments.select(*self.task_keys, *aliased(carried))
+        return look_up(labelled, F.broadcast(summaries), self.task_keys, "left")
 
     def _with_segment(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(SEGMENT, self.segment) if self.is_split and SEGMENT not in rows.columns else rows

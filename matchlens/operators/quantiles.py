@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.columns import aliased, present
 from matchlens.functions.readings import readings
+from matchlens.operators.groups import oversized_groups
 from matchlens.operators.joins import look_up
-from matchlens.operators.ordered import OrderedGroups, max_group_rows
+from matchlens.operators.ordered import OrderedGroups
 from matchlens.sources.folders import materialise
 
 
@@ -20,8 +21,8 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def with_places(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to a histogram each value's ``last_place`` in ascending order, from 1, and its ``group_size``."""
-    copies = F.col("copies")
-    return OrderedGroups.fit(counts, keys, ["value"]).running_sums(counts, {"last_place": copies}, {"group_size": copies})
+    copies, ascending = F.col("copies"), OrderedGroups.fit(counts, keys, ["value"])
+    return ascending.running_sums(counts, {"last_place": copies}, {"group_size": copies})
 
 
 def percentile(percent: int) -> Column:
@@ -40,9 +41,8 @@ def column_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
 
     Groups that are counted to fit a task sort their values in memory. The others go through histograms.
     """
-    sizes = rows.groupBy(*keys).count()
-    large = materialise(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).drop("count"))
-    if large.isEmpty():
+    large = oversized_groups(rows, keys)
+    if large is None:
         return _medians_in_memory(rows, keys, columns)
     by_metric = [*keys, "metric"]
     counts = histogram(readings(look_up(rows, large, keys, "semi"), keys, columns), by_metric, "metric_value")

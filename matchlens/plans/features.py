@@ -7,7 +7,7 @@ day, which is given no anomalies, since they cannot be held against anyone.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlens.functions.columns import aliased, checked_int, present, sum_of
+from matchlens.functions.columns import aliased, checked_int, present, reusable, sum_of
 from matchlens.functions.readings import mean_parts, means_of_parts
 from matchlens.functions.risk import RISK_METRICS, ranked_risk, risk_factors, risk_score
 from matchlens.functions.rules import is_anomaly
@@ -72,15 +72,17 @@ def player_days(events: DataFrame) -> DataFrame:
     return _with_scores(per_day.agg(*_event_totals(), *means, count_anomalies().alias("total_anomalies")))
 
 
-def _event_totals() -> list[Column]:
+@reusable
+def _event_totals() -> tuple[Column, ...]:
     folded = (fold(source).alias(name) for name, (fold, source) in _FOLDED.items())
-    return [F.count("event_id").alias("total_events"), *folded]
+    return F.count("event_id").alias("total_events"), *folded
 
 
 def _with_scores(totals: DataFrame) -> DataFrame:
     """Add the kill/death ratio and the risk score, and narrow the totals to the table's ints."""
     scores = {"kd_ratio": F.try_divide("total_kills", F.col("total_deaths") + 1), "risk_score": risk_score()}
-    return totals.withColumns(scores | {name: checked_int(name) for name in totals.columns if name.startswith("total_")})
+    narrowed = {name: checked_int(name) for name in totals.columns if name.startswith("total_")}
+    return totals.withColumns(scores | narrowed)
 
 
 def explain_risk(days: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.columns import present
 from matchlens.operators.as_of import join_as_of
+from matchlens.operators.joins import look_up
 from matchlens.operators.ordered import OrderedGroups
 from matchlens.operators.ranking import latest
 from matchlens.plans.anomalies import detect_anomalies
@@ -26,9 +27,14 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return latest(changes, ["player_id"], ["changed_at", "change_id"])
 
 
-def build_history(changes: DataFrame) -> DataFrame:
-    """The type 2 history: one row per version of a profile, valid from one change to the next that alters it."""
+def build_history(changes: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The type 2 history: one row per version of a profile, valid from one change to the next that alters it.
+
+    ``only`` may list the distinct players whose history is wanted.
+    """
     players = OrderedGroups.fit(changes, ["player_id"], ["changed_at"])
+    if only is not None:
+        changes = look_up(changes, only, ["player_id"], "semi")
     effective = latest(changes, ["player_id", "changed_at"], ["change_id"])
     turns = players.neighbours(
         effective.select("player_id", "changed_at", "change_id", _profile()),

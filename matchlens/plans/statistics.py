@@ -1,11 +1,12 @@
 """Statistical anomalies: readings judged against a player's own past or against a population."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlens.functions.columns import first_match, present
 from matchlens.functions.readings import readings
 from matchlens.functions.rules import BUILT_IN, RuleBook
+from matchlens.operators.clipping import sigma_clip
 from matchlens.operators.joins import look_up
 from matchlens.operators.ordered import OrderedGroups
 from matchlens.operators.quantiles import histogram, medians, with_places
@@ -16,8 +17,6 @@ from matchlens.sources.folders import materialise
 
 # Scales a median absolute deviation so that it estimates the standard deviation of normal data.
 _MAD_SCALE = 0.6745
-_CLIPPING_SLACK = 1e-9
-_BASELINE = ["metric", "weapon_id"]
 
 
 def _player_readings(events: DataFrame) -> tuple[OrderedGroups, DataFrame]:
@@ -63,7 +62,8 @@ def flag_smoothed(events: DataFrame, alpha: float = 0.2, rules: RuleBook = BUILT
 def flag_weapon_outliers(events: DataFrame, limit: float = 3.5) -> DataFrame:
     """Events whose accuracy lies far above the weapon's median, measured in median absolute deviations."""
     weapon = ["weapon_id"]
-    shots = events.select("event_id", "event_time", "player_id", *weapon, "accuracy").where(present(*weapon, "accuracy"))
+    shown = ("event_id", "event_time", "player_id", *weapon, "accuracy")
+    shots = events.where(present(*weapon, "accuracy")).select(*shown)
     counts = histogram(shots, weapon, "accuracy")
     centred = look_up(counts, medians(counts, weapon, "weapon_median"), weapon)
     deviations = materialise(centred.withColumn("value", F.abs(F.col("value") - F.col("weapon_median"))))
@@ -108,56 +108,10 @@ def measure_version_drift(events: DataFrame) -> DataFrame:
 
 
 def clip_baselines(events: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
-    """Mean and spread per metric and weapon after outliers are removed again and again (sigma clipping).
-
-    What a group keeps is always an interval of values, so a pass carries two bounds per group, reads a
-    histogram instead of the events, and skips the groups that have nothing left to remove.
-    """
-    counts = histogram(readings(events, ["weapon_id"]), _BASELINE, "metric_value")
-    state = materialise(_describe(counts).withColumns({"value_count": F.col("kept_count"), "rounds": F.lit(0)}))
-
-    def is_outlier(name: str) -> Column:
-        return F.abs(F.col(name) - F.col("baseline_mean")) > deviations * F.col("baseline_sd") + _CLIPPING_SLACK
-
-    has_outliers = is_outlier("least") | is_outlier("greatest")
-    survives = F.col("value").between(F.col("least"), F.col("greatest")) & ~is_outlier("value")
-    for _ in range(max_passes):
-        unsettled = state.where(has_outliers)
-        if unsettled.isEmpty():
-            break
-        kept = look_up(counts, unsettled, _BASELINE).where(survives).withColumn("rounds", F.col("rounds") + 1)
-        state = materialise(state.where(~has_outliers).unionByName(_describe(kept, "value_count", "rounds")))
-    return state.select(*_BASELINE, "value_count", "kept_count", "rounds", "baseline_mean", "baseline_sd")
-
-
-def _describe(counts: DataFrame, *carried: str) -> DataFrame:
-    """The size, extremes, mean and population standard deviation of each baseline's histogram.
-
-    Spark's variance is numerically stable but takes no weights. Values are therefore first grouped by
-    their number of copies, of which n readings can have at most sqrt(2n) different ones.
-    """
-    size, mean = F.col("size"), F.col("mean")
-    whole = Window.partitionBy(*_BASELINE)
-    return (
-        counts.groupBy(*_BASELINE, *carried, "copies")
-        .agg(
-            F.sum("copies").alias("size"),
-            F.avg("value").alias("mean"),
-            F.var_pop("value").alias("variance"),
-            F.min("value").alias("least"),
-            F.max("value").alias("greatest"),
-        )
-        .withColumn("baseline_mean", F.sum(size * mean).over(whole) / F.sum(size).over(whole))
-        .withColumn("squares", size * (F.col("variance") + (mean - F.col("baseline_mean")) ** 2))
-        .groupBy(*_BASELINE, *carried)
-        .agg(
-            F.sum(size).alias("kept_count"),
-            F.min("least").alias("least"),
-            F.max("greatest").alias("greatest"),
-            F.first("baseline_mean").alias("baseline_mean"),
-            F.sqrt(F.sum("squares") / F.sum(size)).alias("baseline_sd"),
-        )
-    )
+    """Mean and spread per metric and weapon after outliers are removed again and again."""
+    baseline = ["metric", "weapon_id"]
+    counts = histogram(readings(events, ["weapon_id"]), baseline, "metric_value")
+    return sigma_clip(counts, baseline, deviations, max_passes)
 
 
 def rolling_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from matchlens.functions.columns import reusable
 from matchlens.functions.times import ALL_DAYS, DayRange, day_order, utc_day
 from matchlens.schemas import Columns, ddl
 
@@ -32,6 +33,7 @@ class ByDayOf:
     column: str = "event_date"
     data_type: ClassVar[str] = "date"
 
+    @reusable
     def value(self) -> Column:
         """The partition that a row falls in."""
         return utc_day(self.timestamp)
@@ -44,6 +46,7 @@ class ByDate:
     column: str
     data_type: ClassVar[str] = "date"
 
+    @reusable
     def value(self) -> Column:
         """The partition that a row falls in."""
         return F.col(self.column)
@@ -57,6 +60,7 @@ class ByPlayer:
     column: ClassVar[str] = "player_bucket"
     data_type: ClassVar[str] = "int"
 
+    @reusable
     def value(self) -> Column:
         """The partition that a row falls in."""
         return F.pmod(F.xxhash64("player_id"), self.buckets).cast("int")
@@ -176,8 +180,13 @@ class Table(ABC):
     def _counted_write(self, rows: DataFrame, write: Callable[[DataFrame], None]) -> Written:
         """Call ``write``, counting rows and partitions as they pass instead of in a second job."""
         seen = Observation()
-        # The struct keeps the null partition, which a set of bare values would leave out.
-        values = F.collect_set(F.struct(self.partitioning.value().alias("value")))["value"]
-        write(rows.observe(seen, F.count("*").alias("rows"), values.cast("array<string>").alias("partitions")))
+        write(rows.observe(seen, *_write_metrics(self.partitioning)))
         counted = seen.get
         return Written(counted["rows"], frozenset(counted["partitions"]))
+
+
+@reusable
+def _write_metrics(partitioning: Partitioning) -> tuple[Column, Column]:
+    # The struct keeps the null partition, which a set of bare values would leave out.
+    values = F.collect_set(F.struct(partitioning.value().alias("value")))["value"]
+    return F.count("*").alias("rows"), values.cast("array<string>").alias("partitions")

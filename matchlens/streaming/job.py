@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchlens.functions.times import LATENESS_SECONDS, is_timely
 from matchlens.operators.combiners import thin_repeats
-from matchlens.operators.ordered import max_group_rows
+from matchlens.operators.groups import max_group_rows
 from matchlens.schemas import EVENT_IDENTITY, METRICS
 from matchlens.session import session_settings
 from matchlens.sources.batches import MicroBatch, start_batches

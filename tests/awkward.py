@@ -132,7 +132,8 @@ def _profile_changes(rng: random.Random) -> list[dict]:
         change = {"change_id": change_id, "player_id": _player(rng), "is_deleted": rng.random() < 0.25}
         change |= {"changed_at": _moment(rng), "received_at": _moment(rng)}
         device = rng.choice((None, None, None, "", "", f"d{rng.randint(0, 25)}"))
-        rows.append(change | ({} if change["is_deleted"] else {"nickname": rng.choice(("n", None)), "device_id": device}))
+        profile = {} if change["is_deleted"] else {"nickname": rng.choice(("n", None)), "device_id": device}
+        rows.append(change | profile)
     return rows + rng.choices(rows, k=30)
 
 
@@ -172,7 +173,11 @@ def _rules(rng: random.Random) -> list[dict]:
 
 
 def _models(rng: random.Random) -> list[dict]:
-    useless = [None, {"metric": "accuracy", "center": None, "weight": 1.0}, {"metric": "x", "center": 0.0, "weight": 1.0}]
+    useless = [
+        None,
+        {"metric": "accuracy", "center": None, "weight": 1.0},
+        {"metric": "x", "center": 0.0, "weight": 1.0},
+    ]
     return [
         {
             "model_id": model_id,

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from matchlens.operators.ordered import GROUP_ROWS_SETTING
+from matchlens.operators.groups import GROUP_ROWS_SETTING
 from matchlens.session import build_session, session_settings
 from matchlens.sources.lakehouse import Lakehouse
 from matchlens.streaming.job import StreamJob

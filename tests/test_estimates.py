@@ -8,10 +8,12 @@ from collections import Counter, defaultdict
 import pytest
 
 from matchlens.jobs.activity import approx_active_players
+from matchlens.operators.groups import GROUP_ROWS_SETTING
 from matchlens.plans.reports import raw_events_preview
 from matchlens.plans.statistics import clip_baselines
 from matchlens.plans.traffic import approx_metric_quantiles
 from matchlens.schemas import METRICS
+from matchlens.session import session_settings
 from matchlens.sources.dataset import read_events
 from tests import awkward
 from tests.support import assert_close, data_dir, event, events, rows_of, run_statement
@@ -23,7 +25,8 @@ def folder(request, spark, tmp_path) -> str:
 
 
 def test_active_players_are_within_five_percent(spark, folder):
-    estimates, exact = rows_of(approx_active_players(spark, folder)), rows_of(run_statement("exact_active_players", folder))
+    estimates = rows_of(approx_active_players(spark, folder))
+    exact = rows_of(run_statement("exact_active_players", folder))
     assert [row[0] for row in estimates] == [row[0] for row in exact]
     for estimated, counted in zip(estimates, exact, strict=True):
         assert estimated[1:] == pytest.approx(counted[1:], rel=0.05)
@@ -57,7 +60,8 @@ def clip(values: list[float]) -> tuple:
     return len(values), len(kept), passes, statistics.fmean(kept), statistics.pstdev(kept)
 
 
-def test_clipping_equals_the_plain_loop(spark):
+@pytest.mark.parametrize("group_rows", [0, 50, 1000])
+def test_clipping_equals_the_plain_loop(spark, group_rows):
     rng = random.Random(1)
     by_weapon = {
         "constant": [0.1] * 30,
@@ -68,7 +72,8 @@ def test_clipping_equals_the_plain_loop(spark):
     }
     unread = dict.fromkeys(METRICS)
     rows = (event(**unread) | {"weapon_id": weapon, "accuracy": x} for weapon, xs in by_weapon.items() for x in xs)
-    baselines = clip_baselines(events(spark, *rows, event(weapon_id="never fired", **unread)))
+    with session_settings(spark, {GROUP_ROWS_SETTING: group_rows}):
+        baselines = clip_baselines(events(spark, *rows, event(weapon_id="never fired", **unread)))
     assert_close(rows_of(baselines), [("accuracy", weapon, *clip(values)) for weapon, values in by_weapon.items()])
 
 

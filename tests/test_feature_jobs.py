@@ -32,9 +32,9 @@ def test_a_day_is_aggregated_joined_and_scored(lakehouse):
         event(DAY, accuracy=0.99),
     )
     assert run_daily_features(lakehouse, "2025-03-10") == DailyRun(MONDAY, 2)
-    shown = ("player_id", "total_sessions", "total_events", "kd_ratio", "total_anomalies", "anomaly_types", "risk_score")
+    shown = ("total_sessions", "total_events", "kd_ratio", "total_anomalies", "anomaly_types", "risk_score")
     assert_close(
-        rows_of(lakehouse.player_features().read(), *shown),
+        rows_of(lakehouse.player_features().read(), "player_id", *shown),
         [("ann", 2, 2, 2.0, 1, ["aimbot", "speedhack"], 0.2 + 0.0 + 0.4 + 0.1), (None, 1, 1, None, 0, None, None)],
     )
 

@@ -92,7 +92,8 @@ def test_a_failing_sink_fails_the_job_and_stops_the_others(spark, job, topic):
 def test_running_the_workflow_again_adds_nothing(lakehouse, topic):
     produce(topic, HONEST, CHEATING)
     first = run_workflow(lakehouse, topic)
-    assert {name: len(rows) for name, rows in first.items()} == {"latest-events": 2, "latest-anomalies": 1, "daily-risk": 1}
+    lengths = {name: len(rows) for name, rows in first.items()}
+    assert lengths == {"latest-events": 2, "latest-anomalies": 1, "daily-risk": 1}
     assert run_workflow(lakehouse, topic) == first
 
 
@@ -101,7 +102,8 @@ def test_quarantine_keeps_the_bytes_of_bad_messages_across_restarts(spark, job,
     for _ in range(2):
         job.wait(start_quarantine(topic.stream(spark), job))
     assert rows_of(job.read_log("bronze", "accepted_events"), "msg_offset", "event_id") == [(0, "e0")]
-    assert rows_of(job.read_log("bronze", "quarantined_messages"), "status", "msg_value") == [("not_object", b"\xff\x00")]
+    quarantined = job.read_log("bronze", "quarantined_messages")
+    assert rows_of(quarantined, "status", "msg_value") == [("not_object", b"\xff\x00")]
 
 
 def test_kafka_sinks_all_start_at_the_same_place_and_skip_lost_offsets():

@@ -160,7 +160,9 @@ def test_training_labels_ignore_later_reviews(spark):
     ]
 
 
-@pytest.mark.parametrize(("verdicts", "possible"), [([], {None}), ([True], {"cheater"}), ([True, False], {"cheater", "clean"})])
+@pytest.mark.parametrize(
+    ("verdicts", "possible"), [([], {None}), ([True], {"cheater"}), ([True, False], {"cheater", "clean"})]
+)
 def test_sessions_without_readings_are_scored_however_few_the_labels(spark, model_path, verdicts, possible):
     played = events(spark, *(event(session_id=str(number), **dict.fromkeys(METRICS)) for number in range(3)))
     rows = [(number, "ann", str(number), at(0), verdict, None) for number, verdict in enumerate(verdicts)]

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.operators.as_of import join_as_of
-from matchlens.operators.ordered import BEFORE_HERE, GROUP_ROWS_SETTING, WHOLE_GROUP, OrderedGroups
+from matchlens.operators.groups import GROUP_ROWS_SETTING
+from matchlens.operators.ordered import BEFORE_HERE, WHOLE_GROUP, OrderedGroups
 from matchlens.operators.quantiles import column_medians, histogram, percentile, with_places
 from matchlens.operators.smoothing import with_ewma
 from matchlens.session import session_settings

@@ -42,8 +42,8 @@ def test_anything_but_one_whole_object_gives_no_fields(spark):
 
 
 def test_ints_take_only_whole_numbers_that_fit(spark):
-    expected = {"3": 3, "-2147483648": -(2**31), "2147483648": None, "3.0": None, "3e0": None, '"3"': None, "true": None}
-    check_field(spark, "kills", expected)
+    refused = dict.fromkeys(("2147483648", "3.0", "3e0", '"3"', "true"))
+    check_field(spark, "kills", {"3": 3, "-2147483648": -(2**31), **refused})
 
 
 def test_doubles_take_any_unquoted_number(spark):
@@ -91,7 +91,8 @@ def _expected(value: bytes) -> tuple:
     if not isinstance(fields, dict):
         return (False, *[None] * len(WIRE_FIELDS))
     accepted = {"string": (str,), "int": (int,), "double": (int, float), "boolean": (bool,)}
-    return (True, *(fields.get(name) if type(fields.get(name)) in accepted[kind] else None for name, kind in WIRE_FIELDS.items()))
+    sent = ((fields.get(name), accepted[kind]) for name, kind in WIRE_FIELDS.items())
+    return (True, *(field if type(field) in types else None for field, types in sent))
 
 
 def test_randomly_damaged_messages_decode_as_in_python(spark):

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from matchlens.operators.ordered import GROUP_ROWS_SETTING
+from matchlens.operators.groups import GROUP_ROWS_SETTING
 from matchlens.queries import find_queries
 from matchlens.session import session_settings
 from matchlens.sources.replay import MIN_SLICES_SETTING

@@ -34,7 +34,10 @@ def encode(spark, schema_id: int, schema_text: str, **values: object) -> bytes:
 @pytest.mark.parametrize(
     ("text", "problem"),
     [
-        (definition({"name": "accuracy", "type": ["null", "string"]}), "accuracy is double and cannot be read from string"),
+        (
+            definition({"name": "accuracy", "type": ["null", "string"]}),
+            "accuracy is double and cannot be read from string",
+        ),
         (definition({"name": "kills", "type": "long"}), "kills is int and cannot be read from long"),
         (definition(required=REQUIRED_FIELDS[1:]), "lacks the required event_id"),
         (definition({"name": "extra", "type": "Unknown"}), "not a usable record schema"),

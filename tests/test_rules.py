@@ -11,7 +11,8 @@ from tests.support import assert_same_rows, data_dir, event, events, frame, rows
 
 
 def classify(spark, rules=BUILT_IN, **metrics: float | None) -> tuple | None:
-    found = rows_of(detect_anomalies(events(spark, event(**metrics)), rules), "anomaly_type", "anomaly_reason", "severity")
+    anomalies = detect_anomalies(events(spark, event(**metrics)), rules)
+    found = rows_of(anomalies, "anomaly_type", "anomaly_reason", "severity")
     return found[0] if found else None
 
 
