@@ -1,71 +1,68 @@
 """Finding kinds of cheating that neither the rules nor the moderators have seen yet.
 
-Rules look at single events, so a cheat that stays just under every limit slips through. Over a whole
-session it still shows: in a level or a steadiness that cleared players do not have.
+Rules look at single events, so a cheat that stays just under every limit, or lies about its speed, slips
+through. Over a whole session it still shows: in a level, a steadiness or moves that cleared players lack.
 """
 
 from collections.abc import Iterator
+from decimal import ROUND_CEILING, ROUND_FLOOR, Context
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.functions.columns import aliased, record
 from matchlens.functions.readings import plausible
-from matchlens.functions.rules import is_anomaly
-from matchlens.plans.sessions import in_sessions
+from matchlens.functions.rules import BUILT_IN, is_anomaly
+from matchlens.plans.sessions import find_impossible_moves, in_sessions
 from matchlens.plans.verdicts import session_verdicts
 from matchlens.schemas import METRICS, SESSION
 from matchlens.sources.dataset import read_events, read_reviews
 from matchlens.sources.folders import materialise
 
-# In normal data these quantiles lie one standard deviation below, at and above the mean.
-_ONE_DEVIATION = [0.1587, 0.5, 0.8413]
+_STANDINGS = ("unseen", "cleared", "confirmed")
 _TRAITS = "array<struct<strength: double, condition: string>>"
 
 
 def session_signals(events: DataFrame, reviews: DataFrame, min_events: int = 8) -> DataFrame:
-    """The mean and spread of the readings in every session that is long enough, and the session's ``standing``.
+    """What can be measured of each session that is long enough and that no rule flags.
 
-    That is 'cleared' or 'confirmed' by its verdict, else 'flagged' if it broke a rule, else 'unseen'.
+    Its ``standing`` is 'cleared' or 'confirmed' by its verdict, which may name a ``cheat_type``, else 'unseen'.
     """
     signals = {
         **{f"avg_{metric}": F.avg(plausible(metric)) for metric in METRICS},
         **{f"sd_{metric}": F.stddev_samp(plausible(metric)) for metric in METRICS},
         "avg_damage_dealt": F.avg("damage_dealt"),
     }
-    standing = (
-        F.when(F.col("is_cheater"), "confirmed")
-        .when(~F.col("is_cheater"), "cleared")
-        .when(F.col("is_flagged"), "flagged")
-        .otherwise("unseen")
-    )
+    leaps = find_impossible_moves(events).groupBy(*SESSION).agg(F.count("*").alias("leaps"))
+    leap_share = (F.zeroifnull("leaps") / F.col("events")).alias("impossible_move_share")
+    standing = F.when(F.col("is_cheater"), "confirmed").when(~F.col("is_cheater"), "cleared").otherwise("unseen")
     return (
         in_sessions(events)
         .groupBy(*SESSION)
         .agg(*aliased(signals), F.count("*").alias("events"), F.bool_or(is_anomaly()).alias("is_flagged"))
-        .where(F.col("events") >= min_events)
+        .where((F.col("events") >= min_events) & ~F.col("is_flagged"))
+        .join(leaps, SESSION, "left")
         .join(session_verdicts(reviews), SESSION, "left")
-        .select(*SESSION, standing.alias("standing"), *signals)
+        .select(*SESSION, standing.alias("standing"), "cheat_type", *signals, leap_share)
     )
 
 
-def propose_rules(sessions: DataFrame, deviations: float = 3.0, min_players: int = 2) -> DataFrame:
-    """One row per kind of odd behaviour that at least ``min_players`` players show in unseen sessions.
+def propose_rules(sessions: DataFrame, rarity: float = 0.02, min_players: int = 2, min_lift: float = 1.5) -> DataFrame:
+    """One row per kind of odd behaviour that recurs in the unseen among ``session_signals``.
 
-    A trait is a signal more than ``deviations`` robust standard deviations from the cleared sessions'
-    median, and a session's kind is its one or two strongest traits. ``proposed_rule`` states the kind
-    as a filter on ``session_signals``, and is tried on all sessions: a good rule finds far more
-    ``unseen_sessions`` than the ``expected_sessions`` that honest play explains, and few cleared ones.
+    A trait is a signal beyond what all but ``rarity`` of the cleared sessions show, and a session's kind is
+    its one or two strongest traits. ``proposed_rule`` states the kind as a filter on the signals. It is
+    proposed if it is the kind of ``min_players`` players, and finds at least ``min_lift`` times as many
+    ``unseen_sessions`` as the ``expected_sessions`` that honest play explains. ``resembles`` is the usual
+    type of the confirmed cheats that it finds; null means that moderators have named nothing like it.
     """
-    signals = sessions.drop(*SESSION, "standing").columns
-    has_standing = {name: F.col("standing") == name for name in ("unseen", "cleared", "confirmed")}
+    signals = sessions.drop(*SESSION, "standing", "cheat_type").columns
+    has_standing = {name: F.col("standing") == name for name in _STANDINGS}
     sizes = {name: F.count_if(condition) for name, condition in has_standing.items()}
-    quantiles = {
-        name: F.approx_percentile(F.when(has_standing["cleared"], F.col(name)), _ONE_DEVIATION) for name in signals
-    }
-    baseline = sessions.agg(*aliased(quantiles | sizes)).first()
+    ranges = {name: _honest_range(F.when(has_standing["cleared"], F.col(name)), rarity) for name in signals}
+    baseline = sessions.agg(*aliased(ranges | sizes)).first()
 
-    traits = F.array(*(trait for name in signals for trait in _traits(name, baseline, deviations))).cast(_TRAITS)
+    traits = F.array(*(trait for name in signals for trait in _traits(name, baseline[name]))).cast(_TRAITS)
     strongest_first = F.sort_array(F.filter(traits, lambda trait: trait["strength"] > 0), asc=False)["condition"]
     is_typical = has_standing["unseen"] & (F.col("proposed_rule") == _as_rule(F.slice("traits", 1, 2)))
     # Half a session is added so that a rule without a false alarm so far is not taken for flawless.
@@ -80,19 +77,31 @@ def propose_rules(sessions: DataFrame, deviations: float = 3.0, min_players: int
             *(size.alias(f"{name}_sessions") for name, size in sizes.items()),
             expected.alias("expected_sessions"),
             F.try_divide(sizes["unseen"], expected).alias("lift"),
+            F.mode(F.when(has_standing["confirmed"], F.col("cheat_type")), deterministic=True).alias("resembles"),
             *(example[name].alias(f"example_{name}") for name in SESSION),
         )
-        .where(F.col("players") >= min_players)
+        .where((F.col("players") >= min_players) & (F.col("lift") >= min_lift))
     )
 
 
-def _traits(signal: str, baseline: Row, deviations: float) -> Iterator[Column]:
-    """For each side of a signal, its condition and how far a session is beyond it. Each side has its own spread."""
-    low, median, high = baseline[signal] or (0, 0, 0)
-    for comparator, spread in (("<", low - median), (">", high - median)):
-        if spread:
-            threshold = float(f"{median + deviations * spread:.4g}")
-            yield record(strength=(F.col(signal) - threshold) / spread, condition=f"{signal} {comparator} {threshold}")
+def _honest_range(signal: Column, rarity: float) -> Column:
+    return record(limits=F.approx_percentile(signal, [rarity, 1 - rarity]), spread=F.stddev_pop(signal))
+
+
+def _suspicious_sides(signal: str) -> str:
+    """A level is suspicious only where it helps. A spread is on both sides: scripts are steady, toggled cheats not."""
+    helpful = {f"avg_{rule.metric}": rule.comparator for rule in BUILT_IN.rules}
+    return "<>" if signal.startswith("sd_") else helpful.get(signal, ">")
+
+
+def _traits(signal: str, honest: Row) -> Iterator[Column]:
+    """For each suspicious side of a signal, its condition and how many deviations a session is beyond it."""
+    for side in _suspicious_sides(signal) if honest.limits else "":
+        # Thresholds are rounded away from the honest range, so that rounding makes nobody a suspect.
+        limit, outwards = (honest.limits[0], ROUND_FLOOR) if side == "<" else (honest.limits[1], ROUND_CEILING)
+        threshold = float(Context(prec=4, rounding=outwards).create_decimal(repr(limit)))
+        excess = threshold - F.col(signal) if side == "<" else F.col(signal) - threshold
+        yield record(strength=excess / (honest.spread or 1.0), condition=f"{signal} {side} {threshold}")
 
 
 def _as_rule(conditions: Column) -> Column:

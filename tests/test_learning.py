@@ -172,6 +172,15 @@ def test_sessions_without_readings_are_scored_however_few_the_labels(spark, mode
     assert set(predicted) <= possible
 
 
+def test_discovery_sees_teleports_behind_an_ordinary_reported_speed(spark):
+    strides = {f"human{number}": 4.0 for number in range(40)} | {f"ghost{number}": 80.0 for number in range(5)}
+    steps = (event(time, player_id=name, position_x=time * strides[name]) for name in strides for time in range(10))
+    played = events(spark, *(step | {"position_y": 0.0, "position_z": 0.0} for step in steps))
+    cleared = frame(spark, SESSION_REVIEWS, [(n, f"human{n}", "s1", at(0), False, None) for n in range(20)])
+    proposals = propose_rules(session_signals(played, cleared))
+    assert rows_of(proposals, "proposed_rule", "players", "resembles") == [("impossible_move_share > 0.0", 5, None)]
+
+
 def test_discovery_proposes_a_rule_for_a_cheat_that_stays_under_every_limit(spark):
     rng = random.Random(1)
 
