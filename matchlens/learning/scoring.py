@@ -8,25 +8,28 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from matchlens.functions.columns import first_match, logistic, record, sum_of, unfold
 from matchlens.functions.times import ALL_DAYS, DayRange
+from matchlens.plans.evaluation import area_under_roc
 from matchlens.plans.features import dated
-from matchlens.schemas import METRICS, PLAYER_DAY
-from matchlens.sources.dataset import read_events, read_input, stream_input
+from matchlens.plans.verdicts import session_verdicts
+from matchlens.schemas import METRICS, PLAYER_DAY, SESSION, ddl
+from matchlens.sources.dataset import read_events, read_input, read_reviews, stream_input
+from matchlens.sources.folders import materialise
 from matchlens.sources.lakehouse import Lakehouse
 from matchlens.sources.tables import ByDate, Table
 from matchlens.streaming.job import BY_ARRIVAL, StreamJob, run_once
 
-DAILY_SCORES = {
+_SUMMARY = {
     "model_id": "bigint",
-    "feature_date": "date",
-    "player_id": "string",
     "events": "bigint",
     "flagged_events": "bigint",
     "avg_score": "double",
     "max_score": "double",
 }
+DAILY_SCORES = {"model_id": "bigint", "feature_date": "date", "player_id": "string"} | _SUMMARY
 
 # The model table is configuration, and is read into the job only up to this size.
 MAX_MODELS = 1000
@@ -58,8 +61,10 @@ def load_models(saved: DataFrame) -> list[Model]:
     return [Model(*row) for row in rows]
 
 
-def summarise_scores(events: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Each model's flagged events, mean score and greatest score per player and day."""
+def summarise_scores(events: DataFrame, models: Sequence[Model], keys: Sequence[str]) -> DataFrame:
+    """Each model's flagged events, mean score and greatest score in every group of the ``keys``."""
+    if not models:
+        return events.select(*keys).limit(0).to(StructType.fromDDL(ddl(dict(events.select(*keys).dtypes) | _SUMMARY)))
 
     def summary(model: Model) -> Column:
         score = model.score()
@@ -71,19 +76,34 @@ def summarise_scores(events: DataFrame, models: Sequence[Model]) -> DataFrame:
             max_score=F.max(score),
         )
 
-    per_day = dated(events).groupBy(*PLAYER_DAY)
-    scans = (per_day.agg(unfold(map(summary, some))) for some in batched(models, _MODELS_PER_SCAN))
+    scans = (events.groupBy(*keys).agg(unfold(map(summary, some))) for some in batched(models, _MODELS_PER_SCAN))
     return reduce(DataFrame.union, scans)
 
 
 def write_daily_scores(lakehouse: Lakehouse, saved: DataFrame, days: DayRange = ALL_DAYS) -> Table:
     """Store the scores of every saved model, deployed or not, and return their table."""
     table = lakehouse.table("silver", "model_scores_daily", DAILY_SCORES, ByDate("feature_date")).create()
-    if models := load_models(saved):
-        table.replace(summarise_scores(lakehouse.read_events(days), models))
+    table.replace(summarise_scores(dated(lakehouse.read_events(days)), load_models(saved), PLAYER_DAY))
     return table
 
 
+def backtest_models(events: DataFrame, saved: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each model on the judged sessions: one flagged event flags a session, and ``auc`` ranks by mean score."""
+    scores = summarise_scores(events, load_models(saved), SESSION)
+    judged = materialise(scores.join(session_verdicts(reviews), SESSION))
+    ranked = area_under_roc(judged.withColumnsRenamed({"model_id": "metric", "avg_score": "metric_value"}))
+    flagged, cheater = F.col("flagged_events") > 0, F.col("is_cheater")
+    confusion = judged.groupBy("model_id").agg(
+        F.count_if(flagged & cheater).alias("true_pos"),
+        F.count_if(flagged & ~cheater).alias("false_pos"),
+        F.count_if(~flagged & cheater).alias("false_neg"),
+        F.count_if(~flagged & ~cheater).alias("true_neg"),
+        F.try_divide(F.count_if(flagged & cheater), F.count_if(flagged)).alias("flag_precision"),
+        F.try_divide(F.count_if(flagged & cheater), F.count_if(cheater)).alias("flag_recall"),
+    )
+    return confusion.join(ranked.select(F.col("metric").alias("model_id"), "auc"), "model_id")
+
+
 def score_with_live_model(events: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Each event with the score of the model that was deployed last when it arrived; nulls if there was none."""
     deployed = [model for model in models if model.deployed_micros is not None]
@@ -118,6 +138,12 @@ def model_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_daily_scores(lakehouse, read_input(spark, data_dir, "scoring_models")).read()
 
 
+def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and area under the ROC curve of every saved model, to decide which one to deploy."""
+    saved = read_input(spark, data_dir, "scoring_models")
+    return backtest_models(read_events(spark, data_dir), saved, read_reviews(spark, data_dir))
+
+
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event streamed through the model that was live when it arrived."""
     start = partial(start_model_scoring, saved=read_input(spark, data_dir, "scoring_models"))

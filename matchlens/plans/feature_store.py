@@ -1,9 +1,9 @@
-"""Features as models consume them: as they were known at a moment, and over a trailing week."""
+"""Features as models consume them: as they were known at a moment, over a trailing week, and their drift."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlens.functions.columns import aliased, present, record, unfold
+from matchlens.functions.columns import aliased, present, record, stacked, unfold
 from matchlens.functions.readings import mean_parts
 from matchlens.functions.risk import RISK_METRICS, risk_score
 from matchlens.functions.times import arrived_same_day, utc_day
@@ -17,6 +17,16 @@ _WEEK = 7
 _LOOKED_UP = ("feature_date", "total_events", "total_anomalies", "kd_ratio", "avg_accuracy", "risk_score")
 _DISTINCT_IN_WEEK = {"total_sessions": "session_id", "total_matches": "match_id"}
 
+# Drift is watched in this many bins from zero up; the outer ones take whatever lies beyond.
+_BINS = 20
+_BIN_WIDTHS = {
+    "avg_accuracy": 0.05,
+    "avg_reaction_time_ms": 25,
+    "avg_movement_speed": 1,
+    "avg_headshot_ratio": 0.05,
+    "total_anomalies": 1,
+}
+
 
 def features_as_of(requests: DataFrame, events: DataFrame, time: str, max_age_days: int = _WEEK) -> DataFrame:
     """Add to each request its player's last complete day before ``time``, if at most ``max_age_days`` old.
@@ -92,6 +102,41 @@ def _distinct_in_week(rows: DataFrame) -> DataFrame:
     return daily.withColumns({name: F.sum(name).over(so_far) for name in changes})
 
 
+def measure_feature_drift(days: DataFrame) -> DataFrame:
+    """Compare each day's histogram of every watched feature with that of the seven days before.
+
+    ``shifted_share`` is the total variation distance: the share of the day's players who would have to
+    change bins for the two to agree. It is null without earlier days.
+    """
+    bins = {name: F.floor(F.round(F.col(name) / width, 9)) for name, width in _BIN_WIDTHS.items()}
+    own, earlier, is_own_day = F.col("own"), F.col("earlier"), F.col("age") == 0
+    # A day has at most `_BINS` rows per feature in this window.
+    whole = Window.partitionBy("feature_date", "feature")
+    gap = own / F.col("player_days") - F.try_divide(earlier, "baseline_player_days")
+    return (
+        days.where(present("player_id"))
+        .select("feature_date", stacked(bins, "feature", "bin"))
+        .where(present("bin"))
+        .groupBy("feature_date", "feature", F.least(F.greatest("bin", F.lit(0)), F.lit(_BINS - 1)).alias("bin"))
+        .count()
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_WEEK))))
+        .groupBy(F.date_add("feature_date", "age").alias("feature_date"), "feature", "bin")
+        .agg(
+            F.sum(F.when(is_own_day, F.col("count")).otherwise(0)).alias("own"),
+            F.sum(F.when(~is_own_day, F.col("count")).otherwise(0)).alias("earlier"),
+        )
+        .withColumns({"player_days": F.sum(own).over(whole), "baseline_player_days": F.sum(earlier).over(whole)})
+        .where("player_days > 0")
+        .groupBy("feature_date", "feature", "player_days", "baseline_player_days")
+        .agg((F.sum(F.abs(gap)) / 2).alias("shifted_share"))
+    )
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a feature's distribution left that of the week before, so that models may need retraining."""
+    return measure_feature_drift(player_days(read_events(spark, data_dir)))
+
+
 def feature_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily features that were known when each feature-store request was made."""
     requests = read_input(spark, data_dir, "feature_requests").distinct()

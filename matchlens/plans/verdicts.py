@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.functions.columns import present
-from matchlens.functions.times import seconds_between
+from matchlens.functions.rules import BUILT_IN
+from matchlens.functions.times import seconds_between, utc_day
 from matchlens.operators.ranking import latest
 from matchlens.plans.features import dated, player_days
 from matchlens.schemas import PLAYER_DAY, SESSION
-from matchlens.sources.dataset import read_reviews
+from matchlens.sources.dataset import read_events, read_reviews
 
 
 def session_verdicts(reviews: DataFrame) -> DataFrame:
@@ -56,6 +57,31 @@ def compare_second_opinions(reviews: DataFrame) -> DataFrame:
     )
 
 
+def measure_backlog(events: DataFrame, reviews: DataFrame, urgent_anomalies: int = 3) -> DataFrame:
+    """What became of the sessions first flagged on each day. Those that wait with many anomalies are urgent."""
+    is_waiting = F.isnull("is_cheater")
+    return (
+        events.where(BUILT_IN.any_holds() & present(*SESSION))
+        .groupBy(*SESSION)
+        .agg(F.min("event_received").alias("first_flagged"), F.count("*").alias("anomalies"))
+        .join(session_verdicts(reviews), SESSION, "left")
+        .groupBy(utc_day("first_flagged").alias("flagged_date"))
+        .agg(
+            F.count("*").alias("flagged_sessions"),
+            F.count_if("is_cheater").alias("confirmed_sessions"),
+            F.count_if(~F.col("is_cheater")).alias("cleared_sessions"),
+            F.count_if(is_waiting).alias("waiting_sessions"),
+            F.count_if(is_waiting & (F.col("anomalies") >= urgent_anomalies)).alias("urgent_sessions"),
+            F.avg(seconds_between("first_flagged", "reviewed_at") / 3600).alias("avg_hours_to_verdict"),
+        )
+    )
+
+
+def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether moderators keep up with the rules: flagged sessions judged and still waiting, per day."""
+    return measure_backlog(read_events(spark, data_dir), read_reviews(spark, data_dir))
+
+
 def verdict_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a second look overturns each kind of verdict, which tells how far the labels can be trusted."""
     return compare_second_opinions(read_reviews(spark, data_dir))

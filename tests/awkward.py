@@ -37,8 +37,8 @@ _SUSPECT = {
 }
 
 
-def write_tables(folder: Path, seed: int) -> str:
-    """Write all input tables into the folder and return its path."""
+def write_tables(folder: Path, seed: int, **given: list) -> str:
+    """Write all input tables, some perhaps with ``given`` rows, into the folder and return its path."""
     rng = random.Random(seed)
     stored = _events(rng, "stored", sessions=90)
     tables = {
@@ -50,7 +50,7 @@ def write_tables(folder: Path, seed: int) -> str:
         "detection_rules": _rules(rng),
         "scoring_models": _models(rng),
     }
-    for name, rows in tables.items():
+    for name, rows in (tables | given).items():
         rng.shuffle(rows)
         pq.write_table(arrow_table(INPUT_TABLES[name], rows), input_path(str(folder), name))
     return str(folder)

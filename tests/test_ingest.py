@@ -1,4 +1,4 @@
-"""The ingestion job and its sources."""
+"""The ingestion job and its sources. The unreadable messages are made up for the tests."""
 
 import threading
 from dataclasses import replace

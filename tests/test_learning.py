@@ -24,6 +24,7 @@ from matchlens.learning.classifiers import (
 from matchlens.learning.discovery import propose_rules, session_signals
 from matchlens.learning.parameters import load_parameters
 from matchlens.learning.risk_weights import fit_risk_weights, learned_risk_scores, load_risk_weights
+from matchlens.learning.scoring import model_backtest, model_batch_scoring
 from matchlens.plans.verdicts import labelled_player_days
 from matchlens.schemas import METRICS, SESSION, SESSION_REVIEWS
 from tests import awkward
@@ -85,10 +86,43 @@ def test_a_small_or_singular_baseline_gives_no_distances(spark, model_path, clea
     assert set(rows_of(flagged, "distance_squared", "is_outlier")) == {(None, None)}
 
 
-def test_play_styles_are_tight_and_their_means_are_saved(spark, model_path):
-    points = np.array(list(profiles_in(data_dir("sf0.01")).values()))
+@pytest.fixture
+def league(spark, tmp_path) -> str:
+    """Five kinds of player, of whom half are judged early and half late, with gaps, glitches and repeats."""
+    rng = random.Random(5)
+    kinds = {
+        None: {},
+        "aimbot": {"accuracy": 0.8},
+        "speedhack": {"movement_speed": 14.0},
+        "wallhack": {"view_angle_change": 70.0},
+        "other": {"headshot_ratio": 0.55},
+    }
+    played, reviews = [event(player_id=None), event(session_id=None), {"event_received": at(0)}], []
+    for number, kind in enumerate([*kinds] * 40):
+        for _ in range(6):
+            usual = event(session_id=str(number), reaction_time_ms=rng.randint(200, 300), **kinds[kind])
+            row = usual | {name: usual[name] * rng.uniform(0.9, 1.1) for name in METRICS if name != "reaction_time_ms"}
+            played += [row | rng.choice([{"accuracy": None}, {"movement_speed": 999.0}, *[{}] * 40])] * 2
+        reviews.append((number, "ann", str(number), at(number % 2 * DAY), kind is not None, kind))
+    return awkward.write_tables(tmp_path, seed=5, raw_events=played, session_reviews=reviews)
+
+
+def test_the_classifiers_learn_planted_cheats_despite_odd_rows(spark, league):
+    kinds = verdicts_in(league, "cheat_type")
+    predicted = [row for row in rows_of(cheat_type_classifier(spark, league)) if row[2] == "test"]
+    assert len(predicted) == 100
+    assert np.mean([row[3] == (kinds[row[:2]] or "clean") for row in predicted]) >= 0.95
+
+    scored = [row for row in rows_of(cheat_classifier(spark, league)) if row[2] == "test"]
+    assert np.mean([(row[3] > 0.5) == bool(kinds[row[:2]]) for row in scored]) >= 0.95
+
+
+@pytest.mark.parametrize("is_sample", [True, False])
+def test_play_styles_are_tight_and_their_means_are_saved(spark, league, model_path, is_sample):
+    folder = data_dir("sf0.01") if is_sample else league
+    points = np.array(list(profiles_in(folder).values()))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
-    found = rows_of(play_style_clusters(spark, data_dir("sf0.01"), model_path))
+    found = rows_of(play_style_clusters(spark, folder, model_path))
     clusters, distances = np.array([row[2] for row in found]), np.array([row[3] for row in found])
     means = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(6)])
     to_means = np.linalg.norm(points[:, None] - means, axis=2)
@@ -124,6 +158,11 @@ def test_refitted_weights_leave_no_gradient_and_score_every_day(spark, folder, m
     assert len(scores) == run_statement("player_days", folder).num_rows
 
 
+def test_without_saved_models_there_are_no_scores(spark, tmp_path):
+    folder = awkward.write_tables(tmp_path, seed=4, scoring_models=[])
+    assert rows_of(model_batch_scoring(spark, folder)) == rows_of(model_backtest(spark, folder)) == []
+
+
 def test_weights_are_null_without_both_verdicts(spark):
     reviews = frame(spark, SESSION_REVIEWS, [(1, "ann", "s1", at(0), True, None)])
     weights = fit_risk_weights(labelled_player_days(events(spark, event()), reviews))

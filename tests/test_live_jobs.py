@@ -25,6 +25,7 @@ from matchlens.streaming.players import (
 )
 from matchlens.streaming.revisions import RevisedTable
 from matchlens.streaming.watch import start_suspect_victims
+from tests import awkward
 from tests.support import DAY, add_file, at, data_dir, event, events, rows_of
 
 
@@ -72,9 +73,11 @@ def test_retries_are_recognised_across_restarts_and_then_forgotten(spark, job):
     assert spark.read.format("statestore").load(job.checkpoint("unique_events")).count() == 2
 
 
-def test_dedup_keeps_one_whole_timely_copy_of_each_sample_event(spark):
-    timely = rows_of(read_events(spark, data_dir("sf0.01")).where(is_timely() & present("event_id")))
-    survivors = rows_of(stream_event_dedup(spark, data_dir("sf0.01")))
+@pytest.mark.parametrize("is_sample", [True, False])
+def test_dedup_keeps_one_whole_timely_copy_of_each_event(spark, tmp_path, tiny_tasks, is_sample):
+    folder = data_dir("sf0.01") if is_sample else awkward.write_tables(tmp_path, seed=6)
+    timely = rows_of(read_events(spark, folder).where(is_timely() & present("event_id")))
+    survivors = rows_of(stream_event_dedup(spark, folder))
     assert set(survivors) <= set(timely)
     assert Counter(row[:2] for row in survivors) == dict.fromkeys((row[:2] for row in timely), 1)
 
