@@ -53,6 +53,12 @@ def add_lakehouse(parser: ArgumentParser, required: bool = True) -> None:
     group.add_argument("--root", required=required, help="absolute path or URI of the folder that holds the tables")
     group.add_argument("--prefix", default="", help="goes before the namespace names bronze and silver")
     group.add_argument("--iceberg-catalog", help="keep the tables in this Iceberg catalog instead of as Parquet")
+    group.add_argument(
+        "--player-buckets",
+        type=int,
+        default=Lakehouse.player_buckets,
+        help="partitions of the tables keyed by player, fixed once they exist; default: %(default)s",
+    )
     for table in ("raw_table", "anomaly_table", "feature_table"):
         option = f"--{table.replace('_', '-')}"
         group.add_argument(option, default=getattr(Lakehouse, table), help="default: %(default)s")
@@ -61,7 +67,7 @@ def add_lakehouse(parser: ArgumentParser, required: bool = True) -> None:
 def lakehouse(spark: SparkSession, args: Namespace) -> Lakehouse:
     """What ``add_lakehouse`` describes."""
     names = (args.raw_table, args.anomaly_table, args.feature_table)
-    return Lakehouse(spark, args.root, args.prefix, args.iceberg_catalog, *names)
+    return Lakehouse(spark, args.root, args.prefix, args.iceberg_catalog, *names, args.player_buckets)
 
 
 def add_topic(parser: ArgumentParser) -> None:

@@ -14,6 +14,7 @@ MIN_SLICES_SETTING = "spark.matchlens.replay.minSlices"
 _MOST_ROWS_PER_TASK = 500_000
 _FEWEST_ROWS_PER_TASK = 16_000
 _MOST_FILES_PER_TASK = 8
+_QUARTER_HOUR = 900
 
 
 class Replay:
@@ -21,16 +22,22 @@ class Replay:
 
     A slice is as much as the cluster takes in one micro-batch, so a longer history gives more slices
     instead of larger ones. Rows that arrived at the same instant stay together.
+
+    Attributes:
+        tasks: How many tasks a slice keeps busy.
+        peak_rows: A bound on the rows that arrived within any quarter of an hour.
     """
 
     def __init__(self, rows: DataFrame, arrival: str):
         self._spark, self._schema = rows.sparkSession, rows.schema
         self._folder = OwnFolder(self._spark, scratch_folder(self._spark, "replay"))
-        total, cores = rows.count(), self._spark.sparkContext.defaultParallelism
+        cores = self._spark.sparkContext.defaultParallelism
+        quarters = rows.groupBy(F.floor(F.unix_seconds(arrival) / _QUARTER_HOUR)).count()
+        total, busiest = quarters.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
         needed = math.ceil(total / cores / _MOST_ROWS_PER_TASK)
         self._slices = max(needed, int(self._spark.conf.get(MIN_SLICES_SETTING, "2"))) if total else 1
-        self.slice_rows = math.ceil(total / self._slices)
-        self.tasks = max(1, min(cores, math.ceil(self.slice_rows / _FEWEST_ROWS_PER_TASK)))
+        self.tasks = max(1, min(cores, math.ceil(total / self._slices / _FEWEST_ROWS_PER_TASK)))
+        self.peak_rows = min(total, 2 * busiest)
 
         sliced = _with_slice(rows, arrival, self._slices)
         if self._slices > _MOST_FILES_PER_TASK:

@@ -1,20 +1,14 @@
 """Alerts for the people on call: every grave anomaly as a message, or at most one a minute per player."""
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from matchlens.functions.columns import present
 from matchlens.functions.payload import decode_messages
 from matchlens.functions.rules import BUILT_IN, RuleBook, is_anomaly
 from matchlens.functions.times import EXACT_JSON_TIMES
-from matchlens.operators.combiners import pack_times
+from matchlens.operators.cooldown import follow_cooldowns
 from matchlens.plans.anomalies import detect_anomalies
 from matchlens.schemas import ANOMALY_EVENTS, EVENT_IDENTITY, METRICS, ddl, subset
 from matchlens.sources.dataset import read_events
@@ -29,8 +23,6 @@ ALERT_FIELDS = subset(
 )
 PLAYER_ALERTS = {"player_id": "string", "alert_time": "timestamp", "last_time": "timestamp", "anomalies": "bigint"}
 
-_MICROS = 1_000_000
-
 
 def alert_messages(anomalies: DataFrame) -> DataFrame:
     """The high and critical anomalies as a ``key``, the player, and a JSON ``value``."""
@@ -72,19 +64,9 @@ def start_alert_cooldown(events: DataFrame, job: StreamJob, cooldown_seconds: in
     all, the alerts that it shifts are withdrawn by a revision with no anomalies.
     """
     timely, set_aside = job.timely("player_alerts", events)
-    revisions = (
-        pack_times(timely.where(present("player_id") & is_anomaly()), "player_id", "event_time")
-        .groupBy("player_id")
-        .applyInPandasWithState(
-            partial(_revise_alerts, cooldown_seconds * _MICROS),
-            outputStructType="player_id string, alert_time bigint, last_time bigint, anomalies bigint",
-            stateStructType="times binary, copies binary",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-        .withColumns({name: F.timestamp_micros(name) for name in ("alert_time", "last_time")})
-    )
-    return [_alert_table(job.lakehouse).follow(job, revisions), set_aside]
+    anomalies = timely.where(present("player_id") & is_anomaly())
+    revisions = follow_cooldowns(anomalies, "player_id", "event_time", cooldown_seconds, TIMELY_DELAY_SECONDS)
+    return [_alert_table(job.lakehouse).follow(job, revisions.toDF(*PLAYER_ALERTS)), set_aside]
 
 
 def read_player_alerts(lakehouse: Lakehouse) -> DataFrame:
@@ -92,46 +74,6 @@ def read_player_alerts(lakehouse: Lakehouse) -> DataFrame:
     return _alert_table(lakehouse).read().where("anomalies > 0")
 
 
-def _fold_alerts(times: np.ndarray, copies: np.ndarray, cooldown: int) -> dict[int, tuple[int, int]]:
-    """``{opened: (last, anomalies)}`` for ascending distinct times, in one step per alert."""
-    alerts, start = {}, 0
-    while start < len(times):
-        end = np.searchsorted(times, times[start] + cooldown)
-        alerts[int(times[start])] = (int(times[end - 1]), int(copies[start:end].sum()))
-        start = end
-    return alerts
-
-
-def _revise_alerts(
-    cooldown: int, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Emit the alerts of one player that a batch changes.
-
-    The state holds only the distinct times of the alerts that a timely event could still change. It is
-    thus bounded by minutes of play, not by the player's history or by the size of a batch.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    times, copies = (np.frombuffer(packed, dtype=np.int64) for packed in state.getOption or (b"", b""))
-    published = _fold_alerts(times, copies, cooldown)
-
-    for chunk in chunks:
-        times, slots = np.unique(np.concatenate([times, *chunk["micros"]]), return_inverse=True)
-        copies = np.bincount(slots, np.concatenate([copies, *chunk["copies"]])).astype(np.int64)
-    alerts = _fold_alerts(times, copies, cooldown)
-
-    newest = int(times[-1])
-    earliest_to_come = newest - TIMELY_DELAY_SECONDS * _MICROS
-    unsettled = times >= min(opened for opened in alerts if opened + cooldown > earliest_to_come)
-    state.update((times[unsettled].tobytes(), copies[unsettled].tobytes()))
-    state.setTimeoutTimestamp(max((newest + cooldown) // 1000, state.getCurrentWatermarkMs()) + 1)
-
-    revised = alerts | {opened: (opened, 0) for opened in published.keys() - alerts.keys()}
-    changes = [(*key, opened, *alert) for opened, alert in revised.items() if published.get(opened) != alert]
-    yield pd.DataFrame(changes, columns=list(PLAYER_ALERTS))
-
-
 def stream_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed JSON alerts that the topic's high and critical anomalies give."""
     return read_alert_messages(run_once(start_alert_messages, input_topic(data_dir).stream(spark)))

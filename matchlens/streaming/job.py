@@ -30,19 +30,22 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Where a streaming job writes and how often.
-
-    With an ``interval`` of ``None`` it takes what the source holds and stops. Checkpoints lie under the
-    lakehouse's root unless ``checkpoints`` names a folder. ``state_partitions`` defaults to the
-    session's shuffle partitions, and is fixed by a query's first start. ``batch_rows`` is the size of a
-    batch where that is known, as in a replay; without it the job is set up for any amount of traffic.
+    """Where a streaming job writes and how often. The defaults suit any amount of live traffic.
+
+    Attributes:
+        checkpoints: The folder for the checkpoints; by default they lie under the lakehouse's root.
+        interval: The time between batches. With ``None`` the job takes what the source holds and stops.
+        state_partitions: By default the session's shuffle partitions; a query's first start fixes them.
+        state_on_disk: Keeps state in RocksDB instead of the heap, unless the session has chosen a store.
+        has_hot_keys: Says that a few minutes of one key may be too many rows for a task.
     """
 
     lakehouse: Lakehouse
     checkpoints: str | None = None
     interval: str | None = "10 seconds"
     state_partitions: int | None = None
-    batch_rows: int | None = None
+    state_on_disk: bool = True
+    has_hot_keys: bool = True
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "StreamJob":
@@ -112,8 +115,7 @@ class StreamJob:
     def distinct(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """One of the rows that agree in ``keys``, by default in all columns, however many copies one of them has."""
         keys = list(keys or rows.columns)
-        fits_one_task = self.batch_rows is not None and self.batch_rows <= max_group_rows(self.spark)
-        return (rows if fits_one_task else thin_repeats(rows, keys)).dropDuplicates(keys)
+        return (thin_repeats(rows, keys) if self.has_hot_keys else rows).dropDuplicates(keys)
 
     def wait(self, queries: Sequence[StreamingQuery]) -> None:
         """Block until one of the queries stops, or all have if the job runs once; raise if any failed."""
@@ -136,9 +138,9 @@ class StreamJob:
         }
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = self.state_partitions
-        if self.batch_rows is None:
-            # State of unknown size stays off the heap, and frequent batches upload only their changes to it.
+        if self.state_on_disk:
             settings[_STATE_STORE] = self.spark.conf.get(_STATE_STORE, _ROCKSDB)
+            # Frequent batches upload only their changes.
             settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = bool(self.interval)
         return settings
 
@@ -159,7 +161,13 @@ def run_replay(start: Starter, rows: DataFrame, arrival: str = "event_received")
     The job is started anew for every slice of the history, and resumes from its checkpoints.
     """
     history = Replay(rows, arrival)
-    job = replace(StreamJob.scratch(rows.sparkSession), state_partitions=history.tasks, batch_rows=history.slice_rows)
+    job = replace(
+        StreamJob.scratch(rows.sparkSession),
+        state_partitions=history.tasks,
+        # The size of a slice bounds the state of each task.
+        state_on_disk=False,
+        has_hot_keys=history.peak_rows > max_group_rows(rows.sparkSession),
+    )
     for stream in history.deliveries():
         job.wait(start(stream, job))
     return job

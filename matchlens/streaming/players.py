@@ -47,9 +47,13 @@ _SHOT = ("player_id", "event_received", "event_time", "accuracy")
 
 CURRENT_PROFILES = subset(PROFILE_CHANGES, "player_id", "change_id", "changed_at", *PROFILE_ATTRIBUTES, "is_deleted")
 
+# Every batch reads these tables, so their outdated revisions are removed sooner than others'.
+_FOLD_EVERY = 30
+
 
 def _risk_table(lakehouse: Lakehouse) -> RevisedTable:
-    return RevisedTable(lakehouse, "live_risk", LIVE_RISK | _MEAN_PARTS, PLAYER_DAY, ByDate("feature_date"))
+    columns = LIVE_RISK | _MEAN_PARTS
+    return RevisedTable(lakehouse, "live_risk", columns, PLAYER_DAY, ByDate("feature_date"), _FOLD_EVERY)
 
 
 def start_live_risk(events: DataFrame, job: StreamJob) -> list[StreamingQuery]:
@@ -74,7 +78,8 @@ def read_live_risk(lakehouse: Lakehouse) -> DataFrame:
 
 def smoothed_accuracy(lakehouse: Lakehouse) -> RevisedTable:
     """Each player's moving average of accuracy, and how often a reading leapt above it."""
-    return RevisedTable(lakehouse, "smoothed_accuracy", SMOOTHED_ACCURACY, ["player_id"], lakehouse.by_player())
+    layout = lakehouse.by_player()
+    return RevisedTable(lakehouse, "smoothed_accuracy", SMOOTHED_ACCURACY, ["player_id"], layout, _FOLD_EVERY)
 
 
 def advance_smoothing(states: DataFrame, shots: DataFrame, alpha: float = 0.2, leap: float = 0.3) -> DataFrame:
