@@ -50,7 +50,7 @@ def add_session(parser: ArgumentParser) -> None:
 def add_lakehouse(parser: ArgumentParser, required: bool = True) -> None:
     """Where the tables are."""
     group = parser.add_argument_group("tables")
-    group.add_argument("--root", required=required, help="absolute path or URI of the folder that holds the tables")
+    group.add_argument("--root", required=required, help="path or URI of the folder that holds the tables")
     group.add_argument("--prefix", default="", help="goes before the namespace names bronze and silver")
     group.add_argument("--iceberg-catalog", help="keep the tables in this Iceberg catalog instead of as Parquet")
     group.add_argument(

@@ -6,6 +6,7 @@ The setting ``spark.matchlens.input.<name>`` names a catalog table to read in pl
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens import schemas
+from matchlens.sources.folders import Folder
 
 INPUT_TABLES = {
     "raw_events": schemas.RAW_EVENTS,
@@ -63,6 +64,8 @@ def stream_parquet(spark: SparkSession, path: str, columns: schemas.Columns, **o
     """A Parquet file, or a folder to which files are added, in micro-batches whose size suits the cluster."""
     if "maxFilesPerTrigger" not in options:
         options["maxBytesPerTrigger"] = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    # The file source refuses a path that names a single file, but takes a pattern that matches only it.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schemas.ddl(columns)).options(**options).parquet(f"{parent}{slash}{{{name}}}")
+    if not Folder(spark, path).exists():
+        # The file source refuses a path that names a single file, but takes a pattern that matches only it.
+        parent, slash, name = path.rstrip("/").rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return spark.readStream.schema(schemas.ddl(columns)).options(**options).parquet(path)

@@ -51,16 +51,23 @@ class Folder:
         self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path with its file system, which means the same to everyone."""
+        return self._files.makeQualified(self._to_path(self.path)).toString()
+
+    def exists(self) -> bool:
+        """Whether there is a folder at the path, as opposed to a file or nothing."""
+        path = self._to_path(self.path)
+        return self._files.exists(path) and self._files.getFileStatus(path).isDirectory()
+
     def make(self) -> None:
         """Create the folder if it is missing."""
         self._files.mkdirs(self._to_path(self.path))
 
     def names(self) -> list[str]:
         """The sorted names of what the folder holds; none if it is missing."""
-        path = self._to_path(self.path)
-        if not self._files.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(path))
+        entries = self._files.listStatus(self._to_path(self.path)) if self.exists() else ()
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def has(self, name: str) -> bool:
         """Whether the folder holds something of this name."""

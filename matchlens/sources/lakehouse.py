@@ -3,12 +3,13 @@
 import re
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens import schemas
 from matchlens.functions.times import ALL_DAYS, DayRange, utc_day
-from matchlens.sources.folders import scratch_folder
+from matchlens.sources.folders import Folder, scratch_folder
 from matchlens.sources.iceberg import IcebergTable
 from matchlens.sources.parquet import ParquetTable
 from matchlens.sources.tables import ByDate, ByDayOf, ByPlayer, Partitioning, Partitions, Table
@@ -52,9 +53,14 @@ class Lakehouse:
         prefix = f"run_{uuid.uuid4().hex[:12]}_"
         return cls(spark, scratch_folder(spark, "lakehouse"), prefix, player_buckets=4, events=events)
 
+    @cached_property
+    def _absolute_root(self) -> str:
+        """The catalog would take a relative root to lie in its warehouse, and a write in the working folder."""
+        return self.root if self.root.startswith("/") else Folder(self.spark, self.root).absolute()
+
     def path(self, *parts: str) -> str:
         """A path under the root."""
-        return "/".join([self.root.rstrip("/"), *parts])
+        return "/".join([self._absolute_root.rstrip("/"), *parts])
 
     def namespace(self, layer: str) -> str:
         """The catalog name of a layer, which is created if it is missing."""

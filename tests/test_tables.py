@@ -1,5 +1,6 @@
 """Catalog tables: their layout, and what a stop in the middle of a write leaves behind."""
 
+import os
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -117,6 +118,12 @@ def test_a_finished_rewrite_leaves_no_copy_behind(table):
     assert not list(Path(f"{table.location}.rewrites").iterdir())
 
 
+def test_a_relative_root_is_read_where_it_was_written(spark, lakehouse):
+    table = replace(lakehouse, root=os.path.relpath(lakehouse.root)).raw_events().create()
+    table.append(events(spark, TODAY))
+    assert ids(table) == ["e0"]
+
+
 def test_roots_may_hold_quotes_but_names_may_not(spark, lakehouse):
     table = replace(lakehouse, root=f"{lakehouse.root}/o'neil").raw_events().create()
     table.append(events(spark, TODAY))
