@@ -10,8 +10,8 @@ WITH RECURSIVE readings AS MATERIALIZED (
 )
 SELECT player_id, metric, reading_no, event_time, event_id, metric_value, ewma
 FROM smoothed
-WHERE CASE metric WHEN 'accuracy' THEN ewma > 0.85
-                  WHEN 'reaction_time_ms' THEN ewma < 100
-                  WHEN 'movement_speed' THEN ewma > 15
-                  WHEN 'headshot_ratio' THEN ewma > 0.6
-                  ELSE ewma > 90 END
+WHERE CASE metric WHEN 'accuracy' THEN ewma - 0.85
+                  WHEN 'reaction_time_ms' THEN 100 - ewma
+                  WHEN 'movement_speed' THEN ewma - 15
+                  WHEN 'headshot_ratio' THEN ewma - 0.6
+                  ELSE ewma - 90 END > 1e-10

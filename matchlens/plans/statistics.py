@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.columns import first_match, present
 from matchlens.functions.readings import readings
-from matchlens.functions.rules import BUILT_IN, RuleBook
+from matchlens.functions.rules import BUILT_IN, Rule, RuleBook
 from matchlens.operators.clipping import sigma_clip
 from matchlens.operators.joins import look_up
 from matchlens.operators.ordered import OrderedGroups
@@ -17,6 +17,8 @@ from matchlens.sources.folders import materialise
 
 # Scales a median absolute deviation so that it estimates the standard deviation of normal data.
 _MAD_SCALE = 0.6745
+# Rounding can lift the average of readings that sit exactly on a limit just over it.
+_ROUNDING = 1e-10
 
 
 def _player_readings(events: DataFrame) -> tuple[OrderedGroups, DataFrame]:
@@ -53,8 +55,12 @@ def flag_rolling_zscores(
 
 def flag_smoothed(events: DataFrame, alpha: float = 0.2, rules: RuleBook = BUILT_IN) -> DataFrame:
     """Readings at which the player's moving average of the metric, over all their history, breaks its rule."""
+
+    def clearly_breaks(rule: Rule) -> Column:
+        return rule.broken_by(F.col("ewma") - _ROUNDING) & rule.broken_by(F.col("ewma") + _ROUNDING)
+
     series, rows = _player_readings(events)
-    breaks_rule = first_match((F.col("metric") == rule.metric, rule.broken_by(F.col("ewma"))) for rule in rules.rules)
+    breaks_rule = first_match((F.col("metric") == rule.metric, clearly_breaks(rule)) for rule in rules.rules)
     smoothed = with_ewma(series, rows, "metric_value", alpha)
     return smoothed.where(breaks_rule).select(*series.keys, "reading_no", *series.order, "ewma")
 

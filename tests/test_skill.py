@@ -2,7 +2,9 @@
 
 import pytest
 
+from matchlens.functions.rules import BUILT_IN
 from matchlens.plans.skill import find_change_points, find_tier_outliers
+from matchlens.plans.statistics import flag_smoothed
 from matchlens.schemas import PROFILE_CHANGES
 from tests.support import at, event, events, frame, rows_of
 
@@ -23,6 +25,12 @@ def test_only_a_lasting_rise_is_a_change_point(spark):
     assert found == [("bought", "s4", 3, pytest.approx(0.7))]
 
 
+def test_staying_exactly_on_every_limit_is_not_sustained_cheating(spark):
+    limits = {rule.metric: rule.threshold for rule in BUILT_IN.rules}
+    played = [*(event(time, **limits) for time in range(30)), event(30, **limits | {"accuracy": 0.851})]
+    assert rows_of(flag_smoothed(events(spark, *played)), "metric", "reading_no") == [("accuracy", 31)]
+
+
 def test_players_are_compared_within_the_tier_they_held_at_the_time(spark):
     accuracies = {f"novice{number}": 0.3 + number / 1000 for number in range(20)} | {"promoted": 0.8, "elite": 0.8}
     played = events(spark, *(row for player, accuracy in accuracies.items() for row in sessions(player, accuracy)))
