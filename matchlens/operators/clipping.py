@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchlens.operators.groups import oversized_groups
 from matchlens.operators.joins import look_up
 from matchlens.schemas import ddl
-from matchlens.sources.folders import materialise
+from matchlens.sources.folders import LoopState
 
 _SLACK = 1e-9
 _CLIPPED = {
@@ -61,13 +61,14 @@ def _clip_in_jobs(counts: DataFrame, keys: Sequence[str], deviations: float, max
 
     has_outliers = is_outlier("least") | is_outlier("greatest")
     survives = F.col("value").between(F.col("least"), F.col("greatest")) & ~is_outlier("value")
-    state = materialise(_describe(counts, keys).withColumns({"value_count": F.col("kept_count"), "rounds": F.lit(0)}))
+    loop = LoopState(counts.sparkSession)
+    state = loop.advance(_describe(counts, keys).withColumns({"value_count": F.col("kept_count"), "rounds": F.lit(0)}))
     for _ in range(max_passes):
         unsettled = state.where(has_outliers)
         if unsettled.isEmpty():
             break
         kept = look_up(counts, unsettled, keys).where(survives).withColumn("rounds", F.col("rounds") + 1)
-        state = materialise(state.where(~has_outliers).unionByName(_describe(kept, keys, "value_count", "rounds")))
+        state = loop.advance(state.where(~has_outliers).unionByName(_describe(kept, keys, "value_count", "rounds")))
     return state.select(*keys, *_CLIPPED)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from matchlens.functions.columns import is_true, record, unfold
 from matchlens.operators.groups import oversized_groups
 from matchlens.operators.joins import look_up
-from matchlens.sources.folders import materialise
+from matchlens.sources.folders import LoopState, materialise
 
 
 def connected_components(memberships: DataFrame, keys: Sequence[str], chunk_edges: int = 500_000) -> DataFrame:
@@ -31,9 +31,10 @@ def connected_components(memberships: DataFrame, keys: Sequence[str], chunk_edge
 
     leaders = memberships.groupBy(*keys).agg(F.min("member").alias("parent"))
     edges = look_up(memberships, leaders, keys).select(F.col("member").alias("node"), "parent")
+    state = LoopState(memberships.sparkSession)
     while True:
         edges = edges.where("node != parent").distinct()
-        edges = materialise(edges.mapInArrow(flatten_chunks, edges.schema))
+        edges = state.advance(edges.mapInArrow(flatten_chunks, edges.schema))
         if _is_flat(edges):
             return edges.toDF("member", "component")
         edges = _small_star(_large_star(edges))

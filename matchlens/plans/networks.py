@@ -9,7 +9,7 @@ from matchlens.operators.graph import connected_components, count_partners
 from matchlens.operators.joins import look_up
 from matchlens.plans.verdicts import convictions, session_verdicts
 from matchlens.sources.dataset import read_events, read_profile_changes, read_reviews
-from matchlens.sources.folders import materialise
+from matchlens.sources.folders import LoopState, materialise
 
 _TEAM = ["match_id", "team_id"]
 
@@ -68,12 +68,12 @@ def spread_suspicion(events: DataFrame, reviews: DataFrame, steps: int = 20, dam
 
     pooled = F.sum("score").alias("total")
     mixed = ((1 - damping) * F.sum("seed") + damping * F.sum(F.col("share") * F.zeroifnull("total"))).alias("score")
-    scores = seeds.withColumnRenamed("seed", "score")
+    state, scores = LoopState(events.sparkSession), seeds.withColumnRenamed("seed", "score")
     for step in range(1, steps + 1):
         totals = look_up(pays, scores, ["member"]).groupBy("pool").agg(pooled)
         scores = look_up(draws, totals, ["pool"], "left").groupBy("member").agg(mixed)
         if step % _STEPS_PER_PLAN == 0:
-            scores = materialise(scores)
+            scores = state.advance(scores)
 
     players = _members(events)
     for known in (count_partners(teams, _TEAM), seeds, scores):

@@ -37,10 +37,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     The result survives lost executors, has no lineage to recompute, and has a true size, from which
     Spark decides whether a join may broadcast it.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
+    return _stored(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class Folder:
@@ -92,3 +94,20 @@ class OwnFolder(Folder):
     def discard(self) -> None:
         """Remove the folder and what this process put in it."""
         self._files.delete(self._to_path(self.path), True)
+
+
+class LoopState:
+    """Like ``materialise``, for a loop in which each state is needed only to compute the next."""
+
+    def __init__(self, spark: SparkSession):
+        self._root = scratch_folder(spark, "loop")
+        self._latest: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state, and then give up the one before."""
+        folder = OwnFolder(rows.sparkSession, self._root)
+        stored = _stored(rows, folder.path)
+        if self._latest:
+            self._latest.discard()
+        self._latest = folder
+        return stored

@@ -49,7 +49,7 @@ class Replay:
         """Move the next slice into the inbox and yield the inbox as a stream, until all slices are there.
 
         The consumer must finish with what has arrived before it asks for more. Order then depends neither
-        on file times nor on atomic moves, which object stores lack.
+        on file times nor on atomic moves, which object stores lack. At the end the copy is given up.
         """
         for number in range(self._slices):
             if self._folder.has(f"waiting/slice={number}"):
@@ -58,6 +58,7 @@ class Replay:
                 continue
             reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
             yield reader.parquet(f"{self._folder.path}/inbox")
+        self._folder.discard()
 
 
 def _with_slice(rows: DataFrame, arrival: str, slices: int) -> DataFrame:

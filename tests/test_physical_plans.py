@@ -15,7 +15,7 @@ from matchlens.plans.statistics import ewma_anomalies, rolling_zscore_anomalies
 from matchlens.plans.topic import topic_batch_read
 from matchlens.session import session_settings
 from matchlens.sources.dataset import read_events
-from matchlens.sources.folders import materialise, shared_root
+from matchlens.sources.folders import Folder, LoopState, materialise, shared_root
 from tests.support import data_dir, executed_plan
 
 
@@ -71,6 +71,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    loop, state = LoopState(spark), spark.range(1, numPartitions=1)
+    for _ in range(3):
+        state = loop.advance(state.withColumn("id", F.col("id") + 1))
+    (file,) = state.inputFiles()
+    assert state.first().id == 3
+    assert len(Folder(spark, file.rsplit("/", 2)[0]).names()) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
