@@ -19,7 +19,13 @@ from matchlens.sources.folders import LoopState, materialise
 
 
 def connected_components(memberships: DataFrame, keys: Sequence[str], chunk_edges: int = 500_000) -> DataFrame:
-    """``member`` and ``component``, the smallest member it is connected to, for all members with a smaller one.
+    """``member`` and ``component``, the smallest member it is connected to, for all members with a smaller one."""
+    leaders = memberships.groupBy(*keys).agg(F.min("member").alias("leader"))
+    return linked_components(look_up(memberships, leaders, keys).select("member", "leader"), chunk_edges)
+
+
+def linked_components(links: DataFrame, chunk_edges: int = 500_000) -> DataFrame:
+    """Like ``connected_components``, for a table whose two columns are the ends of links.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014), which need few passes even on long chains. Between passes each task also flattens
@@ -29,9 +35,8 @@ def connected_components(memberships: DataFrame, keys: Sequence[str], chunk_edge
     def flatten_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_flatten, _in_chunks(batches, chunk_edges))
 
-    leaders = memberships.groupBy(*keys).agg(F.min("member").alias("parent"))
-    edges = look_up(memberships, leaders, keys).select(F.col("member").alias("node"), "parent")
-    state = LoopState(memberships.sparkSession)
+    edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
+    state = LoopState(links.sparkSession)
     while True:
         edges = edges.where("node != parent").distinct()
         edges = state.advance(edges.mapInArrow(flatten_chunks, edges.schema))
@@ -77,12 +82,17 @@ def _flatten(edges: pa.RecordBatch) -> pa.RecordBatch:
     names = pc.unique(ends).sort()
     left, right = pc.index_in(ends, names).to_numpy().reshape(2, -1)
     root = np.arange(len(names))
+    unite(root, left, right)
+    children = np.flatnonzero(root != np.arange(len(names)))
+    return pa.record_batch([names.take(children), names.take(root[children])], schema=edges.schema)
+
+
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Join pairs of positions in ``root``, which gives every position the least one that it is connected to."""
     while (root[left] != root[right]).any():
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
         while (root != root[root]).any():
-            root = root[root]
-    children = np.flatnonzero(root != np.arange(len(names)))
-    return pa.record_batch([names.take(children), names.take(root[children])], schema=edges.schema)
+            root[:] = root[root]
 
 
 def count_partners(memberships: DataFrame, keys: Sequence[str], crowd_size: int = 256) -> DataFrame:

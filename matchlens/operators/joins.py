@@ -19,3 +19,11 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     theirs = {key: f"_lookup_{key}" for key in keys}
     same_key = all_of(F.equal_null(key, other) for key, other in theirs.items())
     return rows.join(lookup.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+
+
+def broadcast_if_few(ids: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """A stored table of ids, marked for broadcast if it has at most ``limit`` rows.
+
+    That spares a wide table its shuffle. With more ids, the join shuffles both sides as usual.
+    """
+    return F.broadcast(ids) if ids.count() <= limit else ids

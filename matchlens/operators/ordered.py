@@ -64,7 +64,7 @@ class OrderedGroups:
         if not cuts:
             return cls(tuple(keys), tuple(order))
         listed = F.from_json(F.lit(json.dumps(cuts)), ArrayType(positions.schema[0].dataType), EXACT_JSON_TIMES)
-        segment = F.when(group.isin({cut["_group"] for cut in cuts}), _count_up_to(listed, position, len(cuts)) + 1)
+        segment = F.when(group.isin({cut["_group"] for cut in cuts}), count_up_to(listed, position, len(cuts)) + 1)
         return cls(tuple(keys), tuple(order), segment.otherwise(0), any(a == b for a, b in pairwise(cuts)))
 
     @classmethod
@@ -203,7 +203,7 @@ def _choose_cuts(positions: DataFrame) -> list[dict]:
     return [cut for cut in cuts if cuts_in[cut["_group"]] > 1]
 
 
-def _count_up_to(ascending: Column, value: Column, length: int) -> Column:
+def count_up_to(ascending: Column, value: Column, length: int) -> Column:
     """How many elements of a sorted array are at most ``value``, by binary search."""
 
     def advance(passed: Column, stride: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,7 +78,12 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Leave an empty marker file."""
-        self._files.create(self._to_path(f"{self.path}/{name}")).close()
+        self.write(name, b"")
+
+    def write(self, name: str, content: bytes) -> None:
+        """Write a small file."""
+        with closing(self._files.create(self._to_path(f"{self.path}/{name}"))) as stream:
+            stream.write(content)
 
 
 class OwnFolder(Folder):
