@@ -32,7 +32,6 @@ from matchlens.sources.dataset import (
 )
 from matchlens.sources.topics import KafkaTopic
 from matchlens.streaming.alerts import start_alert_cooldown, start_alert_messages
-from matchlens.streaming.binary import start_binary_ingest
 from matchlens.streaming.cleaning import start_dedup, start_quarantine
 from matchlens.streaming.ingest import run_ingest
 from matchlens.streaming.job import Starter
@@ -206,11 +205,6 @@ def follow_profiles(spark: SparkSession, args: Namespace) -> None:
     job.wait(start_profile_upsert(stream_input(spark, args.data, "profile_changes"), job))
 
 
-def ingest_avro(spark: SparkSession, args: Namespace) -> None:
-    """Ingest Avro messages whose schemas are in a registry table."""
-    _follow(spark, args, lambda messages, job: start_binary_ingest(messages, job, spark.read.parquet(args.registry)))
-
-
 def build_parser() -> ArgumentParser:
     """A parser whose result has the chosen command as ``run``."""
     parser = ArgumentParser(prog="matchlens", description="Game telemetry analytics and cheat detection on Spark.")
@@ -266,7 +260,6 @@ def build_parser() -> ArgumentParser:
     command(score, stream, options.add_data)
     command(watch, stream, options.add_data)
     command(follow_profiles, stored, options.add_data, options.add_trigger)
-    command(ingest_avro, stream).add_argument("--registry", required=True, help="Parquet with schema_id and definition")
     return parser
 
 
