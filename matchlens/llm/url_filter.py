@@ -97,7 +97,8 @@ def _innermost_paths(stacked: DataFrame, rules: DataFrame) -> DataFrame:
         intervals.groupBy("key").agg(F.max("rule").alias("rule")),
     )
     # The top of a stack is what was last pushed to its present height.
-    return swept.withColumn("rule", F.last("rule", True).over(_so_far("height"))).where(F.col("step") == _PROBE)
+    top = F.last(F.when(F.col("step") == _PUSH, F.col("rule")), True).over(_so_far("height"))
+    return swept.withColumn("rule", top).where(F.col("step") == _PROBE)
 
 
 def _sweep(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
