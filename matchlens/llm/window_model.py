@@ -16,15 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from matchlens.llm import recurrent
-from matchlens.llm.batches import (
-    bytes_of,
-    eight_bytes,
-    hash_spans,
-    offsets_of,
-    runs_of,
-    slices,
-    spread,
-)
+from matchlens.llm.batches import bytes_of, eight_bytes, hash_spans, offsets_of, runs_of, slices, spread
+from matchlens.llm.recurrent import Adam
 
 WINDOW, STRIDE = 32, 24
 
@@ -33,11 +26,15 @@ _EMBEDDING = 6
 _EMBEDDING_BITS = 14
 _RATIO_BITS = 22
 _GRAM_SIZES = (4, 5, 6, 7, 8)
+# In sixteenths of a log-count ratio.
+_CLOSE_TO_BEST = 16
 # The two embeddings, the two ratios and a constant.
 _FEATURES = 2 * _EMBEDDING + 3
 
 _WINDOWS_AT_ONCE = 512
 _ROUNDS, _STEPS_PER_ROUND, _BATCH = 2, 200, 64
+# The embeddings learn slowly, as they are large enough to memorise the sample.
+_NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.0001
 
 _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
@@ -64,12 +61,12 @@ class _Words(NamedTuple):
         spellings[spelling_offsets[:-1]] = spellings[spelling_offsets[1:] - 1] = ord(" ")
         return cls(tokens, text_offsets, numbered.dictionary.to_numpy(), spellings, spelling_offsets)
 
-    def grams(self, sizes: Sequence[int], bits: int) -> Iterator[np.ndarray]:
-        """For each size, the slot of the n-gram at every letter of every distinct word, cut short at the word's end."""
+    def grams(self, sizes: Sequence[int]) -> Iterator[np.ndarray]:
+        """For each size, the n-gram at every letter of every distinct word, cut short at the word's end."""
         letters = np.diff(self.letter_offsets)
         starts = spread(self.spelling_offsets[:-1], letters)
         ahead = eight_bytes(self.spellings, starts, np.repeat(self.spelling_offsets[1:], letters) - starts)
-        return (_slots(ahead & np.uint64(256**size - 1), bits) for size in sizes)
+        return (ahead & np.uint64(256**size - 1) for size in sizes)
 
     @property
     def letter_offsets(self) -> np.ndarray:
@@ -102,7 +99,7 @@ class _Inputs(NamedTuple):
 
 @dataclass(frozen=True)
 class WindowModel:
-    """Trained weights. Their size is fixed, about 5 MB, whatever they were trained on."""
+    """Trained weights. Their size is fixed, about 9 MB, whatever they were trained on."""
 
     network: recurrent.Weights
     embeddings: recurrent.Weights
@@ -113,15 +110,15 @@ class WindowModel:
         """Learn from texts of both kinds. Without any words to learn from, all scores stay close to 0."""
         random = np.random.default_rng(seed)
         sample = [[_Words.of(part) for part in slices(texts)] for texts in (negatives, positives)]
-        counts = np.stack([_count_texts(parts) for parts in sample])
+        counts = _Counts.of(*sample)
         blank = {name: np.zeros((1 << _EMBEDDING_BITS, _EMBEDDING), np.float32) for name in ("word", "trigram")}
-        model = cls(recurrent.initial_weights(random, _FEATURES, _HIDDEN), blank, _log_ratios(counts))
+        model = cls(recurrent.initial_weights(random, _FEATURES, _HIDDEN), blank, counts.ratios())
         model.network["bias"] -= 3
 
         # A training text must not count as evidence about itself, or every rare word would give its label away.
-        ratios = [_log_ratios(counts, without=label) for label in (0, 1)]
-        optimisers = [recurrent.Adam(model.network, 0.02, decay=0.05), recurrent.Adam(model.embeddings, 0.0003)]
-        for passed in range(_ROUNDS if counts.any() else 0):
+        ratios = [counts.ratios(without=label) for label in (0, 1)]
+        optimisers = [Adam(model.network, _NETWORK_RATE, decay=0.05), Adam(model.embeddings, _EMBEDDING_RATE)]
+        for passed in range(_ROUNDS if counts.texts.any() else 0):
             found = [
                 (*model._top_windows(words, ratios[label], by_network=passed > 0), label)
                 for label, parts in enumerate(sample)
@@ -166,10 +163,7 @@ class WindowModel:
         return inputs.take(best[best >= 0]), (best >= 0).sum(axis=1)
 
     def _descend(
-        self,
-        found: list[tuple[_Inputs, np.ndarray, int]],
-        optimisers: list[recurrent.Adam],
-        random: np.random.Generator,
+        self, found: list[tuple[_Inputs, np.ndarray, int]], optimisers: list[Adam], random: np.random.Generator
     ) -> None:
         """Lower the cross-entropy of the found windows, in random batches."""
         pool = _Inputs(*map(np.concatenate, zip(*(inputs for inputs, _, _ in found), strict=True)))
@@ -193,34 +187,71 @@ class WindowModel:
                 optimiser.step(gradients)
 
 
-def _describe(words: _Words, ratios: np.ndarray) -> _Inputs:
-    by_letter = np.maximum.reduce([ratios.take(slots) for slots in words.grams(_GRAM_SIZES, _RATIO_BITS)])
-    both = [ratios[_slots(words.hashes, _RATIO_BITS)], np.maximum.reduceat(by_letter, words.letter_offsets[:-1])]
-    (trigrams,) = words.grams([3], _EMBEDDING_BITS)
-    scaled = np.stack(both, axis=1).astype(np.float32) / 48
-    return _Inputs(_slots(words.hashes, _EMBEDDING_BITS), trigrams, np.diff(words.letter_offsets), scaled)
+class _Counts(NamedTuple):
+    """In how many ``texts`` of either label the words and n-grams of positive texts occur.
+
+    They are hashed to slots. Eight further bits of the hash name a slot's owner, so that no other passes for it.
+    """
 
+    owners: np.ndarray
+    counts: np.ndarray
+    texts: np.ndarray
 
-def _count_texts(parts: list[_Words]) -> np.ndarray:
-    """For each slot, the number of texts with a word or n-gram in it."""
-    counts = np.zeros(1 << _RATIO_BITS, np.int32)
+    @classmethod
+    def of(cls, negatives: list[_Words], positives: list[_Words]) -> Self:
+        found = cls(np.zeros(1 << _RATIO_BITS, np.uint8), np.zeros((2, 1 << _RATIO_BITS), np.int32), np.zeros(2, int))
+        for codes in _codes_by_text(positives):
+            found.owners[codes >> 8] = codes & 255
+        for label, parts in enumerate((negatives, positives)):
+            for slots in found._slots_by_text(parts):
+                # An indexed addition counts a slot once, however often it is listed.
+                found.counts[label, slots] += 1
+                found.texts[label] += 1
+
+        # A text whose label a telling word explains says nothing about its other words, so it is counted again
+        # for just those that come close to its best.
+        ratios = found.ratios() >> 8
+        found.counts[1] = 0
+        for slots in found._slots_by_text(positives):
+            found.counts[1, slots[ratios[slots] + _CLOSE_TO_BEST >= ratios[slots].max(initial=0)]] += 1
+        return found
+
+    def ratios(self, without: int | None = None) -> np.ndarray:
+        """Per slot its log-count ratio in sixteenths and then its owner, optionally leaving out a text of a label."""
+        scale = (self.texts.sum() + 2) / (self.texts + 1)
+        negative, positive = (
+            np.log1p(np.maximum(self.counts[label] - (label == without), 0, dtype=np.float32) * float(scale[label]))
+            for label in (0, 1)
+        )
+        return np.clip(16 * (positive - negative), 0, 255).astype(np.uint16) << 8 | self.owners
+
+    def _slots_by_text(self, parts: list[_Words]) -> Iterator[np.ndarray]:
+        return ((codes >> 8)[self.owners[codes >> 8] == codes & 255] for codes in _codes_by_text(parts))
+
+
+def _codes_by_text(parts: list[_Words]) -> Iterator[np.ndarray]:
     for words in parts:
-        grams, whole = np.stack(list(words.grams(_GRAM_SIZES, _RATIO_BITS)), axis=1), _slots(words.hashes, _RATIO_BITS)
+        grams, whole = np.stack(list(map(_codes, words.grams(_GRAM_SIZES))), axis=1), _codes(words.hashes)
         starts, letters = words.letter_offsets, np.diff(words.letter_offsets)
-        for tokens in map(np.unique, np.split(words.tokens, words.text_offsets[1:-1])):
-            # An indexed addition counts a slot once, however often it is listed.
-            counts[np.append(grams.take(spread(starts[tokens], letters[tokens]), axis=0), whole[tokens])] += 1
-    return counts
-
-
-def _log_ratios(counts: np.ndarray, without: int | None = None) -> np.ndarray:
-    """By how much each slot raises the log odds, in sixteenths, optionally leaving out one text of a label."""
-    totals = counts.sum(axis=1) + 1
-    negative, positive = (
-        np.log1p(np.maximum(counts[label] - (label == without), 0) * np.float32(totals.sum() / totals[label]))
-        for label in (0, 1)
-    )
-    return np.clip(16 * (positive - negative), 0, 255).astype(np.uint8)
+        for tokens in filter(len, map(np.unique, np.split(words.tokens, words.text_offsets[1:-1]))):
+            yield np.append(grams.take(spread(starts[tokens], letters[tokens]), axis=0), whole[tokens])
+
+
+def _describe(words: _Words, ratios: np.ndarray) -> _Inputs:
+    def ratio_of(keys: np.ndarray) -> np.ndarray:
+        codes = _codes(keys)
+        stored = ratios.take(codes >> 8)
+        return (stored >> 8) * (stored.astype(np.uint8) == codes.astype(np.uint8))
+
+    trigrams, *grams = words.grams((3, *_GRAM_SIZES))
+    by_letter = np.maximum.reduce(list(map(ratio_of, grams)))
+    both = [ratio_of(words.hashes), np.maximum.reduceat(by_letter, words.letter_offsets[:-1])]
+    rows = (_slots(keys, _EMBEDDING_BITS) for keys in (words.hashes, trigrams))
+    return _Inputs(*rows, np.diff(words.letter_offsets), np.stack(both, axis=1).astype(np.float32) / 48)
+
+
+def _codes(keys: np.ndarray) -> np.ndarray:
+    return _slots(keys, _RATIO_BITS + 8)
 
 
 def _slots(keys: np.ndarray, bits: int) -> np.ndarray:
