@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.functions.columns import record, sum_of
+from matchlens.functions.columns import present, record, sum_of
 from matchlens.llm.batches import bytes_of, count_shingles, offsets_of, over_texts, scramble
 from matchlens.llm.expressions import indices
 from matchlens.operators.graph import linked_components, unite
@@ -72,12 +72,12 @@ def group_fingerprints(
     blocks keys a table, and only rows with the same key are compared, so the search is exact. Equal fingerprints are
     searched once, and a key with more than ``tile_size`` different ones is spread over tasks.
 
-    ``rows`` is read twice and should be stored. A null fingerprint has no links and is its own class, repeated rows
-    link with each other, and existing columns of the two new names are replaced.
+    ``rows`` is read twice and should be stored. A row with a null id or fingerprint has no links and is its own
+    class, repeated rows link with each other, and existing columns of the two new names are replaced.
     """
     if not 0 <= radius <= _DIGITS - 2:
         raise ValueError(f"the radius must be between 0 and {_DIGITS - 2}")
-    named = rows.select(F.col(id_column).alias("id"), F.col(fingerprint_column).alias("digits")).dropna(subset="digits")
+    named = rows.select(F.col(id_column).alias("id"), F.col(fingerprint_column).alias("digits")).dropna()
     distinct = materialise(named.groupBy("digits").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +97,8 @@ def group_fingerprints(
         )
     )
     placed = look_up(rows.drop("class_id", "n_links"), classes, [fingerprint_column], "left")
-    return placed.withColumn("class_id", F.coalesce("class_id", id_column)).fillna(0, "n_links")
+    alone, was_searched = {"class_id": F.col(id_column), "n_links": 0}, present(id_column, fingerprint_column)
+    return placed.withColumns({name: F.when(was_searched, F.col(name)).otherwise(alone[name]) for name in alone})
 
 
 def _blocks(radius: int) -> list[tuple[int, int]]:
