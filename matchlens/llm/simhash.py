@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.functions.columns import present, record, sum_of
+from matchlens.functions.columns import present, sum_of
 from matchlens.llm.batches import bytes_of, count_shingles, offsets_of, over_texts, scramble
 from matchlens.llm.expressions import indices
 from matchlens.operators.graph import linked_components, unite
