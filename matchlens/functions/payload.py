@@ -4,22 +4,26 @@
 object, and it keeps the earlier value of a repeated name if the later one has the wrong type.
 
 Each payload is therefore parsed inside a frame, which comes out whole only if the payload is exactly one
-JSON value. Nearly all messages pass this typed parse and are done. The few that fail are parsed again as
-plain tokens, with a mark at the start of every string so that ``"1"`` and ``1`` stay apart, and each
-field is then converted on its own.
+JSON value. The frame begins and ends with a name that is drawn at random, so that no sender can imitate it.
+Nearly all messages pass this typed parse and are done. The few that fail are parsed again as plain tokens,
+with a mark at the start of every string so that ``"1"`` and ``1`` stay apart, and each field is then
+converted on its own.
 """
 
-from collections.abc import Sequence
+import secrets
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from matchlens.functions.columns import any_of, first_match, present, record, reusable
-from matchlens.schemas import WIRE_FIELDS, ddl, subset
+from matchlens.schemas import WIRE_FIELDS, Columns, ddl, subset
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d(:?\d\d)?)\z"
 
+_SEAL = f"seal_{secrets.token_hex(8)}"
 _MARK = "~"
 # Everything of a JSON string that follows its opening quote.
 _STRING_REST = r'([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
@@ -43,7 +47,7 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = tuple(WIRE_FIELD
     ``is_mistyped`` says that a field held a value of the wrong type; only that field is null.
     """
     return (
-        messages.withColumn("_typed", _parse_frame(utf8("msg_value"), f"struct<{ddl(subset(WIRE_FIELDS, *fields))}>"))
+        messages.withColumn("_typed", _parse_frame(utf8("msg_value"), subset(WIRE_FIELDS, *fields)))
         # Filters cannot move below a generator, where each would parse the payload once more.
         .select(*messages.columns, F.inline(_findings(tuple(fields))))
         .select(*messages.columns, "_event.*", present("_event").alias("is_object"), "is_mistyped")
@@ -56,6 +60,14 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = tuple(WIRE_FIEL
     return parsed.withColumn("event_time", iso_instant(F.col("event_time"))) if "event_time" in fields else parsed
 
 
+def decode_added_fields(messages: DataFrame, fields: Columns) -> DataFrame:
+    """Add further fields of ``msg_value``, of any nesting. At every depth, a mistyped value alone becomes null."""
+    if not fields:
+        return messages
+    declared = StructType.fromDDL(ddl(fields))
+    return messages.select("*", F.inline(F.transform(_tokens(fields), lambda tokens: _convert_all(tokens, declared))))
+
+
 def describe_messages(messages: DataFrame) -> DataFrame:
     """Describe the messages that are JSON objects, without assuming any schema.
 
@@ -65,7 +77,7 @@ def describe_messages(messages: DataFrame) -> DataFrame:
     versions = F.filter(F.map_entries("_fields"), lambda field: field["key"] == f"{_MARK}client_version")
     version = F.col("_version")
     return (
-        messages.withColumn("_frame", _parse_frame(_marked_payload(), "map<string, string>"))
+        messages.withColumn("_frame", _parse_frame(_marked_payload()))
         .withColumn("_fields", F.explode(F.array(_content(F.col("_frame")))))
         .where(present("_fields"))
         .withColumn("_version", F.try_element_at(versions, F.lit(-1))["value"])
@@ -82,7 +94,7 @@ def describe_messages(messages: DataFrame) -> DataFrame:
 def _findings(fields: tuple[str, ...]) -> Column:
     """An array of one struct: the ``_event`` in a payload, and whether it ``is_mistyped``."""
     typed = F.col("_typed")
-    well_typed = F.array(record(_event=_content(typed), is_mistyped=False))
+    well_typed = F.array(record(_event=_content(typed).dropFields(_SEAL), is_mistyped=False))
     return F.when(typed["fault"].isNull(), well_typed).otherwise(_salvaged(fields))
 
 
@@ -98,19 +110,26 @@ def _salvaged(fields: Sequence[str]) -> Column:
         lost_a_value = any_of(F.isnotnull(token_of[name]) & F.isnull(values[name]) for name in fields)
         return record(_event=F.when(tokens.isNotNull(), record(**values)), is_mistyped=lost_a_value)
 
-    frame = _parse_frame(_marked_payload(), f"struct<{ddl({_MARK + name: 'string' for name in fields})}>")
-    return F.transform(F.transform(F.array(frame), _content), finding)
+    return F.transform(_tokens(fields), finding)
+
+
+def _tokens(fields: Iterable[str]) -> Column:
+    """An array of one struct, which holds the payload's fields as marked JSON text under their marked names."""
+    frame = _parse_frame(_marked_payload(), {_MARK + name: "string" for name in fields})
+    return F.transform(F.array(frame), _content)
 
 
-def _parse_frame(payload: Column, data_type: str) -> Column:
-    framed = F.concat(F.lit('{"body":['), payload, F.lit(",null]}"))
-    return F.from_json(framed, f"body array<{data_type}>, fault string", _STRICT)
+def _parse_frame(payload: Column, fields: Columns | None = None) -> Column:
+    """The payload and then the seal as an array of structs of the ``fields``, or without any as an array of maps."""
+    element = f"struct<{ddl({**fields, _SEAL: 'string'})}>" if fields else "map<string, string>"
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), payload, F.lit(f',{{"{_SEAL}":"end"}}]}}'))
+    return F.from_json(framed, f"{_SEAL} array<{element}>, fault string", _STRICT)
 
 
 def _content(frame: Column) -> Column:
     """The one object in a parsed frame, null if the payload was anything else."""
-    body = frame["body"]
-    return F.when(frame["fault"].isNull() & (F.size(body) == 2) & F.get(body, 1).isNull(), F.get(body, 0))
+    body = frame[_SEAL]
+    return F.when(frame["fault"].isNull() & (F.size(body) == 2) & F.get(body, 1)[_SEAL].isNotNull(), F.get(body, 0))
 
 
 def _marked_payload() -> Column:
@@ -131,6 +150,20 @@ def _convert(token: Column, data_type: str) -> Column:
     return token.try_cast(data_type)
 
 
+def _convert_all(tokens: Column, fields: StructType) -> Column:
+    return record(**{field.name: _convert_nested(tokens[_MARK + field.name], field.dataType) for field in fields})
+
+
+def _convert_nested(token: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        inner = F.from_json(token, ddl({_MARK + name: "string" for name in data_type.names}))
+        return F.when(token.startswith("{"), _convert_all(inner, data_type))
+    if isinstance(data_type, ArrayType):
+        items = F.when(token.startswith("["), F.from_json(token, "array<string>"))
+        return F.transform(items, lambda item: _convert_nested(item, data_type.elementType))
+    return _convert(token, data_type.simpleString())
+
+
 def _json_kind(token: Column) -> Column:
     kinds = [(token.startswith(start), kind) for start, kind in _KIND_BY_FIRST_CHARACTER.items()]
     return first_match([(token.isNull(), "null"), *kinds], otherwise="number")

@@ -41,6 +41,14 @@ def test_anything_but_one_whole_object_gives_no_fields(spark):
     assert rows_of(parsed, "is_object", "kills") == [(False, None)] * len(unreadable)
 
 
+def test_a_payload_cannot_break_out_of_its_frame(spark):
+    tails = (",null]}", ",null]} junk", ',null],"z":[0', ",{}]}", ',{}],"z":[0', "]}", '],"fault":null,"z":[0')
+    crafted = [body + tail for body in ('{"kills":1}', payload(event(kills=1))) for tail in tails]
+    sent = messages(spark, *crafted, '{}],"body":[{"kills":1}')
+    assert set(rows_of(validate_messages(sent), "status", *WIRE_FIELDS)) == {("not_object", *[None] * 29)}
+    assert count_wire_fields(sent).isEmpty()
+
+
 def test_ints_take_only_whole_numbers_that_fit(spark):
     refused = dict.fromkeys(("2147483648", "3.0", "3e0", '"3"', "true"))
     check_field(spark, "kills", {"3": 3, "-2147483648": -(2**31), **refused})
