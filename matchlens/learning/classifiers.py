@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 TRAINED_UNTIL = date(2025, 3, 11)
 
 _MISSING = -1.0
-# Spark's trees take at most this many classes, so only the most frequent labels are learned.
+# Spark's trees take at most this many classes.
 _MAX_LABELS = 100
 _ROWS_PER_TASK = 10_000
 
@@ -85,10 +85,12 @@ class SessionClassifier:
 
     @staticmethod
     def train(sessions: DataFrame, path: str) -> None:
-        """Learn from the 'train' split, giving every label the same weight, and save to a new folder."""
+        """Learn from the 'train' split, giving every label the same weight, and save to a new folder.
+
+        More than 100 different labels are refused, as Spark's forests cannot tell so many apart.
+        """
         training = sessions.where("split = 'train'")
-        frequent = training.groupBy("label").count().orderBy(F.desc("count"), "label").limit(_MAX_LABELS)
-        frequent.write.parquet(f"{path}/labels")
+        training.groupBy("label").count().write.parquet(f"{path}/labels")
         counts = _read_label_counts(sessions.sparkSession, path)
         if len(counts) < 2:
             return
@@ -101,7 +103,6 @@ class SessionClassifier:
             training.repartition(tasks, *SESSION)
             .sortWithinPartitions(*SESSION)
             .select(array_to_vector("inputs").alias("features"), index.alias("label"), weight.alias("weight"))
-            .where(present("label"))
         )
         forest = RandomForestClassifier(weightCol="weight", numTrees=40, maxDepth=6, minInstancesPerNode=3, seed=1)
         forest.fit(rows).save(f"{path}/forest")
@@ -126,7 +127,10 @@ class SessionClassifier:
 
 
 def _read_label_counts(spark: SparkSession, path: str) -> dict[str, int]:
-    return dict(sorted(spark.read.schema("label string, count bigint").parquet(f"{path}/labels").collect()))
+    counts = spark.read.schema("label string, count bigint").parquet(f"{path}/labels").take(_MAX_LABELS + 1)
+    if len(counts) > _MAX_LABELS:
+        raise ValueError(f"the verdicts use more than {_MAX_LABELS} labels; merge the rare ones before training")
+    return dict(sorted(counts))
 
 
 def classify_sessions(

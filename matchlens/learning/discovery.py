@@ -24,13 +24,14 @@ _TRAITS = "array<struct<strength: double, condition: string>>"
 
 
 def session_signals(events: DataFrame, reviews: DataFrame, min_events: int = 8) -> DataFrame:
-    """What can be measured of each session that is long enough and that no rule flags.
+    """What can be measured of each session that no rule flags. A spread is null below ``min_events`` events.
 
     Its ``standing`` is 'cleared' or 'confirmed' by its verdict, which may name a ``cheat_type``, else 'unseen'.
     """
+    is_long = F.count("*") >= min_events
     signals = {
         **{f"avg_{metric}": F.avg(plausible(metric)) for metric in METRICS},
-        **{f"sd_{metric}": F.stddev_samp(plausible(metric)) for metric in METRICS},
+        **{f"sd_{metric}": F.when(is_long, F.stddev_samp(plausible(metric))) for metric in METRICS},
         "avg_damage_dealt": F.avg("damage_dealt"),
     }
     leaps = find_impossible_moves(events).groupBy(*SESSION).agg(F.count("*").alias("leaps"))
@@ -40,7 +41,7 @@ def session_signals(events: DataFrame, reviews: DataFrame, min_events: int = 8)
         in_sessions(events)
         .groupBy(*SESSION)
         .agg(*aliased(signals), F.count("*").alias("events"), F.bool_or(is_anomaly()).alias("is_flagged"))
-        .where((F.col("events") >= min_events) & ~F.col("is_flagged"))
+        .where(~F.col("is_flagged"))
         .join(leaps, SESSION, "left")
         .join(session_verdicts(reviews), SESSION, "left")
         .select(*SESSION, standing.alias("standing"), "cheat_type", *signals, leap_share)

@@ -32,7 +32,7 @@ _SUMMARY = {
 DAILY_SCORES = {"model_id": "bigint", "feature_date": "date", "player_id": "string"} | _SUMMARY
 
 # The model table is configuration, and is read into the job only up to this size.
-MAX_MODELS = 1000
+MAX_MODELS_SETTING = "spark.matchlens.maxModels"
 _MODELS_PER_SCAN = 20
 
 
@@ -47,17 +47,22 @@ class Model:
     terms: Sequence[tuple[str | None, float | None, float | None] | None]
 
     def score(self) -> Column:
-        """An event's score. Terms with a null or an unknown metric add nothing, nor do null readings."""
+        """An event's score, from 0 to 1."""
+        return logistic(self.logit())
+
+    def logit(self) -> Column:
+        """An event's log odds. Terms with a null or an unknown metric add nothing, nor do null readings."""
         usable = (term for term in self.terms if term and None not in tuple(term) and term[0] in METRICS)
         weighted = (F.zeroifnull(weight * (F.col(metric) - center)) for metric, center, weight in usable)
-        return logistic(sum_of([F.lit(self.intercept), *weighted]))
+        return sum_of([F.lit(self.intercept), *weighted])
 
 
 def load_models(saved: DataFrame) -> list[Model]:
     """The models of a model table."""
-    rows = saved.select("model_id", F.unix_micros("deployed_at"), "intercept", "cutoff", "terms").take(MAX_MODELS + 1)
-    if len(rows) > MAX_MODELS:
-        raise ValueError(f"the model table has more than {MAX_MODELS} rows; pass the models that are in use")
+    most = int(saved.sparkSession.conf.get(MAX_MODELS_SETTING, "1000"))
+    rows = saved.select("model_id", F.unix_micros("deployed_at"), "intercept", "cutoff", "terms").take(most + 1)
+    if len(rows) > most:
+        raise ValueError(f"the model table has more than {most} rows; pass fewer, or raise {MAX_MODELS_SETTING}")
     return [Model(*row) for row in rows]
 
 

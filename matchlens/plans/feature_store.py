@@ -17,8 +17,7 @@ _WEEK = 7
 _LOOKED_UP = ("feature_date", "total_events", "total_anomalies", "kd_ratio", "avg_accuracy", "risk_score")
 _DISTINCT_IN_WEEK = {"total_sessions": "session_id", "total_matches": "match_id"}
 
-# Drift is watched in this many bins from zero up; the outer ones take whatever lies beyond.
-_BINS = 20
+# Drift is watched in bins of these widths, as far out as there are values.
 _BIN_WIDTHS = {
     "avg_accuracy": 0.05,
     "avg_reaction_time_ms": 25,
@@ -110,14 +109,14 @@ def measure_feature_drift(days: DataFrame) -> DataFrame:
     """
     bins = {name: F.floor(F.round(F.col(name) / width, 9)) for name, width in _BIN_WIDTHS.items()}
     own, earlier, is_own_day = F.col("own"), F.col("earlier"), F.col("age") == 0
-    # A day has at most `_BINS` rows per feature in this window.
+    # This window holds one row per occupied bin, not per player.
     whole = Window.partitionBy("feature_date", "feature")
     gap = own / F.col("player_days") - F.try_divide(earlier, "baseline_player_days")
     return (
         days.where(present("player_id"))
         .select("feature_date", stacked(bins, "feature", "bin"))
         .where(present("bin"))
-        .groupBy("feature_date", "feature", F.least(F.greatest("bin", F.lit(0)), F.lit(_BINS - 1)).alias("bin"))
+        .groupBy("feature_date", "feature", "bin")
         .count()
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_WEEK))))
         .groupBy(F.date_add("feature_date", "age").alias("feature_date"), "feature", "bin")

@@ -1,5 +1,5 @@
 WITH binned AS (
-    SELECT feature_date, feature, least(greatest(floor(round(score, 9)), 0), 19) AS bin
+    SELECT feature_date, feature, floor(round(score, 9)) AS bin
     FROM (SELECT feature_date,
                  avg_accuracy / 0.05 AS avg_accuracy,
                  avg_reaction_time_ms / 25 AS avg_reaction_time_ms,
