@@ -15,6 +15,9 @@ from matchlens.schemas import REQUIRED_FIELDS, SESSION, WIRE_FIELDS
 from matchlens.sources.dataset import read_events
 from matchlens.sources.folders import materialise
 
+# Arrival is recorded per ingestion batch, so events played within this time can arrive together without a delay.
+_BRIEFEST_TELLING_SECONDS = 10
+
 
 def row_checks() -> dict[str, Column]:
     """What makes a single row fail each check, by the check's name."""
@@ -92,16 +95,19 @@ def profile_lag(events: DataFrame) -> DataFrame:
     )
 
 
-def find_untimely_sessions(events: DataFrame) -> DataFrame:
+def find_untimely_sessions(events: DataFrame, longest_upload_days: int = 30) -> DataFrame:
     """Sessions of which most timed events lie outside the lateness bound, with the likeliest ``cause``.
 
-    Times from the future prove a wrong clock. So does a steady lag, whereas events that were held back
-    and uploaded together arrive within a shorter span than they were played in.
+    Times from the future prove a wrong clock, as does a lag longer than any client holds events back. So does
+    a steady lag, whereas events that were uploaded together arrive within a shorter span than they were played
+    in. A session too brief to show either, such as a single event, has the cause 'unknown'.
     """
     lag = lag_seconds()
     played, arrived = (seconds_between(F.min(name), F.max(name)) for name in ("event_time", "event_received"))
     cause = (
         F.when(F.count_if(lag < -LATENESS_SECONDS) > F.count_if(lag > LATENESS_SECONDS), "clock_ahead")
+        .when(F.count_if(lag > longest_upload_days * 86_400) * 2 > F.count_if(lag > LATENESS_SECONDS), "clock_behind")
+        .when(played <= _BRIEFEST_TELLING_SECONDS, "unknown")
         .when(arrived * 2 > played, "clock_behind")
         .otherwise("late_upload")
     )

@@ -33,6 +33,7 @@ def find_change_points(events: DataFrame, min_sessions: int = 2, min_rise: float
 
     Of all cuts that leave ``min_sessions`` on both sides, it takes the rise that stands out most against
     the noise of so few sessions. That is the peak of the CUSUM statistic, and needs only running sums.
+    One great session can lift a mean, so most of the later sessions, and the last, must show the rise too.
     """
     sessions = materialise(session_accuracies(events))
     one, accuracy = F.lit(1), F.col("accuracy")
@@ -52,7 +53,17 @@ def find_change_points(events: DataFrame, min_sessions: int = 2, min_rise: float
     rise = F.col("accuracy_after") - F.col("accuracy_before")
     prominence = rise / F.sqrt(1 / F.col("sessions_before") + 1 / F.col("sessions_after"))
     best = first_row(cuts, ["player_id"], [F.round(prominence, 9).desc(), "sessions_before"])
-    return best.where(F.round(rise, 9) > min_rise)
+    risen = look_up(sessions.toDF("player_id", "played", "played_at", "accuracy"), best, ["player_id"])
+    order = F.struct(F.col("played_at").alias("first_received"), F.col("played").alias("session_id"))
+    is_higher = F.round(accuracy - F.col("accuracy_before"), 9) > min_rise
+    has_lasted = (2 * F.count_if(is_higher) > F.count("*")) & F.max_by(is_higher, order)
+    return (
+        risen.where((F.round(rise, 9) > min_rise) & (order >= F.struct("first_received", "session_id")))
+        .groupBy(*best.columns)
+        .agg(has_lasted.alias("has_lasted"))
+        .where("has_lasted")
+        .drop("has_lasted")
+    )
 
 
 def find_tier_outliers(events: DataFrame, changes: DataFrame, limit: float = 2.5) -> DataFrame:

@@ -1,5 +1,7 @@
 SELECT player_id, session_id,
        CASE WHEN count(*) FILTER (lag < -300) > count(*) FILTER (lag > 300) THEN 'clock_ahead'
+            WHEN 2 * count(*) FILTER (lag > 30 * 86400) > count(*) FILTER (lag > 300) THEN 'clock_behind'
+            WHEN epoch_us(max(event_time)) - epoch_us(min(event_time)) <= 10e6 THEN 'unknown'
             WHEN 2 * (epoch_us(max(event_received)) - epoch_us(min(event_received)))
                  > epoch_us(max(event_time)) - epoch_us(min(event_time)) THEN 'clock_behind'
             ELSE 'late_upload' END AS cause,

@@ -19,6 +19,9 @@ def test_only_a_lasting_rise_is_a_change_point(spark):
         *sessions("bought", 0.3, 0.3, None, 0.3, 0.7, 0.7),
         *sessions("quit", 0.7, 0.7, 0.3, 0.3),
         *sessions("lucky", 0.3, 0.3, 0.3, 0.45),
+        *sessions("spiked", 0.3, 0.3, 0.3, 0.9, 0.3, 0.3),
+        *sessions("spiked last", 0.3, 0.3, 0.3, 0.9),
+        *sessions("relapsed", 0.3, 0.3, 0.8, 0.8, 0.3),
         *sessions("glitched", 0.3, 0.3, 31.0, 31.0),
     )
     found = rows_of(find_change_points(played), "player_id", "session_id", "sessions_before", "accuracy_after")
