@@ -10,6 +10,7 @@ from matchlens.operators.joins import look_up
 from matchlens.sources.folders import materialise
 
 _SETS_PER_TILE = 1_000
+_OWNERS_PER_TILE = 256
 _FINGERPRINT = ["size", "high", "low"]
 
 
@@ -40,18 +41,39 @@ def similar_sets(items: DataFrame, threshold: Fraction, min_size: int = 1, miss_
     candidates = _bucket_mates(buckets).where(reaches(size_a, size_b) & reaches(size_b, size_a)).distinct()
     confirmed = _count_shared(candidates, contents).where(reaches(shared, size_a + size_b - shared))
     identical = sets.where("owners > 1").select("id", "id", "size", "size", "size").toDF(*confirmed.columns)
-    members = look_up(owners, sets.select(*_FINGERPRINT, "id"), _FINGERPRINT).select("id", "owner")
+    return _owner_pairs(confirmed.union(identical), owners, sets).select(
+        F.least("one", "other").alias("owner_a"),
+        F.greatest("one", "other").alias("owner_b"),
+        shared,
+        (shared / (size_a + size_b - shared)).alias("similarity"),
+    )
+
+
+def _owner_pairs(pairs: DataFrame, owners: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each pair of sets once for every ``one`` and ``other`` of their owners.
+
+    A set may have any number of owners, as the route of a bot farm has. They are dealt into tiles, and the pairs
+    of tiles are spread over the tasks before they are multiplied out.
+    """
+    tiled = sets.withColumn("tiles", F.ceil(F.col("owners") / _OWNERS_PER_TILE))
+    rosters = (
+        look_up(owners, tiled.select(*_FINGERPRINT, "id", "tiles"), _FINGERPRINT)
+        .groupBy("id", F.pmod(F.xxhash64("owner"), "tiles").alias("tile"))
+        .agg(F.collect_list("owner"))
+    )
+    for side in "ab":
+        tiles = tiled.select("id", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        pairs = pairs.join(tiles.toDF(side, f"tile_{side}"), side)
+    for side in "ab":
+        pairs = pairs.join(rosters.toDF(side, f"tile_{side}", f"roster_{side}"), [side, f"tile_{side}"])
+    # The few bytes of a pair of tiles understate its work, so the number of tasks is not left to adaptive execution.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        confirmed.union(identical)
-        .join(members.toDF("a", "one"), "a")
-        .join(members.toDF("b", "other"), "b")
-        .where("a != b OR one < other")
-        .select(
-            F.least("one", "other").alias("owner_a"),
-            F.greatest("one", "other").alias("owner_b"),
-            shared,
-            (shared / (size_a + size_b - shared)).alias("similarity"),
-        )
+        pairs.where("a != b OR tile_a <= tile_b")
+        .repartition(tasks, "a", "tile_a", "b", "tile_b")
+        .withColumn("one", F.explode("roster_a"))
+        .withColumn("other", F.explode("roster_b"))
+        .where("a != b OR tile_a != tile_b OR one < other")
     )
 
 
