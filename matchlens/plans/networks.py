@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.columns import present
 from matchlens.functions.rules import is_anomaly
+from matchlens.operators.bucketed import JoinSide
 from matchlens.operators.graph import connected_components, count_partners
 from matchlens.operators.joins import look_up
 from matchlens.plans.verdicts import convictions, session_verdicts
@@ -13,7 +14,7 @@ from matchlens.sources.folders import LoopState, materialise
 
 _TEAM = ["match_id", "team_id"]
 
-# Steps within one plan share their shuffles of the pools, but a longer plan takes ever longer to optimise.
+# Storing the scores costs a job, but a longer plan takes ever longer to optimise.
 _STEPS_PER_PLAN = 2
 
 
@@ -64,14 +65,14 @@ def spread_suspicion(events: DataFrame, reviews: DataFrame, steps: int = 20, dam
         .groupBy(F.col("player_id").alias("member"))
         .agg(F.avg(F.col("is_cheater").cast("int")).alias("seed"))
     )
-    pays, draws = _pools(teams, seeds)
+    pays, draws = map(JoinSide.store, _pools(teams, seeds), ("member", "pool"))
 
     pooled = F.sum("score").alias("total")
     mixed = ((1 - damping) * F.sum("seed") + damping * F.sum(F.col("share") * F.zeroifnull("total"))).alias("score")
     state, scores = LoopState(events.sparkSession), seeds.withColumnRenamed("seed", "score")
     for step in range(1, steps + 1):
-        totals = look_up(pays, scores, ["member"]).groupBy("pool").agg(pooled)
-        scores = look_up(draws, totals, ["pool"], "left").groupBy("member").agg(mixed)
+        totals = pays.join(scores).groupBy("pool").agg(pooled)
+        scores = draws.join(totals, "left").groupBy("member").agg(mixed)
         if step % _STEPS_PER_PLAN == 0:
             scores = state.advance(scores)
 
