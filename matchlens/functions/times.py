@@ -1,12 +1,14 @@
 """Days and lateness. A day is always a UTC day, whatever the time zone of session or machine."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchlens.functions.columns import is_true, reusable
+from matchlens.functions.columns import any_of, is_true, reusable
 
 LATENESS_SECONDS = 300
 
@@ -28,6 +30,16 @@ def midnight(day: date | str, days_later: int = 0) -> Column:
     return F.timestamp_seconds(days * _DAY_SECONDS)
 
 
+def on_days(timestamp: str, days: Iterable[date | str | None]) -> Column:
+    """A filter for single days, ``None`` standing for null times, in the form that reaches the scan."""
+    time = F.col(timestamp)
+    ranges = [(time >= midnight(day)) & (time < midnight(day, 1)) if day else time.isNull() for day in days]
+    # Joined two by two, thousands of days still make a shallow expression.
+    while len(ranges) > 1:
+        ranges = list(map(any_of, batched(ranges, 2)))
+    return ranges[0] if ranges else F.lit(False)
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """The seconds from one timestamp to another, to the microsecond."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6

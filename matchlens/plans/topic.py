@@ -4,16 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlens.functions.columns import is_true, present, record
-from matchlens.functions.payload import decode_messages, describe_messages, utf8
+from matchlens.functions.payload import decode_added_fields, decode_messages, describe_messages, utf8
 from matchlens.functions.times import utc_day
 from matchlens.operators.ordered import OrderedGroups
-from matchlens.schemas import BROKER_POSITION, RAW_EVENTS, WIRE_FIELDS
+from matchlens.schemas import BROKER_POSITION, RAW_EVENTS, WIRE_FIELDS, Columns
 from matchlens.sources.topics import input_topic
 
 
-def to_raw_events(messages: DataFrame) -> DataFrame:
-    """A row of the raw table for every message of a batch or stream, received at the time of processing."""
-    return decode_messages(messages).withColumn("event_received", F.current_timestamp()).select(*RAW_EVENTS)
+def to_raw_events(messages: DataFrame, broker_clock: bool = False, added: Columns | None = None) -> DataFrame:
+    """A row of the raw table, with any ``added`` fields, for every message of a batch or stream.
+
+    It counts as received at the time of processing. With ``broker_clock`` it does when the broker took the message,
+    which stays the same however late a job gets to it.
+    """
+    received = F.col("broker_time") if broker_clock else F.current_timestamp()
+    decoded = decode_added_fields(decode_messages(messages), added or {})
+    return decoded.withColumn("event_received", received).select(*RAW_EVENTS, *(added or ()))
 
 
 def decode_topic(messages: DataFrame) -> DataFrame:

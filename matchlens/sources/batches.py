@@ -7,24 +7,57 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from matchlens.sources.folders import Folder
+
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """One batch of a stream. A replay after a failure has the same rows, ``number`` and ``load_id``."""
+    """One batch of a stream. A replay after a failure has the same rows, ``stream`` and ``number``."""
 
     rows: DataFrame
+    stream: str
     number: int
-    load_id: str
     may_be_replay: bool
 
+    @property
+    def load_id(self) -> str:
+        """A name that no other batch has."""
+        return f"load-{self.stream}-{self.number}"
+
+
+class LoadLog:
+    """For each stream that appends to a table, a small file that says how far it came with its latest batch.
+
+    It outlasts rewrites of the table, after which neither rows nor file names tell that a batch was stored.
+    """
+
+    _WHOLE = b" is whole"
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def is_whole(self, batch: MicroBatch) -> bool:
+        """Whether an earlier attempt stored all of the batch."""
+        return self._folder.has(batch.stream) and self._folder.read(batch.stream) == self._entry(batch)
+
+    @contextmanager
+    def storing(self, batch: MicroBatch) -> Iterator[None]:
+        """Count the batch as unfinished until the block ends without an error."""
+        self._folder.mark(batch.stream)
+        yield
+        self._folder.write(batch.stream, self._entry(batch))
+
+    def unfinished(self) -> list[str]:
+        """The streams that are, or were stopped, in the middle of a batch."""
+        return [stream for stream in self._folder.names() if not self._folder.read(stream).endswith(self._WHOLE)]
+
+    def give_up(self) -> None:
+        """Stop waiting for streams that will never resume."""
+        for stream in self.unfinished():
+            self._folder.write(stream, b"what there is" + self._WHOLE)
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows for the length of a block. Otherwise every action reads and decodes the source again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    def _entry(self, batch: MicroBatch) -> bytes:
+        return b"%d" % batch.number + self._WHOLE
 
 
 def start_batches(writer: DataStreamWriter, write: Callable[[MicroBatch], object]) -> StreamingQuery:
@@ -35,7 +68,7 @@ def start_batches(writer: DataStreamWriter, write: Callable[[MicroBatch], object
         nonlocal is_first
         # The query's id lives in its checkpoint, so batch numbers that start over get new load ids.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(MicroBatch(rows, number, f"load-{query_id}-{number}", may_be_replay=is_first))
+        write(MicroBatch(rows, query_id, number, may_be_replay=is_first))
         is_first = False
 
     return writer.foreachBatch(deliver).start()

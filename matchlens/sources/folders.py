@@ -85,6 +85,11 @@ class Folder:
         with closing(self._files.create(self._to_path(f"{self.path}/{name}"))) as stream:
             stream.write(content)
 
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._files.open(self._to_path(f"{self.path}/{name}"))) as stream:
+            return bytes(stream.readAllBytes())
+
 
 class OwnFolder(Folder):
     """A folder that this process named at random, and the only kind that the library rearranges or removes."""
@@ -97,9 +102,9 @@ class OwnFolder(Folder):
         if not self._files.rename(self._to_path(f"{self.path}/{source}"), self._to_path(f"{self.path}/{target}")):
             raise OSError(f"could not move {source} to {target} in {self.path}")
 
-    def discard(self) -> None:
-        """Remove the folder and what this process put in it."""
-        self._files.delete(self._to_path(self.path), True)
+    def discard(self, part: str = "") -> None:
+        """Remove the folder and what this process put in it, or just one part of that."""
+        self._files.delete(self._to_path(f"{self.path}/{part}"), True)
 
 
 class LoopState:

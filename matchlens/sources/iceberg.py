@@ -6,11 +6,9 @@ Every write is an atomic commit, so neither a rewrite nor a replayed micro-batch
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from matchlens.functions.columns import any_of
-from matchlens.functions.times import DayRange, midnight
+from matchlens.functions.times import DayRange, on_days
 from matchlens.schemas import ddl
 from matchlens.sources.tables import ByDayOf, Partitions, Table, Written
 
@@ -32,6 +30,7 @@ class IcebergTable(Table):
     def attach(self) -> Self:
         """Create the table if the catalog lacks it."""
         self.spark.sql(self.definition, args={"location": self.location})
+        self._add_missing_columns()
         return self
 
     def append(self, rows: DataFrame) -> Written:
@@ -68,6 +67,4 @@ class IcebergTable(Table):
     def _in_partitions(self, partitions: Partitions) -> Column:
         if not self._is_hidden:
             return super()._in_partitions(partitions)
-        time = F.col(self.partitioning.timestamp)
-        on_days = ((time >= midnight(day)) & (time < midnight(day, 1)) if day else time.isNull() for day in partitions)
-        return any_of([F.lit(False), *on_days])
+        return on_days(self.partitioning.timestamp, partitions)

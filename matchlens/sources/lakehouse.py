@@ -8,7 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens import schemas
-from matchlens.functions.times import ALL_DAYS, DayRange, utc_day
+from matchlens.functions.times import ALL_DAYS, DayRange, on_days
+from matchlens.sources.fields import AddedFields
 from matchlens.sources.folders import Folder, scratch_folder
 from matchlens.sources.iceberg import IcebergTable
 from matchlens.sources.parquet import ParquetTable
@@ -79,7 +80,12 @@ class Lakehouse:
 
     def raw_events(self) -> Table:
         """Every message that arrived, decoded."""
-        return self.table("bronze", self.raw_table, schemas.RAW_EVENTS, ByDayOf("event_time"))
+        columns = schemas.RAW_EVENTS | self.added_fields().read()
+        return self.table("bronze", self.raw_table, columns, ByDayOf("event_time"))
+
+    def added_fields(self) -> AddedFields:
+        """The wire fields that the raw table has gained since it was first declared."""
+        return AddedFields(Folder(self.spark, self.path("bronze", self.raw_table, "_added_fields")))
 
     def anomaly_events(self) -> Table:
         """The events that broke a rule, classified."""
@@ -103,4 +109,4 @@ class Lakehouse:
         """The stored events of single days, which may lie years apart when clocks are wrong."""
         if self.events is None:
             return self.raw_events().attach().read_partitions(days)
-        return self.events.where(utc_day("event_time").isin(list(days)))
+        return self.events.where(on_days("event_time", days))

@@ -3,6 +3,7 @@
 import logging
 import random
 from collections.abc import Iterable
+from datetime import datetime, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchlens.schemas import ddl
-from matchlens.sources.batches import MicroBatch, start_batches
+from matchlens.sources.batches import LoadLog, MicroBatch, start_batches
 from matchlens.sources.folders import Folder, OwnFolder
 from matchlens.sources.tables import Partitions, Table, Written
 
@@ -20,6 +21,7 @@ _LAYOUT_PROPERTY = "matchlens.partitioning"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
+_SMALL_FILE_BYTES = 16 * 2**20
 
 
 class ParquetTable(Table):
@@ -32,6 +34,7 @@ class ParquetTable(Table):
             (stored,) = self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{_LAYOUT_PROPERTY}')").collect()
             if stored.value != repr(layout):
                 raise ValueError(f"{self.name} exists, but is not partitioned {layout}")
+            self._add_missing_columns()
         else:
             self.spark.sql(
                 f"""CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.columns | {layout.column: layout.data_type})})
@@ -71,14 +74,46 @@ class ParquetTable(Table):
     def append_batch(self, batch: MicroBatch) -> Written:
         """Add a micro-batch exactly once, even if an earlier attempt stored all or some of its files.
 
-        Files are named after their load, so a replay finds its earlier rows from the file listing.
+        A whole batch is known from the load log. Files are named after their load, so the rows of a half-stored
+        one are found from the file listing.
         """
-        rows = batch.rows
-        if batch.may_be_replay and self.partitions():
+        rows, loads = batch.rows, self._loads
+        if batch.may_be_replay and loads.is_whole(batch):
+            return Written()
+        if batch.may_be_replay and batch.stream in loads.unfinished():
             stored = self._scan().where(F.col("_metadata.file_name").startswith(f"{batch.load_id}-"))
             if not stored.isEmpty():
                 rows = self._declared(rows).exceptAll(self._declared(stored))
-        return self.append(rows, batch.load_id)
+        with loads.storing(batch):
+            return self.append(rows, batch.load_id)
+
+    def require_whole_loads(self) -> None:
+        """Refuse upkeep while a batch is half stored, since its replay could not tell what it had stored."""
+        if self._loads.unfinished():
+            raise RuntimeError(f"a batch of {self.name} is unfinished; let ingestion run once to its end first")
+
+    def give_up_loads(self) -> None:
+        """Accept half-stored batches as they are."""
+        self._loads.give_up()
+
+    def fragmented(self) -> set[str | None]:
+        """The partitions to which several writes have added small files; no data is read."""
+        write = F.regexp_replace("name", r"-\d{5,}(-[0-9a-f-]{36})[.-]c\d+\..*", "$1")
+        small = self._files().where(F.col("length") < _SMALL_FILE_BYTES).groupBy("folder")
+        crowded = small.agg(F.count_distinct(write).alias("writes")).where("writes > 1")
+        return self._partitions_among(row.folder for row in crowded.collect())
+
+    def newer_than(self, derived: Self) -> set[str | None]:
+        """The partitions that got files after the same partition of a derived table did; no data is read."""
+        if not derived.partitions():
+            return self.partitions()
+        done = derived._last_writes()
+        return {partition for partition, time in self._last_writes().items() if time >= done.get(partition, 0)}
+
+    def read_written_since(self, moment: datetime) -> DataFrame:
+        """The rows of the files written since then, with an hour's allowance for the storage's clock."""
+        is_recent = F.col("_metadata.file_modification_time") >= moment - timedelta(hours=1)
+        return self._scan().where(is_recent).select(*self.columns)
 
     def clear(self, partitions: Partitions) -> None:
         """Empty the partitions. Dropping one would leave its files, so it is overwritten with nothing first."""
@@ -109,6 +144,20 @@ class ParquetTable(Table):
         staged.discard()
         return written
 
+    @property
+    def _loads(self) -> LoadLog:
+        return LoadLog(Folder(self.spark, f"{self.location}/_loads"))
+
+    def _files(self) -> DataFrame:
+        """The ``folder``, ``name``, ``length`` and ``modificationTime`` of every data file, from the listing alone."""
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location)
+        parts = F.split("path", "/")
+        return listed.withColumns({"folder": F.element_at(parts, -2), "name": F.element_at(parts, -1)}).drop("content")
+
+    def _last_writes(self) -> dict[str | None, int]:
+        newest = self._files().groupBy("folder").agg(F.unix_micros(F.max("modificationTime"))).collect()
+        return {partition: time for folder, time in newest for partition in self._partitions_among([folder])}
+
     @property
     def _staging_root(self) -> str:
         return f"{self.location}.rewrites"

@@ -14,7 +14,6 @@ MIN_SLICES_SETTING = "spark.matchlens.replay.minSlices"
 _MOST_ROWS_PER_TASK = 500_000
 _FEWEST_ROWS_PER_TASK = 16_000
 _MOST_FILES_PER_TASK = 8
-_QUARTER_HOUR = 900
 
 
 class Replay:
@@ -25,19 +24,16 @@ class Replay:
 
     Attributes:
         tasks: How many tasks a slice keeps busy.
-        peak_rows: A bound on the rows that arrived within any quarter of an hour.
     """
 
     def __init__(self, rows: DataFrame, arrival: str):
         self._spark, self._schema = rows.sparkSession, rows.schema
         self._folder = OwnFolder(self._spark, scratch_folder(self._spark, "replay"))
         cores = self._spark.sparkContext.defaultParallelism
-        quarters = rows.groupBy(F.floor(F.unix_seconds(arrival) / _QUARTER_HOUR)).count()
-        total, busiest = quarters.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+        total = rows.count()
         needed = math.ceil(total / cores / _MOST_ROWS_PER_TASK)
         self._slices = max(needed, int(self._spark.conf.get(MIN_SLICES_SETTING, "2"))) if total else 1
         self.tasks = max(1, min(cores, math.ceil(total / self._slices / _FEWEST_ROWS_PER_TASK)))
-        self.peak_rows = min(total, 2 * busiest)
 
         sliced = _with_slice(rows, arrival, self._slices)
         if self._slices > _MOST_FILES_PER_TASK:
@@ -46,10 +42,11 @@ class Replay:
         Folder(self._spark, f"{self._folder.path}/inbox").make()
 
     def deliveries(self) -> Iterator[DataFrame]:
-        """Move the next slice into the inbox and yield the inbox as a stream, until all slices are there.
+        """Move the next slice into the inbox and yield the inbox as a stream, until all slices have been there.
 
         The consumer must finish with what has arrived before it asks for more. Order then depends neither
-        on file times nor on atomic moves, which object stores lack. At the end the copy is given up.
+        on file times nor on atomic moves, which object stores lack. A finished slice is given up, so the
+        inbox that the stream has to list never grows.
         """
         for number in range(self._slices):
             if self._folder.has(f"waiting/slice={number}"):
@@ -58,6 +55,7 @@ class Replay:
                 continue
             reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
             yield reader.parquet(f"{self._folder.path}/inbox")
+            self._folder.discard(f"inbox/{number}")
         self._folder.discard()
 
 

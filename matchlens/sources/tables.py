@@ -8,6 +8,7 @@ date cannot hold; ``None`` is the partition of null times.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import datetime
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from matchlens.functions.columns import reusable
 from matchlens.functions.times import ALL_DAYS, DayRange, day_order, utc_day
 from matchlens.schemas import Columns, ddl
+from matchlens.sources.batches import MicroBatch
 
 Partitions = Collection[str | None]
 
@@ -107,6 +109,13 @@ class Table(ABC):
     def clear(self, partitions: Partitions) -> None:
         """Empty the partitions."""
 
+    def append_batch(self, batch: MicroBatch) -> Written:
+        """Add a batch exactly once. By default, a replay leaves out the rows that are stored already."""
+        rows = self._declared(batch.rows)
+        if batch.may_be_replay:
+            rows = rows.exceptAll(self.read_partitions(self.partitions_of(rows)))
+        return self.append(rows)
+
     def replace(self, rows: DataFrame, partitions: Partitions = ()) -> Written:
         """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``."""
         written = self._overwrite(rows)
@@ -123,6 +132,24 @@ class Table(ABC):
         partitions = self.partitions_of(changes)
         return self.rewrite(combine(self.read_partitions(partitions)), partitions)
 
+    def require_whole_loads(self) -> None:
+        """Fail if a rewrite now would confuse a stream that resumes later. With atomic commits it never would."""
+
+    def give_up_loads(self) -> None:
+        """Note that the streams which were stopped in the middle of a batch will not resume."""
+
+    def fragmented(self) -> set[str | None]:
+        """The partitions that may have needlessly many files."""
+        return self.partitions()
+
+    def newer_than(self, derived: Self) -> set[str | None]:
+        """The partitions that may have changed since the same partition of a derived table was written."""
+        return self.partitions()
+
+    def read_written_since(self, moment: datetime) -> DataFrame:
+        """At least the rows that were stored since then."""
+        return self.read()
+
     @property
     def short_name(self) -> str:
         """The name without catalog and namespace."""
@@ -161,6 +188,12 @@ class Table(ABC):
     def _overwrite(self, rows: DataFrame) -> Written:
         """Replace the partitions that ``rows`` fall in."""
 
+    def _add_missing_columns(self) -> None:
+        """Widen the catalog's entry to the declared columns. Stored files stay, and read as null there."""
+        known = self.spark.table(self.name).columns
+        if missing := {name: data_type for name, data_type in self.columns.items() if name not in known}:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(missing)})")
+
     def _scan(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)

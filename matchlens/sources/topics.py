@@ -23,12 +23,13 @@ class KafkaTopic:
 
     Reading starts at ``start_at``, or else at the oldest message. It never starts at "latest", which
     each sink of a job would resolve at a moment of its own, leaving their tables with different messages.
+    The limit per batch makes a job catch up on a backlog in steps instead of in one batch of the whole retention.
     """
 
     servers: str
     topic: str = "raw.telemetry"
     start_at: datetime | None = None
-    max_messages_per_batch: int | None = None
+    max_messages_per_batch: int | None = 10_000_000
 
     def options(self) -> dict[str, str]:
         """The connector's options. Offsets that the broker has lost are skipped."""

@@ -15,24 +15,35 @@ from matchlens.plans.topic import to_raw_events
 from matchlens.schemas import EVENT_IDENTITY, METRICS
 from matchlens.sources.folders import materialise
 from matchlens.sources.lakehouse import Lakehouse
+from matchlens.sources.tables import Table
 from matchlens.sources.topics import FileTopic, Topic, input_topic
 from matchlens.streaming.job import StreamJob, run_once
 
 
-def start_ingest(messages: DataFrame, job: StreamJob, rules: RuleBook = BUILT_IN) -> list[StreamingQuery]:
-    """Start the two sinks, creating their tables if missing. Late, repeated and unreadable messages all stay.
+def ingest_sinks(
+    messages: DataFrame, lakehouse: Lakehouse, rules: RuleBook = BUILT_IN, broker_clock: bool = False
+) -> list[tuple[Table, DataFrame]]:
+    """The raw and anomaly tables, each with its rows. Late, repeated and unreadable messages all stay.
 
     The watermark only reports in the query's progress how far event time has come; as no step keeps
     state, it drops nothing.
     """
-    events = to_raw_events(messages).withWatermark("event_time", f"{LATENESS_SECONDS} seconds")
+    events = to_raw_events(messages, broker_clock, lakehouse.added_fields().read())
+    events = events.withWatermark("event_time", f"{LATENESS_SECONDS} seconds")
     anomalies = detect_anomalies(decode_messages(messages, (*EVENT_IDENTITY, *METRICS)), rules)
-    return [job.append_to(job.lakehouse.raw_events(), events), job.append_to(job.lakehouse.anomaly_events(), anomalies)]
+    return [(lakehouse.raw_events(), events), (lakehouse.anomaly_events(), anomalies)]
 
 
-def run_ingest(topic: Topic, job: StreamJob, rules: RuleBook = BUILT_IN) -> None:
+def start_ingest(
+    messages: DataFrame, job: StreamJob, rules: RuleBook = BUILT_IN, broker_clock: bool = False
+) -> list[StreamingQuery]:
+    """Start the two sinks, creating their tables if missing."""
+    return [job.append_to(table, rows) for table, rows in ingest_sinks(messages, job.lakehouse, rules, broker_clock)]
+
+
+def run_ingest(topic: Topic, job: StreamJob, rules: RuleBook = BUILT_IN, broker_clock: bool = False) -> None:
     """Ingest the topic until a sink stops, resuming from the job's checkpoints."""
-    job.wait(start_ingest(topic.stream(job.spark), job, rules))
+    job.wait(start_ingest(topic.stream(job.spark), job, rules, broker_clock))
 
 
 def count_stored(lakehouse: Lakehouse) -> DataFrame:

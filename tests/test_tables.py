@@ -83,15 +83,25 @@ def test_days_beyond_pythons_calendar_are_stored_and_replaced(spark, table):
     assert len(ids(table.attach())) == len(data_files(table.location)) == 3
 
 
-def test_a_replayed_batch_adds_only_what_its_first_attempt_did_not_store(spark, table):
-    batch = MicroBatch(events(spark, TODAY, TODAY, TOMORROW), 1, "load-a-1", may_be_replay=True)
-    table.append_batch(batch)
-    (never_committed,) = Path(table.location).glob("*2025-03-11/load-a-1-*.parquet")
-    never_committed.unlink()
+def test_a_replayed_batch_adds_only_what_its_first_attempt_did_not_store(spark, table, monkeypatch):
+    batch, append = MicroBatch(events(spark, TODAY, TODAY, TOMORROW), "a", 1, may_be_replay=True), ParquetTable.append
+
+    def stop_while_committing(*args):
+        append(*args)
+        (never_committed,) = Path(table.location).glob("*2025-03-11/load-a-1-*.parquet")
+        never_committed.unlink()
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(ParquetTable, "append", stop_while_committing)
+        table.append_batch(batch)
+    with pytest.raises(RuntimeError, match="unfinished"):
+        table.require_whole_loads()
 
     assert table.append_batch(batch).rows == 1
     assert table.append_batch(batch).rows == 0
-    assert table.append_batch(replace(batch, number=10, load_id="load-a-10")).rows == 3
+    assert table.append_batch(replace(batch, number=10)).rows == 3
+    table.require_whole_loads()
 
 
 def test_files_of_a_crashed_write_stay_out_of_the_next_commit(spark, table):
