@@ -18,27 +18,29 @@ from matchlens.schemas import ddl
 
 _UPDATES = {"key": "string", "opened": "bigint", "last": "bigint", "absorbed": "bigint"}
 _MICROS = 1_000_000
-# Handing a group to Python costs far more than a key's work, so keys share their state in buckets.
-# Checkpoints depend on this number.
-_BUCKETS = 256
 
 
-def follow_cooldowns(rows: DataFrame, key: str, time: str, seconds: int, disorder_seconds: int) -> DataFrame:
+def follow_cooldowns(
+    rows: DataFrame, key: str, time: str, seconds: int, disorder_seconds: int, buckets: int
+) -> DataFrame:
     """An update-mode stream of ``key``, ``opened``, ``last`` and ``absorbed`` for the cooldowns that a batch changes.
 
     ``time`` must have a watermark, and no row may lie ``disorder_seconds`` or more before one of an earlier
     batch. A cooldown appears with its first row. If an earlier row comes after all, the cooldowns that it
     shifts are withdrawn by an update that has absorbed nothing.
+
+    Handing a group to Python costs far more than a key's work, so keys share their state in ``buckets``.
+    A checkpoint depends on their number.
     """
     return (
         pack_times(rows, key, time)
         .withColumnRenamed(key, "key")
-        .withColumn("bucket", F.pmod(F.xxhash64("key"), _BUCKETS))
+        .withColumn("bucket", F.pmod(F.xxhash64("key"), buckets))
         .groupBy("bucket")
         .applyInPandasWithState(
             _Cooldowns(seconds * _MICROS, disorder_seconds * _MICROS).revise_bucket,
             outputStructType=ddl(_UPDATES),
-            stateStructType="unsettled map<string, binary>",
+            stateStructType="tallies map<string, binary>, last_times map<string, bigint>",
             outputMode="update",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
@@ -54,12 +56,11 @@ class _Cooldowns:
     disorder: int
 
     def revise_bucket(self, _: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """The state holds only what a row to come could still change, so minutes of traffic bound it."""
+        """Refold the keys that have news. The state holds only what a row to come could still change."""
         if state.hasTimedOut:
             state.remove()
             return
-        (stored,) = state.getOption or ({},)
-        tallies = {key: np.frombuffer(packed, np.int64).reshape(2, -1) for key, packed in stored.items()}
+        packed, last_times = state.getOption or ({}, {})
         arrived = defaultdict(list)
         for chunk in chunks:
             for key, times, copies in zip(chunk["key"], chunk["micros"], chunk["copies"], strict=True):
@@ -67,15 +68,18 @@ class _Cooldowns:
 
         changes = []
         for key, parts in arrived.items():
-            known = tallies.get(key, np.empty((2, 0), np.int64))
-            tallies[key] = _merged([known, *parts])
-            before, after = self._fold(known), self._fold(tallies[key])
+            known = np.frombuffer(packed.get(key, b""), np.int64).reshape(2, -1)
+            tally = _merged([known, *parts])
+            before, after = self._fold(known), self._fold(tally)
             revised = {opened: (opened, 0) for opened in before} | after
             changes += [(key, opened, *now) for opened, now in revised.items() if before.get(opened) != now]
+            last_times[key] = int(tally[0, -1])
+            first_open = min(opened for opened in after if self._could_change(opened, last_times[key]))
+            packed[key] = tally[:, tally[0] >= first_open].tobytes()
 
-        newest = int(max(tally[0, -1] for tally in tallies.values()))
-        unsettled = {key: self._still_open(tally, newest - self.disorder) for key, tally in tallies.items()}
-        state.update(({key: tally.tobytes() for key, tally in unsettled.items() if tally.size},))
+        newest = max(last_times.values())
+        last_times = {key: last for key, last in last_times.items() if self._could_change(last, newest)}
+        state.update(({key: packed[key] for key in last_times}, last_times))
         state.setTimeoutTimestamp(max((newest + self.length) // 1000, state.getCurrentWatermarkMs()) + 1)
         yield pd.DataFrame(changes, columns=list(_UPDATES))
 
@@ -89,10 +93,9 @@ class _Cooldowns:
             start = end
         return cooldowns
 
-    def _still_open(self, tally: np.ndarray, earliest_to_come: int) -> np.ndarray:
-        """The part of a tally from the first cooldown on that a row to come could join or shift."""
-        openings = (opened for opened in self._fold(tally) if opened + self.length > earliest_to_come)
-        return tally[:, tally[0] >= min(openings, default=tally[0, -1] + 1)]
+    def _could_change(self, opened: int, newest: int) -> bool:
+        """Whether a row that comes after the ``newest`` could still join or shift a cooldown opened then."""
+        return opened + self.length > newest - self.disorder
 
 
 def _merged(tallies: list[np.ndarray]) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchlens.functions.columns import aliased, checked_int, present, reusable, sum_of
 from matchlens.functions.readings import mean_parts, means_of_parts
 from matchlens.functions.risk import RISK_METRICS, ranked_risk, risk_factors, risk_score
-from matchlens.functions.rules import is_anomaly
+from matchlens.functions.rules import BUILT_IN, RuleBook, is_anomaly
 from matchlens.functions.times import arrived_same_day, utc_day
 from matchlens.operators.ranking import first_rows
 from matchlens.plans.anomalies import summarise_anomalies
@@ -35,9 +35,9 @@ def dated(events: DataFrame) -> DataFrame:
     return events.where(present("event_time")).withColumn("feature_date", utc_day("event_time"))
 
 
-def count_anomalies() -> Column:
+def count_anomalies(rules: RuleBook = BUILT_IN) -> Column:
     """An aggregate over events: the anomalies that count against a player."""
-    return F.count_if(present("event_id", "player_id") & is_anomaly())
+    return F.count_if(present("event_id", "player_id") & is_anomaly(rules))
 
 
 def daily_features(events: DataFrame, anomalies: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from matchlens.sources.dataset import read_events
 from matchlens.sources.lakehouse import Lakehouse
 from matchlens.sources.tables import ByDayOf
 from matchlens.sources.topics import KafkaTopic, input_topic
-from matchlens.streaming.job import TIMELY_DELAY_SECONDS, StreamJob, replay_events, run_once
+from matchlens.streaming.job import TIMELY_DELAY_SECONDS, StreamJob, run_once, run_replay
 from matchlens.streaming.revisions import RevisedTable
 
 ALERT_FIELDS = subset(
@@ -23,6 +23,9 @@ ALERT_FIELDS = subset(
 )
 PLAYER_ALERTS = {"player_id": "string", "alert_time": "timestamp", "last_time": "timestamp", "anomalies": "bigint"}
 
+BUCKETS_SETTING = "spark.matchlens.cooldown.buckets"
+_BUCKETS_PER_TASK = 64
+
 
 def alert_messages(anomalies: DataFrame) -> DataFrame:
     """The high and critical anomalies as a ``key``, the player, and a JSON ``value``."""
@@ -54,24 +57,30 @@ def read_alert_messages(job: StreamJob) -> DataFrame:
 
 
 def _alert_table(lakehouse: Lakehouse) -> RevisedTable:
-    return RevisedTable(lakehouse, "player_alerts", PLAYER_ALERTS, ["player_id", "alert_time"], ByDayOf("alert_time"))
+    keys = ["player_id", "alert_time"]
+    return RevisedTable(lakehouse, "player_alerts", PLAYER_ALERTS, keys, ByDayOf("alert_time"), stands="anomalies > 0")
 
 
-def start_alert_cooldown(events: DataFrame, job: StreamJob, cooldown_seconds: int = 60) -> list[StreamingQuery]:
+def start_alert_cooldown(
+    events: DataFrame, job: StreamJob, rules: RuleBook = BUILT_IN, cooldown_seconds: int = 60
+) -> list[StreamingQuery]:
     """Keep ``player_alerts``: an anomaly opens an alert, which absorbs the player's anomalies during the cooldown.
 
     An alert is published in the batch that brings its first anomaly. If an earlier anomaly comes after
     all, the alerts that it shifts are withdrawn by a revision with no anomalies.
     """
     timely, set_aside = job.timely("player_alerts", events)
-    anomalies = timely.where(present("player_id") & is_anomaly())
-    revisions = follow_cooldowns(anomalies, "player_id", "event_time", cooldown_seconds, TIMELY_DELAY_SECONDS)
+    anomalies = timely.where(present("player_id") & is_anomaly(rules))
+    tasks = job.state_partitions or int(job.spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(job.spark.conf.get(BUCKETS_SETTING, str(_BUCKETS_PER_TASK * tasks)))
+    buckets = job.fixed_at_first_start("player_alerts", "buckets", buckets)
+    revisions = follow_cooldowns(anomalies, "player_id", "event_time", cooldown_seconds, TIMELY_DELAY_SECONDS, buckets)
     return [_alert_table(job.lakehouse).follow(job, revisions.toDF(*PLAYER_ALERTS)), set_aside]
 
 
 def read_player_alerts(lakehouse: Lakehouse) -> DataFrame:
     """The alerts that stand, the open ones included."""
-    return _alert_table(lakehouse).read().where("anomalies > 0")
+    return _alert_table(lakehouse).read()
 
 
 def stream_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +90,4 @@ def stream_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the stored history raises at no more than one per player and minute."""
-    return read_player_alerts(replay_events(start_alert_cooldown, read_events(spark, data_dir)).lakehouse)
+    return read_player_alerts(run_replay(start_alert_cooldown, read_events(spark, data_dir)).lakehouse)

@@ -9,10 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchlens.functions.times import LATENESS_SECONDS, is_timely
 from matchlens.operators.combiners import thin_repeats
-from matchlens.operators.groups import max_group_rows
-from matchlens.schemas import EVENT_IDENTITY, METRICS
 from matchlens.session import session_settings
 from matchlens.sources.batches import MicroBatch, start_batches
+from matchlens.sources.folders import Folder
 from matchlens.sources.lakehouse import HELPER_COLUMNS, Lakehouse
 from matchlens.sources.replay import Replay
 from matchlens.sources.tables import ByDayOf, Table
@@ -30,22 +29,18 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Where a streaming job writes and how often. The defaults suit any amount of live traffic.
+    """Where a streaming job writes and how often. State is kept in RocksDB, unless the session names a store.
 
     Attributes:
         checkpoints: The folder for the checkpoints; by default they lie under the lakehouse's root.
         interval: The time between batches. With ``None`` the job takes what the source holds and stops.
         state_partitions: By default the session's shuffle partitions; a query's first start fixes them.
-        state_on_disk: Keeps state in RocksDB instead of the heap, unless the session has chosen a store.
-        has_hot_keys: Says that a few minutes of one key may be too many rows for a task.
     """
 
     lakehouse: Lakehouse
     checkpoints: str | None = None
     interval: str | None = "10 seconds"
     state_partitions: int | None = None
-    state_on_disk: bool = True
-    has_hot_keys: bool = True
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "StreamJob":
@@ -61,6 +56,14 @@ class StreamJob:
         """The checkpoint folder of one sink."""
         return f"{self.checkpoints or self.lakehouse.path('checkpoints')}/{sink}"
 
+    def fixed_at_first_start(self, sink: str, name: str, proposed: int) -> int:
+        """A number that the sink's checkpoint depends on: the one proposed at its first start, from then on."""
+        folder = Folder(self.spark, self.checkpoint(sink))
+        if folder.has(name) and (stored := folder.read(name)):
+            return int(stored)
+        folder.write(name, b"%d" % proposed)
+        return proposed
+
     @contextmanager
     def writer(self, sink: str, rows: DataFrame, mode: str = "append") -> Iterator[DataStreamWriter]:
         """A writer with the job's trigger and the sink's own checkpoint, to be started inside the block.
@@ -115,7 +118,7 @@ class StreamJob:
     def distinct(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """One of the rows that agree in ``keys``, by default in all columns, however many copies one of them has."""
         keys = list(keys or rows.columns)
-        return (thin_repeats(rows, keys) if self.has_hot_keys else rows).dropDuplicates(keys)
+        return thin_repeats(rows, keys).dropDuplicates(keys)
 
     def wait(self, queries: Sequence[StreamingQuery]) -> None:
         """Block until one of the queries stops, or all have if the job runs once; raise if any failed."""
@@ -135,13 +138,12 @@ class StreamJob:
             "spark.sql.streaming.noDataMicroBatches.enabled": bool(self.interval),
             # Each task merges its own rows into sessions first, so a busy player's rows are not all shuffled.
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
+            _STATE_STORE: self.spark.conf.get(_STATE_STORE, _ROCKSDB),
+            # A batch uploads only its changes to the state.
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
         }
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = self.state_partitions
-        if self.state_on_disk:
-            settings[_STATE_STORE] = self.spark.conf.get(_STATE_STORE, _ROCKSDB)
-            # Frequent batches upload only their changes.
-            settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = bool(self.interval)
         return settings
 
 
@@ -161,18 +163,7 @@ def run_replay(start: Starter, rows: DataFrame, arrival: str = "event_received")
     The job is started anew for every slice of the history, and resumes from its checkpoints.
     """
     history = Replay(rows, arrival)
-    job = replace(
-        StreamJob.scratch(rows.sparkSession),
-        state_partitions=history.tasks,
-        # The size of a slice bounds the state of each task.
-        state_on_disk=False,
-        has_hot_keys=history.peak_rows > max_group_rows(rows.sparkSession),
-    )
+    job = replace(StreamJob.scratch(rows.sparkSession), state_partitions=history.tasks)
     for stream in history.deliveries():
         job.wait(start(stream, job))
     return job
-
-
-def replay_events(start: Starter, events: DataFrame, *further: str) -> StreamJob:
-    """``run_replay`` for a job that reads only the events' ids, times and metrics, and the ``further`` columns."""
-    return run_replay(start, events.select(*EVENT_IDENTITY, "event_received", *METRICS, *further))

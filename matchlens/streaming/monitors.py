@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlens.functions.columns import aliased, present
-from matchlens.functions.rules import is_anomaly
+from matchlens.functions.rules import BUILT_IN, RuleBook, is_anomaly
 from matchlens.sources.dataset import read_events
 from matchlens.sources.folders import Folder
 from matchlens.sources.lakehouse import Lakehouse
 from matchlens.sources.tables import ByDayOf
-from matchlens.streaming.job import StreamJob, replay_events
+from matchlens.streaming.job import StreamJob, run_replay
 from matchlens.streaming.revisions import RevisedTable
 
 REGION_MINUTES = {
@@ -49,11 +49,11 @@ def region_minutes(lakehouse: Lakehouse) -> RevisedTable:
     return RevisedTable(lakehouse, "region_minutes", REGION_MINUTES, ["window_start", "region"], _BY_WINDOW)
 
 
-def start_region_monitor(events: DataFrame, job: StreamJob) -> list[StreamingQuery]:
+def start_region_monitor(events: DataFrame, job: StreamJob, rules: RuleBook = BUILT_IN) -> list[StreamingQuery]:
     """Keep ``region_minutes`` current; a minute appears with its first event and is revised until it closes."""
     timely, set_aside = job.timely("region_minutes", events)
     minute = F.window("event_time", "1 minute")
-    rows = timely.select(minute, "region", "player_id", "accuracy", is_anomaly().alias("is_anomaly"))
+    rows = timely.select(minute, "region", "player_id", "accuracy", is_anomaly(rules).alias("is_anomaly"))
     figures = (
         _with_first_sightings(job, rows, "window", "region", "player_id")
         .groupBy("window", "region")
@@ -73,10 +73,12 @@ def anomaly_bursts(lakehouse: Lakehouse) -> RevisedTable:
     return RevisedTable(lakehouse, "anomaly_bursts", ANOMALY_BURSTS, ["player_id", "window_start"], _BY_WINDOW)
 
 
-def start_anomaly_bursts(events: DataFrame, job: StreamJob, min_anomalies: int = 5) -> list[StreamingQuery]:
+def start_anomaly_bursts(
+    events: DataFrame, job: StreamJob, rules: RuleBook = BUILT_IN, min_anomalies: int = 5
+) -> list[StreamingQuery]:
     """Publish a five-minute window, of which one starts each minute, as soon as it has ``min_anomalies`` event ids."""
     timely, set_aside = job.timely("anomaly_bursts", events)
-    rows = timely.where(present("player_id", "event_id") & is_anomaly()).select(
+    rows = timely.where(present("player_id", "event_id") & is_anomaly(rules)).select(
         F.window("event_time", "5 minutes", "1 minute"), "player_id", "event_id", "accuracy", "movement_speed"
     )
     bursts = (
@@ -103,12 +105,14 @@ def _period_figures() -> dict[str, Column]:
     }
 
 
-def start_play_periods(events: DataFrame, job: StreamJob, gap: str = "5 minutes") -> list[StreamingQuery]:
+def start_play_periods(
+    events: DataFrame, job: StreamJob, rules: RuleBook = BUILT_IN, gap: str = "5 minutes"
+) -> list[StreamingQuery]:
     """Append a period of play to ``play_periods`` once its player has surely paused for more than ``gap``."""
     timely, set_aside = job.timely("play_periods", events)
     periods = (
         timely.where(present("player_id"))
-        .select("player_id", "event_time", is_anomaly().cast("int").alias("anomalies"))
+        .select("player_id", "event_time", is_anomaly(rules).cast("int").alias("anomalies"))
         .groupBy("player_id", F.session_window("event_time", gap))
         .agg(*aliased(_period_figures()))
         .drop("session_window")
@@ -128,14 +132,14 @@ def read_play_periods(job: StreamJob) -> DataFrame:
 
 def stream_region_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, anomalies, players and mean accuracy per minute and region, as live monitoring keeps them."""
-    return region_minutes(replay_events(start_region_monitor, read_events(spark, data_dir), "region").lakehouse).read()
+    return region_minutes(run_replay(start_region_monitor, read_events(spark, data_dir)).lakehouse).read()
 
 
 def stream_anomaly_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players with at least five anomalies inside a sliding five-minute window."""
-    return anomaly_bursts(replay_events(start_anomaly_bursts, read_events(spark, data_dir)).lakehouse).read()
+    return anomaly_bursts(run_replay(start_anomaly_bursts, read_events(spark, data_dir)).lakehouse).read()
 
 
 def stream_play_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's activity cut into periods at pauses, without trusting the client's session ids."""
-    return read_play_periods(replay_events(start_play_periods, read_events(spark, data_dir)))
+    return read_play_periods(run_replay(start_play_periods, read_events(spark, data_dir)))

@@ -1,25 +1,22 @@
 """What is known about each player right now: today's risk, smoothed accuracy and current profile.
 
-None of this may expire, since a row counts however late it comes. The state therefore lives in the
-result tables, where it can grow with the history, and not in the executors' state stores.
+None of this may expire, since a row counts however late it comes. A batch looks up only its own keys in the state
+store and appends only their new rows, so its cost does not grow with the history.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlens.functions.columns import aliased, present
-from matchlens.functions.readings import mean_parts, means_of_parts
+from matchlens.functions.columns import present
 from matchlens.functions.risk import RISK_METRICS, risk_score
-from matchlens.operators.ordered import OrderedGroups
-from matchlens.operators.smoothing import with_ewma
+from matchlens.functions.rules import BUILT_IN, RuleBook
+from matchlens.operators.live_smoothing import follow_averages
 from matchlens.plans.features import count_anomalies, dated
-from matchlens.plans.profiles import winning_changes
 from matchlens.schemas import METRICS, PLAYER_DAY, PROFILE_ATTRIBUTES, PROFILE_CHANGES, subset
-from matchlens.sources.batches import MicroBatch, cached
 from matchlens.sources.dataset import read_events, read_profile_changes
 from matchlens.sources.lakehouse import Lakehouse
-from matchlens.sources.tables import ByDate, Table
+from matchlens.sources.tables import ByDate
 from matchlens.streaming.job import StreamJob, run_replay
 from matchlens.streaming.revisions import RevisedTable
 
@@ -31,10 +28,6 @@ LIVE_RISK = {
     **{f"avg_{metric}": "double" for metric in RISK_METRICS},
     "risk_score": "double",
 }
-_MEAN_PARTS = {
-    **{f"sum_{metric}": "double" for metric in RISK_METRICS},
-    **{f"count_{metric}": "bigint" for metric in RISK_METRICS},
-}
 
 SMOOTHED_ACCURACY = {
     "player_id": "string",
@@ -43,114 +36,75 @@ SMOOTHED_ACCURACY = {
     "ewma": "double",
     "last_received": "timestamp",
 }
-_SHOT = ("player_id", "event_received", "event_time", "accuracy")
 
 CURRENT_PROFILES = subset(PROFILE_CHANGES, "player_id", "change_id", "changed_at", *PROFILE_ATTRIBUTES, "is_deleted")
 
-# Every batch reads these tables, so their outdated revisions are removed sooner than others'.
-_FOLD_EVERY = 30
-
-
-def _risk_table(lakehouse: Lakehouse) -> RevisedTable:
-    columns = LIVE_RISK | _MEAN_PARTS
-    return RevisedTable(lakehouse, "live_risk", columns, PLAYER_DAY, ByDate("feature_date"), _FOLD_EVERY)
-
-
-def start_live_risk(events: DataFrame, job: StreamJob) -> list[StreamingQuery]:
-    """Upsert each batch's player-days into ``live_risk``, where a row keeps the sums and counts behind its means."""
-    totals = {"total_events": F.count("event_id"), "total_anomalies": count_anomalies(), **mean_parts(RISK_METRICS)}
-    added_up = aliased({name: F.sum(name) for name in totals} | means_of_parts(RISK_METRICS))
-
-    def per_day(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*PLAYER_DAY).agg(*aliased(totals))
-
-    def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
-        both = stored.unionByName(added, allowMissingColumns=True)
-        return both.groupBy(*PLAYER_DAY).agg(*added_up).withColumn("risk_score", risk_score())
 
-    return [_risk_table(job.lakehouse).accumulate(job, dated(events).where(present("player_id")), add_up, per_day)]
-
-
-def read_live_risk(lakehouse: Lakehouse) -> DataFrame:
+def live_risk(lakehouse: Lakehouse) -> RevisedTable:
     """Each player-day's totals, means and risk score so far."""
-    return _risk_table(lakehouse).read().select(*LIVE_RISK)
-
+    return RevisedTable(lakehouse, "live_risk", LIVE_RISK, PLAYER_DAY, ByDate("feature_date"))
 
-def smoothed_accuracy(lakehouse: Lakehouse) -> RevisedTable:
-    """Each player's moving average of accuracy, and how often a reading leapt above it."""
-    layout = lakehouse.by_player()
-    return RevisedTable(lakehouse, "smoothed_accuracy", SMOOTHED_ACCURACY, ["player_id"], layout, _FOLD_EVERY)
 
-
-def advance_smoothing(states: DataFrame, shots: DataFrame, alpha: float = 0.2, leap: float = 0.3) -> DataFrame:
-    """The players' states after further ``shots``, taken in the order of arrival, then time, then value.
-
-    A stored state goes first in its player's sequence, as a reading that equals the average so far.
-    """
-    new = shots.withColumns({"is_new": F.lit(True), "is_untimed": F.isnull("event_time"), "readings": F.lit(1)})
-    order = ["is_new", "event_received", "is_untimed", "event_time", "accuracy"]
-    players = OrderedGroups.fit(new, ["player_id"], order)
-    if players.has_piles:
-        players, new = OrderedGroups.fit_numbered(new, ["player_id"], order)
-    stored = states.withColumnsRenamed({"last_received": "event_received", "ewma": "accuracy"})
-    sequence = stored.withColumn("is_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
-    # With ewma = alpha * x + (1 - alpha) * before, the excess x - before is (x - ewma) / (1 - alpha).
-    is_leap = (F.col("accuracy") - F.col("ewma")) / (1 - alpha) > leap + 1e-9
-    return (
-        with_ewma(players, sequence, "accuracy", alpha)
-        .groupBy("player_id")
+def start_live_risk(events: DataFrame, job: StreamJob, rules: RuleBook = BUILT_IN) -> list[StreamingQuery]:
+    """Upsert each batch's player-days into ``live_risk``."""
+    days = (
+        dated(events)
+        .where(present("player_id"))
+        .groupBy(*PLAYER_DAY)
         .agg(
-            F.sum("readings").alias("readings"),
-            (F.zeroifnull(F.sum("leaps")) + F.count_if(is_leap)).alias("leaps"),
-            F.max_by("ewma", "reading_no").alias("ewma"),
-            F.max("event_received").alias("last_received"),
+            F.count("event_id").alias("total_events"),
+            count_anomalies(rules).alias("total_anomalies"),
+            *(F.avg(metric).alias(f"avg_{metric}") for metric in RISK_METRICS),
         )
+        .withColumn("risk_score", risk_score())
     )
+    return [live_risk(job.lakehouse).follow(job, days)]
+
+
+def smoothed_accuracy(lakehouse: Lakehouse) -> RevisedTable:
+    """Each player's moving average of accuracy, and how often a reading leapt above it."""
+    return RevisedTable(lakehouse, "smoothed_accuracy", SMOOTHED_ACCURACY, ["player_id"], lakehouse.by_player())
 
 
-def start_smoothed_accuracy(events: DataFrame, job: StreamJob) -> list[StreamingQuery]:
+def start_smoothed_accuracy(
+    events: DataFrame, job: StreamJob, alpha: float = 0.2, leap: float = 0.3
+) -> list[StreamingQuery]:
     """Publish to ``smoothed_accuracy``, after each batch, the new states of the players who were in it."""
-    shots = events.where(present("player_id", "accuracy")).select(*_SHOT)
-    return [smoothed_accuracy(job.lakehouse).accumulate(job, shots, advance_smoothing)]
+    shots = events.where(present("player_id", "accuracy"))
+    # The margin keeps a rounding error from making a leap.
+    states = follow_averages(shots, "player_id", "event_received", ["event_time"], "accuracy", alpha, leap + 1e-9)
+    return [smoothed_accuracy(job.lakehouse).follow(job, states.toDF(*SMOOTHED_ACCURACY))]
 
 
-def _profile_table(lakehouse: Lakehouse) -> Table:
-    return lakehouse.table("silver", "current_profiles", CURRENT_PROFILES, lakehouse.by_player())
+def current_profiles(lakehouse: Lakehouse) -> RevisedTable:
+    """The profiles of the players who exist now. The latest change by its own time wins, whenever it arrives."""
+    keys, order = ["player_id"], ["changed_at", "change_id"]
+    layout = lakehouse.by_player()
+    return RevisedTable(lakehouse, "current_profiles", CURRENT_PROFILES, keys, layout, order, stands="NOT is_deleted")
 
 
 def start_profile_upsert(changes: DataFrame, job: StreamJob) -> list[StreamingQuery]:
-    """Apply each batch of changes to ``current_profiles``, in which the latest change by its own time wins.
+    """Apply each batch of changes to ``current_profiles``.
 
     A deletion wipes the attributes and leaves a tombstone, so that no older change brings the player back.
     """
-    table = _profile_table(job.lakehouse).create()
-
-    def upsert(batch: MicroBatch) -> None:
-        with cached(batch.rows) as arrived:
-            table.merge(arrived, lambda stored: winning_changes(stored.unionByName(arrived)))
-
     wiped = {name: F.when(~F.col("is_deleted"), F.col(name)) for name in PROFILE_ATTRIBUTES}
-    return [job.each_batch("current_profiles", changes.withColumns(wiped).select(*CURRENT_PROFILES), upsert)]
-
-
-def read_current_profiles(lakehouse: Lakehouse) -> DataFrame:
-    """The profiles of the players who exist now."""
-    return _profile_table(lakehouse).attach().read().where(~F.col("is_deleted")).drop("is_deleted")
+    return [current_profiles(job.lakehouse).follow(job, changes.withColumns(wiped).select(*CURRENT_PROFILES))]
 
 
 def stream_live_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's daily risk score as the stream keeps it, ahead of the nightly job."""
     events = read_events(spark, data_dir).select("event_id", "event_time", "event_received", "player_id", *METRICS)
-    return read_live_risk(run_replay(start_live_risk, events).lakehouse)
+    return live_risk(run_replay(start_live_risk, events).lakehouse).read()
 
 
 def stream_ewma_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's exponentially smoothed accuracy after the whole history, and their sudden leaps above it."""
-    job = run_replay(start_smoothed_accuracy, read_events(spark, data_dir).select(*_SHOT))
-    return smoothed_accuracy(job.lakehouse).read()
+    shots = read_events(spark, data_dir).select("player_id", "event_received", "event_time", "accuracy")
+    return smoothed_accuracy(run_replay(start_smoothed_accuracy, shots).lakehouse).read()
 
 
 def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current profile of each player after the change feed has streamed through in its order of delivery."""
     job = run_replay(start_profile_upsert, read_profile_changes(spark, data_dir), arrival="received_at")
-    return read_current_profiles(job.lakehouse)
+    return current_profiles(job.lakehouse).read().drop("is_deleted")

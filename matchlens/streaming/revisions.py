@@ -1,6 +1,6 @@
 """Tables into which a stream keeps upserting."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,23 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlens.operators.joins import look_up
 from matchlens.operators.ranking import latest
 from matchlens.schemas import Columns
-from matchlens.sources.batches import MicroBatch, cached
+from matchlens.sources.batches import MicroBatch
 from matchlens.sources.lakehouse import Lakehouse
 from matchlens.sources.tables import Partitioning, Table
+from matchlens.sources.views import publish_view
 from matchlens.streaming.job import StreamJob
 
 
 @dataclass(frozen=True)
 class RevisedTable:
-    """A keyed table with merge-on-read upserts.
+    """A keyed table whose upserts cost what they bring, however much is stored.
 
-    Each micro-batch adds the rows it changed, under its number as ``revision``, and readers take each
-    key's newest. A batch thus writes what it changes rather than what is stored, and a replayed batch
-    only repeats rows. Every ``fold_every`` batches the outdated rows are removed. Revisions are numbered
-    by the checkpoint, so table and checkpoint belong together.
+    Each micro-batch appends its rows to ``<name>_revisions``, under its number as ``revision``, and the view
+    ``<name>`` shows the newest row of each key. A replayed batch only repeats rows. Revisions are numbered by
+    the checkpoint, so table and checkpoint belong together.
+
+    Attributes:
+        order: Columns that decide which row of a key is the newest, before the order of arrival does.
+        stands: An SQL condition. A newest row that fails it deletes its key.
+        fold_every: After this many batches the outdated revisions are removed.
     """
 
     lakehouse: Lakehouse
@@ -32,58 +36,40 @@ class RevisedTable:
     columns: Columns
     keys: Sequence[str]
     partitioning: Partitioning
+    order: Sequence[str] = ()
+    stands: str = "true"
     fold_every: int = 360
 
     @cached_property
     def revisions(self) -> Table:
         """The stored table, with all revisions that have not been folded yet."""
-        return self.lakehouse.table("silver", self.name, {**self.columns, "revision": "bigint"}, self.partitioning)
+        columns = {**self.columns, "revision": "bigint"}
+        return self.lakehouse.table("silver", f"{self.name}_revisions", columns, self.partitioning)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self.revisions.attach().read()).drop("revision")
+        stored = self.revisions.attach().read()
+        return self.lakehouse.spark.sql(f"WITH source AS (SELECT * FROM {{stored}}) {self._current}", stored=stored)
 
     def follow(self, job: StreamJob, stream: DataFrame) -> StreamingQuery:
-        """Upsert the rows of an update-mode stream."""
-        return self._start(job, stream, lambda batch: self._publish(batch.rows, batch.number))
-
-    def accumulate(
-        self,
-        job: StreamJob,
-        stream: DataFrame,
-        advance: Callable[[DataFrame, DataFrame], DataFrame],
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> StreamingQuery:
-        """Use the table as the stream's state: upsert ``advance(stored rows of the batch's keys, condensed batch)``."""
-
-        def update(batch: MicroBatch) -> None:
-            with cached(condense(batch.rows)) as news:
-                self._publish(advance(self._before(news, batch.number), news), batch.number)
+        """Upsert the rows of a stream. Without an ``order``, a batch must have one row per key at most."""
 
-        return self._start(job, stream, update)
-
-    def _start(self, job: StreamJob, stream: DataFrame, update: Callable[[MicroBatch], None]) -> StreamingQuery:
         def write(batch: MicroBatch) -> None:
             if batch.number and batch.number % self.fold_every == 0:
                 self._fold(batch.number)
-            update(batch)
+            rows = latest(batch.rows, self.keys, self.order) if self.order else batch.rows
+            self.revisions.append(rows.withColumn("revision", F.lit(batch.number)))
 
-        self.revisions.create()
+        publish_view(self.lakehouse, "silver", self.name, self.revisions.create().short_name, self._current)
         return job.each_batch(self.name, stream, write, mode="update")
 
-    def _before(self, rows: DataFrame, revision: int) -> DataFrame:
-        """What was stored for the keys of ``rows`` before a revision, even if an earlier attempt has published it."""
-        stored = self.revisions.read_partitions(self.revisions.partitions_of(rows) if revision else ())
-        earlier = stored.where(F.col("revision") < revision)
-        return self._newest(look_up(earlier, rows.select(*self.keys).distinct(), self.keys, "semi"))
-
-    def _publish(self, rows: DataFrame, revision: int) -> None:
-        self.revisions.append(rows.withColumn("revision", F.lit(revision)))
-
-    def _newest(self, revisions: DataFrame) -> DataFrame:
-        return latest(revisions, self.keys, ["revision"])
+    @property
+    def _current(self) -> str:
+        newest_first = ", ".join(f"{name} DESC" for name in (*self.order, "revision"))
+        place = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {newest_first})"
+        ranked = f"SELECT *, {place} AS place FROM source"
+        return f"SELECT {', '.join(self.columns)} FROM ({ranked}) WHERE place = 1 AND ({self.stands})"
 
     def _fold(self, before: int) -> None:
-        revision = F.col("revision")
-        since_last_fold = self.revisions.read().where(revision >= before - self.fold_every)
-        self.revisions.merge(since_last_fold, lambda stored: self._newest(stored.where(revision < before)))
+        since_last_fold = self.revisions.read().where(F.col("revision") >= before - self.fold_every)
+        self.revisions.merge(since_last_fold, lambda stored: latest(stored, self.keys, [*self.order, "revision"]))

@@ -8,21 +8,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchlens.functions.columns import present
 from matchlens.functions.payload import decode_messages
-from matchlens.functions.rules import is_anomaly
+from matchlens.functions.rules import BUILT_IN, RuleBook, is_anomaly
 from matchlens.plans.verdicts import convictions
 from matchlens.schemas import BROKER_POSITION, METRICS
 from matchlens.sources.dataset import read_events, read_reviews
 from matchlens.sources.folders import materialise
 from matchlens.sources.tables import ByDayOf
 from matchlens.sources.topics import input_topic
-from matchlens.streaming.job import BY_BROKER_DAY, StreamJob, replay_events, run_once
+from matchlens.streaming.job import BY_BROKER_DAY, StreamJob, run_once, run_replay
 
 _ACTION = ("match_id", "team_id", "player_id", "event_id", "event_time")
 _HIT = ("suspect_id", "hit_event_id", "hit_time")
 _DEATH = ("victim_id", "death_event_id", "death_time")
 
 
-def start_suspect_victims(events: DataFrame, job: StreamJob, within_seconds: int = 5) -> list[StreamingQuery]:
+def start_suspect_victims(
+    events: DataFrame, job: StreamJob, rules: RuleBook = BUILT_IN, within_seconds: int = 5
+) -> list[StreamingQuery]:
     """Append to ``suspect_victims`` each anomalous hit with the opponents who died right after it.
 
     The two streams are joined on match and time slot, so a hit meets only the deaths of a few seconds,
@@ -37,7 +39,7 @@ def start_suspect_victims(events: DataFrame, job: StreamJob, within_seconds: int
         return F.floor(F.unix_seconds(time) / within_seconds)
 
     hits = (
-        distinct_actions((F.col("damage_dealt") > 0) & is_anomaly())
+        distinct_actions((F.col("damage_dealt") > 0) & is_anomaly(rules))
         .toDF("match_id", "team_id", *_HIT)
         .withColumn("slot", F.explode(F.array(slot_of("hit_time"), slot_of("hit_time") + 1)))
     )
@@ -60,11 +62,13 @@ def start_suspect_victims(events: DataFrame, job: StreamJob, within_seconds: int
     return [job.log_to("silver", "suspect_victims", pairs, ByDayOf("hit_time")), set_aside]
 
 
-def start_convicted_watch(messages: DataFrame, job: StreamJob, reviews: DataFrame) -> list[StreamingQuery]:
+def start_convicted_watch(
+    messages: DataFrame, job: StreamJob, reviews: DataFrame, rules: RuleBook = BUILT_IN
+) -> list[StreamingQuery]:
     """Append to ``convicted_activity`` the messages that players sent after being convicted in ``reviews``."""
     sightings = (
         decode_messages(messages, ("player_id", "event_id", "match_id", *METRICS))
-        .withColumn("is_anomalous", is_anomaly())
+        .withColumn("is_anomalous", is_anomaly(rules))
         .join(materialise(convictions(reviews)), "player_id")
         .where("broker_time > convicted_at")
         .select(*BROKER_POSITION, "player_id", "convicted_at", "event_id", "match_id", "is_anomalous")
@@ -74,8 +78,7 @@ def start_convicted_watch(messages: DataFrame, job: StreamJob, reviews: DataFram
 
 def stream_suspect_victims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspicious hits paired with the opponents' deaths of the next five seconds: the likely victims."""
-    job = replay_events(start_suspect_victims, read_events(spark, data_dir), "team_id", "is_alive", "damage_dealt")
-    return job.read_log("silver", "suspect_victims")
+    return run_replay(start_suspect_victims, read_events(spark, data_dir)).read_log("silver", "suspect_victims")
 
 
 def stream_convicted_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Stateful streaming jobs, fed batch by batch with a restart in between."""
 
+import random
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -10,23 +12,33 @@ from matchlens.functions.columns import present
 from matchlens.functions.times import is_timely
 from matchlens.schemas import PROFILE_CHANGES, RAW_EVENTS
 from matchlens.session import session_settings
-from matchlens.sources.dataset import read_events, stream_parquet
+from matchlens.sources.dataset import input_path, read_events, stream_parquet
 from matchlens.sources.replay import MIN_SLICES_SETTING, Replay
-from matchlens.streaming.alerts import read_player_alerts, start_alert_cooldown
+from matchlens.sources.tables import Table
+from matchlens.streaming.alerts import BUCKETS_SETTING, read_player_alerts, start_alert_cooldown, stream_alert_cooldown
 from matchlens.streaming.cleaning import start_dedup, stream_event_dedup
-from matchlens.streaming.monitors import read_play_periods, region_minutes, start_play_periods, start_region_monitor
+from matchlens.streaming.job import StreamJob
+from matchlens.streaming.monitors import (
+    read_play_periods,
+    region_minutes,
+    start_play_periods,
+    start_region_monitor,
+    stream_anomaly_bursts,
+    stream_play_periods,
+    stream_region_monitor,
+)
 from matchlens.streaming.players import (
-    read_current_profiles,
-    read_live_risk,
+    current_profiles,
+    live_risk,
     smoothed_accuracy,
     start_live_risk,
     start_profile_upsert,
     start_smoothed_accuracy,
 )
 from matchlens.streaming.revisions import RevisedTable
-from matchlens.streaming.watch import start_suspect_victims
+from matchlens.streaming.watch import start_suspect_victims, stream_suspect_victims
 from tests import awkward
-from tests.support import DAY, add_file, at, data_dir, event, events, rows_of
+from tests.support import DAY, add_file, assert_same_rows, at, data_dir, data_files, event, events, rows_of
 
 
 def feed(job, start, *batches: list[dict], columns=RAW_EVENTS) -> None:
@@ -58,8 +70,27 @@ def test_a_replay_delivers_every_row_in_order_of_arrival(spark):
         so_far.trigger(availableNow=True).start().awaitTermination()
     everything = [(at(seconds),) for seconds in sorted(arrivals)]
     assert len(seen) > 2
-    assert seen[-1] == everything
-    assert all(rows == [row for row in everything if row <= rows[-1]] for rows in seen)
+    assert [row for rows in seen for row in rows] == everything
+    assert all(earlier[-1] < later[0] for earlier, later in pairwise(seen))
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (stream_alert_cooldown, "player_alerts"),
+        (stream_region_monitor, "region_minutes"),
+        (stream_anomaly_bursts, "anomaly_bursts"),
+        (stream_play_periods, "play_periods"),
+        (stream_suspect_victims, "suspect_victims"),
+    ],
+)
+def test_untimely_rows_are_set_aside_whole(spark, tmp_path, monkeypatch, job, query, table):
+    untimely = [event(0, event_received=at(301), weapon_id="smg", position_z=1.5), event(1, event_time=None, ammo=3)]
+    add_file(input_path(tmp_path, "raw_events"), RAW_EVENTS, [event(2), *untimely])
+    monkeypatch.setattr(StreamJob, "scratch", lambda _: job)
+    with session_settings(spark, {MIN_SLICES_SETTING: 1}):
+        query(spark, str(tmp_path))
+    assert_same_rows(job.read_log("bronze", f"{table}_set_aside"), events(spark, *untimely))
 
 
 def test_retries_are_recognised_across_restarts_and_then_forgotten(spark, job):
@@ -95,6 +126,13 @@ def test_an_earlier_anomaly_shifts_alerts_that_were_already_published(job):
     ]
 
 
+def test_cooldowns_keep_the_buckets_of_their_first_start(spark, job):
+    for buckets, seconds in ((1, 0), (1000, 30)):
+        with session_settings(spark, {BUCKETS_SETTING: buckets}):
+            feed(job, start_alert_cooldown, [cheat(seconds), cheat(seconds, player_id=f"p{seconds}")])
+    assert rows_of(read_player_alerts(job.lakehouse), "player_id", "anomalies") == [("ann", 2), ("p0", 1), ("p30", 1)]
+
+
 def test_a_player_counts_once_in_a_minute_that_spans_batches(job):
     feed(job, start_region_monitor, [event(0), event(1, player_id=None)], [cheat(59), event(2, player_id="bob")])
     forget_commit(job, "region_minutes", 1)
@@ -127,7 +165,7 @@ def test_live_risk_counts_late_rows_but_no_batch_twice(job):
     feed(job, start_live_risk, [event(0), event(DAY)], [cheat(1, event_received=at(5 * DAY))])
     forget_commit(job, "live_risk", 1)
     feed(job, start_live_risk, [])
-    totals = rows_of(read_live_risk(job.lakehouse), "total_events", "total_anomalies", "avg_accuracy")
+    totals = rows_of(live_risk(job.lakehouse).read(), "total_events", "total_anomalies", "avg_accuracy")
     assert totals == [(1, 0, 0.3), (2, 1, pytest.approx(0.645))]
 
 
@@ -140,6 +178,49 @@ def test_smoothed_accuracy_carries_on_from_its_stored_state(job):
     assert rows_of(smoothed_accuracy(job.lakehouse).read()) == [("ann", 3, 1, pytest.approx(expected), at(1))]
 
 
+def test_a_hot_players_long_runs_of_readings_are_folded_exactly(job):
+    rng = random.Random(1)
+    shots = [event(n / 100, accuracy=rng.random()) for n in range(5000)]
+    feed(job, start_smoothed_accuracy, rng.sample(shots[:2500], 2500), rng.sample(shots[2500:], 2500))
+    ewma, leaps = shots[0]["accuracy"], 0
+    for shot in shots[1:]:
+        ewma, leaps = 0.2 * shot["accuracy"] + 0.8 * ewma, leaps + (shot["accuracy"] - ewma > 0.3)
+    state = rows_of(smoothed_accuracy(job.lakehouse).read(), "readings", "leaps", "ewma")
+    assert state == [(5000, leaps, pytest.approx(ewma, rel=1e-14))]
+
+
+def played(player: str, seconds: int) -> dict:
+    return event(seconds, player_id=player)
+
+
+def renamed(player: str, seconds: int) -> dict:
+    times = {"changed_at": at(seconds), "received_at": at(seconds)}
+    return {"change_id": seconds, "player_id": player, "is_deleted": False, **times}
+
+
+@pytest.mark.parametrize(
+    ("start", "table_of", "row", "columns"),
+    [
+        (start_live_risk, live_risk, played, RAW_EVENTS),
+        (start_smoothed_accuracy, smoothed_accuracy, played, RAW_EVENTS),
+        (start_profile_upsert, current_profiles, renamed, PROFILE_CHANGES),
+    ],
+)
+def test_a_small_batch_neither_reads_nor_rewrites_a_large_table(spark, job, monkeypatch, start, table_of, row, columns):
+    table = table_of(job.lakehouse)
+    feed(job, start, [row(f"p{n}", 0) for n in range(300)], columns=columns)
+    before = data_files(table.revisions.location)
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_scan", None)
+        feed(job, start, [row("p0", 20), row("p0", 21)], columns=columns)
+
+    assert before < data_files(table.revisions.location)
+    assert table.revisions.read().count() == 301
+    by_name = spark.table(f"{job.lakehouse.namespace('silver')}.{table.name}")
+    assert by_name.count() == 300
+    assert_same_rows(by_name, table.read())
+
+
 def test_an_older_profile_change_does_not_bring_a_deleted_player_back(job):
     def change(seconds: int, player: str, is_deleted: bool = False) -> dict:
         times = {"changed_at": at(seconds), "received_at": at(0)}
@@ -147,7 +228,7 @@ def test_an_older_profile_change_does_not_bring_a_deleted_player_back(job):
 
     deletions = [change(5, "ann", is_deleted=True), change(6, "bob", is_deleted=True)]
     feed(job, start_profile_upsert, deletions, [change(1, "ann"), change(9, "bob")], columns=PROFILE_CHANGES)
-    assert rows_of(read_current_profiles(job.lakehouse), "player_id", "change_id") == [("bob", 9)]
+    assert rows_of(current_profiles(job.lakehouse).read(), "player_id", "change_id") == [("bob", 9)]
 
 
 def test_folding_removes_outdated_revisions_only(job):
