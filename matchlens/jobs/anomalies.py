@@ -33,6 +33,8 @@ def audit_anomalies(lakehouse: Lakehouse, rules: RuleBook = BUILT_IN, days: DayR
 def rebuild_anomalies(lakehouse: Lakehouse, rules: RuleBook = BUILT_IN, days: DayRange = ALL_DAYS) -> int:
     """Replace the anomalies of ``days``, also on days that now have none, and return how many there are."""
     table = lakehouse.anomaly_events().create()
+    for stored in (lakehouse.raw_events(), table):
+        stored.require_whole_loads()
     stored_days = [day for day in table.partitions() if day in days]
     written = table.replace(detect_anomalies(lakehouse.read_events(days), rules), stored_days).rows
     log.info("wrote %d rows to %s", written, table.name)

@@ -12,7 +12,8 @@ from matchlens.session import concurrently
 from matchlens.sources.dataset import read_events
 from matchlens.sources.folders import Folder
 from matchlens.sources.lakehouse import HELPER_COLUMNS, LAYERS, Lakehouse
-from matchlens.sources.tables import Table
+from matchlens.sources.tables import Table, Written
+from matchlens.sources.views import attach_views
 
 _LISTING = "layer string, table_name string, column_count int, row_count bigint, day_count bigint"
 
@@ -36,15 +37,20 @@ def attach_tables(lakehouse: Lakehouse) -> None:
             if has_partitions and not spark.catalog.tableExists(table):
                 spark.catalog.createTable(table, path, source="parquet")
                 spark.catalog.recoverPartitions(table)
+                attach_views(lakehouse, layer, name)
 
 
 def load_tables(lakehouse: Lakehouse, events: DataFrame) -> None:
     """Fill the three core tables from an export of events, replacing the days that it covers."""
-    tables, anomalies = create_tables(lakehouse), detect_anomalies(events)
-    loads = zip(tables, (events, anomalies, daily_features(events, anomalies)), strict=True)
-    writes = concurrently(lakehouse.spark, [partial(table.replace, rows) for table, rows in loads])
-    for table, written in zip(tables, writes, strict=True):
-        if outdated := writes[0].partitions - written.partitions:
+    raw, anomalies, features = create_tables(lakehouse)
+
+    def derive() -> tuple[Written, Written]:
+        flagged = anomalies.replace(detect_anomalies(events))
+        return flagged, features.replace(daily_features(events, anomalies.read_partitions(flagged.partitions)))
+
+    loaded, derived = concurrently(lakehouse.spark, [partial(raw.replace, events), derive])
+    for table, written in zip((anomalies, features), derived, strict=True):
+        if outdated := loaded.partitions - written.partitions:
             table.clear(outdated)
 
 

@@ -61,6 +61,16 @@ def backfill_features(lakehouse: Lakehouse, days: DayRange = ALL_DAYS) -> int:
     return written
 
 
+def catch_up_features(lakehouse: Lakehouse) -> int:
+    """Replace just the days that got events or anomalies since their features were written; return the row count."""
+    table, anomalies = lakehouse.player_features().create(), lakehouse.anomaly_events().attach()
+    raw = lakehouse.raw_events().attach()
+    days = (raw.newer_than(table) | anomalies.newer_than(table)) - {None}
+    written = table.replace(daily_features(raw.read_partitions(days), anomalies.read_partitions(days))).rows
+    log.info("wrote %d rows for %d days to %s", written, len(days), table.name)
+    return written
+
+
 def upsert_features(lakehouse: Lakehouse, arrivals: DataFrame, rules: RuleBook = BUILT_IN) -> DataFrame:
     """Recompute the player-days that ``arrivals``, events that are already stored, belong to.
 

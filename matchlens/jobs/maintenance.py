@@ -4,6 +4,7 @@ Ingestion must be stopped while one of these runs. Each can be run again after a
 """
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -12,8 +13,11 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.columns import any_of, present
 from matchlens.functions.payload import decode_messages
+from matchlens.functions.rules import BUILT_IN, RuleBook
+from matchlens.functions.times import on_days
+from matchlens.jobs.anomalies import rebuild_anomalies
 from matchlens.jobs.catalog import create_tables, load_tables
-from matchlens.operators.joins import look_up
+from matchlens.operators.joins import broadcast_if_few, look_up
 from matchlens.operators.ranking import first_row
 from matchlens.plans.profiles import winning_changes
 from matchlens.schemas import WIRE_FIELDS
@@ -68,33 +72,39 @@ def merge_replay(lakehouse: Lakehouse, replayed: DataFrame) -> ReplayReport:
     if new:
         missing = look_up(identified, lacking, _ID, "semi")
         inserted = table.append(first_row(missing, _ID, ["event_received", "msg_partition", "msg_offset"])).rows
+    for stored_table in lakehouse.core_tables():
+        stored_table.give_up_loads()
     report = ReplayReport(inserted, repeated=new - inserted, already_stored=with_id - new, skipped=messages - with_id)
     log.info("merged a replay into %s: %s", table.name, report)
     return report
 
 
-def without_retries(events: DataFrame) -> DataFrame:
-    """The first received copy of each event id, and the rows without an id unless they are blank."""
-    order = [F.asc_nulls_last(name) for name in ("event_received", *WIRE_FIELDS) if name not in _ID]
-    has_content = any_of(present(name) for name in WIRE_FIELDS)
-    unidentified = events.where(~present(*_ID) & has_content)
-    return first_row(events.where(present(*_ID)), _ID, order).unionByName(unidentified)
-
-
 def compact_raw_events(lakehouse: Lakehouse) -> dict[str | None, DayChange]:
-    """Rewrite the raw table without retries and blank rows, in few even files, and report on each day.
+    """Rid the raw table of retries, blank rows and needlessly many files, and report on each day.
 
+    Of the copies of an event id, on whatever days, the first received stays. Repeated ids are found from the id
+    column, only their rows are ranked, and only days that lose a row or have many small files are rewritten.
     ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` sets how much data goes into a file.
     """
     table = lakehouse.raw_events().create()
+    table.require_whole_loads()
+    stored, has_content = table.read(), any_of(present(name) for name in table.columns if name != "event_received")
 
-    def rows_per_day() -> dict[str | None, int]:
-        return dict(table.partition_sizes().select(F.col("partition").cast("string"), "count").collect())
+    def per_day(rows: DataFrame) -> Counter[str | None]:
+        return Counter(dict(rows.groupBy(table.partitioning.value().cast("string")).count().collect()))
 
-    before = rows_per_day()
-    table.rewrite(without_retries(table.read()), before)
-    after = rows_per_day()
-    report = {day: DayChange(after.get(day, 0), rows - after.get(day, 0)) for day, rows in before.items()}
+    repeated = stored.where(present(*_ID)).groupBy(*_ID).count().where("count > 1").select(*_ID)
+    repeated = broadcast_if_few(materialise(repeated))
+    copies = materialise(stored.join(repeated, _ID, "semi"))
+    order = [F.asc_nulls_last(name) for name in ("event_received", *WIRE_FIELDS) if name not in _ID]
+    firsts = materialise(first_row(copies, _ID, order))
+    blank = table.read_partitions([None]).where(~has_content)
+
+    before, removed = per_day(stored), per_day(copies.unionByName(blank)) - per_day(firsts)
+    days = removed.keys() | table.fragmented()
+    single = table.read_partitions(days).where(has_content).join(repeated, _ID, "anti")
+    table.rewrite(single.unionByName(firsts.where(on_days("event_time", days))), days)
+    report = {day: DayChange(rows - removed[day], removed[day]) for day, rows in before.items()}
     for day in sorted(report, key=str):
         log.info("compacted %s on %s: %s", table.name, day, report[day])
     return report
@@ -114,6 +124,7 @@ def erase_players(lakehouse: Lakehouse, players: DataFrame) -> DataFrame:
 
 def erase_from(table: Table, players: DataFrame) -> DataFrame:
     """Remove the players' rows from one table, rewriting only the days that have any."""
+    table.require_whole_loads()
     theirs = table.read().join(players, "player_id", "semi")
     removed = materialise(theirs.groupBy(table.partitioning.value()).count().toDF("event_date", "removed"))
     days = [day for (day,) in removed.select(F.col("event_date").cast("string")).collect()]
@@ -125,7 +136,17 @@ def erase_from(table: Table, players: DataFrame) -> DataFrame:
     )
 
 
-def _with_raw_table(spark: SparkSession, data_dir: str) -> Lakehouse:
+def run_maintenance(lakehouse: Lakehouse, changes: DataFrame, rules: RuleBook = BUILT_IN) -> None:
+    """A maintenance window: compact, erase the accounts that the profile changes have deleted, rebuild anomalies."""
+    for table in lakehouse.core_tables():
+        table.require_whole_loads()
+    compact_raw_events(lakehouse)
+    erase_players(lakehouse, deleted_players(changes))
+    rebuild_anomalies(lakehouse, rules)
+
+
+def with_raw_table(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """A scratch lakehouse whose raw table holds the input's events."""
     lakehouse = Lakehouse.scratch(spark)
     lakehouse.raw_events().create().append(read_events(spark, data_dir))
     return lakehouse
@@ -134,7 +155,7 @@ def _with_raw_table(spark: SparkSession, data_dir: str) -> Lakehouse:
 def topic_replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after merging the replayed topic into it twice; the second merge finds nothing new."""
     lakehouse, replayed = concurrently(
-        spark, [partial(_with_raw_table, spark, data_dir), partial(decode_replay, input_topic(data_dir).batch(spark))]
+        spark, [partial(with_raw_table, spark, data_dir), partial(decode_replay, input_topic(data_dir).batch(spark))]
     )
     merge_replay(lakehouse, replayed)
     merge_replay(lakehouse, replayed)
@@ -143,7 +164,7 @@ def topic_replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_events_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after retry copies and unreadable rows are compacted away."""
-    lakehouse = _with_raw_table(spark, data_dir)
+    lakehouse = with_raw_table(spark, data_dir)
     compact_raw_events(lakehouse)
     return lakehouse.raw_events().read()
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from matchlens.functions.rules import BUILT_IN, RuleBook
 from matchlens.jobs.catalog import create_tables
-from matchlens.jobs.daily_features import backfill_features
+from matchlens.jobs.daily_features import catch_up_features
 from matchlens.plans.reports import stored_report
 from matchlens.session import concurrently
 from matchlens.sources.lakehouse import Lakehouse
@@ -26,7 +26,7 @@ def run_workflow(
     """Take the topic through all three tables and return the rows of the reports. A rerun adds nothing."""
     create_tables(lakehouse)
     run_ingest(topic, StreamJob(lakehouse, checkpoints, interval=None), rules)
-    backfill_features(lakehouse)
+    catch_up_features(lakehouse)
     results = concurrently(lakehouse.spark, [partial(_report_rows, lakehouse, name) for name in _REPORTS])
     reports = dict(zip(_REPORTS, results, strict=True))
     for name, rows in reports.items():

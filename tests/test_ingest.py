@@ -8,14 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from matchlens.jobs.anomalies import audit_anomalies
-from matchlens.jobs.maintenance import compact_raw_events
+from matchlens.jobs.anomalies import audit_anomalies, rebuild_anomalies
+from matchlens.jobs.maintenance import compact_raw_events, decode_replay, erase_players, merge_replay
 from matchlens.jobs.workflow import run_workflow
 from matchlens.schemas import MESSAGES
+from matchlens.sources.parquet import ParquetTable
 from matchlens.sources.topics import FileTopic, KafkaTopic, from_kafka_records
 from matchlens.streaming.cleaning import start_quarantine
 from matchlens.streaming.ingest import run_ingest, start_ingest
-from tests.support import DAY, NOON, add_file, event, frame, message_rows, payload, rows_of
+from tests.support import DAY, NOON, add_file, data_files, event, frame, message_rows, payload, rows_of
 
 HONEST, CHEATING = payload(event(0)), payload(event(1, accuracy=0.99))
 
@@ -54,6 +55,43 @@ def test_a_batch_that_was_written_but_not_checkpointed_is_stored_once(job, topic
     assert counts(job) == (4, 2)
 
 
+def erase_bob(lakehouse) -> None:
+    erase_players(lakehouse, frame(lakehouse.spark, {"player_id": "string"}, [("bob",)]))
+
+
+@pytest.mark.parametrize(
+    ("upkeep", "left"), [(compact_raw_events, (3, 3)), (rebuild_anomalies, (4, 3)), (erase_bob, (3, 2))]
+)
+def test_upkeep_between_a_write_and_its_checkpoint_neither_doubles_nor_revives_a_row(job, topic, upkeep, left):
+    produce(topic, HONEST, CHEATING, CHEATING, payload(event(2, player_id="bob", accuracy=0.99)))
+    run_ingest(topic, job)
+    for commit in Path(job.lakehouse.path("checkpoints")).glob("*/commits/*"):
+        commit.unlink()
+    upkeep(job.lakehouse)
+    assert counts(job) == left
+
+    run_ingest(topic, job)
+    assert counts(job) == left
+
+
+@pytest.mark.parametrize("checkpoints_are_lost", [False, True])
+def test_upkeep_waits_for_a_half_stored_batch(spark, job, topic, monkeypatch, checkpoints_are_lost):
+    produce(topic, HONEST, CHEATING)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(ParquetTable, "append", None)
+        run_ingest(topic, job)
+    for upkeep in (compact_raw_events, rebuild_anomalies, erase_bob):
+        with pytest.raises(RuntimeError, match="unfinished"):
+            upkeep(job.lakehouse)
+
+    if checkpoints_are_lost:
+        merge_replay(job.lakehouse, decode_replay(topic.batch(spark)))
+    else:
+        run_ingest(topic, job)
+    rebuild_anomalies(job.lakehouse)
+    assert counts(job) == (2, 1)
+
+
 def test_ingestion_goes_on_after_its_table_was_compacted(job, topic):
     produce(topic, HONEST, HONEST)
     run_ingest(topic, job)
@@ -97,6 +135,17 @@ def test_running_the_workflow_again_adds_nothing(lakehouse, topic):
     assert run_workflow(lakehouse, topic) == first
 
 
+def test_the_workflow_recomputes_only_days_with_new_events(lakehouse, topic):
+    produce(topic, HONEST, payload(event(DAY)))
+    run_workflow(lakehouse, topic)
+    features = lakehouse.player_features()
+    before = data_files(features.location)
+    produce(topic, CHEATING)
+    run_workflow(lakehouse, topic)
+    assert rows_of(features.read(), "total_events", "total_anomalies") == [(1, 0), (2, 1)]
+    assert data_files(features.location) & before == {name for name in before if "2025-03-11" in name}
+
+
 def test_quarantine_keeps_the_bytes_of_bad_messages_across_restarts(spark, job, topic):
     produce(topic, HONEST, b"\xff\x00")
     for _ in range(2):
@@ -112,6 +161,7 @@ def test_kafka_sinks_all_start_at_the_same_place_and_skip_lost_offsets():
         "subscribe": "raw.telemetry",
         "failOnDataLoss": "false",
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "10000000",
     }
     limited = KafkaTopic("broker:9092", start_at=datetime(1970, 1, 2, tzinfo=UTC), max_messages_per_batch=5).options()
     assert (limited["startingTimestamp"], limited["maxOffsetsPerTrigger"]) == ("86400000", "5")

@@ -1,14 +1,18 @@
 """What the plans must look like to hold up on a large cluster."""
 
+import math
 import re
+from fractions import Fraction
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from matchlens.functions.times import DayRange
+from matchlens.operators.bucketed import JoinSide
 from matchlens.operators.joins import look_up
 from matchlens.operators.ranking import latest
+from matchlens.operators.similarity import similar_sets
 from matchlens.plans.reports import report_latest_anomalies, report_top_risk
 from matchlens.plans.sessions import counter_regressions, impossible_movement
 from matchlens.plans.statistics import ewma_anomalies, rolling_zscore_anomalies
@@ -16,7 +20,8 @@ from matchlens.plans.topic import topic_batch_read
 from matchlens.session import session_settings
 from matchlens.sources.dataset import read_events
 from matchlens.sources.folders import Folder, LoopState, materialise, shared_root
-from tests.support import data_dir, executed_plan
+from matchlens.sources.lakehouse import Lakehouse
+from tests.support import data_dir, executed_plan, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -38,6 +43,37 @@ def test_a_day_filter_reaches_the_scan(spark):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_time.*LessThan\(event_time", executed_plan(one_day))
 
 
+def test_single_days_reach_the_scan_as_ranges_of_time(spark):
+    lakehouse = Lakehouse.scratch(spark, read_events(spark, data_dir("sf0.001")))
+    plan = executed_plan(lakehouse.read_event_days(["1970-01-01", "2025-03-10"]))
+    pushed = re.search(r"PushedFilters: \[(.*?)\]", plan)
+    assert pushed[1].count("GreaterThanOrEqual(event_time") == pushed[1].count("LessThan(event_time") == 2
+
+
+def test_a_split_group_is_windowed_by_segment_and_never_in_one_partition(spark, tiny_tasks):
+    plan = executed_plan(ewma_anomalies(spark, data_dir("sf0.001")))
+    assert "_segment" in plan and "SinglePartition" not in plan
+
+
+def test_the_stored_side_of_a_repeated_join_is_not_shuffled_and_its_hot_key_is_split(spark, tiny_tasks):
+    rows = spark.range(400).withColumn("key", F.greatest(F.col("id") - 299, F.lit(0)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = JoinSide.store(rows, "key").join(spark.range(51).toDF("key"))
+        assert "Bucketed: true" in executed_plan(joined)
+        assert rows_of(joined, "id") == [(number,) for number in range(350)]
+        assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 3
+
+
+def test_the_pairs_of_a_bot_farm_are_spread_over_tasks(spark):
+    route = spark.range(3000).select(F.col("id").alias("owner"), F.lit(0).alias("page"), F.lit(1).alias("item"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        pairs = similar_sets(route, Fraction(7, 10)).withColumn("task", F.spark_partition_id())
+        tasks = pairs.groupBy("task").agg(F.count("*"), F.sum(F.col("owner_b") - F.col("owner_a"))).collect()
+    _, sizes, distances = zip(*tasks, strict=True)
+    assert (sum(sizes), sum(distances)) == (math.comb(3000, 2), math.comb(3001, 3))
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_decoding_needs_neither_python_nor_a_shuffle(spark):
     assert not re.search("Python|Arrow|Exchange", executed_plan(topic_batch_read(spark, data_dir("sf0.001"))))
 
