@@ -3,6 +3,7 @@
 from datetime import date
 
 import pyarrow.dataset as ds
+import pytest
 
 from matchlens.functions.rules import BUILT_IN
 from matchlens.jobs.anomalies import audit_anomalies, rebuild_anomalies
@@ -16,8 +17,11 @@ from matchlens.jobs.maintenance import (
     merge_replay,
 )
 from matchlens.jobs.profiles import history_table, merge_profile_changes
-from matchlens.schemas import PROFILE_CHANGES
-from tests.support import DAY, at, data_files, event, events, frame, messages, payload, rows_of
+from matchlens.jobs.retention import archive_table, expire_events
+from matchlens.schemas import PROFILE_CHANGES, SESSION_REVIEWS
+from matchlens.session import session_settings
+from matchlens.sources.parquet import ParquetTable
+from tests.support import DAY, assert_same_rows, at, data_files, event, events, frame, messages, payload, rows_of
 
 
 def test_a_rebuild_clears_days_that_no_longer_have_anomalies(spark, lakehouse):
@@ -57,8 +61,48 @@ def test_compaction_removes_retries_across_days_and_leaves_one_file_a_day(spark,
 
     report = compact_raw_events(lakehouse)
     assert report == {"2025-03-10": DayChange(3, 0), "2025-03-11": DayChange(0, 1), None: DayChange(0, 1)}
-    assert len(data_files(table.location)) == 1
+    compacted = data_files(table.location)
+    assert len(compacted) == 1
     assert compact_raw_events(lakehouse) == {"2025-03-10": DayChange(3, 0)}
+    assert data_files(table.location) == compacted
+
+
+def test_compaction_merges_small_files_and_spares_tidy_days(spark, lakehouse):
+    table = lakehouse.raw_events().create()
+    table.append(events(spark, event(0), event(DAY)))
+    table.append(events(spark, event(1)))
+    tidy = {name for name in data_files(table.location) if "2025-03-11" in name}
+    assert compact_raw_events(lakehouse) == {"2025-03-10": DayChange(2, 0), "2025-03-11": DayChange(1, 0)}
+    assert len(data_files(table.location) - tidy) == 1 and tidy < data_files(table.location)
+
+
+def test_a_day_that_one_write_split_into_files_is_not_fragmented(spark, lakehouse):
+    table = lakehouse.raw_events().create()
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
+        table.append(events(spark, event(0), event(1)))
+    assert len(data_files(table.location)) == 2 and not table.fragmented()
+
+
+@pytest.mark.parametrize("stop_in", [None, "append", "rewrite", "replace"])
+def test_expiry_leaves_every_row_in_exactly_one_table(spark, lakehouse, monkeypatch, stop_in):
+    held = [event(0, match_id=None), event(1, player_id="bob", match_id="m2")]
+    recent = [event(9 * DAY, match_id="m2"), event(DAY, player_id="bob", event_received=at(3 * DAY))]
+    expired = [*[event(2, player_id="bob")] * 2, event(3, player_id=None, match_id=None, event_time=None)]
+    raw = lakehouse.raw_events().create()
+    raw.append(events(spark, *held, *recent, *expired))
+    untouched = {name for name in data_files(raw.location) if "2025-03-11" in name or "2025-03-19" in name}
+    reviews = frame(spark, SESSION_REVIEWS, [(1, "ann", "s1", at(0), True, None)])
+
+    if stop_in:
+        with monkeypatch.context() as patch, pytest.raises(TypeError):
+            patch.setattr(ParquetTable, stop_in, None)
+            expire_events(lakehouse, reviews, 7, at(10 * DAY))
+    else:
+        assert expire_events(lakehouse, reviews, 7, at(10 * DAY)) == 3
+    assert expire_events(lakehouse, reviews, 7, at(10 * DAY)) == 0
+    assert_same_rows(raw.read(), events(spark, *held, *recent))
+    assert_same_rows(archive_table(lakehouse).read(), events(spark, *expired))
+    assert untouched < data_files(raw.location)
 
 
 def test_erasure_purges_the_files_and_spares_other_days(spark, lakehouse):
