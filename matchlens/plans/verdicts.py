@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.functions.columns import present
-from matchlens.functions.rules import BUILT_IN
+from matchlens.functions.rules import BUILT_IN, is_anomaly
 from matchlens.functions.times import seconds_between, utc_day
 from matchlens.operators.ranking import latest
 from matchlens.plans.features import dated, player_days
@@ -77,6 +77,40 @@ def measure_backlog(events: DataFrame, reviews: DataFrame, urgent_anomalies: int
     )
 
 
+def estimate_prevalence(events: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per day on which sessions began to arrive, the estimated share of them that cheat, and its standard error.
+
+    Reviewers prefer flagged sessions, so flagged and unflagged ones are two strata, each weighted by its share of
+    the day. A stratum without a verdict leaves the day without an estimate.
+    """
+    size, rate = F.col("sessions"), F.try_divide("confirmed", "judged")
+    variance = F.try_divide(size.cast("double") ** 2 * rate * (1 - rate), "judged")
+    is_known = F.min("judged") > 0
+    return (
+        events.where(present(*SESSION))
+        .groupBy(*SESSION)
+        .agg(utc_day(F.min("event_received")).alias("start_date"), F.bool_or(is_anomaly()).alias("is_flagged"))
+        .join(session_verdicts(reviews), SESSION, "left")
+        .groupBy("start_date", "is_flagged")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count("is_cheater").alias("judged"),
+            F.count_if("is_cheater").alias("confirmed"),
+        )
+        .groupBy("start_date")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("sessions", "judged", "confirmed")),
+            F.when(is_known, F.sum(size * rate) / F.sum(size)).alias("estimated_share"),
+            F.when(is_known, F.sqrt(F.sum(variance)) / F.sum(size)).alias("standard_error"),
+        )
+    )
+
+
+def cheat_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of each day's sessions cheat, corrected for flagged sessions being reviewed more often."""
+    return estimate_prevalence(read_events(spark, data_dir), read_reviews(spark, data_dir))
+
+
 def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether moderators keep up with the rules: flagged sessions judged and still waiting, per day."""
     return measure_backlog(read_events(spark, data_dir), read_reviews(spark, data_dir))
