@@ -9,14 +9,25 @@ from pyspark.sql import functions as F
 
 from matchlens.cli import options
 from matchlens.jobs.activity import estimate_active_players, write_activity_sketches
+from matchlens.jobs.ad_hoc import run_sql
 from matchlens.jobs.anomalies import audit_anomalies, rebuild_anomalies
 from matchlens.jobs.catalog import attach_tables, create_tables, list_tables, load_tables
 from matchlens.jobs.daily_features import backfill_features, run_daily_features, upsert_features
+from matchlens.jobs.evidence import export_evidence
 from matchlens.jobs.feature_store import publish_features
-from matchlens.jobs.maintenance import compact_raw_events, decode_replay, deleted_players, erase_players, merge_replay
+from matchlens.jobs.maintenance import (
+    compact_raw_events,
+    decode_replay,
+    deleted_players,
+    erase_players,
+    merge_replay,
+    run_maintenance,
+)
 from matchlens.jobs.profiles import merge_profile_changes
+from matchlens.jobs.retention import expire_events
 from matchlens.jobs.workflow import run_workflow
 from matchlens.learning.classifiers import apply_classifier
+from matchlens.learning.release import release_model
 from matchlens.learning.scoring import start_model_scoring, write_daily_scores
 from matchlens.plans.reports import STORED_REPORTS, stored_report
 from matchlens.plans.topic import to_raw_events
@@ -39,16 +50,16 @@ from matchlens.streaming.monitors import start_anomaly_bursts, start_play_period
 from matchlens.streaming.players import start_live_risk, start_profile_upsert, start_smoothed_accuracy
 from matchlens.streaming.watch import start_convicted_watch, start_suspect_victims
 
-_MONITORS = {
-    "unique-events": start_dedup,
+# The monitors that look for anomalies and so take rules, and the others.
+_RULE_MONITORS = {
     "player-alerts": start_alert_cooldown,
     "region-minutes": start_region_monitor,
     "anomaly-bursts": start_anomaly_bursts,
     "play-periods": start_play_periods,
     "live-risk": start_live_risk,
-    "smoothed-accuracy": start_smoothed_accuracy,
     "suspect-victims": start_suspect_victims,
 }
+_MONITORS = {**_RULE_MONITORS, "unique-events": start_dedup, "smoothed-accuracy": start_smoothed_accuracy}
 
 
 def setup(spark: SparkSession, args: Namespace) -> None:
@@ -61,7 +72,14 @@ def setup(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic into the raw and anomaly tables."""
-    run_ingest(options.topic(args), options.stream_job(spark, args), options.rules(args))
+    run_ingest(options.topic(args), options.stream_job(spark, args), options.rules(args), args.broker_clock)
+
+
+def declare_fields(spark: SparkSession, args: Namespace) -> None:
+    """Widen the raw table to further wire fields, which ingestion decodes from its next start on."""
+    lakehouse = options.lakehouse(spark, args)
+    lakehouse.added_fields().declare(dict(args.fields))
+    lakehouse.raw_events().create()
 
 
 def daily(spark: SparkSession, args: Namespace) -> None:
@@ -79,7 +97,8 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Recompute only the player-days that got events since a given time."""
     lakehouse = options.lakehouse(spark, args)
-    arrivals = lakehouse.read_events().where(F.col("event_received") >= args.since)
+    arrivals = lakehouse.raw_events().attach().read_written_since(args.since)
+    arrivals = arrivals.where(F.col("event_received") >= args.since)
     _deliver(upsert_features(lakehouse, arrivals, options.rules(args)).groupBy("change_kind").count(), args)
 
 
@@ -101,9 +120,9 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a Spark SQL statement on the stored tables, such as bronze.raw_events."""
-    attach_tables(options.lakehouse(spark, args))
-    _deliver(spark.sql(args.statement), args)
+    """Run Spark SQL on the stored tables, such as bronze.raw_events, and on a given topic as telemetry_topic."""
+    topic = options.topic(args) if args.files or args.kafka else None
+    _deliver(run_sql(options.lakehouse(spark, args), args.statement, topic), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -162,6 +181,28 @@ def erase(spark: SparkSession, args: Namespace) -> None:
     _deliver(erase_players(options.lakehouse(spark, args), players), args)
 
 
+def maintain(spark: SparkSession, args: Namespace) -> None:
+    """Compact, erase the accounts that the profile changes in --data have deleted, and rebuild the anomalies."""
+    run_maintenance(options.lakehouse(spark, args), read_profile_changes(spark, args.data), options.rules(args))
+
+
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Move old raw events to the archive, except the matches of cheaters whom the reviews in --data confirm."""
+    moved = expire_events(options.lakehouse(spark, args), read_reviews(spark, args.data), args.days, args.now)
+    print(f"{moved} rows archived")
+
+
+def export_clips(spark: SparkSession, args: Namespace) -> None:
+    """Replace the reviewers' export with one JSON document per clip around the critical anomalies of some days."""
+    print(export_evidence(options.lakehouse(spark, args), options.days(args)))
+
+
+def retrain(spark: SparkSession, args: Namespace) -> None:
+    """Train an event model on the reviews in --data, and save it with the earlier ones, deployed if it is better."""
+    events, saved = options.lakehouse(spark, args).read_events(), read_input(spark, args.data, "scoring_models")
+    _deliver(release_model(events, read_reviews(spark, args.data), saved, args.split, args.model_path), args)
+
+
 def profiles(spark: SparkSession, args: Namespace) -> None:
     """Merge the profile changes in --data into the type 2 profile history."""
     merge_profile_changes(options.lakehouse(spark, args), read_profile_changes(spark, args.data))
@@ -174,7 +215,8 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep one of the live tables current from the topic."""
-    _follow(spark, args, lambda messages, job: _MONITORS[args.name](to_raw_events(messages), job))
+    start, rules = _MONITORS[args.name], [options.rules(args)] if args.name in _RULE_MONITORS else []
+    _follow(spark, args, lambda messages, job: start(to_raw_events(messages, broker_clock=True), job, *rules))
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
@@ -191,12 +233,13 @@ def alert(spark: SparkSession, args: Namespace) -> None:
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score arriving events with the live one of the saved models in --data."""
     models = read_input(spark, args.data, "scoring_models")
-    _follow(spark, args, lambda messages, job: start_model_scoring(to_raw_events(messages), job, models))
+    _follow(spark, args, lambda sent, job: start_model_scoring(to_raw_events(sent, broker_clock=True), job, models))
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Record the messages of players whom the reviews in --data have convicted."""
-    _follow(spark, args, lambda messages, job: start_convicted_watch(messages, job, read_reviews(spark, args.data)))
+    reviews = read_reviews(spark, args.data)
+    _follow(spark, args, lambda messages, job: start_convicted_watch(messages, job, reviews, options.rules(args)))
 
 
 def follow_profiles(spark: SparkSession, args: Namespace) -> None:
@@ -220,7 +263,10 @@ def build_parser() -> ArgumentParser:
 
     stored, shown, stream = options.add_lakehouse, options.add_output, options.add_stream
     options.add_data(command(setup, stored), required=False)
-    command(ingest, stream, options.add_rules)
+    ingestion = command(ingest, stream, options.add_rules)
+    ingestion.add_argument("--broker-clock", action="store_true", help="take the broker's time as event_received")
+    widening = command(declare_fields, stored)
+    widening.add_argument("fields", nargs="+", type=options.setting, metavar="NAME=TYPE", help="all added fields")
     nightly = command(daily, stored)
     nightly.add_argument("day", nargs="?", type=options.day, help="the UTC day to process")
     nightly.add_argument("--now", type=options.instant, help="set the clock that decides which day was yesterday")
@@ -231,7 +277,9 @@ def build_parser() -> ArgumentParser:
 
     command(tables, stored, shown)
     command(report, stored, shown).add_argument("name", choices=STORED_REPORTS)
-    command(sql, stored, shown).add_argument("statement")
+    ad_hoc = command(sql, stored, shown)
+    ad_hoc.add_argument("statement")
+    options.add_topic(ad_hoc, required=False)
     queries = find_queries()
     listing = "\n".join(f"  {name}\n      {inspect.getdoc(run).splitlines()[0]}" for name, run in queries.items())
     ready_made = command(
@@ -242,6 +290,9 @@ def build_parser() -> ArgumentParser:
     options.add_lakehouse(ready_made, required=False)
     command(classify, stored, options.add_days, shown).add_argument("--model-path", required=True)
     command(compare_models, stored, options.add_data, options.add_days)
+    release = command(retrain, stored, options.add_data, shown)
+    release.add_argument("--split", type=options.day, required=True, help="train on the verdicts before this UTC day")
+    release.add_argument("--model-path", required=True, help="new folder for the model table")
     command(activity, stored, options.add_days, shown)
 
     command(audit, stored, options.add_rules, options.add_days, shown)
@@ -249,16 +300,21 @@ def build_parser() -> ArgumentParser:
     command(replay, stored, options.add_topic)
     command(compact, stored)
     command(erase, stored, options.add_data, shown)
+    command(maintain, stored, options.add_data, options.add_rules)
+    expiry = command(expire, stored, options.add_data)
+    expiry.add_argument("--days", type=int, required=True, help="how long events stay after they were received")
+    expiry.add_argument("--now", type=options.instant, help="set the clock")
+    command(export_clips, stored, options.add_days)
     command(profiles, stored, options.add_data)
     command(publish, stored, options.add_days)
 
-    command(monitor, stream).add_argument("name", choices=_MONITORS)
+    command(monitor, stream, options.add_rules).add_argument("name", choices=_MONITORS)
     command(validate, stream)
     alerting = command(alert, stream, options.add_rules)
     alerting.add_argument("--alert-servers", help="also send the alerts to these Kafka bootstrap servers")
     alerting.add_argument("--alert-topic", default="anomaly.alerts", help="default: %(default)s")
     command(score, stream, options.add_data)
-    command(watch, stream, options.add_data)
+    command(watch, stream, options.add_data, options.add_rules)
     command(follow_profiles, stored, options.add_data, options.add_trigger)
     return parser
 

@@ -70,10 +70,10 @@ def lakehouse(spark: SparkSession, args: Namespace) -> Lakehouse:
     return Lakehouse(spark, args.root, args.prefix, args.iceberg_catalog, *names, args.player_buckets)
 
 
-def add_topic(parser: ArgumentParser) -> None:
+def add_topic(parser: ArgumentParser, required: bool = True) -> None:
     """Where the messages come from."""
     group = parser.add_argument_group("source")
-    source = group.add_mutually_exclusive_group(required=True)
+    source = group.add_mutually_exclusive_group(required=required)
     source.add_argument("--kafka", metavar="SERVERS", help="read from these Kafka bootstrap servers")
     source.add_argument("--files", metavar="PATH", help="read from a Parquet dump of the topic")
     group.add_argument("--topic", default=KafkaTopic.topic, help="Kafka topic; default: %(default)s")
@@ -85,7 +85,7 @@ def topic(args: Namespace) -> Topic:
     """What ``add_topic`` describes."""
     if args.files:
         return FileTopic(args.files, args.batch_limit)
-    return KafkaTopic(args.kafka, args.topic, args.start_at, args.batch_limit)
+    return KafkaTopic(args.kafka, args.topic, args.start_at, args.batch_limit or KafkaTopic.max_messages_per_batch)
 
 
 def add_checkpoints(parser: ArgumentParser) -> None:

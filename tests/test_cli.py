@@ -51,6 +51,48 @@ def test_sql_sees_the_tables_of_earlier_commands(run, topic):
     assert "|4|" in run("sql", "SELECT total_events FROM {prefix}silver.live_risk")
 
 
+@pytest.mark.parametrize(
+    ("name", "selected", "expected"),
+    [
+        ("unique-events", "count(*)", "|4|"),
+        ("player-alerts", "player_id, anomalies", "|ann|2|"),
+        ("region-minutes", "count(*), sum(events), sum(anomalies)", "|3|5|2|"),
+        ("anomaly-bursts", "count(*), min(anomalies)", "|5|5|"),
+        ("play-periods", "count(*), sum(events), sum(anomalies)", "|2|3|2|"),
+        ("live-risk", "count(*), sum(total_events), sum(total_anomalies)", "|2|5|2|"),
+        ("smoothed-accuracy", "count(*), max(readings), round(max(ewma), 3)", "|2|4|0.556|"),
+        ("suspect-victims", "suspect_id, victim_id", "|ann|bob|"),
+    ],
+)
+def test_a_monitor_works_through_an_old_backlog_with_its_own_thresholds(run, tmp_path, name, selected, expected):
+    hits = [event(n, accuracy=0.7, damage_dealt=5) for n in (range(5) if name == "anomaly-bursts" else (0, 0))]
+    for sent in ([*hits, event(2, player_id="bob", team_id=2, is_alive=False), event(3600)], [event(3700)]):
+        rows = [{"broker_time": row["event_time"], "msg_value": payload(row).encode()} for row in sent]
+        add_file(tmp_path / "backlog", MESSAGES, rows)
+        run("monitor", name, "--files", str(tmp_path / "backlog"), "--once", "--threshold", "accuracy=0.6")
+    assert expected in run("sql", f"SELECT {selected} FROM {{prefix}}silver.{name.replace('-', '_')}")
+
+
+def test_sql_joins_the_topic_to_the_stored_tables(spark, run, topic):
+    run("ingest", "--files", topic, "--once")
+    add_file(topic, MESSAGES, message_rows([payload(event(9))], first_offset=4))
+    spark.catalog.dropTempView("telemetry_topic")
+    waiting = "SELECT msg_offset, event_id FROM telemetry_topic ANTI JOIN {prefix}bronze.raw_events USING (event_id)"
+    assert run("sql", waiting, "--files", topic).splitlines()[3:-2] == ["|4|e9|"]
+
+
+def test_fields_upkeep_expiry_and_exports(run, topic, tmp_path):
+    inputs = ("--data", data_dir("sf0.001"))
+    run("declare-fields", "ping_ms=int")
+    add_file(topic, MESSAGES, message_rows([payload(event(9, ping_ms=31))], first_offset=4))
+    run("ingest", "--files", topic, "--once", "--broker-clock")
+    run("maintain", *inputs)
+    assert len(list(Path(run("export-clips").strip()).glob("*.json"))) == 1
+    assert "|0|0|NULL|" in run("retrain", *inputs, "--split", "2025-03-11", "--model-path", str(tmp_path / "models"))
+    assert "4rowsarchived" in run("expire", *inputs, "--days", "7")
+    assert "|31|" in run("sql", "SELECT max(ping_ms) FROM {prefix}bronze.raw_events_archive")
+
+
 def test_queries_and_nightly_jobs_run_on_the_stored_raw_table(run, topic):
     inputs = ("--data", data_dir("sf0.001"))
     run("ingest", "--files", topic, "--once")
