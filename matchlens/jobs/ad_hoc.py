@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.jobs.catalog import attach_tables
-from matchlens.jobs.maintenance import with_raw_table
 from matchlens.plans.topic import decode_topic
 from matchlens.schemas import WIRE_FIELDS
+from matchlens.sources.dataset import read_events
 from matchlens.sources.lakehouse import Lakehouse
 from matchlens.sources.topics import Topic, input_topic
 
@@ -52,4 +52,4 @@ def reconcile_topic(lakehouse: Lakehouse, topic: Topic) -> DataFrame:
 
 def topic_sql_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which waiting messages are new, already stored, or differ from their stored copy, found with ad-hoc SQL."""
-    return reconcile_topic(with_raw_table(spark, data_dir), input_topic(data_dir))
+    return reconcile_topic(Lakehouse.holding(read_events(spark, data_dir)), input_topic(data_dir))

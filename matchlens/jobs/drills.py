@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.times import midnight, utc_day
 from matchlens.jobs.anomalies import rebuild_anomalies
-from matchlens.jobs.maintenance import deleted_players, run_maintenance, with_raw_table
+from matchlens.jobs.maintenance import deleted_players, run_maintenance
 from matchlens.schemas import Columns
 from matchlens.sources.batches import MicroBatch
-from matchlens.sources.dataset import read_profile_changes
+from matchlens.sources.dataset import read_events, read_profile_changes
 from matchlens.sources.folders import materialise
 from matchlens.sources.lakehouse import Lakehouse
 from matchlens.sources.tables import Table
@@ -30,8 +30,8 @@ _PLANNED_STOP = "stopped on purpose between a write and its checkpoint"
 
 def maintenance_window_run(spark: SparkSession, data_dir: str, stopped_on: date = STOPPED_ON) -> DataFrame:
     """What the tables hold after ingestion stops in mid-batch, after all upkeep, and after ingestion resumes."""
-    job, changes = StreamJob(with_raw_table(spark, data_dir), interval=None), read_profile_changes(spark, data_dir)
-    lakehouse, erased = job.lakehouse, materialise(deleted_players(changes))
+    lakehouse, changes = Lakehouse.holding(read_events(spark, data_dir)), read_profile_changes(spark, data_dir)
+    job, erased = StreamJob(lakehouse, interval=None), materialise(deleted_players(changes))
     rebuild_anomalies(lakehouse)
     inbox = FileTopic(lakehouse.path("inbox"), _ALL_FILES)
     earlier, later = _split_topic(spark, data_dir, stopped_on)
@@ -51,7 +51,7 @@ def maintenance_window_run(spark: SparkSession, data_dir: str, stopped_on: date
 
 def raw_schema_upgrade(spark: SparkSession, data_dir: str, stopped_on: date = STOPPED_ON) -> DataFrame:
     """The raw table after ingestion was stopped, given the nested fields of newer clients, and resumed."""
-    job = StreamJob(with_raw_table(spark, data_dir), interval=None)
+    job = StreamJob(Lakehouse.holding(read_events(spark, data_dir)), interval=None)
     inbox = FileTopic(job.lakehouse.path("inbox"))
     for messages, fields in zip(_split_topic(spark, data_dir, stopped_on), ({}, NEWER_FIELDS), strict=True):
         job.lakehouse.added_fields().declare(fields)

@@ -145,18 +145,10 @@ def run_maintenance(lakehouse: Lakehouse, changes: DataFrame, rules: RuleBook =
     rebuild_anomalies(lakehouse, rules)
 
 
-def with_raw_table(spark: SparkSession, data_dir: str) -> Lakehouse:
-    """A scratch lakehouse whose raw table holds the input's events."""
-    lakehouse = Lakehouse.scratch(spark)
-    lakehouse.raw_events().create().append(read_events(spark, data_dir))
-    return lakehouse
-
-
 def topic_replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after merging the replayed topic into it twice; the second merge finds nothing new."""
-    lakehouse, replayed = concurrently(
-        spark, [partial(with_raw_table, spark, data_dir), partial(decode_replay, input_topic(data_dir).batch(spark))]
-    )
+    events, messages = read_events(spark, data_dir), input_topic(data_dir).batch(spark)
+    lakehouse, replayed = concurrently(spark, [partial(Lakehouse.holding, events), partial(decode_replay, messages)])
     merge_replay(lakehouse, replayed)
     merge_replay(lakehouse, replayed)
     return lakehouse.raw_events().read()
@@ -164,7 +156,7 @@ def topic_replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_events_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after retry copies and unreadable rows are compacted away."""
-    lakehouse = with_raw_table(spark, data_dir)
+    lakehouse = Lakehouse.holding(read_events(spark, data_dir))
     compact_raw_events(lakehouse)
     return lakehouse.raw_events().read()
 

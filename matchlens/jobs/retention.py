@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.columns import present
 from matchlens.functions.times import utc_day, utc_now
-from matchlens.jobs.maintenance import with_raw_table
 from matchlens.operators.joins import broadcast_if_few
 from matchlens.plans.verdicts import session_verdicts
 from matchlens.schemas import SESSION
 from matchlens.sources.batches import MicroBatch
-from matchlens.sources.dataset import read_reviews
+from matchlens.sources.dataset import read_events, read_reviews
 from matchlens.sources.folders import Folder
 from matchlens.sources.lakehouse import Lakehouse
 from matchlens.sources.tables import Table
@@ -85,7 +84,7 @@ def raw_events_retention(
     spark: SparkSession, data_dir: str, days: int = 7, now: datetime = datetime(2025, 3, 15, tzinfo=UTC)
 ) -> DataFrame:
     """Per day, the raw events that are still recent, held as evidence, or archived once old ones have expired."""
-    lakehouse = with_raw_table(spark, data_dir)
+    lakehouse = Lakehouse.holding(read_events(spark, data_dir))
     expire_events(lakehouse, read_reviews(spark, data_dir), days, now)
     fate = F.when(F.col("event_received") < now - timedelta(days=days), "held").otherwise("recent")
     return (

@@ -54,6 +54,13 @@ class Lakehouse:
         prefix = f"run_{uuid.uuid4().hex[:12]}_"
         return cls(spark, scratch_folder(spark, "lakehouse"), prefix, player_buckets=4, events=events)
 
+    @classmethod
+    def holding(cls, events: DataFrame) -> "Lakehouse":
+        """A lakehouse for one run, with a copy of the events as its raw table."""
+        lakehouse = cls.scratch(events.sparkSession)
+        lakehouse.raw_events().create().append(events)
+        return lakehouse
+
     @cached_property
     def _absolute_root(self) -> str:
         """The catalog would take a relative root to lie in its warehouse, and a write in the working folder."""
