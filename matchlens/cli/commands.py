@@ -193,7 +193,7 @@ def expire(spark: SparkSession, args: Namespace) -> None:
 
 
 def export_clips(spark: SparkSession, args: Namespace) -> None:
-    """Replace the reviewers' export with one JSON document per clip around the critical anomalies of some days."""
+    """Replace the moderators' export with one JSON document per clip around the critical anomalies of some days."""
     print(export_evidence(options.lakehouse(spark, args), options.days(args)))
 
 

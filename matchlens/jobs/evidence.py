@@ -1,4 +1,4 @@
-"""Clips for reviewers: everything that happened in a match around a suspect's critical anomalies."""
+"""Clips for moderators: everything that happened in a match around a suspect's critical anomalies."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -80,7 +80,7 @@ def measure_backlog(events: DataFrame, reviews: DataFrame, urgent_anomalies: int
 def estimate_prevalence(events: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per day on which sessions began to arrive, the estimated share of them that cheat, and its standard error.
 
-    Reviewers prefer flagged sessions, so flagged and unflagged ones are two strata, each weighted by its share of
+    Moderators prefer flagged sessions, so flagged and unflagged ones are two strata, each weighted by its share of
     the day. A stratum without a verdict leaves the day without an estimate.
     """
     size, rate = F.col("sessions"), F.try_divide("confirmed", "judged")

@@ -1,4 +1,4 @@
-"""The clips that reviewers get."""
+"""The clips that moderators get."""
 
 import json
 from pathlib import Path
