@@ -8,7 +8,7 @@ the Line-Block Distribution Function" (2010). Lines follow the tags, not the sou
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 from itertools import accumulate, groupby
 from typing import NamedTuple
@@ -26,6 +26,8 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("blockquote br caption dd dl dt hr li ol p pre tbody td th thead tr ul".split())
+# Elements that are no container of their own. A table cell is one, as pages are laid out with them.
+_TRANSPARENT = _INLINE | _PROSE - {"td"}
 # Elements that the next one of their kind ends.
 _SELF_ENDING = frozenset("a dd dt li p td th tr".split())
 
@@ -40,6 +42,8 @@ _FURNITURE_WORDS = frozenset(
 # Class names that begin so describe a wrapper, as in "has-sidebar", and do not say what it is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
+_UNMARKED, _IN_MAIN, _IN_ARTICLE = range(3)
+
 # Every branch also ends at the end of the page, so unfinished markup is not scanned again and again.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
@@ -55,18 +59,29 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
-class Line(NamedTuple):
-    """A block of text, how much of it counts towards a surge, and whether the page marks it as its article."""
-
-    text: str = ""
-    weight: int = 0
-    in_article: bool = False
+class Element(NamedTuple):
+    """An open element, with what it inherits from those around it.
 
+    Attributes:
+        standing: How plainly the markup says that this is the page's content.
+        setting: Stands for the tags and classes of all containers around the text.
+        container: Stands for the innermost of them. Siblings of the same class count as one.
+    """
 
-class _Element(NamedTuple):
     tag: str = ""
     is_furniture: bool = False
-    in_article: bool = False
+    standing: int = _UNMARKED
+    setting: int = 0
+    container: int = 0
+
+
+class Line(NamedTuple):
+    """A block of text, how much of it counts towards a surge, and where it stands."""
+
+    text: str = ""
+    weight: int = 0
+    place: Element = Element()
+    is_title: bool = False
 
 
 def extract_text(
@@ -91,86 +106,103 @@ def main_text(html: str, window: int = 3, surge: int = 200) -> str:
     Where a page marks its article, lines outside of that count as blank.
     """
     lines = list(strip_markup(html))
-    if any(line.in_article and line.weight for line in lines):
-        lines = [line if line.in_article else Line() for line in lines]
-    kept = {at for first, last in _surges_and_dives(lines, window, surge) for at in range(first, last + 1)}
-    return "\n".join(lines[at].text for at in sorted(kept) if lines[at].text)
+    if marked := _fullest(line for line in lines if line.place.standing):
+        lines = [line if line.place.standing >= marked.standing else Line() for line in lines]
+    spans = _surges_and_dives(lines, window, surge)
+    return "\n".join(line.text for first, last in spans for line in lines[first : last + 1] if line.text)
 
 
 def _surges_and_dives(lines: list[Line], window: int, surge: int) -> Iterator[tuple[int, int]]:
-    """The first and last line of each hill of the distribution that rises to a surge."""
+    """The first and last line of the article in each hill of the distribution that rises to a surge."""
     running = [0, *accumulate(line.weight for line in lines)]
     before, after = (window - 1) // 2, window // 2 + 1
     sums = [running[min(at + after, len(lines))] - running[max(at - before, 0)] for at in range(len(lines))]
     level = min(surge, max((total for total, line in zip(sums, lines, strict=True) if line.weight), default=0))
+    surging = [line for total, line in zip(sums, lines, strict=True) if line.weight and total >= level]
+
+    # Long notices and comments surge too. Only surges in the setting of the titled, or else the fullest, one count.
+    titled = {line.place.container for line in lines if line.is_title}
+    lead = _fullest(line for line in surging if line.place.container in titled) or _fullest(surging)
+    containers = {line.place.container for line in surging if line.place.setting == lead.setting}
+
+    # A title or a short last paragraph is no surge itself, so the cuts move out to the edges of the container.
+    for _, hill in groupby(range(len(lines)), key=lambda at: sums[at] > 0 or bool(lines[at].text)):
+        weighed = [at for at in hill if lines[at].weight]
+        if body := [at for at in weighed if lines[at].place.container in containers]:
+            yield max((at for at in weighed if at <= body[0] and lines[at].is_title), default=body[0]), body[-1]
 
-    # A heading or a short last paragraph is no surge itself, so cuts move out to the edge of their container.
-    edges = {}
-    for _, unbroken in groupby(range(len(lines)), key=lambda at: bool(lines[at].text)):
-        weighed = [at for at in unbroken if lines[at].weight]
-        edges.update((at, (weighed[0], weighed[-1])) for at in weighed)
 
-    for _, hill in groupby(range(len(lines)), key=lambda at: sums[at] > 0):
-        if high := [at for at in hill if sums[at] >= level and lines[at].weight]:
-            yield edges[high[0]][0], edges[high[-1]][1]
+def _fullest(lines: Iterable[Line]) -> Element | None:
+    """A place in the container that has most of the lines' weight, if they have any."""
+    weights, places = Counter(), {}
+    for line in lines:
+        weights[line.place.container] += line.weight
+        places[line.place.container] = line.place
+    return next((places[container] for container, weight in weights.most_common(1) if weight), None)
 
 
 def strip_markup(html: str) -> Iterator[Line]:
     """The page as lines, without tags, scripts, styles and what the markup itself calls furniture."""
-    stack, open_tags = [_Element()], Counter()
+    stack, open_tags = [Element()], Counter()
     pieces: list[str] = []
     linked = read_to = 0
     for match in _MARKUP.finditer(html):
         around = stack[-1]
         if match.start() > read_to and not around.is_furniture:
             pieces.append(_decode(html[read_to : match.start()]))
-            if open_tags["a"] and not (around.in_article and any(open_tags[tag] for tag in _HEADINGS)):
+            if open_tags["a"] and not (around.standing and any(open_tags[tag] for tag in _HEADINGS)):
                 linked += len(pieces[-1].strip())
         read_to = match.end()
         if not match["tag"]:
             continue
 
-        tag, element = match["tag"].lower(), around
+        tag, element, is_title = match["tag"].lower(), around, open_tags["h1"] > 0
         if open_tags[tag] and (match["closing"] or (tag == around.tag and tag in _SELF_ENDING)):
             while (element := stack.pop()).tag != tag:
                 open_tags[element.tag] -= 1
             open_tags[tag] -= 1
         if not match["closing"] and tag not in _VOID and (tag == "a" or not match["attributes"].endswith("/")):
-            stack.append(element := _opened(tag, match["attributes"], stack[-1]))
+            stack.append(element := _opened(tag, match["attributes"], stack[-1], match.start()))
             open_tags[tag] += 1
 
         if tag not in _INLINE:
-            yield from _line_of(pieces, linked, around.in_article)
+            yield from _line_of(pieces, linked, around, is_title)
             pieces, linked = [], 0
-            if tag not in _PROSE and not element.is_furniture and not (around.in_article and stack[-1].in_article):
+            within_article = around.standing == stack[-1].standing == _IN_ARTICLE
+            if tag not in _PROSE and not element.is_furniture and not within_article:
                 yield Line()
 
     if not stack[-1].is_furniture:
         pieces.append(_decode(html[read_to:]))
-    yield from _line_of(pieces, linked, stack[-1].in_article)
+    yield from _line_of(pieces, linked, stack[-1], open_tags["h1"] > 0)
 
 
-def _line_of(pieces: list[str], linked: int, in_article: bool) -> list[Line]:
+def _line_of(pieces: list[str], linked: int, place: Element, is_title: bool) -> list[Line]:
     """The line that the pieces make, if they hold any text. One that is nearly all links weighs nothing."""
     text = " ".join("".join(pieces).split())
-    return [Line(text, 0 if 3 * linked > 2 * len(text) else len(text) - linked, in_article)] if text else []
+    return [Line(text, 0 if 3 * linked > 2 * len(text) else len(text) - linked, place, is_title)] if text else []
 
 
 def _decode(text: str) -> str:
-    return unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
-def _opened(tag: str, attribute_text: str, parent: _Element) -> _Element:
+def _opened(tag: str, attribute_text: str, parent: Element, position: int) -> Element:
     attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
-    if tag == "main" or attributes.get("role") == "main" or attributes.get("itemprop") == "articlebody":
-        return _Element(tag, False, True)
-    is_furniture = (
+    is_main = tag == "main" or attributes.get("role") == "main"
+    is_article = tag == "article" or attributes.get("itemprop") == "articlebody"
+    standing = max(parent.standing, _IN_ARTICLE if is_article else _IN_MAIN if is_main else _UNMARKED)
+    is_furniture = not is_main and (
         parent.is_furniture
         or tag in _FURNITURE_TAGS
-        or (tag == "header" and not parent.in_article)
-        or (bool(attributes) and tag not in ("html", "body") and _is_marked_furniture(attributes, parent.in_article))
+        or (tag == "header" and not standing)
+        or (bool(attributes) and tag not in ("html", "body") and _is_marked_furniture(attributes, bool(standing)))
     )
-    return _Element(tag, is_furniture, parent.in_article or tag == "article")
+    if tag in _TRANSPARENT or parent.standing == _IN_ARTICLE:
+        return Element(tag, is_furniture, standing, parent.setting, parent.container)
+    kind = attributes.get("class")
+    setting, container = hash((parent.setting, tag, kind)), hash((parent.container, tag, kind or position))
+    return Element(tag, is_furniture, standing, setting, container)
 
 
 def _is_marked_furniture(attributes: dict[str, str], in_article: bool) -> bool:

@@ -19,7 +19,7 @@ from matchlens.llm.batches import binary_array, bytes_of, eight_bytes, offsets_o
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 _UNKNOWN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
 
-# Words up to this many bytes are merged side by side, in as many rounds; a longer one gets a heap to itself.
+# Words up to this many bytes are merged side by side, in as many steps; a longer one gets a heap to itself.
 _SHORT_WORD = 48
 _NO_MERGE = 2**30
 _SLOT_BITS = 20
@@ -165,7 +165,7 @@ class Merger:
         return np.where(self._pairs[found] == pairs, self._pair_ranks[found], _NO_MERGE)
 
     def _merge_short(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
-        """Merge in place, one pair of every unfinished word per round."""
+        """Merge in place, one pair of every unfinished word per step."""
         live = spread(starts, lengths)
         ranks = self._ranks(ids[live], np.roll(ids[live], -1))
         while len(live):

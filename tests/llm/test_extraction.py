@@ -28,6 +28,12 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">A rather long link, number {n}</a>
         f'<body class="sidebar"><div id=cookie-bar>{NOISE}</div><div class="has-comments">{ARTICLE}</div>',
         f"<div>{NOISE}</div><main>{ARTICLE}<section id='comments'><article><p>{NOISE}</article></section></main>",
         f"<article>{ARTICLE.replace('<h2>', f'<div class=ad>{NOISE}</div><form>{NOISE}</form><h2>')}</article>",
+        f"<div class=c1>{NOISE}</div><div class=c2>{ARTICLE}</div><div class=c3>{NOISE}</div>",
+        f"<div>{ARTICLE}</div><div><h3>Readers say</h3>{f'<div class=x><b>Ann</b><p>{NOISE}</div>' * 5}</div>",
+        f"<main><article>{ARTICLE}</article><div><p>{NOISE}</div></main>",
+        f"<div class=post>{ARTICLE.replace('</h1>', '</h1><div class=body>')}</div></div><div>{NOISE}</div>",
+        "<div>" + ARTICLE.replace("<p>", "<div class=line>").replace("</p>", "</div>") + "</div><div>Imprint</div>",
+        f"<div><section>{ARTICLE.replace('<h2>', '</section><section><h2>')}</section></div><div>{NOISE}</div>",
         f"<form><main>{ARTICLE}</main>{NOISE}</form>",
         f'<title>{NOISE}</title><SCRIPT>a="</p>{NOISE}"</SCRIPT><!-- <p>{NOISE} -->{ARTICLE}<p hidden>{NOISE}',
         f"<article>{ARTICLE}</article><article><p>A teaser for another story.</p></article>",
