@@ -26,6 +26,7 @@ from matchlens.llm.expressions import indices
 from matchlens.llm.minhash import MinMaxHash
 from matchlens.operators.graph import linked_components
 from matchlens.operators.joins import broadcast_if_few, look_up
+from matchlens.session import releasing_shuffles
 from matchlens.sources.folders import materialise
 
 DEFAULT_HASHER = MinMaxHash()
@@ -57,10 +58,12 @@ def group_near_duplicates(
     sketches = materialise(docs.select("id", hasher.sketch("text").alias("sketch")).select("id", "sketch.*"))
     linkable = sketches.where("size > 0 AND id IS NOT NULL")
 
-    members = materialise(_shared_buckets(linkable.groupBy("digest", "size", "buckets").agg(F.min("id").alias("id"))))
-    sets = materialise(_shingle_sets(docs, members, hasher))
-    groups = linked_components(_links_to_leaders(members, sets, percent))
-    mergers = _missed_links(_regrouped(members, "id", groups), sets, percent, tile_shingles)
+    distinct = linkable.groupBy("digest", "size", "buckets").agg(F.min("id").alias("id"))
+    with releasing_shuffles(docs.sparkSession):
+        members = materialise(_shared_buckets(distinct))
+        sets = materialise(_shingle_sets(docs, members, hasher))
+        groups = linked_components(_links_to_leaders(members, sets, percent))
+        mergers = _missed_links(_regrouped(members, "id", groups), sets, percent, tile_shingles)
 
     originals = linkable.groupBy("digest").agg(F.min("id").alias("original"))
     placed = look_up(sketches, originals, ["digest"], "left")
@@ -123,7 +126,8 @@ def _missed_links(members: DataFrame, sets: DataFrame, percent: int, tile_shingl
     """Pairs of groups that a link between two followers in some bucket joins."""
     followers = members.where("id != leader").select("bucket", "id", "group")
     unsettled = materialise(look_up(followers, _in_several_groups(followers, "bucket"), ["bucket"], "semi"))
-    contenders = materialise(_contenders(unsettled.select("id", "group").distinct().join(sets, "id"), percent))
+    doubtful = broadcast_if_few(materialise(unsettled.select("id", "group").distinct()))
+    contenders = materialise(_contenders(sets.join(doubtful, "id"), percent))
 
     # Two documents can be similar only if their slacks add up to zero or more.
     entries = unsettled.drop("group").join(contenders.drop("shingles"), "id")
