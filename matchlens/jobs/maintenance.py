@@ -79,6 +79,11 @@ def merge_replay(lakehouse: Lakehouse, replayed: DataFrame) -> ReplayReport:
     return report
 
 
+def repeated_ids(events: DataFrame) -> DataFrame:
+    """The event ids that several rows have."""
+    return events.where(present(*_ID)).groupBy(*_ID).count().where("count > 1").select(*_ID)
+
+
 def compact_raw_events(lakehouse: Lakehouse) -> dict[str | None, DayChange]:
     """Rid the raw table of retries, blank rows and needlessly many files, and report on each day.
 
@@ -93,8 +98,7 @@ def compact_raw_events(lakehouse: Lakehouse) -> dict[str | None, DayChange]:
     def per_day(rows: DataFrame) -> Counter[str | None]:
         return Counter(dict(rows.groupBy(table.partitioning.value().cast("string")).count().collect()))
 
-    repeated = stored.where(present(*_ID)).groupBy(*_ID).count().where("count > 1").select(*_ID)
-    repeated = broadcast_if_few(materialise(repeated))
+    repeated = broadcast_if_few(materialise(repeated_ids(stored)))
     copies = materialise(stored.join(repeated, _ID, "semi"))
     order = [F.asc_nulls_last(name) for name in ("event_received", *WIRE_FIELDS) if name not in _ID]
     firsts = materialise(first_row(copies, _ID, order))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlens.functions.times import DayRange
+from matchlens.jobs.maintenance import repeated_ids
 from matchlens.operators.bucketed import JoinSide
 from matchlens.operators.joins import look_up
 from matchlens.operators.ranking import latest
@@ -50,6 +51,10 @@ def test_single_days_reach_the_scan_as_ranges_of_time(spark):
     assert pushed[1].count("GreaterThanOrEqual(event_time") == pushed[1].count("LessThan(event_time") == 2
 
 
+def test_compaction_finds_retries_from_the_id_column_alone(spark):
+    assert "ReadSchema: struct<event_id:string>" in executed_plan(repeated_ids(read_events(spark, data_dir("sf0.001"))))
+
+
 def test_a_split_group_is_windowed_by_segment_and_never_in_one_partition(spark, tiny_tasks):
     plan = executed_plan(ewma_anomalies(spark, data_dir("sf0.001")))
     assert "_segment" in plan and "SinglePartition" not in plan

@@ -3,10 +3,10 @@
 import pytest
 
 from matchlens.functions.rules import BUILT_IN
-from matchlens.plans.skill import find_change_points, find_tier_outliers
+from matchlens.plans.skill import find_change_points, rank_tier_outliers
 from matchlens.plans.statistics import flag_smoothed
-from matchlens.schemas import PROFILE_CHANGES
-from tests.support import at, event, events, frame, rows_of
+from tests import awkward
+from tests.support import assert_same_rows, at, event, events, rows_of, run_statement
 
 
 def sessions(player: str, *accuracies: float | None) -> list[dict]:
@@ -34,13 +34,15 @@ def test_staying_exactly_on_every_limit_is_not_sustained_cheating(spark):
     assert rows_of(flag_smoothed(events(spark, *played)), "metric", "reading_no") == [("accuracy", 31)]
 
 
-def test_players_are_compared_within_the_tier_they_held_at_the_time(spark):
+def test_players_are_compared_within_the_tier_they_held_at_the_time(spark, tmp_path):
     accuracies = {f"novice{number}": 0.3 + number / 1000 for number in range(20)} | {"promoted": 0.8, "elite": 0.8}
-    played = events(spark, *(row for player, accuracy in accuracies.items() for row in sessions(player, accuracy)))
+    played = [row for player, accuracy in accuracies.items() for row in sessions(player, accuracy)]
     tiers = [*((player, -9, "scout") for player in accuracies), ("elite", 0, "elite"), ("promoted", 1, "elite")]
     changes = [
         (number, player, at(time), at(time), False, None, None, tier, None)
         for number, (player, time, tier) in enumerate(tiers)
     ]
-    found = find_tier_outliers(played, frame(spark, PROFILE_CHANGES, changes))
+    folder = awkward.write_tables(tmp_path, seed=1, raw_events=played, profile_changes=changes)
+    found = rank_tier_outliers(spark, folder)
+    assert_same_rows(found, run_statement("rank_tier_outliers", folder))
     assert rows_of(found, "player_id", "rank_tier", "tier_players") == [("promoted", "scout", 21)]
