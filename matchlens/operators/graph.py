@@ -35,10 +35,12 @@ def linked_components(links: DataFrame, chunk_edges: int = 500_000) -> DataFrame
     def flatten_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_flatten, _in_chunks(batches, chunk_edges))
 
-    edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
     state = LoopState(links.sparkSession)
+    edges = state.advance(links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "parent"))
+    # Tasks with a full chunk find more to flatten, which saves passes.
+    tasks = edges.count() // chunk_edges + 1
     while True:
-        edges = edges.where("node != parent").distinct()
+        edges = edges.where("node != parent").distinct().coalesce(tasks)
         edges = state.advance(edges.mapInArrow(flatten_chunks, edges.schema))
         if _is_flat(edges):
             return edges.toDF("member", "component")
