@@ -23,7 +23,7 @@ from matchlens.plans.profiles import winning_changes
 from matchlens.schemas import WIRE_FIELDS
 from matchlens.session import concurrently
 from matchlens.sources.dataset import read_events, read_profile_changes
-from matchlens.sources.folders import materialise
+from matchlens.sources.folders import Folder, materialise
 from matchlens.sources.lakehouse import Lakehouse
 from matchlens.sources.tables import Table
 from matchlens.sources.topics import input_topic
@@ -120,9 +120,12 @@ def deleted_players(changes: DataFrame) -> DataFrame:
 
 
 def erase_players(lakehouse: Lakehouse, players: DataFrame) -> DataFrame:
-    """Remove the players' rows from the three core tables, and count what went and stayed per table and day."""
+    """Remove the players from the core tables and any archive, and count what went and stayed per table and day."""
+    tables, archive = create_tables(lakehouse), lakehouse.archived_events()
+    if Folder(lakehouse.spark, archive.location).exists():
+        tables.append(archive.create())
     players = materialise(players.select("player_id").distinct())
-    reports = concurrently(lakehouse.spark, [partial(erase_from, table, players) for table in create_tables(lakehouse)])
+    reports = concurrently(lakehouse.spark, [partial(erase_from, table, players) for table in tables])
     return reduce(DataFrame.union, reports)
 
 

@@ -20,19 +20,12 @@ from matchlens.sources.batches import MicroBatch
 from matchlens.sources.dataset import read_events, read_reviews
 from matchlens.sources.folders import Folder
 from matchlens.sources.lakehouse import Lakehouse
-from matchlens.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 _CUTOFF, _DECIDED, _ARCHIVED, _DONE = "_CUTOFF", "_DECIDED", "_ARCHIVED", "_DONE"
 
 
-def archive_table(lakehouse: Lakehouse) -> Table:
-    """The expired events, with all columns of the raw table."""
-    raw = lakehouse.raw_events()
-    return lakehouse.table("bronze", f"{raw.short_name}_archive", raw.columns, raw.partitioning)
-
-
 def expire_events(lakehouse: Lakehouse, reviews: DataFrame, days: int, now: datetime | None = None) -> int:
     """Archive the events received more than ``days`` before ``now``, and return how many.
 
@@ -58,7 +51,7 @@ def expire_events(lakehouse: Lakehouse, reviews: DataFrame, days: int, now: date
 
 
 def _move(lakehouse: Lakehouse, decision: Folder) -> int:
-    raw, archive = lakehouse.raw_events(), archive_table(lakehouse).create()
+    raw, archive = lakehouse.raw_events(), lakehouse.archived_events().create()
     is_old = F.col("event_received") < datetime.fromisoformat(decision.read(_CUTOFF).decode())
 
     def judged(events: DataFrame) -> DataFrame:
@@ -91,7 +84,7 @@ def raw_events_retention(
         lakehouse.raw_events()
         .read()
         .select("event_time", fate.alias("fate"))
-        .union(archive_table(lakehouse).read().select("event_time", F.lit("archived")))
+        .union(lakehouse.archived_events().read().select("event_time", F.lit("archived")))
         .groupBy(utc_day("event_time").alias("event_date"))
         .agg(*(F.count_if(F.col("fate") == name).alias(f"{name}_rows") for name in ("recent", "held", "archived")))
     )

@@ -90,6 +90,11 @@ class Lakehouse:
         columns = schemas.RAW_EVENTS | self.added_fields().read()
         return self.table("bronze", self.raw_table, columns, ByDayOf("event_time"))
 
+    def archived_events(self) -> Table:
+        """The events that have expired from the raw table."""
+        raw = self.raw_events()
+        return self.table("bronze", f"{self.raw_table}_archive", raw.columns, raw.partitioning)
+
     def added_fields(self) -> AddedFields:
         """The wire fields that the raw table has gained since it was first declared."""
         return AddedFields(Folder(self.spark, self.path("bronze", self.raw_table, "_added_fields")))

@@ -17,7 +17,7 @@ from matchlens.jobs.maintenance import (
     merge_replay,
 )
 from matchlens.jobs.profiles import history_table, merge_profile_changes
-from matchlens.jobs.retention import archive_table, expire_events
+from matchlens.jobs.retention import expire_events
 from matchlens.schemas import PROFILE_CHANGES, SESSION_REVIEWS
 from matchlens.session import session_settings
 from matchlens.sources.parquet import ParquetTable
@@ -101,18 +101,19 @@ def test_expiry_leaves_every_row_in_exactly_one_table(spark, lakehouse, monkeypa
         assert expire_events(lakehouse, reviews, 7, at(10 * DAY)) == 3
     assert expire_events(lakehouse, reviews, 7, at(10 * DAY)) == 0
     assert_same_rows(raw.read(), events(spark, *held, *recent))
-    assert_same_rows(archive_table(lakehouse).read(), events(spark, *expired))
+    assert_same_rows(lakehouse.archived_events().read(), events(spark, *expired))
     assert untouched < data_files(raw.location)
 
 
 def test_erasure_purges_the_files_and_spares_other_days(spark, lakehouse):
     rows = (event(0, accuracy=0.99), event(1, player_id=None), event(DAY), event(2 * DAY, player_id="Ann"))
     load_tables(lakehouse, events(spark, *rows))
+    lakehouse.archived_events().create().append(events(spark, event(-DAY)))
     raw = lakehouse.raw_events()
     before = data_files(raw.location)
     players = frame(spark, {"player_id": "string"}, [("ann",), (None,)])
 
-    assert sum(removed for (removed,) in rows_of(erase_players(lakehouse, players), "rows_removed")) == 5
+    assert sum(removed for (removed,) in rows_of(erase_players(lakehouse, players), "rows_removed")) == 6
     assert data_files(raw.location) & before == {name for name in before if "2025-03-12" in name}
     assert set(ds.dataset(lakehouse.root).to_table(["player_id"])["player_id"].to_pylist()) == {"Ann", None}
     assert erase_players(lakehouse, players).where("rows_removed > 0").isEmpty()
