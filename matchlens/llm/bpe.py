@@ -9,6 +9,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from matchlens.llm.batches import (
 )
 from matchlens.llm.lexicon import Lexicon
 from matchlens.llm.vocabulary import Merger, Vocabulary, WordSplitter
-from matchlens.sources.folders import Folder, scratch_folder
+from matchlens.sources.folders import Folder, materialise, scratch_folder
 
 # Longer words stay out of the lexicon, which bounds what is collected to compile it.
 _LONGEST_ENTRY = 32
@@ -66,12 +67,23 @@ def _added_up(counts: list[pa.StructArray]) -> list[pa.RecordBatch]:
     return by_word.aggregate([("count", "sum")]).rename_columns(["word", "count"]).to_batches()
 
 
+def _most_frequent(counts: DataFrame, size: int) -> pa.Array:
+    """The repeated words above the lowest count that lets at most ``size`` pass.
+
+    A sort with a limit would send that many from every partition to one task; the histogram of counts is tiny.
+    """
+    counts = materialise(counts.where((F.col("count") > 1) & (F.length("word") <= _LONGEST_ENTRY)))
+    histogram = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).take(size + 1)
+    passed = accumulate(words for _, words in histogram)
+    too_low = next((count for (count, _), total in zip(histogram, passed, strict=True) if total > size), 0)
+    return counts.where(F.col("count") > too_low).toArrow()["word"].combine_chunks()
+
+
 def compile_lexicon(
     docs: DataFrame, vocabulary: Vocabulary, folder: str | None = None, size: int = 150_000, text_column: str = "text"
 ) -> str:
-    """Write the transducer of the ``size`` most frequent words to a new file in a shared folder, and give its path."""
-    counts = count_words(docs, vocabulary, text_column).where(F.length("word") <= _LONGEST_ENTRY)
-    words = counts.orderBy(F.desc("count"), "word").limit(size).toArrow()["word"].combine_chunks()
+    """Write the transducer of up to ``size`` frequent words to a new file in a shared folder, and give its path."""
+    words = _most_frequent(count_words(docs, vocabulary, text_column), size)
     ids, lengths = Merger(vocabulary).merge(words)
     entries = dict(zip(words.to_pylist(), list_array(ids, offsets_of(lengths)).to_pylist(), strict=True))
     entries |= {content: [number] for content, number in vocabulary.added.items()}
