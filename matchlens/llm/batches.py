@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.llm.expressions import or_empty
@@ -15,13 +15,20 @@ from matchlens.llm.expressions import or_empty
 SLICE_SIZE = 2**20
 # What a row costs besides its content, which also bounds a slice of empty texts.
 _ROW_SIZE = 256
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def task_text(text: Column | str) -> Column:
-    """The text as Python tasks get it: empty in place of null, and U+FFFD in place of bytes that are not UTF-8."""
+    """The text as Python tasks get it: empty in place of null, and U+FFFD in place of bytes that are not UTF-8.
+
+    Spark's default batch of 64 MB would be held several times over per task, so unless the session has chosen a
+    size, this also lowers it.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(8 * SLICE_SIZE)))
     return F.make_valid_utf8(or_empty(text))
 
 
