@@ -43,6 +43,8 @@ def over_slices(compute: Callable[[pa.Array], pa.Array], values: Column, result_
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, slices(batch))
+        # Workers are kept for later tasks, and would hold on to their peak.
+        pa.default_memory_pool().release_unused()
 
     # The result is repeatable. The mark keeps Catalyst from copying the call into every expression that uses it.
     return F.arrow_udf(apply, result_type).asNondeterministic()(values)

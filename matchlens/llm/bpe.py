@@ -8,7 +8,7 @@ how fast a corpus is encoded and never which ids it gets.
 import os
 import uuid
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate
 
 import numpy as np
@@ -79,18 +79,23 @@ def _most_frequent(counts: DataFrame, size: int) -> pa.Array:
     return counts.where(F.col("count") > too_low).toArrow()["word"].combine_chunks()
 
 
+def _with_ids(words: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[bytes, list[int]]]:
+    merger = Merger(vocabulary)
+    for some in slices(words):
+        ids, lengths = merger.merge(some)
+        for word, merged in zip(some.to_pylist(), list_array(ids, offsets_of(lengths)).to_pylist(), strict=True):
+            yield word, [vocabulary.added[word]] if word in vocabulary.added else merged
+
+
 def compile_lexicon(
     docs: DataFrame, vocabulary: Vocabulary, folder: str | None = None, size: int = 150_000, text_column: str = "text"
 ) -> str:
     """Write the transducer of up to ``size`` frequent words to a new file in a shared folder, and give its path."""
-    words = _most_frequent(count_words(docs, vocabulary, text_column), size)
-    ids, lengths = Merger(vocabulary).merge(words)
-    entries = dict(zip(words.to_pylist(), list_array(ids, offsets_of(lengths)).to_pylist(), strict=True))
-    entries |= {content: [number] for content, number in vocabulary.added.items()}
-
+    frequent = _most_frequent(count_words(docs, vocabulary, text_column), size)
+    words = pc.unique(pa.concat_arrays([frequent, pa.array(list(vocabulary.added), frequent.type)])).sort()
     place = Folder(docs.sparkSession, folder or scratch_folder(docs.sparkSession, "lexicon"))
     name = f"{uuid.uuid4().hex}.lexicon"
-    place.write(name, Lexicon.compile(entries.items()).to_bytes())
+    place.write(name, Lexicon.compile(_with_ids(words, vocabulary)).to_bytes())
     return f"{place.absolute()}/{name}"
 
 
@@ -100,18 +105,25 @@ def encode(
     lexicon_path: str | None = None,
     text_column: str = "text",
     output_column: str = "token_ids",
+    decoded_column: str | None = None,
 ) -> DataFrame:
     """The rows with the ids of their whole text, which replace any column of that name. Texts are not shuffled.
 
     The ids are those of the tokenizers library without special tokens added; one spelled out in a text is recognised.
     ``lexicon_path`` comes from ``compile_lexicon`` with the same vocabulary; by default one is compiled from ``docs``.
     Null and empty texts have no ids, and repeated rows stay.
+
+    A ``decoded_column`` gets what ``decode`` makes of the ids, without a second Python worker in every task.
     """
     lexicon_path = lexicon_path or compile_lexicon(docs, vocabulary, text_column=text_column)
     # Spark copies the file to every executor, also to those that replace a lost one.
     docs.sparkSession.sparkContext.addFile(lexicon_path)
     encoder = _Encoder(vocabulary, lexicon_path.rpartition("/")[2])
-    return docs.withColumn(output_column, over_texts(encoder.encode, text_column, "array<int>"))
+    if not decoded_column:
+        return docs.withColumn(output_column, over_texts(encoder.encode, text_column, "array<int>"))
+    both = over_texts(encoder.encode_and_decode, text_column, "struct<ids:array<int>,text:string>")
+    parts = {output_column: F.col(output_column).ids, decoded_column: F.col(output_column).text}
+    return docs.withColumn(output_column, both).withColumns(parts)
 
 
 def decode(
@@ -121,16 +133,17 @@ def decode(
 
     A null array gives the empty text, null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
+    decoded = over_slices(partial(_decode, vocabulary), F.coalesce(ids_column, F.array()), "string")
+    return rows.withColumn(output_column, decoded)
 
-    def decode_slice(lists: pa.Array) -> pa.Array:
-        spellings, starts = bytes_of(vocabulary.tokens)
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        lengths = np.where((ids >= 0) & (ids < len(vocabulary.tokens)), np.diff(starts).take(ids, mode="clip"), 0)
-        data = spellings[spread(starts.take(ids, mode="clip"), lengths)]
-        ends = offsets_of(lengths)[offsets_of(pc.list_value_length(lists).to_numpy())]
-        return pa.array([text.tobytes().decode(errors="replace") for text in np.split(data, ends[1:-1])], pa.string())
 
-    return rows.withColumn(output_column, over_slices(decode_slice, F.coalesce(ids_column, F.array()), "string"))
+def _decode(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
+    spellings, starts = bytes_of(vocabulary.tokens)
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    lengths = np.where((ids >= 0) & (ids < len(vocabulary.tokens)), np.diff(starts).take(ids, mode="clip"), 0)
+    data = spellings[spread(starts.take(ids, mode="clip"), lengths)]
+    ends = offsets_of(lengths)[offsets_of(pc.list_value_length(lists).to_numpy())]
+    return pa.array([text.tobytes().decode(errors="replace") for text in np.split(data, ends[1:-1])], pa.string())
 
 
 class _Encoder:
@@ -156,3 +169,7 @@ class _Encoder:
         place = place[words.indices.to_numpy()]
         in_order = ids[spread(offsets_of(counts)[place], counts[place])]
         return list_array(in_order, offsets_of(counts[place])[text_offsets])
+
+    def encode_and_decode(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, _decode(self._vocabulary, ids)], ["ids", "text"])

@@ -35,8 +35,8 @@ class Lexicon:
 
     @classmethod
     def compile(cls, entries: Iterable[tuple[bytes, Sequence[int]]]) -> Self:
-        """The transducer of distinct words and their ids."""
-        states = _minimal_states(sorted(((*word, _END), tuple(ids)) for word, ids in entries))
+        """The transducer of distinct words and their ids, which are read one at a time and must be in byte order."""
+        states = _minimal_states(entries)
         arcs = [arc for state in states for arc in state]
         labels = np.array([label for label, _, _ in arcs], np.uint32)
         sources = np.repeat(np.arange(len(states)), [len(state) for state in states])
@@ -94,23 +94,25 @@ class Lexicon:
         return is_known, self.outputs[spread(firsts, emitted)].astype(np.int32), counts
 
 
-def _minimal_states(entries: list[tuple[tuple[int, ...], tuple[int, ...]]]) -> list[tuple[_Arc, ...]]:
+def _minimal_states(entries: Iterable[tuple[bytes, Sequence[int]]]) -> list[tuple[_Arc, ...]]:
     """The arcs of every state, from sorted entries. A state is settled once no later word can pass through it."""
     numbers: dict[tuple[_Arc, ...], int] = {(): 0}
     path: list[list[_Arc]] = [[]]
-    previous: tuple[int, ...] = ()
+    previous = b""
 
     def settle_beyond(depth: int) -> None:
         while len(path) > depth + 1:
-            arcs = path.pop()
+            arcs = sorted(path.pop())
             certain = tuple(commonprefix([ids for _, ids, _ in arcs])) if len(arcs) > 1 else arcs[0][1]
             state = tuple((label, ids[len(certain) :], target) for label, ids, target in arcs)
             path[-1].append((previous[len(path) - 1], certain, numbers.setdefault(state, len(numbers))))
 
-    for labels, ids in entries:
-        settle_beyond(len(commonprefix([previous, labels])))
-        path.extend([] for _ in range(len(labels) - len(path)))
-        path[-1].append((_END, ids, 0))
-        previous = labels
+    for word, ids in entries:
+        if word <= previous and path[-1]:
+            raise ValueError(f"{word!r} is out of order")
+        settle_beyond(len(commonprefix([previous, word])))
+        path.extend([] for _ in range(len(word) + 1 - len(path)))
+        path[-1].append((_END, tuple(ids), 0))
+        previous = word
     settle_beyond(0)
-    return [*numbers, tuple(path[0])]
+    return [*numbers, tuple(sorted(path[0]))]

@@ -55,8 +55,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> WindowModel:
 
 def token_round_trip(docs: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, SHA-256 digests of its ids and of the text they decode to, and the ids."""
-    vocabulary = default_vocabulary()
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary).select(
+    return bpe.encode(docs.select("doc_id", "text"), default_vocabulary(), decoded_column="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -65,7 +65,7 @@ def test_any_ids_decode_like_the_library(spark, vocabulary, library):
 @settings(deadline=None, database=None)
 def test_the_transducer_is_a_dictionary(entries, others):
     asked = [*entries, *others, *(word[:-1] for word in entries)]
-    is_known, ids, counts = Lexicon.compile(entries.items()).look_up(pa.array(asked, pa.binary()))
+    is_known, ids, counts = Lexicon.compile(sorted(entries.items())).look_up(pa.array(asked, pa.binary()))
     assert is_known.tolist() == [word in entries for word in asked]
     assert list_array(ids, offsets_of(counts)).to_pylist() == [entries[word] for word in asked if word in entries]
 
@@ -73,7 +73,7 @@ def test_the_transducer_is_a_dictionary(entries, others):
 def test_suffixes_are_shared_and_survive_the_file(tmp_path):
     stems, endings = {b"walk": 1, b"talk": 2, b"balk": 3}, {b"": [], b"ed": [8], b"ing": [9]}
     entries = {stem + ending: [first, *rest] for stem, first in stems.items() for ending, rest in endings.items()}
-    (tmp_path / "words").write_bytes(Lexicon.compile(entries.items()).to_bytes())
+    (tmp_path / "words").write_bytes(Lexicon.compile(sorted(entries.items())).to_bytes())
     lexicon = Lexicon.memory_map(str(tmp_path / "words"))
     # The start, one state after each letter of "?alk", "e", "i" and "in", one before the end, and the end.
     assert lexicon.n_states == 10
