@@ -1,13 +1,12 @@
 """Scoring documents for toxicity with a recurrent network that is trained on labelled ones.
 
-Spark draws a bounded sample, the network is fitted to it in numpy, and tasks then score every window of every
+Spark draws a bounded sample, one task fits the network to it in numpy, and all tasks then score every window of every
 document in one pass without a shuffle. The model is described in ``window_model``.
 """
 
-from itertools import accumulate
+from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from matchlens.sources.folders import materialise
 THRESHOLD = 0.3
 
 
-def fit_toxicity(
+def draw_sample(
     docs: DataFrame,
     labels: DataFrame,
     rows_per_label: int = 6000,
@@ -27,13 +26,11 @@ def fit_toxicity(
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
-) -> WindowModel:
-    """A model of ``labels.toxic``, which is 0 or 1, that sees nothing of a document but its text.
+) -> DataFrame:
+    """Randomly drawn whole texts: of either label at most ``rows_per_label``, with ``bytes_per_label`` together.
 
-    It learns from a random sample of whole texts: of either label at most ``rows_per_label``, with at most
-    ``bytes_per_label`` together. Other labels, null ones included, and labels of absent documents are ignored. An id
-    with several labels is toxic if any says so. Near copies count once, lest their rare words pass for toxic ones.
-    Without a toxic example, the model finds nothing toxic.
+    ``labels.toxic`` is 0 or 1. Other labels, null ones included, and labels of absent documents are ignored. An id
+    with several labels is toxic if any says so.
     """
     texts = docs.select(F.col(id_column).alias("id"), task_text(text_column).alias("text"))
     draw = F.xxhash64("id", F.octet_length("text"), F.lit(seed))
@@ -42,13 +39,25 @@ def fit_toxicity(
     sized = texts.select("id", draw.alias("draw"), F.octet_length("text").alias("size"))
     labelled = materialise(sized.where(F.col("size") <= bytes_per_label).distinct().join(verdicts, "id"))
 
-    by_label = (labelled.where(F.col("toxic") == label) for label in (0, 1))
-    chosen = [_first_draws(rows, rows_per_label, bytes_per_label) for rows in by_label]
-    wanted = docs.sparkSession.createDataFrame(pa.table({"draw": pa.concat_arrays(chosen)}))
-    sample = texts.select(draw.alias("draw"), "text").join(F.broadcast(wanted), "draw", "semi")
-    sample = sample.groupBy("draw").agg(F.max("text").alias("text")).toArrow().sort_by("draw")
-    clean, toxic = (sample["text"].filter(pc.is_in(sample["draw"], draws)).combine_chunks() for draws in chosen)
-    return WindowModel.fit(_without_near_copies(clean), _without_near_copies(toxic), seed)
+    chosen = (_first_draws(labelled, label, rows_per_label, bytes_per_label) for label in (0, 1))
+    wanted = docs.sparkSession.createDataFrame(pa.concat_tables(chosen))
+    sample = texts.select(draw.alias("draw"), "text").join(F.broadcast(wanted), "draw")
+    return sample.groupBy("draw", "toxic").agg(F.max("text").alias("text"))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, seed: int = 0, **sampling: object) -> WindowModel:
+    """A model that sees nothing of a document but its text, learned from what ``draw_sample`` gives with ``sampling``.
+
+    Near copies count once, lest their rare words pass for toxic ones. Without a toxic example, the model finds
+    nothing toxic.
+    """
+    sample = draw_sample(docs, labels, seed=seed, **sampling)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"model": [WindowModel.fit(_distinct_examples(batches), seed).to_bytes()]})
+
+    fitted = sample.repartition(1).sortWithinPartitions("toxic", "draw").mapInArrow(fit, "model binary").collect()
+    return WindowModel.from_bytes(fitted[0].model) if fitted else WindowModel.fit([], seed)
 
 
 def toxicity(model: WindowModel, text: Column | str) -> Column:
@@ -74,16 +83,20 @@ def drop_toxic(
     return docs.where(toxicity(model, text_column) < threshold)
 
 
-def _first_draws(labelled: DataFrame, most_rows: int, most_bytes: int) -> pa.Array:
-    first = labelled.select("draw", "size").orderBy("draw").limit(most_rows).collect()
-    totals = accumulate(row.size for row in first)
-    return pa.array([row.draw for row, total in zip(first, totals, strict=True) if total <= most_bytes], pa.int64())
+def _first_draws(labelled: DataFrame, label: int, most_rows: int, most_bytes: int) -> pa.Table:
+    first = labelled.where(F.col("toxic") == label).orderBy("draw").limit(most_rows).toArrow()
+    fits = first["size"].to_numpy().cumsum() <= most_bytes
+    return first.select(["draw", "toxic"]).filter(fits)
 
 
-def _without_near_copies(texts: pa.Array) -> pa.Array:
-    hasher, seen, is_new = MinMaxHash(bands=16), set(), []
-    for part in slices(texts):
-        for buckets in hasher.sketches(part).field("buckets").to_pylist():
-            is_new.append(seen.isdisjoint(buckets))
-            seen.update(buckets)
-    return texts.filter(pa.array(is_new, pa.bool_()))
+def _distinct_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+    """Slices of texts with their label, without near copies of earlier texts of that label."""
+    hasher, seen = MinMaxHash(bands=16), (set(), set())
+    for batch in batches:
+        for label in (0, 1):
+            for texts in slices(batch["text"].filter(batch["toxic"].to_numpy() == label)):
+                is_new = []
+                for buckets in hasher.sketches(texts).field("buckets").to_pylist():
+                    is_new.append(seen[label].isdisjoint(buckets))
+                    seen[label].update(buckets)
+                yield label, texts.filter(is_new)

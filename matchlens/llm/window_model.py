@@ -7,7 +7,8 @@ texts (Wang and Manning, "Baselines and Bigrams", 2012). The ratios let the netw
 Labels belong to whole texts, so training alternates between finding each text's highest window and fitting to those.
 """
 
-from collections.abc import Iterator, Sequence
+import io
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -16,12 +17,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from matchlens.llm import recurrent
-from matchlens.llm.batches import bytes_of, eight_bytes, hash_spans, offsets_of, runs_of, slices, spread
+from matchlens.llm.batches import bytes_of, eight_bytes, hash_spans, offsets_of, runs_of, spread
 from matchlens.llm.recurrent import Adam
 
 WINDOW, STRIDE = 32, 24
 
 _HIDDEN = 8
+_EMBEDDINGS = ("word", "trigram")
 _EMBEDDING = 6
 _EMBEDDING_BITS = 14
 _RATIO_BITS = 22
@@ -32,7 +34,7 @@ _CLOSE_TO_BEST = 16
 _FEATURES = 2 * _EMBEDDING + 3
 
 _WINDOWS_AT_ONCE = 512
-_ROUNDS, _STEPS_PER_ROUND, _BATCH = 2, 200, 64
+_PASSES, _STEPS_PER_PASS, _BATCH = 2, 200, 64
 # The embeddings learn slowly, as they are large enough to memorise the sample.
 _NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.0001
 
@@ -59,7 +61,7 @@ class _Words(NamedTuple):
         spellings = data.take(spread(starts[example] - 1, lengths[example] + 2), mode="clip")
         spelling_offsets = offsets_of(lengths[example] + 2)
         spellings[spelling_offsets[:-1]] = spellings[spelling_offsets[1:] - 1] = ord(" ")
-        return cls(tokens, text_offsets, numbered.dictionary.to_numpy(), spellings, spelling_offsets)
+        return cls(tokens.copy(), text_offsets, numbered.dictionary.to_numpy().copy(), spellings, spelling_offsets)
 
     def grams(self, sizes: Sequence[int]) -> Iterator[np.ndarray]:
         """For each size, the n-gram at every letter of every distinct word, cut short at the word's end."""
@@ -106,19 +108,20 @@ class WindowModel:
     ratios: np.ndarray
 
     @classmethod
-    def fit(cls, negatives: pa.Array, positives: pa.Array, seed: int = 0) -> Self:
-        """Learn from texts of both kinds. Without any words to learn from, all scores stay close to 0."""
-        random = np.random.default_rng(seed)
-        sample = [[_Words.of(part) for part in slices(texts)] for texts in (negatives, positives)]
+    def fit(cls, examples: Iterable[tuple[int, pa.Array]], seed: int = 0) -> Self:
+        """Learn from slices of texts, each with its label. Without any words, all scores stay close to 0."""
+        random, sample = np.random.default_rng(seed), ([], [])
+        for label, texts in examples:
+            sample[label].append(_Words.of(texts))
         counts = _Counts.of(*sample)
-        blank = {name: np.zeros((1 << _EMBEDDING_BITS, _EMBEDDING), np.float32) for name in ("word", "trigram")}
+        blank = {name: np.zeros((1 << _EMBEDDING_BITS, _EMBEDDING), np.float32) for name in _EMBEDDINGS}
         model = cls(recurrent.initial_weights(random, _FEATURES, _HIDDEN), blank, counts.ratios())
         model.network["bias"] -= 3
 
         # A training text must not count as evidence about itself, or every rare word would give its label away.
         ratios = [counts.ratios(without=label) for label in (0, 1)]
         optimisers = [Adam(model.network, _NETWORK_RATE, decay=0.05), Adam(model.embeddings, _EMBEDDING_RATE)]
-        for passed in range(_ROUNDS if counts.texts.any() else 0):
+        for passed in range(_PASSES if counts.texts.any() else 0):
             found = [
                 (*model._top_windows(words, ratios[label], by_network=passed > 0), label)
                 for label, parts in enumerate(sample)
@@ -127,6 +130,19 @@ class WindowModel:
             model._descend(found, optimisers, random)
         return model
 
+    @classmethod
+    def from_bytes(cls, content: bytes) -> Self:
+        """The reverse of ``to_bytes``."""
+        arrays = dict(np.load(io.BytesIO(content)))
+        embeddings, ratios = {name: arrays.pop(name) for name in _EMBEDDINGS}, arrays.pop("ratios")
+        return cls(arrays, embeddings, ratios)
+
+    def to_bytes(self) -> bytes:
+        """The weights as an ``.npz`` archive."""
+        archive = io.BytesIO()
+        np.savez(archive, **self.network, **self.embeddings, ratios=self.ratios)
+        return archive.getvalue()
+
     def score(self, texts: pa.Array) -> pa.Array:
         """For each text the highest probability that any of its windows gets, or 0 if it has no word."""
         words = _Words.of(texts)
@@ -170,7 +186,7 @@ class WindowModel:
         lengths = np.concatenate([lengths for _, lengths, _ in found])
         labels = np.concatenate([np.full(len(lengths), label, np.float32) for _, lengths, label in found])
         starts = offsets_of(lengths)
-        for _ in range(_STEPS_PER_ROUND):
+        for _ in range(_STEPS_PER_PASS):
             batch = random.integers(len(labels), size=_BATCH)
             inputs = pool.take(spread(starts[batch], lengths[batch]))
             is_word = np.arange(WINDOW) < lengths[batch, None]
@@ -218,12 +234,13 @@ class _Counts(NamedTuple):
 
     def ratios(self, without: int | None = None) -> np.ndarray:
         """Per slot its log-count ratio in sixteenths and then its owner, optionally leaving out a text of a label."""
-        scale = (self.texts.sum() + 2) / (self.texts + 1)
-        negative, positive = (
-            np.log1p(np.maximum(self.counts[label] - (label == without), 0, dtype=np.float32) * float(scale[label]))
-            for label in (0, 1)
-        )
-        return np.clip(16 * (positive - negative), 0, 255).astype(np.uint16) << 8 | self.owners
+        scale, used = (self.texts.sum() + 2) / (self.texts + 1), np.flatnonzero(self.counts[1])
+        table = self.owners.astype(np.uint16)
+        for slots in np.array_split(used, 16):
+            counts = np.maximum(self.counts[:, slots].T - [without == 0, without == 1], 0)
+            negative, positive = np.log1p(counts * scale).T
+            table[slots] |= np.clip(16 * (positive - negative), 0, 255).astype(np.uint16) << 8
+        return table
 
     def _slots_by_text(self, parts: list[_Words]) -> Iterator[np.ndarray]:
         return ((codes >> 8)[self.owners[codes >> 8] == codes & 255] for codes in _codes_by_text(parts))

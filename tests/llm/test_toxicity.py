@@ -7,7 +7,7 @@ import pytest
 
 from matchlens.llm import recurrent
 from matchlens.llm.queries import read_corpus_table, toxicity_scores
-from matchlens.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from matchlens.llm.toxicity import draw_sample, drop_toxic, fit_toxicity, score_toxicity
 from matchlens.llm.window_model import WindowModel
 from tests.llm.corpora import DOCS, ODD_TEXTS, documents, prose, with_clashes
 from tests.support import data_dir, frame, rows_of
@@ -74,12 +74,12 @@ def test_without_examples_nothing_is_toxic(spark):
     assert score_toxicity(documents(spark, []), untrained).isEmpty()
 
 
-def test_the_sample_is_bounded(spark, monkeypatch):
-    monkeypatch.setattr(WindowModel, "fit", lambda clean, toxic, seed: (len(clean), len(toxic)))
+def test_the_sample_is_bounded(spark):
     docs = documents(spark, [f"text {n:05}" for n in range(100)])
     labels = frame(spark, LABELS, [(n, int(n < 5)) for n in range(100)])
-    assert fit_toxicity(docs, labels, rows_per_label=20) == (20, 5)
-    assert fit_toxicity(docs, labels, bytes_per_label=35) == (3, 3)
+    assert rows_of(draw_sample(docs, labels, rows_per_label=20).groupBy("toxic").count()) == [(0, 20), (1, 5)]
+    small = draw_sample(docs.union(docs), labels, bytes_per_label=35)
+    assert rows_of(small.groupBy("toxic").count()) == [(0, 3), (1, 3)]
 
 
 def test_held_out_sample_documents(spark):
