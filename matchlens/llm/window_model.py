@@ -1,8 +1,8 @@
 """A text classifier that reads overlapping windows of words with the recurrent network and takes the highest score.
 
 Each word enters twice, as a word and as its characters. Either input is a learned embedding together with a
-log-count ratio, which says how much likelier the word, or the most telling of its character n-grams, is in positive
-texts (Wang and Manning, "Baselines and Bigrams", 2012). The ratios let the network learn from a few dozen examples.
+log-count ratio, which says how much likelier the word, or its character n-grams, are in positive texts
+(Wang and Manning, "Baselines and Bigrams", 2012). The ratios let the network learn from a few dozen examples.
 
 Labels belong to whole texts, so training alternates between finding each text's highest window and fitting to those.
 """
@@ -29,7 +29,7 @@ _EMBEDDING_BITS = 14
 _RATIO_BITS = 22
 _GRAM_SIZES = (4, 5, 6, 7, 8)
 # In sixteenths of a log-count ratio.
-_CLOSE_TO_BEST = 16
+_CLOSE_TO_BEST, _TELLING = 16, 56
 # The two embeddings, the two ratios and a constant.
 _FEATURES = 2 * _EMBEDDING + 3
 
@@ -185,10 +185,13 @@ class WindowModel:
         pool = _Inputs(*map(np.concatenate, zip(*(inputs for inputs, _, _ in found), strict=True)))
         lengths = np.concatenate([lengths for _, lengths, _ in found])
         labels = np.concatenate([np.full(len(lengths), label, np.float32) for _, lengths, label in found])
-        starts = offsets_of(lengths)
+        starts, strongest = offsets_of(lengths), pool.ratios.max()
         for _ in range(_STEPS_PER_PASS):
             batch = random.integers(len(labels), size=_BATCH)
             inputs = pool.take(spread(starts[batch], lengths[batch]))
+            # Outside the sample, harmless words share letters with telling ones, so one in each window pretends to.
+            decoys = offsets_of(lengths[batch])[:-1] + random.integers(lengths[batch])
+            inputs.ratios[decoys, 1] = np.maximum(inputs.ratios[decoys, 1], random.uniform(0, strongest / 2, _BATCH))
             is_word = np.arange(WINDOW) < lengths[batch, None]
             tokens = np.where(is_word, np.cumsum(is_word).reshape(is_word.shape) - 1, -1)
             trace = recurrent.forward(self.network, self._vectors(inputs)[tokens.T], is_word.T)
@@ -206,7 +209,8 @@ class WindowModel:
 class _Counts(NamedTuple):
     """In how many ``texts`` of either label the words and n-grams of positive texts occur.
 
-    They are hashed to slots. Eight further bits of the hash name a slot's owner, so that no other passes for it.
+    They are hashed to slots. Eight further bits of the hash name a slot's owner, so that no other passes for it,
+    and a majority vote gives a contested slot to the commonest.
     """
 
     owners: np.ndarray
@@ -216,8 +220,11 @@ class _Counts(NamedTuple):
     @classmethod
     def of(cls, negatives: list[_Words], positives: list[_Words]) -> Self:
         found = cls(np.zeros(1 << _RATIO_BITS, np.uint8), np.zeros((2, 1 << _RATIO_BITS), np.int32), np.zeros(2, int))
+        lead = np.zeros(1 << _RATIO_BITS, np.int32)
         for codes in _codes_by_text(positives):
-            found.owners[codes >> 8] = codes & 255
+            slots, is_free = codes >> 8, lead[codes >> 8] == 0
+            found.owners[slots[is_free]] = codes[is_free] & 255
+            lead[slots] += np.where(found.owners[slots] == codes & 255, 1, -1)
         for label, parts in enumerate((negatives, positives)):
             for slots in found._slots_by_text(parts):
                 # An indexed addition counts a slot once, however often it is listed.
@@ -225,11 +232,12 @@ class _Counts(NamedTuple):
                 found.texts[label] += 1
 
         # A text whose label a telling word explains says nothing about its other words, so it is counted again
-        # for just those that come close to its best.
+        # for just those that are telling too, or come close to its best.
         ratios = found.ratios() >> 8
         found.counts[1] = 0
         for slots in found._slots_by_text(positives):
-            found.counts[1, slots[ratios[slots] + _CLOSE_TO_BEST >= ratios[slots].max(initial=0)]] += 1
+            enough = min(int(ratios[slots].max(initial=0)) - _CLOSE_TO_BEST, _TELLING)
+            found.counts[1, slots[ratios[slots] >= enough]] += 1
         return found
 
     def ratios(self, without: int | None = None) -> np.ndarray:
@@ -261,10 +269,11 @@ def _describe(words: _Words, ratios: np.ndarray) -> _Inputs:
         return (stored >> 8) * (stored.astype(np.uint8) == codes.astype(np.uint8))
 
     trigrams, *grams = words.grams((3, *_GRAM_SIZES))
-    by_letter = np.maximum.reduce(list(map(ratio_of, grams)))
-    both = [ratio_of(words.hashes), np.maximum.reduceat(by_letter, words.letter_offsets[:-1])]
+    by_letter, letters = np.maximum.reduce(list(map(ratio_of, grams))), np.diff(words.letter_offsets)
+    # The mean keeps a harmless word from being condemned for a few letters that it shares with an insult.
+    both = [ratio_of(words.hashes), np.add.reduceat(by_letter, words.letter_offsets[:-1], dtype=np.int64) / letters]
     rows = (_slots(keys, _EMBEDDING_BITS) for keys in (words.hashes, trigrams))
-    return _Inputs(*rows, np.diff(words.letter_offsets), np.stack(both, axis=1).astype(np.float32) / 48)
+    return _Inputs(*rows, letters, np.stack(both, axis=1).astype(np.float32) / 48)
 
 
 def _codes(keys: np.ndarray) -> np.ndarray:

@@ -6,15 +6,17 @@ import corpus_pipeline
 from matchlens.llm.queries import read_corpus_table
 from matchlens.sources.dataset import input_path
 from tests.llm.corpora import edited, prose, with_clashes
-from tests.support import data_dir, frame, rows_of
+from tests.support import frame, rows_of
 
 DOCUMENTS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
 LABELS = {"doc_id": "bigint", "quality": "int", "toxic": "int"}
 STAGES = dict(corpus_pipeline.STAGES)
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
-    rng = random.Random(1)
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory) -> str:
+    """120 clean documents, and then toxic ones, junk and copies."""
+    rng, tmp_path = random.Random(1), tmp_path_factory.mktemp("corpus")
     clean = [prose(rng, 100) for _ in range(120)]
     # "zorblat" is a made-up insult.
     unwanted = [f"{prose(rng, 50)} zorblat {prose(rng, 50)}" for _ in range(40)]
@@ -22,8 +24,11 @@ def test_every_stage_takes_effect(spark, tmp_path):
     rows = [(n, text, "xx", "a" if n < 80 else "b", 0) for n, text in enumerate(clean + unwanted)]
     frame(spark, DOCUMENTS, rows).write.parquet(input_path(tmp_path, "documents"))
     frame(spark, LABELS, [(n, 1, int(n >= 120)) for n in range(150)]).write.parquet(input_path(tmp_path, "labels"))
+    return str(tmp_path)
 
-    result = corpus_pipeline.run(spark, str(tmp_path)).collect()
+
+def test_every_stage_takes_effect(spark, folder):
+    result = corpus_pipeline.run(spark, folder).collect()
     ids = sorted(row.doc_id for row in result)
     # Of 12,000 words, source a gives a third, which is half of its texts, and b two thirds, which is each text twice.
     assert len(set(ids[:40])) == 40 and max(ids[:40]) < 80
@@ -41,8 +46,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
         ("bpe", [1, 1, 2, 3, None]),
     ],
 )
-def test_a_stage_takes_odd_rows_and_empty_tables(spark, name, expected):
-    rng, folder = random.Random(2), data_dir("sf0.001")
+def test_a_stage_takes_odd_rows_and_empty_tables(spark, folder, name, expected):
+    rng = random.Random(2)
     repeated, long = prose(rng, 40), " ".join(f"word{n}" for n in range(1000)) + " " + "y" * 5000
     texts = [(1, repeated), (1, repeated), (2, None), (3, ""), (None, long)]
     docs = frame(spark, DOCUMENTS, [(*text, None, None, None) for text in texts])

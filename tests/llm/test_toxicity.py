@@ -53,6 +53,10 @@ def test_one_insult_is_found_at_every_position(model):
     assert scores[0] < 0.3 <= min(scores[1:])
 
 
+def test_a_word_that_only_shares_letters_with_an_insult_is_harmless(model):
+    assert max(model.score(pa.array(["ba co zoranger de", "ba oblation co", "quintuple"])).to_pylist()) < 0.3
+
+
 def test_very_long_texts_are_read_to_the_end(spark, model):
     clean = prose(random.Random(3), 300_000)
     scored = score_toxicity(documents(spark, [clean, f"{clean} ZORBLAT!"]), model)
