@@ -131,8 +131,10 @@ def _missed_links(members: DataFrame, sets: DataFrame, percent: int, tile_shingl
 
     # Two documents can be similar only if their slacks add up to zero or more.
     entries = unsettled.drop("group").join(contenders.drop("shingles"), "id")
-    best = entries.groupBy("bucket").agg(F.max("slack").alias("best_slack"))
-    entries = materialise(look_up(entries, best, ["bucket"]).where("slack + best_slack >= 0"))
+    best = entries.groupBy("bucket").agg(F.max(F.struct("slack", "id")).alias("best"))
+    entries = look_up(entries, best, ["bucket"]).where("slack + best.slack >= 0")
+    # The same crowd meets in band after band. Uniting the buckets of one best member compares it only once.
+    entries = materialise(entries.select(F.col("best.id").alias("bucket"), "id", "group", "size").distinct())
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, percent)
