@@ -51,13 +51,14 @@ class ChatTemplate:
 
 
 DEFAULT_TEMPLATE = ChatTemplate()
+TURNS_PER_PART = 2048
 
 
 def format_chats(
     turns: DataFrame,
     template: ChatTemplate = DEFAULT_TEMPLATE,
     loss_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int = 2048,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``, from ``conv_id, turn, role, text``.
 
