@@ -1,6 +1,5 @@
 """Joins that stay balanced when one key holds much of the larger side."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,7 +16,10 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     aggregated by the same keys does not. Null-safe keys hash differently from plain ones, so here both
     sides always get a shuffle of their own, and no later aggregate relies on its layout.
     """
-    theirs = {key: f"{key}_{uuid.uuid4().hex[:8]}" for key in keys}
+    prefix = "_lookup_"
+    while any(name.lower().startswith(prefix) for name in rows.columns):
+        prefix += "_"
+    theirs = {key: prefix + key for key in keys}
     same_key = all_of(F.equal_null(key, other) for key, other in theirs.items())
     return rows.join(lookup.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
