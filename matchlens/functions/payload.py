@@ -51,6 +51,7 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = tuple(WIRE_FIELD
         # Filters cannot move below a generator, where each would parse the payload once more.
         .select(*messages.columns, F.inline(_findings(tuple(fields))))
         .select(*messages.columns, "_event.*", present("_event").alias("is_object"), "is_mistyped")
+        .drop(_SEAL)
     )
 
 
@@ -94,7 +95,7 @@ def describe_messages(messages: DataFrame) -> DataFrame:
 def _findings(fields: tuple[str, ...]) -> Column:
     """An array of one struct: the ``_event`` in a payload, and whether it ``is_mistyped``."""
     typed = F.col("_typed")
-    well_typed = F.array(record(_event=_content(typed).dropFields(_SEAL), is_mistyped=False))
+    well_typed = F.array(record(_event=_content(typed), is_mistyped=False))
     return F.when(typed["fault"].isNull(), well_typed).otherwise(_salvaged(fields))
 
 
@@ -108,7 +109,7 @@ def _salvaged(fields: Sequence[str]) -> Column:
         token_of = {name: tokens[_MARK + name] for name in fields}
         values = {name: _convert(token, WIRE_FIELDS[name]) for name, token in token_of.items()}
         lost_a_value = any_of(F.isnotnull(token_of[name]) & F.isnull(values[name]) for name in fields)
-        return record(_event=F.when(tokens.isNotNull(), record(**values)), is_mistyped=lost_a_value)
+        return record(_event=F.when(tokens.isNotNull(), record(**values, **{_SEAL: ""})), is_mistyped=lost_a_value)
 
     return F.transform(_tokens(fields), finding)
 
