@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.columns import record
 from matchlens.llm.expressions import let, or_empty
+from matchlens.operators.groups import oversized_groups
+from matchlens.operators.joins import broadcast_if_few, look_up
+from matchlens.operators.ordered import OrderedGroups
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,8 @@ class ChatTemplate:
 DEFAULT_TEMPLATE = ChatTemplate()
 TURNS_PER_PART = 2048
 
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
+
 
 def format_chats(
     turns: DataFrame,
@@ -60,18 +65,20 @@ def format_chats(
     loss_roles: Sequence[str] = ("assistant",),
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``, from ``conv_id, turn, role, text``.
+    """``conv_id``, ``part``, ``is_whole``, the ``formatted`` text and its ``loss_spans``, from rows of turns.
 
-    Adjacent turns of one role are merged into one message. A loss span has the ``start``, from 0, and the ``length``
-    in code points of one turn of the ``loss_roles``; markers are never under the mask. Each ``turns_per_part`` turn
-    numbers of a conversation make a row of their own, so that an endless conversation is spread over many tasks.
+    These have ``conv_id``, ``turn``, ``role`` and ``text``. Adjacent turns of one role are merged into one message. A
+    loss span has the ``start``, from 0, and the ``length`` in code points of one turn of the ``loss_roles``; markers
+    are never under the mask. A conversation of more than ``turns_per_part`` turns comes in parts of that many,
+    however they are numbered, so that an endless one is spread over many tasks. ``turns`` is read several times.
 
-    Turns are ordered by number, then role, then text. Those without a number end part 0. A null role or text is
+    Turns are ordered by number, then role, then text. Those without a number come last. A null role or text is
     empty, repeated rows are repeated turns, a null ``conv_id`` is one conversation, and further columns are ignored.
     """
-    turn = record(unnumbered=F.isnull("turn"), turn=F.col("turn"), role=or_empty("role"), text=or_empty("text"))
-    part = F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part")
-    collected = turns.select("conv_id", part, turn.alias("turn")).groupBy("conv_id", "part")
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
+    turns = turns.select("conv_id", F.isnull("turn"), "turn", or_empty("role"), or_empty("text"))
+    collected = _in_parts(turns.toDF("conv_id", *_TURN_ORDER), turns_per_part).groupBy("conv_id", "part", "is_whole")
 
     def escaped(said: Column) -> Column:
         is_learned = said.role.isin(*loss_roles)
@@ -80,8 +87,8 @@ def format_chats(
     def rendered(ordered: Column) -> Column:
         return record(formatted=_render(ordered, template), loss_spans=_loss_spans(ordered, template))
 
-    chat = let(F.transform(F.sort_array(F.collect_list("turn")), escaped), rendered)
-    return collected.agg(chat.alias("chat")).select("conv_id", "part", F.inline(F.array("chat")))
+    chat = let(F.transform(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))), escaped), rendered)
+    return collected.agg(chat.alias("chat")).select("conv_id", "part", "is_whole", F.inline(F.array("chat")))
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
@@ -104,6 +111,30 @@ def masked_texts(formatted: Column, loss_spans: Column, template: ChatTemplate =
     return F.transform(loss_spans, lambda span: template.unescape(formatted.substr(span.start + 1, span.length)))
 
 
+def _in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """The turns with ``part`` and ``is_whole``. Only those of overlong conversations have to be ranked."""
+    uncut = {"part": F.lit(0).cast("long"), "is_whole": F.lit(True)}
+    overlong = oversized_groups(turns, ["conv_id"], size)
+    if overlong is None:
+        return turns.withColumns(uncut)
+    overlong = broadcast_if_few(overlong)
+    short, long = (look_up(turns, overlong, ["conv_id"], how) for how in ("anti", "semi"))
+    return short.withColumns(uncut).unionByName(_cut(long, size).withColumn("is_whole", F.lit(False)))
+
+
+def _cut(turns: DataFrame, size: int) -> DataFrame:
+    """Give every ``size`` turns the next ``part``. Copies of a turn are ranked as one row, and then dealt out."""
+    # The opening of a text keeps the points short at which the sort is divided among tasks.
+    turns = turns.withColumn("opening", F.substring("text", 1, 32))
+    groups = OrderedGroups.fit(turns, ["conv_id"], [*_TURN_ORDER[:-1], "opening"]).refine(order=["text"])
+    ranked = groups.running_sums(turns.groupBy(*turns.columns).count(), {"end": F.col("count")})
+
+    start, end, part = F.col("end") - F.col("count"), F.col("end"), F.col("part")
+    dealt = ranked.withColumn("part", F.explode(F.sequence(F.floor(start / size), F.floor((end - 1) / size))))
+    copies = F.least(end, (part + 1) * size) - F.greatest(start, part * size)
+    return dealt.select("conv_id", "part", F.inline(F.array_repeat(F.struct(*_TURN_ORDER), copies.cast("int"))))
+
+
 def _render(turns: Column, template: ChatTemplate) -> Column:
     """Merge each run of turns of one role into a message, and concatenate the messages."""
 

@@ -24,7 +24,7 @@ def test_turns_are_sorted_merged_and_masked(spark):
     formatted = format_chats(frame(spark, TURNS, turns))
     text = r"<s>user[MSG]Hi[SEP]<\/s>\\</s><s>assistant[MSG]Yes[SEP]é!</s>"
     spans = [{"start": text.index("Yes"), "length": 3}, {"start": text.index("é"), "length": 2}]
-    assert rows_of(formatted) == [(1, 0, text, spans)]
+    assert rows_of(formatted) == [(1, 0, True, text, spans)]
     assert not runs_python(formatted)
 
 
@@ -64,6 +64,28 @@ def test_an_endless_conversation_comes_in_bounded_parts(spark):
     assert [turn for _, part, _ in parts for turn in part] == turns
 
 
+def test_parts_are_bounded_however_the_turns_are_numbered(spark, tiny_tasks):
+    texts = sorted(f"{'the same opening ' * (n % 3)}{n}" for n in range(100))
+    rows = [(1, None, "user", text) for text in texts] + [(2, 7, "user", text) for text in texts]
+    rows += [(3, -1000 * (100 - n), "user", text) for n, text in enumerate(texts)]
+    rows += [(None, 0, "user", "first"), *[(None, 1, "user", "again")] * 98, (None, None, "user", "last")]
+    said = {1: texts, 2: texts, 3: texts, None: ["first", *["again"] * 98, "last"]}
+
+    formatted = format_chats(frame(spark, TURNS, random.Random(3).sample(rows, len(rows))), turns_per_part=16)
+    assert read_back(formatted) == [
+        (conv_id, [("user", text) for text in spoken[at : at + 16]], [])
+        for conv_id, spoken in said.items()
+        for at in range(0, 100, 16)
+    ]
+    assert not runs_python(formatted)
+
+
+def test_only_a_conversation_with_too_many_turns_is_cut(spark):
+    rows = [(conv_id, 1_000_000 * n, "user", "hi") for conv_id, count in ((1, 4), (2, 5)) for n in range(count)]
+    formatted = format_chats(frame(spark, TURNS, rows), turns_per_part=4)
+    assert rows_of(formatted, "conv_id", "part", "is_whole") == [(1, 0, True), (2, 0, False), (2, 1, False)]
+
+
 @pytest.mark.parametrize("end", ["\n", "<s>", "<s>>", "<<END>>", "<\\s>"])
 def test_ambiguous_markers_are_refused(end):
     with pytest.raises(ValueError):
