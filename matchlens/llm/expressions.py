@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
@@ -30,3 +30,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def indices(count: Column) -> Column:
     """The array 0, 1, ..., count - 1; empty unless the count is positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
+
+
+def repeated(rows: DataFrame, times: str, at_once: int = 4096) -> DataFrame:
+    """Each row as often as the named column says, which is dropped. Two steps keep the arrays short for any count."""
+    count = F.col(times)
+    lots = F.transform(indices(F.ceil(count / at_once)), lambda lot: F.least(count - lot * at_once, F.lit(at_once)))
+    return rows.withColumn(times, F.explode(lots)).withColumn(times, F.explode(indices(count))).drop(times)

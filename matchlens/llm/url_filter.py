@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlens.functions.columns import record
-from matchlens.llm.expressions import or_empty
+from matchlens.llm.expressions import or_empty, repeated
 from matchlens.llm.ranges import range_of, split_points
 from matchlens.sources.folders import materialise
 
@@ -57,12 +57,11 @@ def judge_urls(
     rules = rules.dropna(subset=["host", "verdict"])
     rules = rules.select(_lower(F.col("host")).alias("host"), or_empty("path").alias("path"), "verdict")
 
+    # No range could end among the copies of one row, so they are swept as one.
+    urls = urls.groupBy(*urls.columns).count()
     fitting = _innermost_paths(materialise(_ruled_hosts(urls, rules)), rules)
-    # Each input row has exactly one probe for the bottom of its stack, which counts the repeated ones.
-    decided = fitting.groupBy("id", "host", "path").agg(
-        F.max("rule").alias("rule"), F.count_if(F.coalesce("slot", F.lit(0)) == 0).cast("int").alias("repeats")
-    )
-    return decided.withColumn("rule", F.explode(F.array_repeat("rule", "repeats"))).select(
+    decided = fitting.groupBy(*urls.columns).agg(F.max("rule").alias("rule"))
+    return repeated(decided, "count").select(
         F.col("id").alias(id_column),
         "host",
         "path",
@@ -85,8 +84,8 @@ def _ruled_hosts(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _innermost_paths(stacked: DataFrame, rules: DataFrame) -> DataFrame:
-    """A row per URL and ``slot`` of its stack, with that host's longest fitting ``rule``, if it has one."""
-    probes = stacked.select("id", "host", "path", F.posexplode_outer("stack").alias("slot", "key"))
+    """A row per URL and host on its stack, with that host's longest fitting ``rule``, if it has one."""
+    probes = stacked.withColumn("key", F.explode_outer("stack")).drop("stack")
     name = F.concat("host", "path")
     intervals = rules.select(
         F.concat_ws("/", _host_key("host"), "path").alias("key"),

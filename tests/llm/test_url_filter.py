@@ -63,6 +63,13 @@ def test_repeated_rows_null_ids_and_incomplete_rules(spark):
     ]
 
 
+@pytest.mark.parametrize("copies", [4096, 10_000])
+def test_a_pile_of_equal_rows_comes_back_whole(spark, copies):
+    pages = frame(spark, PAGES, [(1, "x://a.org/"), *[(None, "x://a.example.net/en/")] * copies])
+    counted = judge_urls(pages, rule_table(spark, URL_RULES)).groupBy("page_id", "rule").count()
+    assert rows_of(counted) == [(1, None, 1), (None, "example.net/en/", copies)]
+
+
 def test_empty_tables(spark):
     assert judge_urls(frame(spark, PAGES, []), rule_table(spark, URL_RULES)).isEmpty()
     assert rows_of(judge_urls(frame(spark, PAGES, [(1, "x://a/")]), rule_table(spark, []))) == [
