@@ -176,7 +176,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def erase(spark: SparkSession, args: Namespace) -> None:
-    """Erase the accounts that the profile changes in --data have deleted from the core tables."""
+    """Erase the accounts that the profile changes in --data have deleted from events, features and scores."""
     players = deleted_players(read_profile_changes(spark, args.data))
     _deliver(erase_players(options.lakehouse(spark, args), players), args)
 

@@ -10,7 +10,7 @@ from matchlens.functions.columns import present
 from matchlens.functions.risk import RISK_METRICS
 from matchlens.functions.times import ALL_DAYS, DayRange
 from matchlens.operators.ranking import latest
-from matchlens.plans.feature_store import weekly_features
+from matchlens.plans.feature_store import WEEKLY_FEATURES, weekly_features
 from matchlens.plans.features import player_days
 from matchlens.schemas import PLAYER_FEATURES, subset
 from matchlens.sources.dataset import read_events
@@ -30,11 +30,16 @@ SERVED_FEATURES = subset(
 )
 
 
+def weekly_table(lakehouse: Lakehouse) -> Table:
+    """One row per player and active day, with the features of the week up to it."""
+    return lakehouse.table("silver", "player_features_weekly", WEEKLY_FEATURES, ByDate("feature_date"))
+
+
 def write_weekly_features(lakehouse: Lakehouse, days: DayRange = ALL_DAYS) -> Table:
     """Store the trailing-week features of the players who were active on ``days``, and return their table."""
     needed = DayRange(days.first and days.first - timedelta(days=6), days.last)
     weeks = weekly_features(lakehouse.read_events(needed)).where(days.holds_date("feature_date"))
-    table = lakehouse.table("silver", "player_features_weekly", dict(weeks.dtypes), ByDate("feature_date")).create()
+    table = weekly_table(lakehouse).create()
     table.replace(weeks)
     return table
 

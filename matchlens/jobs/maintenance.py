@@ -17,6 +17,8 @@ from matchlens.functions.rules import BUILT_IN, RuleBook
 from matchlens.functions.times import on_days
 from matchlens.jobs.anomalies import rebuild_anomalies
 from matchlens.jobs.catalog import create_tables, load_tables
+from matchlens.jobs.feature_store import serving_table, weekly_table
+from matchlens.learning.scoring import score_table
 from matchlens.operators.joins import broadcast_if_few, look_up
 from matchlens.operators.ranking import first_row
 from matchlens.plans.profiles import winning_changes
@@ -120,25 +122,32 @@ def deleted_players(changes: DataFrame) -> DataFrame:
 
 
 def erase_players(lakehouse: Lakehouse, players: DataFrame) -> DataFrame:
-    """Remove the players from the core tables and any archive, and count what went and stayed per table and day."""
-    tables, archive = create_tables(lakehouse), lakehouse.archived_events()
-    if Folder(lakehouse.spark, archive.location).exists():
-        tables.append(archive.create())
+    """Remove the players' rows, and count what went and stayed per table and day.
+
+    Besides the core tables this covers the archive, the feature store and the model scores, where they exist.
+    """
+    tables = create_tables(lakehouse)
+    optional = (lakehouse.archived_events(), weekly_table(lakehouse), serving_table(lakehouse), score_table(lakehouse))
+    tables += [table.create() for table in optional if Folder(lakehouse.spark, table.location).exists()]
     players = materialise(players.select("player_id").distinct())
     reports = concurrently(lakehouse.spark, [partial(erase_from, table, players) for table in tables])
     return reduce(DataFrame.union, reports)
 
 
 def erase_from(table: Table, players: DataFrame) -> DataFrame:
-    """Remove the players' rows from one table, rewriting only the days that have any."""
+    """Remove the players' rows from one table, rewriting only the partitions that have any.
+
+    A table that is not partitioned by day is reported as one null day.
+    """
     table.require_whole_loads()
     theirs = table.read().join(players, "player_id", "semi")
-    removed = materialise(theirs.groupBy(table.partitioning.value()).count().toDF("event_date", "removed"))
-    days = [day for (day,) in removed.select(F.col("event_date").cast("string")).collect()]
-    table.rewrite(table.read_partitions(days).join(players, "player_id", "anti"), days)
+    removed = materialise(theirs.groupBy(table.partitioning.value()).count().toDF("partition", "removed"))
+    touched = [partition for (partition,) in removed.select(F.col("partition").cast("string")).collect()]
+    table.rewrite(table.read_partitions(touched).join(players, "player_id", "anti"), touched)
+    day = F.col("partition") if table.partitioning.data_type == "date" else F.lit(None).cast("date")
     return (
-        removed.unionByName(table.partition_sizes().toDF("event_date", "left"), allowMissingColumns=True)
-        .groupBy(F.lit(table.short_name).alias("table_name"), "event_date")
+        removed.unionByName(table.partition_sizes().toDF("partition", "left"), allowMissingColumns=True)
+        .groupBy(F.lit(table.short_name).alias("table_name"), day.alias("event_date"))
         .agg(F.zeroifnull(F.sum("removed")).alias("rows_removed"), F.zeroifnull(F.sum("left")).alias("rows_left"))
     )
 

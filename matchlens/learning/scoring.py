@@ -85,9 +85,14 @@ def summarise_scores(events: DataFrame, models: Sequence[Model], keys: Sequence[
     return reduce(DataFrame.union, scans)
 
 
+def score_table(lakehouse: Lakehouse) -> Table:
+    """One row per model, player and day."""
+    return lakehouse.table("silver", "model_scores_daily", DAILY_SCORES, ByDate("feature_date"))
+
+
 def write_daily_scores(lakehouse: Lakehouse, saved: DataFrame, days: DayRange = ALL_DAYS) -> Table:
     """Store the scores of every saved model, deployed or not, and return their table."""
-    table = lakehouse.table("silver", "model_scores_daily", DAILY_SCORES, ByDate("feature_date")).create()
+    table = score_table(lakehouse).create()
     table.replace(summarise_scores(dated(lakehouse.read_events(days)), load_models(saved), PLAYER_DAY))
     return table
 

@@ -10,12 +10,18 @@ from matchlens.functions.times import arrived_same_day, utc_day
 from matchlens.operators.joins import look_up
 from matchlens.plans.features import count_anomalies, dated, player_days
 from matchlens.plans.verdicts import session_verdicts
-from matchlens.schemas import PLAYER_DAY, SESSION
+from matchlens.schemas import PLAYER_DAY, PLAYER_FEATURES, SESSION, subset
 from matchlens.sources.dataset import read_events, read_input, read_reviews
 
 _WEEK = 7
 _LOOKED_UP = ("feature_date", "total_events", "total_anomalies", "kd_ratio", "avg_accuracy", "risk_score")
 _DISTINCT_IN_WEEK = {"total_sessions": "session_id", "total_matches": "match_id"}
+WEEKLY_FEATURES = {
+    **subset(PLAYER_FEATURES, *PLAYER_DAY),
+    "active_days": "int",
+    **dict.fromkeys((*_DISTINCT_IN_WEEK, "total_events", "total_anomalies"), "bigint"),
+    **subset(PLAYER_FEATURES, *(f"avg_{metric}" for metric in RISK_METRICS), "risk_score"),
+}
 
 # Drift is watched in bins of these widths, as far out as there are values.
 _BIN_WIDTHS = {

@@ -8,6 +8,7 @@ import pytest
 from matchlens.functions.rules import BUILT_IN
 from matchlens.jobs.anomalies import audit_anomalies, rebuild_anomalies
 from matchlens.jobs.catalog import load_tables
+from matchlens.jobs.feature_store import publish_features, serving_table, weekly_table
 from matchlens.jobs.maintenance import (
     DayChange,
     ReplayReport,
@@ -18,7 +19,8 @@ from matchlens.jobs.maintenance import (
 )
 from matchlens.jobs.profiles import history_table, merge_profile_changes
 from matchlens.jobs.retention import expire_events
-from matchlens.schemas import PROFILE_CHANGES, SESSION_REVIEWS
+from matchlens.learning.scoring import write_daily_scores
+from matchlens.schemas import PROFILE_CHANGES, SCORING_MODELS, SESSION_REVIEWS
 from matchlens.session import session_settings
 from matchlens.sources.parquet import ParquetTable
 from tests.support import DAY, assert_same_rows, at, data_files, event, events, frame, messages, payload, rows_of
@@ -119,6 +121,18 @@ def test_erasure_purges_the_files_and_spares_other_days(spark, lakehouse):
     assert erase_players(lakehouse, players).where("rows_removed > 0").isEmpty()
 
 
+def test_an_erased_player_is_no_longer_served_or_scored(spark, lakehouse):
+    load_tables(lakehouse, events(spark, event(0), event(DAY), event(1, player_id="bob")))
+    publish_features(lakehouse)
+    scores = write_daily_scores(lakehouse, frame(spark, SCORING_MODELS, [(1, None, 0.0, 0.5, [])]))
+
+    report = erase_players(lakehouse, frame(spark, {"player_id": "string"}, [("ann",)]))
+    assert rows_of(report.where("table_name = 'player_features_latest'")) == [("player_features_latest", None, 1, 1)]
+    for table in (weekly_table(lakehouse), serving_table(lakehouse), scores):
+        assert rows_of(table.read(), "player_id") == [("bob",)]
+        assert ds.dataset(table.location).to_table(["player_id"])["player_id"].to_pylist() == ["bob"]
+
+
 def test_a_late_profile_change_can_make_an_ignored_one_count(spark, lakehouse):
     def change(day: int, player: str, tier: str) -> dict:
         times = {"changed_at": at(day * DAY), "received_at": at(0)}
