@@ -110,12 +110,12 @@ class Adam:
         self._weights, self._rate, self._decay, self._steps = weights, rate, decay, 0
         self._moments = {name: np.zeros((2, *array.shape), array.dtype) for name, array in weights.items()}
 
-    def step(self, gradients: Weights) -> None:
-        """Move the weights against their gradients."""
+    def step(self, gradients: Weights, pace: float = 1.0) -> None:
+        """Move the weights against their gradients, at this share of the full rate."""
         self._steps += 1
-        rate = self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        rate = pace * self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, (mean, square) in self._moments.items():
             mean += 0.1 * (gradients[name] - mean)
             square += 0.001 * (gradients[name] ** 2 - square)
-            self._weights[name] *= 1 - self._rate * self._decay
+            self._weights[name] *= 1 - pace * self._rate * self._decay
             self._weights[name] -= rate * mean / (np.sqrt(square) + 1e-8)

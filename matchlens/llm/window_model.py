@@ -34,9 +34,9 @@ _CLOSE_TO_BEST, _TELLING = 16, 56
 _FEATURES = 2 * _EMBEDDING + 3
 
 _WINDOWS_AT_ONCE = 512
-_PASSES, _STEPS_PER_PASS, _BATCH = 2, 200, 64
+_PASSES, _STEPS_PER_PASS, _BATCH = 2, 200, 128
 # The embeddings learn slowly, as they are large enough to memorise the sample.
-_NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.0001
+_NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.00002
 
 _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
@@ -181,12 +181,15 @@ class WindowModel:
     def _descend(
         self, found: list[tuple[_Inputs, np.ndarray, int]], optimisers: list[Adam], random: np.random.Generator
     ) -> None:
-        """Lower the cross-entropy of the found windows, in random batches."""
+        """Lower the cross-entropy of the found windows, in random batches.
+
+        The steps shrink towards the end, or the last few batches would decide how readily the model raises an alarm.
+        """
         pool = _Inputs(*map(np.concatenate, zip(*(inputs for inputs, _, _ in found), strict=True)))
         lengths = np.concatenate([lengths for _, lengths, _ in found])
         labels = np.concatenate([np.full(len(lengths), label, np.float32) for _, lengths, label in found])
         starts, strongest = offsets_of(lengths), pool.ratios.max()
-        for _ in range(_STEPS_PER_PASS):
+        for pace in np.linspace(1, 0, _STEPS_PER_PASS, endpoint=False).tolist():
             batch = random.integers(len(labels), size=_BATCH)
             inputs = pool.take(spread(starts[batch], lengths[batch]))
             # Outside the sample, harmless words share letters with telling ones, so one in each window pretends to.
@@ -203,7 +206,7 @@ class WindowModel:
             gradients["word"] = _sum_by_row(inputs.word_rows, d_words[:, :_EMBEDDING])
             gradients["trigram"] = _sum_by_row(inputs.trigram_rows, d_trigrams)
             for optimiser in optimisers:
-                optimiser.step(gradients)
+                optimiser.step(gradients, pace)
 
 
 class _Counts(NamedTuple):
