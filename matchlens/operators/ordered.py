@@ -36,6 +36,8 @@ WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
 # This bounds the sample, the cuts and the summaries that are broadcast, whatever the size of the input.
 _MAX_SEGMENTS = 16_384
 _SAMPLES_PER_SEGMENT = 32
+# So many rows take some tens of megabytes, which a task can sort several times over without spilling.
+_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -43,29 +45,34 @@ class OrderedGroups:
     """Rows grouped by the ``keys`` columns and sorted ascending by the ``order`` columns.
 
     ``segment`` is 0 in whole groups and rises along the order in split ones. ``has_piles`` says that
-    somewhere more rows tie than a segment should hold, as copies of one event do.
+    somewhere more rows tie than a segment should hold, as copies of one event do. ``tasks`` is how many
+    tasks it takes to sort all the rows in memory.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     segment: Column | None = None
     has_piles: bool = False
+    tasks: int = 1
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+    def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], fan_out: int = 1) -> "OrderedGroups":
         """Find the oversized groups of ``rows``, which is read up to twice and should be cheap to scan.
 
         The result serves any rows that have the key and order columns, such as an aggregate of these.
+        A row counts as ``fan_out`` rows if it is unfolded into as many after ``gather``.
         """
         group = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
         position = F.struct(group.alias("_group"), *order)
         positions = rows.select(position.alias("position"))
-        cuts = _choose_cuts(positions)
+        total = positions.count()
+        whole = cls(tuple(keys), tuple(order), tasks=math.ceil(total * fan_out / _ROWS_PER_TASK))
+        cuts = _choose_cuts(positions, total, math.ceil(max_group_rows(rows.sparkSession) / fan_out))
         if not cuts:
-            return cls(tuple(keys), tuple(order))
+            return whole
         listed = F.from_json(F.lit(json.dumps(cuts)), ArrayType(positions.schema[0].dataType), EXACT_JSON_TIMES)
         segment = F.when(group.isin({cut["_group"] for cut in cuts}), count_up_to(listed, position, len(cuts)) + 1)
-        return cls(tuple(keys), tuple(order), segment.otherwise(0), any(a == b for a, b in pairwise(cuts)))
+        return replace(whole, segment=segment.otherwise(0), has_piles=any(a == b for a, b in pairwise(cuts)))
 
     @classmethod
     def fit_numbered(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Self, DataFrame]:
@@ -100,8 +107,13 @@ class OrderedGroups:
         """Shuffle rows to their tasks once, for all the aggregates and windows that follow.
 
         Repeats must not matter: piles of them cannot be cut apart, so they are folded beforehand.
+        Spark would size the tasks by compressed bytes, which say little of what the sorts have to hold, and
+        never use more than the session's shuffle partitions. Their number therefore follows the row count.
         """
-        return self._with_segment(rows.distinct() if self.has_piles else rows).repartition(*self.task_keys)
+        rows = self._with_segment(rows.distinct() if self.has_piles else rows)
+        if self.tasks <= 1:
+            return rows.repartition(*self.task_keys)
+        return rows.repartition(max(self.tasks, rows.sparkSession.sparkContext.defaultParallelism), *self.task_keys)
 
     def without_ties(self, rows: DataFrame) -> DataFrame:
         """One row of those that agree in keys and order. The sort is shared with a window that follows."""
@@ -186,10 +198,8 @@ class OrderedGroups:
         return rows.withColumn(SEGMENT, self.segment) if self.is_split and SEGMENT not in rows.columns else rows
 
 
-def _choose_cuts(positions: DataFrame) -> list[dict]:
+def _choose_cuts(positions: DataFrame, total: int, limit: int) -> list[dict]:
     """Ascending positions, about half the row limit apart, that lie inside oversized groups."""
-    limit = max_group_rows(positions.sparkSession)
-    total = positions.count()
     if total <= limit:
         return []
     segments = min(math.ceil(2 * total / limit), _MAX_SEGMENTS)

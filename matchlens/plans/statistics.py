@@ -28,7 +28,7 @@ def _player_readings(events: DataFrame) -> tuple[OrderedGroups, DataFrame]:
     """
     moment = ["event_time", "event_id"]
     rows = events.where(present("player_id", *moment)).select("player_id", *moment, *METRICS)
-    players = OrderedGroups.fit(rows, ["player_id"], moment)
+    players = OrderedGroups.fit(rows, ["player_id"], moment, fan_out=len(METRICS))
     series = players.refine(["metric"], ["metric_value"])
     return series, series.without_ties(readings(players.gather(rows), [*players.task_keys, *moment]))
 

@@ -16,8 +16,9 @@ from matchlens.operators.ranking import latest
 from matchlens.operators.similarity import similar_sets
 from matchlens.plans.reports import report_latest_anomalies, report_top_risk
 from matchlens.plans.sessions import counter_regressions, impossible_movement
-from matchlens.plans.statistics import ewma_anomalies, rolling_zscore_anomalies
+from matchlens.plans.statistics import ewma_anomalies, flag_smoothed, rolling_zscore_anomalies
 from matchlens.plans.topic import topic_batch_read
+from matchlens.schemas import METRICS
 from matchlens.session import session_settings
 from matchlens.sources.dataset import read_events
 from matchlens.sources.folders import Folder, LoopState, materialise, shared_root
@@ -60,6 +61,29 @@ def test_a_split_group_is_windowed_by_segment_and_never_in_one_partition(spark,
     assert "_segment" in plan and "SinglePartition" not in plan
 
 
+@pytest.fixture
+def long_history(spark):
+    """21 events of each of 5,000 players, the last far off in every metric, in a session of one shuffle partition."""
+    turn = F.col("id") % 21
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        yield spark.range(21 * 5000).select(
+            F.floor(F.col("id") / 21).cast("string").alias("player_id"),
+            F.timestamp_seconds("id").alias("event_time"),
+            F.col("id").cast("string").alias("event_id"),
+            *(F.when(turn == 20, 10_000).otherwise(turn % 2 / 10).alias(metric) for metric in METRICS),
+        )
+
+
+def rows_per_task(result) -> list[int]:
+    return [size for _, size in rows_of(result.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+
+
+def test_a_longer_history_is_smoothed_in_more_tasks_not_larger_ones(long_history):
+    sizes = rows_per_task(flag_smoothed(long_history))
+    assert sum(sizes) == 5000 * (20 + 4)
+    assert max(sizes) < sum(sizes) / 2
+
+
 def test_the_stored_side_of_a_repeated_join_is_not_shuffled_and_its_hot_key_is_split(spark, tiny_tasks):
     rows = spark.range(400).withColumn("key", F.greatest(F.col("id") - 299, F.lit(0)))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
