@@ -16,7 +16,7 @@ from matchlens.operators.ranking import latest
 from matchlens.operators.similarity import similar_sets
 from matchlens.plans.reports import report_latest_anomalies, report_top_risk
 from matchlens.plans.sessions import counter_regressions, impossible_movement
-from matchlens.plans.statistics import ewma_anomalies, flag_smoothed, rolling_zscore_anomalies
+from matchlens.plans.statistics import ewma_anomalies, flag_rolling_zscores, flag_smoothed, rolling_zscore_anomalies
 from matchlens.plans.topic import topic_batch_read
 from matchlens.schemas import METRICS
 from matchlens.session import session_settings
@@ -84,6 +84,12 @@ def test_a_longer_history_is_smoothed_in_more_tasks_not_larger_ones(long_history
     assert max(sizes) < sum(sizes) / 2
 
 
+def test_a_longer_history_is_scored_in_more_tasks_not_larger_ones(long_history):
+    sizes = rows_per_task(flag_rolling_zscores(long_history))
+    assert sum(sizes) == 5000 * len(METRICS)
+    assert max(sizes) < sum(sizes) / 2
+
+
 def test_the_stored_side_of_a_repeated_join_is_not_shuffled_and_its_hot_key_is_split(spark, tiny_tasks):
     rows = spark.range(400).withColumn("key", F.greatest(F.col("id") - 299, F.lit(0)))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
