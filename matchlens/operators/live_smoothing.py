@@ -3,13 +3,12 @@
 A key's readings must be folded in order, which would bring all those of a hot key to one task. But the average
 forgets: after some hundred readings, where it started no longer shows in a double. Readings are therefore first
 grouped by key and slot of arrival, and of a long run only the beginning goes on to the stateful step, together with
-the outcome of the rest.
+the outcome of the rest. Runs reach Python in small buckets, so a worker never holds a task's whole input.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,6 +24,10 @@ _STATE = {"readings": "bigint", "leaps": "bigint", "ewma": "double", "last_arriv
 _UPDATES = {"key": "string"} | _STATE
 _RUNS = _UPDATES | {"beginning": "array<double>"}
 _SLOT_MICROS = 10_000_000
+_BUCKETS_PER_CORE = 64
+
+# A stateful worker keeps two pandas frames for each key until it has a full Arrow batch of results.
+SMOOTHING_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 500}
 
 
 def follow_averages(
@@ -34,13 +37,19 @@ def follow_averages(
 
     Readings are taken by ``arrival``, which must not fall from batch to batch, then by the ``ties`` with nulls last,
     then by ``value``. One that exceeds the average before it by more than ``leap`` is a leap. No state expires.
+    Start the query under ``SMOOTHING_SETTINGS``.
     """
     smoother, micros = _Smoother(alpha, leap), F.unix_micros(arrival)
     in_sort_order = rows.select(key, F.floor(micros / _SLOT_MICROS), micros, *ties, value)
+    buckets = _BUCKETS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return smoother.condense(batches)
+
     return (
         in_sort_order.toDF("key", "slot", "arrival", *(f"tie_{name}" for name in ties), "value")
-        .repartition("key", "slot")
-        .mapInArrow(smoother.condense, ddl(_RUNS))
+        .groupBy(F.pmod(F.xxhash64("key", "slot"), buckets))
+        .applyInArrow(condense, ddl(_RUNS))
         .groupBy("key")
         .applyInPandasWithState(smoother.advance, ddl(_UPDATES), ddl(_STATE), "update", GroupStateTimeout.NoTimeout)
         .withColumn("last_arrival", F.timestamp_micros("last_arrival"))
@@ -70,13 +79,15 @@ class _Smoother:
         memory = math.ceil(math.log(2**-64) / math.log(1 - self.alpha))
 
         values, sizes = rows["value"].to_numpy(), np.diff(bounds)
-        beginnings = [values[start:end][:memory] for start, end in pairwise(bounds)]
+        places = np.arange(len(values)) - np.repeat(bounds[:-1], sizes)
+        offsets = pa.array(np.append(0, np.minimum(sizes, memory).cumsum()), pa.int32())
+        beginnings = pa.ListArray.from_arrays(offsets, values[places < memory])
         averages, leaps = np.zeros(len(sizes)), np.zeros_like(sizes)
         for run in np.flatnonzero(sizes > memory):
-            settled, _ = self.fold(None, beginnings[run].tolist())
+            settled, _ = self.fold(None, beginnings[run].as_py())
             averages[run], leaps[run] = self.fold(settled, values[bounds[run] + memory : bounds[run + 1]].tolist())
         lasts = rows.take(bounds[1:] - 1)
-        columns = [lasts["key"], sizes, leaps, averages, lasts["arrival"], pa.array(beginnings)]
+        columns = [lasts["key"], sizes, leaps, averages, lasts["arrival"], beginnings]
         yield pa.record_batch(columns, list(_RUNS))
 
     def advance(self, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from matchlens.functions.columns import present
 from matchlens.functions.risk import RISK_METRICS, risk_score
 from matchlens.functions.rules import BUILT_IN, RuleBook
-from matchlens.operators.live_smoothing import follow_averages
+from matchlens.operators.live_smoothing import SMOOTHING_SETTINGS, follow_averages
 from matchlens.plans.features import count_anomalies, dated
 from matchlens.schemas import METRICS, PLAYER_DAY, PROFILE_ATTRIBUTES, PROFILE_CHANGES, subset
+from matchlens.session import session_settings
 from matchlens.sources.dataset import read_events, read_profile_changes
 from matchlens.sources.lakehouse import Lakehouse
 from matchlens.sources.tables import ByDate
@@ -73,7 +74,8 @@ def start_smoothed_accuracy(
     shots = events.where(present("player_id", "accuracy"))
     # The margin keeps a rounding error from making a leap.
     states = follow_averages(shots, "player_id", "event_received", ["event_time"], "accuracy", alpha, leap + 1e-9)
-    return [smoothed_accuracy(job.lakehouse).follow(job, states.toDF(*SMOOTHED_ACCURACY))]
+    with session_settings(job.spark, SMOOTHING_SETTINGS):
+        return [smoothed_accuracy(job.lakehouse).follow(job, states.toDF(*SMOOTHED_ACCURACY))]
 
 
 def current_profiles(lakehouse: Lakehouse) -> RevisedTable:

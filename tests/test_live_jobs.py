@@ -10,6 +10,7 @@ import pytest
 
 from matchlens.functions.columns import present
 from matchlens.functions.times import is_timely
+from matchlens.operators.live_smoothing import _Smoother
 from matchlens.schemas import PROFILE_CHANGES, RAW_EVENTS
 from matchlens.session import session_settings
 from matchlens.sources.dataset import input_path, read_events, stream_parquet
@@ -189,6 +190,22 @@ def test_a_hot_players_long_runs_of_readings_are_folded_exactly(job):
     assert state == [(5000, leaps, pytest.approx(ewma, rel=1e-14))]
 
 
+def test_smoothing_holds_a_small_part_of_a_batch_in_python_at_a_time(spark, job, tmp_path, monkeypatch):
+    log, condense = str(tmp_path / "held"), _Smoother.condense
+
+    def condense_and_log(smoother, batches):
+        held = list(batches)
+        with open(log, "a") as file:
+            file.write(f"{sum(map(len, held))}\n")
+        return condense(smoother, iter(held))
+
+    monkeypatch.setattr(_Smoother, "condense", condense_and_log)
+    feed(job, start_smoothed_accuracy, [event(n * 10, player_id=f"p{n % 2}") for n in range(4000)])
+    sizes = [int(line) for line in Path(log).read_text().split()]
+    assert sum(sizes) == 4000 and max(sizes) < 200
+    assert rows_of(smoothed_accuracy(job.lakehouse).read(), "player_id", "readings") == [("p0", 2000), ("p1", 2000)]
+
+
 def played(player: str, seconds: int) -> dict:
     return event(seconds, player_id=player)
 
