@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from matchlens.functions.times import midnight, utc_day
 from matchlens.jobs.anomalies import rebuild_anomalies
 from matchlens.jobs.maintenance import deleted_players, run_maintenance
+from matchlens.operators.joins import broadcast_if_few
+from matchlens.operators.sieve import sieve_of_repeats, sift
 from matchlens.schemas import Columns
 from matchlens.sources.batches import MicroBatch
 from matchlens.sources.dataset import read_events, read_profile_changes
@@ -31,7 +33,7 @@ _PLANNED_STOP = "stopped on purpose between a write and its checkpoint"
 def maintenance_window_run(spark: SparkSession, data_dir: str, stopped_on: date = STOPPED_ON) -> DataFrame:
     """What the tables hold after ingestion stops in mid-batch, after all upkeep, and after ingestion resumes."""
     lakehouse, changes = Lakehouse.holding(read_events(spark, data_dir)), read_profile_changes(spark, data_dir)
-    job, erased = StreamJob(lakehouse, interval=None), materialise(deleted_players(changes))
+    job, erased = StreamJob(lakehouse, interval=None), broadcast_if_few(materialise(deleted_players(changes)))
     rebuild_anomalies(lakehouse)
     inbox = FileTopic(lakehouse.path("inbox"), _ALL_FILES)
     earlier, later = _split_topic(spark, data_dir, stopped_on)
@@ -79,16 +81,20 @@ def _store_without_checkpoint(job: StreamJob, table: Table, rows: DataFrame) ->
 
 
 def _count_stage(stage: str, lakehouse: Lakehouse, erased: DataFrame) -> DataFrame:
-    raw = lakehouse.raw_events().read().join(erased.withColumn("is_erased", F.lit(True)), "player_id", "left")
+    stored = lakehouse.raw_events().read()
+    raw = sift(stored, "event_id", sieve_of_repeats(stored, "event_id"), "may_repeat")
+    # An id whose hash occurs once is unique, so it can be counted without being shuffled.
+    unique, doubtful = (F.when(F.col("may_repeat") == answer, F.col("event_id")) for answer in (False, True))
+    raw = raw.join(erased.withColumn("is_erased", F.lit(True)), "player_id", "left")
     anomalies = lakehouse.anomaly_events().read().select("event_time", F.lit(False).alias("is_raw"))
     return materialise(
-        raw.select("event_time", "event_id", "is_erased", F.lit(True).alias("is_raw"))
+        raw.select("event_time", "event_id", "may_repeat", "is_erased", F.lit(True).alias("is_raw"))
         .unionByName(anomalies, allowMissingColumns=True)
         .groupBy(F.lit(stage).alias("stage"), utc_day("event_time").alias("event_date"))
         .agg(
             F.count_if("is_raw").alias("raw_rows"),
             F.count_if(~F.col("is_raw")).alias("anomaly_rows"),
-            F.count_distinct("event_id").alias("event_ids"),
+            (F.count(unique) + F.count_distinct(doubtful)).alias("event_ids"),
             F.count_if("is_erased").alias("erased_player_rows"),
         )
     )

@@ -21,9 +21,10 @@ from matchlens.jobs.feature_store import serving_table, weekly_table
 from matchlens.learning.scoring import score_table
 from matchlens.operators.joins import broadcast_if_few, look_up
 from matchlens.operators.ranking import first_row
+from matchlens.operators.sieve import sieve_of, sift
 from matchlens.plans.profiles import winning_changes
 from matchlens.schemas import WIRE_FIELDS
-from matchlens.session import concurrently
+from matchlens.session import concurrently, writing_in_place
 from matchlens.sources.dataset import read_events, read_profile_changes
 from matchlens.sources.folders import Folder, materialise
 from matchlens.sources.lakehouse import Lakehouse
@@ -91,6 +92,7 @@ def compact_raw_events(lakehouse: Lakehouse) -> dict[str | None, DayChange]:
 
     Of the copies of an event id, on whatever days, the first received stays. Repeated ids are found from the id
     column, only their rows are ranked, and only days that lose a row or have many small files are rewritten.
+    A single row that slips through the sieve of these ids is its own first copy.
     ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` sets how much data goes into a file.
     """
     table = lakehouse.raw_events().create()
@@ -100,16 +102,19 @@ def compact_raw_events(lakehouse: Lakehouse) -> dict[str | None, DayChange]:
     def per_day(rows: DataFrame) -> Counter[str | None]:
         return Counter(dict(rows.groupBy(table.partitioning.value().cast("string")).count().collect()))
 
-    repeated = broadcast_if_few(materialise(repeated_ids(stored)))
-    copies = materialise(stored.join(repeated, _ID, "semi"))
+    def sifted(rows: DataFrame, may_repeat: bool) -> DataFrame:
+        return sift(rows, "event_id", repeated, "_passed").where(F.col("_passed") == may_repeat).drop("_passed")
+
+    repeated = sieve_of(repeated_ids(stored), "xxhash64(event_id)")
+    copies = materialise(sifted(stored, may_repeat=True))
     order = [F.asc_nulls_last(name) for name in ("event_received", *WIRE_FIELDS) if name not in _ID]
     firsts = materialise(first_row(copies, _ID, order))
     blank = table.read_partitions([None]).where(~has_content)
 
     before, removed = per_day(stored), per_day(copies.unionByName(blank)) - per_day(firsts)
     days = removed.keys() | table.fragmented()
-    single = table.read_partitions(days).where(has_content).join(repeated, _ID, "anti")
-    table.rewrite(single.unionByName(firsts.where(on_days("event_time", days))), days)
+    single = sifted(table.read_partitions(days).where(has_content), may_repeat=False)
+    table.without_shuffle().rewrite(single.unionByName(firsts.where(on_days("event_time", days))), days)
     report = {day: DayChange(rows - removed[day], removed[day]) for day, rows in before.items()}
     for day in sorted(report, key=str):
         log.info("compacted %s on %s: %s", table.name, day, report[day])
@@ -129,8 +134,10 @@ def erase_players(lakehouse: Lakehouse, players: DataFrame) -> DataFrame:
     tables = create_tables(lakehouse)
     optional = (lakehouse.archived_events(), weekly_table(lakehouse), serving_table(lakehouse), score_table(lakehouse))
     tables += [table.create() for table in optional if Folder(lakehouse.spark, table.location).exists()]
-    players = materialise(players.select("player_id").distinct())
-    reports = concurrently(lakehouse.spark, [partial(erase_from, table, players) for table in tables])
+    players = broadcast_if_few(materialise(players.select("player_id").distinct()))
+    # The threads share the session, so the first to finish must not take these settings from the others.
+    with writing_in_place(lakehouse.spark):
+        reports = concurrently(lakehouse.spark, [partial(erase_from, table, players) for table in tables])
     return reduce(DataFrame.union, reports)
 
 
@@ -143,7 +150,7 @@ def erase_from(table: Table, players: DataFrame) -> DataFrame:
     theirs = table.read().join(players, "player_id", "semi")
     removed = materialise(theirs.groupBy(table.partitioning.value()).count().toDF("partition", "removed"))
     touched = [partition for (partition,) in removed.select(F.col("partition").cast("string")).collect()]
-    table.rewrite(table.read_partitions(touched).join(players, "player_id", "anti"), touched)
+    table.without_shuffle().rewrite(table.read_partitions(touched).join(players, "player_id", "anti"), touched)
     day = F.col("partition") if table.partitioning.data_type == "date" else F.lit(None).cast("date")
     return (
         removed.unionByName(table.partition_sizes().toDF("partition", "left"), allowMissingColumns=True)

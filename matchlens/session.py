@@ -54,6 +54,16 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
 
 
+def writing_in_place(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, have each task write its rows to their partitions as they come, with no sort to spill."""
+    settings = {
+        "spark.sql.maxConcurrentOutputFileWriters": 32,
+        # Spark would otherwise run a union of branches that have one task each as a single task.
+        "spark.sql.unionOutputPartitioning": False,
+    }
+    return session_settings(spark, settings)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor() as pool:

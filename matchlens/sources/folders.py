@@ -72,6 +72,10 @@ class Folder:
         entries = self._files.listStatus(self._to_path(self.path)) if self.exists() else ()
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._to_path(self.path)).getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds something of this name."""
         return self._files.exists(self._to_path(f"{self.path}/{name}"))

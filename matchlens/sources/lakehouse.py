@@ -58,7 +58,7 @@ class Lakehouse:
     def holding(cls, events: DataFrame) -> "Lakehouse":
         """A lakehouse for one run, with a copy of the events as its raw table."""
         lakehouse = cls.scratch(events.sparkSession)
-        lakehouse.raw_events().create().append(events)
+        lakehouse.raw_events().create().without_shuffle().append(events)
         return lakehouse
 
     @cached_property

@@ -1,9 +1,13 @@
 """Tables of plain Parquet files. These have no locks: one job at a time may change a table."""
 
 import logging
+import math
 import random
 from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import reduce
+from itertools import batched
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -11,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchlens.schemas import ddl
+from matchlens.session import writing_in_place
 from matchlens.sources.batches import LoadLog, MicroBatch, start_batches
 from matchlens.sources.folders import Folder, OwnFolder
 from matchlens.sources.tables import Partitions, Table, Written
@@ -22,11 +27,25 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 _SMALL_FILE_BYTES = 16 * 2**20
+# A partition may have this many files for each that its size calls for.
+_SPARE_FILES = 4
+# This bounds the size of a plan, which has a branch for each partition.
+_PARTITIONS_PER_WRITE = 100
 
 
+@dataclass(frozen=True)
 class ParquetTable(Table):
     """A table with one folder per partition under its location."""
 
+    shuffles: bool = True
+
+    def without_shuffle(self) -> Self:
+        """Spare bulk writes their shuffle, which is about twice as large as the files that it leads to.
+
+        An append then leaves a file per task and partition. A rewrite merges those of its staged copy.
+        """
+        return replace(self, shuffles=False)
+
     def attach(self) -> Self:
         """Enter the table in the catalog if it is missing, with whatever its location already holds."""
         layout = self.partitioning
@@ -37,7 +56,7 @@ class ParquetTable(Table):
             self._add_missing_columns()
         else:
             self.spark.sql(
-                f"""CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.columns | {layout.column: layout.data_type})})
+                f"""CREATE TABLE IF NOT EXISTS {self.name} ({self._stored_schema})
                 USING parquet PARTITIONED BY ({layout.column}) LOCATION :location
                 TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = :layout)""",
                 args={"location": self.location, "layout": repr(layout)},
@@ -54,7 +73,7 @@ class ParquetTable(Table):
         for name in Folder(self.spark, self._staging_root).names():
             staged = Folder(self.spark, f"{self._staging_root}/{name}")
             if staged.has(_STAGED) and not staged.has(_PUBLISHED):
-                self._publish(staged)
+                replace(self, shuffles=True)._publish(staged)
                 log.warning("finished an interrupted rewrite of %s; %s can be removed", self.name, staged.path)
         return self
 
@@ -97,10 +116,11 @@ class ParquetTable(Table):
         self._loads.give_up()
 
     def fragmented(self) -> set[str | None]:
-        """The partitions to which several writes have added small files; no data is read."""
+        """The partitions with small files of several writes, or with far too many files; no data is read."""
         write = F.regexp_replace("name", r"-\d{5,}(-[0-9a-f-]{36})[.-]c\d+\..*", "$1")
-        small = self._files().where(F.col("length") < _SMALL_FILE_BYTES).groupBy("folder")
-        crowded = small.agg(F.count_distinct(write).alias("writes")).where("writes > 1")
+        is_piecemeal = F.count_distinct(F.when(F.col("length") < _SMALL_FILE_BYTES, write)) > 1
+        is_scattered = F.count("*") > _SPARE_FILES * F.ceil(F.sum("length") / self._file_bytes)
+        crowded = self._files().groupBy("folder").agg((is_piecemeal | is_scattered).alias("crowded")).where("crowded")
         return self._partitions_among(row.folder for row in crowded.collect())
 
     def newer_than(self, derived: Self) -> set[str | None]:
@@ -138,7 +158,11 @@ class ParquetTable(Table):
         if not self.partitions():
             return self.replace(rows)
         staged = OwnFolder(self.spark, self._staging_root)
-        self._declared(rows).write.parquet(staged.path)
+        if self.shuffles:
+            self._declared(rows).write.parquet(staged.path)
+        else:
+            with writing_in_place(rows.sparkSession):
+                self._with_partition(rows).write.partitionBy(self.partitioning.column).parquet(staged.path)
         staged.mark(_STAGED)
         written = self._publish(staged, partitions)
         staged.discard()
@@ -148,6 +172,15 @@ class ParquetTable(Table):
     def _loads(self) -> LoadLog:
         return LoadLog(Folder(self.spark, f"{self.location}/_loads"))
 
+    @property
+    def _stored_schema(self) -> str:
+        return ddl(self.columns | {self.partitioning.column: self.partitioning.data_type})
+
+    @property
+    def _file_bytes(self) -> int:
+        size = self.spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        return self.spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
     def _files(self) -> DataFrame:
         """The ``folder``, ``name``, ``length`` and ``modificationTime`` of every data file, from the listing alone."""
         listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location)
@@ -163,10 +196,32 @@ class ParquetTable(Table):
         return f"{self.location}.rewrites"
 
     def _publish(self, staged: Folder, partitions: Partitions = ()) -> Written:
-        written = self.replace(self.spark.read.schema(ddl(self.columns)).parquet(staged.path), partitions)
+        if self.shuffles:
+            written = self.replace(self.spark.read.schema(self._stored_schema).parquet(staged.path), partitions)
+        else:
+            written = self._replace_by_merging(staged, partitions)
         staged.mark(_PUBLISHED)
         return written
 
+    def _replace_by_merging(self, staged: Folder, partitions: Partitions) -> Written:
+        """Like ``replace``, from a partitioned copy, each folder of which goes to as many tasks as it fills files."""
+
+        def merged(name: str) -> DataFrame:
+            folder = Folder(self.spark, f"{staged.path}/{name}")
+            rows = self.spark.read.schema(self._stored_schema).option("basePath", staged.path).parquet(folder.path)
+            return rows.coalesce(math.ceil(folder.size() / self._file_bytes))
+
+        folders = [name for name in staged.names() if self._partitions_among([name])]
+        written = Written()
+        for some in batched(folders, _PARTITIONS_PER_WRITE):
+            more = self.replace(reduce(DataFrame.union, map(merged, some)))
+            written = Written(written.rows + more.rows, written.partitions | more.partitions)
+        self.clear(set(partitions) - written.partitions)
+        return written
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return self._declared(rows).withColumn(self.partitioning.column, self.partitioning.value())
+
     def _overwrite(self, rows: DataFrame) -> Written:
         return self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
@@ -176,9 +231,12 @@ class ParquetTable(Table):
         def save(counted: DataFrame) -> None:
             counted.write.mode(mode).options(**options).partitionBy(column).parquet(self.location)
 
-        # Rebalancing merges small partitions and splits large ones, which gives few, even files.
-        balanced = self._declared(rows).withColumn(column, self.partitioning.value()).hint("rebalance", column)
-        written = self._counted_write(balanced, save)
+        if self.shuffles:
+            # Rebalancing merges small partitions and splits large ones, which gives few, even files.
+            written = self._counted_write(self._with_partition(rows).hint("rebalance", column), save)
+        else:
+            with writing_in_place(rows.sparkSession):
+                written = self._counted_write(self._with_partition(rows), save)
         if written.partitions:
             clauses = " ".join(map(self._clause, written.partitions))
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")

@@ -132,6 +132,10 @@ class Table(ABC):
         partitions = self.partitions_of(changes)
         return self.rewrite(combine(self.read_partitions(partitions)), partitions)
 
+    def without_shuffle(self) -> Self:
+        """The same table for bulk work: where the format allows it, the tasks that have the rows also write them."""
+        return self
+
     def require_whole_loads(self) -> None:
         """Fail if a rewrite now would confuse a stream that resumes later. With atomic commits it never would."""
 

@@ -1,9 +1,11 @@
 """Jobs that repair, shrink or purge stored tables."""
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from matchlens.functions.rules import BUILT_IN
 from matchlens.jobs.anomalies import audit_anomalies, rebuild_anomalies
@@ -22,6 +24,7 @@ from matchlens.jobs.retention import expire_events
 from matchlens.learning.scoring import write_daily_scores
 from matchlens.schemas import PROFILE_CHANGES, SCORING_MODELS, SESSION_REVIEWS
 from matchlens.session import session_settings
+from matchlens.sources.lakehouse import Lakehouse
 from matchlens.sources.parquet import ParquetTable
 from tests.support import DAY, assert_same_rows, at, data_files, event, events, frame, messages, payload, rows_of
 
@@ -85,6 +88,43 @@ def test_a_day_that_one_write_split_into_files_is_not_fragmented(spark, lakehous
     assert len(data_files(table.location)) == 2 and not table.fragmented()
 
 
+def test_compaction_and_erasure_merge_files_without_shuffling_the_table(spark, monkeypatch):
+    rows = [event(day * DAY + n, player_id=f"p{n}") for n in range(8) for day in (0, 1)]
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note_plan(writer, path):
+        plans.setdefault(path, []).append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        lakehouse = Lakehouse.holding(events(spark, *rows, rows[0]).repartitionByRange(8, "player_id"))
+        table = lakehouse.raw_events()
+        assert compact_raw_events(lakehouse) == {"2025-03-10": DayChange(8, 1), "2025-03-11": DayChange(8, 0)}
+        files = data_files(table.location)
+        erase_players(lakehouse, frame(spark, {"player_id": "string"}, [("p0",)]))
+
+    writes = [plan for path, noted in plans.items() if path.startswith(table.location) for plan in noted]
+    assert len(writes) == 5 and not any("Exchange hashpartitioning" in plan for plan in writes)
+    tasks = {Path(name).name.split("-")[1] for name in files}
+    assert len(files) == len(tasks) == 2
+    assert_same_rows(table.read(), events(spark, *rows[2:]))
+
+
+def test_a_compaction_that_stops_while_swapping_is_finished_by_the_next_job(spark, lakehouse, monkeypatch):
+    table, rows = lakehouse.raw_events().create(), [event(0), event(1, event_time=None)]
+    table.append(events(spark, *rows, *rows))
+
+    def lose_every_day(*_):
+        table.clear(table.partitions())
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(ParquetTable, "replace", lose_every_day)
+        compact_raw_events(lakehouse)
+    assert_same_rows(table.create().read(), events(spark, *rows))
+
+
 @pytest.mark.parametrize("stop_in", [None, "append", "rewrite", "replace"])
 def test_expiry_leaves_every_row_in_exactly_one_table(spark, lakehouse, monkeypatch, stop_in):
     held = [event(0, match_id=None), event(1, player_id="bob", match_id="m2")]
