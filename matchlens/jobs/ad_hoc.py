@@ -3,21 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.jobs.catalog import attach_tables
+from matchlens.operators.sieve import in_sieve, sieve_query
 from matchlens.plans.topic import decode_topic
 from matchlens.schemas import WIRE_FIELDS
 from matchlens.sources.dataset import read_events
 from matchlens.sources.lakehouse import Lakehouse
 from matchlens.sources.topics import Topic, input_topic
 
+# Stored rows that the sieve of the topic's ids rules out are never shuffled; those that slip through match no message.
 # Both sides of the joins are reduced to one row per key first, so a much repeated event multiplies nothing.
 _RECONCILIATION = """
-WITH copies AS (
+WITH sieve AS (
+    {sieve}
+), candidates AS (
+    SELECT /*+ BROADCAST(sieve) */ {fields}, event_received
+    FROM {raw_table} SEMI JOIN sieve ON {in_sieve}
+    WHERE event_id IS NOT NULL
+), copies AS (
     SELECT {fields}, count(*) AS stored_copies, min(event_received) AS first_received
-    FROM {raw_table} SEMI JOIN telemetry_topic USING (event_id)
+    FROM candidates
     GROUP BY ALL
 ), ids AS (
-    SELECT event_id, sum(stored_copies) AS stored_copies, min(first_received) AS first_received
-    FROM copies
+    SELECT event_id, count(*) AS stored_copies, min(event_received) AS first_received
+    FROM candidates
     GROUP BY ALL
 )
 SELECT msg_partition, msg_offset, sent.event_id,
@@ -44,6 +52,8 @@ def reconcile_topic(lakehouse: Lakehouse, topic: Topic) -> DataFrame:
     """Each message's ``status``: without an id, new, stored exactly so, or different from every stored copy."""
     statement = _RECONCILIATION.format(
         raw_table=lakehouse.raw_events().name,
+        sieve=sieve_query("telemetry_topic", "xxhash64(event_id)"),
+        in_sieve=in_sieve("xxhash64(event_id)"),
         fields=", ".join(WIRE_FIELDS),
         same_fields=" AND ".join(f"sent.{name} <=> copies.{name}" for name in WIRE_FIELDS),
     )
