maintenance_window_run: stop repeating work between upkeep steps

Symptom: A maintenance window rewrote the raw table twice in a row, and the drill searched it for repeated ids four times and for deleted accounts twice.
Evidence: On 1.2 million events it read 24,731,837 rows in 119 scans and 84 stages, shuffled 170 MB and took 145 CPU seconds; erasing from the days just compacted read 4.0 million of those rows.
Fix: Compacted days lose the deleted accounts' rows in the same write, after ranking, and erasure searches only the other days. The accounts and the sieve of repeated ids are handed from step to step until ingestion resumes. A staged rewrite now lists its partitions, so finishing it after a stop cannot revive a later copy of an erased event.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2166 -> 1536 s, shuffle 1.72 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 13.73 -> 10.27 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 8888 -> 6136 s, shuffle 10.28 -> 8.45 GB, spill 0.00 -> 0.00 GB, read 81.85 -> 61.15 GB, longest task 34 -> 35 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 2026 -> 1773 s, shuffle 1.72 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 13.75 -> 10.29 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.times import midnight, utc_day
 from matchlens.jobs.anomalies import rebuild_anomalies
-from matchlens.jobs.maintenance import deleted_players, run_maintenance
+from matchlens.jobs.maintenance import deleted_players, run_maintenance, sieve_of_retries
 from matchlens.operators.joins import broadcast_if_few
 from matchlens.operators.sieve import sieve_of_repeats, sift
 from matchlens.schemas import Columns
@@ -33,7 +33,8 @@ _PLANNED_STOP = "stopped on purpose between a write and its checkpoint"
 def maintenance_window_run(spark: SparkSession, data_dir: str, stopped_on: date = STOPPED_ON) -> DataFrame:
     """What the tables hold after ingestion stops in mid-batch, after all upkeep, and after ingestion resumes."""
     lakehouse, changes = Lakehouse.holding(read_events(spark, data_dir)), read_profile_changes(spark, data_dir)
-    job, erased = StreamJob(lakehouse, interval=None), broadcast_if_few(materialise(deleted_players(changes)))
+    deleted = materialise(deleted_players(changes))
+    job, erased = StreamJob(lakehouse, interval=None), broadcast_if_few(deleted)
     rebuild_anomalies(lakehouse)
     inbox = FileTopic(lakehouse.path("inbox"), _ALL_FILES)
     earlier, later = _split_topic(spark, data_dir, stopped_on)
@@ -41,14 +42,17 @@ def maintenance_window_run(spark: SparkSession, data_dir: str, stopped_on: date
     earlier.write.parquet(inbox.path)
     for table, rows in ingest_sinks(inbox.stream(spark), lakehouse, broker_clock=True):
         _store_without_checkpoint(job, table.create(), rows)
-    stages = [_count_stage("stopped", lakehouse, erased)]
+    # Upkeep only removes rows, so one search for repeated ids serves until ingestion resumes.
+    retries = sieve_of_retries(lakehouse.raw_events().read())
+    stages = [_count_stage("stopped", lakehouse, erased, retries)]
 
-    run_maintenance(lakehouse, changes)
-    stages.append(_count_stage("maintained", lakehouse, erased))
+    run_maintenance(lakehouse, changes, deleted=deleted, retries=retries)
+    stages.append(_count_stage("maintained", lakehouse, erased, retries))
 
     later.write.mode("append").parquet(inbox.path)
     run_ingest(inbox, job, broker_clock=True)
-    return reduce(DataFrame.union, [*stages, _count_stage("resumed", lakehouse, erased)])
+    retries = sieve_of_repeats(lakehouse.raw_events().read(), "event_id")
+    return reduce(DataFrame.union, [*stages, _count_stage("resumed", lakehouse, erased, retries)])
 
 
 def raw_schema_upgrade(spark: SparkSession, data_dir: str, stopped_on: date = STOPPED_ON) -> DataFrame:
@@ -80,10 +84,9 @@ def _store_without_checkpoint(job: StreamJob, table: Table, rows: DataFrame) ->
             raise
 
 
-def _count_stage(stage: str, lakehouse: Lakehouse, erased: DataFrame) -> DataFrame:
-    stored = lakehouse.raw_events().read()
-    raw = sift(stored, "event_id", sieve_of_repeats(stored, "event_id"), "may_repeat")
-    # An id whose hash occurs once is unique, so it can be counted without being shuffled.
+def _count_stage(stage: str, lakehouse: Lakehouse, erased: DataFrame, retries: DataFrame) -> DataFrame:
+    raw = sift(lakehouse.raw_events().read(), "event_id", retries, "may_repeat")
+    # An id that the sieve rules out is unique, so it can be counted without being shuffled.
     unique, doubtful = (F.when(F.col("may_repeat") == answer, F.col("event_id")) for answer in (False, True))
     raw = raw.join(erased.withColumn("is_erased", F.lit(True)), "player_id", "left")
     anomalies = lakehouse.anomaly_events().read().select("event_time", F.lit(False).alias("is_raw"))

@@ -28,7 +28,7 @@ from matchlens.session import concurrently, writing_in_place
 from matchlens.sources.dataset import read_events, read_profile_changes
 from matchlens.sources.folders import Folder, materialise
 from matchlens.sources.lakehouse import Lakehouse
-from matchlens.sources.tables import Table
+from matchlens.sources.tables import Partitions, Table
 from matchlens.sources.topics import input_topic
 
 log = logging.getLogger(__name__)
@@ -87,13 +87,25 @@ def repeated_ids(events: DataFrame) -> DataFrame:
     return events.where(present(*_ID)).groupBy(*_ID).count().where("count > 1").select(*_ID)
 
 
-def compact_raw_events(lakehouse: Lakehouse) -> dict[str | None, DayChange]:
+def sieve_of_retries(events: DataFrame) -> DataFrame:
+    """The stored sieve of the ``repeated_ids``. It holds good until rows are added to the events."""
+    return sieve_of(repeated_ids(events), "xxhash64(event_id)")
+
+
+def compact_raw_events(
+    lakehouse: Lakehouse, *, deleted: DataFrame | None = None, retries: DataFrame | None = None
+) -> dict[str | None, DayChange]:
     """Rid the raw table of retries, blank rows and needlessly many files, and report on each day.
 
     Of the copies of an event id, on whatever days, the first received stays. Repeated ids are found from the id
     column, only their rows are ranked, and only days that lose a row or have many small files are rewritten.
     A single row that slips through the sieve of these ids is its own first copy.
     ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` sets how much data goes into a file.
+
+    Args:
+        deleted: A stored table of players whose rows are left out of the days that are rewritten anyway. This comes
+            after the ranking, so no later copy takes the place of theirs, and it does not show in the report.
+        retries: The table's ``sieve_of_retries``, if the caller has it already.
     """
     table = lakehouse.raw_events().create()
     table.require_whole_loads()
@@ -105,7 +117,7 @@ def compact_raw_events(lakehouse: Lakehouse) -> dict[str | None, DayChange]:
     def sifted(rows: DataFrame, may_repeat: bool) -> DataFrame:
         return sift(rows, "event_id", repeated, "_passed").where(F.col("_passed") == may_repeat).drop("_passed")
 
-    repeated = sieve_of(repeated_ids(stored), "xxhash64(event_id)")
+    repeated = sieve_of_retries(stored) if retries is None else retries
     copies = materialise(sifted(stored, may_repeat=True))
     order = [F.asc_nulls_last(name) for name in ("event_received", *WIRE_FIELDS) if name not in _ID]
     firsts = materialise(first_row(copies, _ID, order))
@@ -114,7 +126,10 @@ def compact_raw_events(lakehouse: Lakehouse) -> dict[str | None, DayChange]:
     before, removed = per_day(stored), per_day(copies.unionByName(blank)) - per_day(firsts)
     days = removed.keys() | table.fragmented()
     single = sifted(table.read_partitions(days).where(has_content), may_repeat=False)
-    table.without_shuffle().rewrite(single.unionByName(firsts.where(on_days("event_time", days))), days)
+    kept = single.unionByName(firsts.where(on_days("event_time", days)))
+    if deleted is not None:
+        kept = kept.join(broadcast_if_few(deleted), "player_id", "anti")
+    table.without_shuffle().rewrite(kept, days)
     report = {day: DayChange(rows - removed[day], removed[day]) for day, rows in before.items()}
     for day in sorted(report, key=str):
         log.info("compacted %s on %s: %s", table.name, day, report[day])
@@ -126,28 +141,32 @@ def deleted_players(changes: DataFrame) -> DataFrame:
     return winning_changes(changes).where("is_deleted").select("player_id")
 
 
-def erase_players(lakehouse: Lakehouse, players: DataFrame) -> DataFrame:
+def erase_players(lakehouse: Lakehouse, players: DataFrame, *, raw_days: Partitions | None = None) -> DataFrame:
     """Remove the players' rows, and count what went and stayed per table and day.
 
     Besides the core tables this covers the archive, the feature store and the model scores, where they exist.
+    ``raw_days`` may name the only days of the raw table that can still hold rows of theirs.
     """
-    tables = create_tables(lakehouse)
+    raw, *tables = create_tables(lakehouse)
     optional = (lakehouse.archived_events(), weekly_table(lakehouse), serving_table(lakehouse), score_table(lakehouse))
     tables += [table.create() for table in optional if Folder(lakehouse.spark, table.location).exists()]
     players = broadcast_if_few(materialise(players.select("player_id").distinct()))
+    erasures = [partial(erase_from, raw, players, raw_days), *(partial(erase_from, table, players) for table in tables)]
     # The threads share the session, so the first to finish must not take these settings from the others.
     with writing_in_place(lakehouse.spark):
-        reports = concurrently(lakehouse.spark, [partial(erase_from, table, players) for table in tables])
+        reports = concurrently(lakehouse.spark, erasures)
     return reduce(DataFrame.union, reports)
 
 
-def erase_from(table: Table, players: DataFrame) -> DataFrame:
+def erase_from(table: Table, players: DataFrame, among: Partitions | None = None) -> DataFrame:
     """Remove the players' rows from one table, rewriting only the partitions that have any.
 
+    They are looked for ``among`` some partitions, by default in all.
     A table that is not partitioned by day is reported as one null day.
     """
     table.require_whole_loads()
-    theirs = table.read().join(players, "player_id", "semi")
+    searched = table.read() if among is None else table.read_partitions(among)
+    theirs = searched.join(players, "player_id", "semi")
     removed = materialise(theirs.groupBy(table.partitioning.value()).count().toDF("partition", "removed"))
     touched = [partition for (partition,) in removed.select(F.col("partition").cast("string")).collect()]
     table.without_shuffle().rewrite(table.read_partitions(touched).join(players, "player_id", "anti"), touched)
@@ -159,12 +178,28 @@ def erase_from(table: Table, players: DataFrame) -> DataFrame:
     )
 
 
-def run_maintenance(lakehouse: Lakehouse, changes: DataFrame, rules: RuleBook = BUILT_IN) -> None:
-    """A maintenance window: compact, erase the accounts that the profile changes have deleted, rebuild anomalies."""
+def run_maintenance(
+    lakehouse: Lakehouse,
+    changes: DataFrame,
+    rules: RuleBook = BUILT_IN,
+    *,
+    deleted: DataFrame | None = None,
+    retries: DataFrame | None = None,
+) -> None:
+    """A maintenance window: compact, erase the accounts that the profile changes have deleted, rebuild anomalies.
+
+    No day of the raw table is rewritten twice: those that are compacted lose the accounts' rows in the same write.
+
+    Args:
+        deleted: The stored ``deleted_players`` of the changes, if the caller has them already.
+        retries: Likewise the raw table's ``sieve_of_retries``.
+    """
     for table in lakehouse.core_tables():
         table.require_whole_loads()
-    compact_raw_events(lakehouse)
-    erase_players(lakehouse, deleted_players(changes))
+    if deleted is None:
+        deleted = materialise(deleted_players(changes))
+    report = compact_raw_events(lakehouse, deleted=deleted, retries=retries)
+    erase_players(lakehouse, deleted, raw_days=[day for day, change in report.items() if not change.removed])
     rebuild_anomalies(lakehouse, rules)
 
 

@@ -1,5 +1,6 @@
 """Tables of plain Parquet files. These have no locks: one job at a time may change a table."""
 
+import json
 import logging
 import math
 import random
@@ -24,6 +25,7 @@ log = logging.getLogger(__name__)
 
 _LAYOUT_PROPERTY = "matchlens.partitioning"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_REPLACES = "_REPLACES"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 _SMALL_FILE_BYTES = 16 * 2**20
@@ -73,7 +75,8 @@ class ParquetTable(Table):
         for name in Folder(self.spark, self._staging_root).names():
             staged = Folder(self.spark, f"{self._staging_root}/{name}")
             if staged.has(_STAGED) and not staged.has(_PUBLISHED):
-                replace(self, shuffles=True)._publish(staged)
+                partitions = json.loads(staged.read(_REPLACES)) if staged.has(_REPLACES) else ()
+                replace(self, shuffles=True)._publish(staged, partitions)
                 log.warning("finished an interrupted rewrite of %s; %s can be removed", self.name, staged.path)
         return self
 
@@ -151,7 +154,8 @@ class ParquetTable(Table):
         """Like ``replace``, for rows that derive from the ``partitions`` they replace.
 
         Spark swaps a partition by deleting the old folder before moving the new one in. The rows are
-        therefore staged beside the table first, where ``create`` finds them after a stop.
+        therefore staged beside the table first, where ``create`` finds them after a stop. The list of
+        partitions lies with them, since those that keep no row have to be emptied then too.
         """
         if not partitions:
             return Written()
@@ -163,6 +167,7 @@ class ParquetTable(Table):
         else:
             with writing_in_place(rows.sparkSession):
                 self._with_partition(rows).write.partitionBy(self.partitioning.column).parquet(staged.path)
+        staged.write(_REPLACES, json.dumps(list(partitions)).encode())
         staged.mark(_STAGED)
         written = self._publish(staged, partitions)
         staged.discard()

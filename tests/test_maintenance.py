@@ -1,5 +1,6 @@
 """Jobs that repair, shrink or purge stored tables."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from matchlens.functions.rules import BUILT_IN
 from matchlens.jobs.anomalies import audit_anomalies, rebuild_anomalies
 from matchlens.jobs.catalog import load_tables
+from matchlens.jobs.drills import maintenance_window_run
 from matchlens.jobs.feature_store import publish_features, serving_table, weekly_table
 from matchlens.jobs.maintenance import (
     DayChange,
@@ -18,15 +20,55 @@ from matchlens.jobs.maintenance import (
     decode_replay,
     erase_players,
     merge_replay,
+    run_maintenance,
 )
 from matchlens.jobs.profiles import history_table, merge_profile_changes
 from matchlens.jobs.retention import expire_events
 from matchlens.learning.scoring import write_daily_scores
-from matchlens.schemas import PROFILE_CHANGES, SCORING_MODELS, SESSION_REVIEWS
+from matchlens.schemas import MESSAGES, PROFILE_CHANGES, RAW_EVENTS, SCORING_MODELS, SESSION_REVIEWS
 from matchlens.session import session_settings
+from matchlens.sources.dataset import input_path
 from matchlens.sources.lakehouse import Lakehouse
 from matchlens.sources.parquet import ParquetTable
-from tests.support import DAY, assert_same_rows, at, data_files, event, events, frame, messages, payload, rows_of
+from tests.support import (
+    DAY,
+    add_file,
+    assert_same_rows,
+    at,
+    data_files,
+    event,
+    events,
+    frame,
+    message_rows,
+    messages,
+    payload,
+    rows_of,
+)
+
+BOB_LEAVES = [{"change_id": 1, "player_id": "bob", "changed_at": at(0), "received_at": at(0), "is_deleted": True}]
+
+
+@pytest.fixture
+def plans_run(spark, monkeypatch) -> list[str]:
+    """The physical plans of all that is written or collected from here on."""
+    plans, frame_type = [], type(spark.range(0))
+    write, collect = DataFrameWriter.parquet, frame_type.collect
+
+    def note_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    def note_collect(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_write)
+    monkeypatch.setattr(frame_type, "collect", note_collect)
+    return plans
+
+
+def raw_scans(plans: list[str]) -> int:
+    return len(re.findall(r"FileScan parquet \S+\.raw_events\[", "".join(plans)))
 
 
 def test_a_rebuild_clears_days_that_no_longer_have_anomalies(spark, lakehouse):
@@ -173,6 +215,59 @@ def test_an_erased_player_is_no_longer_served_or_scored(spark, lakehouse):
         assert ds.dataset(table.location).to_table(["player_id"])["player_id"].to_pylist() == ["bob"]
 
 
+def test_a_maintenance_window_rewrites_no_day_twice(spark, lakehouse, monkeypatch):
+    staying = [event(0), event(1, player_id=None), *[event(2, event_id=None)] * 2, event(DAY), event(2 * DAY)]
+    bobs = [event(seconds, player_id="bob") for seconds in (3, DAY + 3, 2 * DAY + 3, 3 * DAY)]
+    undated = [event(4, player_id="bob", event_id=None, event_time=None), {"event_received": at(0)}]
+    later_copies = [event(5, event_id="e0", player_id="bob"), event(6, event_id="e3")]
+    table = lakehouse.raw_events().create()
+    table.append(events(spark, *staying[:-1], *bobs, *undated, *later_copies))
+    table.append(events(spark, staying[-1]))
+    rewritten, rewrite = [], ParquetTable.rewrite
+
+    def note_days(self, rows, partitions):
+        rewritten.extend(partitions)
+        return rewrite(self, rows, partitions)
+
+    monkeypatch.setattr(ParquetTable, "rewrite", note_days)
+    run_maintenance(lakehouse, frame(spark, PROFILE_CHANGES, BOB_LEAVES))
+    assert_same_rows(table.read(), events(spark, *staying))
+    assert sorted(rewritten, key=str) == ["2025-03-10", "2025-03-11", "2025-03-12", "2025-03-13", None]
+
+
+def test_a_maintenance_window_on_empty_tables_leaves_them_empty(spark, lakehouse):
+    run_maintenance(lakehouse, frame(spark, PROFILE_CHANGES, []))
+    assert all(table.read().isEmpty() for table in lakehouse.core_tables())
+
+
+def test_a_maintenance_window_that_stops_while_swapping_revives_no_erased_event(spark, lakehouse, monkeypatch):
+    table, changes = lakehouse.raw_events().create(), frame(spark, PROFILE_CHANGES, BOB_LEAVES)
+    table.append(events(spark, event(0), event(1, player_id="bob"), event(DAY, event_id="e1", player_id=None)))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(ParquetTable, "replace", None)
+        run_maintenance(lakehouse, changes)
+    run_maintenance(lakehouse, changes)
+    assert_same_rows(table.read(), events(spark, event(0)))
+
+
+def test_the_maintenance_drill_shares_its_searches_with_the_upkeep(spark, tmp_path, plans_run):
+    sent = message_rows(map(payload, [event(0), event(2)]))
+    sent[1]["broker_time"] = at(7 * DAY)
+    add_file(input_path(tmp_path, "raw_events"), RAW_EVENTS, [event(0), event(1, player_id="bob"), event(2)])
+    add_file(input_path(tmp_path, "telemetry_messages"), MESSAGES, sent)
+    add_file(input_path(tmp_path, "profile_changes"), PROFILE_CHANGES, BOB_LEAVES)
+
+    counts = maintenance_window_run(spark, str(tmp_path))
+    assert rows_of(counts, "stage", "raw_rows", "event_ids", "erased_player_rows") == [
+        ("maintained", 2, 2, 0),
+        ("resumed", 3, 2, 0),
+        ("stopped", 4, 3, 1),
+    ]
+    assert sum("is_deleted" in plan for plan in plans_run) == 1
+    # Two searches for repeated ids, three counts, four scans of the compaction and two rebuilds of the anomalies.
+    assert raw_scans(plans_run) == 11
+
+
 def test_a_late_profile_change_can_make_an_ignored_one_count(spark, lakehouse):
     def change(day: int, player: str, tier: str) -> dict:
         times = {"changed_at": at(day * DAY), "received_at": at(0)}
