@@ -111,8 +111,10 @@ def compact_raw_events(
     table.require_whole_loads()
     stored, has_content = table.read(), any_of(present(name) for name in table.columns if name != "event_received")
 
-    def per_day(rows: DataFrame) -> Counter[str | None]:
-        return Counter(dict(rows.groupBy(table.partitioning.value().cast("string")).count().collect()))
+    def per_day(rows: DataFrame, less: DataFrame) -> Counter[str | None]:
+        day = table.partitioning.value().cast("string").alias("day")
+        signed = rows.select(day, F.lit(1).alias("rows")).union(less.select(day, F.lit(-1)))
+        return Counter(dict(signed.groupBy("day").agg(F.sum("rows").alias("rows")).where("rows > 0").collect()))
 
     def sifted(rows: DataFrame, may_repeat: bool) -> DataFrame:
         return sift(rows, "event_id", repeated, "_passed").where(F.col("_passed") == may_repeat).drop("_passed")
@@ -123,7 +125,7 @@ def compact_raw_events(
     firsts = materialise(first_row(copies, _ID, order))
     blank = table.read_partitions([None]).where(~has_content)
 
-    before, removed = per_day(stored), per_day(copies.unionByName(blank)) - per_day(firsts)
+    before, removed = table.row_counts(), per_day(copies.unionByName(blank), less=firsts)
     days = removed.keys() | table.fragmented()
     single = sifted(table.read_partitions(days).where(has_content), may_repeat=False)
     kept = single.unionByName(firsts.where(on_days("event_time", days)))

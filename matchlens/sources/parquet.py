@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchlens.schemas import ddl
-from matchlens.session import writing_in_place
+from matchlens.session import session_settings, writing_in_place
 from matchlens.sources.batches import LoadLog, MicroBatch, start_batches
 from matchlens.sources.folders import Folder, OwnFolder
 from matchlens.sources.tables import Partitions, Table, Written
@@ -33,6 +33,8 @@ _SMALL_FILE_BYTES = 16 * 2**20
 _SPARE_FILES = 4
 # This bounds the size of a plan, which has a branch for each partition.
 _PARTITIONS_PER_WRITE = 100
+# Only Spark's newer Parquet reader can count from footers, and catalog tables never use it.
+_COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": True}
 
 
 @dataclass(frozen=True)
@@ -150,6 +152,13 @@ class ParquetTable(Table):
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return self._partitions_among(row.partition for row in listed)
 
+    def row_counts(self) -> dict[str | None, int]:
+        """How many rows each partition holds now, by the footers of its files; no data is read."""
+        column = F.col(self.partitioning.column)
+        with session_settings(self.spark, _COUNT_FROM_FOOTERS):
+            sizes = self.spark.read.schema(self._stored_schema).parquet(self.location).groupBy(column).count()
+            return dict(sizes.where("count > 0").select(column.cast("string"), "count").collect())
+
     def rewrite(self, rows: DataFrame, partitions: Partitions) -> Written:
         """Like ``replace``, for rows that derive from the ``partitions`` they replace.
 

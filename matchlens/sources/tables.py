@@ -188,6 +188,10 @@ class Table(ABC):
         """The ``count`` of rows in each stored ``partition``."""
         return self._scan().groupBy(F.col(self.partitioning.column).alias("partition")).count()
 
+    def row_counts(self) -> dict[str | None, int]:
+        """How many rows each partition holds now. Those without any are left out."""
+        return dict(self.partition_sizes().select(F.col("partition").cast("string"), "count").collect())
+
     @abstractmethod
     def _overwrite(self, rows: DataFrame) -> Written:
         """Replace the partitions that ``rows`` fall in."""

@@ -114,6 +114,26 @@ def test_compaction_removes_retries_across_days_and_leaves_one_file_a_day(spark,
     assert data_files(table.location) == compacted
 
 
+def test_compaction_does_not_read_the_table_again_for_its_report(spark, lakehouse, plans_run):
+    assert compact_raw_events(lakehouse) == {}
+    staying = [event(0), event(DAY), event(1, event_time=None), *[event(2, event_id=None)] * 2]
+    leaving = [event(0), event(2 * DAY, event_id="e0"), *[{"event_received": at(0)}] * 2]
+    table = lakehouse.raw_events()
+    table.append(events(spark, *staying, *leaving))
+    plans_run.clear()
+
+    assert compact_raw_events(lakehouse) == {
+        "2025-03-10": DayChange(3, 1),
+        "2025-03-11": DayChange(1, 0),
+        "2025-03-12": DayChange(0, 1),
+        None: DayChange(1, 2),
+    }
+    # The ids, the copies of the repeated ones, the blank rows of the null day, and the days that are rewritten.
+    assert raw_scans(plans_run) == 4
+    assert sum("PushedAggregation: [COUNT(*)]" in plan for plan in plans_run) == 1
+    assert_same_rows(table.read(), events(spark, *staying))
+
+
 def test_compaction_merges_small_files_and_spares_tidy_days(spark, lakehouse):
     table = lakehouse.raw_events().create()
     table.append(events(spark, event(0), event(DAY)))
@@ -264,8 +284,8 @@ def test_the_maintenance_drill_shares_its_searches_with_the_upkeep(spark, tmp_pa
         ("stopped", 4, 3, 1),
     ]
     assert sum("is_deleted" in plan for plan in plans_run) == 1
-    # Two searches for repeated ids, three counts, four scans of the compaction and two rebuilds of the anomalies.
-    assert raw_scans(plans_run) == 11
+    # Two searches for repeated ids, three counts, three scans of the compaction and two rebuilds of the anomalies.
+    assert raw_scans(plans_run) == 10
 
 
 def test_a_late_profile_change_can_make_an_ignored_one_count(spark, lakehouse):

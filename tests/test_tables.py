@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.times import DayRange
 from matchlens.schemas import RAW_EVENTS
+from matchlens.session import session_settings
 from matchlens.sources.batches import MicroBatch
 from matchlens.sources.iceberg import IcebergTable
 from matchlens.sources.lakehouse import Lakehouse
@@ -83,6 +84,18 @@ def test_days_beyond_pythons_calendar_are_stored_and_replaced(spark, table):
     assert len(ids(table.attach())) == len(data_files(table.location)) == 3
 
 
+def test_rows_are_counted_exactly_whatever_the_files_and_days(spark, table):
+    times = F.explode(F.lit(["-0001-05-01T00:00:00Z", "1582-10-10T00:00:00Z", "+10000-01-01T01:00:00Z"]))
+    ancient = events(spark, TODAY).withColumn("text", times).withColumn("event_time", F.col("text").cast("timestamp"))
+    with session_settings(spark, {"parquet.block.size": 1024}):
+        table.append(events(spark, *map(event, range(500))).unionByName(ancient.drop("text")))
+    add_file(Path(table.location, "event_date=2025-03-12"), RAW_EVENTS, [])
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+        counts = table.attach().row_counts()
+    assert counts == {"2025-03-10": 501, "2025-03-11": 1, None: 1, "-0001-05-01": 1, "1582-10-10": 1, "+10000-01-01": 1}
+
+
 def test_a_replayed_batch_adds_only_what_its_first_attempt_did_not_store(spark, table, monkeypatch):
     batch, append = MicroBatch(events(spark, TODAY, TODAY, TOMORROW), "a", 1, may_be_replay=True), ParquetTable.append
 
@@ -159,3 +172,4 @@ def test_iceberg_tables_are_read_by_ranges_of_time(iceberg_view):
     assert rows_of(iceberg_view.read(DayRange(last=date(2025, 3, 10))), "event_id") == [("e0",)]
     assert rows_of(iceberg_view.read_partitions(["2025-03-11", None]), "event_id") == [("e1",), (f"e{DAY}",)]
     assert rows_of(iceberg_view.partition_sizes()) == [(date(2025, 3, 10), 1), (date(2025, 3, 11), 1), (None, 1)]
+    assert iceberg_view.row_counts() == {"2025-03-10": 1, "2025-03-11": 1, None: 1}
