@@ -8,7 +8,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.functions.columns import any_of, present
@@ -63,21 +63,28 @@ def decode_replay(messages: DataFrame) -> DataFrame:
 def merge_replay(lakehouse: Lakehouse, replayed: DataFrame) -> ReplayReport:
     """Append the first copy of each event of ``decode_replay`` whose id the raw table lacks on any day."""
     table = lakehouse.raw_events().create()
-    identified = replayed.where(present(*_ID))
-    offered = identified.groupBy(*_ID).count()
+    has_id = present(*_ID)
+    offered = replayed.groupBy(*_ID).count()
     # Only the id column of the table is read, and only ids that the replay has go on from the join.
-    stored = look_up(table.read().select(*_ID), offered, _ID, "semi").distinct()
-    lacking = materialise(offered.join(stored, _ID, "anti"))
-    messages, with_id = replayed.agg(F.count("*"), F.count(*_ID)).first()
-    (new,) = lacking.agg(F.zeroifnull(F.sum("count"))).first()
+    stored = look_up(table.read().select(*_ID), offered.where(has_id), _ID, "semi").distinct().toDF("stored_id")
+    is_new, totals = has_id & F.isnull("stored_id"), Observation()
+    # Counted after the last shuffle, where a task that has to run again is not counted twice.
+    judged = offered.join(stored, F.col("event_id") == F.col("stored_id"), "left").observe(
+        totals,
+        F.sum(F.when(is_new, F.col("count"))).alias("new"),
+        F.sum(F.when(present("stored_id"), F.col("count"))).alias("already_stored"),
+        F.sum(F.when(~has_id, F.col("count"))).alias("skipped"),
+    )
+    lacking = materialise(judged.where(is_new).drop("stored_id"))
+    new, already_stored, skipped = (totals.get[name] or 0 for name in ("new", "already_stored", "skipped"))
 
     inserted = 0
     if new:
-        missing = look_up(identified, lacking, _ID, "semi")
+        missing = look_up(replayed.where(has_id), lacking, _ID, "semi")
         inserted = table.append(first_row(missing, _ID, ["event_received", "msg_partition", "msg_offset"])).rows
     for stored_table in lakehouse.core_tables():
         stored_table.give_up_loads()
-    report = ReplayReport(inserted, repeated=new - inserted, already_stored=with_id - new, skipped=messages - with_id)
+    report = ReplayReport(inserted, repeated=new - inserted, already_stored=already_stored, skipped=skipped)
     log.info("merged a replay into %s: %s", table.name, report)
     return report
 

@@ -100,6 +100,31 @@ def test_a_replay_inserts_the_first_copy_of_each_missing_event(spark, lakehouse)
     assert stored == [("e0", at(0), None), ("e1", at(1), 1)]
 
 
+@pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
+def test_a_replay_counts_each_message_once_among_null_and_repeated_ids(spark, lakehouse, broadcast_limit):
+    stored = [event(0), event(0), event(DAY, event_id="e0"), *[event(1, event_id=None)] * 2]
+    sent = [event(0), event(0), event(1, event_id=None), *[event(2, event_id="")] * 2, event(3, event_id="E0")]
+    table = lakehouse.raw_events().create()
+    # The unreadable messages are made up for the test.
+    replayed = decode_replay(messages(spark, *map(payload, sent), "not json", None))
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert merge_replay(lakehouse, decode_replay(messages(spark, None))) == ReplayReport(0, 0, 0, skipped=1)
+        table.append(events(spark, *stored))
+        assert merge_replay(lakehouse, decode_replay(messages(spark))) == ReplayReport(0, 0, 0, 0)
+        assert merge_replay(lakehouse, replayed) == ReplayReport(inserted=2, repeated=1, already_stored=2, skipped=3)
+    assert rows_of(table.read(), "event_id") == [("",), ("E0",), *[("e0",)] * 3, *[(None,)] * 2]
+
+
+def test_a_replay_reads_nothing_again_for_its_report(spark, lakehouse, plans_run):
+    replayed = decode_replay(messages(spark, payload(event(0)), payload(event(0)), None))
+    plans_run.clear()
+    assert merge_replay(lakehouse, replayed) == ReplayReport(inserted=1, repeated=1, already_stored=0, skipped=1)
+    assert merge_replay(lakehouse, replayed) == ReplayReport(inserted=0, repeated=0, already_stored=2, skipped=1)
+    # Each merge looks for the lacking ids, and the first appends their events.
+    assert sum("FileScan" in plan for plan in plans_run) == 3 and raw_scans(plans_run) == 2
+
+
 def test_compaction_removes_retries_across_days_and_leaves_one_file_a_day(spark, lakehouse):
     table = lakehouse.raw_events().create()
     anonymous = event(1, event_id=None)
